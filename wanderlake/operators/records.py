@@ -1,0 +1,95 @@
+"""Nested city records as long tables, one row per list element.
+
+Every table has `city_key`, the folded city, and `seen`, a struct of `fetched_at` and `record_id`
+that orders records from earliest to latest. Nothing is shuffled, so copies are still copies.
+"""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from wanderlake.functions.text import fold
+from wanderlake.functions.values import as_date
+from wanderlake.operators.lists import numbered, tagged
+from wanderlake.sources.schemas import ENTRY_LISTS, LINK_LISTS, REMARK_LISTS, WEATHER
+
+_ORIGIN = ["city_key", "seen"]
+
+
+def seen() -> Column:
+    """A record's place in time."""
+    return F.struct("fetched_at", "record_id").alias("seen")
+
+
+def earliest(column: Column | str) -> Column:
+    """Aggregate: the value in the earliest record, at its first position there."""
+    return F.min_by(column, F.struct("seen", "position"))
+
+
+def latest(column: Column | str) -> Column:
+    """Aggregate: the value in the latest record, at its last position there."""
+    return F.max_by(column, F.struct("seen", "position"))
+
+
+def keyed(records: DataFrame, *columns: Column | str) -> DataFrame:
+    """One row per record: `city_key`, `seen` and the given columns."""
+    return records.select(fold("city").alias("city_key"), seen(), *columns)
+
+
+def entries(keyed_records: DataFrame, *keep: str) -> DataFrame:
+    """Named scores, facts and prices: `tab`, `name_key`, `position` and the entry's fields."""
+    rows = tagged(keyed_records, [*_ORIGIN, *keep], "tab", ENTRY_LISTS)
+    return rows.where(F.col("item.name").isNotNull()).select(
+        *_ORIGIN, *keep, "tab", fold("item.name").alias("name_key"), "position", "item.*"
+    )
+
+
+def attribute_names(records: DataFrame) -> DataFrame:
+    """The `tab`, `name` and `position` of entries and weather metrics. Only names are read."""
+    lists = ENTRY_LISTS | {WEATHER: "weather"}
+    names = records.select(seen(), *(F.col(f"{c}.name").alias(c) for c in lists.values()))
+    return tagged(names, ["seen"], "tab", lists).withColumnRenamed("item", "name").dropna()
+
+
+def weather_cells(records: DataFrame) -> DataFrame:
+    """The months of named metrics: `name_key`, the metric's `position`, `month_number`, `cell`."""
+    metrics = numbered(keyed(records, "weather"), _ORIGIN, "weather")
+    named = metrics.where(F.col("item.name").isNotNull()).select(
+        *_ORIGIN, "position", fold("item.name").alias("name_key"), "item.months"
+    )
+    cells = named.select("*", F.posexplode("months").alias("index", "cell")).dropna(subset="cell")
+    return cells.withColumn("month_number", F.col("index") + 1).drop("months", "index")
+
+
+def remarks(records: DataFrame) -> DataFrame:
+    """Pros and cons: `type`, `position`, `description` and `description_key`."""
+    rows = tagged(keyed(records, *REMARK_LISTS.values()), _ORIGIN, "type", REMARK_LISTS)
+    return _with_key(rows, "description")
+
+
+def photos(records: DataFrame) -> DataFrame:
+    """Photo addresses: `position`, `src` and `src_key`."""
+    return _with_key(numbered(keyed(records, "photos"), _ORIGIN, "photos"), "src")
+
+
+def links(records: DataFrame) -> DataFrame:
+    """Related names: the link's `type`, `position`, `related` and `related_key`."""
+    rows = tagged(keyed(records, *LINK_LISTS.values()), _ORIGIN, "type", LINK_LISTS)
+    return _with_key(rows, "related")
+
+
+def related_names() -> Column:
+    """The non-null names of a record's three lists together. A null list hides no other."""
+    return F.array_compact(F.flatten(F.array_compact(F.array(*LINK_LISTS.values()))))
+
+
+def reviews(records: DataFrame) -> DataFrame:
+    """Reviews: `position`, `description`, `published` and, if that is valid, `published_date`."""
+    rows = numbered(keyed(records, "city", "reviews"), [*_ORIGIN, "city"], "reviews")
+    return rows.dropna(subset="item").select(
+        *_ORIGIN, "city", "position", "item.*", as_date("item.published").alias("published_date")
+    )
+
+
+def _with_key(rows: DataFrame, name: str) -> DataFrame:
+    present = rows.dropna(subset="item").withColumnRenamed("item", name)
+    return present.withColumn(f"{name}_key", fold(name))

@@ -1,0 +1,128 @@
+"""Parquet tables that change together, one batch at a time.
+
+Plain Parquet cannot be updated in place, and a job cannot safely overwrite what it reads. A batch
+therefore writes to new folders and then publishes a small file naming the folders of each table:
+
+    <root>/<table>.parquet                    the tables before any batch (version 0)
+    <root>/<table>/<version>-<batch>-<try>/   what one batch wrote
+    <root>/_versions/<version>.json           the folders of each table, and the batches so far
+
+Readers see all of a batch or none of it. No file is ever overwritten or deleted. There must be
+only one writer at a time.
+"""
+
+import json
+import re
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, replace
+from typing import Self
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+
+from wanderlake.sources.files import Files
+from wanderlake.sources.scratch import empty_frame
+
+
+@dataclass(frozen=True)
+class Tables:
+    """One version of the tables under a root folder."""
+
+    spark: SparkSession
+    root: str
+    schemas: Mapping[str, str]
+    version: int
+    batches: list[str]
+    folders: Mapping[str, list[str]]
+
+    @classmethod
+    def latest(cls, spark: SparkSession, root: str, schemas: Mapping[str, str]) -> Self:
+        """The newest published version. A missing folder holds no tables."""
+        files, root = Files(spark), str(root)
+        if published := files.names(f"{root}/_versions", "[0-9]*.json"):
+            state = json.loads(files.read_text(f"{root}/_versions/{published[-1]}"))
+            return cls(spark, root, schemas, **state)
+        plain = files.names(root, "{" + ",".join(schemas) + "}.parquet")
+        folders = {name.removesuffix(".parquet"): [name] for name in plain}
+        return cls(spark, root, schemas, version=0, batches=[], folders=folders)
+
+    def paths(self, table: str) -> list[str]:
+        """The Parquet folders that together hold a table."""
+        return [f if ":" in f else f"{self.root}/{f}" for f in self.folders.get(table, [])]
+
+    def read(self, table: str, *extra_columns: str) -> DataFrame:
+        """A table with its declared schema; empty if it was never written.
+
+        `extra_columns`, such as 'action string', are null in folders that lack them.
+        """
+        schema = ", ".join([self.schemas[table], *extra_columns])
+        if paths := self.paths(table):
+            return self.spark.read.schema(schema).parquet(*paths)
+        return empty_frame(self.spark, schema)
+
+    def publish(self, **changes) -> Self:
+        """Record the next version. Raises `FileExistsError` if another writer already has."""
+        following = replace(self, **{"version": self.version + 1, **changes})
+        state = {name: getattr(following, name) for name in ("version", "batches", "folders")}
+        path = f"{following.root}/_versions/{following.version:010}.json"
+        Files(self.spark).create_text(path, json.dumps(state, indent=1))
+        return following
+
+    def branch(self, root: str) -> Self:
+        """A copy under a new root. It shares this version's files, which no batch can change."""
+        files = Files(self.spark)
+        shared = {table: list(map(files.qualified, self.paths(table))) for table in self.folders}
+        return self.publish(root=str(root), version=1, folders=shared)
+
+
+class Batch:
+    """The writes that lead from one version to the next.
+
+    A batch id must stand for one fixed input: a batch that is started again under the same id
+    takes over the tables that its earlier attempts finished.
+    """
+
+    def __init__(self, before: Tables, batch_id: str):
+        if not re.fullmatch(r"[A-Za-z0-9_.-]+", batch_id):
+            raise ValueError(f"a batch id holds only letters, digits, '_', '.', '-': {batch_id!r}")
+        self.before, self.batch_id = before, batch_id
+        self._written: dict[str, list[str]] = {}
+
+    @property
+    def after(self) -> Tables:
+        """The tables as they will be if the batch is published now."""
+        return replace(self.before, folders={**self.before.folders, **self._written})
+
+    def replace(self, table: str, rows: Callable[[], DataFrame]) -> None:
+        """Make `rows()` the whole table."""
+        self._written[table] = [self._write_once(table, rows)]
+
+    def append(self, table: str, rows: Callable[[], DataFrame]) -> None:
+        """Add `rows()` to the table without rewriting it."""
+        self._written[table] = [*self.before.folders.get(table, []), self._write_once(table, rows)]
+
+    def written(self, table: str, *extra_columns: str) -> DataFrame:
+        """The rows of a table that this batch wrote."""
+        return self._part(table, slice(-1, None)).read(table, *extra_columns)
+
+    def untouched(self, table: str) -> DataFrame:
+        """The rows of a table that this batch left where they were."""
+        return self._part(table, slice(-1)).read(table)
+
+    def publish(self) -> Tables:
+        """Make all writes visible at once."""
+        batches = [*self.before.batches, self.batch_id]
+        return self.before.publish(folders=self.after.folders, batches=batches)
+
+    def _part(self, table: str, folders: slice) -> Tables:
+        return replace(self.before, folders={table: self._written[table][folders]})
+
+    def _write_once(self, table: str, rows: Callable[[], DataFrame]) -> str:
+        files, root = Files(self.before.spark), self.before.root
+        prefix = f"{self.before.version + 1:010}-{self.batch_id}-"
+        for name in files.names(f"{root}/{table}", prefix + "?" * 8):
+            if files.exists(f"{root}/{table}/{name}/_SUCCESS"):
+                return f"{table}/{name}"
+        folder = f"{table}/{prefix}{uuid4().hex[:8]}"
+        rows().write.parquet(f"{root}/{folder}")
+        return folder
