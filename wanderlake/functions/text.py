@@ -16,6 +16,9 @@ WHITE_SPACE = "".join(
     )
 )
 
+# The English words that turn a statement into its opposite.
+NEGATION = r"(?:\b(?:no|not|never|hardly|without)|n['’]t)\b"
+
 
 def fold(text: Column | str) -> Column:
     """The form in which the store compares names: decomposed, without marks, in lower case.

@@ -17,9 +17,14 @@ _PLACEHOLDER = r"\{[\p{L}\p{N}_]+\}"
 
 
 def tiles(listings: DataFrame) -> DataFrame:
-    """Every tile: `listing_id`, `fetched_at`, `position`, `slug`, `href` and `is_valid`."""
+    """Every tile: `listing_id`, `fetched_at`, `position`, `slug`, `href` and `is_valid`.
+
+    Copies of a listing count once, except in a stream, where that would need unbounded state.
+    """
     keep = ["listing_id", "fetched_at"]
-    found = select_html(listings, keep, TILES).dropDuplicates(["listing_id"])
+    found = select_html(listings, keep, TILES)
+    if not listings.isStreaming:
+        found = found.dropDuplicates(["listing_id"])
     slug, href = F.col("item.slug"), F.col("item.href")
     is_valid = slug.isNotNull() & href.isNotNull() & ~slug.rlike(_PLACEHOLDER)
     return numbered(found, keep, "picked").select(

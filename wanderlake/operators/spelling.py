@@ -1,5 +1,7 @@
 """Joining texts that differ by a typo, without comparing all pairs."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,20 +19,25 @@ def _gaps(rows: DataFrame, text: Column, side: str) -> DataFrame:
 
 
 def within_one_edit(
-    left: DataFrame, left_text: Column, right: DataFrame, right_text: Column
+    left: DataFrame,
+    left_text: Column,
+    right: DataFrame,
+    right_text: Column,
+    same: Sequence[str] = (),
 ) -> DataFrame:
     """Every distinct pair of rows whose texts are at most one edit apart, with that `distance`.
 
     Two texts are that close exactly if they have the same head and tail around one gap. So the
     join on head and tail misses no pair, and meets hardly any that is not a result. The two sides
-    must not share column names.
+    share only the columns `same`, in which a pair must also be equal.
     """
-    candidates = _gaps(left, left_text, "left").join(_gaps(right, right_text, "right"), "pattern")
+    left_gaps, right_gaps = _gaps(left, left_text, "left"), _gaps(right, right_text, "right")
+    candidates = left_gaps.join(right_gaps, ["pattern", *same])
     # Equal texts meet at every cut; their first is enough.
     once = (F.col("left_cut") == 0) | (F.col("left_text") != F.col("right_text"))
     distance = F.levenshtein("left_text", "right_text")
     return (
         candidates.where(once & (distance <= 1))
-        .select(*left.columns, *right.columns, distance.alias("distance"))
+        .select(*left.columns, *right.drop(*same).columns, distance.alias("distance"))
         .distinct()
     )

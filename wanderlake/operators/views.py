@@ -4,6 +4,8 @@ The views that name a city only by `id_city` may include orphans, which drop out
 joined to cities. Countries and attributes are small tables that Spark broadcasts by their size.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -56,6 +58,18 @@ def scores(store: Store, *names: str) -> DataFrame:
     )
 
 
+def score_attributes(store: Store) -> dict[int, str]:
+    """The names of all scores by their ids, in order. The dictionary does not grow with cities."""
+    return dict(sorted(_attributes(store, SCORES, ()).collect()))
+
+
+def score_vectors(scored: DataFrame, attribute_ids: Iterable[int]) -> DataFrame:
+    """Rows of `scores` as one `vector` per `id_city`, with null for a gap, and its `n_scores`."""
+    slots = (F.expr(f"max(if(id_attribute = {id_}, score, NULL))") for id_ in attribute_ids)
+    vector = F.array(*slots).cast("array<double>")
+    return scored.groupBy("id_city").agg(vector.alias("vector"), F.count("*").alias("n_scores"))
+
+
 def prices(store: Store, *names: str) -> DataFrame:
     """The named (by default all) living costs that show a dollar `price`."""
     costs = store.read("city_attributes").join(_attributes(store, COSTS, names), "id_attribute")

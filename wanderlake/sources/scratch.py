@@ -2,9 +2,11 @@
 
 import re
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wanderlake.sources.files import Files
@@ -42,6 +44,16 @@ def materialize(frame: DataFrame, label: str) -> DataFrame:
     return write_and_read(frame, new_folder(frame.sparkSession, label))
 
 
+@contextmanager
+def scratch_table(frame: DataFrame, label: str) -> Iterator[DataFrame]:
+    """`materialize` for the length of a `with` block, after which the files are deleted."""
+    folder = new_folder(frame.sparkSession, label)
+    try:
+        yield write_and_read(frame, folder)
+    finally:
+        Files(frame.sparkSession).remove_own(folder)
+
+
 def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
     """A table without rows that the optimizer knows to be empty."""
     row = F.lit(None).cast(f"struct<{schema}>").alias("row")
@@ -54,13 +66,10 @@ class LoopState:
     def __init__(self, spark: SparkSession, label: str):
         self._spark, self._label, self._folder = spark, label, None
 
-    def save(self, frame: DataFrame, **metrics: Column) -> tuple[DataFrame, dict]:
-        """Write the next state. Returns its scan, and aggregates measured while writing."""
-        observation = Observation()
-        if metrics:
-            frame = frame.observe(observation, *(m.alias(name) for name, m in metrics.items()))
+    def save(self, frame: DataFrame) -> DataFrame:
+        """`materialize` the next state, and delete the one before."""
         previous, self._folder = self._folder, new_folder(self._spark, self._label)
         saved = write_and_read(frame, self._folder)
         if previous:
             Files(self._spark).remove_own(previous)
-        return saved, observation.get if metrics else {}
+        return saved
