@@ -157,7 +157,7 @@ def label_propagation(
             votes = _along(voters, labels).groupBy("node", "label").count()
             labels = votes.groupBy("node").agg(winner)
             if step % steps_per_save == 0 or step == n_steps:
-                labels, _ = state.save(labels)
+                labels = state.save(labels)
     return labels
 
 
