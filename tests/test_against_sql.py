@@ -2,6 +2,8 @@
 
 import pytest
 
+from tests.odd_tables import odd_tables
+from tests.sample_pages import ODD_PAGES
 from tests.statements import STATEMENTS
 from tests.support import assert_matches_sql, write_tables
 
@@ -13,6 +15,12 @@ def test_on_the_sample_tables(spark, data_dir, job):
     assert_matches_sql(job(spark, data_dir), data_dir, STATEMENTS[job])
 
 
+@each_job
+def test_on_odd_rows_in_many_partitions(spark, tmp_path, many_partitions, job):
+    folder = write_tables(tmp_path, **odd_tables(seed=1), city_pages=ODD_PAGES * 2)
+    assert_matches_sql(job(spark, folder), folder, STATEMENTS[job])
+
+
 @each_job
 def test_on_empty_tables(spark, tmp_path, job):
     folder = write_tables(tmp_path)

@@ -82,7 +82,7 @@ def test_a_resumed_load_equals_an_undisturbed_one(spark, data_root, tmp_path):
     assert all(len(list((tmp_path / "resumed" / table).iterdir())) == 2 for table in STORE)
 
     store = ingest.working_copy(spark, data_dir)
-    lookups = Lookups.from_responses(read_landed(spark, data_dir, "lookup_responses"))
+    lookups = Lookups.read(spark, data_dir)
     first, second = ingest.two_batches(read_landed(spark, data_dir, "city_records"), june(8))
     store = load_records(store, first, lookups, "first", ingest.BATCH_TIME)
     store = load_records(store, second.repartition(3), lookups, "second", ingest.SECOND_BATCH_TIME)

@@ -1,0 +1,92 @@
+"""The HTML helper, without Spark. All markup here is made up, much of it malformed on purpose."""
+
+import pyarrow as pa
+import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
+from tests.page_model import tree
+from wanderlake.functions.markup import attribute, child_text, each, first, stripped_text, text
+from wanderlake.functions.tags import Tags
+
+FRAGMENTS = [
+    *("<div>", "</div>", "<p>", "</p>", "<b>", "</B >", "<DIV class='a  b'>", '<p class="a">'),
+    *("<p id=x/>", "<p/>", "<div id='1 > 0' class=b>", '<p id = "<b>"class=a>', "<p id>"),
+    *("<br>", "<img src=x>", "<!-- <p> -->", "<!DOCTYPE html>", "<script>'</p>' < 2</script>"),
+    *("é", " ", "\n", " x ", "&amp;", "&nbsp;", "&#x27;", ">", '"'),
+]
+EVERYTHING = {
+    "text": text(),
+    "stripped": stripped_text(),
+    "id": attribute("", "id"),
+    "first_child": child_text("", 0),
+    "third_child": child_text("", 2),
+    "nested": text(".a b"),
+    "classless": each("p[class=]", text()),
+}
+
+
+def pick(what, *pages):
+    tags = Tags(pa.array(pages, pa.string()))
+    picked = what.read(tags, tags.pages)
+    picked.validate(full=True)
+    return picked.to_pylist()
+
+
+def everything(node):
+    children = [c if isinstance(c, str) else c.text() for c in node.children] + [None] * 3
+    nested = node.maybe(token="a") and node.one(token="a").maybe("b")
+    return {
+        "text": node.text(),
+        "stripped": node.text(str.strip),
+        "id": node.attributes.get("id"),
+        "first_child": children[0],
+        "third_child": children[2],
+        "nested": nested and nested.text(),
+        "classless": [p.text() for p in node.all("p", classes="")],
+    }
+
+
+@settings(max_examples=400, deadline=None, database=None)
+@given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=40).map("".join), min_size=1))
+def test_agrees_with_the_standard_parser(pages):
+    for tag in ("div", "p"):
+        expected = [[everything(node) for node in tree(page).all(tag)] for page in pages]
+        assert pick(each(tag, **EVERYTHING), *pages) == expected
+
+
+@settings(max_examples=400, deadline=None, database=None)
+@given(st.lists(st.text("<>/!-?'\"= p\né&#;\0", max_size=30), min_size=1, max_size=4))
+def test_no_page_fails_or_affects_another(pages):
+    paragraphs = first("", whole=text(), parts=each("p", **EVERYTHING))
+    assert pick(paragraphs, *pages) == [pick(paragraphs, page)[0] for page in pages]
+
+
+@pytest.mark.parametrize(
+    "html, expected",
+    [
+        ("<p>1 < 2 <3 <b>x", "1 < 2 <3 x"),
+        ('<p>cut off <a href="/x', "cut off "),
+        ("<p>cut off <!-- <b>x</b>", "cut off "),
+        ("<p>a<style>p>b{}</style>b<SCRIPT src=x></p></script >c</p>d", "abc"),
+        ("<p>&#" + "1" * 5000 + ";", "\N{REPLACEMENT CHARACTER}"),
+        ("<p>" + "<b>" * 50_000 + "deep" + "</i>" * 50_000, "deep"),
+        ("<b>no paragraph</b>", None),
+        (None, None),
+    ],
+    ids=range(8),
+)
+def test_text_of_odd_paragraphs(html, expected):
+    assert pick(text("p"), html) == [expected]
+
+
+def test_each_step_takes_only_the_first_match():
+    html = "<ul><li>no link</li><li><a>link</a></li></ul><ul><li>other list</li></ul>"
+    assert pick(text("li a"), html) == [None]
+    assert pick(each("ul li", text()), html, "<ul>", "") == [["no link", "link"], [], None]
+
+
+@pytest.mark.parametrize("selector", ["div > p", "#id", "a[href]", "p:first-child"])
+def test_unsupported_selectors_are_refused(selector):
+    with pytest.raises(ValueError):
+        text(selector)

@@ -1,7 +1,7 @@
-"""Picking raw strings out of one HTML page.
+"""What to pick out of HTML pages, stated with selectors.
 
-Crawled pages are not XML, so Spark's `xpath` functions cannot read them. This helper only finds
-elements and returns their text; validating, cleaning and typing are left to column expressions.
+Picks only find elements and return raw text; validating, cleaning and typing are left to column
+expressions. A pick is null wherever its element is missing.
 
 A selector is a list of steps separated by spaces, such as 'div.text h3 a'. Each step takes the
 first match inside the step before. It consists of an optional tag, `.token` for a class token,
@@ -10,78 +10,54 @@ selector is the current element.
 """
 
 import re
-from bisect import bisect_left, bisect_right
-from collections import defaultdict
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import lru_cache, partial
-from html import unescape
-from typing import Any
-
-# The elements that HTML defines as having no content.
-VOID_ELEMENTS = frozenset("area base br col embed hr img input link meta source track wbr".split())
-
-_MARKUP = re.compile(
-    r"""(<(?: !--.*?(?:-->|\Z)
-            | script(?=[\s/>]).*?(?:</script\s*>|\Z)
-            | style(?=[\s/>]).*?(?:</style\s*>|\Z)
-            | /?[a-z](?:[^>=]+|=\s*"[^"]*"?|=\s*'[^']*'?|=[^\s>]*)*+(?:>|\Z)
-            | [!?/][^>]*(?:>|\Z)
-    ))""",
-    re.VERBOSE | re.DOTALL | re.IGNORECASE | re.ASCII,
-)
-_TAG = re.compile(r"<(/?)([a-zA-Z][^\s/>]*)(.*)>\Z", re.DOTALL | re.ASCII)
-_ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
-_STEP = re.compile(r"(?:[^\s\[]|\[[^\]]*\])+")
-_STEP_PARTS = re.compile(r"([\w-]*)((?:\.[\w-]+)*)(?:\[([\w-]+)=([^\]]*)\])?")
-
-_OPENS, _CLOSES, _EMPTY, _IGNORED = range(4)
+
+import numpy as np
+import pyarrow as pa
+
+from wanderlake.functions.tags import Step, Tags
+
+_STEP = re.compile(r"(?=\S)([\w-]*)((?:\.[\w-]+)*)(?:\[([\w-]+)=([^\]]*)\])?(?:\s+|\Z)")
 
 
 @dataclass(frozen=True)
 class Pick:
-    """A value to read from a page: its Spark type, the steps it uses, and how to read it."""
+    """A Spark type, and how to read a column of it for an array of elements."""
 
     data_type: str
-    steps: frozenset[str]
-    read: Callable[["_Page", int], Any]
+    read: Callable[[Tags, np.ndarray], pa.Array]
 
 
 def text(selector: str = "") -> Pick:
-    """All text inside the element, untrimmed. Like every pick, null without the element."""
-    return _at(selector, "string", _Page.text)
+    """All text inside the element, untrimmed."""
+    return _inside(_steps(selector), "string", Tags.text)
 
 
 def stripped_text(selector: str = "") -> Pick:
     """The element's text with each piece between tags trimmed before joining."""
-    return _at(selector, "string", lambda page, at: "".join(map(str.strip, page.pieces_in(at))))
+    return _inside(_steps(selector), "string", lambda tags, at: tags.text(at, stripped=True))
 
 
-def child_texts(selector: str = "") -> Pick:
-    """The text of each child of the element, counting elements and text pieces alike."""
-    return _at(selector, "array<string>", _Page.child_texts)
+def child_text(selector: str, index: int) -> Pick:
+    """The text of the element's child `index` from 0, counting elements and text pieces alike."""
+    return _inside(_steps(selector), "string", lambda tags, at: tags.child_text(at, index))
 
 
 def attribute(selector: str, name: str) -> Pick:
-    """An attribute of the element, with entities decoded."""
-    return _at(selector, "string", lambda page, at: page.tags[at][2].get(name))
-
-
-def present(selector: str) -> Pick:
-    """True if the element exists."""
-    return _at(selector, "boolean", lambda page, at: True)
+    """An attribute of the element."""
+    return _inside(_steps(selector), "string", lambda tags, at: tags.attribute(at, name.lower()))
 
 
 def first(selector: str, /, **fields: Pick) -> Pick:
     """A struct of `fields`, read inside the element."""
-    readers = [(name, pick.read) for name, pick in fields.items()]
-    members = ", ".join(f"`{name}`: {pick.data_type}" for name, pick in fields.items())
 
-    def read(page: _Page, at: int) -> dict:
-        return {name: read_field(page, at) for name, read_field in readers}
+    def read(tags: Tags, at: np.ndarray) -> pa.Array:
+        columns = [pick.read(tags, at) for pick in fields.values()]
+        return pa.StructArray.from_arrays(columns, list(fields), mask=tags.is_missing(at))
 
-    inner = frozenset().union(*(pick.steps for pick in fields.values()))
-    return _at(selector, f"struct<{members}>", read, inner)
+    members = ", ".join(f"`{name}`: {pick.data_type}" for name, pick in fields.items())
+    return _inside(_steps(selector), f"struct<{members}>", read)
 
 
 def each(selector: str, item: Pick | None = None, /, **fields: Pick) -> Pick:
@@ -92,110 +68,27 @@ def each(selector: str, item: Pick | None = None, /, **fields: Pick) -> Pick:
     *path, last = _steps(selector)
     item = item or first("", **fields)
 
-    def read(page: _Page, at: int) -> list:
-        return [item.read(page, match) for match in page.find_all(last, at)]
-
-    return _at(" ".join(path), f"array<{item.data_type}>", read, item.steps | {last})
+    def read(tags: Tags, at: np.ndarray) -> pa.Array:
+        offsets, matches = tags.find_all(last, at)
+        return pa.ListArray.from_arrays(offsets, item.read(tags, matches), mask=tags.is_missing(at))
 
+    return _inside(path, f"array<{item.data_type}>", read)
 
-def page_reader(pick: Pick) -> Callable[[str | None], Any]:
-    """A function from HTML to the picked value. It remembers tags, which pages mostly share."""
-    steps = {step: _STEP_PARTS.fullmatch(step).groups() for step in pick.steps}
-    describe = lru_cache(maxsize=50_000)(partial(_describe, steps))
-    return lambda html: pick.read(_Page(html, describe), 0) if html else None
 
-
-def _steps(selector: str) -> list[str]:
-    steps = _STEP.findall(selector)
-    if " ".join(steps).split() != selector.split() or not all(map(_STEP_PARTS.fullmatch, steps)):
+def _steps(selector: str) -> list[Step]:
+    matches = list(_STEP.finditer(selector))
+    if "".join(match[0] for match in matches) != selector.lstrip():
         raise ValueError(f"unsupported selector: {selector!r}")
-    return steps
-
-
-def _at(selector: str, data_type: str, read: Callable, inner: frozenset = frozenset()) -> Pick:
-    steps = _steps(selector)
-
-    def descend(page: _Page, at: int) -> Any:
-        for step in steps:
-            matches = page.matches[step]
-            index = bisect_right(matches, at)
-            if index == len(matches) or matches[index] >= page.ends[at]:
-                return None
-            at = matches[index]
-        return read(page, at)
-
-    return Pick(data_type, inner.union(steps), descend if steps else read)
-
-
-def _describe(steps: dict[str, tuple], markup: str) -> tuple[int, str, dict, list[str]]:
-    """A piece of markup as (kind, tag name, attributes, the steps that it matches)."""
-    tag = _TAG.match(markup)
-    name = tag[2].lower() if tag else ""
-    if name in ("", "script", "style"):
-        return _IGNORED, name, {}, []
-    if tag[1]:
-        return _CLOSES, name, {}, []
-    values = {key.lower(): unescape("".join(value)) for key, *value in _ATTRIBUTE.findall(tag[3])}
-    tokens = values.get("class", "").split()
-    whole = values | {"class": " ".join(tokens)}
-    matched = [
-        step
-        for step, (step_tag, classes, key, value) in steps.items()
-        if step_tag in ("", name)
-        and all(token in tokens for token in classes.split(".")[1:])
-        and (key is None or whole.get(key, "") == value)
+    return [
+        Step(tag.lower(), frozenset(classes.split(".")[1:]), key and key.lower(), value)
+        for tag, classes, key, value in (match.groups() for match in matches)
     ]
-    is_empty = name in VOID_ELEMENTS or _ATTRIBUTE.sub("a", tag[3]).endswith("/")
-    return _EMPTY if is_empty else _OPENS, name, values, matched
-
 
-class _Page:
-    """A page as a flat list of tags. An element is the index of its tag; 0 is the whole page.
 
-    `pieces[i]` is the text after tag i, and `ends[i]` the index of the tag that ends element i.
-    An unclosed element ends with its parent or the page; a stray closing tag ends nothing.
-    """
+def _inside(steps: list[Step], data_type: str, read: Callable) -> Pick:
+    def descend(tags: Tags, at: np.ndarray) -> pa.Array:
+        for step in steps:
+            at = tags.find(step, at)
+        return read(tags, at)
 
-    def __init__(self, html: str, describe: Callable):
-        parts = ["", *_MARKUP.split(html)]
-        self.tags = list(map(describe, parts[::2]))
-        self.pieces = [unescape(piece) if "&" in piece else piece for piece in parts[1::2]]
-        self.ends = ends = [len(self.tags)] * len(self.tags)
-        self.matches = matches = defaultdict(list)
-        stack, n_open = [], defaultdict(int)
-        for at, (kind, name, _, matched) in enumerate(self.tags):
-            if kind == _CLOSES:
-                closed = None if n_open[name] else name
-                while closed != name:
-                    start, closed = stack.pop()
-                    ends[start] = at
-                    n_open[closed] -= 1
-                continue
-            for step in matched:
-                matches[step].append(at)
-            if kind == _OPENS:
-                stack.append((at, name))
-                n_open[name] += 1
-            elif at:
-                ends[at] = at
-
-    def find_all(self, step: str, at: int) -> list[int]:
-        matches = self.matches[step]
-        return matches[bisect_right(matches, at) : bisect_left(matches, self.ends[at])]
-
-    def pieces_in(self, at: int) -> list[str]:
-        return self.pieces[at : self.ends[at]]
-
-    def text(self, at: int) -> str:
-        return "".join(self.pieces[at : self.ends[at]])
-
-    def child_texts(self, at: int) -> list[str]:
-        texts, cursor, end = [], at, self.ends[at]
-        while cursor < end:
-            if cursor > at and self.tags[cursor][0] in (_OPENS, _EMPTY):
-                texts.append(self.text(cursor))
-                cursor = self.ends[cursor]
-            if cursor < end and self.pieces[cursor]:
-                texts.append(self.pieces[cursor])
-            cursor += 1
-        return texts
+    return Pick(data_type, descend)

@@ -1,0 +1,233 @@
+"""Locating the tags in a batch of HTML pages with array operations.
+
+Crawled pages are not XML, so Spark's `xpath` functions cannot read them, and building a tree per
+page in Python would cost more than all the rest of a load. Here Python sees only each distinct
+tag of a batch, and the few places where a page is irregular.
+"""
+
+import re
+from collections import Counter
+from html import unescape
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+# The elements that HTML defines as having no content.
+VOID_ELEMENTS = frozenset("area base br col embed hr img input link meta source track wbr".split())
+
+# An empty declaration, put before every page to stand for the page as a whole.
+_PAGE = "<!>"
+
+_MARKUP = re.compile(
+    rb"""<(?: !--.*?(?:-->|\Z)
+            | (?P<raw>script|style)(?=[\s/>]).*?(?:</(?P=raw)\s*>|\Z)
+            | /?[a-z](?:[^>=]+|=\s*"[^"]*"?|=\s*'[^']*'?|=[^\s>]*)*+(?:(?P<tag>>)|\Z)
+            | [!?/][^>]*(?:>|\Z))""",
+    re.VERBOSE | re.DOTALL | re.IGNORECASE,
+)
+# Markup that surely ends at its first '>'. Anything else is measured with `_MARKUP`.
+_PLAIN = r"""^<(?:!(?:\w.*)?|/?[a-z][\w-]*(?:\s+[\w-]+(?:=(?:"[^"]*"|'[^']*'|[^\s"']+))?)*\s*/?)>$"""
+_RAW_TEXT = r"^<(?:script|style)[\s/>]"
+
+_NAME = re.compile(r"<(/?)([^\s/>]*)", re.ASCII)
+_ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
+_ENDLESS_ENTITY = re.compile(r"&#\d{100,};?")
+
+_CLOSES, _EMPTY, _OPENS = -1, 0, 1
+
+
+class Step(NamedTuple):
+    """A test for elements: a `name` unless empty, class `tokens`, and the `value` of a `key`."""
+
+    name: str
+    tokens: frozenset[str]
+    key: str | None
+    value: str | None
+
+
+def _decoded(raw: str) -> str:
+    return unescape(_ENDLESS_ENTITY.sub("\N{REPLACEMENT CHARACTER}", raw)) if "&" in raw else raw
+
+
+def _described(tag: str) -> tuple[int, str, dict[str, str]]:
+    """A tag's effect on nesting, its name and its attributes."""
+    start = _NAME.match(tag)
+    name, rest = start[2].lower(), tag[start.end() : -1]
+    if start[1]:
+        return _CLOSES, name, {}
+    values = {key.lower(): _decoded(a or b or c) for key, a, b, c in _ATTRIBUTE.findall(rest)}
+    if "class" in values:
+        values["class"] = " ".join(values["class"].split())
+    closes_itself = rest.endswith("/") and _ATTRIBUTE.sub("a", rest).endswith("/")
+    return _EMPTY if name in VOID_ELEMENTS or closes_itself else _OPENS, name, values
+
+
+def _ranges(starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All the integers of several ranges in a row, and the offset at which each range begins."""
+    sizes = stops - starts
+    offsets = np.concatenate([[0], sizes]).cumsum(dtype=np.int32)
+    return offsets, np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], sizes)
+
+
+def _cut(data: pa.Buffer, starts: np.ndarray, stops: np.ndarray) -> pa.Array:
+    """Without copying: each piece of markup, followed by the text up to the next one."""
+    offsets = np.full(2 * len(starts) + 1, len(data), np.int32)
+    offsets[:-1:2], offsets[1::2] = starts, stops
+    return pa.StringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets), data)
+
+
+def _tokenize(html: pa.Array) -> tuple[pa.Array, list[str], np.ndarray, np.ndarray]:
+    """The pages `_cut` up, their distinct tags, each tag's code among those, and the page starts."""
+    pages = pc.binary_join_element_wise(_PAGE, html.cast(pa.string()).fill_null(""), "")
+    bounds = np.frombuffer(pages.buffers()[1], np.int32, len(pages) + 1)
+    data = pages.buffers()[2][: bounds[-1]]
+    raw = np.frombuffer(data, np.uint8)
+
+    brackets = np.flatnonzero((raw == ord("<")) | (raw == ord(">")))
+    is_end = np.append(raw[brackets] == ord(">"), False)
+    opening = np.flatnonzero(~is_end[:-1])
+    starts, stops = brackets[opening], brackets[opening + is_end[opening + 1]] + 1
+    guessed = _cut(data, starts, stops).take(2 * np.arange(len(starts))).dictionary_encode()
+    distinct = {tag: code for code, tag in enumerate(guessed.dictionary.to_pylist())}
+    codes = np.array(guessed.indices, np.intp)
+    is_plain, is_raw_text = (
+        np.array(pc.match_substring_regex(guessed.dictionary, pattern, ignore_case=True))
+        for pattern in (_PLAIN, _RAW_TEXT)
+    )
+
+    # Comments, scripts, odd quoting, a bare '<': find the true end, and drop what it encloses.
+    doubtful = np.flatnonzero((is_raw_text | ~is_plain)[codes])
+    limits = bounds[np.searchsorted(bounds, starts[doubtful], "right")]
+    view, covered = memoryview(data), 0
+    for index, start, limit in zip(doubtful.tolist(), starts[doubtful].tolist(), limits.tolist()):
+        stops[index], codes[index] = start, 0
+        if start >= covered and (markup := _MARKUP.match(view, start, limit)):
+            stops[index] = covered = markup.end()
+            if markup["tag"] or markup["raw"]:
+                tag = markup[0] if markup["tag"] else b"<%s/>" % markup["raw"]
+                codes[index] = distinct.setdefault(tag.decode(), len(distinct))
+    real = stops > starts
+    real[1:] &= starts[1:] >= np.maximum.accumulate(stops)[:-1]
+    starts, stops = starts[real], stops[real]
+    return _cut(data, starts, stops), list(distinct), codes[real], np.searchsorted(starts, bounds)
+
+
+def _element_ends(nesting: np.ndarray, page_starts: np.ndarray) -> np.ndarray:
+    """For each tag, the tag that ends its element. `nesting` is +name to open and -name to close.
+
+    An unclosed element ends with its parent or its page; a stray closing tag ends nothing.
+    """
+    new_page = np.iinfo(nesting.dtype).max
+    nesting, ends = np.append(nesting, 0), np.arange(len(nesting) + 1)
+    nesting[page_starts], ends[page_starts[:-1]] = new_page, page_starts[1:]
+
+    # Peel off innermost pairs while that pays. Little but the irregular nesting is then left.
+    live, n_before = np.flatnonzero(nesting), np.inf
+    while len(live) < 0.9 * n_before:
+        signs, n_before = nesting[live], len(live)
+        paired = np.flatnonzero((signs[:-1] > 0) & (signs[:-1] == -signs[1:]))
+        ends[live[paired]] = live[paired + 1]
+        live = np.delete(live, np.concatenate([paired, paired + 1]))
+
+    stack, n_open = [], Counter()
+    for index, sign in zip(live.tolist(), nesting[live].tolist()):
+        if 0 < sign < new_page:
+            stack.append((index, sign))
+            n_open[sign] += 1
+        elif sign == new_page or n_open[-sign]:
+            while stack:
+                start, name = stack.pop()
+                ends[start] = index
+                n_open[name] -= 1
+                if name == -sign:
+                    break
+    return ends
+
+
+class Tags:
+    """The tags of some pages, numbered in order. Methods take an array `at` of elements.
+
+    An element is the number of its opening tag. `pages` are the pages as elements, and the number
+    after the last tag stands for a missing element.
+    """
+
+    def __init__(self, html: pa.Array):
+        self._pieces, distinct, codes, page_starts = _tokenize(html)
+        self.pages, self._missing, self._codes = page_starts[:-1], len(codes), np.append(codes, 0)
+        effects, names, self._attributes = zip(*map(_described, distinct))
+        effects, self._names = np.array(effects), pa.array(names)
+        is_tag = ~np.array(pc.starts_with(self._names, "!"))
+        self._is_element = is_tag & (effects != _CLOSES)
+        name_numbers = np.array(self._names.dictionary_encode().indices) + 1
+        self._ends = _element_ends((is_tag * effects * name_numbers)[codes], page_starts)
+        self._known_values, self._known_matches = {}, {}
+
+    def is_missing(self, at: np.ndarray) -> pa.Array:
+        return pa.array(at == self._missing)
+
+    def find(self, step: Step, at: np.ndarray) -> np.ndarray:
+        """The first match inside each element."""
+        matches = self._matches(step)
+        found = matches[np.searchsorted(matches[:-1], at, "right")]
+        return np.where(found < self._ends[at], found, self._missing)
+
+    def find_all(self, step: Step, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The matches inside all the elements, after the offset at which each element's begin."""
+        matches = self._matches(step)
+        starts = np.searchsorted(matches, at, "right")
+        stops = np.maximum(starts, np.searchsorted(matches, self._ends[at]))
+        offsets, indexes = _ranges(starts, stops)
+        return offsets, matches[indexes]
+
+    def attribute(self, at: np.ndarray, name: str) -> pa.Array:
+        return self._values(name).take(self._codes[at])
+
+    def text(self, at: np.ndarray, stripped: bool = False) -> pa.Array:
+        return self._joined(at, self._ends[at], stripped)
+
+    def child_text(self, at: np.ndarray, index: int) -> pa.Array:
+        # Nodes are numbered like the pieces: tag n is 2n, and the text after it 2n + 1.
+        is_node = np.append(np.array(pc.binary_length(self._pieces)) > 0, True)
+        is_node[:-1:2] = self._is_element[self._codes[:-1]]
+        nodes, cursor = np.flatnonzero(is_node), 2 * at + 1
+        for _ in range(index + 1):
+            tag, is_text = np.divmod(nodes[np.searchsorted(nodes[:-1], cursor)], 2)
+            cursor = np.where(is_text, 2 * tag + 2, 2 * self._ends[tag] + 1)
+        inside = tag < self._ends[at]
+        tag = np.where(inside, tag, self._missing)
+        return self._joined(tag, np.where(inside & is_text, tag + 1, self._ends[tag]))
+
+    def _values(self, name: str) -> pa.Array:
+        """An attribute of each distinct tag."""
+        if name not in self._known_values:
+            values = [attributes.get(name) for attributes in self._attributes]
+            self._known_values[name] = pa.array(values, pa.string())
+        return self._known_values[name]
+
+    def _matches(self, step: Step) -> np.ndarray:
+        """The elements that pass a step, in order, followed by the missing element."""
+        if step not in self._known_matches:
+            classes = self._values("class")
+            tests = [pc.match_substring_regex(classes, f"(^| ){token}( |$)") for token in step.tokens]
+            if step.name:
+                tests.append(pc.equal(self._names, step.name))
+            if step.key:
+                tests.append(pc.equal(self._values(step.key).fill_null(""), step.value))
+            passes = np.all([self._is_element, *(test.fill_null(False) for test in tests)], axis=0)
+            found = np.flatnonzero(passes.take(self._codes))
+            self._known_matches[step] = np.append(found, self._missing)
+        return self._known_matches[step]
+
+    def _joined(self, starts: np.ndarray, stops: np.ndarray, stripped: bool = False) -> pa.Array:
+        offsets, tags = _ranges(starts, stops)
+        pieces = self._pieces.take(2 * tags + 1)
+        if (encoded := pc.match_substring(pieces, "&")).true_count:
+            distinct = pieces.filter(encoded).dictionary_encode()
+            decoded = pa.array(map(_decoded, distinct.dictionary.to_pylist()), pa.string())
+            pieces = pc.replace_with_mask(pieces, encoded, decoded.take(distinct.indices))
+        if stripped:
+            pieces = pc.utf8_trim_whitespace(pieces)
+        lists = pa.ListArray.from_arrays(offsets, pieces, mask=self.is_missing(starts))
+        return pc.binary_join(lists, "")

@@ -20,17 +20,16 @@ WHITE_SPACE = "".join(
 NEGATION = r"(?:\b(?:no|not|never|hardly|without)|n['’]t)\b"
 
 
-def fold(text: Column | str) -> Column:
+def fold(column: str) -> Column:
     """The form in which the store compares names: decomposed, without marks, in lower case.
 
     Spark has no function for Unicode decomposition, so text beyond ASCII goes through the ICU
     library that ships with it. Spark does not allow such a call inside a join condition or an
     aggregate function: select the folded text as a column first.
     """
-    text = F.col(text) if isinstance(text, str) else text
-    nfd = F.reflect(F.lit("com.ibm.icu.text.Normalizer"), F.lit("decompose"), text, F.lit(False))
-    beyond_ascii = F.octet_length(text) > F.length(text)
-    return F.lower(F.when(beyond_ascii, F.regexp_replace(nfd, r"\p{M}+", "")).otherwise(text))
+    decomposed = f"reflect('com.ibm.icu.text.Normalizer', 'decompose', {column}, false)"
+    unmarked = rf"regexp_replace({decomposed}, r'\p{{M}}+', '')"
+    return F.expr(f"lower(if(octet_length({column}) > length({column}), {unmarked}, {column}))")
 
 
 def trim(text: Column | str) -> Column:

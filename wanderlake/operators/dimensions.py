@@ -11,6 +11,7 @@ from wanderlake.functions.text import fold
 from wanderlake.operators import records as long
 from wanderlake.operators.lookups import GEODATA, Lookups
 from wanderlake.operators.merge import Stamp, upsert
+from wanderlake.operators.ranking import first_per_group, last_per_group
 
 COUNTRY_FACTS = ["iso2", "iso3", "iso_numeric", "population", "fips_code", "phone_prefix"]
 
@@ -22,18 +23,15 @@ def ids_by_name(table: DataFrame, key: str, id_column: str) -> DataFrame:
 
 def _add_names(stored: DataFrame, mentions: DataFrame, stamp: Stamp) -> DataFrame:
     """Insert absent names, spelled as in the earliest record; of several spellings, the least."""
-    incoming = (
-        mentions.withColumn("key", fold("name"))
-        .groupBy("key")
-        .agg(F.min(F.struct("seen", "name"))["name"].alias("name"))
-    )
-    return upsert(stored.withColumn("key", fold("name")), incoming, ["key"], stamp).drop("key")
+    incoming = first_per_group(mentions.withColumn("key", fold("name")), ["key"], ["seen", "name"])
+    keyed = stored.withColumn("key", fold("name"))
+    return upsert(keyed, incoming.drop("seen"), ["key"], stamp).drop("key")
 
 
 def _latest_per_country_spelling(records: DataFrame, lookups: Lookups) -> DataFrame:
     """The lookup matches exact text, so each spelling of a country is enriched on its own."""
-    spellings = records.groupBy("country").agg(F.max(F.struct(long.seen(), "continent")).alias("r"))
-    return lookups.add_country_fields(spellings.select("country", "r.*"))
+    places = records.select("country", long.seen(), "continent")
+    return lookups.add_country_fields(last_per_group(places, ["country"], ["seen"]))
 
 
 def merge_continents(stored: DataFrame, records: DataFrame, stamp: Stamp) -> DataFrame:
@@ -45,15 +43,12 @@ def merge_currencies(
     stored: DataFrame, records: DataFrame, lookups: Lookups, stamp: Stamp
 ) -> DataFrame:
     """Upsert by code. A shared currency is labelled with the country that was seen last."""
-    incoming = (
+    supplied = (
         _latest_per_country_spelling(records, lookups)
-        .select("seen", F.col("currency_code").alias("code"), F.col("currency_label").alias("name"))
+        .selectExpr("seen", "currency_code AS code", "currency_label AS name")
         .dropna(subset="code")
-        .withColumn("key", fold("code"))
-        .groupBy("key")
-        .agg(F.max(F.struct("seen", "code", "name")).alias("latest"))
-        .select("key", "latest.*")
     )
+    incoming = last_per_group(supplied.withColumn("key", fold("code")), ["key"], ["seen"])
     keyed = stored.withColumn("key", fold("code"))
     return upsert(keyed, incoming, ["key"], stamp, {"seen": ["name"]}).drop("key")
 
@@ -115,7 +110,7 @@ def merge_cities(
     page = F.when(F.col("index") == 0, F.struct("seen", "city", "city_rank", "country"))
     cities = (
         mentions.withColumn("key", fold("city"))
-        .groupBy("key")
+        .groupBy(F.xxhash64("key"), "key")
         .agg(F.max(page).alias("page"), F.min(F.struct("seen", "city")).alias("mention"))
         .select(
             "key",
@@ -180,11 +175,7 @@ def merge_tabs(stored: DataFrame, records: DataFrame, stamp: Stamp) -> DataFrame
 
 def merge_tab_attributes(stored: DataFrame, records: DataFrame, stamp: Stamp) -> DataFrame:
     """Add unseen attributes, spelled as first seen. A name in two tabs is two attributes."""
-    incoming = (
-        long.attribute_names(records)
-        .withColumn("key", fold("name"))
-        .groupBy("tab", "key")
-        .agg(long.earliest("name").alias("name"))
-    )
+    names = long.attribute_names(records).withColumn("key", fold("name"))
+    incoming = long.earliest(names, ["tab", "key"], "name")
     keyed = stored.withColumn("key", fold("name"))
     return upsert(keyed, incoming, ["tab", "key"], stamp).drop("key")

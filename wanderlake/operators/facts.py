@@ -13,6 +13,7 @@ from wanderlake.functions.values import as_date
 from wanderlake.operators import records as long
 from wanderlake.operators.dimensions import ids_by_name
 from wanderlake.operators.merge import Stamp, absent_rows, new_rows, upsert
+from wanderlake.operators.ranking import first_per_group
 from wanderlake.sources.schemas import ENTRY_LISTS, WEATHER
 
 
@@ -39,16 +40,11 @@ def merge_city_attributes(
     stored: DataFrame, records: DataFrame, cities: DataFrame, attributes: DataFrame, stamp: Stamp
 ) -> DataFrame:
     """Upsert scores, facts and prices by city and attribute. The latest entry wins."""
-    entry = F.struct("seen", F.col("value").alias("attribute_value"), "description", "url")
-    incoming = (
-        long.entries(long.keyed(records, *ENTRY_LISTS.values()))
-        .groupBy("city_key", "tab", "name_key")
-        .agg(long.latest(entry).alias("entry"))
-        .select("city_key", "tab", "name_key", "entry.*")
-    )
+    entries = long.entries(long.keyed(records, *ENTRY_LISTS.values()))
+    incoming = long.latest(entries, ["city_key", "tab", "name_key"], "value", "description", "url")
     return upsert(
         stored,
-        _with_ids(incoming, cities, attributes),
+        _with_ids(incoming.withColumnRenamed("value", "attribute_value"), cities, attributes),
         ["id_city", "id_attribute"],
         stamp,
         updates={"seen": ["attribute_value", "description", "url"]},
@@ -59,16 +55,12 @@ def merge_monthly_weather(
     stored: DataFrame, records: DataFrame, cities: DataFrame, attributes: DataFrame, stamp: Stamp
 ) -> DataFrame:
     """Upsert readings by city, metric and month. A month is a position, whatever it is called."""
-    reading = F.struct("seen", F.col("cell.value").alias("attribute_value"), "cell.description")
-    incoming = (
-        long.weather_cells(records)
-        .groupBy("city_key", "name_key", "month_number")
-        .agg(long.latest(reading).alias("reading"))
-        .select("city_key", F.lit(WEATHER).alias("tab"), "name_key", "month_number", "reading.*")
-    )
+    keys = ["city_key", "name_key", "month_number"]
+    readings = long.latest(long.weather_cells(records), keys, "cell.value", "cell.description")
+    incoming = readings.withColumn("tab", F.lit(WEATHER))
     return upsert(
         stored,
-        _with_ids(incoming, cities, attributes),
+        _with_ids(incoming.withColumnRenamed("value", "attribute_value"), cities, attributes),
         ["id_city", "id_attribute", "month_number"],
         stamp,
         updates={"seen": ["attribute_value", "description"]},
@@ -77,7 +69,7 @@ def merge_monthly_weather(
 
 def new_photos(stored: DataFrame, records: DataFrame, cities: DataFrame, stamp: Stamp) -> DataFrame:
     """The photos that their city does not have yet, spelled as first seen."""
-    shown = long.photos(records).groupBy("city_key", "src_key").agg(long.earliest("src").alias("src"))
+    shown = long.earliest(long.photos(records), ["city_key", "src_key"], "src")
     have = stored.select("id_city", fold("src").alias("src_key"))
     return absent_rows(have, _with_city_id(shown, cities), have.columns, stamp).drop("src_key")
 
@@ -86,11 +78,8 @@ def new_pros_and_cons(
     stored: DataFrame, records: DataFrame, cities: DataFrame, stamp: Stamp
 ) -> DataFrame:
     """The pros and cons that their city does not have on that side yet, spelled as first seen."""
-    shown = (
-        long.remarks(records)
-        .groupBy("city_key", "type", "description_key")
-        .agg(long.earliest("description").alias("description"))
-    )
+    keys = ["city_key", "type", "description_key"]
+    shown = long.earliest(long.remarks(records), keys, "description")
     have = stored.select(
         "id_city", F.upper("type").alias("type"), fold("description").alias("description_key")
     )
@@ -125,12 +114,12 @@ def new_reviews(stored: DataFrame, records: DataFrame, cities: DataFrame, stamp:
     shown before. That needs one row per city and calendar day, however many records there are.
     """
     shown = long.keyed(records.withColumn("dates", F.col("reviews.published")), "dates")
-    days = (
-        shown.select("city_key", "seen", F.explode("dates").alias("published"))
-        .groupBy("city_key", as_date("published").alias("published_date"))
-        .agg(F.min("seen").alias("seen"))
-        .dropna(subset="published_date")
+    dated = (
+        shown.selectExpr("city_key", "seen", "explode(dates) AS published")
+        .select("city_key", "seen", as_date("published").alias("published_date"))
+        .dropna()
     )
+    days = first_per_group(dated, ["city_key", "published_date"], ["seen"])
     from_that_day_on = Window.partitionBy("city_key").orderBy(F.desc("published_date"))
     marks = city_ids(cities).join(review_marks(stored), "id_city", "left")
     mark = F.col("last_published")

@@ -6,17 +6,17 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType, StructField, StructType
 
-from wanderlake.functions import markup
+from wanderlake.functions import markup, tags
 from wanderlake.operators.lists import numbered
 
-# The helper travels with the task, so executors need no installed copy of this package.
+# The helpers travel with the task, so executors need no installed copy of this package.
 cloudpickle.register_pickle_by_value(markup)
+cloudpickle.register_pickle_by_value(tags)
 
-# Pages held as Python objects at a time, whatever the session's Arrow batch size.
-_PAGES_PER_STEP = 256
+# Pages read at a time, whatever the session's Arrow batch size.
+_PAGES_PER_STEP = 1_000
 
 
 def spread(scan: DataFrame) -> DataFrame:
@@ -34,20 +34,18 @@ def select_html(pages: DataFrame, keep: Sequence[str], pick: markup.Pick) -> Dat
 
     Rows stay in their partitions and the HTML goes no further than this step.
     """
-    picked_type = DataType.fromDDL(pick.data_type)
-    arrow_type = to_arrow_type(picked_type)
 
     def read_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        read_page = markup.page_reader(pick)
         for batch in batches:
             for start in range(0, batch.num_rows, _PAGES_PER_STEP):
                 rows = batch.slice(start, _PAGES_PER_STEP)
-                picked = pa.array(map(read_page, rows["html"].to_pylist()), arrow_type)
+                found = tags.Tags(rows["html"])
+                picked = pick.read(found, found.pages)
                 yield rows.drop_columns("html").append_column("picked", picked)
 
-    narrow = pages.select(*keep, "html")
-    schema = StructType([*narrow.schema.fields[:-1], StructField("picked", picked_type)])
-    return narrow.mapInArrow(read_batches, schema)
+    narrow = pages.select(*keep, F.make_valid_utf8("html").alias("html"))
+    picked = StructField("picked", DataType.fromDDL(pick.data_type))
+    return narrow.mapInArrow(read_batches, StructType([*narrow.schema.fields[:-1], picked]))
 
 
 def extract_section(

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 def numbered(frame: DataFrame, keep: Sequence[str], items: Column | str) -> DataFrame:
     """One row per element of `items`: the `keep` columns, `position` from 1, and `item`."""
     rows = frame.select(*keep, F.posexplode(items).alias("index", "item"))
-    return rows.select(*keep, (F.col("index") + 1).alias("position"), "item")
+    return rows.select(*keep, F.expr("index + 1 AS position"), "item")
 
 
 def tagged(frame: DataFrame, keep: Sequence[str], tag: str, lists: Mapping) -> DataFrame:
     """`numbered` over several array columns in one scan. `lists` maps tag values to columns."""
-    pairs = [part for value, column in lists.items() for part in (F.lit(value), F.col(column))]
+    pairs = [part for value, column in lists.items() for part in (F.lit(value), column)]
     stacked = frame.select(*keep, F.stack(F.lit(len(lists)), *pairs).alias(tag, "items"))
     return numbered(stacked, [*keep, tag], "items")

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from wanderlake.functions.values import as_number
 from wanderlake.operators.lists import numbered
+from wanderlake.operators.ranking import last_per_group
 from wanderlake.session import run_together
-from wanderlake.sources.landed import succeeded
+from wanderlake.sources.landed import read_landed, succeeded
 from wanderlake.sources.scratch import empty_frame, materialize
 
 
@@ -95,14 +96,9 @@ def items(responses: DataFrame, resource: Resource) -> DataFrame:
 
 def build_lookup(responses: DataFrame, resource: Resource) -> DataFrame:
     """The last item per exact name, as text."""
-    order = F.struct("pull_id", "page_offset", "response_id", "position")
-    return (
-        items(responses, resource)
-        .groupBy(F.col("item")[resource.key])
-        .agg(F.max_by("item", order).alias("last"))
-        .select("last.*")
-        .where(F.col(resource.key).isNotNull())
-    )
+    order = ["pull_id", "page_offset", "response_id", "position"]
+    found = items(responses, resource).select(*order, "item", f"item.{resource.key}")
+    return last_per_group(found, [resource.key], order).select("item.*").dropna(subset=resource.key)
 
 
 def _typed(lookup: DataFrame, resource: Resource, name: str) -> DataFrame:
@@ -125,6 +121,11 @@ class Lookups:
     def from_responses(cls, responses: DataFrame) -> Self:
         return cls(build_lookup(responses, COUNTRIES), build_lookup(responses, CITIES))
 
+    @classmethod
+    def read(cls, spark: SparkSession, data_dir: str) -> Self:
+        """The lookups from the responses in a data folder."""
+        return cls.from_responses(read_landed(spark, data_dir, "lookup_responses"))
+
     @classmethod
     def empty(cls, spark: SparkSession) -> Self:
         return cls(*(empty_frame(spark, resource.item_schema) for resource in (COUNTRIES, CITIES)))

@@ -4,13 +4,14 @@ from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wanderlake.functions.values import timestamp
-
 INSERTED, UPDATED, UNCHANGED = "inserted", "updated", "unchanged"
 
+# The ids that one batch reserves in a table: about a million million.
+IDS_PER_BATCH = 1 << 40
+
 # Ids are handed out in independent lanes, like counters with a common step and their own offset.
 # A row's lane is a hash of its key, so no lane is hot and no task numbers the whole table.
 _LANES = 1 << 16
@@ -18,20 +19,23 @@ _LANES = 1 << 16
 
 @dataclass(frozen=True)
 class Stamp:
-    """What a batch gives the rows it writes: its time, and ids above `last_id`."""
+    """What a batch gives the rows it writes: its time, and the ids that follow `last_id`."""
 
     batch_time: datetime
-    last_id: Column
+    last_id: int
 
+    @property
+    def time(self) -> str:
+        return f"TIMESTAMP_NTZ '{self.batch_time}'"
 
-def _lane(keys: Sequence[str]) -> Column:
-    return F.pmod(F.xxhash64(*keys), F.lit(_LANES))
+    def new_id(self, keys: Sequence[str], is_new: str) -> str:
+        """Ids that cannot collide and depend only on the keys, so a retried task repeats them."""
+        lane = f"PARTITION BY lane ORDER BY {', '.join(keys)} ROWS UNBOUNDED PRECEDING"
+        return f"{self.last_id}L + (count_if({is_new}) OVER ({lane}) - 1) * {_LANES} + lane + 1"
 
 
-def _new_id(stamp: Stamp, keys: Sequence[str], is_new: Column) -> Column:
-    """Ids that cannot collide and depend only on the keys, so a retried task repeats them."""
-    lane = Window.partitionBy("lane").orderBy(*keys).rowsBetween(Window.unboundedPreceding, 0)
-    return stamp.last_id + (F.count_if(is_new).over(lane) - 1) * _LANES + F.col("lane") + 1
+def _lane(keys: Sequence[str]) -> str:
+    return f"pmod(xxhash64({', '.join(keys)}), {_LANES}) AS lane"
 
 
 def upsert(
@@ -51,49 +55,38 @@ def upsert(
     The guarded columns are replaced together, nulls included, if they differ and the incoming
     clock is set and not behind the stored one. `uncompared` columns alone make no difference.
     """
-    old, new = F.col("old"), F.col("new")
-    sides = stored.select(*keys, F.struct("*").alias("old")).unionByName(
-        incoming.select(*keys, F.struct("*").alias("new")), allowMissingColumns=True
-    )
+    old = stored.selectExpr(_lane(keys), *keys, "struct(*) AS old", "NULL AS new")
+    new = incoming.selectExpr(_lane(keys), *keys, "NULL AS old", "struct(*) AS new")
     # One shuffle by lane and one sort serve both pairing the sides and numbering the new rows.
-    paired = (
-        sides.withColumn("lane", _lane(keys))
-        .repartition("lane")
-        .groupBy("lane", *keys)
-        .agg(F.any_value(old, True).alias("old"), F.any_value(new, True).alias("new"))
-    )
+    sides = (F.expr(f"any_value({side}, true) AS {side}") for side in ("old", "new"))
+    paired = old.union(new).repartition("lane").groupBy("lane", *keys).agg(*sides)
 
-    is_new, is_updated = old.isNull(), F.lit(False)
-    values = {name: old[name] for name in stored.columns}
-    for name in incoming.columns:
-        values[name] = F.when(is_new, new[name]).otherwise(values[name])
+    values = {name: f"old.{name}" for name in stored.columns}
+    values |= {name: f"if(old IS NULL, new.{name}, old.{name})" for name in incoming.columns}
+    is_updated = "false"
     for clock, guarded in (updates or {}).items():
-        compared = [name for name in guarded if name not in uncompared]
-        before, after = (F.struct(*(side[name] for name in compared)) for side in (old, new))
-        newest = F.greatest(old[clock], new[clock])
-        changes = (new[clock] == newest) & ~before.eqNullSafe(after)
-        for name in guarded:
-            values[name] = F.when(is_new | changes, new[name]).otherwise(old[name])
-        values[clock] = newest
-        is_updated |= changes
-
-    now = timestamp(stamp.batch_time)
-    values["id"] = F.coalesce(old["id"], _new_id(stamp, keys, is_new))
-    values["created_on"] = F.coalesce(old["created_on"], now)
-    if updates:
-        values["updated_on"] = F.when(~is_new & is_updated, now).otherwise(old["updated_on"])
-    values["action"] = F.when(is_new, INSERTED).when(is_updated, UPDATED).otherwise(UNCHANGED)
-    return paired.select(*(value.alias(name) for name, value in values.items()))
+        values[clock] = f"greatest(old.{clock}, new.{clock})"
+        same = " AND ".join(f"old.{c} <=> new.{c}" for c in guarded if c not in uncompared)
+        changes = f"new.{clock} = {values[clock]} AND NOT ({same})"
+        values |= {c: f"if(old IS NULL OR {changes}, new.{c}, old.{c})" for c in guarded}
+        is_updated += f" OR old IS NOT NULL AND {changes}"
+        values["updated_on"] = f"if({is_updated}, {stamp.time}, old.updated_on)"
+    values |= {
+        "id": f"coalesce(old.id, {stamp.new_id(keys, 'old IS NULL')})",
+        "created_on": f"coalesce(old.created_on, {stamp.time})",
+        "action": f"if(old IS NULL, '{INSERTED}', if({is_updated}, '{UPDATED}', '{UNCHANGED}'))",
+    }
+    return paired.selectExpr(*(f"{value} AS {name}" for name, value in values.items()))
 
 
 def new_rows(rows: DataFrame, keys: Sequence[str], stamp: Stamp) -> DataFrame:
     """`rows`, which are unique by `keys`, with an `id`, `created_on` and `action` to append."""
-    audit = {
-        "id": _new_id(stamp, keys, F.lit(True)),
-        "created_on": timestamp(stamp.batch_time),
-        "action": F.lit(INSERTED),
-    }
-    return rows.withColumn("lane", _lane(keys)).withColumns(audit).drop("lane")
+    return rows.selectExpr("*", _lane(keys)).selectExpr(
+        f"{stamp.new_id(keys, 'true')} AS id",
+        "* EXCEPT (lane)",
+        f"{stamp.time} AS created_on",
+        f"'{INSERTED}' AS action",
+    )
 
 
 def absent_rows(

@@ -17,6 +17,25 @@ _ROW_BITS = (1 << 33) - 1
 _COMBINE = {F.max: F.greatest, F.min: F.least, F.sum: lambda a, b: F.coalesce(a + b, a, b)}
 
 
+def _extreme_per_group(extreme: str, frame: DataFrame, keys: Sequence[str], order: Sequence[str]):
+    others = [column for column in frame.columns if column not in keys]
+    # Spark sorts to aggregate structs, and a hash in front spares it most key comparisons.
+    groups = frame.groupBy(F.expr(f"xxhash64({', '.join(keys)})"), *keys)
+    fields = ", ".join(dict.fromkeys([*order, *others]))
+    chosen = groups.agg(F.expr(f"{extreme}(struct({fields})) AS chosen"))
+    return chosen.select(*keys, *(f"chosen.{column}" for column in others))
+
+
+def first_per_group(frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Each group's least row by the columns in `order`, combined map-side."""
+    return _extreme_per_group("min", frame, keys, order)
+
+
+def last_per_group(frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Each group's greatest row by the columns in `order`, combined map-side."""
+    return _extreme_per_group("max", frame, keys, order)
+
+
 def top_per_group(frame: DataFrame, keys: Sequence[str], order: Order, k: int) -> DataFrame:
     """The first `k` rows of each group, with their `position`.
 

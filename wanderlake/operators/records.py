@@ -4,30 +4,34 @@ Every table has `city_key`, the folded city, and `seen`, a struct of `fetched_at
 that orders records from earliest to latest. Nothing is shuffled, so copies are still copies.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wanderlake.functions.text import fold
 from wanderlake.functions.values import as_date
 from wanderlake.operators.lists import numbered, tagged
+from wanderlake.operators.ranking import first_per_group, last_per_group
 from wanderlake.sources.schemas import ENTRY_LISTS, LINK_LISTS, REMARK_LISTS, WEATHER
 
 _ORIGIN = ["city_key", "seen"]
+_PLACE = ["seen", "position"]
 
 
 def seen() -> Column:
     """A record's place in time."""
-    return F.struct("fetched_at", "record_id").alias("seen")
+    return F.expr("struct(fetched_at, record_id) AS seen")
 
 
-def earliest(column: Column | str) -> Column:
-    """Aggregate: the value in the earliest record, at its first position there."""
-    return F.min_by(column, F.struct("seen", "position"))
+def earliest(rows: DataFrame, keys: Sequence[str], *values: str) -> DataFrame:
+    """Per `keys`, the `values` in the earliest record, at their first position there."""
+    return first_per_group(rows.select(*keys, *_PLACE, *values), keys, _PLACE).drop(*_PLACE)
 
 
-def latest(column: Column | str) -> Column:
-    """Aggregate: the value in the latest record, at its last position there."""
-    return F.max_by(column, F.struct("seen", "position"))
+def latest(rows: DataFrame, keys: Sequence[str], *values: str) -> DataFrame:
+    """Per `keys`, `seen` and the `values` in the latest record, at their last position there."""
+    return last_per_group(rows.select(*keys, *_PLACE, *values), keys, _PLACE).drop("position")
 
 
 def keyed(records: DataFrame, *columns: Column | str) -> DataFrame:
@@ -38,7 +42,7 @@ def keyed(records: DataFrame, *columns: Column | str) -> DataFrame:
 def entries(keyed_records: DataFrame, *keep: str) -> DataFrame:
     """Named scores, facts and prices: `tab`, `name_key`, `position` and the entry's fields."""
     rows = tagged(keyed_records, [*_ORIGIN, *keep], "tab", ENTRY_LISTS)
-    return rows.where(F.col("item.name").isNotNull()).select(
+    return rows.where("item.name IS NOT NULL").select(
         *_ORIGIN, *keep, "tab", fold("item.name").alias("name_key"), "position", "item.*"
     )
 
@@ -46,14 +50,14 @@ def entries(keyed_records: DataFrame, *keep: str) -> DataFrame:
 def attribute_names(records: DataFrame) -> DataFrame:
     """The `tab`, `name` and `position` of entries and weather metrics. Only names are read."""
     lists = ENTRY_LISTS | {WEATHER: "weather"}
-    names = records.select(seen(), *(F.col(f"{c}.name").alias(c) for c in lists.values()))
+    names = records.select(seen(), *(F.expr(f"{c}.name AS {c}") for c in lists.values()))
     return tagged(names, ["seen"], "tab", lists).withColumnRenamed("item", "name").dropna()
 
 
 def weather_cells(records: DataFrame) -> DataFrame:
     """The months of named metrics: `name_key`, the metric's `position`, `month_number`, `cell`."""
     metrics = numbered(keyed(records, "weather"), _ORIGIN, "weather")
-    named = metrics.where(F.col("item.name").isNotNull()).select(
+    named = metrics.where("item.name IS NOT NULL").select(
         *_ORIGIN, "position", fold("item.name").alias("name_key"), "item.months"
     )
     cells = named.select("*", F.posexplode("months").alias("index", "cell")).dropna(subset="cell")

@@ -6,15 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from wanderlake.functions.markup import (
-    Pick,
-    attribute,
-    child_texts,
-    each,
-    first,
-    stripped_text,
-    text,
-)
+from wanderlake.functions.markup import Pick, attribute, child_text, each, first, stripped_text, text
 from wanderlake.functions.text import drop_icon, plain_spaces
 from wanderlake.functions.values import bar_fraction
 from wanderlake.sources import schemas
@@ -134,7 +126,7 @@ def _weather_is_sound(rows: Column) -> Column:
         complete = F.when(
             _metric_name(row).isin(*TEMPERATURE_METRICS),
             _none_missing(cells["temperature"]) & _none_missing(cells["label"]),
-        ).otherwise(_none_missing(cells["nodes"]))
+        ).otherwise(_none_missing(cells["span"]))
         return F.size(row).between(1, F.size(F.get(rows, 0))) & complete
 
     return (F.size(rows) > 0) & F.forall(F.filter(rows, lambda _, index: index > 0), row_is_sound)
@@ -149,11 +141,11 @@ def _weather_metrics(rows: Column) -> Column:
             return F.struct(
                 F.get(F.get(rows, 0), index + 1)["text"].alias("month"),
                 F.when(is_temperature, cell["temperature"])
-                .when(is_labelled, F.get(cell["nodes"], 2))
-                .otherwise(F.array_join(cell["nodes"], ""))
+                .when(is_labelled, cell["span"]["below"])
+                .otherwise(cell["span"]["text"])
                 .alias("value"),
                 F.when(is_temperature, cell["label"])
-                .when(is_labelled, F.get(cell["nodes"], 0))
+                .when(is_labelled, cell["span"]["above"])
                 .alias("description"),
             )
 
@@ -197,7 +189,7 @@ WEATHER = Tab(
             text=text(),
             temperature=stripped_text("span.metric"),
             label=stripped_text("span[class=]"),
-            nodes=child_texts("span"),
+            span=first("span", text=text(), above=child_text("", 0), below=child_text("", 2)),
         ),
     ),
     _weather_is_sound,

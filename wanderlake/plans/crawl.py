@@ -127,7 +127,7 @@ def assemble_city_records(
 
     A list's length is null if its tab is unlisted or broken, and 0 if the tab is merely empty.
     """
-    lookups = Lookups.from_responses(read_landed(spark, data_dir, "lookup_responses")).materialized()
+    lookups = Lookups.read(spark, data_dir).materialized()
     parsed = parse_pages(spread(read_landed(spark, data_dir, "city_pages")))
     records = to_records(parsed).dropDuplicates(["record_id"])
     enriched = lookups.add_city_fields(lookups.add_country_fields(records))

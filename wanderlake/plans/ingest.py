@@ -112,20 +112,18 @@ def setup_store(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scrape(
-    spark: SparkSession,
+    store: Store,
     listings_path: str,
     pages_path: str,
-    responses_path: str,
-    store_dir: str,
+    lookups: Lookups,
     batch_id: str,
     batch_time: datetime,
     tile_limit: int | None = None,
     base_url: str = DEFAULT_BASE_URL,
 ) -> Store:
     """Load the fetched pages that a listing's valid tiles lead to, and return the store."""
-    listings = spread(read_landed_at(spark, listings_path, "listing_pages"))
-    pages = read_landed_at(spark, pages_path, "city_pages")
-    lookups = Lookups.from_responses(read_landed_at(spark, responses_path, "lookup_responses"))
+    listings = spread(read_landed_at(store.spark, listings_path, "listing_pages"))
+    pages = read_landed_at(store.spark, pages_path, "city_pages")
 
     # A crawl mostly fetches what was listed. So find the few other urls first, from narrow
     # columns: as long as they are few, Spark broadcasts them and no HTML is shuffled.
@@ -133,7 +131,7 @@ def scrape(
     urls = listed.union(pages.select("url", F.lit(False))).groupBy("url")
     unlisted = urls.agg(F.max("listed").alias("listed")).where(~F.col("listed")).select("url")
     wanted = spread(pages).join(materialize(unlisted, "unlisted-urls"), "url", "left_anti")
-    return load_pages(Store.open(spark, store_dir), wanted, lookups, batch_id, batch_time)
+    return load_pages(store, wanted, lookups, batch_id, batch_time)
 
 
 def scrape_to_store(
@@ -144,9 +142,9 @@ def scrape_to_store(
     batch_time: datetime = BATCH_TIME,
 ) -> DataFrame:
     """Run a whole crawl into the store, and summarise every city that the store then holds."""
-    inputs = (landed_path(data_dir, t) for t in ("listing_pages", "city_pages", "lookup_responses"))
-    store_dir = working_copy(spark, data_dir, store_dir).root
-    store = scrape(spark, *inputs, store_dir, new_batch_id(), batch_time, tile_limit)
+    paths = landed_path(data_dir, "listing_pages"), landed_path(data_dir, "city_pages")
+    store, lookups = working_copy(spark, data_dir, store_dir), Lookups.read(spark, data_dir)
+    store = scrape(store, *paths, lookups, new_batch_id(), batch_time, tile_limit)
     return city_summary(store, "city_rank", "country_key", "iata_code")
 
 
@@ -159,7 +157,7 @@ def load_city_records(
     """Load all city records as one batch, and report what that did to each table."""
     before = working_copy(spark, data_dir, store_dir)
     records = read_landed(spark, data_dir, "city_records")
-    lookups = Lookups.from_responses(read_landed(spark, data_dir, "lookup_responses"))
+    lookups = Lookups.read(spark, data_dir)
     load = Load(before, records, new_batch_id(), batch_time, lookups)
     load.write(*STORE, "rejected_reviews")
     load.publish()
@@ -192,7 +190,7 @@ def resume_interrupted_load(
     """
     store = working_copy(spark, data_dir, store_dir)
     first, second = two_batches(read_landed(spark, data_dir, "city_records"), second_from)
-    lookups = Lookups.from_responses(read_landed(spark, data_dir, "lookup_responses")).materialized()
+    lookups = Lookups.read(spark, data_dir).materialized()
     store = load_records(store, first, lookups, "first", BATCH_TIME)
 
     tables = list(STORE)

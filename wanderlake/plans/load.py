@@ -1,6 +1,7 @@
 """Loading one batch of city records, or of the pages they come from, into a store."""
 
 import logging
+from concurrent.futures import Future
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wanderlake.operators import dimensions, facts
 from wanderlake.operators.lookups import Lookups
-from wanderlake.operators.merge import UNCHANGED, Stamp
+from wanderlake.operators.merge import IDS_PER_BATCH, UNCHANGED, Stamp
 from wanderlake.operators.pages import page_counts, parse_pages, rejects, to_records
 from wanderlake.session import run_together
 from wanderlake.sources.files import Files
@@ -35,21 +36,6 @@ _MERGES = {
     "reviews": (facts.new_reviews, ["cities"]),
 }
 
-# Tables are written parents first. Those of one wave do not depend on each other.
-_WAVES = (
-    ("continents", "currencies", "tabs", "tab_attributes"),
-    ("countries", "rejected_pages", "page_counts"),
-    ("cities", "rejected_reviews"),
-    (
-        "city_attributes",
-        "monthly_weather",
-        "photos",
-        "pros_and_cons",
-        "city_relationships",
-        "reviews",
-    ),
-)
-
 # Tables whose rows can change, and the tiny ones, are rewritten. All others are appended to.
 _REWRITTEN = {*CLOCKS, "continents", "tabs", "tab_attributes"}
 
@@ -73,11 +59,27 @@ class Load:
         self.store, self.records, self.batch_time = store, records, batch_time
         self.lookups = lookups or Lookups.empty(store.spark)
         self.batch = Batch(store, batch_id)
+        self._stamps: dict[str, Stamp] = {}
 
     def write(self, *tables: str) -> None:
-        """Merge the records into the given tables. Their parents must be among them or written."""
-        for wave in _WAVES:
-            run_together(self.store.spark, self._write, [name for name in wave if name in tables])
+        """Merge the records into the given tables, each as soon as its parents are written.
+
+        A parent that is not among `tables` must already hold every name in the records.
+        """
+        ended = {table: Future() for table in tables}
+
+        def write_after_parents(table: str) -> None:
+            try:
+                if table in _MERGES:
+                    self.stamp(table)
+                    for parent in ended.keys() & _MERGES[table][1]:
+                        ended[parent].result()
+                ended[table].set_result(self._write(table))
+            except BaseException as error:
+                ended[table].set_exception(error)
+                raise
+
+        run_together(self.store.spark, write_after_parents, ended)
 
     def register_cities(self, with_stubs: bool) -> None:
         """Instead of merging cities, only give unseen ones an id for other tables to point to."""
@@ -100,8 +102,11 @@ class Load:
         return self.store.read(table, *CLOCKS.get(table, ()))
 
     def stamp(self, table: str) -> Stamp:
-        """The time and the ids for this batch's rows in a table."""
-        return Stamp(self.batch_time, self.store.last_id(table))
+        """The time for this batch's rows in a table, and a range of ids reserved for them."""
+        if table not in self._stamps:
+            self._stamps[table] = Stamp(self.batch_time, self.store.last_id(table))
+            self.batch.counters[table] = self._stamps[table].last_id + IDS_PER_BATCH
+        return self._stamps[table]
 
     def _write(self, table: str) -> None:
         save = self.batch.replace if table in _REWRITTEN else self.batch.append

@@ -116,7 +116,7 @@ def refresh_city_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def enrich_countries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record's country with its codes, population, currency and phone prefix."""
-    lookups = Lookups.from_responses(read_landed(spark, data_dir, _RESPONSES))
+    lookups = Lookups.read(spark, data_dir)
     records = read_landed(spark, data_dir, "city_records").select("record_id", "country").distinct()
     return lookups.materialized(COUNTRIES.name).add_country_fields(records).selectExpr(
         *("record_id", "country", "country_matched AS matched"),
@@ -127,7 +127,7 @@ def enrich_countries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def enrich_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record's city with its airport code, coordinates and time zone."""
-    lookups = Lookups.from_responses(read_landed(spark, data_dir, _RESPONSES))
+    lookups = Lookups.read(spark, data_dir)
     records = read_landed(spark, data_dir, "city_records").select("record_id", "city").distinct()
     enriched = lookups.materialized(CITIES.name).add_city_fields(records)
     return enriched.selectExpr("record_id", "city", "city_matched AS matched", *GEODATA)
@@ -135,7 +135,7 @@ def enrich_cities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lookup_miss_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each city that misses the lookup, all lookup names within one edit of it when folded."""
-    lookups = Lookups.from_responses(read_landed(spark, data_dir, _RESPONSES))
+    lookups = Lookups.read(spark, data_dir)
     lookup = lookups.materialized(CITIES.name).cities
     names = lookup.select(F.col(CITIES.key).alias("lookup_name"), "iata_code")
     cities = read_landed(spark, data_dir, "city_records").select("city").distinct()

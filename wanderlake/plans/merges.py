@@ -39,7 +39,7 @@ def _begin(
 ) -> Load:
     lookups = None
     if with_lookups:
-        lookups = Lookups.from_responses(read_landed(spark, data_dir, "lookup_responses"))
+        lookups = Lookups.read(spark, data_dir)
     store = working_copy(spark, data_dir, store_dir)
     records = read_landed(spark, data_dir, "city_records")
     return Load(store, records, new_batch_id(), BATCH_TIME, lookups)
@@ -155,7 +155,7 @@ def backfill_city_geodata(
     Unlike a load, this leaves a city that misses the lookup as it is.
     """
     store = working_copy(spark, data_dir, store_dir)
-    lookups = Lookups.from_responses(read_landed(spark, data_dir, "lookup_responses"))
+    lookups = Lookups.read(spark, data_dir)
     stored = store.read("cities", *CLOCKS["cities"])
     set_aside = stored.withColumns({"city": F.col("name"), "old": F.struct(*GEODATA)}).drop(*GEODATA)
     changes = F.col("city_matched") & ~F.col("old").eqNullSafe(F.struct(*GEODATA))

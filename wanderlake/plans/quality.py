@@ -35,14 +35,11 @@ def check_constraints(spark: SparkSession, store_dir: str) -> DataFrame:
     store = Store.open(spark, store_dir)
 
     def cells(table: str, column: str, scope: str) -> DataFrame:
-        filled = store.read(table).where(F.col(column).isNotNull())
-        labels = {"table_name": table, "column_name": column, "scope": scope}
-        return filled.select(
-            "id", *(F.lit(v).alias(name) for name, v in labels.items()), F.col(column).alias("value")
-        )
+        labels = [f"'{table}' AS table_name", f"'{column}' AS column_name", f"'{scope}' AS scope"]
+        return store.read(table).selectExpr("id", *labels, f"{column} AS value").where("value IS NOT NULL")
 
     def folded_cells(table: str, column: str) -> DataFrame:
-        return cells(table, column, column).withColumn("value", fold(F.col("value").cast("string")))
+        return cells(table, column, column).withColumn("value", fold("string(value)"))
 
     codes = reduce(DataFrame.union, (folded_cells(*unique) for unique in UNIQUE_COLUMNS))
     pointers = reduce(DataFrame.union, (cells(*foreign_key) for foreign_key in FOREIGN_KEYS))

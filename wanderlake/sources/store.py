@@ -5,7 +5,7 @@ from functools import partial, reduce
 from typing import Self
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wanderlake.functions.text import fold
@@ -38,27 +38,23 @@ class Store(Tables):
             return rows
         host, columns = _INLINE[table]
         key = next(iter(columns.values()))
-        inline = (
-            self.read(host)
-            .where(F.col(key).isNotNull())
-            .withColumn("key", fold(key))
-            .groupBy("key")
-            .agg(
-                F.min("id").alias("id"),
-                F.min("created_on").alias("created_on"),
-                *(F.min(source).alias(name) for name, source in columns.items()),
-            )
-        )
+        sources = {"id": "id", "created_on": "created_on", **columns}
+        least = (F.expr(f"min({source}) AS {name}") for name, source in sources.items())
+        inline = self.read(host).dropna(subset=key).groupBy(fold(key).alias("key")).agg(*least)
         return rows.unionByName(inline.drop("key"), allowMissingColumns=True)
 
-    def last_id(self, table: str) -> Column:
-        """The id after which a table's ids are unused, as a scalar subquery.
+    def last_id(self, table: str) -> int:
+        """The id after which a table's ids are unused.
 
-        Ids that only orphans point to count as used: a new row must not adopt those orphans.
+        Loads keep count, so only the first one has to look. Ids that only orphans point to count
+        as used: a new row must not adopt those orphans.
         """
+        if table in self.counters:
+            return self.counters[table]
+        owner = _INLINE[table][0] if table in _INLINE and table not in self.folders else table
         pointers = [(child, column) for child, column, parent in FOREIGN_KEYS if parent == table]
-        ids = [self.read(name).select(column) for name, column in [(table, "id"), *pointers]]
-        return reduce(DataFrame.union, ids).agg(F.greatest(F.max("id"), F.lit(0))).scalar()
+        ids = [self.read(name).select(column) for name, column in [(owner, "id"), *pointers]]
+        return reduce(DataFrame.union, ids).selectExpr("greatest(max(id), 0)").collect()[0][0]
 
     def copy_to(self, root: str) -> Self:
         """Write an independent copy with one compact `<table>.parquet` folder per table."""
@@ -88,5 +84,7 @@ def create_store(spark: SparkSession, store_dir: str, force: bool = False) -> li
             batch.replace(table, partial(empty_frame, spark, STORE[table]))
 
         run_together(spark, create, missing)
+        if not store.folders:
+            batch.counters = dict.fromkeys(STORE, 0)
         batch.publish()
     return missing

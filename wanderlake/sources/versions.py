@@ -14,7 +14,7 @@ only one writer at a time.
 import json
 import re
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from typing import Self
 from uuid import uuid4
 
@@ -23,17 +23,20 @@ from pyspark.sql import DataFrame, SparkSession
 from wanderlake.sources.files import Files
 from wanderlake.sources.scratch import empty_frame
 
+_PUBLISHED = ("version", "batches", "counters", "folders")
+
 
 @dataclass(frozen=True)
 class Tables:
-    """One version of the tables under a root folder."""
+    """One version of the tables under a root folder, and of the `counters` that go with them."""
 
     spark: SparkSession
     root: str
     schemas: Mapping[str, str]
-    version: int
-    batches: list[str]
     folders: Mapping[str, list[str]]
+    version: int = 0
+    batches: list[str] = field(default_factory=list)
+    counters: Mapping[str, int] = field(default_factory=dict)
 
     @classmethod
     def latest(cls, spark: SparkSession, root: str, schemas: Mapping[str, str]) -> Self:
@@ -44,7 +47,7 @@ class Tables:
             return cls(spark, root, schemas, **state)
         plain = files.names(root, "{" + ",".join(schemas) + "}.parquet")
         folders = {name.removesuffix(".parquet"): [name] for name in plain}
-        return cls(spark, root, schemas, version=0, batches=[], folders=folders)
+        return cls(spark, root, schemas, folders)
 
     def paths(self, table: str) -> list[str]:
         """The Parquet folders that together hold a table."""
@@ -63,7 +66,7 @@ class Tables:
     def publish(self, **changes) -> Self:
         """Record the next version. Raises `FileExistsError` if another writer already has."""
         following = replace(self, **{"version": self.version + 1, **changes})
-        state = {name: getattr(following, name) for name in ("version", "batches", "folders")}
+        state = {name: getattr(following, name) for name in _PUBLISHED}
         path = f"{following.root}/_versions/{following.version:010}.json"
         Files(self.spark).create_text(path, json.dumps(state, indent=1))
         return following
@@ -86,6 +89,7 @@ class Batch:
         if not re.fullmatch(r"[A-Za-z0-9_.-]+", batch_id):
             raise ValueError(f"a batch id holds only letters, digits, '_', '.', '-': {batch_id!r}")
         self.before, self.batch_id = before, batch_id
+        self.counters = dict(before.counters)
         self._written: dict[str, list[str]] = {}
 
     @property
@@ -112,7 +116,7 @@ class Batch:
     def publish(self) -> Tables:
         """Make all writes visible at once."""
         batches = [*self.before.batches, self.batch_id]
-        return self.before.publish(folders=self.after.folders, batches=batches)
+        return self.after.publish(batches=batches, counters=self.counters)
 
     def _part(self, table: str, folders: slice) -> Tables:
         return replace(self.before, folders={table: self._written[table][folders]})

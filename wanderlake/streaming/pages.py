@@ -8,7 +8,6 @@ from wanderlake.operators.html import spread
 from wanderlake.operators.lookups import Lookups
 from wanderlake.plans.ingest import city_summary, working_copy
 from wanderlake.plans.load import load_pages
-from wanderlake.sources.landed import read_landed
 from wanderlake.sources.store import Store
 from wanderlake.streaming.runner import catch_up, landed_stream, replay
 
@@ -32,7 +31,7 @@ def ingest_landed_pages(
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay all city pages into a copy of the store, and summarise every city it then holds."""
     store_dir = working_copy(spark, data_dir).root
-    lookups = Lookups.from_responses(read_landed(spark, data_dir, "lookup_responses")).materialized()
+    lookups = Lookups.read(spark, data_dir).materialized()
     replay(
         spark,
         data_dir,
