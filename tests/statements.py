@@ -42,6 +42,7 @@ STATEMENTS = {
     merges.merge_currencies: merges_sql.MERGED_CURRENCIES,
     merges.merge_countries: merges_sql.MERGED_COUNTRIES,
     merges.merge_cities: merges_sql.MERGED_CITIES,
+    merges.preview_city_changes: merges_sql.CITY_CHANGES,
     merges.insert_stub_cities: merges_sql.STUB_CITIES,
     merges.backfill_city_geodata: merges_sql.BACKFILLED_CITIES,
     merges.merge_attribute_dictionary: merges_sql.MERGED_ATTRIBUTE_DICTIONARY,
@@ -52,6 +53,8 @@ STATEMENTS = {
     merges.merge_relationships: merges_sql.MERGED_RELATIONSHIPS,
     merges.append_new_reviews: merges_sql.APPENDED_REVIEWS,
     quality.check_constraints: quality_sql.BROKEN_CONSTRAINTS,
+    quality.duplicate_reviews: quality_sql.DUPLICATE_REVIEWS,
+    quality.withdrawn_attributes: quality_sql.WITHDRAWN_ATTRIBUTES,
     quality.namesake_conflicts: quality_sql.NAMESAKE_CONFLICTS,
     timelines.review_high_water: timelines_sql.REVIEW_HIGH_WATER,
     timelines.review_activity: timelines_sql.REVIEW_ACTIVITY,

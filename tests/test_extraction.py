@@ -187,6 +187,15 @@ def test_ingest_metrics(spark, folder):
     assert_same_rows(crawl.ingest_metrics(spark, folder), expected)
 
 
+def test_tab_breakage(spark, folder):
+    broken = defaultdict(list)
+    for page in records_of(folder):
+        for tab in set(map(known_tab, page["labels"])) - {None}:
+            broken[page["fetched_at"].date(), tab].append((tab, "broken_tab") in page["rejects"])
+    expected = [(*key, len(b), sum(b), sum(b) / len(b)) for key, b in broken.items()]
+    assert_same_rows(crawl.tab_breakage(spark, folder), expected)
+
+
 def test_assembled_records(spark, folder):
     countries, cities = (
         {next(iter(item.values())): item for item in run_sql(folder, sql).to_pylist()}

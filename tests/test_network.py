@@ -139,17 +139,19 @@ def test_a_long_chain_and_a_star_are_each_one_component(spark):
     assert_same_rows(found, [(-1000, 1, 1), (-999, 999, 999), (0, 3000, 3000)])
 
 
-def test_iterations_give_the_same_results_when_they_allow_for_a_hub(spark, many_partitions):
+@pytest.mark.parametrize("hub_degree", [10, 1000])
+def test_iterations_on_edges_too_many_to_broadcast(spark, many_partitions, hub_degree):
+    limits = graph.Limits(broadcast_edges=0, hub_degree=hub_degree)
     nodes = list(range(30))
     edges = {(0, n) for n in range(1, 25)} | {(n, n + 1) for n in range(22, 27)} | {(5, 0)}
     node_rows, edge_rows = frames(spark, nodes, edges)
 
-    ranks = graph.pagerank(node_rows, edge_rows, 3, 0.85, hub_degree=10)
+    ranks = graph.pagerank(node_rows, edge_rows, 3, 0.85, limits)
     assert_same_rows(ranks, simple_pagerank(nodes, edges, 3).items())
-    labels = graph.label_propagation(node_rows, edge_rows, 3, hub_degree=10)
+    labels = graph.label_propagation(node_rows, edge_rows, 3, limits)
     assert_same_rows(labels, simple_labels(nodes, edges, 3).items())
     start = spark.createDataFrame([(5, 0)], "node bigint, cost bigint")
-    paths = graph.cheapest_paths(node_rows, edge_rows.selectExpr("*", "1 AS length"), start, 10)
+    paths = graph.cheapest_paths(node_rows, edge_rows.selectExpr("*", "1 AS length"), start, limits)
     assert_same_rows(paths, dijkstra(edges, [(0, 5)], lambda cost, *_: cost + 1).items())
 
 

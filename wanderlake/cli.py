@@ -42,6 +42,11 @@ def setup(spark: SparkSession, args: argparse.Namespace) -> None:
     print("created:", ", ".join(create_store(spark, args.store, args.force)) or "nothing")
 
 
+def compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge the small folders that many loads have appended."""
+    print("store version:", Store.open(spark, args.store).compact().version)
+
+
 def plan(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write the list of city pages to fetch."""
     listings = spread(read_landed_at(spark, args.listings, "listing_pages"))
@@ -115,6 +120,7 @@ def _parser() -> argparse.ArgumentParser:
 
     force = "drop all tables first"
     command(setup, "store").add_argument("-f", "--force", action="store_true", help=force)
+    command(compact, "store")
     command(plan, "listings", "output")
     command(lookup, "responses", "snapshot").add_argument("resource", type=str.lower, choices=RESOURCES)
     command(crawl, "store", "listings", "pages", "responses")

@@ -16,8 +16,8 @@ WHITE_SPACE = "".join(
     )
 )
 
-# The English words that turn a statement into its opposite.
-NEGATION = r"(?:\b(?:no|not|never|hardly|without)|n['’]t)\b"
+# The English words that turn a statement into its opposite; 't' is what `words` leaves of "n't".
+NEGATIONS = ["no", "not", "never", "hardly", "without", "t"]
 
 
 def fold(column: str) -> Column:

@@ -15,13 +15,13 @@ from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wanderlake.functions.text import NEGATION, fold, words
+from wanderlake.functions.text import NEGATIONS, fold, words
 from wanderlake.sources.scratch import materialize
 
 # Opinion words to start from. Others are learnt from the company they keep.
 PRAISE = (
-    "affordable amazing beautiful calm cheap clean excellent fast fresh friendly good great helpful "
-    "lovely nice pleasant quiet reliable safe sunny tasty"
+    "affordable amazing beautiful calm cheap clean excellent fast fresh friendly fun good great "
+    "helpful lively lovely nice pleasant quiet relaxed reliable safe sunny tasty"
 ).split()
 COMPLAINT = (
     "awful bad boring crowded dangerous dirty dull expensive harsh loud noisy overpriced polluted "
@@ -43,14 +43,12 @@ _SIGNIFICANCE = 4.0
 
 
 def sentences(reviews: DataFrame) -> DataFrame:
-    """Per `id_city`: each distinct sentence's `terms`, whether it is `negated`, and its count `n`."""
+    """Each sentence's `id_city`, its `terms` without stop words, and whether it is `negated`."""
     split = F.explode(F.split(fold("description"), r"[.!?;。！？\n]+")).alias("sentence")
-    tokens = reviews.select("id_city", split).select(
-        "id_city", words("sentence").alias("words"), F.col("sentence").rlike(NEGATION).alias("negated")
-    )
+    tokens = reviews.select("id_city", split).where("sentence <> ''").withColumn("words", words("sentence"))
     remover = StopWordsRemover(inputCol="words", outputCol="terms", caseSensitive=True)
-    content = remover.transform(tokens.where(F.size("words") > 0))
-    return content.groupBy("id_city", "terms", "negated").agg(F.count("*").alias("n"))
+    negated = F.arrays_overlap("words", F.lit(NEGATIONS)).alias("negated")
+    return remover.transform(tokens).select("id_city", "terms", negated)
 
 
 def _factorise(affinity: np.ndarray, n_topics: int) -> np.ndarray:
@@ -75,9 +73,9 @@ class TopicModel:
     loadings: np.ndarray
 
     @classmethod
-    def fit(cls, counted: DataFrame, n_topics: int) -> Self:
+    def fit(cls, tokenised: DataFrame, n_topics: int) -> Self:
         """Learn from the output of `sentences`."""
-        phrases = materialize(counted.groupBy("terms").agg(F.sum("n").alias("n")), "phrases")
+        phrases = materialize(tokenised.groupBy("terms").agg(F.count("*").alias("n")), "phrases")
         common = (
             phrases.select(F.explode(F.array_distinct("terms")).alias("term"), "n")
             .groupBy("term")
@@ -115,7 +113,7 @@ class TopicModel:
         strongest = np.argsort(-self.loadings, axis=0)[:n_words].T
         return [", ".join(self.vocabulary[word] for word in topic) for topic in strongest]
 
-    def assign(self, counted: DataFrame) -> DataFrame:
+    def assign(self, tokenised: DataFrame) -> DataFrame:
         """Add each sentence's `topic` from 1; null if it has no word of any topic."""
         terms = pa.array(self.vocabulary, pa.string())
         loadings = np.pad(self.loadings, ((0, 1), (0, 0)))
@@ -128,39 +126,52 @@ class TopicModel:
                 topics = weights.argmax(axis=1).astype(np.int32) + 1
                 yield batch.append_column("topic", pa.array(topics, mask=weights.max(axis=1) < 1e-6))
 
-        return counted.mapInArrow(add_topic, counted.withColumn("topic", F.lit(None).cast("int")).schema)
+        return tokenised.mapInArrow(add_topic, tokenised.withColumn("topic", F.lit(None).cast("int")).schema)
 
 
-def moods(assigned: DataFrame) -> DataFrame:
-    """Per `id_city` and `topic`, the `mood` from -1 (all complaints) to 1 (all praise).
+def topic_moods(assigned: DataFrame) -> DataFrame:
+    """Per `id_city` and `topic`: `n_sentences`, and the `mood` from -1 (complaint) to 1 (praise).
 
     A word beyond the seed lists takes a side if it is used significantly more in cities where
     the seed words on the same topic lean that way.
     """
-    group, n = ["id_city", "topic"], F.col("n")
+    group = ["id_city", "topic"]
     seed = F.when(F.col("term").isin(PRAISE), 1).when(F.col("term").isin(COMPLAINT), -1)
-    sign = F.when(F.col("negated"), -1).otherwise(1)
     usage = (
-        assigned.select(*group, F.explode("terms").alias("term"), "negated", "n")
+        assigned.select(*group, "negated", F.posexplode("terms").alias("index", "term"))
         .groupBy(*group, "term")
-        .agg(F.sum(n).alias("n"), F.sum(sign * n).alias("net"))
+        .agg(
+            F.count("*").alias("n"),
+            F.expr("sum(if(negated, -1, 1)) AS net"),
+            F.expr("count_if(index = 0) AS n_sentences"),
+        )
     )
     usage = materialize(usage.withColumn("seed", seed), "word-usage")
 
-    def mood(polarity: str):
-        return (F.sum(F.col("net") * F.col(polarity)) / F.sum(n)).alias("mood")
-
-    seeded = usage.where(F.col("seed").isNotNull()).groupBy(group).agg(mood("seed"))
-    others = usage.where(F.col("seed").isNull()).join(seeded, group)
-    usual = others.groupBy("topic").agg((F.sum(n * F.col("mood")) / F.sum(n)).alias("usual"))
-    lean = F.col("mood") - F.col("usual")
-    evidence = F.try_divide(F.sum(F.col("net") * lean), F.sqrt(F.sum(n * lean * lean)))
+    seeded = usage.dropna(subset="seed").groupBy(group).agg(F.expr("sum(net * seed) / sum(n) AS mood"))
+    # Sums from which each word's lean against its topic's usual mood follows without a second pass.
+    sums = ("n", "net", "n * mood", "net * mood", "n * mood * mood")
+    by_word = (
+        usage.where("seed IS NULL")
+        .join(seeded, group)
+        .groupBy("topic", "term")
+        .agg(*(F.expr(f"sum({value}) AS {value.replace(' * ', '_')}") for value in sums))
+    )
+    by_word = materialize(by_word, "word-moods")
+    usual = by_word.groupBy("topic").agg(F.expr("sum(n_mood) / sum(n) AS usual"))
+    lean, spread = "net_mood - usual * net", "n_mood_mood - 2 * usual * n_mood + usual * usual * n"
     learnt = (
-        others.join(F.broadcast(usual), "topic")
+        by_word.join(F.broadcast(usual), "topic")
         .groupBy("term")
-        .agg(evidence.alias("evidence"))
+        .agg(F.expr(f"sum({lean}) / sqrt(sum({spread}) + 1) AS evidence"))
         .where(F.abs("evidence") >= _SIGNIFICANCE)
     )
-    opinions = usage.join(learnt, "term", "left")
-    opinions = opinions.withColumn("polarity", F.coalesce("seed", F.signum("evidence")))
-    return opinions.dropna(subset="polarity").groupBy(group).agg(mood("polarity"))
+    return (
+        usage.join(materialize(learnt, "opinion-words"), "term", "left")
+        .withColumn("side", F.coalesce("seed", F.signum("evidence")))
+        .groupBy(group)
+        .agg(
+            F.sum("n_sentences").alias("n_sentences"),
+            F.expr("sum(net * side) / sum(n * abs(side)) AS mood"),
+        )
+    )

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wanderlake.functions.text import fold
-from wanderlake.functions.values import as_date
 from wanderlake.operators import records as long
 from wanderlake.operators.dimensions import ids_by_name
 from wanderlake.operators.merge import Stamp, absent_rows, new_rows, upsert
@@ -113,28 +112,15 @@ def new_reviews(stored: DataFrame, records: DataFrame, cities: DataFrame, stamp:
     day's reviews are taken from the first record that shows that day, unless a later day was
     shown before. That needs one row per city and calendar day, however many records there are.
     """
-    shown = long.keyed(records.withColumn("dates", F.col("reviews.published")), "dates")
-    dated = (
-        shown.selectExpr("city_key", "seen", "explode(dates) AS published")
-        .select("city_key", "seen", as_date("published").alias("published_date"))
-        .dropna()
-    )
-    days = first_per_group(dated, ["city_key", "published_date"], ["seen"])
+    days = first_per_group(long.reviews_by_day(records), ["city_key", "published_date"], ["seen"])
     from_that_day_on = Window.partitionBy("city_key").orderBy(F.desc("published_date"))
     marks = city_ids(cities).join(review_marks(stored), "id_city", "left")
-    mark = F.col("last_published")
-    taken = (
+    appended = (
         days.withColumn("reached", F.min("seen").over(from_that_day_on))
-        .where(F.col("seen") == F.col("reached"))
+        .where("seen = reached")
         .join(marks, "city_key")
-        .where(mark.isNull() | (F.col("published_date") > mark))
-        .select("seen.record_id", "published_date", "id_city")
-    )
-    appended = (
-        long.reviews(records)
-        .select("seen.record_id", "position", "published_date", "description")
-        .join(taken, ["record_id", "published_date"])
-        .distinct()
+        .where("last_published IS NULL OR published_date > last_published")
+        .select("id_city", "published_date", "seen.record_id", F.inline("reviews"))
     )
     return new_rows(appended, ["record_id", "position"], stamp)
 

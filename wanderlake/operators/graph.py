@@ -7,6 +7,7 @@ plans short and lets a job outlive its executors.
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from dataclasses import dataclass
 from itertools import count
 
 from pyspark.sql import DataFrame
@@ -14,30 +15,38 @@ from pyspark.sql import functions as F
 
 from wanderlake.sources.scratch import LoopState, materialize
 
-# A node with more outgoing edges than this is too much for one task.
-HUB_DEGREE = 1_000_000
-
 _STEPS_PER_SAVE = 6
+_ENDS = ("source", "target")
+
+
+@dataclass(frozen=True)
+class Limits:
+    """How many edges may be broadcast, and how many outgoing edges make a node a hub."""
+
+    broadcast_edges: int = 200_000
+    hub_degree: int = 1_000_000
 
 
 @contextmanager
-def _for_iteration(edges: DataFrame, hub_degree: int) -> Iterator[tuple[DataFrame, int]]:
+def _for_iteration(edges: DataFrame, limits: Limits) -> Iterator[tuple[DataFrame, int]]:
     """The edges laid out for joining on `source` again and again, and the steps to chain per job.
 
-    Normally they are partitioned by source once and cached, so a step shuffles only messages. A
-    hub would overfill its partition. With one, every step joins two written tables instead,
-    which is the shape in which adaptive execution splits a skewed partition.
+    Few edges are broadcast. More are partitioned by source once and cached, so that a step
+    shuffles only messages. A hub would overfill its partition; with one, every step joins two
+    written tables instead, the shape in which adaptive execution splits a skewed partition.
     """
     edges = materialize(edges, "edges")
-    if not edges.groupBy("source").count().where(F.col("count") > hub_degree).isEmpty():
+    if edges.count() <= limits.broadcast_edges:
+        yield F.broadcast(edges), _STEPS_PER_SAVE
+    elif not edges.groupBy("source").count().where(F.col("count") > limits.hub_degree).isEmpty():
         yield edges, 1
-        return
-    n_partitions = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    cached = edges.repartition(n_partitions, "source").sortWithinPartitions("source").persist()
-    try:
-        yield cached.hint("merge"), _STEPS_PER_SAVE
-    finally:
-        cached.unpersist()
+    else:
+        n_partitions = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        cached = edges.repartition(n_partitions, "source").sortWithinPartitions("source").persist()
+        try:
+            yield cached.hint("merge"), _STEPS_PER_SAVE
+        finally:
+            cached.unpersist()
 
 
 def _along(edges: DataFrame, state: DataFrame) -> DataFrame:
@@ -53,8 +62,7 @@ def _loops(nodes: DataFrame) -> DataFrame:
 
 def both_ways(edges: DataFrame) -> DataFrame:
     """Each edge and its reverse, from one scan. Repeats stay."""
-    ends = ("source", "target", "target", "source")
-    return edges.select(F.stack(F.lit(2), *ends).alias("source", "target"))
+    return edges.select(F.stack(F.lit(2), *_ENDS, *reversed(_ENDS)).alias(*_ENDS))
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -69,22 +77,16 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         edges = materialize(crossing, "contraction")
         if edges.isEmpty():
             break
-        own, other = (F.struct(F.xxhash64(F.lit(step), end), F.col(end).alias("id")) for end in edges.columns)
-        merge = edges.groupBy(F.col("source").alias("node")).agg(
-            F.min(F.least(own, other))["id"].alias("label")
-        )
-        merges.append(merge)
-        for end in ("source", "target"):
-            edges = _relabel(edges, end, merge)
+        hashed = (F.expr(f"struct(xxhash64({step}, {end}), {end} AS id)") for end in _ENDS)
+        least = F.min(F.least(*hashed))["id"].alias("label")
+        merges.append(materialize(edges.groupBy(F.col("source").alias("node")).agg(least), "merges"))
+        for end in _ENDS:
+            edges = _relabel(edges, end, merges[-1])
 
     # Composing from the last merge backwards joins the small tables first.
-    labels = nodes.withColumn("label", F.col("node"))
-    while merges:
-        last = merges.pop()
-        if merges:
-            merges.append(materialize(_relabel(merges.pop(), "label", last), "components"))
-        else:
-            labels = _relabel(labels, "label", last)
+    labels, *earlier = reversed([nodes.withColumn("label", F.col("node")), *merges])
+    for merge in earlier:
+        labels = _relabel(merge, "label", labels)
     return labels
 
 
@@ -95,7 +97,7 @@ def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
 
 
 def pagerank(
-    nodes: DataFrame, edges: DataFrame, n_steps: int, damping: float, hub_degree: int = HUB_DEGREE
+    nodes: DataFrame, edges: DataFrame, n_steps: int, damping: float, limits: Limits = Limits()
 ) -> DataFrame:
     """Each `node` with its `pagerank` after `n_steps`. A node without edges shares with all."""
     n_nodes = max(nodes.count(), 1)
@@ -105,7 +107,7 @@ def pagerank(
 
     state = LoopState(nodes.sparkSession, "pagerank")
     ranks = nodes.withColumn("pagerank", F.lit(1 / n_nodes))
-    with _for_iteration(routes, hub_degree) as (routes, _):
+    with _for_iteration(routes, limits) as (routes, _):
         for _ in range(n_steps):
             inflow = damping * F.sum(F.col("pagerank") * F.col("share"))
             passed = state.save(_along(routes, ranks).groupBy("node").agg(inflow.alias("inflow")))
@@ -116,7 +118,7 @@ def pagerank(
 
 
 def cheapest_paths(
-    nodes: DataFrame, edges: DataFrame, starts: DataFrame, hub_degree: int = HUB_DEGREE
+    nodes: DataFrame, edges: DataFrame, starts: DataFrame, limits: Limits = Limits()
 ) -> DataFrame:
     """The least `cost` of each reachable `node`, over any number of edges with a `length` >= 0.
 
@@ -130,7 +132,7 @@ def cheapest_paths(
 
     state = LoopState(nodes.sparkSession, "paths")
     reached, unsettled = starts.withColumn("fell", F.lit(True)), True
-    with _for_iteration(routes, hub_degree) as (routes, steps_per_save):
+    with _for_iteration(routes, limits) as (routes, steps_per_save):
         while unsettled:
             for _ in range(steps_per_save):
                 offers = _along(routes, reached).where(stays | F.col("fell"))
@@ -141,7 +143,7 @@ def cheapest_paths(
 
 
 def label_propagation(
-    nodes: DataFrame, edges: DataFrame, n_steps: int, hub_degree: int = HUB_DEGREE
+    nodes: DataFrame, edges: DataFrame, n_steps: int, limits: Limits = Limits()
 ) -> DataFrame:
     """Each `node` with its `label` after `n_steps` of synchronous voting on undirected edges.
 
@@ -152,7 +154,7 @@ def label_propagation(
 
     state = LoopState(nodes.sparkSession, "labels")
     labels = nodes.withColumn("label", F.col("node"))
-    with _for_iteration(voters, hub_degree) as (voters, steps_per_save):
+    with _for_iteration(voters, limits) as (voters, steps_per_save):
         for step in range(1, n_steps + 1):
             votes = _along(voters, labels).groupBy("node", "label").count()
             labels = votes.groupBy("node").agg(winner)

@@ -2,10 +2,12 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wanderlake.functions.text import tab_key
 from wanderlake.functions.values import timestamp
+from wanderlake.operators import tabs
 from wanderlake.operators.html import select_html, spread
 from wanderlake.operators.listings import DEFAULT_BASE_URL, TILES, addresses
 from wanderlake.operators.lookups import Lookups
@@ -32,6 +34,10 @@ _LIST_SIZES = {
 }
 
 
+def _fetch_date() -> Column:
+    return F.col("fetched_at").cast("date").alias("fetch_date")
+
+
 def write_fetch_list(
     listings: DataFrame, folder: str, base_url: str = DEFAULT_BASE_URL, limit: int | None = None
 ) -> DataFrame:
@@ -155,4 +161,23 @@ def quarantine_pages(spark: SparkSession, data_dir: str, output_dir: str | None
 def ingest_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many pages each day's crawl saw, could load, had to skip, and failed to fetch."""
     parsed = parse_pages(spread(read_landed(spark, data_dir, "city_pages")), wanted=())
-    return page_counts(parsed.withColumn("fetch_date", F.col("fetched_at").cast("date")), "fetch_date")
+    return page_counts(parsed.withColumn("fetch_date", _fetch_date()), "fetch_date")
+
+
+def tab_breakage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day and tab: on how many good pages it was listed, and on what share it was broken.
+
+    A load passes over broken tabs, so a jump here is how a change of the site's layout shows.
+    """
+    parsed = parse_pages(spread(read_landed(spark, data_dir, "city_pages")))
+    names = F.create_map(*(F.lit(part) for tab in tabs.ALL for part in (tab.key, tab.name)))
+    listed = F.transform("labels", lambda label: F.try_element_at(names, tab_key(label)))
+    is_broken = F.array_contains("broken_tabs", F.col("tab"))
+    return (
+        good_pages(parsed)
+        .dropDuplicates(["page_id"])
+        .withColumn("tab", F.explode(F.array_distinct(F.array_compact(listed))))
+        .groupBy(_fetch_date(), "tab")
+        .agg(F.count("*").alias("n_listed"), F.count_if(is_broken).alias("n_broken"))
+        .withColumn("broken_share", F.col("n_broken") / F.col("n_listed"))
+    )

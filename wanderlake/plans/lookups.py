@@ -19,7 +19,7 @@ from wanderlake.operators.lookups import (
 from wanderlake.operators.spelling import within_one_edit
 from wanderlake.sources.files import Files
 from wanderlake.sources.landed import landed_path, read_landed, read_landed_at
-from wanderlake.sources.scratch import new_folder
+from wanderlake.sources.scratch import materialize, new_folder
 from wanderlake.sources.snapshots import read_snapshot, save_snapshot
 
 _RESPONSES = "lookup_responses"
@@ -53,23 +53,24 @@ def lookup_page_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     pull, page = ["pull_id", "resource"], ["pull_id", "resource", "page_offset"]
     is_first = F.col("usable") & (F.col("page_offset") == 0)
-    responses = read_landed(spark, data_dir, _RESPONSES)
     attempts = (
-        parse_responses(responses)
-        .groupBy(*page)
-        .agg(F.count_distinct("response_id").alias("n_attempts"), F.max("usable").alias("landed"))
+        parse_responses(read_landed(spark, data_dir, _RESPONSES))
+        .groupBy(page)
+        .agg(
+            F.count_distinct("response_id").alias("n_attempts"),
+            F.max("usable").alias("landed"),
+            F.max(F.when(is_first, F.struct("response_id", "count", "total"))).alias("first"),
+        )
     )
-    first_bodies = responses.withColumn("body", F.when(F.col("page_offset") == 0, F.col("body")))
-    sizes = F.max(F.when(is_first, F.struct("response_id", "count", "total")))
-    is_paged = (F.col("first.count") > 0) & (F.col("first.total") > 0)
+    attempts = materialize(attempts, "lookup-attempts")
+    is_paged = "first.count > 0 AND first.total > 0"
     pulls = (
-        parse_responses(first_bodies)
-        .groupBy(*pull)
-        .agg(sizes.alias("first"))
-        .select(
+        attempts.groupBy(pull)
+        .agg(F.max("first").alias("first"))
+        .selectExpr(
             *pull,
-            F.when(is_paged, F.col("first.count")).otherwise(0).alias("step"),
-            F.when(is_paged, F.expr("(first.total - 1) div first.count")).otherwise(0).alias("last"),
+            f"if({is_paged}, first.count, 0) AS step",
+            f"if({is_paged}, (first.total - 1) div first.count, 0) AS last",
         )
     )
     starts = F.sequence(F.lit(0), "last", F.lit(_PAGES_PER_BLOCK))
@@ -80,7 +81,8 @@ def lookup_page_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("number", F.explode(numbers))
         .select(*pull, (F.col("number") * F.col("step")).alias("page_offset"))
     )
-    return expected.join(attempts, page, "left").fillna({"n_attempts": 0, "landed": False})
+    tried = expected.join(attempts.drop("first"), page, "left")
+    return tried.fillna({"n_attempts": 0, "landed": False})
 
 
 def refresh_lookup(

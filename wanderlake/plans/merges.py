@@ -106,6 +106,24 @@ def merge_cities(spark: SparkSession, data_dir: str, store_dir: str | None = Non
     )
 
 
+def preview_city_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dry run of `merge_cities`: every stored value that it would overwrite, and with what.
+
+    This shows, before a load, which cities would lose their coordinates to a miss in the lookup
+    or move to a namesake's country.
+    """
+    columns = ["name", "city_rank", "country_key", *GEODATA]
+    store = Store.open(spark, data_dir)
+    countries = ids_by_name(store.read("countries"), "country_key", "id_country")
+    stored = store.read("cities").join(countries, "id_country", "left")
+    before = stored.select("id", fold("name").alias("city_key"), F.struct(columns).alias("old"))
+    updated = merge_cities(spark, data_dir).where(F.col("action") == UPDATED)
+    cells = ", ".join(f"'{c}', old.{c} <=> {c}, string(old.{c}), string({c})" for c in columns)
+    unpivoted = f"stack({len(columns)}, {cells}) AS (column_name, same, old_value, new_value)"
+    changes = before.join(updated, "city_key").selectExpr("id AS id_city", "city_key", unpivoted)
+    return changes.where("NOT same").drop("same")
+
+
 def insert_stub_cities(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Add name-only rows for related cities without a row or a record, and count who names them."""
     load = _begin(spark, data_dir, store_dir)

@@ -102,6 +102,20 @@ SELECT m.*, coalesce(c.created_on, TIMESTAMP '2024-07-01') AS created_on,
 FROM ({_upserted("city_key")}) m LEFT JOIN cities c ON {fold("c.name")} = m.city_key
 """
 
+CITY_CHANGES = f"""
+WITH merged AS ({MERGED_CITIES}),
+stored AS (
+    SELECT c.*, {fold("c.name")} AS city_key, {fold("n.name")} AS country_key
+    FROM cities c LEFT JOIN countries n ON n.id = c.id_country)
+""" + "UNION ALL".join(
+    f"""
+    SELECT id AS id_city, city_key, '{column}' AS column_name,
+        stored.{column}::VARCHAR AS old_value, merged.{column}::VARCHAR AS new_value
+    FROM stored JOIN merged USING (city_key) WHERE stored.{column} IS DISTINCT FROM merged.{column}
+    """
+    for column in f"name, city_rank, country_key, {_GEODATA}".split(", ")
+)
+
 STUB_CITIES = f"""
 WITH {RECORDS}, {RELATED}, {CITY_KEYS}
 SELECT related_key AS city_key, first(item ORDER BY fetched_at, record_id, item) AS name,

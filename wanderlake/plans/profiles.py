@@ -1,71 +1,91 @@
 """One nested document per city, with everything that the store knows of it."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wanderlake.operators import views
-from wanderlake.sources.schemas import LINK_LISTS
-from wanderlake.sources.scratch import new_folder, write_and_read
+from wanderlake.sources.schemas import NEAR
+from wanderlake.sources.scratch import materialize, new_folder, write_and_read
 from wanderlake.sources.store import Store
 
-# The lists of a profile, by the column that reports each one's length.
-_LIST_SIZES = {"n_attributes": "attributes", "n_weather": "weather", "n_pros_cons": "pros_and_cons"}
+LONGEST_LISTS = 100_000
 
+# Attributes and weather are bounded by the dictionary. These lists can grow without end.
+_OPEN_LISTS = {"pros_cons": "pros_and_cons", "related": "city_relationships"}
 
-def _sorted_list(value: Column) -> Column:
-    return F.sort_array(F.collect_list(value))
 
-
-def _nested(rows: DataFrame, name: str, *fields: str) -> DataFrame:
-    return rows.groupBy("id_city").agg(_sorted_list(F.struct(*fields)).alias(name))
-
-
-def city_profiles(store: Store) -> DataFrame:
-    """Every stored city with its attributes, weather, remarks and related names as sorted lists.
-
-    Those lists hold what a city's page shows. Its reviews can be any number, so a profile keeps
-    only their count and the latest one, both combined map-side. Orphans are ignored.
-    """
+def _list_rows(store: Store) -> dict[str, DataFrame]:
+    """The rows of each list in a profile: `id_city` and the fields of an item. No orphans."""
     names = store.read("tab_attributes").selectExpr("id AS id_attribute", "tab", "name")
     attributes = store.read("city_attributes").join(names, "id_attribute")
     weather = store.read("monthly_weather").join(names, "id_attribute")
     targets = store.read("cities").selectExpr("id AS id_related_city", "name")
     links = store.read("city_relationships").join(targets, "id_related_city")
-    review = F.struct("published_date", "id", "description")
-    parts = [
-        _nested(attributes, "attributes", "tab", "name", "attribute_value", "description", "url"),
-        _nested(weather, "weather", "name", "month_number", "attribute_value", "description"),
-        _nested(store.read("pros_and_cons"), "pros_and_cons", "type", "description"),
-        links.groupBy("id_city").agg(
-            *(
-                _sorted_list(F.when(F.col("type") == link_type, F.col("name"))).alias(column)
-                for link_type, column in LINK_LISTS.items()
-            )
-        ),
-        store.read("reviews")
-        .groupBy("id_city")
-        .agg(
-            F.count("*").alias("n_reviews"),
-            F.max(F.when(F.col("published_date").isNotNull(), review)).alias("latest_review"),
-        ),
-    ]
+    shown = ["attribute_value", "description"]
+    return {
+        "attributes": attributes.select("id_city", "tab", "name", *shown, "url"),
+        "weather": weather.select("id_city", "name", "month_number", *shown),
+        "pros_cons": store.read("pros_and_cons").select("id_city", "type", "description"),
+        "related": links.select("id_city", "type", "name"),
+    }
+
+
+def _profiles(store: Store, lists: dict[str, DataFrame]) -> DataFrame:
+    """Every city with each list's size, and the list itself as far as its rows are `nested`."""
     countries = store.read("countries").selectExpr("id AS id_country", "name AS country", "continent")
-    profiles = views.cities(store).join(countries, "id_country", "left").drop("id_country")
-    for part in parts:
-        profiles = profiles.join(part, "id_city", "left")
-    lists = {name: F.coalesce(name, F.array()) for name in (*_LIST_SIZES.values(), *LINK_LISTS.values())}
-    return profiles.withColumns(lists).fillna(0, "n_reviews")
+    review = F.when(F.col("published_date").isNotNull(), F.struct("published_date", "id", "description"))
+    reviews = store.read("reviews").groupBy("id_city")
+    profiles = (
+        views.cities(store)
+        .join(countries, "id_country", "left")
+        .join(
+            reviews.agg(F.count("*").alias("n_reviews"), F.max(review).alias("latest_review")),
+            "id_city",
+            "left",
+        )
+    )
+    for name, rows in lists.items():
+        item = F.when(F.col("nested"), F.struct(*rows.drop("id_city", "nested").columns))
+        gathered = rows.groupBy("id_city").agg(
+            F.count("*").alias(f"n_{name}"), F.sort_array(F.collect_list(item)).alias(name)
+        )
+        profiles = profiles.join(gathered, "id_city", "left")
+    profiles = profiles.withColumns({name: F.coalesce(name, F.array()) for name in lists})
+    return profiles.fillna(0, [f"n_{name}" for name in (*lists, "reviews")]).drop("id_country")
 
 
 def export_city_profiles(
-    spark: SparkSession, store_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    store_dir: str,
+    output_dir: str | None = None,
+    longest_lists: int = LONGEST_LISTS,
 ) -> DataFrame:
-    """Write all city profiles as nested Parquet, and summarise each as read back."""
-    profiles = city_profiles(Store.open(spark, store_dir))
-    return write_and_read(profiles, output_dir or new_folder(spark, "city-profiles")).select(
-        *("id_city", "city", "country"),
-        *(F.size(column).cast("bigint").alias(name) for name, column in _LIST_SIZES.items()),
-        "n_reviews",
+    """Write every city to `<output_dir>/profiles` as nested Parquet, and summarise it as read back.
+
+    A profile has sorted lists of attributes, weather, pros and cons and related names, the number
+    of reviews, and the latest one. Should a city have more than `longest_lists` remarks and links,
+    which no single row should hold, they go to flat tables of the lists' names beside `profiles`.
+    """
+    store, output_dir = Store.open(spark, store_dir), output_dir or new_folder(spark, "profiles")
+    lists = {name: rows.withColumn("nested", F.lit(True)) for name, rows in _list_rows(store).items()}
+    remarks, links = (store.read(table).select("id_city") for table in _OPEN_LISTS.values())
+    sizes = remarks.union(links).groupBy("id_city").count().where(F.col("count") > longest_lists)
+    oversized, flat = materialize(views.of_stored_cities(sizes, store), "oversized-cities"), {}
+    if not oversized.isEmpty():
+        for name in _OPEN_LISTS:
+            rows = lists[name].join(oversized, "id_city", "left")
+            lists[name] = rows.withColumn("nested", F.col("count").isNull()).drop("count")
+            spilled = lists[name].where("NOT nested").drop("nested")
+            flat[name] = write_and_read(spilled, f"{output_dir}/{name}")
+    profiles = write_and_read(_profiles(store, lists), f"{output_dir}/profiles")
+
+    near = F.filter("related", lambda link: link["type"] == NEAR)["name"]
+    if flat:
+        long_lists = flat["related"].where(F.col("type") == NEAR).groupBy("id_city")
+        long_lists = long_lists.agg(F.sort_array(F.collect_list("name")).alias("near"))
+        profiles, near = profiles.join(long_lists, "id_city", "left"), F.coalesce("near", near)
+    return profiles.select(
+        *("id_city", "city", "country", "n_attributes", "n_weather", "n_pros_cons", "n_reviews"),
         F.col("latest_review.description").alias("latest_review"),
-        F.when(F.size("near_cities") > 0, F.array_join("near_cities", "|")).alias("near_names"),
+        F.when(F.size(near) > 0, F.array_join(near, "|")).alias("near_names"),
     )

@@ -1,4 +1,4 @@
-"""Data quality: broken constraints, namesakes, and which names mean the same city."""
+"""Data quality: broken constraints, leftovers, namesakes, and which names mean the same city."""
 
 from dataclasses import replace
 from functools import reduce
@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 
 from wanderlake.functions.text import fold
 from wanderlake.operators import records as long
+from wanderlake.operators.facts import attribute_ids, city_ids
 from wanderlake.operators.identities import resolve_mentions
 from wanderlake.operators.lookups import CITIES, COUNTRIES, build_lookup, items
 from wanderlake.operators.pages import UNNAMED
+from wanderlake.operators.ranking import last_per_group
 from wanderlake.session import run_together
 from wanderlake.sources.landed import read_landed
-from wanderlake.sources.schemas import FOREIGN_KEYS, LINK_LISTS, REMARK_LISTS
+from wanderlake.sources.schemas import ENTRY_LISTS, FOREIGN_KEYS, LINK_LISTS, REMARK_LISTS
 from wanderlake.sources.scratch import materialize
 from wanderlake.sources.store import Store
 
@@ -66,6 +68,47 @@ def check_constraints(spark: SparkSession, store_dir: str) -> DataFrame:
     return reduce(DataFrame.union, named)
 
 
+def duplicate_reviews(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Reviews that a city has more than once with the same date and text.
+
+    The table has no merge key to prevent that. Keeping only `first_id` removes the repeats.
+    """
+    review = ["id_city", "published_date", "description"]
+    return (
+        Store.open(spark, store_dir)
+        .read("reviews")
+        .where("published_date IS NOT NULL AND description <> ''")
+        .groupBy(review)
+        .agg(F.min("id").alias("first_id"), F.count("*").alias("n_copies"))
+        .where(F.col("n_copies") > 1)
+    )
+
+
+def withdrawn_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored scores, facts and prices that the city's page no longer shows.
+
+    Loads delete nothing, so these linger in reports. A value counts as withdrawn if the latest
+    record that has its tab lacks it; a tab that was absent or broken proves nothing.
+    """
+    store, records = Store.open(spark, data_dir), read_landed(spark, data_dir, "city_records")
+    lists = ", ".join(f"'{tab}', {column}" for tab, column in ENTRY_LISTS.items())
+    names = (F.expr(f"{column}.name AS {column}") for column in ENTRY_LISTS.values())
+    shown = long.keyed(records, *names).selectExpr(
+        "city_key", "seen", f"stack({len(ENTRY_LISTS)}, {lists}) AS (tab, names)"
+    )
+    tab = ["id_city", "tab"]
+    latest = last_per_group(shown.dropna(), ["city_key", "tab"], ["seen"])
+    latest = materialize(latest.join(city_ids(store.read("cities")), "city_key"), "latest-tabs")
+    still_shown = latest.withColumn("name", F.explode("names")).withColumn("name_key", fold("name"))
+    return (
+        store.read("city_attributes")
+        .join(attribute_ids(store.read("tab_attributes")), "id_attribute")
+        .join(latest, tab)
+        .join(still_shown, [*tab, "name_key"], "left_anti")
+        .selectExpr("id", "city_key", "tab", "name_key", "description", "seen.fetched_at AS missed_at")
+    )
+
+
 def namesake_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """City names that records place in several countries, which a merge by name would collapse.
 

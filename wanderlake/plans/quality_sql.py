@@ -1,6 +1,6 @@
 """What the jobs in `quality` return, in DuckDB SQL."""
 
-from wanderlake.plans.shared_sql import RECORDS, fold
+from wanderlake.plans.shared_sql import CITY_KEYS, ENTRIES, RECORDS, fold
 
 
 def _offenders(table: str, column: str, rule: str, condition: str) -> str:
@@ -37,6 +37,25 @@ BROKEN_CONSTRAINTS = "UNION ALL".join(
     ]
 )
 
+DUPLICATE_REVIEWS = """
+SELECT id_city, published_date, description, min(id) AS first_id, count(*) AS n_copies
+FROM reviews WHERE published_date IS NOT NULL AND description <> ''
+GROUP BY ALL HAVING n_copies > 1
+"""
+
+WITHDRAWN_ATTRIBUTES = f"""
+WITH {RECORDS}, {ENTRIES}, {CITY_KEYS},
+checked AS (
+    SELECT v.id, city_key, tab, {fold("a.name")} AS name_key, description, fetched_at, record_id
+    FROM city_attributes v JOIN tab_attributes a ON a.id = v.id_attribute
+    JOIN city_keys USING (id_city) JOIN records USING (city_key)
+    WHERE CASE tab WHEN 'Scores' THEN scores WHEN 'Digital Nomad Guide' THEN guide
+        WHEN 'Cost of Living' THEN costs END IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY v.id ORDER BY fetched_at DESC, record_id DESC) = 1)
+SELECT id, city_key, tab, name_key, description, fetched_at AS missed_at
+FROM checked ANTI JOIN entries USING (record_id, tab, name_key)
+"""
+
 NAMESAKE_CONFLICTS = f"""
 WITH {RECORDS},
 named AS (

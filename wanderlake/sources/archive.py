@@ -17,13 +17,11 @@ def add_to_archive(pages: DataFrame, archive_dir: str) -> None:
 
     Copies of a page share its day, so only the ids of the delivery's own days are read.
     """
-    spark = pages.sparkSession
-    delivery = pages.withColumn("fetch_date", F.col("fetched_at").cast("date"))
+    spark, fetch_date = pages.sparkSession, F.col("fetched_at").cast("date")
+    delivery = pages.dropDuplicates(["page_id"]).withColumn("fetch_date", fetch_date)
     if Files(spark).names(archive_dir, "fetch_date=*"):
-        first_day, last_day = delivery.agg(F.min("fetch_date"), F.max("fetch_date")).first()
+        first_day, last_day = pages.agg(F.min(fetch_date), F.max(fetch_date)).first()
         same_days = F.col("fetch_date").between(first_day, last_day)
         archived = read_archive(spark, archive_dir).where(same_days)
         delivery = delivery.join(archived, "page_id", "left_anti")
-    delivery.dropDuplicates(["page_id"]).write.parquet(
-        archive_dir, mode="append", partitionBy="fetch_date", compression="zstd"
-    )
+    delivery.write.parquet(archive_dir, mode="append", partitionBy="fetch_date", compression="zstd")

@@ -1,12 +1,13 @@
 """Saved lookups. A snapshot is a folder of files that each hold one JSON object keyed by name."""
 
+import math
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wanderlake.sources.files import Files
-from wanderlake.sources.scratch import empty_frame
+from wanderlake.sources.scratch import empty_frame, scratch_table
 
 # A lookup of up to this many names is saved as one object. A larger one is dealt out by a hash
 # of the name over objects of about this size, so that no task has to hold all of it.
@@ -29,14 +30,12 @@ def save_snapshot(
     files = Files(lookup.sparkSession)
     if files.is_file(folder):
         raise NotADirectoryError(f"a snapshot is saved as a folder, but {folder} is a file")
-    n_objects = F.ceil(lookup.agg(F.count("*")).scalar() / names_per_object)
     entries = F.sort_array(F.collect_list(F.struct(key, F.struct(*lookup.columns))))
-    objects = (
-        lookup.withColumn("object", F.pmod(F.xxhash64(key), n_objects))
-        .groupBy("object")
-        .agg(F.to_json(F.map_from_entries(entries), {"ignoreNullFields": "false"}).alias("json"))
-    )
+    as_json = F.to_json(F.map_from_entries(entries), {"ignoreNullFields": "false"})
     # Spark does not read folders whose names start with an underscore.
     name = uuid4().hex
-    objects.select("json").write.option("maxRecordsPerFile", 1).text(f"{folder}/_{name}")
+    with scratch_table(lookup, "lookup") as items:
+        n_objects = max(1, math.ceil(items.count() / names_per_object))
+        objects = items.groupBy(F.pmod(F.xxhash64(key), F.lit(n_objects))).agg(as_json.alias("json"))
+        objects.select("json").write.option("maxRecordsPerFile", 1).text(f"{folder}/_{name}")
     files.move(f"{folder}/_{name}", f"{folder}/{name}")

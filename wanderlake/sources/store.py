@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from wanderlake.functions.text import fold
 from wanderlake.session import run_together
-from wanderlake.sources.schemas import FOREIGN_KEYS, LOAD_LOGS, STORE
+from wanderlake.sources.schemas import CLOCKS, FOREIGN_KEYS, LOAD_LOGS, STORE
 from wanderlake.sources.scratch import empty_frame
 from wanderlake.sources.versions import Batch, Tables
 
@@ -57,11 +57,10 @@ class Store(Tables):
         return reduce(DataFrame.union, ids).selectExpr("greatest(max(id), 0)").collect()[0][0]
 
     def copy_to(self, root: str) -> Self:
-        """Write an independent copy with one compact `<table>.parquet` folder per table."""
+        """Write an independent copy with one plain `<table>.parquet` folder per table."""
 
         def copy(table: str) -> None:
-            rows = self.spark.read.option("mergeSchema", True).parquet(*self.paths(table))
-            rows.drop("action").write.parquet(f"{root}/{table}.parquet")
+            self.read(table, *CLOCKS.get(table, ())).write.parquet(f"{root}/{table}.parquet")
 
         run_together(self.spark, copy, self.folders)
         return self.open(self.spark, root)

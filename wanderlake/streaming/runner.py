@@ -9,7 +9,7 @@ from wanderlake.session import run_together
 from wanderlake.sources.files import Files
 from wanderlake.sources.landed import read_landed
 from wanderlake.sources.schemas import LANDED
-from wanderlake.sources.scratch import new_folder
+from wanderlake.sources.scratch import new_folder, scratch_table
 from wanderlake.sources.versions import Batch, Tables
 
 # A backlog is worked off in micro-batches of about this much input.
@@ -63,15 +63,18 @@ def keep_up_to_date(
 
     def apply(rows: DataFrame, batch_id: str) -> None:
         tables = Tables.latest(stream.sparkSession, output_dir, schemas)
-        if batch_id in tables.batches:
-            # The output is there, but Spark's own state advances only if the rows are computed.
-            rows.write.format("noop").mode("append").save()
-            return
-        batch = Batch(tables, batch_id)
-        update(batch, rows)
-        batch.publish()
-
-    catch_up(stream, output_dir, apply, output_mode)
+        if batch_id not in tables.batches:
+            batch = Batch(tables, batch_id)
+            update(batch, rows)
+            batch.publish()
+
+    def apply_changed_aggregates(rows: DataFrame, batch_id: str) -> None:
+        # Spark's state advances only if the rows are computed, even when a retry needs none.
+        with scratch_table(rows, "changed-rows") as computed:
+            apply(computed, batch_id)
+
+    is_stateful = output_mode != "append"
+    catch_up(stream, output_dir, apply_changed_aggregates if is_stateful else apply, output_mode)
 
 
 def replay(
