@@ -82,7 +82,9 @@ def _store(rng: random.Random) -> dict[str, list[dict]]:
             {
                 "id_city": rng.choice([1, 1, 2, 3, 4, city_ids[-1]]),
                 "description": rng.choice(_REVIEWS),
-                "published_date": rng.choice([None, date(2023, 5, 1), date(2023, 6, 30)] + [date(2024, 5, 3)] * 3),
+                "published_date": rng.choice(
+                    [None, date(2023, 5, 1), date(2023, 6, 30)] + [date(2024, 5, 3)] * 3
+                ),
             }
             for _ in range(30)
         ],
@@ -96,7 +98,8 @@ def _records(rng: random.Random) -> list[dict]:
 
     def entry():
         name = rng.choice(["Internet", "INTERNÉT", "Rent", "New", "new", None])
-        return {"name": name, "value": rng.choice([0.5, 0.5, None]), "description": rng.choice(["Good"] * 3 + [None])}
+        bar, label = rng.choice([0.5, 0.5, None]), rng.choice(["Good"] * 3 + [None])
+        return {"name": name, "value": bar, "description": label}
 
     def metric():
         months = some(lambda: {"month": "Jul", "value": rng.choice(["18°C", None])}, 15)
@@ -110,7 +113,9 @@ def _records(rng: random.Random) -> list[dict]:
     for record_id in rng.sample(range(1000), 150):
         day = rng.randint(1, 14)
         lists = {column: some(entry) for column in ("scores", "guide", "costs")}
-        lists |= {c: some(lambda: rng.choice(["CAFÉ", "Sun", "sun"])) for c in ("pros", "cons", "photos")}
+        lists |= {
+            c: some(lambda: rng.choice(["CAFÉ", "Sun", "sun"])) for c in ("pros", "cons", "photos")
+        }
         for column in ("near_cities", "next_cities", "similar_cities"):
             lists[column] = some(lambda: rng.choice([*_SPELLINGS, "Nowhere", "NOWHÉRE", ""]))
         rows.append(

@@ -100,13 +100,16 @@ class StoreModel:
     def __init__(self, data_dir):
         def inline(host, column):
             rows = [row for row in read_rows(data_dir, host) if row[column] is not None]
-            return [[r for r in rows if fold(r[column]) == key] for key in {fold(r[column]) for r in rows}]
+            keys = {fold(row[column]) for row in rows}
+            return [[row for row in rows if fold(row[column]) == key] for key in keys]
 
         def least(rows, column):
             return min((row[column] for row in rows if row[column] is not None), default=None)
 
         derived = {
-            "continents": [{"name": least(g, "continent")} for g in inline("countries", "continent")],
+            "continents": [
+                {"name": least(g, "continent")} for g in inline("countries", "continent")
+            ],
             "currencies": [
                 {"code": least(g, "currency_code"), "name": least(g, "currency_name")}
                 for g in inline("countries", "currency_code")
@@ -140,7 +143,8 @@ class StoreModel:
         names = record["country"], fold(record["continent"])
         tables["countries"][country] = (*names, item.get("currency_code"), facts)
         geodata = _pick(self.cities.get(record["city"], {}), GEODATA)
-        tables["cities"][fold(record["city"])] = record["city"], record["city_rank"], country, geodata
+        name, rank = record["city"], record["city_rank"]
+        tables["cities"][fold(name)] = name, rank, country, geodata
 
     def _load_lists(self, record, city):
         tables = self.tables

@@ -11,7 +11,9 @@ from wanderlake.cli import main
 
 def test_setup_plan_crawl_and_show(spark, tmp_path, capsys):
     page = {"html": GOLDEN_PAGE, "status_code": 200, "fetched_at": june(15)}
-    fetched = [{**page, "page_id": n, "url": f"https://cities.example/{s}"} for n, s in enumerate("az")]
+    fetched = [
+        {**page, "page_id": n, "url": f"https://cities.example/{s}"} for n, s in enumerate("az")
+    ]
     data = write_tables(tmp_path / "data", city_pages=fetched, listing_pages=ODD_LISTINGS)
     store, listings = f"--store={tmp_path}/store", f"--listings={data}/listing_pages.parquet"
     landed = f"--pages={data}/city_pages.parquet", f"--responses={data}/lookup_responses.parquet"

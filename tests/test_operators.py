@@ -15,8 +15,12 @@ from wanderlake.operators.spelling import within_one_edit
 def test_upsert_follows_clocks_and_keeps_audit_columns(spark):
     keys = ["absent", "same", "changed", "cleared", "late", "unclocked", "mentioned"]
     stored = spark.createDataFrame(
-        [(n, k, "old", None if k == "unclocked" else 5, LONG_AGO, None) for n, k in enumerate(keys)],
-        "id long, key string, value string, seen int, created_on timestamp_ntz, updated_on timestamp_ntz",
+        [
+            (n, k, "old", None if k == "unclocked" else 5, LONG_AGO, None)
+            for n, k in enumerate(keys)
+        ],
+        "id long, key string, value string, seen int, "
+        "created_on timestamp_ntz, updated_on timestamp_ntz",
     )
     incoming = spark.createDataFrame(
         [
@@ -56,7 +60,8 @@ def test_new_ids_are_unique_and_independent_of_partitioning(spark):
 
 def test_a_hot_group_is_spread_over_slices(spark, many_partitions):
     rows = spark.range(4000).withColumn("key", F.when(F.col("id") < 3000, 0).otherwise(F.col("id")))
-    assert sliced(rows, ["key", "id"]).groupBy("slice").count().agg(F.max("count")).first()[0] < 1000
+    sizes = sliced(rows, ["key", "id"]).groupBy("slice").count()
+    assert sizes.agg(F.max("count")).first()[0] < 1000
 
 
 def test_positions_continue_across_slices(spark, many_partitions):
@@ -71,7 +76,9 @@ def test_running_aggregates_continue_across_slices(spark, many_partitions):
     expected = []
     for key, time, value in rows:
         earlier = [v for k, t, v in rows if k == key and t < time and v is not None]
-        expected.append((key, time, value, *(f(earlier) if earlier else None for f in (max, min, sum))))
+        expected.append(
+            (key, time, value, *(f(earlier) if earlier else None for f in (max, min, sum)))
+        )
     aggregates = {f.__name__: (f, "value") for f in (F.max, F.min, F.sum)}
     frame = spark.createDataFrame(rows, "key string, time int, value int")
     assert_same_rows(with_preceding(frame, ["key"], ["time"], aggregates), expected)
@@ -82,7 +89,9 @@ def test_skyline_of_points_that_mostly_trade_off(spark, many_partitions):
     gains = [(rng.randrange(30), rng.randrange(30)) for _ in range(900)]
     rows = [(a + b + rng.randrange(6), a, b) for a, b in gains] + [(0, 0, 0)] * 50
     expected = [
-        p for p in rows if not any(q != p and q[0] <= p[0] and q[1] >= p[1] and q[2] >= p[2] for q in rows)
+        p for p in rows if not any(
+            q != p and q[0] <= p[0] and q[1] >= p[1] and q[2] >= p[2] for q in rows
+        )
     ]
     frame = spark.createDataFrame(rows, "cost int, a int, b int")
     assert_same_rows(skyline(frame, "cost", ("a", "b")), expected)
@@ -93,7 +102,9 @@ def test_every_pair_within_one_edit_is_found_once(spark):
         row = list(range(len(b) + 1))
         for letter in a:
             steps = [min(row[j] + (letter != other), row[j + 1] + 1) for j, other in enumerate(b)]
-            row = list(accumulate(steps, lambda left, step: min(left + 1, step), initial=row[0] + 1))
+            row = list(
+                accumulate(steps, lambda left, step: min(left + 1, step), initial=row[0] + 1)
+            )
         return row[-1]
 
     texts = ["".join(letters) for n in range(5) for letters in product("aж😀", repeat=n)]

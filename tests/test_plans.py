@@ -58,7 +58,9 @@ def test_html_with_enough_splits_is_never_shuffled(spark, sample):
 
 def test_top_k_is_applied_before_the_shuffle(spark):
     rows = spark.range(100).withColumn("key", F.col("id") % 3)
-    assert re.search("WindowGroupLimit.*Partial", final_plan(top_per_group(rows, ["key"], ["id"], 5)))
+    assert re.search(
+        "WindowGroupLimit.*Partial", final_plan(top_per_group(rows, ["key"], ["id"], 5))
+    )
 
 
 def test_enriching_a_hot_city_splits_its_partition(spark, sample):

@@ -28,6 +28,11 @@ def test_a_profile_holds_what_the_store_knows(spark, tmp_path):
     export_city_profiles(spark, folder, str(tmp_path / "out"))
     profiles = spark.read.parquet(f"{tmp_path}/out/profiles").orderBy("city")
     assert profiles.select("attributes", "weather", "pros_cons", "related").collect() == [
-        ([("Scores", "Fun", 0.5, None, None)], [("Rain", 3, None, None)], [("P", "Parks")], [(1, "Birch")]),
+        (
+            [("Scores", "Fun", 0.5, None, None)],
+            [("Rain", 3, None, None)],
+            [("P", "Parks")],
+            [(1, "Birch")],
+        ),
         ([], [], [], []),
     ]

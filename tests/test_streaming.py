@@ -90,7 +90,8 @@ def expected_matches(listings, fetched):
                 (delay, page["page_id"])
                 for page in fetched
                 if page["url"] == url and (page["status_code"] or 400) < 400
-                if 0 <= (delay := (page["fetched_at"] - listing["fetched_at"]).total_seconds()) <= 3600
+                for delay in [(page["fetched_at"] - listing["fetched_at"]).total_seconds()]
+                if 0 <= delay <= 3600
             ]
             delay, page_id = min(offers, default=(None, None))
             yield listing["listing_id"], url, page_id, None if delay is None else int(delay)
@@ -110,7 +111,12 @@ def test_a_late_fetch_improves_a_match_and_both_ends_of_the_hour_count(spark, tm
     listings = [{"listing_id": n, "html": html, "fetched_at": at(s)} for n, s in enumerate(listed)]
     tries = [(9, 3600, 200), (8, 9000, 200), (7, 10, 500), (6, 3600, 304), (5, 3700.25, 200)]
     fetched = [
-        {"page_id": n, "url": "https://cities.example/a", "fetched_at": at(s), "status_code": status}
+        {
+            "page_id": n,
+            "url": "https://cities.example/a",
+            "fetched_at": at(s),
+            "status_code": status,
+        }
         for n, s, status in tries
     ]
     deliveries = [([], fetched[:3]), (listings, []), (listings[:2], fetched[2:])]
@@ -136,7 +142,13 @@ def test_streamed_pages_give_the_cities_of_one_batch(spark, data_root):
 
 def test_a_late_page_adds_what_is_missing_but_overwrites_nothing(spark, tmp_path, crash_once):
     def page(page_id, day, html):
-        return {"page_id": page_id, "url": "/", "html": html, "status_code": 200, "fetched_at": june(day)}
+        return {
+            "page_id": page_id,
+            "url": "/",
+            "html": html,
+            "status_code": 200,
+            "fetched_at": june(day),
+        }
 
     older = GOLDEN_PAGE.replace("#7", "#8").replace("Food safety", "Fun").replace("Europe", "Asia")
     deliveries = [[page(1, 20, GOLDEN_PAGE)], [page(2, 10, older), page(3, 11, "")]]

@@ -32,7 +32,9 @@ def _now() -> datetime:
 
 def _lookups(spark: SparkSession, args: argparse.Namespace) -> Lookups:
     if args.snapshots:
-        saved = {n: refresh_lookup(spark, args.responses, n, f"{args.snapshots}/{n}") for n in RESOURCES}
+        saved = {
+            n: refresh_lookup(spark, args.responses, n, f"{args.snapshots}/{n}") for n in RESOURCES
+        }
         return Lookups(**saved)
     return Lookups.from_responses(read_landed_at(spark, args.responses, "lookup_responses"))
 
@@ -76,7 +78,8 @@ def crawl(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load nested city records into the store."""
-    store, records = Store.open(spark, args.store), read_landed_at(spark, args.records, "city_records")
+    store = Store.open(spark, args.store)
+    records = read_landed_at(spark, args.records, "city_records")
     store = load_records(store, records, _lookups(spark, args), args.batch_id, _now())
     print("store version:", store.version)
 
@@ -115,14 +118,17 @@ def _parser() -> argparse.ArgumentParser:
             resume = "name the batch, to resume it after a failure and never load it twice"
             options.add_argument("--batch-id", default=new_batch_id(), help=resume)
         if job in (crawl, load, stream):
-            options.add_argument("--snapshots", metavar="PATH", help="save and reuse the lookups here")
+            options.add_argument(
+                "--snapshots", metavar="PATH", help="save and reuse the lookups here"
+            )
         return options
 
     force = "drop all tables first"
     command(setup, "store").add_argument("-f", "--force", action="store_true", help=force)
     command(compact, "store")
     command(plan, "listings", "output")
-    command(lookup, "responses", "snapshot").add_argument("resource", type=str.lower, choices=RESOURCES)
+    options = command(lookup, "responses", "snapshot")
+    options.add_argument("resource", type=str.lower, choices=RESOURCES)
     command(crawl, "store", "listings", "pages", "responses")
     command(load, "store", "records", "responses")
     command(stream, "store", "pages", "responses")

@@ -28,7 +28,8 @@ _MARKUP = re.compile(
     re.VERBOSE | re.DOTALL | re.IGNORECASE,
 )
 # Markup that surely ends at its first '>'. Anything else is measured with `_MARKUP`.
-_PLAIN = r"""^<(?:!(?:\w.*)?|/?[a-z][\w-]*(?:\s+[\w-]+(?:=(?:"[^"]*"|'[^']*'|[^\s"']+))?)*\s*/?)>$"""
+_PLAIN_ATTRIBUTE = r"""\s+[\w-]+(?:=(?:"[^"]*"|'[^']*'|[^\s"']+))?"""
+_PLAIN = rf"^<(?:!(?:\w.*)?|/?[a-z][\w-]*(?:{_PLAIN_ATTRIBUTE})*\s*/?)>$"
 _RAW_TEXT = r"^<(?:script|style)[\s/>]"
 
 _NAME = re.compile(r"<(/?)([^\s/>]*)", re.ASCII)
@@ -79,7 +80,7 @@ def _cut(data: pa.Buffer, starts: np.ndarray, stops: np.ndarray) -> pa.Array:
 
 
 def _tokenize(html: pa.Array) -> tuple[pa.Array, list[str], np.ndarray, np.ndarray]:
-    """The pages `_cut` up, their distinct tags, each tag's code among those, and the page starts."""
+    """The pages `_cut` up, their distinct tags, each tag's code among them, and the page starts."""
     pages = pc.binary_join_element_wise(_PAGE, html.cast(pa.string()).fill_null(""), "")
     bounds = np.frombuffer(pages.buffers()[1], np.int32, len(pages) + 1)
     data = pages.buffers()[2][: bounds[-1]]
@@ -210,7 +211,9 @@ class Tags:
         """The elements that pass a step, in order, followed by the missing element."""
         if step not in self._known_matches:
             classes = self._values("class")
-            tests = [pc.match_substring_regex(classes, f"(^| ){token}( |$)") for token in step.tokens]
+            tests = [
+                pc.match_substring_regex(classes, f"(^| ){token}( |$)") for token in step.tokens
+            ]
             if step.name:
                 tests.append(pc.equal(self._names, step.name))
             if step.key:

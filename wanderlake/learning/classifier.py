@@ -20,6 +20,8 @@ def with_probability(
     n, n_positive = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     if n_positive in (0, n):
         return rows.withColumn("probability", F.lit((n_positive + 1) / (n + 2)))
-    learner = LogisticRegression(weightCol="weight", regParam=regularisation, maxIter=most_steps, tol=1e-4)
+    learner = LogisticRegression(
+        weightCol="weight", regParam=regularisation, maxIter=most_steps, tol=1e-4
+    )
     scored = learner.fit(examples).transform(rows)
     return scored.select(*rows.columns, vector_to_array("probability")[1].alias("probability"))

@@ -19,7 +19,7 @@ _LOOK_ALIKE_RECALL = 0.7
 
 
 def _favourites(cities: DataFrame, links: DataFrame, k: int) -> DataFrame:
-    """For each linking city, enough of the most linked cities to leave `k` that it may be offered."""
+    """For each linking city, enough of the most linked cities to leave `k` eligible ones."""
     popularity = cities.select(F.col("id").alias("target")).union(links.select("target"))
     ranked, _ = with_position(popularity.groupBy("target").count(), [F.desc("count"), "target"])
     positions = F.explode(F.sequence(F.lit(1), F.col("count") + k + 1)).alias("position")
@@ -28,7 +28,7 @@ def _favourites(cities: DataFrame, links: DataFrame, k: int) -> DataFrame:
 
 
 def _candidates(cities: DataFrame, links: DataFrame, profiles: DataFrame, k: int) -> DataFrame:
-    """Pairs worth scoring, with `n_routes`, `is_returned`, and as `label` whether they are linked."""
+    """Pairs worth scoring, with `n_routes`, `is_returned`, and a `label` of 1 if linked."""
 
     def look_alikes() -> DataFrame:
         found = approximate_neighbours(profiles, k, _LOOK_ALIKE_RECALL)

@@ -24,7 +24,9 @@ _N_TRIALS = 300
 BLOCK_SIZE = 20_000
 
 
-def _cells_to_search(members: DataFrame, pivots: np.ndarray, trials: np.ndarray, k: int, recall: float) -> int:
+def _cells_to_search(
+    members: DataFrame, pivots: np.ndarray, trials: np.ndarray, k: int, recall: float
+) -> int:
     """How many cells the trial vectors must search to find `recall` of their true neighbours."""
 
     def exact_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -37,7 +39,8 @@ def _cells_to_search(members: DataFrame, pivots: np.ndarray, trials: np.ndarray,
             yield pa.record_batch([trial, distances.ravel(), turn[trial, cells]], names)
 
     names = ["trial", "distance", "turn"]
-    found = members.select("vector").mapInArrow(exact_neighbours, "trial long, distance double, turn long")
+    schema = "trial bigint, distance double, turn bigint"
+    found = members.select("vector").mapInArrow(exact_neighbours, schema)
     nearest = top_per_group(found, ["trial"], ["distance", "turn"], k + 1)
     others = nearest.where(F.col("position") > 1)
     return math.ceil(others.agg(F.percentile("turn", recall)).first()[0] or 0) + 1
@@ -46,7 +49,7 @@ def _cells_to_search(members: DataFrame, pivots: np.ndarray, trials: np.ndarray,
 def _search_blocks(placed: DataFrame, k: int, block_size: int) -> DataFrame:
     """The `k + 1` closest members of each cell that each vector searches."""
     members = placed.where("is_member").select("id", "vector", F.col("cells")[0].alias("cell"))
-    searchers = placed.where("NOT is_member").select("id", "vector", F.explode("cells").alias("cell"))
+    searchers = placed.where("NOT is_member").selectExpr("id", "vector", "explode(cells) AS cell")
     visits = placed.select("is_member", F.posexplode("cells").alias("turn", "cell"))
     n_blocks = visits.groupBy("cell").agg(
         (F.expr("count_if(is_member AND turn = 0)") / block_size + 1).cast("int").alias("n_member"),
@@ -59,7 +62,8 @@ def _search_blocks(placed: DataFrame, k: int, block_size: int) -> DataFrame:
         block = F.pmod(F.hash("id"), F.col(f"n_{own}"))
         partners = F.explode(F.sequence(F.lit(0), F.col(f"n_{other}") - 1))
         blocked = sized.select("id", "vector", "cell", block, partners)
-        return blocked.toDF("id", "vector", "cell", own, other).groupBy("cell", "member", "searcher")
+        named = blocked.toDF("id", "vector", "cell", own, other)
+        return named.groupBy("cell", "member", "searcher")
 
     def search(asking: pa.Table, offered: pa.Table) -> pa.Table:
         if not (len(asking) and len(offered)):
@@ -69,7 +73,8 @@ def _search_blocks(placed: DataFrame, k: int, block_size: int) -> DataFrame:
         return pa.table([ids, offered["id"].to_numpy()[found.ravel()], distances.ravel()], names)
 
     names = ["id", "neighbour", "distance"]
-    blocks = in_blocks(searchers, "searcher", "member").cogroup(in_blocks(members, "member", "searcher"))
+    asking = in_blocks(searchers, "searcher", "member")
+    blocks = asking.cogroup(in_blocks(members, "member", "searcher"))
     return blocks.applyInArrow(search, "id bigint, neighbour bigint, distance double")
 
 
@@ -94,7 +99,8 @@ def approximate_neighbours(
     trials = sample(vectors, max(_N_TRIALS, k + 1), seed=2)
     n_cells = _cells_to_search(members, pivots, to_matrix(trials["vector"]), k, recall)
 
-    roles = members.selectExpr("id", "vector", "true AS is_member").union(vectors.withColumn("is_member", F.lit(False)))
+    roles = members.selectExpr("id", "vector", "true AS is_member")
+    roles = roles.union(vectors.selectExpr("id", "vector", "false AS is_member"))
     placed = with_computed(roles, "cells array<bigint>", lambda m: closest(m, pivots, n_cells)[:1])
     candidates = _search_blocks(materialize(placed, "cells"), k, block_size)
 
@@ -106,7 +112,8 @@ def approximate_neighbours(
         return spare_ids[nearest], distances
 
     filled = with_computed(vectors, "neighbour array<bigint>, distance array<double>", to_spares)
-    candidates = candidates.union(filled.select("id", F.inline(F.arrays_zip("neighbour", "distance"))))
+    filled = filled.select("id", F.inline(F.arrays_zip("neighbour", "distance")))
+    candidates = candidates.union(filled)
     others = candidates.where(F.col("id") != F.col("neighbour"))
     short_list = top_per_group(others, ["id"], ["distance", "neighbour"], 2 * k)
     once = short_list.groupBy("id", "neighbour").agg(F.min("distance").alias("distance"))

@@ -45,7 +45,8 @@ _SIGNIFICANCE = 4.0
 def sentences(reviews: DataFrame) -> DataFrame:
     """Each sentence's `id_city`, its `terms` without stop words, and whether it is `negated`."""
     split = F.explode(F.split(fold("description"), r"[.!?;。！？\n]+")).alias("sentence")
-    tokens = reviews.select("id_city", split).where("sentence <> ''").withColumn("words", words("sentence"))
+    written = reviews.select("id_city", split).where("sentence <> ''")
+    tokens = written.withColumn("words", words("sentence"))
     remover = StopWordsRemover(inputCol="words", outputCol="terms", caseSensitive=True)
     negated = F.arrays_overlap("words", F.lit(NEGATIONS)).alias("negated")
     return remover.transform(tokens).select("id_city", "terms", negated)
@@ -124,9 +125,11 @@ class TopicModel:
                 weights = np.zeros((len(batch), loadings.shape[1]))
                 np.add.at(weights, pc.list_parent_indices(batch["terms"]), loadings[indexes])
                 topics = weights.argmax(axis=1).astype(np.int32) + 1
-                yield batch.append_column("topic", pa.array(topics, mask=weights.max(axis=1) < 1e-6))
+                is_off_topic = weights.max(axis=1) < 1e-6
+                yield batch.append_column("topic", pa.array(topics, mask=is_off_topic))
 
-        return tokenised.mapInArrow(add_topic, tokenised.withColumn("topic", F.lit(None).cast("int")).schema)
+        schema = tokenised.withColumn("topic", F.lit(None).cast("int")).schema
+        return tokenised.mapInArrow(add_topic, schema)
 
 
 def topic_moods(assigned: DataFrame) -> DataFrame:
@@ -148,7 +151,8 @@ def topic_moods(assigned: DataFrame) -> DataFrame:
     )
     usage = materialize(usage.withColumn("seed", seed), "word-usage")
 
-    seeded = usage.dropna(subset="seed").groupBy(group).agg(F.expr("sum(net * seed) / sum(n) AS mood"))
+    seed_mood = F.expr("sum(net * seed) / sum(n) AS mood")
+    seeded = usage.where("seed IS NOT NULL").groupBy(group).agg(seed_mood)
     # Sums from which each word's lean against its topic's usual mood follows without a second pass.
     sums = ("n", "net", "n * mood", "net * mood", "n * mood * mood")
     by_word = (

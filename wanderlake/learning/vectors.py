@@ -30,7 +30,7 @@ def to_arrow(values: np.ndarray) -> pa.Array:
 
 
 def closest(points: np.ndarray, others: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each point, the indexes of its (up to) `k` closest `others` in order, and the distances."""
+    """For each point, the indexes of up to `k` closest `others` in order, and their distances."""
     k, norms = min(k, len(others)), np.square(others).sum(axis=1)
     step = max(1, 2_000_000 // len(others))
     indexes, distances = [], []

@@ -71,7 +71,7 @@ def merge_countries(
             "looked_up": F.when(F.col("country_matched"), F.col("seen")),
         }
     )
-    spelled = continents.select(fold("name").alias("continent_key"), F.col("name").alias("continent"))
+    spelled = continents.select(fold("name"), "name").toDF("continent_key", "continent")
     incoming = (
         spellings.groupBy("key")
         .agg(

@@ -23,7 +23,7 @@ def city_ids(cities: DataFrame) -> DataFrame:
 
 def attribute_ids(attributes: DataFrame) -> DataFrame:
     """`tab`, `name_key` and `id_attribute` of every attribute."""
-    return attributes.select("tab", fold("name").alias("name_key"), F.col("id").alias("id_attribute"))
+    return attributes.select("tab", fold("name"), "id").toDF("tab", "name_key", "id_attribute")
 
 
 def _with_city_id(rows: DataFrame, cities: DataFrame) -> DataFrame:
@@ -103,7 +103,9 @@ def review_marks(reviews: DataFrame) -> DataFrame:
     )
 
 
-def new_reviews(stored: DataFrame, records: DataFrame, cities: DataFrame, stamp: Stamp) -> DataFrame:
+def new_reviews(
+    stored: DataFrame, records: DataFrame, cities: DataFrame, stamp: Stamp
+) -> DataFrame:
     """The reviews dated after all of their city's stored reviews and earlier records' reviews.
 
     Each row also names the `record_id` and `position` that it came from.
@@ -128,4 +130,5 @@ def new_reviews(stored: DataFrame, records: DataFrame, cities: DataFrame, stamp:
 def undated_reviews(records: DataFrame) -> DataFrame:
     """The reviews that cannot be placed against a mark because their date is not valid."""
     undated = long.reviews(records).where(F.col("published_date").isNull())
-    return undated.select("seen.record_id", "position", "city", "description", "published").distinct()
+    columns = ["seen.record_id", "position", "city", "description", "published"]
+    return undated.select(columns).distinct()

@@ -79,7 +79,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
             break
         hashed = (F.expr(f"struct(xxhash64({step}, {end}), {end} AS id)") for end in _ENDS)
         least = F.min(F.least(*hashed))["id"].alias("label")
-        merges.append(materialize(edges.groupBy(F.col("source").alias("node")).agg(least), "merges"))
+        merge = edges.groupBy(F.col("source").alias("node")).agg(least)
+        merges.append(materialize(merge, "merges"))
         for end in _ENDS:
             edges = _relabel(edges, end, merges[-1])
 
@@ -102,7 +103,7 @@ def pagerank(
     """Each `node` with its `pagerank` after `n_steps`. A node without edges shares with all."""
     n_nodes = max(nodes.count(), 1)
     degrees = materialize(edges.groupBy("source").count(), "degrees")
-    shares = edges.join(degrees, "source").select("source", "target", (1 / F.col("count")).alias("share"))
+    shares = edges.join(degrees, "source").selectExpr("source", "target", "1 / count AS share")
     routes = shares.union(_loops(nodes).withColumn("share", F.lit(0.0)))
 
     state = LoopState(nodes.sparkSession, "pagerank")

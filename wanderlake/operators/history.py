@@ -23,12 +23,13 @@ def _runs(records: DataFrame) -> DataFrame:
         .agg(F.max_by(F.struct("value", "description"), "position").alias("reading"))
     )
     in_time = Window.partitionBy(_CHUNK).orderBy("seen")
+    by_run = Window.partitionBy(_CHUNK).orderBy("run")
     return (
         readings.withColumn("starts", ~F.col("reading").eqNullSafe(F.lag("reading").over(in_time)))
         .withColumn("run", F.count_if("starts").over(in_time))
         .groupBy(*_CHUNK, "run", "reading.value", "reading.description")
         .agg(F.min("seen.fetched_at").alias("valid_from"), F.count("*").alias("n_seen"))
-        .withColumn("valid_to", F.lead("valid_from").over(Window.partitionBy(_CHUNK).orderBy("run")))
+        .withColumn("valid_to", F.lead("valid_from").over(by_run))
     )
 
 

@@ -64,7 +64,8 @@ def resolve_mentions(mentions: DataFrame) -> DataFrame:
     city = F.coalesce("exact", "typo")
     has_country = F.col("country_key") != _NO_COUNTRY
     matched_by = (
-        F.when(F.col("exact").isNotNull(), F.when(has_country, "name_and_country").otherwise("name"))
+        F.when(F.col("exact").isNotNull() & has_country, "name_and_country")
+        .when(F.col("exact").isNotNull(), "name")
         .when(F.col("typo").isNotNull(), "typo")
         .otherwise("unmatched")
     )

@@ -43,7 +43,8 @@ def _with_reach(points: DataFrame, k: int, within_km: float) -> DataFrame:
 
     along_curve = points.withColumn("curve", _z_order(F.col("place")))
     ordered = along_curve.repartitionByRange("curve", "id").sortWithinPartitions("curve", "id")
-    return ordered.drop("curve").mapInArrow(add_reach, points.withColumn("reach", F.col("x")).schema)
+    schema = points.withColumn("reach", F.lit(None).cast("double")).schema
+    return ordered.drop("curve").mapInArrow(add_reach, schema)
 
 
 def nearest_neighbours(places: DataFrame, k: int, within_km: float) -> DataFrame:

@@ -11,7 +11,7 @@ from wanderlake.sources.scratch import materialize
 
 
 def _swept(points: DataFrame, major: str, minor: str, cost: str) -> DataFrame:
-    """Cut the points into strips along `major`, best first, and drop those beaten in their strip."""
+    """Cut points into strips along `major`, best first, and drop those beaten in their strip."""
 
     def sweep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # The best trade-offs so far: along this staircase both gain and cost rise.
@@ -50,8 +50,9 @@ def skyline(rows: DataFrame, cost: str, gains: tuple[str, str]) -> DataFrame:
     grid = points.select("row").distinct().select("row", columns.alias("column"), F.lit(None))
     cells = points.select(*cell, cost).union(grid).groupBy(cell).agg(F.min(cost).alias("rival"))
     for across, along in (cell, cell[::-1]):
-        better = Window.partitionBy(across).orderBy(along).rowsBetween(Window.unboundedPreceding, -1)
+        line = Window.partitionBy(across).orderBy(along)
+        better = line.rowsBetween(Window.unboundedPreceding, -1)
         cells = cells.withColumn("rival", F.min("rival").over(better))
 
-    unbeaten = points.join(cells, cell).where(F.col("rival").isNull() | (F.col(cost) < F.col("rival")))
+    unbeaten = points.join(cells, cell).where(f"rival IS NULL OR {cost} < rival")
     return rows.join(unbeaten, [cost, first, second], "left_semi")

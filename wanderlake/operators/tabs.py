@@ -6,7 +6,15 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from wanderlake.functions.markup import Pick, attribute, child_text, each, first, stripped_text, text
+from wanderlake.functions.markup import (
+    Pick,
+    attribute,
+    child_text,
+    each,
+    first,
+    stripped_text,
+    text,
+)
 from wanderlake.functions.text import drop_icon, plain_spaces
 from wanderlake.functions.values import bar_fraction
 from wanderlake.sources import schemas

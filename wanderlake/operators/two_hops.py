@@ -28,13 +28,15 @@ def best_two_hops(
     busy_nodes = degrees.where(F.col("degree") > busy_degree).select(F.col("source").alias("via"))
     busy = materialize(busy_nodes, "busy-nodes")
     any_busy = not busy.isEmpty()
-    first, second = edges.select(_PAIR).toDF("source", "via"), edges.select(_PAIR).toDF("via", "target")
+    first = edges.selectExpr("source", "target AS via")
+    second = edges.selectExpr("source AS via", "target")
 
     quiet = first.join(busy, "via", "left_anti") if any_busy else first
     routes = quiet.join(second, "via").groupBy(_PAIR).agg(F.count("*").alias("n_routes"))
     if any_busy:
         # A source passes over at most itself and its direct successors.
-        depths = degrees.select("source", (F.col("degree") * int(skip_linked) + k + 1).alias("depth"))
+        n_passed = F.col("degree") + 1 if skip_linked else F.lit(1)
+        depths = degrees.select("source", (n_passed + k).alias("depth"))
         routes = _add_busy_routes(routes, first.join(busy, "via"), second, depths)
 
     candidates = routes.where(F.col("source") != F.col("target"))

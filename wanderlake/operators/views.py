@@ -112,7 +112,7 @@ def readings(store: Store, *metrics: str) -> DataFrame:
 def links(store: Store, *types: int) -> DataFrame:
     """Links of the given types between two different stored cities: `id`, `source`, `target`."""
     rows = store.read("city_relationships").where(F.col("type").isin(*types))
-    edges = rows.select("id", F.col("id_city").alias("source"), F.col("id_related_city").alias("target"))
+    edges = rows.selectExpr("id", "id_city AS source", "id_related_city AS target")
     edges = edges.where(F.col("source") != F.col("target"))
     whole = of_stored_cities(of_stored_cities(edges, store, "target"), store, "source")
     return whole.select("id", "source", "target")

@@ -11,7 +11,7 @@ from wanderlake.operators import tabs
 from wanderlake.operators.html import select_html, spread
 from wanderlake.operators.listings import DEFAULT_BASE_URL, TILES, addresses
 from wanderlake.operators.lookups import Lookups
-from wanderlake.operators.pages import page_counts, parse_pages, rejects, to_records
+from wanderlake.operators.pages import good_pages, page_counts, parse_pages, rejects, to_records
 from wanderlake.session import run_together
 from wanderlake.sources.archive import add_to_archive, read_archive
 from wanderlake.sources.landed import read_landed, succeeded
@@ -145,7 +145,9 @@ def assemble_city_records(
     )
 
 
-def quarantine_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def quarantine_pages(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Set aside the pages and tabs that cannot be loaded, and return them with their reasons.
 
     Pages are parsed once. Good ones, even with broken tabs, go on to `pages/is_good=true`.

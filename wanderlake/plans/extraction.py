@@ -47,7 +47,8 @@ def extract_tab_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each page's scores: the name without its icon, the label, and how full the bar is."""
-    return _good_pages(spark, data_dir, tabs.SCORES).select("page_id", F.inline("scores")).drop("url")
+    pages = _good_pages(spark, data_dir, tabs.SCORES)
+    return pages.select("page_id", F.inline("scores")).drop("url")
 
 
 def extract_guide_and_costs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,7 +105,8 @@ def extract_custom_section(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def section(name: str, table: str, container: str, row: str) -> DataFrame:
         pages = spread(read_landed(spark, data_dir, table))
-        return extract_section(pages, container, row, link).select(F.lit(name).alias("section"), "*")
+        rows = extract_section(pages, container, row, link)
+        return rows.select(F.lit(name).alias("section"), "*")
 
     coworking = section("coworking", "city_pages", "div.tab-coworking", "li.space")
     return coworking.union(section("navigation", "pages", "nav", "li"))

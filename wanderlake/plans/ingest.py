@@ -85,7 +85,8 @@ def _per_table(spark: SparkSession, rows: dict[str, DataFrame], **counts) -> Dat
     named = [frame.withColumn("table_name", F.lit(table)) for table, frame in rows.items()]
     counted = reduce(DataFrame.union, named).groupBy("table_name")
     counted = counted.agg(*(count.alias(name) for name, count in counts.items()))
-    tables = spark.range(1, numPartitions=1).select(F.explode(F.lit(list(rows))).alias("table_name"))
+    names = F.explode(F.lit(list(rows))).alias("table_name")
+    tables = spark.range(1, numPartitions=1).select(names)
     return tables.join(counted, "table_name", "left").fillna(0)
 
 

@@ -18,7 +18,8 @@ def top_cities_per_country(spark: SparkSession, store_dir: str, k: int = 3) -> D
     """Every country's `k` best-ranked cities with their overall score, and how many it ranks."""
     store = Store.open(spark, store_dir)
     ranked = views.placed_cities(store).where(F.col("city_rank").isNotNull())
-    overall = views.scores(store, views.OVERALL_SCORE).selectExpr("id_city", "score AS overall_score")
+    scores = views.scores(store, views.OVERALL_SCORE)
+    overall = scores.selectExpr("id_city", "score AS overall_score")
     return (
         top_per_group(ranked, ["country"], ["city_rank", "id_city"], k)
         .join(ranked.groupBy("country").agg(F.count("*").alias("n_ranked")), "country")
@@ -36,7 +37,8 @@ def score_rollup(spark: SparkSession, store_dir: str) -> DataFrame:
         .groupBy("continent", "country", "attribute")
         .agg(*(F.expr(f"{name}(score) AS {name}") for name in ("count", "sum", "min", "max")))
     )
-    areas = "stack(3, 'country', country, 'continent', continent, 'world', 'World') AS (level, area)"
+    levels = "'country', country, 'continent', continent, 'world', 'World'"
+    areas = f"stack(3, {levels}) AS (level, area)"
     return (
         by_country.selectExpr("*", areas)
         .groupBy("level", "area", "attribute")
@@ -80,10 +82,11 @@ def living_costs_by_country(spark: SparkSession, store_dir: str) -> DataFrame:
         .agg(F.avg("price").alias("median_price"))
     )
     world = F.max(F.when(F.col("is_world"), F.col("median_price"))).over(Window.partitionBy("item"))
+    figures = ["n_prices", "min_price", "median_price", "max_price", "price_index"]
     return (
         medians.withColumn("price_index", F.try_divide("median_price", world))
         .where(~F.col("is_world"))
-        .select("country", "item", "n_prices", "min_price", "median_price", "max_price", "price_index")
+        .select("country", "item", *figures)
     )
 
 
@@ -113,7 +116,7 @@ def monthly_shortlist(
     most_rent: float = 1500,
     most_rain: int = 100,
 ) -> DataFrame:
-    """Per continent and month, the `k` best cities that are safe, connected, cheap, mild and dry."""
+    """Per continent and month, the `k` best cities that are safe, online, cheap, mild and dry."""
     store = Store.open(spark, store_dir)
     scores = {"overall_score": views.OVERALL_SCORE, "safety": "Safety", "internet": "Internet"}
     liveable = views.city_measures(store, scores, {"rent": "Rent"}).where(
@@ -141,7 +144,8 @@ def city_skyline(spark: SparkSession, store_dir: str) -> DataFrame:
     store = Store.open(spark, store_dir)
     scores = {"internet": "Internet", "safety": "Safety"}
     columns = ["id_city", "city", "rent", *scores]
-    cities = views.city_measures(store, scores, {"rent": "Rent"}).join(views.cities(store), "id_city")
+    measures = views.city_measures(store, scores, {"rent": "Rent"})
+    cities = measures.join(views.cities(store), "id_city")
     return skyline(cities.select(columns), "rent", ("internet", "safety")).select(columns)
 
 
@@ -150,7 +154,8 @@ def best_season(spark: SparkSession, store_dir: str) -> DataFrame:
     store = Store.open(spark, store_dir)
     is_pleasant = F.col("reading").between(*PLEASANT_DEGREES)
     month_bit = F.when(is_pleasant, F.expr("shiftleft(1, 12 - month_number)")).otherwise(0)
-    years = views.readings(store, "Real").groupBy("id_city").agg(F.bit_or(month_bit).alias("months"))
+    temperatures = views.readings(store, "Real")
+    years = temperatures.groupBy("id_city").agg(F.bit_or(month_bit).alias("months"))
 
     # Two years in a row as 24 digits, January first, show a season that spans New Year whole.
     two_years = F.repeat(F.lpad(F.bin("months"), 12, "0"), 2)

@@ -124,7 +124,9 @@ def preview_city_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.where("NOT same").drop("same")
 
 
-def insert_stub_cities(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def insert_stub_cities(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
     """Add name-only rows for related cities without a row or a record, and count who names them."""
     load = _begin(spark, data_dir, store_dir)
     pageless = materialize(dimensions.pageless_names(load.records), "pageless-names")
@@ -141,7 +143,7 @@ def assign_city_ids(
     store_dir: str | None = None,
     second_from: datetime = SECOND_BATCH_FROM,
 ) -> DataFrame:
-    """Register all named cities in two batches, and show each one's id before, between and after."""
+    """Register all named cities in two batches, and show their ids before, between and after."""
     versions = [working_copy(spark, data_dir, store_dir)]
     batches = two_batches(read_landed(spark, data_dir, "city_records"), second_from)
     for records, batch_time in zip(batches, (BATCH_TIME, SECOND_BATCH_TIME)):
@@ -151,7 +153,8 @@ def assign_city_ids(
 
     columns = ["stored_id", "id_after_first", "id"]
     stored, first, second = (
-        ids_by_name(store.read("cities"), "city_key", name) for store, name in zip(versions, columns)
+        ids_by_name(store.read("cities"), "city_key", name)
+        for store, name in zip(versions, columns)
     )
     first_batch = (
         F.when(F.col("stored_id").isNotNull(), 0)
@@ -175,7 +178,8 @@ def backfill_city_geodata(
     store = working_copy(spark, data_dir, store_dir)
     lookups = Lookups.read(spark, data_dir)
     stored = store.read("cities", *CLOCKS["cities"])
-    set_aside = stored.withColumns({"city": F.col("name"), "old": F.struct(*GEODATA)}).drop(*GEODATA)
+    old = F.struct(*GEODATA).alias("old")
+    set_aside = stored.select("*", F.col("name").alias("city"), old).drop(*GEODATA)
     changes = F.col("city_matched") & ~F.col("old").eqNullSafe(F.struct(*GEODATA))
     refreshed = lookups.add_city_fields(set_aside).withColumns(
         {
@@ -261,7 +265,9 @@ def merge_relationships(
     return named.select("city_key", "related_key", "type", "action")
 
 
-def append_new_reviews(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def append_new_reviews(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
     """Append the reviews that are newer than all their city had, and tell where each came from."""
     load = _begin(spark, data_dir, store_dir)
     _merge_city_rows(load, "reviews", "rejected_reviews")

@@ -99,7 +99,8 @@ def shortest_trips(spark: SparkSession, store_dir: str) -> DataFrame:
     edges = links.selectExpr("id_city AS source", "id_related_city AS target").distinct()
     for end in edges.columns:
         edges = edges.join(cities.selectExpr(f"id_city AS {end}", f"place AS {end}_place"), end)
-    edges = edges.withColumn("length", great_circle_km(F.col("source_place"), F.col("target_place")))
+    length = great_circle_km(F.col("source_place"), F.col("target_place"))
+    edges = edges.withColumn("length", length)
     start = _best_ranked(cities, 1).withColumn("cost", F.lit(0.0))
     reached = graph.cheapest_paths(_nodes(cities), edges, start)
     return reached.selectExpr("node AS id_city", "cost AS distance_km")

@@ -12,7 +12,7 @@ SELECT id_city,
         ORDER BY round(distance_km, 6), id_neighbour))::INTEGER AS position,
     id_neighbour, distance_km,
     EXISTS (SELECT 1 FROM city_relationships l
-        WHERE l.id_city = p.id_city AND l.id_related_city = id_neighbour AND type = 0) AS listed_near
+        WHERE l.id_city = p.id_city AND id_related_city = id_neighbour AND type = 0) AS listed_near
 FROM pairs p WHERE round(distance_km, 6) <= 100
 QUALIFY position <= 5
 """

@@ -32,8 +32,9 @@ def _list_rows(store: Store) -> dict[str, DataFrame]:
 
 def _profiles(store: Store, lists: dict[str, DataFrame]) -> DataFrame:
     """Every city with each list's size, and the list itself as far as its rows are `nested`."""
-    countries = store.read("countries").selectExpr("id AS id_country", "name AS country", "continent")
-    review = F.when(F.col("published_date").isNotNull(), F.struct("published_date", "id", "description"))
+    countries = store.read("countries")
+    countries = countries.selectExpr("id AS id_country", "name AS country", "continent")
+    review = F.expr("if(published_date IS NULL, NULL, struct(published_date, id, description))")
     reviews = store.read("reviews").groupBy("id_city")
     profiles = (
         views.cities(store)
@@ -67,7 +68,7 @@ def export_city_profiles(
     which no single row should hold, they go to flat tables of the lists' names beside `profiles`.
     """
     store, output_dir = Store.open(spark, store_dir), output_dir or new_folder(spark, "profiles")
-    lists = {name: rows.withColumn("nested", F.lit(True)) for name, rows in _list_rows(store).items()}
+    lists = {name: r.withColumn("nested", F.lit(True)) for name, r in _list_rows(store).items()}
     remarks, links = (store.read(table).select("id_city") for table in _OPEN_LISTS.values())
     sizes = remarks.union(links).groupBy("id_city").count().where(F.col("count") > longest_lists)
     oversized, flat = materialize(views.of_stored_cities(sizes, store), "oversized-cities"), {}

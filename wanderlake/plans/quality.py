@@ -38,7 +38,8 @@ def check_constraints(spark: SparkSession, store_dir: str) -> DataFrame:
 
     def cells(table: str, column: str, scope: str) -> DataFrame:
         labels = [f"'{table}' AS table_name", f"'{column}' AS column_name", f"'{scope}' AS scope"]
-        return store.read(table).selectExpr("id", *labels, f"{column} AS value").where("value IS NOT NULL")
+        filled = store.read(table).where(f"{column} IS NOT NULL")
+        return filled.selectExpr("id", *labels, f"{column} AS value")
 
     def folded_cells(table: str, column: str) -> DataFrame:
         return cells(table, column, column).withColumn("value", fold("string(value)"))
@@ -51,7 +52,9 @@ def check_constraints(spark: SparkSession, store_dir: str) -> DataFrame:
     value = ["scope", "value"]
     shared = codes.groupBy(value).count().where(F.col("count") > 1)
     dangling = pointers.select(value).distinct().join(ids, value, "left_anti")
-    shared, dangling = run_together(spark, lambda v: materialize(v, "offending"), [shared, dangling])
+    shared, dangling = run_together(
+        spark, lambda v: materialize(v, "offending"), [shared, dangling]
+    )
 
     sides = [side.lower() for side in REMARK_LISTS]
     link_types = cells("city_relationships", "type", "type")
@@ -105,7 +108,8 @@ def withdrawn_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
         .join(attribute_ids(store.read("tab_attributes")), "id_attribute")
         .join(latest, tab)
         .join(still_shown, [*tab, "name_key"], "left_anti")
-        .selectExpr("id", "city_key", "tab", "name_key", "description", "seen.fetched_at AS missed_at")
+        .select("id", "city_key", "tab", "name_key", "description", "seen.fetched_at")
+        .withColumnRenamed("fetched_at", "missed_at")
     )
 
 
@@ -168,7 +172,9 @@ def resolve_city_identities(spark: SparkSession, data_dir: str) -> DataFrame:
         "store": placed.withColumnRenamed("id", "origin"),
         "record": records.selectExpr("record_id AS origin", "city AS name", "country"),
         "related": records.select(
-            F.col("record_id").alias("origin"), F.explode(long.related_names()).alias("name"), no_country
+            F.col("record_id").alias("origin"),
+            F.explode(long.related_names()).alias("name"),
+            no_country,
         ),
         "lookup": _lookup_mentions(read_landed(spark, data_dir, "lookup_responses"), countries),
     }

@@ -16,7 +16,8 @@ def _not_unique(table: str, column: str) -> str:
 
 
 def _dangling(table: str, column: str, parent: str) -> str:
-    return _offenders(table, column, "foreign_key", f"AND {column} NOT IN (SELECT id FROM {parent})")
+    names_no_row = f"AND {column} NOT IN (SELECT id FROM {parent})"
+    return _offenders(table, column, "foreign_key", names_no_row)
 
 
 BROKEN_CONSTRAINTS = "UNION ALL".join(

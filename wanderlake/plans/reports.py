@@ -48,7 +48,8 @@ def report_by_country_and_rank(
 ) -> DataFrame:
     """One country's cities within a range of ranks, from the worst rank to the best."""
     ranks = {"rank_from": rank_from, "rank_to": rank_to}
-    return city_report(spark, store_dir, country=country, continent=continent, order="DESC", **ranks)
+    place = {"country": country, "continent": continent}
+    return city_report(spark, store_dir, **place, **ranks, order="DESC")
 
 
 def _whole_report(spark: SparkSession, store_dir: str) -> DataFrame:

@@ -103,7 +103,7 @@ RECORD_MARKS = """marks AS (
         FROM reviews JOIN city_keys USING (id_city) GROUP BY ALL) USING (city_key))"""
 
 LOOKUP_ITEMS = """responses AS (
-    SELECT *, coalesce(status_code < 400 AND json_type(document, '$.data') = 'ARRAY', false) AS usable
+    SELECT *, (status_code < 400 AND json_type(document, '$.data') = 'ARRAY') IS TRUE AS usable
     FROM (SELECT DISTINCT ON (response_id) *, try_cast(body AS JSON) AS document
         FROM lookup_responses)),
 items AS (

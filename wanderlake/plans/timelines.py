@@ -17,7 +17,8 @@ def review_high_water(spark: SparkSession, store_dir: str) -> DataFrame:
     """Each city's number of reviews and their newest date, after which the next load appends."""
     store = Store.open(spark, store_dir)
     marks = review_marks(store.read("reviews"))
-    return views.cities(store).select("id_city").join(marks, "id_city", "left").fillna(0, "n_reviews")
+    cities = views.cities(store).select("id_city")
+    return cities.join(marks, "id_city", "left").fillna(0, "n_reviews")
 
 
 def review_activity(spark: SparkSession, store_dir: str) -> DataFrame:

@@ -36,6 +36,7 @@ def save_snapshot(
     name = uuid4().hex
     with scratch_table(lookup, "lookup") as items:
         n_objects = max(1, math.ceil(items.count() / names_per_object))
-        objects = items.groupBy(F.pmod(F.xxhash64(key), F.lit(n_objects))).agg(as_json.alias("json"))
+        dealt = items.groupBy(F.pmod(F.xxhash64(key), F.lit(n_objects)))
+        objects = dealt.agg(as_json.alias("json"))
         objects.select("json").write.option("maxRecordsPerFile", 1).text(f"{folder}/_{name}")
     files.move(f"{folder}/_{name}", f"{folder}/{name}")

@@ -1,12 +1,15 @@
 """Watching a running crawl: its error rate, and how soon it fetches what it lists.
 
-No row is ever too late for these jobs, so they use no watermark.
+No row is ever too late for these jobs. Without a watermark, Spark's own state would grow forever
+on the executors, so they keep their history in written tables instead.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wanderlake.functions.values import hour_start
+from wanderlake.functions.values import hour_start, timestamp
 from wanderlake.operators.listings import DEFAULT_BASE_URL, addresses
 from wanderlake.sources.landed import FIRST_ERROR_STATUS, succeeded
 from wanderlake.sources.scratch import new_folder
@@ -14,10 +17,11 @@ from wanderlake.sources.versions import Batch, Tables
 from wanderlake.streaming.runner import keep_up_to_date, landed_stream, replay
 
 HEALTH_TABLES = {
+    "counted": "page_id bigint, hour_start timestamp_ntz, status_code int",
     "hours": (
         "hour_start timestamp_ntz, n_ok bigint, n_http_errors bigint, n_transport_errors bigint, "
         "error_rate double"
-    )
+    ),
 }
 MATCHING_TABLES = {
     "events": "url string, hour timestamp_ntz, at timestamp_ntz, listing_id bigint, page_id bigint",
@@ -32,35 +36,45 @@ _SLOT = ["url", "hour"]
 def watch_fetch_health(spark: SparkSession, pages_dir: str, output_dir: str) -> None:
     """Bring the table `hours` in `output_dir` up to date with the pages that have landed.
 
-    The state holds every page id, to recognise copies: use the RocksDB state store on a cluster.
+    Copies are recognised by the table `counted`. They share their hour, so a micro-batch reads
+    only the part of that table that spans its own hours.
     """
     status = F.col("status_code")
-    changed_hours = (
-        landed_stream(spark, pages_dir, "city_pages")
-        .select("page_id", hour_start("fetched_at").alias("hour_start"), status)
-        .dropDuplicates(["page_id"])
-        .groupBy("hour_start")
-        .agg(
-            F.count_if(succeeded()).alias("n_ok"),
-            F.count_if(status >= FIRST_ERROR_STATUS).alias("n_http_errors"),
-            F.count_if(status.isNull()).alias("n_transport_errors"),
-            (F.count_if(~succeeded()) / F.count("*")).alias("error_rate"),
-        )
-    )
+    pages = landed_stream(spark, pages_dir, "city_pages")
+    pages = pages.select("page_id", hour_start("fetched_at").alias("hour_start"), status)
+    outcomes = {
+        "n_ok": succeeded(),
+        "n_http_errors": status >= FIRST_ERROR_STATUS,
+        "n_transport_errors": status.isNull(),
+    }
+    n_errors = F.col("n_http_errors") + F.col("n_transport_errors")
 
-    def update(batch: Batch, changed: DataFrame) -> None:
-        hours = changed.withColumn("is_new", F.lit(True))
-        hours = hours.union(batch.before.read("hours").withColumn("is_new", F.lit(False)))
-        newest = F.max_by(F.struct(*changed.columns), "is_new").alias("hour")
-        batch.replace("hours", lambda: hours.groupBy("hour_start").agg(newest).select("hour.*"))
+    def update(batch: Batch, arrived: DataFrame) -> None:
+        span = arrived.agg(F.min("hour_start"), F.max("hour_start")).first()
+        if span[0] is None:
+            return
+        same_hours = F.col("hour_start").between(*map(timestamp, span))
+        counted = batch.before.read("counted").where(same_hours)
+        new_pages = arrived.dropDuplicates(["page_id"]).join(counted, "page_id", "left_anti")
+        batch.append("counted", lambda: new_pages)
+        added = batch.written("counted").groupBy("hour_start")
+        hours = (
+            added.agg(*(F.count_if(outcome).alias(name) for name, outcome in outcomes.items()))
+            .unionByName(batch.before.read("hours").drop("error_rate"))
+            .groupBy("hour_start")
+            .agg(*(F.sum(name).alias(name) for name in outcomes))
+            .withColumn("error_rate", n_errors / (n_errors + F.col("n_ok")))
+        )
+        batch.replace("hours", lambda: hours)
 
-    keep_up_to_date(changed_hours, output_dir, HEALTH_TABLES, update, output_mode="update")
+    keep_up_to_date(pages, output_dir, HEALTH_TABLES, update)
 
 
 def stream_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay all city pages, and return their successes and errors per clock hour."""
     output_dir = new_folder(spark, "fetch-health")
-    replay(spark, data_dir, ["city_pages"], lambda pages: watch_fetch_health(spark, pages, output_dir))
+    job = partial(watch_fetch_health, spark, output_dir=output_dir)
+    replay(spark, data_dir, ["city_pages"], job)
     return Tables.latest(spark, output_dir, HEALTH_TABLES).read("hours")
 
 
@@ -100,7 +114,8 @@ def match_fetches(
     listed = addresses(landed_stream(spark, listings_dir, "listing_pages"), base_url)
     fetched = landed_stream(spark, pages_dir, "city_pages").where(succeeded())
     both_hours = F.array(hour_start(at), hour_start(at - F.expr("INTERVAL 1 HOUR")))
-    events = listed.select("url", hour_start(at).alias("hour"), at.alias("at"), "listing_id").unionByName(
+    asked = listed.select("url", hour_start(at).alias("hour"), at.alias("at"), "listing_id")
+    events = asked.unionByName(
         fetched.select("url", F.explode(both_hours).alias("hour"), at.alias("at"), "page_id"),
         allowMissingColumns=True,
     )
@@ -118,7 +133,7 @@ def match_fetches(
 def stream_fetch_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay all listings and pages, and return each listed address with its fetch, if any."""
     output_dir = new_folder(spark, "fetch-matching")
-    tables = ["listing_pages", "city_pages"]
-    replay(spark, data_dir, tables, lambda *landed: match_fetches(spark, *landed, output_dir))
+    job = partial(match_fetches, spark, output_dir=output_dir)
+    replay(spark, data_dir, ["listing_pages", "city_pages"], job)
     matches = Tables.latest(spark, output_dir, MATCHING_TABLES).read("matches")
     return matches.select("listing_id", "url", "page_id", "delay_seconds")

@@ -71,7 +71,7 @@ def stream_rank_tracker(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_unseen_reviews(
     spark: SparkSession, records_dir: str, store_dir: str, output_dir: str
 ) -> None:
-    """Append to `unseen_reviews` in `output_dir` each dated review that neither it nor the store has.
+    """Append to `unseen_reviews` in `output_dir` each dated review that it and the store lack.
 
     Unlike a load, which continues from a city's newest date, this also catches late reviews.
     """
@@ -87,7 +87,7 @@ def feed_unseen_reviews(
                 (store.read("reviews"), "id_city"),
                 (batch.before.read("unseen_reviews"), "city_key"),
             ):
-                # While a micro-batch is small enough to broadcast, history is scanned, not shuffled.
+                # While a micro-batch is small enough to broadcast, history is not shuffled.
                 keys = [city, *review]
                 known = history.select(keys).join(candidates, keys, "left_semi").distinct()
                 unseen = unseen.join(known, keys, "left_anti")

@@ -9,7 +9,7 @@ from wanderlake.session import run_together
 from wanderlake.sources.files import Files
 from wanderlake.sources.landed import read_landed
 from wanderlake.sources.schemas import LANDED
-from wanderlake.sources.scratch import new_folder, scratch_table
+from wanderlake.sources.scratch import new_folder
 from wanderlake.sources.versions import Batch, Tables
 
 # A backlog is worked off in micro-batches of about this much input.
@@ -23,12 +23,7 @@ def landed_stream(spark: SparkSession, landing_dir: str, table: str) -> DataFram
     return reader.option("maxFileAge", "36500d").parquet(landing_dir, recursiveFileLookup=True)
 
 
-def catch_up(
-    stream: DataFrame,
-    output_dir: str,
-    apply: Callable[[DataFrame, str], object],
-    output_mode: str = "append",
-) -> None:
+def catch_up(stream: DataFrame, output_dir: str, apply: Callable[[DataFrame, str], None]) -> None:
     """Pass all that has landed since the last call to `apply`, batch by batch, and then stop.
 
     Progress is kept in `output_dir`. `apply` also gets a batch id, which is the same when a batch
@@ -40,8 +35,7 @@ def catch_up(
         apply(rows, f"{context.getLocalProperty('sql.streaming.queryId')}.{number}")
 
     query = (
-        stream.writeStream.outputMode(output_mode)
-        .foreachBatch(apply_batch)
+        stream.writeStream.foreachBatch(apply_batch)
         .option("checkpointLocation", f"{output_dir}/_progress")
         .trigger(availableNow=True)
         .start()
@@ -57,7 +51,6 @@ def keep_up_to_date(
     output_dir: str,
     schemas: Mapping[str, str],
     update: Callable[[Batch, DataFrame], None],
-    output_mode: str = "append",
 ) -> None:
     """`catch_up` for the tables in `output_dir`: `update` writes them, once per micro-batch."""
 
@@ -68,13 +61,7 @@ def keep_up_to_date(
             update(batch, rows)
             batch.publish()
 
-    def apply_changed_aggregates(rows: DataFrame, batch_id: str) -> None:
-        # Spark's state advances only if the rows are computed, even when a retry needs none.
-        with scratch_table(rows, "changed-rows") as computed:
-            apply(computed, batch_id)
-
-    is_stateful = output_mode != "append"
-    catch_up(stream, output_dir, apply_changed_aggregates if is_stateful else apply, output_mode)
+    catch_up(stream, output_dir, apply)
 
 
 def replay(
@@ -94,7 +81,8 @@ def replay(
     def deal(table: str) -> str:
         rows = read_landed(spark, data_dir, table)
         delivery = F.pmod(F.xxhash64(rows.columns[0]), F.lit(n_deliveries))
-        rows.withColumn("delivery", delivery).write.parquet(f"{root}/waiting/{table}", partitionBy="delivery")
+        dealt = rows.withColumn("delivery", delivery)
+        dealt.write.parquet(f"{root}/waiting/{table}", partitionBy="delivery")
         files.make_folder(f"{root}/landed/{table}")
         return f"{root}/landed/{table}"
 
