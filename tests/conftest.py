@@ -1,11 +1,8 @@
 """The session and the data folders that all tests share."""
 
-import os
-from pathlib import Path
-
 import pytest
 
-from tests.support import settings
+from tests.support import AS_IF_LARGE, sample_folder, settings
 from wanderlake.session import local_session
 
 
@@ -26,25 +23,12 @@ def spark(tmp_path_factory):
     session.stop()
 
 
-@pytest.fixture(scope="session")
-def data_root() -> Path:
-    return Path(os.environ["TEST_DATA_DIR"])
-
-
-@pytest.fixture(scope="session", params=["sf0.01", "odd"])
-def data_dir(request, data_root) -> str:
-    """A sample crawl and store, and a copy of it with more nulls and repeats."""
-    if request.param == "odd" and not (data_root / "odd").is_dir():
-        pytest.skip("TEST_DATA_DIR has no folder of odd tables")
-    return str(data_root / request.param)
+@pytest.fixture(params=["sf0.01", "odd"])
+def data_dir(request) -> str:
+    return sample_folder(request.param)
 
 
 @pytest.fixture
 def many_partitions(spark):
-    """Make tiny inputs run as large ones do: in several partitions, and with shuffled joins."""
-    as_if_large = {
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-    }
-    with settings(spark, as_if_large):
+    with settings(spark, AS_IF_LARGE):
         yield

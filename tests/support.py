@@ -1,6 +1,7 @@
 """Building small tables and comparing results."""
 
 import math
+import os
 from collections.abc import Iterable
 from contextlib import contextmanager
 from datetime import datetime, timedelta
@@ -9,6 +10,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -18,6 +20,20 @@ from wanderlake.sources.schemas import LANDED, STORE
 INLINE_TABLES = ("continents", "currencies", "tabs", "photos")
 LONG_AGO = datetime(2023, 1, 1)
 
+# Settings that make tiny inputs run as large ones do: in several partitions, with shuffled joins.
+AS_IF_LARGE = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+
+
+def sample_folder(name: str) -> str:
+    """A sample crawl and store. 'odd', a copy with more nulls and repeats, is optional."""
+    folder = Path(os.environ["TEST_DATA_DIR"], name)
+    if name == "odd" and not folder.is_dir():
+        pytest.skip("TEST_DATA_DIR has no folder of odd tables")
+    return str(folder)
+
 
 def june(day: float) -> datetime:
     """A time in June 2024; day 1.5 is noon on the first."""

@@ -1,27 +1,36 @@
 """Every job that has a statement in SQL returns exactly what that statement does."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.odd_tables import odd_tables
 from tests.sample_pages import ODD_PAGES
 from tests.statements import STATEMENTS
-from tests.support import assert_matches_sql, write_tables
-
-each_job = pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
+from tests.support import AS_IF_LARGE, assert_matches_sql, sample_folder, settings, write_tables
 
 
-@each_job
-def test_on_the_sample_tables(spark, data_dir, job):
-    assert_matches_sql(job(spark, data_dir), data_dir, STATEMENTS[job])
+@pytest.fixture(scope="module", params=["sf0.01", "odd", "handmade", "empty"])
+def comparisons(request, spark, tmp_path_factory):
+    """The selected jobs' comparisons on one data folder. They mostly wait, so four run at once."""
+    if request.param == "handmade":
+        tables = odd_tables(seed=1) | {"city_pages": ODD_PAGES * 2}
+        folder = write_tables(tmp_path_factory.mktemp("handmade"), **tables)
+    elif request.param == "empty":
+        folder = write_tables(tmp_path_factory.mktemp("empty"))
+    else:
+        folder = sample_folder(request.param)
 
+    def compare(job):
+        assert_matches_sql(job(spark, folder), folder, STATEMENTS[job])
 
-@each_job
-def test_on_odd_rows_in_many_partitions(spark, tmp_path, many_partitions, job):
-    folder = write_tables(tmp_path, **odd_tables(seed=1), city_pages=ODD_PAGES * 2)
-    assert_matches_sql(job(spark, folder), folder, STATEMENTS[job])
+    selected = (item for item in request.session.items if item.module is request.module)
+    jobs = dict.fromkeys(item.callspec.params["job"] for item in selected)
+    with settings(spark, AS_IF_LARGE if request.param == "handmade" else {}):
+        with ThreadPoolExecutor(4) as pool:
+            yield {job: pool.submit(compare, job) for job in jobs}
 
 
-@each_job
-def test_on_empty_tables(spark, tmp_path, job):
-    folder = write_tables(tmp_path)
-    assert_matches_sql(job(spark, folder), folder, STATEMENTS[job])
+@pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
+def test_job_returns_what_its_sql_does(comparisons, job):
+    comparisons[job].result()

@@ -8,7 +8,15 @@ import pytest
 from tests import page_model
 from tests.page_model import known_tab, pages_of, records_of, tiles_of, tree, valid_date
 from tests.sample_pages import GOLDEN_PAGE, ODD_LISTINGS, ODD_PAGES
-from tests.support import assert_same_rows, june, read_rows, run_sql, tuples, write_tables
+from tests.support import (
+    assert_same_rows,
+    june,
+    read_rows,
+    run_sql,
+    sample_folder,
+    tuples,
+    write_tables,
+)
 from wanderlake.functions.markup import attribute, text
 from wanderlake.operators.html import extract_section
 from wanderlake.operators.listings import addresses
@@ -30,10 +38,8 @@ def handmade(spark, tmp_path_factory) -> str:
 
 
 @pytest.fixture(params=["sf0.01", "odd", "handmade"])
-def folder(request, data_root, handmade) -> str:
-    if request.param == "odd" and not (data_root / "odd").is_dir():
-        pytest.skip("TEST_DATA_DIR has no folder of odd tables")
-    return handmade if request.param == "handmade" else str(data_root / request.param)
+def folder(request, handmade) -> str:
+    return handmade if request.param == "handmade" else sample_folder(request.param)
 
 
 def items(folder: str, column: str):

@@ -7,7 +7,15 @@ import pytest
 
 from tests.page_model import pages_of, records_of, tiles_of, valid_date
 from tests.store_model import StoreModel, contents_of, fold
-from tests.support import INLINE_TABLES, assert_same_rows, june, read_rows, tuples, write_tables
+from tests.support import (
+    INLINE_TABLES,
+    assert_same_rows,
+    june,
+    read_rows,
+    sample_folder,
+    tuples,
+    write_tables,
+)
 from wanderlake.operators.lookups import Lookups
 from wanderlake.plans import ingest, merges
 from wanderlake.plans.load import Load, load_records
@@ -48,8 +56,8 @@ def test_loading_records_and_loading_them_again(spark, data_dir, tmp_path):
 
 
 @pytest.mark.parametrize("tile_limit", [None, 5])
-def test_scraping(spark, data_root, tmp_path, tile_limit):
-    data_dir = str(data_root / "sf0.01")
+def test_scraping(spark, tmp_path, tile_limit):
+    data_dir = sample_folder("sf0.01")
     listings = read_rows(data_dir, "listing_pages")
     listed = {tile[-1] for listing in listings for tile in list(tiles_of(listing))[:tile_limit]}
     pages = [page for page in pages_of(data_dir) if page["url"] in listed]
@@ -65,8 +73,8 @@ def test_scraping(spark, data_root, tmp_path, tile_limit):
     assert (counts.n_total, counts.n_loaded) == (len(pages), sum("city" in page for page in pages))
 
 
-def test_a_resumed_load_equals_an_undisturbed_one(spark, data_root, tmp_path):
-    data_dir = str(data_root / "sf0.01")
+def test_a_resumed_load_equals_an_undisturbed_one(spark, tmp_path):
+    data_dir = sample_folder("sf0.01")
     summary = ingest.resume_interrupted_load(spark, data_dir, store_dir=str(tmp_path / "resumed"))
 
     records = read_rows(data_dir, "city_records")
@@ -89,8 +97,8 @@ def test_a_resumed_load_equals_an_undisturbed_one(spark, data_root, tmp_path):
     assert_equal_stores(Store.open(spark, tmp_path / "resumed"), store)
 
 
-def test_readers_see_nothing_of_an_unfinished_load(spark, data_root, tmp_path):
-    data_dir = str(data_root / "sf0.001")
+def test_readers_see_nothing_of_an_unfinished_load(spark, tmp_path):
+    data_dir = sample_folder("sf0.001")
     before = ingest.working_copy(spark, data_dir, str(tmp_path))
     start = partial(Load, before, read_landed(spark, data_dir, "city_records"), "june", june(30))
     start().write("continents", "tab_attributes")

@@ -5,19 +5,19 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import final_plan, settings
+from tests.support import final_plan, sample_folder, settings
 from wanderlake.operators import records, tabs
-from wanderlake.operators.html import spread
 from wanderlake.operators.lookups import Lookups
 from wanderlake.operators.pages import parse_pages
 from wanderlake.operators.ranking import top_per_group
 from wanderlake.plans import extraction, reports, timelines
+from wanderlake.session import spread
 from wanderlake.sources.landed import read_landed
 
 
 @pytest.fixture
-def sample(data_root) -> str:
-    return str(data_root / "sf0.01")
+def sample() -> str:
+    return sample_folder("sf0.01")
 
 
 @pytest.fixture(autouse=True)

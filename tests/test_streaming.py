@@ -14,6 +14,7 @@ from tests.support import (
     assert_same_rows,
     june,
     read_rows,
+    sample_folder,
     tuples,
     write_table,
     write_tables,
@@ -130,8 +131,8 @@ def test_a_late_fetch_improves_a_match_and_both_ends_of_the_hour_count(spark, tm
     assert_same_rows(found, expected_matches(listings, fetched))
 
 
-def test_streamed_pages_give_the_cities_of_one_batch(spark, data_root):
-    data_dir = str(data_root / "sf0.01")
+def test_streamed_pages_give_the_cities_of_one_batch(spark):
+    data_dir = sample_folder("sf0.01")
     model = StoreModel(data_dir)
     stored_reviews = {row[0]: row[6] for row in model.summary()}
     expected = model.load(records_of(data_dir)).summary()

@@ -8,13 +8,13 @@ from datetime import UTC, datetime
 from pyspark.sql import SparkSession
 
 from wanderlake.operators import report
-from wanderlake.operators.html import spread
 from wanderlake.operators.listings import DEFAULT_BASE_URL
 from wanderlake.operators.lookups import RESOURCES, Lookups
 from wanderlake.plans.crawl import write_fetch_list
 from wanderlake.plans.ingest import new_batch_id, scrape
 from wanderlake.plans.load import load_records
 from wanderlake.plans.lookups import refresh_lookup
+from wanderlake.session import spread
 from wanderlake.sources import exports
 from wanderlake.sources.landed import read_landed_at
 from wanderlake.sources.store import Store, create_store

@@ -60,7 +60,6 @@ def suggest_links(cities: DataFrame, links: DataFrame, profiles: DataFrame, k: i
     profiles. None of these depends on the pair's own link, so known links are fair examples.
     """
     links = materialize(links.select(_PAIR).distinct(), "links")
-    profiles = materialize(profiles, "profiles")
     pairs = _candidates(cities, links, profiles, k)
     for end in _PAIR:
         pairs = pairs.join(profiles.select("id", "vector").toDF(end, f"{end}_vector"), end, "left")

@@ -9,12 +9,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from wanderlake.learning.vectors import closest, to_matrix, with_computed
 from wanderlake.operators.ranking import top_per_group
-from wanderlake.sources.scratch import materialize
+from wanderlake.sources.scratch import empty_frame, materialize
 
 # Bounds on what every task receives: the pivots, and the vectors on which recall is measured.
 _MOST_PIVOTS = 50_000
@@ -23,6 +23,15 @@ _N_TRIALS = 300
 # A crowded cell is searched in blocks of about this many members and as many searchers.
 BLOCK_SIZE = 20_000
 
+_FOUND = "id bigint, neighbour bigint, distance double"
+
+
+def _sample(rows: DataFrame, n_rows: int, n: int, seed: int) -> pa.Table:
+    """The same `n` of about `n_rows` rows on every run. Tasks send hardly more than that."""
+    drawn = rows.select("id", "vector", F.xxhash64(F.lit(seed), "id").alias("lot"))
+    is_shortlisted = F.col("lot") / 2.0**64 + 0.5 <= (2 * n + 50) / n_rows
+    return drawn.where(is_shortlisted).orderBy("lot").limit(n).toArrow()
+
 
 def _cells_to_search(
     members: DataFrame, pivots: np.ndarray, trials: np.ndarray, k: int, recall: float
@@ -30,52 +39,61 @@ def _cells_to_search(
     """How many cells the trial vectors must search to find `recall` of their true neighbours."""
 
     def exact_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        turn = np.argsort(closest(trials, pivots, len(pivots))[0], axis=1)
+        turn_of_cell = np.argsort(closest(trials, pivots, len(pivots))[0], axis=1)
         for batch in filter(len, batches):
             points = to_matrix(batch["vector"])
             found, distances = closest(trials, points, k + 1)
             trial = np.repeat(np.arange(len(trials)), found.shape[1])
-            cells = closest(points[found.ravel()], pivots, 1)[0][:, 0]
-            yield pa.record_batch([trial, distances.ravel(), turn[trial, cells]], names)
+            turn = turn_of_cell[trial, closest(points[found.ravel()], pivots, 1)[0][:, 0]]
+            yield pa.record_batch({"trial": trial, "distance": distances.ravel(), "turn": turn})
 
-    names = ["trial", "distance", "turn"]
     schema = "trial bigint, distance double, turn bigint"
     found = members.select("vector").mapInArrow(exact_neighbours, schema)
-    nearest = top_per_group(found, ["trial"], ["distance", "turn"], k + 1)
-    others = nearest.where(F.col("position") > 1)
+    others = top_per_group(found, ["trial"], ["distance", "turn"], k + 1).where("position > 1")
     return math.ceil(others.agg(F.percentile("turn", recall)).first()[0] or 0) + 1
 
 
-def _search_blocks(placed: DataFrame, k: int, block_size: int) -> DataFrame:
+def _search_cells(placed: DataFrame, k: int, block_size: int) -> DataFrame:
     """The `k + 1` closest members of each cell that each vector searches."""
-    members = placed.where("is_member").select("id", "vector", F.col("cells")[0].alias("cell"))
-    searchers = placed.where("NOT is_member").selectExpr("id", "vector", "explode(cells) AS cell")
-    visits = placed.select("is_member", F.posexplode("cells").alias("turn", "cell"))
+    cell = F.explode(F.expr("if(is_member, slice(cells, 1, 1), cells)")).alias("cell")
+    visits = placed.select("id", "vector", "is_member", cell)
     n_blocks = visits.groupBy("cell").agg(
-        (F.expr("count_if(is_member AND turn = 0)") / block_size + 1).cast("int").alias("n_member"),
-        (F.expr("count_if(NOT is_member)") / block_size + 1).cast("int").alias("n_searcher"),
+        F.expr(f"count_if(is_member) div {block_size} + 1 AS n_member"),
+        F.expr(f"count_if(NOT is_member) div {block_size} + 1 AS n_searcher"),
     )
 
-    def in_blocks(rows: DataFrame, own: str, other: str):
+    def in_blocks(rows: DataFrame, own: str, other: str) -> GroupedData:
         """A row goes to one block of its own side, once for every block of the other side."""
+        block, partners = f"pmod(xxhash64(id), n_{own})", f"explode(sequence(0L, n_{other} - 1))"
         sized = rows.join(F.broadcast(n_blocks), "cell")
-        block = F.pmod(F.hash("id"), F.col(f"n_{own}"))
-        partners = F.explode(F.sequence(F.lit(0), F.col(f"n_{other}") - 1))
-        blocked = sized.select("id", "vector", "cell", block, partners)
+        blocked = sized.selectExpr("id", "vector", "cell", block, partners)
         named = blocked.toDF("id", "vector", "cell", own, other)
         return named.groupBy("cell", "member", "searcher")
 
     def search(asking: pa.Table, offered: pa.Table) -> pa.Table:
-        if not (len(asking) and len(offered)):
-            return pa.table([np.zeros(0, int), np.zeros(0, int), np.zeros(0)], names)
-        found, distances = closest(to_matrix(asking["vector"]), to_matrix(offered["vector"]), k + 1)
-        ids = np.repeat(asking["id"].to_numpy(), found.shape[1])
-        return pa.table([ids, offered["id"].to_numpy()[found.ravel()], distances.ravel()], names)
+        ids, neighbours, distances = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
+        if len(asking) and len(offered):
+            points, others = to_matrix(asking["vector"]), to_matrix(offered["vector"])
+            found, distances = closest(points, others, k + 1)
+            ids = np.repeat(asking["id"].to_numpy(), found.shape[1])
+            neighbours = offered["id"].to_numpy()[found.ravel()]
+        return pa.table({"id": ids, "neighbour": neighbours, "distance": distances.ravel()})
+
+    searchers = in_blocks(visits.where("NOT is_member"), "searcher", "member")
+    members = in_blocks(visits.where("is_member"), "member", "searcher")
+    return searchers.cogroup(members).applyInArrow(search, _FOUND)
+
 
-    names = ["id", "neighbour", "distance"]
-    asking = in_blocks(searchers, "searcher", "member")
-    blocks = asking.cogroup(in_blocks(members, "member", "searcher"))
-    return blocks.applyInArrow(search, "id bigint, neighbour bigint, distance double")
+def _distances_to(vectors: DataFrame, spares: pa.Table) -> DataFrame:
+    """Every vector with each of a few spare ones, which fill its list if its cells cannot."""
+    others, ids = to_matrix(spares["vector"]), spares["id"].to_numpy()
+
+    def measure(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        nearest, distances = closest(points, others, len(others))
+        return ids[nearest], distances
+
+    measured = with_computed(vectors, "neighbour array<bigint>, distance array<double>", measure)
+    return measured.select("id", F.inline(F.arrays_zip("neighbour", "distance")))
 
 
 def approximate_neighbours(
@@ -83,38 +101,27 @@ def approximate_neighbours(
 ) -> DataFrame:
     """For each `id` with a `vector`: `k` others as `neighbour`, true `distance` and `position`.
 
-    About `recall` of them are among its true `k` nearest.
+    About `recall` of them are among its true `k` nearest. `vectors` is read several times.
     """
-    vectors = materialize(vectors.select("id", "vector"), "vectors")
     # Of many equal vectors, k + 1 are all that anyone needs to find.
     members = materialize(top_per_group(vectors, ["vector"], ["id"], k + 1), "members")
-    if not (n_members := members.count()):
-        return vectors.selectExpr("id", "id AS neighbour", "0D AS distance", "1 AS position")
-
-    def sample(rows: DataFrame, n: int, seed: int) -> pa.Table:
-        return rows.orderBy(F.xxhash64(F.lit(seed), "id")).limit(n).toArrow()
+    distinct = members.where("position = 1")
+    if not (n_distinct := distinct.count()):
+        return empty_frame(vectors.sparkSession, f"{_FOUND}, position int")
 
-    n_pivots = min(math.isqrt(n_members), _MOST_PIVOTS)
-    pivots = to_matrix(sample(members.where(F.col("position") == 1), n_pivots, seed=1)["vector"])
-    trials = sample(vectors, max(_N_TRIALS, k + 1), seed=2)
+    n_pivots = min(math.isqrt(n_distinct), _MOST_PIVOTS)
+    pivots = to_matrix(_sample(distinct, n_distinct, n_pivots, seed=1)["vector"])
+    trials = _sample(members, n_distinct, max(_N_TRIALS, k + 1), seed=2)
     n_cells = _cells_to_search(members, pivots, to_matrix(trials["vector"]), k, recall)
 
     roles = members.selectExpr("id", "vector", "true AS is_member")
     roles = roles.union(vectors.selectExpr("id", "vector", "false AS is_member"))
     placed = with_computed(roles, "cells array<bigint>", lambda m: closest(m, pivots, n_cells)[:1])
-    candidates = _search_blocks(materialize(placed, "cells"), k, block_size)
-
-    # Should a vector's cells be nearly empty, any k + 1 vectors serve to fill its list.
-    spares, spare_ids = to_matrix(trials["vector"])[: k + 1], trials["id"].to_numpy()[: k + 1]
-
-    def to_spares(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        nearest, distances = closest(points, spares, k + 1)
-        return spare_ids[nearest], distances
+    candidates = _search_cells(materialize(placed, "cells"), k, block_size)
+    others = candidates.union(_distances_to(vectors, trials[: k + 1])).where("id <> neighbour")
 
-    filled = with_computed(vectors, "neighbour array<bigint>, distance array<double>", to_spares)
-    filled = filled.select("id", F.inline(F.arrays_zip("neighbour", "distance")))
-    candidates = candidates.union(filled)
-    others = candidates.where(F.col("id") != F.col("neighbour"))
-    short_list = top_per_group(others, ["id"], ["distance", "neighbour"], 2 * k)
+    # A spare may also have been found in its cell, so twice k rows hold k different ones.
+    closest_first = ["distance", "neighbour"]
+    short_list = top_per_group(others, ["id"], closest_first, 2 * k)
     once = short_list.groupBy("id", "neighbour").agg(F.min("distance").alias("distance"))
-    return top_per_group(once, ["id"], ["distance", "neighbour"], k)
+    return top_per_group(once, ["id"], closest_first, k)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wanderlake.operators import records as long
-from wanderlake.operators.ranking import sliced
+from wanderlake.operators.ranking import groups_at_cuts, sliced
 from wanderlake.sources.schemas import ENTRY_LISTS
 from wanderlake.sources.scratch import materialize
 
@@ -12,13 +12,11 @@ _KEY = ["city_key", "tab", "name_key"]
 _CHUNK = ["slice", *_KEY]
 
 
-def _runs(records: DataFrame) -> DataFrame:
+def _runs(slices: DataFrame) -> DataFrame:
     """The runs of equal readings of each attribute, numbered within one slice of the records."""
-    distinct = long.keyed(records.dropDuplicates(["record_id"]), *ENTRY_LISTS.values())
     # Records are shuffled whole; all that follows stays within a slice and a city.
-    slices = sliced(distinct, ["city_key", "seen"]).repartition("slice", "city_key")
     readings = (
-        long.entries(slices, "slice")
+        long.entries(slices.repartition("slice", "city_key"), "slice")
         .groupBy(*_CHUNK, "seen")
         .agg(F.max_by(F.struct("value", "description"), "position").alias("reading"))
     )
@@ -33,14 +31,8 @@ def _runs(records: DataFrame) -> DataFrame:
     )
 
 
-def attribute_versions(records: DataFrame) -> DataFrame:
-    """Every `version` of each city's entries, with `valid_from`, `valid_to` and `n_seen`.
-
-    A window per attribute would put all records of a much-fetched city into a handful of tasks.
-    So runs are found within even slices of the records, and then stitched together by looking at
-    just the first and the last run of each slice.
-    """
-    runs = materialize(_runs(records), "attribute-runs")
+def _stitched(runs: DataFrame) -> DataFrame:
+    """Versions from the runs in several slices, looking at only each slice's first and last run."""
     is_first, is_last = F.col("run") == 1, F.col("valid_to").isNull()
 
     in_order = Window.partitionBy(_KEY).orderBy("slice", "run")
@@ -62,3 +54,19 @@ def attribute_versions(records: DataFrame) -> DataFrame:
     offsets = ends.where(is_last & (F.col("run") > 2)).select(*_CHUNK, "offset")
     inner = runs.where(~is_first & ~is_last).join(offsets, _CHUNK).withColumn("version", version)
     return stitched.union(inner.select(stitched.columns))
+
+
+def attribute_versions(records: DataFrame) -> DataFrame:
+    """Every `version` of each city's entries, with `valid_from`, `valid_to` and `n_seen`.
+
+    A window per attribute would put all records of a much-fetched city into a handful of tasks.
+    So runs are found within even slices of the records, and stitched together for the few cities
+    that a cut passes through.
+    """
+    distinct = long.keyed(records.dropDuplicates(["record_id"]), *ENTRY_LISTS.values())
+    slices = sliced(distinct, ["city_key", "seen"])
+    at_cuts = groups_at_cuts(slices, ["city_key"])
+    cut, whole = (_runs(slices.join(at_cuts, "city_key", how)) for how in ("semi", "anti"))
+    versions = _stitched(materialize(cut, "attribute-runs"))
+    whole = whole.withColumn("version", F.col("run").cast("int"))
+    return versions.union(whole.select(versions.columns))

@@ -19,16 +19,6 @@ cloudpickle.register_pickle_by_value(tags)
 _PAGES_PER_STEP = 1_000
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Deal out a scan that has too few splits to occupy the cluster.
-
-    Parsing costs far more than reading, so a few well-compressed files are worth a shuffle. A
-    large table has enough splits and is left where it is.
-    """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
-
-
 def select_html(pages: DataFrame, keep: Sequence[str], pick: markup.Pick) -> DataFrame:
     """The `keep` columns of each row, and as `picked` what `pick` finds in its `html`.
 

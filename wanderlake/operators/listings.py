@@ -7,6 +7,8 @@ from wanderlake.functions.markup import attribute, each
 from wanderlake.functions.text import trim
 from wanderlake.operators.html import select_html
 from wanderlake.operators.lists import numbered
+from wanderlake.session import spread
+from wanderlake.sources.scratch import materialize
 
 DEFAULT_BASE_URL = "https://cities.example"
 
@@ -15,6 +17,8 @@ TILES = each("li[data-type=city]", slug=attribute("", "data-slug"), href=attribu
 # A template that the site's script had not filled in yet, such as '{slug}'.
 _PLACEHOLDER = r"\{[\p{L}\p{N}_]+\}"
 
+_MOST_URLS_BROADCAST = 1_000_000
+
 
 def tiles(listings: DataFrame) -> DataFrame:
     """Every tile: `listing_id`, `fetched_at`, `position`, `slug`, `href` and `is_valid`.
@@ -46,3 +50,20 @@ def addresses(
         usable = usable.where(F.col("position") <= limit)
     url = F.concat(F.lit(base_url), trim("href"))
     return usable.select("listing_id", "fetched_at", "position", url.alias("url"))
+
+
+def listed_pages(pages: DataFrame, listed: DataFrame) -> DataFrame:
+    """The pages of a scan whose `url` is among the `listed`, spread out for parsing.
+
+    A plain semi-join would shuffle all HTML. So the urls alone are sorted into listed and
+    unlisted first. Usually one of the two sets is small, and is broadcast.
+    """
+    urls = pages.select("url").distinct()
+    flags = listed.select("url", F.lit(True).alias("is_listed")).distinct()
+    urls = materialize(urls.join(flags, "url", "left").fillna(False), "fetched-urls")
+    n_listed, n_unlisted = urls.selectExpr("count_if(is_listed)", "count_if(NOT is_listed)").first()
+    fewer_listed = n_listed < n_unlisted
+    fewer = urls.where(F.col("is_listed") == fewer_listed)
+    if min(n_listed, n_unlisted) <= _MOST_URLS_BROADCAST:
+        fewer = F.broadcast(fewer)
+    return spread(pages).join(fewer, "url", "left_semi" if fewer_listed else "left_anti")

@@ -5,7 +5,6 @@ from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 INSERTED, UPDATED, UNCHANGED = "inserted", "updated", "unchanged"
 
@@ -26,12 +25,13 @@ class Stamp:
 
     @property
     def time(self) -> str:
+        """The batch time as a SQL literal."""
         return f"TIMESTAMP_NTZ '{self.batch_time}'"
 
-    def new_id(self, keys: Sequence[str], is_new: str) -> str:
-        """Ids that cannot collide and depend only on the keys, so a retried task repeats them."""
-        lane = f"PARTITION BY lane ORDER BY {', '.join(keys)} ROWS UNBOUNDED PRECEDING"
-        return f"{self.last_id}L + (count_if({is_new}) OVER ({lane}) - 1) * {_LANES} + lane + 1"
+    def new_id(self, keys: Sequence[str]) -> str:
+        """SQL for ids that cannot collide and depend only on the keys, so retries repeat them."""
+        turn = f"row_number() OVER (PARTITION BY lane ORDER BY {', '.join(keys)}) - 1L"
+        return f"{self.last_id}L + ({turn}) * {_LANES} + lane + 1"
 
 
 def _lane(keys: Sequence[str]) -> str:
@@ -48,18 +48,16 @@ def upsert(
 ) -> DataFrame:
     """The whole merged table: the columns of `stored`, and the `action` taken on each row.
 
-    Both sides have one row per `keys`. A new key is inserted with a new `id`, and nulls in the
+    `incoming` has one row per `keys`. A new key is inserted with a new `id`, and nulls in the
     columns that `incoming` lacks. A stored key keeps its `id` and `created_on`.
 
     `updates` maps a clock column to the columns it guards; without it, stored rows never change.
     The guarded columns are replaced together, nulls included, if they differ and the incoming
     clock is set and not behind the stored one. `uncompared` columns alone make no difference.
     """
-    old = stored.selectExpr(_lane(keys), *keys, "struct(*) AS old", "NULL AS new")
-    new = incoming.selectExpr(_lane(keys), *keys, "NULL AS old", "struct(*) AS new")
-    # One shuffle by lane and one sort serve both pairing the sides and numbering the new rows.
-    sides = (F.expr(f"any_value({side}, true) AS {side}") for side in ("old", "new"))
-    paired = old.union(new).repartition("lane").groupBy("lane", *keys).agg(*sides)
+    old = stored.selectExpr(_lane(keys), *keys, "struct(*) AS old")
+    new = incoming.selectExpr(_lane(keys), *keys, "struct(*) AS new")
+    paired = old.join(new.selectExpr("*", f"{stamp.new_id(keys)} AS id"), ["lane", *keys], "full")
 
     values = {name: f"old.{name}" for name in stored.columns}
     values |= {name: f"if(old IS NULL, new.{name}, old.{name})" for name in incoming.columns}
@@ -72,7 +70,7 @@ def upsert(
         is_updated += f" OR old IS NOT NULL AND {changes}"
         values["updated_on"] = f"if({is_updated}, {stamp.time}, old.updated_on)"
     values |= {
-        "id": f"coalesce(old.id, {stamp.new_id(keys, 'old IS NULL')})",
+        "id": "coalesce(old.id, id)",
         "created_on": f"coalesce(old.created_on, {stamp.time})",
         "action": f"if(old IS NULL, '{INSERTED}', if({is_updated}, '{UPDATED}', '{UNCHANGED}'))",
     }
@@ -82,7 +80,7 @@ def upsert(
 def new_rows(rows: DataFrame, keys: Sequence[str], stamp: Stamp) -> DataFrame:
     """`rows`, which are unique by `keys`, with an `id`, `created_on` and `action` to append."""
     return rows.selectExpr("*", _lane(keys)).selectExpr(
-        f"{stamp.new_id(keys, 'true')} AS id",
+        f"{stamp.new_id(keys)} AS id",
         "* EXCEPT (lane)",
         f"{stamp.time} AS created_on",
         f"'{INSERTED}' AS action",

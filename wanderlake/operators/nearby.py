@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from wanderlake.functions.geo import cartesian_km, great_circle_km
 from wanderlake.operators.ranking import top_per_group
+from wanderlake.session import spread
 from wanderlake.sources.scratch import materialize
 
 # Distances compare rounded to this many decimals; the slack keeps such ties within reach.
@@ -62,7 +63,7 @@ def nearest_neighbours(places: DataFrame, k: int, within_km: float) -> DataFrame
 
     side, reach = F.pow(F.lit(2.0), "level"), F.col("reach")
     cube = ["level", *(f"cube_{axis}" for axis in _AXES)]
-    probes = points
+    probes = spread(points)
     for axis in _AXES:
         span = (F.floor((F.col(axis) + offset) / side) for offset in (-reach, reach))
         probes = probes.withColumn(f"cube_{axis}", F.explode(F.sequence(*span)))
@@ -72,13 +73,14 @@ def nearest_neighbours(places: DataFrame, k: int, within_km: float) -> DataFrame
         top_per_group(points, list(_AXES), ["id"], k + 1)
         .withColumn("level", F.explode(F.lit(levels).cast("array<int>")))
         .withColumns({f"cube_{axis}": F.floor(F.col(axis) / side) for axis in _AXES})
-        .select(*cube, F.col("id").alias("neighbour"), F.col("place").alias("other_place"))
+        .select(*cube, F.struct("id", "place", *_AXES).alias("other"))
     )
-    distance = great_circle_km(F.col("place"), F.col("other_place"))
+    squared_chord = " + ".join(f"pow({axis} - other.{axis}, 2)" for axis in _AXES)
+    distance = great_circle_km(F.col("place"), F.col("other.place"))
     compared = F.round("distance_km", _DECIMALS)
     pairs = (
         probes.join(candidates, cube)
-        .where(F.col("id") != F.col("neighbour"))
-        .select("id", "neighbour", distance.alias("distance_km"))
+        .where(f"id <> other.id AND {squared_chord} <= reach * reach")
+        .select("id", F.col("other.id").alias("neighbour"), distance.alias("distance_km"))
     )
     return top_per_group(pairs, ["id"], [compared, "neighbour"], k).where(compared <= within_km)

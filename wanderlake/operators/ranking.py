@@ -60,6 +60,11 @@ def sliced(frame: DataFrame, order: Order) -> DataFrame:
     return materialize(ordered.withColumns(place), "slices")
 
 
+def groups_at_cuts(slices: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The only groups that can span slices: those that open one. One row per slice, broadcast."""
+    return F.broadcast(slices.where("slice > 0 AND slice_row = 0").select(*keys))
+
+
 def with_position(frame: DataFrame, order: Order) -> tuple[DataFrame, int]:
     """The rows with their `position` in a total order, and their number."""
     rows = sliced(frame, order)
@@ -94,7 +99,8 @@ def with_preceding(
         local = aggregate(column).over(earlier_rows)
         results[name] = _COMBINE[aggregate](F.col(f"{name}_carried"), local)
     carry = (
-        rows.groupBy(*chunk)
+        rows.join(groups_at_cuts(rows, keys), list(keys), "left_semi")
+        .groupBy(*chunk)
         .agg(*totals)
         .withColumns({**carried, "n_earlier": F.count("*").over(earlier_slices)})
         .where(F.col("n_earlier") > 0)

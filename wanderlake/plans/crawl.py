@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from wanderlake.functions.text import tab_key
 from wanderlake.functions.values import timestamp
 from wanderlake.operators import tabs
-from wanderlake.operators.html import select_html, spread
+from wanderlake.operators.html import select_html
 from wanderlake.operators.listings import DEFAULT_BASE_URL, TILES, addresses
 from wanderlake.operators.lookups import Lookups
 from wanderlake.operators.pages import good_pages, page_counts, parse_pages, rejects, to_records
-from wanderlake.session import run_together
+from wanderlake.session import run_together, spread
 from wanderlake.sources.archive import add_to_archive, read_archive
 from wanderlake.sources.landed import read_landed, succeeded
 from wanderlake.sources.saved_pages import read_saved_listings, save_listings

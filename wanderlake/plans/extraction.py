@@ -10,10 +10,11 @@ from wanderlake.functions.markup import attribute, stripped_text
 from wanderlake.functions.text import tab_key
 from wanderlake.functions.values import as_date
 from wanderlake.operators import tabs
-from wanderlake.operators.html import extract_section, spread
+from wanderlake.operators.html import extract_section
 from wanderlake.operators.listings import tiles
 from wanderlake.operators.lists import numbered, tagged
 from wanderlake.operators.pages import good_pages, parse_pages
+from wanderlake.session import spread
 from wanderlake.sources.landed import read_landed
 from wanderlake.sources.schemas import COSTS, ENTRY_LISTS, GUIDE, LINK_LISTS, REMARK_LISTS
 

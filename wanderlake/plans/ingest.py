@@ -15,14 +15,14 @@ from wanderlake.functions.text import fold
 from wanderlake.functions.values import timestamp
 from wanderlake.operators import report
 from wanderlake.operators.dimensions import ids_by_name
-from wanderlake.operators.html import spread
-from wanderlake.operators.listings import DEFAULT_BASE_URL, addresses
+from wanderlake.operators.listings import DEFAULT_BASE_URL, addresses, listed_pages
 from wanderlake.operators.lookups import Lookups
 from wanderlake.operators.merge import INSERTED, UPDATED
 from wanderlake.plans.load import Load, load_pages, load_records
+from wanderlake.session import spread
 from wanderlake.sources.landed import landed_path, read_landed, read_landed_at
 from wanderlake.sources.schemas import STORE
-from wanderlake.sources.scratch import materialize, new_folder
+from wanderlake.sources.scratch import new_folder
 from wanderlake.sources.store import Store, create_store
 
 # Defaults that suit a crawl of June 2024: when its loads ran, and where its first week ends.
@@ -123,15 +123,11 @@ def scrape(
     base_url: str = DEFAULT_BASE_URL,
 ) -> Store:
     """Load the fetched pages that a listing's valid tiles lead to, and return the store."""
+    if batch_id in store.batches:
+        return store
     listings = spread(read_landed_at(store.spark, listings_path, "listing_pages"))
     pages = read_landed_at(store.spark, pages_path, "city_pages")
-
-    # A crawl mostly fetches what was listed. So find the few other urls first, from narrow
-    # columns: as long as they are few, Spark broadcasts them and no HTML is shuffled.
-    listed = addresses(listings, base_url, tile_limit).select("url", F.lit(True).alias("listed"))
-    urls = listed.union(pages.select("url", F.lit(False))).groupBy("url")
-    unlisted = urls.agg(F.max("listed").alias("listed")).where(~F.col("listed")).select("url")
-    wanted = spread(pages).join(materialize(unlisted, "unlisted-urls"), "url", "left_anti")
+    wanted = listed_pages(pages, addresses(listings, base_url, tile_limit))
     return load_pages(store, wanted, lookups, batch_id, batch_time)
 
 

@@ -96,11 +96,10 @@ def common_pros_cons(spark: SparkSession, store_dir: str, k: int = 10) -> DataFr
     side = ["continent", "type"]
     remarks = store.read("pros_and_cons").where(F.col("type").isin(PRO, CON))
     placed = remarks.join(views.placed_cities(store), "id_city")
-    # The store holds a phrase once per city and side, so its rows are its cities.
     phrases = (
         placed.withColumn("description_key", fold("description"))
         .groupBy(*side, "description_key")
-        .agg(F.count("*").alias("n_cities"))
+        .agg(F.count_distinct("id_city").alias("n_cities"))
     )
     totals = placed.groupBy(side).agg(F.count_distinct("id_city").alias("n_remarked"))
     share = (F.col("n_cities") / F.col("n_remarked")).alias("share")

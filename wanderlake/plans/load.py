@@ -2,6 +2,7 @@
 
 import logging
 from concurrent.futures import Future
+from contextlib import closing
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -12,9 +13,8 @@ from wanderlake.operators.lookups import Lookups
 from wanderlake.operators.merge import IDS_PER_BATCH, UNCHANGED, Stamp
 from wanderlake.operators.pages import page_counts, parse_pages, rejects, to_records
 from wanderlake.session import run_together
-from wanderlake.sources.files import Files
-from wanderlake.sources.schemas import CLOCKS, STORE
-from wanderlake.sources.scratch import new_folder
+from wanderlake.sources.schemas import CLOCKS, LOAD_LOGS, STORE
+from wanderlake.sources.scratch import ScratchFolder
 from wanderlake.sources.store import Store
 from wanderlake.sources.versions import Batch
 
@@ -126,8 +126,10 @@ class Load:
 class _PageLoad(Load):
     """A load of parsed pages, which also keeps their rejects and counts."""
 
-    def __init__(self, store: Store, parsed: DataFrame, *batch):
-        super().__init__(store, to_records(parsed), *batch)
+    def __init__(
+        self, store: Store, parsed: DataFrame, batch_id: str, batch_time: datetime, lookups: Lookups
+    ):
+        super().__init__(store, to_records(parsed), batch_id, batch_time, lookups)
         self._page_logs = {"rejected_pages": rejects(parsed), "page_counts": page_counts(parsed)}
 
     def _rows(self, table: str) -> DataFrame:
@@ -160,16 +162,13 @@ def load_pages(
     """
     if batch_id in store.batches:
         return store
-    spark, parsed = store.spark, parse_pages(pages)
-    staging = new_folder(spark, "parsed-pages")
-    try:
-        parsed.write.parquet(staging)
-        staged = spark.read.schema(parsed.schema).parquet(staging)
+    parsed = parse_pages(pages).drop("labels")
+    with closing(ScratchFolder(store.spark, "parsed-pages")) as staging:
+        parsed.write.parquet(staging.path)
+        staged = store.spark.read.schema(parsed.schema).parquet(staging.path)
         load = _PageLoad(store, staged, batch_id, batch_time, lookups)
-        load.write(*store.schemas)
-        published = load.publish()
-    finally:
-        Files(spark).remove_own(staging)
+        load.write(*STORE, *LOAD_LOGS)
+    published = load.publish()
     if logger.isEnabledFor(logging.INFO):
         logger.info("loaded pages: %s", load.batch.written("page_counts").first().asDict())
     return published

@@ -20,6 +20,10 @@ def _best_ranked(cities: DataFrame, n: int) -> DataFrame:
     return _nodes(cities.dropna(subset="city_rank").orderBy("city_rank", "id_city").limit(n))
 
 
+def _next_links(store: Store) -> DataFrame:
+    return materialize(views.links(store, NEXT).drop("id").distinct(), "next-links")
+
+
 def nearest_cities(
     spark: SparkSession, store_dir: str, k: int = 5, within_km: float = 100.0
 ) -> DataFrame:
@@ -30,7 +34,7 @@ def nearest_cities(
     listed = near.selectExpr("id_city AS id", "id_related_city AS neighbour", "true AS listed")
     return (
         nearest_neighbours(places, k, within_km)
-        .join(listed, ["id", "neighbour"], "left")
+        .join(listed.distinct(), ["id", "neighbour"], "left")
         .selectExpr(
             "id AS id_city",
             "position",
@@ -43,8 +47,7 @@ def nearest_cities(
 
 def two_hop_destinations(spark: SparkSession, store_dir: str, k: int = 5) -> DataFrame:
     """Where to go after next: the cities with most two-link Next routes, but no direct link."""
-    edges = materialize(views.links(Store.open(spark, store_dir), NEXT).drop("id"), "next-links")
-    return best_two_hops(edges, k).selectExpr(
+    return best_two_hops(_next_links(Store.open(spark, store_dir)), k).selectExpr(
         "source AS id_city", "position", "target AS id_destination", "n_routes"
     )
 
@@ -62,7 +65,7 @@ def destination_pagerank(
 ) -> DataFrame:
     """How strongly Next links lead to each city, and how many lead there directly."""
     store = Store.open(spark, store_dir)
-    edges = materialize(views.links(store, NEXT).drop("id"), "next-links")
+    edges = _next_links(store)
     incoming = edges.groupBy(F.col("target").alias("node")).agg(F.count("*").alias("n_incoming"))
     ranks = graph.pagerank(_nodes(views.cities(store)), edges, n_steps, damping)
     ranked = ranks.join(incoming, "node", "left").fillna(0, "n_incoming")

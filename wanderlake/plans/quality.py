@@ -153,7 +153,8 @@ def _lookup_mentions(responses: DataFrame, countries: DataFrame) -> DataFrame:
         .groupBy("iso2")
         .agg(F.min(F.struct("preference", "name"))["name"].alias("country"))
     )
-    return cities.join(F.broadcast(names.where(F.length("iso2") == 2)), "iso2", "left")
+    # There are only 676 codes of two capital letters.
+    return cities.join(F.broadcast(names.where("iso2 RLIKE '^[A-Z]{2}$'")), "iso2", "left")
 
 
 def resolve_city_identities(spark: SparkSession, data_dir: str) -> DataFrame:

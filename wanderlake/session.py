@@ -1,11 +1,11 @@
-"""The Spark session, and running independent actions side by side on it."""
+"""The Spark session, and two ways to keep its cores busy."""
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -26,6 +26,16 @@ def local_session(cores: int | str = "*", settings: dict[str, str] | None = None
     return builder.config(map=defaults | (settings or {})).getOrCreate()
 
 
+def spread(scan: DataFrame) -> DataFrame:
+    """Deal out a scan that has too few splits to occupy the cluster.
+
+    Before work that costs far more than reading, such as parsing, a few well-compressed files are
+    worth a shuffle. A large table has enough splits and is left where it is.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+
+
 def run_together(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

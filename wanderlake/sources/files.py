@@ -12,37 +12,38 @@ class Files:
         self._path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
         self._configuration = spark.sparkContext._jsc.hadoopConfiguration()
 
-    def _locate(self, path: str):
+    def locate(self, path: str) -> tuple:
+        """The Hadoop file system and path objects for a path."""
         location = self._path(str(path))
         return location.getFileSystem(self._configuration), location
 
     def qualified(self, path: str) -> str:
         """The path as an absolute address with its scheme."""
-        system, location = self._locate(path)
+        system, location = self.locate(path)
         return system.makeQualified(location).toString()
 
     def make_folder(self, path: str) -> str:
         """Create a folder if it is missing, and return its URI."""
-        system, location = self._locate(path)
+        system, location = self.locate(path)
         system.mkdirs(location)
         return system.makeQualified(location).toUri().toASCIIString()
 
     def exists(self, path: str) -> bool:
-        system, location = self._locate(path)
+        system, location = self.locate(path)
         return system.exists(location)
 
     def is_file(self, path: str) -> bool:
-        system, location = self._locate(path)
+        system, location = self.locate(path)
         return system.isFile(location)
 
     def names(self, folder: str, pattern: str = "*") -> list[str]:
         """The sorted names in `folder` that match a glob; none if the folder is missing."""
-        system, location = self._locate(f"{folder}/{pattern}")
+        system, location = self.locate(f"{folder}/{pattern}")
         found = system.globStatus(location) or []
         return sorted(found[index].getPath().getName() for index in range(len(found)))
 
     def read_text(self, path: str) -> str:
-        system, location = self._locate(path)
+        system, location = self.locate(path)
         stream = system.open(location)
         try:
             return bytes(stream.readAllBytes()).decode()
@@ -53,7 +54,7 @@ class Files:
         """Make a new file appear whole or not at all. Raises `FileExistsError` if it is there."""
         folder, _, name = path.rpartition("/")
         draft = f"{folder}/_{name}.{uuid4().hex}"
-        system, location = self._locate(draft)
+        system, location = self.locate(draft)
         stream = system.create(location, False)
         try:
             stream.write(text.encode())
@@ -63,14 +64,9 @@ class Files:
 
     def move(self, source: str, target: str) -> None:
         """Rename a file or folder. Raises `FileExistsError` rather than replace the target."""
-        system, location = self._locate(target)
+        system, location = self.locate(target)
         if system.exists(location):
             raise FileExistsError(target)
         system.mkdirs(location.getParent())
         if not system.rename(self._path(source), location):
             raise OSError(f"could not rename {source} to {target}")
-
-    def remove_own(self, folder: str) -> None:
-        """Delete a scratch folder that the caller itself made in this run."""
-        system, location = self._locate(folder)
-        system.delete(location, True)

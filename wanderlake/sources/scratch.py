@@ -3,7 +3,7 @@
 import re
 import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,14 +44,22 @@ def materialize(frame: DataFrame, label: str) -> DataFrame:
     return write_and_read(frame, new_folder(frame.sparkSession, label))
 
 
+class ScratchFolder:
+    """A new folder in the shared folder. These are the only folders that this package deletes."""
+
+    def __init__(self, spark: SparkSession, label: str):
+        self.path = new_folder(spark, label)
+        self._system, self._location = Files(spark).locate(self.path)
+
+    def close(self) -> None:
+        self._system.delete(self._location, True)
+
+
 @contextmanager
 def scratch_table(frame: DataFrame, label: str) -> Iterator[DataFrame]:
     """`materialize` for the length of a `with` block, after which the files are deleted."""
-    folder = new_folder(frame.sparkSession, label)
-    try:
-        yield write_and_read(frame, folder)
-    finally:
-        Files(frame.sparkSession).remove_own(folder)
+    with closing(ScratchFolder(frame.sparkSession, label)) as folder:
+        yield write_and_read(frame, folder.path)
 
 
 def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
@@ -68,8 +76,8 @@ class LoopState:
 
     def save(self, frame: DataFrame) -> DataFrame:
         """`materialize` the next state, and delete the one before."""
-        previous, self._folder = self._folder, new_folder(self._spark, self._label)
-        saved = write_and_read(frame, self._folder)
+        previous, self._folder = self._folder, ScratchFolder(self._spark, self._label)
+        saved = write_and_read(frame, self._folder.path)
         if previous:
-            Files(self._spark).remove_own(previous)
+            previous.close()
         return saved

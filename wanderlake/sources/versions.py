@@ -78,8 +78,8 @@ class Tables:
         shared = {table: list(map(files.qualified, self.paths(table))) for table in self.folders}
         return self.publish(root=str(root), version=1, folders=shared)
 
-    def compact(self) -> Self:
-        """Merge the folders that batches have appended to each table, whose rows stay the same.
+    def compact(self, most_folders: int = 2) -> Self:
+        """Merge the appended folders of each table that has more than `most_folders`.
 
         A table's first folder, which usually holds most of it, is left where it is.
         """
@@ -89,7 +89,7 @@ class Tables:
             self.spark.read.parquet(*self.paths(table)[1:]).write.parquet(f"{self.root}/{folder}")
             return [self.folders[table][0], folder]
 
-        scattered = [table for table, folders in self.folders.items() if len(folders) > 2]
+        scattered = [table for table in self.folders if len(self.folders[table]) > most_folders]
         compacted = dict(zip(scattered, run_together(self.spark, merged, scattered)))
         return self.publish(folders={**self.folders, **compacted}) if compacted else self
 

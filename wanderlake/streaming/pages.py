@@ -4,12 +4,12 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wanderlake.operators.html import spread
 from wanderlake.operators.lookups import Lookups
 from wanderlake.plans.ingest import city_summary, working_copy
 from wanderlake.plans.load import load_pages
+from wanderlake.session import spread
 from wanderlake.sources.store import Store
-from wanderlake.streaming.runner import catch_up, landed_stream, replay
+from wanderlake.streaming.runner import MOST_FOLDERS, catch_up, landed_stream, replay
 
 
 def ingest_landed_pages(
@@ -23,7 +23,8 @@ def ingest_landed_pages(
 
     def load(pages: DataFrame, batch_id: str) -> None:
         now = datetime.now(UTC).replace(tzinfo=None)
-        load_pages(Store.open(spark, store_dir), spread(pages), lookups, batch_id, now)
+        store = load_pages(Store.open(spark, store_dir), spread(pages), lookups, batch_id, now)
+        store.compact(MOST_FOLDERS)
 
     catch_up(landed_stream(spark, pages_dir, "city_pages"), store_dir, load)
 

@@ -1,6 +1,7 @@
 """Reading landing folders as streams, and applying each micro-batch exactly once."""
 
 from collections.abc import Callable, Mapping, Sequence
+from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,12 +10,15 @@ from wanderlake.session import run_together
 from wanderlake.sources.files import Files
 from wanderlake.sources.landed import read_landed
 from wanderlake.sources.schemas import LANDED
-from wanderlake.sources.scratch import new_folder
+from wanderlake.sources.scratch import ScratchFolder
 from wanderlake.sources.versions import Batch, Tables
 
 # A backlog is worked off in micro-batches of about this much input.
 BYTES_PER_BATCH = 200 * 1024**3
 
+# Every micro-batch appends a folder to some tables. Beyond this many, they are compacted.
+MOST_FOLDERS = 100
+
 
 def landed_stream(spark: SparkSession, landing_dir: str, table: str) -> DataFrame:
     """The Parquet files that appear anywhere under a folder, with the schema of `table`."""
@@ -59,7 +63,7 @@ def keep_up_to_date(
         if batch_id not in tables.batches:
             batch = Batch(tables, batch_id)
             update(batch, rows)
-            batch.publish()
+            batch.publish().compact(MOST_FOLDERS)
 
     catch_up(stream, output_dir, apply)
 
@@ -76,7 +80,8 @@ def replay(
     Rows are dealt to deliveries by a hash of their id, so they arrive in no order of time. After
     each delivery `job` is started anew with the landing folder of each table.
     """
-    files, root = Files(spark), new_folder(spark, "replay")
+    files, scratch = Files(spark), ScratchFolder(spark, "replay")
+    root = scratch.path
 
     def deal(table: str) -> str:
         rows = read_landed(spark, data_dir, table)
@@ -86,10 +91,10 @@ def replay(
         files.make_folder(f"{root}/landed/{table}")
         return f"{root}/landed/{table}"
 
-    landing_dirs = run_together(spark, deal, tables)
-    for number in range(n_deliveries):
-        for table, landing_dir in zip(tables, landing_dirs):
-            if files.exists(waiting := f"{root}/waiting/{table}/delivery={number}"):
-                files.move(waiting, f"{landing_dir}/{number}")
-        job(*landing_dirs)
-    files.remove_own(root)
+    with closing(scratch):
+        landing_dirs = run_together(spark, deal, tables)
+        for number in range(n_deliveries):
+            for table, landing_dir in zip(tables, landing_dirs):
+                if files.exists(waiting := f"{root}/waiting/{table}/delivery={number}"):
+                    files.move(waiting, f"{landing_dir}/{number}")
+            job(*landing_dirs)
