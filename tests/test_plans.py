@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import final_plan, sample_folder, settings
-from wanderlake.operators import records, tabs
+from wanderlake.operators import reshape, tabs
 from wanderlake.operators.lookups import Lookups
 from wanderlake.operators.pages import parse_pages
 from wanderlake.operators.ranking import top_per_group
@@ -42,7 +42,7 @@ def test_review_marks_do_not_read_review_texts(spark, sample):
 
 
 def test_the_attribute_dictionary_reads_only_names(spark, sample):
-    plan = final_plan(records.attribute_names(read_landed(spark, sample, "city_records")))
+    plan = final_plan(reshape.attribute_names(read_landed(spark, sample, "city_records")))
     assert not re.search("description|months|reviews", columns_read(plan))
 
 

@@ -44,7 +44,8 @@ def plain_spaces(text: Column | str) -> Column:
 
 def drop_icon(label: Column | str) -> Column:
     """What follows the first space of a label such as '⭐ Overall Score'; all of it without one."""
-    return F.element_at(F.split(plain_spaces(label), " ", 2), -1)
+    spaced = plain_spaces(label)
+    return F.substr(spaced, F.instr(spaced, " ") + 1)
 
 
 def tab_key(label: Column | str) -> Column:

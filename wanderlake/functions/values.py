@@ -5,21 +5,19 @@ from datetime import datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from wanderlake.functions.text import trim
+# With more digits than this before its decimals, a number could round to infinity.
+_WHOLE_PART = r"\d{1,308}"
 
 
 def _captured(text: Column | str, pattern: str, data_type: str) -> Column:
-    return F.regexp_extract(text, pattern, 1).try_cast(data_type)
-
-
-def _finite(number: Column) -> Column:
-    return F.when(F.abs(number) < float("inf"), number)
+    # No match gives null here. `regexp_extract` would give '', which is slow to fail a cast.
+    return F.get(F.regexp_extract_all(text, F.lit(pattern)), 0).try_cast(data_type)
 
 
 def as_number(text: Column | str, data_type: str) -> Column:
     """Digits with an optional sign, for 'double' also with decimals, if they fit `data_type`."""
     if data_type == "double":
-        return _finite(_captured(text, r"^([+-]?\d+(?:\.\d+)?)\z", data_type))
+        return _captured(text, rf"^([+-]?{_WHOLE_PART}(?:\.\d+)?)\z", data_type)
     return _captured(text, r"^([+-]?\d+)\z", data_type)
 
 
@@ -35,14 +33,14 @@ def rank_number(text: Column | str) -> Column:
 
 def bar_fraction(style: Column | str) -> Column:
     """How full a score bar is, from its inline style: 'width: 85.5%' gives 0.855."""
-    width = F.btrim(F.element_at(F.split(style, ":", 2), -1), F.lit("%"))
-    return _finite(_captured(trim(width), r"^([+-]?(?:\d+\.?\d*|\.\d+))\z", "double")) / 100
+    number = rf"[+-]?(?:{_WHOLE_PART}(?:\.\d*)?|\.\d+)"
+    return _captured(style, rf"^(?:[^:]*:)?%*[\s\h]*({number})[\s\h]*%*\z", "double") / 100
 
 
 def dollar_amount(text: Column | str) -> Column:
     """The amount right after the first dollar sign: '$1,200 / month' gives 1200."""
-    amount = F.regexp_extract(text, r"^[^$]*\$(\d[\d,]*(?:\.\d+)?)", 1)
-    return _finite(F.replace(amount, F.lit(","), F.lit("")).try_cast("double"))
+    amount = _captured(text, r"^[^$]*\$(\d[\d,]*(?:\.\d+)?)", "string")
+    return as_number(F.replace(amount, F.lit(","), F.lit("")), "double")
 
 
 def leading_integer(text: Column | str) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wanderlake.functions.text import fold
-from wanderlake.operators import records as long
+from wanderlake.operators import reshape
 from wanderlake.operators.lookups import GEODATA, Lookups
 from wanderlake.operators.merge import Stamp, upsert
 from wanderlake.operators.ranking import first_per_group, last_per_group
@@ -21,22 +21,29 @@ def ids_by_name(table: DataFrame, key: str, id_column: str) -> DataFrame:
     return table.select(fold("name").alias(key), F.col("id").alias(id_column))
 
 
+def _upsert_by_name(stored: DataFrame, incoming: DataFrame, stamp: Stamp, **rules) -> DataFrame:
+    """`upsert` by folded name, which `incoming` has as `key`."""
+    keyed = stored.withColumn("key", fold("name"))
+    return upsert(keyed, incoming, ["key"], stamp, **rules).drop("key")
+
+
 def _add_names(stored: DataFrame, mentions: DataFrame, stamp: Stamp) -> DataFrame:
     """Insert absent names, spelled as in the earliest record; of several spellings, the least."""
     incoming = first_per_group(mentions.withColumn("key", fold("name")), ["key"], ["seen", "name"])
-    keyed = stored.withColumn("key", fold("name"))
-    return upsert(keyed, incoming.drop("seen"), ["key"], stamp).drop("key")
+    return _upsert_by_name(stored, incoming.drop("seen"), stamp)
 
 
 def _latest_per_country_spelling(records: DataFrame, lookups: Lookups) -> DataFrame:
     """The lookup matches exact text, so each spelling of a country is enriched on its own."""
-    places = records.select("country", long.seen(), "continent")
+    places = records.select("country", reshape.seen(), "continent")
     return lookups.add_country_fields(last_per_group(places, ["country"], ["seen"]))
 
 
 def merge_continents(stored: DataFrame, records: DataFrame, stamp: Stamp) -> DataFrame:
     """Add unseen continents."""
-    return _add_names(stored, records.select(long.seen(), F.col("continent").alias("name")), stamp)
+    return _add_names(
+        stored, records.select(reshape.seen(), F.col("continent").alias("name")), stamp
+    )
 
 
 def merge_currencies(
@@ -81,14 +88,13 @@ def merge_countries(
         .select("key", "page.*", "item.*")
         .join(spelled, "continent_key")
     )
-    return upsert(
-        stored.withColumns({"key": fold("name"), "continent_key": fold("continent")}),
+    return _upsert_by_name(
+        stored.withColumn("continent_key", fold("continent")),
         incoming,
-        ["key"],
         stamp,
         updates={"seen": [*from_page, "continent"], "looked_up": COUNTRY_FACTS},
         uncompared=["continent", "currency_name"],
-    ).drop("key", "continent_key")
+    ).drop("continent_key")
 
 
 def merge_cities(
@@ -104,9 +110,9 @@ def merge_cities(
     Related cities are known by name alone, hence namesakes in different countries merge. With
     `with_stubs`, related names that have neither a row nor a record get a name-only row.
     """
-    related = long.related_names() if with_stubs else F.array()
+    related = reshape.related_names() if with_stubs else F.array()
     names = F.posexplode(F.concat(F.array("city"), related)).alias("index", "city")
-    mentions = records.select(long.seen(), "city_rank", "country", names)
+    mentions = records.select(reshape.seen(), "city_rank", "country", names)
     page = F.when(F.col("index") == 0, F.struct("seen", "city", "city_rank", "country"))
     cities = (
         mentions.withColumn("key", fold("city"))
@@ -126,24 +132,23 @@ def merge_cities(
         "key", "seen", F.col("city").alias("name"), "city_rank", "id_country", *geodata
     )
     updates = {"seen": ["name", "city_rank", "id_country", *GEODATA]}
-    keyed = stored.withColumn("key", fold("name"))
-    return upsert(keyed, incoming, ["key"], stamp, updates).drop("key")
+    return _upsert_by_name(stored, incoming, stamp, updates=updates)
 
 
 def register_cities(
     stored: DataFrame, records: DataFrame, stamp: Stamp, with_stubs: bool = True
 ) -> DataFrame:
     """Give every unseen city of a record, and related name if `with_stubs`, a name-only row."""
-    related = long.related_names() if with_stubs else F.array()
+    related = reshape.related_names() if with_stubs else F.array()
     names = F.explode(F.concat(F.array("city"), related)).alias("name")
-    return _add_names(stored, records.select(long.seen(), names), stamp)
+    return _add_names(stored, records.select(reshape.seen(), names), stamp)
 
 
 def pageless_names(records: DataFrame) -> DataFrame:
     """Related names that are no record's city: `key`, earliest `name`, `n_records` naming it."""
-    names = F.posexplode(F.concat(F.array("city"), long.related_names())).alias("index", "name")
+    names = F.posexplode(F.concat(F.array("city"), reshape.related_names())).alias("index", "name")
     per_record = (
-        records.select(long.seen(), names)
+        records.select(reshape.seen(), names)
         .withColumn("key", fold("name"))
         .groupBy("key", "seen")
         .agg(F.min("name").alias("name"), F.min("index").alias("index"))
@@ -162,20 +167,18 @@ def pageless_names(records: DataFrame) -> DataFrame:
 
 def add_stubs(stored: DataFrame, pageless: DataFrame, stamp: Stamp) -> DataFrame:
     """Give the `pageless_names` that are not stored a name-only row."""
-    keyed = stored.withColumn("key", fold("name"))
-    return upsert(keyed, pageless.select("key", "name"), ["key"], stamp).drop("key")
+    return _upsert_by_name(stored, pageless.select("key", "name"), stamp)
 
 
 def merge_tabs(stored: DataFrame, records: DataFrame, stamp: Stamp) -> DataFrame:
     """Add the unseen tabs in which records have a named entry or metric."""
-    tabs = long.attribute_names(records).select(F.col("tab").alias("name")).distinct()
-    stored, incoming = (side.withColumn("key", fold("name")) for side in (stored, tabs))
-    return upsert(stored, incoming, ["key"], stamp).drop("key")
+    tabs = reshape.attribute_names(records).select(F.col("tab").alias("name")).distinct()
+    return _upsert_by_name(stored, tabs.withColumn("key", fold("name")), stamp)
 
 
 def merge_tab_attributes(stored: DataFrame, records: DataFrame, stamp: Stamp) -> DataFrame:
     """Add unseen attributes, spelled as first seen. A name in two tabs is two attributes."""
-    names = long.attribute_names(records).withColumn("key", fold("name"))
-    incoming = long.earliest(names, ["tab", "key"], "name")
+    names = reshape.attribute_names(records).withColumn("key", fold("name"))
+    incoming = reshape.earliest(names, ["tab", "key"], "name")
     keyed = stored.withColumn("key", fold("name"))
     return upsert(keyed, incoming, ["tab", "key"], stamp).drop("key")

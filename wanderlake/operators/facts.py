@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wanderlake.functions.text import fold
-from wanderlake.operators import records as long
+from wanderlake.operators import reshape
 from wanderlake.operators.dimensions import ids_by_name
 from wanderlake.operators.merge import Stamp, absent_rows, new_rows, upsert
 from wanderlake.operators.ranking import first_per_group
@@ -39,8 +39,10 @@ def merge_city_attributes(
     stored: DataFrame, records: DataFrame, cities: DataFrame, attributes: DataFrame, stamp: Stamp
 ) -> DataFrame:
     """Upsert scores, facts and prices by city and attribute. The latest entry wins."""
-    entries = long.entries(long.keyed(records, *ENTRY_LISTS.values()))
-    incoming = long.latest(entries, ["city_key", "tab", "name_key"], "value", "description", "url")
+    entries = reshape.entries(reshape.keyed(records, *ENTRY_LISTS.values()))
+    incoming = reshape.latest(
+        entries, ["city_key", "tab", "name_key"], "value", "description", "url"
+    )
     return upsert(
         stored,
         _with_ids(incoming.withColumnRenamed("value", "attribute_value"), cities, attributes),
@@ -55,7 +57,9 @@ def merge_monthly_weather(
 ) -> DataFrame:
     """Upsert readings by city, metric and month. A month is a position, whatever it is called."""
     keys = ["city_key", "name_key", "month_number"]
-    readings = long.latest(long.weather_cells(records), keys, "cell.value", "cell.description")
+    readings = reshape.latest(
+        reshape.weather_cells(records), keys, "cell.value", "cell.description"
+    )
     incoming = readings.withColumn("tab", F.lit(WEATHER))
     return upsert(
         stored,
@@ -68,7 +72,7 @@ def merge_monthly_weather(
 
 def new_photos(stored: DataFrame, records: DataFrame, cities: DataFrame, stamp: Stamp) -> DataFrame:
     """The photos that their city does not have yet, spelled as first seen."""
-    shown = long.earliest(long.photos(records), ["city_key", "src_key"], "src")
+    shown = reshape.earliest(reshape.photos(records), ["city_key", "src_key"], "src")
     have = stored.select("id_city", fold("src").alias("src_key"))
     return absent_rows(have, _with_city_id(shown, cities), have.columns, stamp).drop("src_key")
 
@@ -78,7 +82,7 @@ def new_pros_and_cons(
 ) -> DataFrame:
     """The pros and cons that their city does not have on that side yet, spelled as first seen."""
     keys = ["city_key", "type", "description_key"]
-    shown = long.earliest(long.remarks(records), keys, "description")
+    shown = reshape.earliest(reshape.remarks(records), keys, "description")
     have = stored.select(
         "id_city", F.upper("type").alias("type"), fold("description").alias("description_key")
     )
@@ -90,7 +94,7 @@ def new_relationships(
     stored: DataFrame, records: DataFrame, cities: DataFrame, stamp: Stamp
 ) -> DataFrame:
     """The directed links that are not stored yet. No reverse link is implied."""
-    named = long.links(records).select("city_key", "related_key", "type").distinct()
+    named = reshape.links(records).select("city_key", "related_key", "type").distinct()
     targets = ids_by_name(cities, "related_key", "id_related_city")
     incoming = _with_city_id(named, cities).join(targets, "related_key").drop("related_key")
     return absent_rows(stored, incoming, ["id_city", "id_related_city", "type"], stamp)
@@ -114,7 +118,9 @@ def new_reviews(
     day's reviews are taken from the first record that shows that day, unless a later day was
     shown before. That needs one row per city and calendar day, however many records there are.
     """
-    days = first_per_group(long.reviews_by_day(records), ["city_key", "published_date"], ["seen"])
+    days = first_per_group(
+        reshape.reviews_by_day(records), ["city_key", "published_date"], ["seen"]
+    )
     from_that_day_on = Window.partitionBy("city_key").orderBy(F.desc("published_date"))
     marks = city_ids(cities).join(review_marks(stored), "id_city", "left")
     appended = (
@@ -129,6 +135,6 @@ def new_reviews(
 
 def undated_reviews(records: DataFrame) -> DataFrame:
     """The reviews that cannot be placed against a mark because their date is not valid."""
-    undated = long.reviews(records).where(F.col("published_date").isNull())
+    undated = reshape.reviews(records).where(F.col("published_date").isNull())
     columns = ["seen.record_id", "position", "city", "description", "published"]
     return undated.select(columns).distinct()

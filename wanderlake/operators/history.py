@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wanderlake.operators import records as long
+from wanderlake.operators import reshape
 from wanderlake.operators.ranking import groups_at_cuts, sliced
 from wanderlake.sources.schemas import ENTRY_LISTS
 from wanderlake.sources.scratch import materialize
@@ -16,7 +16,7 @@ def _runs(slices: DataFrame) -> DataFrame:
     """The runs of equal readings of each attribute, numbered within one slice of the records."""
     # Records are shuffled whole; all that follows stays within a slice and a city.
     readings = (
-        long.entries(slices.repartition("slice", "city_key"), "slice")
+        reshape.entries(slices.repartition("slice", "city_key"), "slice")
         .groupBy(*_CHUNK, "seen")
         .agg(F.max_by(F.struct("value", "description"), "position").alias("reading"))
     )
@@ -63,7 +63,7 @@ def attribute_versions(records: DataFrame) -> DataFrame:
     So runs are found within even slices of the records, and stitched together for the few cities
     that a cut passes through.
     """
-    distinct = long.keyed(records.dropDuplicates(["record_id"]), *ENTRY_LISTS.values())
+    distinct = reshape.keyed(records.dropDuplicates(["record_id"]), *ENTRY_LISTS.values())
     slices = sliced(distinct, ["city_key", "seen"])
     at_cuts = groups_at_cuts(slices, ["city_key"])
     cut, whole = (_runs(slices.join(at_cuts, "city_key", how)) for how in ("semi", "anti"))

@@ -142,22 +142,19 @@ def _weather_is_sound(rows: Column) -> Column:
 
 def _weather_metrics(rows: Column) -> Column:
     def metric(row: Column) -> Column:
-        name = _metric_name(row)
-        is_temperature, is_labelled = name.isin(*TEMPERATURE_METRICS), name.isin(*LABELLED_METRICS)
-
-        def month(cell: Column, index: Column) -> Column:
-            return F.struct(
-                F.get(F.get(rows, 0), index + 1)["text"].alias("month"),
-                F.when(is_temperature, cell["temperature"])
-                .when(is_labelled, cell["span"]["below"])
-                .otherwise(cell["span"]["text"])
-                .alias("value"),
-                F.when(is_temperature, cell["label"])
-                .when(is_labelled, cell["span"]["above"])
-                .alias("description"),
-            )
-
-        return F.struct(name.alias("name"), F.transform(_month_cells(row), month).alias("months"))
+        name, cells = _metric_name(row), _month_cells(row)
+        headings, spans = F.slice(F.get(rows, 0)["text"], 2, F.size(row) - 1), cells["span"]
+
+        def months(values: Column, labels: Column) -> Column:
+            named = headings.alias("month"), values.alias("value"), labels.alias("description")
+            return F.arrays_zip(*named)
+
+        decoded = (
+            F.when(name.isin(*TEMPERATURE_METRICS), months(cells["temperature"], cells["label"]))
+            .when(name.isin(*LABELLED_METRICS), months(spans["below"], spans["above"]))
+            .otherwise(months(spans["text"], F.array().cast("array<string>")))
+        )
+        return F.struct(name.alias("name"), decoded.alias("months"))
 
     return _last_per_name(F.transform(F.filter(rows, lambda _, index: index > 0), metric))
 

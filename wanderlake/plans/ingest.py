@@ -15,6 +15,7 @@ from wanderlake.functions.text import fold
 from wanderlake.functions.values import timestamp
 from wanderlake.operators import report
 from wanderlake.operators.dimensions import ids_by_name
+from wanderlake.operators.facts import undated_reviews
 from wanderlake.operators.listings import DEFAULT_BASE_URL, addresses, listed_pages
 from wanderlake.operators.lookups import Lookups
 from wanderlake.operators.merge import INSERTED, UPDATED
@@ -156,7 +157,7 @@ def load_city_records(
     records = read_landed(spark, data_dir, "city_records")
     lookups = Lookups.read(spark, data_dir)
     load = Load(before, records, new_batch_id(), batch_time, lookups)
-    load.write(*STORE, "rejected_reviews")
+    load.write(*STORE, rejected_reviews=undated_reviews(records))
     load.publish()
 
     action = F.col("action")

@@ -1,9 +1,11 @@
 """Loading one batch of city records, or of the pages they come from, into a store."""
 
 import logging
-from concurrent.futures import Future
 from contextlib import closing
+from dataclasses import dataclass, field
 from datetime import datetime
+from functools import partial
+from operator import call
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,80 +15,69 @@ from wanderlake.operators.lookups import Lookups
 from wanderlake.operators.merge import IDS_PER_BATCH, UNCHANGED, Stamp
 from wanderlake.operators.pages import page_counts, parse_pages, rejects, to_records
 from wanderlake.session import run_together
-from wanderlake.sources.schemas import CLOCKS, LOAD_LOGS, STORE
+from wanderlake.sources.schemas import CLOCKS, STORE
 from wanderlake.sources.scratch import ScratchFolder
 from wanderlake.sources.store import Store
 from wanderlake.sources.versions import Batch
 
 logger = logging.getLogger(__name__)
 
-# Each table's merge, and what it takes besides the stored table and the records.
-_MERGES = {
-    "continents": (dimensions.merge_continents, []),
-    "currencies": (dimensions.merge_currencies, ["lookups"]),
-    "countries": (dimensions.merge_countries, ["lookups", "continents"]),
-    "cities": (dimensions.merge_cities, ["lookups", "countries"]),
-    "tabs": (dimensions.merge_tabs, []),
-    "tab_attributes": (dimensions.merge_tab_attributes, []),
-    "city_attributes": (facts.merge_city_attributes, ["cities", "tab_attributes"]),
-    "monthly_weather": (facts.merge_monthly_weather, ["cities", "tab_attributes"]),
-    "photos": (facts.new_photos, ["cities"]),
-    "pros_and_cons": (facts.new_pros_and_cons, ["cities"]),
-    "city_relationships": (facts.new_relationships, ["cities"]),
-    "reviews": (facts.new_reviews, ["cities"]),
-}
+# The tables that others point to. Within a chain, each table needs the one before it.
+_PARENT_CHAINS = (
+    ("continents", "countries", "cities"),
+    ("currencies",),
+    ("tabs",),
+    ("tab_attributes",),
+)
 
 # Tables whose rows can change, and the tiny ones, are rewritten. All others are appended to.
 _REWRITTEN = {*CLOCKS, "continents", "tabs", "tab_attributes"}
 
 
+@dataclass
 class Load:
     """A batch of city records on its way into a store, which shows nothing of it until `publish`.
 
     Every table is written once and read back, so children see the very ids that their parents
     stored. After a failure, start a `Load` with the same batch id and input: it takes over the
     finished tables from storage and writes the rest.
+
+    Currencies, countries and cities need `lookups`; links can be written only `with_stubs`.
     """
 
-    def __init__(
-        self,
-        store: Store,
-        records: DataFrame,
-        batch_id: str,
-        batch_time: datetime,
-        lookups: Lookups | None = None,
-    ):
-        self.store, self.records, self.batch_time = store, records, batch_time
-        self.lookups = lookups or Lookups.empty(store.spark)
-        self.batch = Batch(store, batch_id)
-        self._stamps: dict[str, Stamp] = {}
-
-    def write(self, *tables: str) -> None:
-        """Merge the records into the given tables, each as soon as its parents are written.
-
-        A parent that is not among `tables` must already hold every name in the records.
+    store: Store
+    records: DataFrame
+    batch_id: str
+    batch_time: datetime
+    lookups: Lookups | None = None
+    with_stubs: bool = True
+    batch: Batch = field(init=False)
+    _stamps: dict[str, Stamp] = field(init=False, default_factory=dict)
+
+    def __post_init__(self) -> None:
+        self.batch = Batch(self.store, self.batch_id)
+
+    def write(self, *tables: str, **logs: DataFrame) -> None:
+        """Merge the records into the given tables, parents first, and append to the given logs.
+
+        If cities are not among the tables but their children are, unseen cities get a name-only
+        row to be pointed to. Any other parent must be among the tables or already be written.
         """
-        ended = {table: Future() for table in tables}
-
-        def write_after_parents(table: str) -> None:
-            try:
-                if table in _MERGES:
-                    self.stamp(table)
-                    for parent in ended.keys() & _MERGES[table][1]:
-                        ended[parent].result()
-                ended[table].set_result(self._write(table))
-            except BaseException as error:
-                ended[table].set_exception(error)
-                raise
-
-        run_together(self.store.spark, write_after_parents, ended)
-
-    def register_cities(self, with_stubs: bool) -> None:
-        """Instead of merging cities, only give unseen ones an id for other tables to point to."""
-        stored, stamp = self.stored("cities"), self.stamp("cities")
-        self.batch.replace(
-            "cities", lambda: dimensions.register_cities(stored, self.records, stamp, with_stubs)
-        )
+        spark = self.store.spark
+        chains = [[table for table in chain if table in tables] for chain in _PARENT_CHAINS]
+        children = [table for table in tables if not any(table in chain for chain in chains)]
+        steps = [partial(self._merge, *chain) for chain in chains if chain]
+        steps += [partial(self._log, name, rows) for name, rows in logs.items()]
+        if children and "cities" not in tables:
+            steps.append(self.register_cities)
+        run_together(spark, self.stamp, tables)
+        run_together(spark, call, steps)
+        run_together(spark, self._merge, children)
+
+    def register_cities(self) -> None:
+        """Instead of merging cities, only give the unseen ones an id."""
+        given = self.stored("cities"), self.records, self.stamp("cities"), self.with_stubs
+        self.batch.replace("cities", partial(dimensions.register_cities, *given))
 
     def publish(self) -> Store:
         """Show the written tables to readers, all at once."""
@@ -94,8 +85,10 @@ class Load:
 
     def outcome(self, table: str) -> DataFrame:
         """A written table as read back, with the `action` that this batch took on each row."""
-        untouched = self.batch.untouched(table).withColumn("action", F.lit(UNCHANGED))
-        return self.batch.written(table, "action string").unionByName(untouched)
+        written = self.batch.written(table, "action string")
+        if table in _REWRITTEN:
+            return written
+        return written.union(self.store.read(table).withColumn("action", F.lit(UNCHANGED)))
 
     def stored(self, table: str) -> DataFrame:
         """A table before this batch, with the clocks of its rows."""
@@ -108,34 +101,47 @@ class Load:
             self.batch.counters[table] = self._stamps[table].last_id + IDS_PER_BATCH
         return self._stamps[table]
 
-    def _write(self, table: str) -> None:
-        save = self.batch.replace if table in _REWRITTEN else self.batch.append
-        save(table, lambda: self._rows(table))
+    def _log(self, name: str, rows: DataFrame) -> None:
+        self.batch.append(name, lambda: rows.withColumn("batch_id", F.lit(self.batch_id)))
 
-    def _logged(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("batch_id", F.lit(self.batch.batch_id))
+    def _merge(self, *tables: str) -> None:
+        for table in tables:
+            save = self.batch.replace if table in _REWRITTEN else self.batch.append
+            save(table, partial(self._rows, table))
 
     def _rows(self, table: str) -> DataFrame:
-        if table == "rejected_reviews":
-            return self._logged(facts.undated_reviews(self.records))
-        merge, needs = _MERGES[table]
-        inputs = [self.lookups if n == "lookups" else self.batch.after.read(n) for n in needs]
-        return merge(self.stored(table), self.records, *inputs, self.stamp(table))
-
-
-class _PageLoad(Load):
-    """A load of parsed pages, which also keeps their rejects and counts."""
-
-    def __init__(
-        self, store: Store, parsed: DataFrame, batch_id: str, batch_time: datetime, lookups: Lookups
-    ):
-        super().__init__(store, to_records(parsed), batch_id, batch_time, lookups)
-        self._page_logs = {"rejected_pages": rejects(parsed), "page_counts": page_counts(parsed)}
-
-    def _rows(self, table: str) -> DataFrame:
-        if table in self._page_logs:
-            return self._logged(self._page_logs[table])
-        return super()._rows(table)
+        """What to write for a table: all of it if it is rewritten, else its new rows."""
+        given, stamp = (self.stored(table), self.records), self.stamp(table)
+        lookups, parent = self.lookups, self.batch.after.read
+        match table:
+            case "continents":
+                return dimensions.merge_continents(*given, stamp)
+            case "currencies":
+                return dimensions.merge_currencies(*given, lookups, stamp)
+            case "countries":
+                return dimensions.merge_countries(*given, lookups, parent("continents"), stamp)
+            case "cities":
+                countries = parent("countries")
+                return dimensions.merge_cities(*given, lookups, countries, stamp, self.with_stubs)
+            case "tabs":
+                return dimensions.merge_tabs(*given, stamp)
+            case "tab_attributes":
+                return dimensions.merge_tab_attributes(*given, stamp)
+            case "city_attributes":
+                attributes = parent("tab_attributes")
+                return facts.merge_city_attributes(*given, parent("cities"), attributes, stamp)
+            case "monthly_weather":
+                attributes = parent("tab_attributes")
+                return facts.merge_monthly_weather(*given, parent("cities"), attributes, stamp)
+            case "photos":
+                return facts.new_photos(*given, parent("cities"), stamp)
+            case "pros_and_cons":
+                return facts.new_pros_and_cons(*given, parent("cities"), stamp)
+            case "city_relationships":
+                return facts.new_relationships(*given, parent("cities"), stamp)
+            case "reviews":
+                return facts.new_reviews(*given, parent("cities"), stamp)
+        raise ValueError(f"records are not merged into {table!r}")
 
 
 def load_records(
@@ -149,7 +155,7 @@ def load_records(
     if batch_id in store.batches:
         return store
     load = Load(store, records, batch_id, batch_time, lookups)
-    load.write(*STORE, "rejected_reviews")
+    load.write(*STORE, rejected_reviews=facts.undated_reviews(records))
     return load.publish()
 
 
@@ -166,8 +172,13 @@ def load_pages(
     with closing(ScratchFolder(store.spark, "parsed-pages")) as staging:
         parsed.write.parquet(staging.path)
         staged = store.spark.read.schema(parsed.schema).parquet(staging.path)
-        load = _PageLoad(store, staged, batch_id, batch_time, lookups)
-        load.write(*STORE, *LOAD_LOGS)
+        load = Load(store, to_records(staged), batch_id, batch_time, lookups)
+        load.write(
+            *STORE,
+            rejected_pages=rejects(staged),
+            rejected_reviews=facts.undated_reviews(load.records),
+            page_counts=page_counts(staged),
+        )
     published = load.publish()
     if logger.isEnabledFor(logging.INFO):
         logger.info("loaded pages: %s", load.batch.written("page_counts").first().asDict())

@@ -14,7 +14,7 @@ from wanderlake.functions.text import fold
 from wanderlake.functions.values import timestamp
 from wanderlake.operators import dimensions
 from wanderlake.operators.dimensions import COUNTRY_FACTS, ids_by_name
-from wanderlake.operators.facts import attribute_ids, city_ids
+from wanderlake.operators.facts import attribute_ids, city_ids, undated_reviews
 from wanderlake.operators.lookups import GEODATA, Lookups
 from wanderlake.operators.merge import INSERTED, UNCHANGED, UPDATED
 from wanderlake.plans.ingest import (
@@ -26,7 +26,6 @@ from wanderlake.plans.ingest import (
     working_copy,
 )
 from wanderlake.plans.load import Load
-from wanderlake.session import run_together
 from wanderlake.sources.landed import read_landed
 from wanderlake.sources.schemas import CLOCKS, WEATHER
 from wanderlake.sources.scratch import materialize
@@ -35,46 +34,44 @@ from wanderlake.sources.versions import Batch
 
 
 def _begin(
-    spark: SparkSession, data_dir: str, store_dir: str | None, with_lookups: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None,
+    lookups: Lookups | None = None,
+    with_stubs: bool = False,
 ) -> Load:
-    lookups = None
-    if with_lookups:
-        lookups = Lookups.read(spark, data_dir)
     store = working_copy(spark, data_dir, store_dir)
     records = read_landed(spark, data_dir, "city_records")
-    return Load(store, records, new_batch_id(), BATCH_TIME, lookups)
+    return Load(store, records, new_batch_id(), BATCH_TIME, lookups, with_stubs)
+
+
+def _merged(load: Load, *tables: str) -> DataFrame:
+    """Write and publish the tables, and return the outcome for the last of them."""
+    load.write(*tables)
+    load.publish()
+    return load.outcome(tables[-1])
 
 
-def _merge_city_rows(load: Load, table: str, *also: str, with_stubs: bool = False) -> DataFrame:
-    """Register unseen cities, write the `also` tables and then `table`, and name its cities."""
-    steps = [lambda: load.register_cities(with_stubs), lambda: load.write(*also)]
-    run_together(load.store.spark, lambda step: step(), steps)
-    load.write(table)
-    return load.outcome(table).join(city_ids(load.publish().read("cities")), "id_city")
+def _with_city_key(load: Load, rows: DataFrame) -> DataFrame:
+    return rows.join(city_ids(load.outcome("cities")), "id_city")
 
 
 def merge_continents(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Add the continents that the store has not seen. A stored spelling never changes."""
-    load = _begin(spark, data_dir, store_dir)
-    load.write("continents")
-    load.publish()
-    return load.outcome("continents").select(fold("name").alias("continent_key"), "name", "action")
+    continents = _merged(_begin(spark, data_dir, store_dir), "continents")
+    return continents.select(fold("name").alias("continent_key"), "name", "action")
 
 
 def merge_currencies(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Upsert the currencies of the countries that records match in the lookup."""
-    load = _begin(spark, data_dir, store_dir, with_lookups=True)
-    load.write("currencies")
-    load.publish()
-    return load.outcome("currencies").select(fold("code").alias("code_key"), "name", "action")
+    load = _begin(spark, data_dir, store_dir, Lookups.read(spark, data_dir))
+    return _merged(load, "currencies").select(fold("code").alias("code_key"), "name", "action")
 
 
 def merge_countries(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Upsert countries with their continent, currency, codes and population."""
-    load = _begin(spark, data_dir, store_dir, with_lookups=True)
-    load.write("continents", "currencies", "countries")
-    load.publish()
-    return load.outcome("countries").select(
+    load = _begin(spark, data_dir, store_dir, Lookups.read(spark, data_dir))
+    return _merged(load, "continents", "currencies", "countries").select(
         fold("name").alias("country_key"),
         "name",
         fold("continent").alias("continent_key"),
@@ -86,23 +83,13 @@ def merge_countries(spark: SparkSession, data_dir: str, store_dir: str | None =
 
 def merge_cities(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Upsert the cities that have records, filling in stubs under the ids they already have."""
-    load = _begin(spark, data_dir, store_dir, with_lookups=True)
-    load.write("continents", "currencies", "countries")
-    countries = load.batch.after.read("countries")
-    stored, stamp = load.stored("cities"), load.stamp("cities")
-    merged = dimensions.merge_cities(
-        stored, load.records, load.lookups, countries, stamp, with_stubs=False
-    )
-    load.batch.replace("cities", lambda: merged)
-    load.publish()
-    return (
-        load.outcome("cities")
-        .join(ids_by_name(countries, "country_key", "id_country"), "id_country", "left")
-        .select(
-            fold("name").alias("city_key"),
-            *("name", "city_rank", "country_key", *GEODATA),
-            *("action", "created_on", "updated_on"),
-        )
+    load = _begin(spark, data_dir, store_dir, Lookups.read(spark, data_dir))
+    cities = _merged(load, "continents", "currencies", "countries", "cities")
+    countries = ids_by_name(load.outcome("countries"), "country_key", "id_country")
+    return cities.join(countries, "id_country", "left").select(
+        fold("name").alias("city_key"),
+        *("name", "city_rank", "country_key", *GEODATA),
+        *("action", "created_on", "updated_on"),
     )
 
 
@@ -148,7 +135,7 @@ def assign_city_ids(
     batches = two_batches(read_landed(spark, data_dir, "city_records"), second_from)
     for records, batch_time in zip(batches, (BATCH_TIME, SECOND_BATCH_TIME)):
         load = Load(versions[-1], records, new_batch_id(), batch_time)
-        load.register_cities(with_stubs=True)
+        load.register_cities()
         versions.append(load.publish())
 
     columns = ["stored_id", "id_after_first", "id"]
@@ -199,10 +186,7 @@ def merge_attribute_dictionary(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
     """Extend the open dictionary of tabs and attributes with the names that records bring."""
-    load = _begin(spark, data_dir, store_dir)
-    load.write("tabs", "tab_attributes")
-    load.publish()
-    attributes = load.outcome("tab_attributes")
+    attributes = _merged(_begin(spark, data_dir, store_dir), "tabs", "tab_attributes")
     return attributes.select("tab", fold("name").alias("name_key"), "name", "action")
 
 
@@ -211,7 +195,7 @@ def merge_city_attributes(
 ) -> DataFrame:
     """Upsert each city's scores, facts and prices. What later records lack stays."""
     load = _begin(spark, data_dir, store_dir)
-    merged = _merge_city_rows(load, "city_attributes", "tabs", "tab_attributes")
+    merged = _with_city_key(load, _merged(load, "tabs", "tab_attributes", "city_attributes"))
     return merged.join(attribute_ids(load.outcome("tab_attributes")), "id_attribute").select(
         "city_key", "tab", "name_key", "attribute_value", "description", "url", "action"
     )
@@ -220,7 +204,7 @@ def merge_city_attributes(
 def merge_weather(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Upsert each city's weather by metric and month. Months that later records lack stay."""
     load = _begin(spark, data_dir, store_dir)
-    merged = _merge_city_rows(load, "monthly_weather", "tabs", "tab_attributes")
+    merged = _with_city_key(load, _merged(load, "tabs", "tab_attributes", "monthly_weather"))
     metrics = load.outcome("tab_attributes").where(F.col("tab") == WEATHER)
     return merged.join(ids_by_name(metrics, "metric_key", "id_attribute"), "id_attribute").select(
         "city_key", "metric_key", "month_number", "attribute_value", "description", "action"
@@ -237,15 +221,18 @@ def merge_photos(
     store = working_copy(spark, data_dir, store_dir)
     batches = two_batches(read_landed(spark, data_dir, "city_records"), second_from)
     for records, batch_time in zip(batches, (BATCH_TIME, SECOND_BATCH_TIME)):
-        load = Load(Store.open(spark, store.root), records, new_batch_id(), batch_time)
-        photos = _merge_city_rows(load, "photos")
+        load = Load(store, records, new_batch_id(), batch_time, with_stubs=False)
+        load.write("photos")
+        store = load.publish()
+    photos = _with_city_key(load, load.outcome("photos"))
     batch = F.when(F.col("action") == INSERTED, 2).otherwise(1)
     return photos.select("city_key", fold("src").alias("src_key"), "src", batch.alias("batch"))
 
 
 def merge_pros_cons(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Add the pros and cons that a city does not have yet. One text can be on both sides."""
-    return _merge_city_rows(_begin(spark, data_dir, store_dir), "pros_and_cons").select(
+    load = _begin(spark, data_dir, store_dir)
+    return _with_city_key(load, _merged(load, "pros_and_cons")).select(
         "city_key",
         F.upper("type").alias("type"),
         fold("description").alias("description_key"),
@@ -258,8 +245,8 @@ def merge_relationships(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
     """Add the Near, Next and Similar links that are new, with stubs for unknown cities."""
-    load = _begin(spark, data_dir, store_dir)
-    merged = _merge_city_rows(load, "city_relationships", with_stubs=True)
+    load = _begin(spark, data_dir, store_dir, with_stubs=True)
+    merged = _with_city_key(load, _merged(load, "city_relationships"))
     targets = ids_by_name(load.outcome("cities"), "related_key", "id_related_city")
     named = merged.join(targets, "id_related_city")
     return named.select("city_key", "related_key", "type", "action")
@@ -270,7 +257,8 @@ def append_new_reviews(
 ) -> DataFrame:
     """Append the reviews that are newer than all their city had, and tell where each came from."""
     load = _begin(spark, data_dir, store_dir)
-    _merge_city_rows(load, "reviews", "rejected_reviews")
+    load.write("reviews", rejected_reviews=undated_reviews(load.records))
+    load.publish()
     appended = load.batch.written("reviews", "record_id bigint", "position int")
-    named = appended.join(city_ids(load.outcome("cities")), "id_city")
+    named = _with_city_key(load, appended)
     return named.select("record_id", "position", "city_key", "published_date", "description")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wanderlake.functions.text import fold
-from wanderlake.operators import records as long
+from wanderlake.operators import reshape
 from wanderlake.operators.facts import attribute_ids, city_ids
 from wanderlake.operators.identities import resolve_mentions
 from wanderlake.operators.lookups import CITIES, COUNTRIES, build_lookup, items
@@ -96,7 +96,7 @@ def withdrawn_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     store, records = Store.open(spark, data_dir), read_landed(spark, data_dir, "city_records")
     lists = ", ".join(f"'{tab}', {column}" for tab, column in ENTRY_LISTS.items())
     names = (F.expr(f"{column}.name AS {column}") for column in ENTRY_LISTS.values())
-    shown = long.keyed(records, *names).selectExpr(
+    shown = reshape.keyed(records, *names).selectExpr(
         "city_key", "seen", f"stack({len(ENTRY_LISTS)}, {lists}) AS (tab, names)"
     )
     tab = ["id_city", "tab"]
@@ -121,7 +121,7 @@ def namesake_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     records = read_landed(spark, data_dir, "city_records")
     named = records.where((F.col("city") != UNNAMED) & (F.col("country") != UNNAMED))
     pairs = (
-        long.keyed(named, fold("country").alias("country_key"))
+        reshape.keyed(named, fold("country").alias("country_key"))
         .distinct()
         .groupBy("city_key", "country_key")
         .agg(
@@ -174,7 +174,7 @@ def resolve_city_identities(spark: SparkSession, data_dir: str) -> DataFrame:
         "record": records.selectExpr("record_id AS origin", "city AS name", "country"),
         "related": records.select(
             F.col("record_id").alias("origin"),
-            F.explode(long.related_names()).alias("name"),
+            F.explode(reshape.related_names()).alias("name"),
             no_country,
         ),
         "lookup": _lookup_mentions(read_landed(spark, data_dir, "lookup_responses"), countries),

@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wanderlake.functions.values import as_date
-from wanderlake.operators import records as long
-from wanderlake.operators import views
+from wanderlake.operators import reshape, views
 from wanderlake.operators.facts import city_ids, review_marks
 from wanderlake.operators.history import attribute_versions
 from wanderlake.operators.ranking import with_preceding
@@ -43,7 +42,7 @@ def review_activity(spark: SparkSession, store_dir: str) -> DataFrame:
 def _record_marks(store: Store, records: DataFrame) -> DataFrame:
     """Each record (`seen`) with its `mark`, and the `id_city` if its city is stored."""
     newest = F.array_max(F.transform("reviews.published", as_date))
-    shown = long.keyed(records.withColumn("newest", newest), "newest").distinct()
+    shown = reshape.keyed(records.withColumn("newest", newest), "newest").distinct()
     # A stored city enters as a record without a time, which sorts before all its real ones.
     stored = (
         city_ids(store.read("cities"))
@@ -64,7 +63,7 @@ def reviews_lost_to_mark(spark: SparkSession, data_dir: str) -> DataFrame:
     store, records = Store.open(spark, data_dir), read_landed(spark, data_dir, "city_records")
     review = ["city_key", "published_date", "description"]
     late = (
-        long.reviews(records)
+        reshape.reviews(records)
         .groupBy(review)
         .agg(F.min("seen")["record_id"].alias("first_record_id"))
         .join(_record_marks(store, records), "first_record_id")

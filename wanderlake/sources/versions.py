@@ -123,20 +123,14 @@ class Batch:
 
     def written(self, table: str, *extra_columns: str) -> DataFrame:
         """The rows of a table that this batch wrote."""
-        return self._part(table, slice(-1, None)).read(table, *extra_columns)
-
-    def untouched(self, table: str) -> DataFrame:
-        """The rows of a table that this batch left where they were."""
-        return self._part(table, slice(-1)).read(table)
+        own = replace(self.before, folders={table: self._written[table][-1:]})
+        return own.read(table, *extra_columns)
 
     def publish(self) -> Tables:
         """Make all writes visible at once."""
         batches = [*self.before.batches, self.batch_id]
         return self.after.publish(batches=batches, counters=self.counters)
 
-    def _part(self, table: str, folders: slice) -> Tables:
-        return replace(self.before, folders={table: self._written[table][folders]})
-
     def _write_once(self, table: str, rows: Callable[[], DataFrame]) -> str:
         files, root = Files(self.before.spark), self.before.root
         prefix = f"{self.before.version + 1:010}-{self.batch_id}-"

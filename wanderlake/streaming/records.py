@@ -7,7 +7,7 @@ copies need no memory of their own, and a much-fetched city is reduced map-side.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wanderlake.operators import records as long
+from wanderlake.operators import reshape
 from wanderlake.operators.facts import city_ids
 from wanderlake.operators.ranking import top_per_group
 from wanderlake.sources.scratch import new_folder, scratch_table
@@ -51,7 +51,7 @@ def track_ranks(spark: SparkSession, records_dir: str, output_dir: str) -> None:
     """Bring `ranks` in `output_dir` up to date: current, previous, best and worst per city."""
     sighting = F.struct("fetched_at", "record_id", "city_rank").alias("sighting")
     ranks = [F.col("city_rank").alias(name) for name in ("best_rank", "worst_rank")]
-    sightings = long.keyed(landed_stream(spark, records_dir, "city_records"), sighting, *ranks)
+    sightings = reshape.keyed(landed_stream(spark, records_dir, "city_records"), sighting, *ranks)
 
     def update(batch: Batch, arrived: DataFrame) -> None:
         stored = batch.before.read("ranks", f"latest_two array<{_SIGHTING}>")
@@ -76,7 +76,7 @@ def feed_unseen_reviews(
     Unlike a load, which continues from a city's newest date, this also catches late reviews.
     """
     review = ["published_date", "description"]
-    shown = long.reviews(landed_stream(spark, records_dir, "city_records"))
+    shown = reshape.reviews(landed_stream(spark, records_dir, "city_records"))
 
     def update(batch: Batch, arrived: DataFrame) -> None:
         store = Store.open(spark, store_dir)
