@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wanderlake.functions.text import fold
 from wanderlake.operators import views
-from wanderlake.operators.records import related_names
+from wanderlake.operators.reshape import related_names
 from wanderlake.sources.landed import read_landed, succeeded
 from wanderlake.sources.store import Store
 
