@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from tests.odd_tables import odd_tables
 from tests.page_model import pages_of, records_of, tiles_of, valid_date
 from tests.store_model import StoreModel, contents_of, fold
 from tests.support import (
@@ -55,6 +56,23 @@ def test_loading_records_and_loading_them_again(spark, data_dir, tmp_path):
     assert_equal_stores(Store.open(spark, tmp_path), loaded)
 
 
+def test_odd_records_in_two_batches_from_newest_to_oldest(spark, tmp_path, many_partitions):
+    """Only first spellings and appended reviews may depend on the order of batches."""
+    folder = write_tables(tmp_path, **odd_tables(seed=4))
+    store, lookups = Store.open(spark, folder), Lookups.read(spark, folder)
+    older, newer = ingest.two_batches(read_landed(spark, folder, "city_records"), june(13))
+    for batch_id, records in (("newer", newer), ("older", older)):
+        store = load_records(store, records, lookups, batch_id, ingest.BATCH_TIME)
+
+    actual = contents_of(store)
+    expected = StoreModel(folder).load(read_rows(folder, "city_records")).tables
+    for table in STORE.keys() - {"reviews"}:
+        assert actual[table].keys() == expected[table].keys(), table
+    for table in ("currencies", "countries", "city_attributes", "monthly_weather"):
+        assert actual[table] == expected[table], table
+    assert all(actual["cities"][key][1:] == city[1:] for key, city in expected["cities"].items())
+
+
 @pytest.mark.parametrize("tile_limit", [None, 5])
 def test_scraping(spark, tmp_path, tile_limit):
     data_dir = sample_folder("sf0.01")
