@@ -51,6 +51,13 @@ def test_upsert_follows_clocks_and_keeps_audit_columns(spark):
     )
 
 
+def test_upsert_keeps_stored_rows_that_share_a_key(spark):
+    schema = "id long, key string, created_on timestamp_ntz"
+    stored = spark.createDataFrame([(1, "a", LONG_AGO), (2, "a", LONG_AGO)], schema)
+    merged = upsert(stored, stored.select("key").distinct(), ["key"], Stamp(june(30), 2))
+    assert_same_rows(merged.drop("action"), tuples(stored))
+
+
 def test_new_ids_are_unique_and_independent_of_partitioning(spark):
     keys, stamp = spark.range(300_000).toDF("key"), Stamp(june(30), 7)
     one, other = (new_rows(keys.repartition(n), ["key"], stamp) for n in (1, 5))

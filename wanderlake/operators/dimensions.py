@@ -181,4 +181,4 @@ def merge_tab_attributes(stored: DataFrame, records: DataFrame, stamp: Stamp) ->
     names = reshape.attribute_names(records).withColumn("key", fold("name"))
     incoming = reshape.earliest(names, ["tab", "key"], "name")
     keyed = stored.withColumn("key", fold("name"))
-    return upsert(keyed, incoming, ["tab", "key"], stamp).drop("key")
+    return upsert(keyed, incoming, ["key", "tab"], stamp).drop("key")

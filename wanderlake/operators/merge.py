@@ -38,6 +38,24 @@ def _lane(keys: Sequence[str]) -> str:
     return f"pmod(xxhash64({', '.join(keys)}), {_LANES}) AS lane"
 
 
+def _paired(stored: DataFrame, incoming: DataFrame, keys: Sequence[str], stamp: Stamp) -> DataFrame:
+    """The full outer join of both sides as structs `old` and `new`, with an unused `id` each.
+
+    One shuffle and one sort serve both the pairing and the numbering. The lane follows the first
+    key, so a city's rows stay together, which makes the written table much smaller.
+    """
+    old = stored.selectExpr(_lane(keys[:1]), *keys, "struct(*) AS old", "NULL AS new")
+    new = incoming.selectExpr(_lane(keys[:1]), *keys, "NULL AS old", "struct(*) AS new")
+    same_key = f"PARTITION BY lane ORDER BY {', '.join(keys)} RANGE CURRENT ROW"
+    both = old.union(new).selectExpr(
+        "old",
+        f"any_value(new, true) OVER ({same_key}) AS new",
+        f"count(old) OVER ({same_key}) AS n_stored",
+        f"{stamp.new_id(keys)} AS id",
+    )
+    return both.where("old IS NOT NULL OR n_stored = 0")
+
+
 def upsert(
     stored: DataFrame,
     incoming: DataFrame,
@@ -48,17 +66,14 @@ def upsert(
 ) -> DataFrame:
     """The whole merged table: the columns of `stored`, and the `action` taken on each row.
 
-    `incoming` has one row per `keys`. A new key is inserted with a new `id`, and nulls in the
-    columns that `incoming` lacks. A stored key keeps its `id` and `created_on`.
+    `incoming` has one row per `keys`, and few rows share the first of them. A new key is inserted
+    with a new `id`, and nulls in the columns that `incoming` lacks. A stored key keeps its `id`
+    and `created_on`.
 
     `updates` maps a clock column to the columns it guards; without it, stored rows never change.
     The guarded columns are replaced together, nulls included, if they differ and the incoming
     clock is set and not behind the stored one. `uncompared` columns alone make no difference.
     """
-    old = stored.selectExpr(_lane(keys), *keys, "struct(*) AS old")
-    new = incoming.selectExpr(_lane(keys), *keys, "struct(*) AS new")
-    paired = old.join(new.selectExpr("*", f"{stamp.new_id(keys)} AS id"), ["lane", *keys], "full")
-
     values = {name: f"old.{name}" for name in stored.columns}
     values |= {name: f"if(old IS NULL, new.{name}, old.{name})" for name in incoming.columns}
     is_updated = "false"
@@ -74,6 +89,7 @@ def upsert(
         "created_on": f"coalesce(old.created_on, {stamp.time})",
         "action": f"if(old IS NULL, '{INSERTED}', if({is_updated}, '{UPDATED}', '{UNCHANGED}'))",
     }
+    paired = _paired(stored, incoming, keys, stamp)
     return paired.selectExpr(*(f"{value} AS {name}" for name, value in values.items()))
 
 

@@ -6,7 +6,7 @@ joined to cities. Countries and attributes are small tables that Spark broadcast
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wanderlake.functions.geo import is_located
@@ -50,6 +50,14 @@ def _attributes(store: Store, tab: str, names: tuple[str, ...]) -> DataFrame:
     return attributes.select(F.col("id").alias("id_attribute"), F.col("name").alias("attribute"))
 
 
+def _where_readable(rows: DataFrame, name: str, parsed: Column) -> DataFrame:
+    """Add a parsed column and keep the rows where it is not null, parsing only once.
+
+    Spark would push a plain filter down to the scan and parse the text of every attribute there.
+    """
+    return rows.withColumn(name, F.explode(F.array(parsed))).where(F.col(name).isNotNull())
+
+
 def scores(store: Store, *names: str) -> DataFrame:
     """The named (by default all) scores from 0 to 1, with their row's `id` and the `attribute`."""
     bars = store.read("city_attributes").where(F.col("attribute_value").between(0.0, 1.0))
@@ -73,8 +81,8 @@ def score_vectors(scored: DataFrame, attribute_ids: Iterable[int]) -> DataFrame:
 def prices(store: Store, *names: str) -> DataFrame:
     """The named (by default all) living costs that show a dollar `price`."""
     costs = store.read("city_attributes").join(_attributes(store, COSTS, names), "id_attribute")
-    priced = costs.select("id_city", "attribute", dollar_amount("description").alias("price"))
-    return priced.where(F.col("price").isNotNull())
+    priced = _where_readable(costs, "price", dollar_amount("description"))
+    return priced.select("id_city", "attribute", "price")
 
 
 def city_measures(store: Store, score_columns: dict, price_columns: dict) -> DataFrame:
@@ -104,9 +112,9 @@ def readings(store: Store, *metrics: str) -> DataFrame:
     """The numeric `reading` of the named weather metrics per `id_city` and `month_number`."""
     in_a_month = F.col("month_number").between(MONTHS[0], MONTHS[-1])
     cells = store.read("monthly_weather").where(in_a_month)
-    reading = leading_integer("attribute_value").alias("reading")
     named = cells.join(_attributes(store, WEATHER, metrics), "id_attribute")
-    return named.select("id_city", "attribute", "month_number", reading).dropna()
+    read = _where_readable(named, "reading", leading_integer("attribute_value"))
+    return read.select("id_city", "attribute", "month_number", "reading")
 
 
 def links(store: Store, *types: int) -> DataFrame:
