@@ -2,6 +2,7 @@
 
 import json
 
+from tests.store_model import fold
 from tests.support import assert_same_rows, june, record, write_tables
 from wanderlake.plans.quality import resolve_city_identities
 
@@ -15,7 +16,7 @@ def test_each_rule(spark, tmp_path):
         countries=[{"name": "Examplia", "iso2": "EX"}, {"name": "Otherland", "iso2": "OT"}],
         cities=[{"name": "Port Alder", "id_country": 1}, {"name": "Port Adler"}],
         city_records=[
-            *[record(1, 1, "Port Alder", near_cities=["port álder", "Prt Alder", None])] * 3,
+            *[record(1, 1, "Port Alder", near_cities=["port álder", "Prt Alder", "ELK", None])] * 3,
             record(2, 2, "PORT ALDER", country="Otherland"),
             record(3, 3, "Elm"),
             record(4, 4, "Elm", country="-"),
@@ -28,17 +29,18 @@ def test_each_rule(spark, tmp_path):
         resolve_city_identities(spark, folder).drop("city", "city_country", "n_mentions"),
         [
             ("store", "Port Alder", "Examplia", here, "name_and_country", 1),
-            ("store", "Port Adler", None, "port adler|", "unmatched", 0),
+            ("store", "Port Adler", None, "port adler|", "itself", 0),
             ("record", "Port Alder", "Examplia", here, "name_and_country", 1),
             ("record", "PORT ALDER", "Otherland", there, "name_and_country", 1),
             ("record", "Elm", "Examplia", "elm|examplia", "name_and_country", 1),
             ("record", "Elm", None, "elm|examplia", "name", 1),
             ("related", "port álder", None, here, "name", 2),
             ("related", "Prt Alder", None, here, "typo", 2),
+            ("related", "ELK", None, "elk|examplia", "name", 1),
             ("lookup", "Port Aldor", "Examplia", here, "typo", 1),
             ("lookup", "Port Aldor", None, here, "typo", 2),
             ("lookup", "Port-Alder", "Otherland", there, "name_and_country", 1),
-            ("lookup", "Elk", "Examplia", "elk|examplia", "unmatched", 0),
+            ("lookup", "Elk", "Examplia", "elk|examplia", "itself", 0),
         ],
     )
 
@@ -46,7 +48,8 @@ def test_each_rule(spark, tmp_path):
 def test_every_mention_gets_one_identity_in_its_own_country(spark, data_dir):
     rows = resolve_city_identities(spark, data_dir).collect()
     assert len({(row.source, row.name, row.country) for row in rows}) == len(rows)
-    assert {row.matched_by for row in rows} == {"name_and_country", "name", "typo", "unmatched"}
+    assert {row.matched_by for row in rows} == {"name_and_country", "name", "typo", "itself"}
+    assert all(fold(row.country) == fold(row.city_country) for row in rows if row.country)
     cities = {(row.identity, row.city, row.city_country) for row in rows}
     assert len(cities) == len({row.identity for row in rows})
 

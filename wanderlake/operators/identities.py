@@ -1,12 +1,15 @@
 """Deciding which mentions of cities mean the same city."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wanderlake.functions.text import fold, trim
 from wanderlake.operators.spelling import within_one_edit
 from wanderlake.sources.scratch import materialize
 
+# How far a mention's spelling is trusted: a city's own page, a link to it, or another service.
+PROFILE, LINK, EXTERNAL = 2, 1, 0
+
 # In shorter names one edit too often gives another real name.
 _SHORTEST_TYPO = 6
 
@@ -14,26 +17,43 @@ _NO_COUNTRY = ""
 _SPELLING = ["name_key", "country_key"]
 
 
-def _best(candidates: DataFrame, keys: list[str], name: str) -> DataFrame:
-    """Per `keys`, the best-attested of the candidate cities and how many there were."""
-    return candidates.groupBy(keys).agg(
-        F.max("city").alias(name), F.sum("n_candidates").alias(f"n_{name}")
+def _best_matches(spellings: DataFrame, cities: DataFrame, same: list[str]) -> DataFrame:
+    """Each spelling's best-attested city of that name or, failing that, of a name one edit away.
+
+    The result has the city as `meant`, the edit `distance`, and `n_candidates` to choose from.
+    """
+    asked = spellings.select(_SPELLING)
+    known = cities.selectExpr("name_key", *same, "city AS meant")
+    exact = asked.join(known, ["name_key", *same]).withColumn("distance", F.lit(0))
+    misses = asked.join(known, ["name_key", *same], "left_anti")
+    near = within_one_edit(
+        misses.where(F.length("name_key") >= _SHORTEST_TYPO),
+        F.col("name_key"),
+        known.drop("name_key"),
+        F.col("meant.name_key"),
+        same,
+    )
+    return (
+        exact.unionByName(near)
+        .groupBy(*_SPELLING, "distance")
+        .agg(F.max("meant").alias("meant"), F.count("*").alias("n_candidates"))
     )
 
 
 def resolve_mentions(mentions: DataFrame) -> DataFrame:
     """Add to each mention the city it means: `identity`, `city`, `city_country` and the evidence.
 
-    A mention has a `name`, a `country` or null, `n_mentions`, and `is_profile` if it comes from a
-    city's own page. Profiles define the cities, one per name and country, which keeps namesakes
-    apart. `matched_by` tells which rule applied first:
+    A mention has a `name`, a `country` or null, `n_mentions` and an `authority`. Case, accents
+    and spacing never matter. A city is a name in a country, which keeps namesakes apart, and is
+    shown in its most trusted spelling. `matched_by` tells which rule applied:
 
-    - 'name_and_country': a profile has both, ignoring case, accents and spacing;
+    - 'name_and_country': a profile has the same name and country;
     - 'name': the country is unknown, so the best-attested city of that name is meant;
-    - 'typo': the name is one edit from a profile's, in the same country if that is known;
-    - 'unmatched': the name and country are a city of their own.
+    - 'typo': the name is one edit from that of a profile in the same country or, if the country
+      is unknown, of any city;
+    - 'itself': nothing matches, so the mention is a city of its own.
 
-    `n_candidates` above 1 marks a guess. Matches always end at a profile, so they cannot chain.
+    `n_candidates` above 1 marks a guess. A match is never matched further, so typos cannot chain.
     """
     keyed = mentions.withColumns(
         {
@@ -42,43 +62,40 @@ def resolve_mentions(mentions: DataFrame) -> DataFrame:
         }
     )
     keyed = materialize(keyed, "city-mentions")
-    usual = F.max(F.struct("n_mentions", "name", "country"))
-    cities = (
-        keyed.where(F.col("is_profile") & (F.col("country_key") != _NO_COUNTRY))
-        .groupBy(_SPELLING)
-        .agg(F.sum("n_mentions").alias("weight"), usual.alias("usual"))
-        .select(F.struct("weight", *_SPELLING, "usual.name", "usual.country").alias("city"))
-    )
-    # Each city can be found under its country, and under none.
-    scopes = F.explode(F.array("city.country_key", F.lit(_NO_COUNTRY))).alias("country_key")
-    entries = cities.select("city.name_key", scopes, "city", F.lit(1).alias("n_candidates"))
-    index = materialize(_best(entries, _SPELLING, "exact"), "city-index")
-
-    unknown = keyed.select(_SPELLING).distinct().join(index, _SPELLING, "left_anti")
-    known = index.toDF("known_name", "country_key", "city", "n_candidates")
-    long_enough = unknown.where(F.length("name_key") >= _SHORTEST_TYPO)
-    near_misses = within_one_edit(
-        long_enough, F.col("name_key"), known, F.col("known_name"), same=["country_key"]
+    # The struct `city` sorts by how well a spelling is attested.
+    city = F.struct("n_profiles", "n_mentions", *_SPELLING)
+    spellings = keyed.groupBy(_SPELLING).agg(
+        F.expr(f"sum(if(authority = {PROFILE}, n_mentions, 0)) AS n_profiles"),
+        F.sum("n_mentions").alias("n_mentions"),
     )
+    spellings = materialize(spellings.select(*_SPELLING, city.alias("city")), "city-spellings")
 
-    city = F.coalesce("exact", "typo")
     has_country = F.col("country_key") != _NO_COUNTRY
+    placed = spellings.where(has_country)
+    by_country = _best_matches(placed, placed.where("city.n_profiles > 0"), ["country_key"])
+    by_country = materialize(by_country, "placed-matches")
+    cities = placed.join(by_country.where("distance > 0"), _SPELLING, "left_anti")
+    matches = by_country.union(_best_matches(spellings.where(~has_country), cities, []))
+
+    meant = F.coalesce("meant", "city")
     matched_by = (
-        F.when(F.col("exact").isNotNull() & has_country, "name_and_country")
-        .when(F.col("exact").isNotNull(), "name")
-        .when(F.col("typo").isNotNull(), "typo")
-        .otherwise("unmatched")
+        F.when(F.col("meant").isNull(), "itself")
+        .when(F.col("distance") > 0, "typo")
+        .when(has_country, "name_and_country")
+        .otherwise("name")
     )
-    identity = F.concat_ws("|", *(F.coalesce(city[key], key) for key in _SPELLING))
-    return (
-        keyed.join(index, _SPELLING, "left")
-        .join(_best(near_misses, _SPELLING, "typo"), _SPELLING, "left")
-        .select(
-            *mentions.columns,
-            identity.alias("identity"),
-            city["name"].alias("city"),
-            city["country"].alias("city_country"),
-            matched_by.alias("matched_by"),
-            F.coalesce("n_exact", "n_typo", F.lit(0)).alias("n_candidates"),
-        )
+    identity = F.concat_ws("|", *(meant[key] for key in _SPELLING))
+    resolved = spellings.join(matches, _SPELLING, "left").withColumn("identity", identity)
+
+    def most_trusted(column: str) -> Column:
+        trust = F.when(F.col(column).isNotNull(), F.struct("authority", "n_mentions", column))
+        return F.max(trust).over(Window.partitionBy("identity"))[column]
+
+    return keyed.join(resolved, _SPELLING).select(
+        *mentions.columns,
+        "identity",
+        most_trusted("name").alias("city"),
+        most_trusted("country").alias("city_country"),
+        matched_by.alias("matched_by"),
+        F.coalesce("n_candidates", F.lit(0)).alias("n_candidates"),
     )

@@ -86,6 +86,11 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     return parsed.select(*_RESPONSE, data.isNotNull().alias("usable"), *sizes, data)
 
 
+def unusable_responses(responses: DataFrame) -> DataFrame:
+    """Which responses give no items: their id, pull, resource and offset."""
+    return parse_responses(responses).where("NOT usable").select(_RESPONSE).distinct()
+
+
 def items(responses: DataFrame, resource: Resource) -> DataFrame:
     """Every item of the resource's usable responses, as the struct `item` with its `position`."""
     parsed = parse_responses(responses.where(F.col("resource") == resource.name))
@@ -146,10 +151,8 @@ class Lookups:
     def add_country_fields(self, rows: DataFrame) -> DataFrame:
         """Look up the exact text of `country`, adding `country_matched` and the item's fields."""
         label = F.concat("currency_name", F.lit(" ("), "country", F.lit(")"))
-        lookup = (
-            _typed(self.countries, COUNTRIES, "country")
-            .withColumn("currency_label", F.when(F.col("currency_code").isNotNull(), label))
-            .drop("currency_name")
+        lookup = _typed(self.countries, COUNTRIES, "country").withColumn(
+            "currency_label", F.when(F.col("currency_code").isNotNull(), label)
         )
         return rows.join(lookup, "country", "left").fillna(False, "country_matched")
 

@@ -15,6 +15,7 @@ from wanderlake.operators.lookups import (
     build_lookup,
     items,
     parse_responses,
+    unusable_responses,
 )
 from wanderlake.operators.spelling import within_one_edit
 from wanderlake.sources.files import Files
@@ -28,9 +29,15 @@ _RESPONSES = "lookup_responses"
 _PAGES_PER_BLOCK = 10_000
 
 
-def flatten_lookup_responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per item of every usable response, with its offset in the pull, name and code."""
+def flatten_lookup_responses(
+    spark: SparkSession, data_dir: str, unusable_dir: str | None = None
+) -> DataFrame:
+    """One row per item of every usable response, with its offset in the pull, name and code.
+
+    The other responses are listed in `unusable_dir`.
+    """
     responses = read_landed(spark, data_dir, _RESPONSES)
+    unusable_responses(responses).write.parquet(unusable_dir or new_folder(spark, "unusable"))
     item_offset = F.col("page_offset").cast("bigint") + F.col("position") - 1
     per_resource = [
         items(responses, resource).select(

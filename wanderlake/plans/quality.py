@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from wanderlake.functions.text import fold
 from wanderlake.operators import reshape
 from wanderlake.operators.facts import attribute_ids, city_ids
-from wanderlake.operators.identities import resolve_mentions
+from wanderlake.operators.identities import EXTERNAL, LINK, PROFILE, resolve_mentions
 from wanderlake.operators.lookups import CITIES, COUNTRIES, build_lookup, items
 from wanderlake.operators.pages import UNNAMED
 from wanderlake.operators.ranking import last_per_group
@@ -184,11 +184,13 @@ def resolve_city_identities(spark: SparkSession, data_dir: str) -> DataFrame:
         rows.select(F.lit(source).alias("source"), "name", country, "origin")
         for source, rows in sources.items()
     )
+    source = F.col("source")
+    authority = F.when(source == "lookup", EXTERNAL).when(source == "related", LINK)
     mentions = (
         reduce(DataFrame.union, tagged)
         .where(F.col("name") != UNNAMED)
         .groupBy("source", "name", "country")
         .agg(F.count_distinct("origin").alias("n_mentions"))
-        .withColumn("is_profile", F.col("source").isin("store", "record"))
+        .withColumn("authority", authority.otherwise(PROFILE))
     )
-    return resolve_mentions(mentions).drop("is_profile")
+    return resolve_mentions(mentions).drop("authority")
