@@ -10,9 +10,11 @@ from tests.page_model import pages_of, records_of, tiles_of, valid_date
 from tests.store_model import StoreModel, contents_of, fold
 from tests.support import (
     INLINE_TABLES,
+    LONG_AGO,
     assert_same_rows,
     june,
     read_rows,
+    record,
     sample_folder,
     tuples,
     write_tables,
@@ -44,9 +46,9 @@ def test_loading_records_and_loading_them_again(spark, data_dir, tmp_path):
     assert_same_contents(loaded, model)
 
     undated = [
-        (record["record_id"], position)
-        for record in records
-        for position, review in enumerate(record["reviews"] or [], 1)
+        (row["record_id"], position)
+        for row in records
+        for position, review in enumerate(row["reviews"] or [], 1)
         if review and not valid_date(review["published"])
     ]
     assert_same_rows(loaded.read("rejected_reviews").select("record_id", "position"), undated)
@@ -159,10 +161,10 @@ def test_setup_keeps_tables_unless_forced(spark, data_dir):
 def test_city_ids_are_unique_and_never_change(spark, data_dir):
     stored = {fold(city["name"]): city["id"] for city in read_rows(data_dir, "cities")}
     first_batch = dict.fromkeys(stored, 0)
-    for record in sorted(read_rows(data_dir, "city_records"), key=lambda r: r["fetched_at"]):
-        lists = (record[c] or [] for c in ("near_cities", "next_cities", "similar_cities"))
-        for name in {record["city"]}.union(*lists) - {None}:
-            first_batch.setdefault(fold(name), 1 if record["fetched_at"] < june(8) else 2)
+    for row in sorted(read_rows(data_dir, "city_records"), key=lambda r: r["fetched_at"]):
+        lists = (row[c] or [] for c in ("near_cities", "next_cities", "similar_cities"))
+        for name in {row["city"]}.union(*lists) - {None}:
+            first_batch.setdefault(fold(name), 1 if row["fetched_at"] < june(8) else 2)
 
     rows = merges.assign_city_ids(spark, data_dir).collect()
     assert {row.city_key: row.first_batch for row in rows} == first_batch
@@ -170,3 +172,28 @@ def test_city_ids_are_unique_and_never_change(spark, data_dir):
     for row in rows:
         assert row.stored_id == stored.get(row.city_key) and row.stored_id in (None, row.id)
         assert row.id_after_first == (None if row.first_batch == 2 else row.id)
+
+
+def test_merges_set_audit_times_and_leave_orphans_alone(spark, tmp_path):
+    # City 2 does not exist; a new city with that id would inherit its attribute.
+    stored = [{"id_city": 1, "id_attribute": n, "description": "Good"} for n in (1, 2)]
+    scores = [{"name": "fun", "description": "Good"}, {"name": "Cost", "description": "Low"}]
+    folder = write_tables(
+        tmp_path,
+        cities=[{"name": "Alder"}],
+        tab_attributes=[{"name": name, "tab": "Scores"} for name in ("Fun", "Cost")],
+        city_attributes=[*stored, {"id_city": 2, "id_attribute": 1, "description": "Orphan"}],
+        city_records=[record(1, 1, "ALDER", scores=scores), record(2, 1, "Elm", scores=scores[:1])],
+    )
+    for day in (29, 30):
+        merges.merge_city_attributes(spark, folder, store_dir=folder, at=june(day))
+    rows = Store.open(spark, folder).read("city_attributes")
+    assert_same_rows(
+        rows.selectExpr("least(id, 4)", "least(id_city, 3)", "description", *rows.columns[-2:]),
+        [
+            (1, 1, "Good", LONG_AGO, None),
+            (2, 1, "Low", LONG_AGO, june(29)),
+            (3, 2, "Orphan", LONG_AGO, None),
+            (4, 3, "Good", june(29), None),
+        ],
+    )

@@ -1,8 +1,9 @@
 """Merging city records into single tables of the store, and showing what happened to each row.
 
 Like the whole loads, these jobs work on a copy of the store in `data_dir`: in `store_dir` if
-given, else in a new folder. They return rows read back from what they wrote, under folded names
-rather than ids. Orphans stay in the tables but have no names to be shown under.
+given, else in a new folder. Inserted and updated rows get the time `at`. The jobs return rows read
+back from what they wrote, under folded names rather than ids. Orphans stay in the tables but have
+no names to be shown under.
 """
 
 from datetime import datetime
@@ -37,12 +38,13 @@ def _begin(
     spark: SparkSession,
     data_dir: str,
     store_dir: str | None,
+    at: datetime,
     lookups: Lookups | None = None,
     with_stubs: bool = False,
 ) -> Load:
     store = working_copy(spark, data_dir, store_dir)
     records = read_landed(spark, data_dir, "city_records")
-    return Load(store, records, new_batch_id(), BATCH_TIME, lookups, with_stubs)
+    return Load(store, records, new_batch_id(), at, lookups, with_stubs)
 
 
 def _merged(load: Load, *tables: str) -> DataFrame:
@@ -56,21 +58,27 @@ def _with_city_key(load: Load, rows: DataFrame) -> DataFrame:
     return rows.join(city_ids(load.outcome("cities")), "id_city")
 
 
-def merge_continents(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def merge_continents(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, at: datetime = BATCH_TIME
+) -> DataFrame:
     """Add the continents that the store has not seen. A stored spelling never changes."""
-    continents = _merged(_begin(spark, data_dir, store_dir), "continents")
+    continents = _merged(_begin(spark, data_dir, store_dir, at), "continents")
     return continents.select(fold("name").alias("continent_key"), "name", "action")
 
 
-def merge_currencies(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def merge_currencies(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, at: datetime = BATCH_TIME
+) -> DataFrame:
     """Upsert the currencies of the countries that records match in the lookup."""
-    load = _begin(spark, data_dir, store_dir, Lookups.read(spark, data_dir))
+    load = _begin(spark, data_dir, store_dir, at, Lookups.read(spark, data_dir))
     return _merged(load, "currencies").select(fold("code").alias("code_key"), "name", "action")
 
 
-def merge_countries(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def merge_countries(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, at: datetime = BATCH_TIME
+) -> DataFrame:
     """Upsert countries with their continent, currency, codes and population."""
-    load = _begin(spark, data_dir, store_dir, Lookups.read(spark, data_dir))
+    load = _begin(spark, data_dir, store_dir, at, Lookups.read(spark, data_dir))
     return _merged(load, "continents", "currencies", "countries").select(
         fold("name").alias("country_key"),
         "name",
@@ -81,9 +89,11 @@ def merge_countries(spark: SparkSession, data_dir: str, store_dir: str | None =
     )
 
 
-def merge_cities(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def merge_cities(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, at: datetime = BATCH_TIME
+) -> DataFrame:
     """Upsert the cities that have records, filling in stubs under the ids they already have."""
-    load = _begin(spark, data_dir, store_dir, Lookups.read(spark, data_dir))
+    load = _begin(spark, data_dir, store_dir, at, Lookups.read(spark, data_dir))
     cities = _merged(load, "continents", "currencies", "countries", "cities")
     countries = ids_by_name(load.outcome("countries"), "country_key", "id_country")
     return cities.join(countries, "id_country", "left").select(
@@ -112,10 +122,10 @@ def preview_city_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def insert_stub_cities(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, at: datetime = BATCH_TIME
 ) -> DataFrame:
     """Add name-only rows for related cities without a row or a record, and count who names them."""
-    load = _begin(spark, data_dir, store_dir)
+    load = _begin(spark, data_dir, store_dir, at)
     pageless = materialize(dimensions.pageless_names(load.records), "pageless-names")
     merged = dimensions.add_stubs(load.stored("cities"), pageless, load.stamp("cities"))
     load.batch.replace("cities", lambda: merged)
@@ -153,10 +163,7 @@ def assign_city_ids(
 
 
 def backfill_city_geodata(
-    spark: SparkSession,
-    data_dir: str,
-    store_dir: str | None = None,
-    batch_time: datetime = BATCH_TIME,
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, at: datetime = BATCH_TIME
 ) -> DataFrame:
     """Refresh the lookup's columns of stored cities, stubs included, without a crawl.
 
@@ -171,7 +178,7 @@ def backfill_city_geodata(
     refreshed = lookups.add_city_fields(set_aside).withColumns(
         {
             **{c: F.when(changes, F.col(c)).otherwise(F.col("old")[c]) for c in GEODATA},
-            "updated_on": F.when(changes, timestamp(batch_time)).otherwise(F.col("updated_on")),
+            "updated_on": F.when(changes, timestamp(at)).otherwise(F.col("updated_on")),
             "action": F.when(changes, UPDATED).otherwise(UNCHANGED),
         }
     )
@@ -183,27 +190,29 @@ def backfill_city_geodata(
 
 
 def merge_attribute_dictionary(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, at: datetime = BATCH_TIME
 ) -> DataFrame:
     """Extend the open dictionary of tabs and attributes with the names that records bring."""
-    attributes = _merged(_begin(spark, data_dir, store_dir), "tabs", "tab_attributes")
+    attributes = _merged(_begin(spark, data_dir, store_dir, at), "tabs", "tab_attributes")
     return attributes.select("tab", fold("name").alias("name_key"), "name", "action")
 
 
 def merge_city_attributes(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, at: datetime = BATCH_TIME
 ) -> DataFrame:
     """Upsert each city's scores, facts and prices. What later records lack stays."""
-    load = _begin(spark, data_dir, store_dir)
+    load = _begin(spark, data_dir, store_dir, at)
     merged = _with_city_key(load, _merged(load, "tabs", "tab_attributes", "city_attributes"))
     return merged.join(attribute_ids(load.outcome("tab_attributes")), "id_attribute").select(
         "city_key", "tab", "name_key", "attribute_value", "description", "url", "action"
     )
 
 
-def merge_weather(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def merge_weather(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, at: datetime = BATCH_TIME
+) -> DataFrame:
     """Upsert each city's weather by metric and month. Months that later records lack stay."""
-    load = _begin(spark, data_dir, store_dir)
+    load = _begin(spark, data_dir, store_dir, at)
     merged = _with_city_key(load, _merged(load, "tabs", "tab_attributes", "monthly_weather"))
     metrics = load.outcome("tab_attributes").where(F.col("tab") == WEATHER)
     return merged.join(ids_by_name(metrics, "metric_key", "id_attribute"), "id_attribute").select(
@@ -229,9 +238,11 @@ def merge_photos(
     return photos.select("city_key", fold("src").alias("src_key"), "src", batch.alias("batch"))
 
 
-def merge_pros_cons(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def merge_pros_cons(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, at: datetime = BATCH_TIME
+) -> DataFrame:
     """Add the pros and cons that a city does not have yet. One text can be on both sides."""
-    load = _begin(spark, data_dir, store_dir)
+    load = _begin(spark, data_dir, store_dir, at)
     return _with_city_key(load, _merged(load, "pros_and_cons")).select(
         "city_key",
         F.upper("type").alias("type"),
@@ -242,10 +253,10 @@ def merge_pros_cons(spark: SparkSession, data_dir: str, store_dir: str | None =
 
 
 def merge_relationships(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, at: datetime = BATCH_TIME
 ) -> DataFrame:
     """Add the Near, Next and Similar links that are new, with stubs for unknown cities."""
-    load = _begin(spark, data_dir, store_dir, with_stubs=True)
+    load = _begin(spark, data_dir, store_dir, at, with_stubs=True)
     merged = _with_city_key(load, _merged(load, "city_relationships"))
     targets = ids_by_name(load.outcome("cities"), "related_key", "id_related_city")
     named = merged.join(targets, "id_related_city")
@@ -253,10 +264,10 @@ def merge_relationships(
 
 
 def append_new_reviews(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, at: datetime = BATCH_TIME
 ) -> DataFrame:
     """Append the reviews that are newer than all their city had, and tell where each came from."""
-    load = _begin(spark, data_dir, store_dir)
+    load = _begin(spark, data_dir, store_dir, at)
     load.write("reviews", rejected_reviews=undated_reviews(load.records))
     load.publish()
     appended = load.batch.written("reviews", "record_id bigint", "position int")
