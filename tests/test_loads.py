@@ -1,9 +1,11 @@
 """Whole loads leave the store as loading the records one by one would."""
 
+from collections import Counter
 from functools import partial
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.odd_tables import odd_tables
 from tests.page_model import pages_of, records_of, tiles_of, valid_date
@@ -23,8 +25,8 @@ from wanderlake.operators.lookups import Lookups
 from wanderlake.plans import ingest, merges
 from wanderlake.plans.load import Load, load_records
 from wanderlake.sources.landed import read_landed
-from wanderlake.sources.schemas import STORE
-from wanderlake.sources.store import Store
+from wanderlake.sources.schemas import CLOCKS, STORE
+from wanderlake.sources.store import AMENDABLE, Store
 
 
 def assert_same_contents(store: Store, model: StoreModel) -> None:
@@ -58,6 +60,30 @@ def test_loading_records_and_loading_them_again(spark, data_dir, tmp_path):
     assert_equal_stores(Store.open(spark, tmp_path), loaded)
 
 
+def test_small_batches_append_instead_of_rewriting(spark, tmp_path):
+    data_dir = sample_folder("sf0.01")
+    records = read_rows(data_dir, "city_records")
+    few = [city for city, _ in Counter(row["city"] for row in records).most_common(12)]
+    model = StoreModel(data_dir).load(row for row in records if row["city"] in few)
+
+    store = before = ingest.working_copy(spark, data_dir, str(tmp_path))
+    small = read_landed(spark, data_dir, "city_records").where(F.col("city").isin(few))
+    for number, batch in enumerate(ingest.two_batches(small, june(8))):
+        load = Load(store, batch, str(number), ingest.BATCH_TIME, Lookups.read(spark, data_dir))
+        load.write(*STORE)
+        store = load.publish()
+    assert_same_contents(store, model)
+
+    compacted = store.compact()
+    assert_equal_stores(compacted, store)
+    for table in AMENDABLE:
+        assert store.paths(table)[:-2] == before.paths(table) and len(compacted.paths(table)) == 1
+        assert load.batch.written(table).count() < 0.1 * before.read(table).count()
+        assert_same_rows(load.outcome(table).drop("action"), tuples(store.read(table)))
+        clocks = (version.read(table, *CLOCKS[table]) for version in (store, compacted))
+        assert_same_rows(*map(tuples, clocks))
+
+
 def test_odd_records_in_two_batches_from_newest_to_oldest(spark, tmp_path, many_partitions):
     """Only first spellings and appended reviews may depend on the order of batches."""
     folder = write_tables(tmp_path, **odd_tables(seed=4))

@@ -10,6 +10,7 @@ from operator import call
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wanderlake.functions.text import fold
 from wanderlake.operators import dimensions, facts
 from wanderlake.operators.lookups import Lookups
 from wanderlake.operators.merge import IDS_PER_BATCH, UNCHANGED, Stamp
@@ -17,7 +18,7 @@ from wanderlake.operators.pages import page_counts, parse_pages, rejects, to_rec
 from wanderlake.session import run_together
 from wanderlake.sources.schemas import CLOCKS, STORE
 from wanderlake.sources.scratch import ScratchFolder
-from wanderlake.sources.store import Store
+from wanderlake.sources.store import AMENDABLE, Store
 from wanderlake.sources.versions import Batch
 
 logger = logging.getLogger(__name__)
@@ -29,9 +30,11 @@ _PARENT_CHAINS = (
     ("tabs",),
     ("tab_attributes",),
 )
+_PARENTS = {table for chain in _PARENT_CHAINS for table in chain}
 
-# Tables whose rows can change, and the tiny ones, are rewritten. All others are appended to.
-_REWRITTEN = {*CLOCKS, "continents", "tabs", "tab_attributes"}
+# A batch is small if it has at most this many cities, and at most this share of the stored ones.
+_SMALL_BATCH_CITIES = 1_000_000
+_SMALL_BATCH_SHARE = 0.05
 
 
 @dataclass
@@ -42,6 +45,10 @@ class Load:
     stored. After a failure, start a `Load` with the same batch id and input: it takes over the
     finished tables from storage and writes the rest.
 
+    Parents are written whole, and tables that only gain rows are appended to. Attributes and
+    weather are written whole by a large batch. A small one appends the rows of its own cities,
+    and shuffles no other stored rows.
+
     Currencies, countries and cities need `lookups`; links can be written only `with_stubs`.
     """
 
@@ -53,6 +60,7 @@ class Load:
     with_stubs: bool = True
     batch: Batch = field(init=False)
     _stamps: dict[str, Stamp] = field(init=False, default_factory=dict)
+    _is_small: bool = field(init=False, default=False)
 
     def __post_init__(self) -> None:
         self.batch = Batch(self.store, self.batch_id)
@@ -65,11 +73,13 @@ class Load:
         """
         spark = self.store.spark
         chains = [[table for table in chain if table in tables] for chain in _PARENT_CHAINS]
-        children = [table for table in tables if not any(table in chain for chain in chains)]
+        children = [table for table in tables if table not in _PARENTS]
         steps = [partial(self._merge, *chain) for chain in chains if chain]
         steps += [partial(self._log, name, rows) for name, rows in logs.items()]
-        if children and "cities" not in tables:
-            steps.append(self.register_cities)
+        if children:
+            steps.append(self._measure)
+            if "cities" not in tables:
+                steps.append(self.register_cities)
         run_together(spark, self.stamp, tables)
         run_together(spark, call, steps)
         run_together(spark, self._merge, children)
@@ -86,13 +96,19 @@ class Load:
     def outcome(self, table: str) -> DataFrame:
         """A written table as read back, with the `action` that this batch took on each row."""
         written = self.batch.written(table, "action string")
-        if table in _REWRITTEN:
+        if self._is_written_whole(table):
             return written
-        return written.union(self.store.read(table).withColumn("action", F.lit(UNCHANGED)))
+        others = self.store.read(table).withColumn("action", F.lit(UNCHANGED))
+        return written.union(others.join(written, "id", "anti") if table in AMENDABLE else others)
 
     def stored(self, table: str) -> DataFrame:
-        """A table before this batch, with the clocks of its rows."""
-        return self.store.read(table, *CLOCKS.get(table, ()))
+        """The stored rows that this batch can affect, with their clocks."""
+        own_cities = None
+        if self._is_small and table not in _PARENTS:
+            keys = F.broadcast(self.records.select(fold("city").alias("city_key")).distinct())
+            cities = facts.city_ids(self.batch.after.read("cities"))
+            own_cities = F.broadcast(cities.join(keys, "city_key"))
+        return self.store.read(table, *CLOCKS.get(table, ()), of_cities=own_cities)
 
     def stamp(self, table: str) -> Stamp:
         """The time for this batch's rows in a table, and a range of ids reserved for them."""
@@ -104,13 +120,26 @@ class Load:
     def _log(self, name: str, rows: DataFrame) -> None:
         self.batch.append(name, lambda: rows.withColumn("batch_id", F.lit(self.batch_id)))
 
+    def _measure(self) -> None:
+        n_stored = self.store.read("cities").count()
+        n_own = self.records.select("city").distinct().count()
+        self._is_small = n_own <= min(_SMALL_BATCH_CITIES, _SMALL_BATCH_SHARE * n_stored)
+
+    def _is_written_whole(self, table: str) -> bool:
+        return table in _PARENTS or (table in AMENDABLE and not self._is_small)
+
     def _merge(self, *tables: str) -> None:
         for table in tables:
-            save = self.batch.replace if table in _REWRITTEN else self.batch.append
-            save(table, partial(self._rows, table))
+            if self._is_written_whole(table):
+                self.batch.replace(table, partial(self._rows, table))
+            else:
+                self.batch.append(table, partial(self._versioned_rows, table))
+
+    def _versioned_rows(self, table: str) -> DataFrame:
+        return self._rows(table).withColumn("version", F.lit(self.store.version + 1))
 
     def _rows(self, table: str) -> DataFrame:
-        """What to write for a table: all of it if it is rewritten, else its new rows."""
+        """The stored rows of an upserted table after the merge; of any other, its new rows."""
         given, stamp = (self.stored(table), self.records), self.stamp(table)
         lookups, parent = self.lookups, self.batch.after.read
         match table:

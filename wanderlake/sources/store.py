@@ -21,6 +21,16 @@ _INLINE = {
     "tabs": ("tab_attributes", {"name": "tab"}),
 }
 
+# The two large upserted tables. A small batch does not rewrite them but appends its rows with its
+# `version`; those supersede earlier rows of the same id until the table is next written whole.
+AMENDABLE = ("city_attributes", "monthly_weather")
+
+
+def _only(rows: DataFrame, cities: DataFrame | None) -> DataFrame:
+    if cities is None:
+        return rows
+    return rows.join(cities, "id_city", "left_semi").select(rows.columns)
+
 
 class Store(Tables):
     """One version of a store. A folder of plain `<table>.parquet` files is a store too."""
@@ -30,18 +40,23 @@ class Store(Tables):
         """The store in a folder, as it is now."""
         return cls.latest(spark, root, STORE | LOAD_LOGS)
 
-    def read(self, table: str, *extra_columns: str) -> DataFrame:
+    def read(
+        self, table: str, *extra_columns: str, of_cities: DataFrame | None = None
+    ) -> DataFrame:
+        """A table's current rows; with `of_cities`, only those whose `id_city` is in that frame."""
         if not self.folders:
             raise FileNotFoundError(f"there is no store in {self.root}; create one first")
-        rows = super().read(table, *extra_columns)
-        if table in self.folders or table not in _INLINE:
-            return rows
-        host, columns = _INLINE[table]
-        key = next(iter(columns.values()))
-        sources = {"id": "id", "created_on": "created_on", **columns}
-        least = (F.expr(f"min({source}) AS {name}") for name, source in sources.items())
-        inline = self.read(host).dropna(subset=key).groupBy(fold(key).alias("key")).agg(*least)
-        return rows.unionByName(inline.drop("key"), allowMissingColumns=True)
+        if table in AMENDABLE and len(self.paths(table)) > 1:
+            base, later = self.part(table, slice(1)), self.part(table, slice(1, None))
+            amended = _only(Tables.read(later, table, *extra_columns, "version int"), of_cities)
+            kept = base.read(table, *extra_columns, of_cities=of_cities)
+            row = F.max_by(F.struct(kept.columns), "version").alias("row")
+            newest = amended.groupBy("id").agg(row).select("row.*")
+            return kept.join(amended, "id", "left_anti").unionByName(newest)
+        rows = _only(super().read(table, *extra_columns), of_cities)
+        if table in _INLINE and table not in self.folders:
+            return rows.unionByName(self._inline(table), allowMissingColumns=True)
+        return rows
 
     def last_id(self, table: str) -> int:
         """The id after which a table's ids are unused.
@@ -65,6 +80,19 @@ class Store(Tables):
         run_together(self.spark, copy, self.folders)
         return self.open(self.spark, root)
 
+    def _inline(self, table: str) -> DataFrame:
+        host, columns = _INLINE[table]
+        key = next(iter(columns.values()))
+        sources = {"id": "id", "created_on": "created_on", **columns}
+        least = (F.expr(f"min({source}) AS {name}") for name, source in sources.items())
+        keyed = self.read(host).dropna(subset=key).groupBy(fold(key).alias("key"))
+        return keyed.agg(*least).drop("key")
+
+    def _to_compact(self, table: str) -> tuple[list[str], DataFrame]:
+        if table in AMENDABLE:
+            return [], self.read(table, *CLOCKS[table])
+        return super()._to_compact(table)
+
 
 def create_store(spark: SparkSession, store_dir: str, force: bool = False) -> list[str]:
     """Create the tables that a store lacks, empty, and return their names.

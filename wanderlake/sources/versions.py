@@ -64,6 +64,10 @@ class Tables:
             return self.spark.read.schema(schema).parquet(*paths)
         return empty_frame(self.spark, schema)
 
+    def part(self, table: str, folders: slice) -> Self:
+        """A view that has only some of a table's folders."""
+        return replace(self, folders={table: self.folders[table][folders]})
+
     def publish(self, **changes) -> Self:
         """Record the next version. Raises `FileExistsError` if another writer already has."""
         following = replace(self, **{"version": self.version + 1, **changes})
@@ -79,20 +83,22 @@ class Tables:
         return self.publish(root=str(root), version=1, folders=shared)
 
     def compact(self, most_folders: int = 2) -> Self:
-        """Merge the appended folders of each table that has more than `most_folders`.
-
-        A table's first folder, which usually holds most of it, is left where it is.
-        """
+        """Merge the folders of each table that has more than `most_folders`."""
 
         def merged(table: str) -> list[str]:
+            kept, rows = self._to_compact(table)
             folder = f"{table}/{self.version + 1:010}-compacted-{uuid4().hex[:8]}"
-            self.spark.read.parquet(*self.paths(table)[1:]).write.parquet(f"{self.root}/{folder}")
-            return [self.folders[table][0], folder]
+            rows.write.parquet(f"{self.root}/{folder}")
+            return [*kept, folder]
 
         scattered = [table for table in self.folders if len(self.folders[table]) > most_folders]
         compacted = dict(zip(scattered, run_together(self.spark, merged, scattered)))
         return self.publish(folders={**self.folders, **compacted}) if compacted else self
 
+    def _to_compact(self, table: str) -> tuple[list[str], DataFrame]:
+        """The folders to keep and the rows to rewrite. The first folder is usually the largest."""
+        return self.folders[table][:1], self.part(table, slice(1, None)).read(table)
+
 
 class Batch:
     """The writes that lead from one version to the next.
@@ -123,8 +129,7 @@ class Batch:
 
     def written(self, table: str, *extra_columns: str) -> DataFrame:
         """The rows of a table that this batch wrote."""
-        own = replace(self.before, folders={table: self._written[table][-1:]})
-        return own.read(table, *extra_columns)
+        return self.after.part(table, slice(-1, None)).read(table, *extra_columns)
 
     def publish(self) -> Tables:
         """Make all writes visible at once."""

@@ -17,7 +17,7 @@ from wanderlake.sources.versions import Batch, Tables
 BYTES_PER_BATCH = 200 * 1024**3
 
 # Every micro-batch appends a folder to some tables. Beyond this many, they are compacted.
-MOST_FOLDERS = 100
+MOST_FOLDERS = 50
 
 
 def landed_stream(spark: SparkSession, landing_dir: str, table: str) -> DataFrame:
