@@ -25,8 +25,8 @@ from wanderlake.operators.lookups import Lookups
 from wanderlake.plans import ingest, merges
 from wanderlake.plans.load import Load, load_records
 from wanderlake.sources.landed import read_landed
-from wanderlake.sources.schemas import CLOCKS, STORE
-from wanderlake.sources.store import AMENDABLE, Store
+from wanderlake.sources.schemas import STORE
+from wanderlake.sources.store import Store
 
 
 def assert_same_contents(store: Store, model: StoreModel) -> None:
@@ -76,11 +76,11 @@ def test_small_batches_append_instead_of_rewriting(spark, tmp_path):
 
     compacted = store.compact()
     assert_equal_stores(compacted, store)
-    for table in AMENDABLE:
+    for table in Store.row_keys:
         assert store.paths(table)[:-2] == before.paths(table) and len(compacted.paths(table)) == 1
         assert load.batch.written(table).count() < 0.1 * before.read(table).count()
         assert_same_rows(load.outcome(table).drop("action"), tuples(store.read(table)))
-        clocks = (version.read(table, *CLOCKS[table]) for version in (store, compacted))
+        clocks = (version.read_for_update(table) for version in (store, compacted))
         assert_same_rows(*map(tuples, clocks))
 
 

@@ -21,7 +21,7 @@ from tests.support import (
 )
 from wanderlake.operators.lookups import Lookups
 from wanderlake.sources.store import Store
-from wanderlake.sources.versions import Batch, Tables
+from wanderlake.sources.versions import Batch
 from wanderlake.streaming import fetches, fetches_sql, pages, records, records_sql
 
 
@@ -59,7 +59,7 @@ def test_fetch_health_counts_late_and_repeated_pages_once(spark, tmp_path, crash
         if number == 1:
             crash_once(job)
         job()
-    hours = Tables.latest(spark, tmp_path / "out", fetches.HEALTH_TABLES).read("hours")
+    hours = fetches.FetchHealth.open(spark, tmp_path / "out").read("hours")
     whole = write_tables(tmp_path / "whole", city_pages=ODD_PAGES)
     assert_matches_sql(hours, whole, fetches_sql.FETCH_HEALTH)
 
@@ -78,9 +78,9 @@ def test_record_jobs_take_late_and_repeated_records_once(spark, tmp_path, crash_
                 crash_once(job)
             else:
                 job()
-    ranks = Tables.latest(spark, tmp_path / "ranks", records.RANK_TABLES).read("ranks")
+    ranks = records.CityRanks.open(spark, tmp_path / "ranks").read("ranks")
     assert_matches_sql(ranks, whole, records_sql.CITY_RANKS)
-    feed = Tables.latest(spark, tmp_path / "feed", records.FEED_TABLES).read("unseen_reviews")
+    feed = records.ReviewFeed.open(spark, tmp_path / "feed").read("unseen_reviews")
     assert_matches_sql(feed, whole, records_sql.UNSEEN_REVIEWS)
 
 
@@ -126,9 +126,8 @@ def test_a_late_fetch_improves_a_match_and_both_ends_of_the_hour_count(spark, tm
             write_table(tmp_path / table / f"{number}.parquet", table, rows)
         folders = (str(tmp_path / name) for name in ("listing_pages", "city_pages", "out"))
         fetches.match_fetches(spark, *folders)
-    matches = Tables.latest(spark, tmp_path / "out", fetches.MATCHING_TABLES).read("matches")
-    found = matches.select("listing_id", "url", "page_id", "delay_seconds")
-    assert_same_rows(found, expected_matches(listings, fetched))
+    matches = fetches.FetchMatches.open(spark, tmp_path / "out").read("matches")
+    assert_same_rows(matches, expected_matches(listings, fetched))
 
 
 def test_streamed_pages_give_the_cities_of_one_batch(spark):

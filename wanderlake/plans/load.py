@@ -16,9 +16,9 @@ from wanderlake.operators.lookups import Lookups
 from wanderlake.operators.merge import IDS_PER_BATCH, UNCHANGED, Stamp
 from wanderlake.operators.pages import page_counts, parse_pages, rejects, to_records
 from wanderlake.session import run_together
-from wanderlake.sources.schemas import CLOCKS, STORE
+from wanderlake.sources.schemas import STORE
 from wanderlake.sources.scratch import ScratchFolder
-from wanderlake.sources.store import AMENDABLE, Store
+from wanderlake.sources.store import Store
 from wanderlake.sources.versions import Batch
 
 logger = logging.getLogger(__name__)
@@ -87,7 +87,7 @@ class Load:
     def register_cities(self) -> None:
         """Instead of merging cities, only give the unseen ones an id."""
         given = self.stored("cities"), self.records, self.stamp("cities"), self.with_stubs
-        self.batch.replace("cities", partial(dimensions.register_cities, *given))
+        self.batch.replace("cities", dimensions.register_cities(*given))
 
     def publish(self) -> Store:
         """Show the written tables to readers, all at once."""
@@ -99,7 +99,9 @@ class Load:
         if self._is_written_whole(table):
             return written
         others = self.store.read(table).withColumn("action", F.lit(UNCHANGED))
-        return written.union(others.join(written, "id", "anti") if table in AMENDABLE else others)
+        if table in Store.row_keys:
+            others = others.join(written, "id", "left_anti")
+        return written.union(others)
 
     def stored(self, table: str) -> DataFrame:
         """The stored rows that this batch can affect, with their clocks."""
@@ -107,8 +109,8 @@ class Load:
         if self._is_small and table not in _PARENTS:
             keys = F.broadcast(self.records.select(fold("city").alias("city_key")).distinct())
             cities = facts.city_ids(self.batch.after.read("cities"))
-            own_cities = F.broadcast(cities.join(keys, "city_key"))
-        return self.store.read(table, *CLOCKS.get(table, ()), of_cities=own_cities)
+            own_cities = F.broadcast(cities.join(keys, "city_key").select("id_city"))
+        return self.store.read_for_update(table, only=own_cities)
 
     def stamp(self, table: str) -> Stamp:
         """The time for this batch's rows in a table, and a range of ids reserved for them."""
@@ -118,7 +120,7 @@ class Load:
         return self._stamps[table]
 
     def _log(self, name: str, rows: DataFrame) -> None:
-        self.batch.append(name, lambda: rows.withColumn("batch_id", F.lit(self.batch_id)))
+        self.batch.append(name, rows.withColumn("batch_id", F.lit(self.batch_id)))
 
     def _measure(self) -> None:
         n_stored = self.store.read("cities").count()
@@ -126,17 +128,12 @@ class Load:
         self._is_small = n_own <= min(_SMALL_BATCH_CITIES, _SMALL_BATCH_SHARE * n_stored)
 
     def _is_written_whole(self, table: str) -> bool:
-        return table in _PARENTS or (table in AMENDABLE and not self._is_small)
+        return table in _PARENTS or (table in Store.row_keys and not self._is_small)
 
     def _merge(self, *tables: str) -> None:
         for table in tables:
-            if self._is_written_whole(table):
-                self.batch.replace(table, partial(self._rows, table))
-            else:
-                self.batch.append(table, partial(self._versioned_rows, table))
-
-    def _versioned_rows(self, table: str) -> DataFrame:
-        return self._rows(table).withColumn("version", F.lit(self.store.version + 1))
+            save = self.batch.replace if self._is_written_whole(table) else self.batch.append
+            save(table, self._rows(table))
 
     def _rows(self, table: str) -> DataFrame:
         """The stored rows of an upserted table after the merge; of any other, its new rows."""

@@ -28,7 +28,7 @@ from wanderlake.plans.ingest import (
 )
 from wanderlake.plans.load import Load
 from wanderlake.sources.landed import read_landed
-from wanderlake.sources.schemas import CLOCKS, WEATHER
+from wanderlake.sources.schemas import WEATHER
 from wanderlake.sources.scratch import materialize
 from wanderlake.sources.store import Store
 from wanderlake.sources.versions import Batch
@@ -128,7 +128,7 @@ def insert_stub_cities(
     load = _begin(spark, data_dir, store_dir, at)
     pageless = materialize(dimensions.pageless_names(load.records), "pageless-names")
     merged = dimensions.add_stubs(load.stored("cities"), pageless, load.stamp("cities"))
-    load.batch.replace("cities", lambda: merged)
+    load.batch.replace("cities", merged)
     load.publish()
     stubs = load.outcome("cities").where(F.col("action") == INSERTED).join(pageless, "name")
     return stubs.select(F.col("key").alias("city_key"), "name", "n_records")
@@ -171,7 +171,7 @@ def backfill_city_geodata(
     """
     store = working_copy(spark, data_dir, store_dir)
     lookups = Lookups.read(spark, data_dir)
-    stored = store.read("cities", *CLOCKS["cities"])
+    stored = store.read_for_update("cities")
     old = F.struct(*GEODATA).alias("old")
     set_aside = stored.select("*", F.col("name").alias("city"), old).drop(*GEODATA)
     changes = F.col("city_matched") & ~F.col("old").eqNullSafe(F.struct(*GEODATA))
@@ -183,7 +183,7 @@ def backfill_city_geodata(
         }
     )
     batch = Batch(store, new_batch_id())
-    batch.replace("cities", lambda: refreshed.select(*stored.columns, "action"))
+    batch.replace("cities", refreshed.select(*stored.columns, "action"))
     batch.publish()
     written = batch.written("cities", "action string")
     return written.select("id", "name", "city_rank", *GEODATA, "action", "updated_on")

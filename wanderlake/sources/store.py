@@ -1,7 +1,7 @@
 """The store: twelve normalised tables of city data."""
 
 from dataclasses import replace
-from functools import partial, reduce
+from functools import reduce
 from typing import Self
 from uuid import uuid4
 
@@ -21,39 +21,18 @@ _INLINE = {
     "tabs": ("tab_attributes", {"name": "tab"}),
 }
 
-# The two large upserted tables. A small batch does not rewrite them but appends its rows with its
-# `version`; those supersede earlier rows of the same id until the table is next written whole.
-AMENDABLE = ("city_attributes", "monthly_weather")
-
-
-def _only(rows: DataFrame, cities: DataFrame | None) -> DataFrame:
-    if cities is None:
-        return rows
-    return rows.join(cities, "id_city", "left_semi").select(rows.columns)
-
 
 class Store(Tables):
     """One version of a store. A folder of plain `<table>.parquet` files is a store too."""
 
-    @classmethod
-    def open(cls, spark: SparkSession, root: str) -> Self:
-        """The store in a folder, as it is now."""
-        return cls.latest(spark, root, STORE | LOAD_LOGS)
+    schemas = STORE | LOAD_LOGS
+    row_keys = {"city_attributes": ["id"], "monthly_weather": ["id"]}
+    bookkeeping = CLOCKS
 
-    def read(
-        self, table: str, *extra_columns: str, of_cities: DataFrame | None = None
-    ) -> DataFrame:
-        """A table's current rows; with `of_cities`, only those whose `id_city` is in that frame."""
+    def read(self, table: str, *extra_columns: str, only: DataFrame | None = None) -> DataFrame:
         if not self.folders:
             raise FileNotFoundError(f"there is no store in {self.root}; create one first")
-        if table in AMENDABLE and len(self.paths(table)) > 1:
-            base, later = self.part(table, slice(1)), self.part(table, slice(1, None))
-            amended = _only(Tables.read(later, table, *extra_columns, "version int"), of_cities)
-            kept = base.read(table, *extra_columns, of_cities=of_cities)
-            row = F.max_by(F.struct(kept.columns), "version").alias("row")
-            newest = amended.groupBy("id").agg(row).select("row.*")
-            return kept.join(amended, "id", "left_anti").unionByName(newest)
-        rows = _only(super().read(table, *extra_columns), of_cities)
+        rows = super().read(table, *extra_columns, only=only)
         if table in _INLINE and table not in self.folders:
             return rows.unionByName(self._inline(table), allowMissingColumns=True)
         return rows
@@ -75,7 +54,7 @@ class Store(Tables):
         """Write an independent copy with one plain `<table>.parquet` folder per table."""
 
         def copy(table: str) -> None:
-            self.read(table, *CLOCKS.get(table, ())).write.parquet(f"{root}/{table}.parquet")
+            self.read_for_update(table).write.parquet(f"{root}/{table}.parquet")
 
         run_together(self.spark, copy, self.folders)
         return self.open(self.spark, root)
@@ -88,11 +67,6 @@ class Store(Tables):
         keyed = self.read(host).dropna(subset=key).groupBy(fold(key).alias("key"))
         return keyed.agg(*least).drop("key")
 
-    def _to_compact(self, table: str) -> tuple[list[str], DataFrame]:
-        if table in AMENDABLE:
-            return [], self.read(table, *CLOCKS[table])
-        return super()._to_compact(table)
-
 
 def create_store(spark: SparkSession, store_dir: str, force: bool = False) -> list[str]:
     """Create the tables that a store lacks, empty, and return their names.
@@ -108,7 +82,7 @@ def create_store(spark: SparkSession, store_dir: str, force: bool = False) -> li
         batch = Batch(store, f"setup-{uuid4().hex[:8]}")
 
         def create(table: str) -> None:
-            batch.replace(table, partial(empty_frame, spark, STORE[table]))
+            batch.replace(table, empty_frame(spark, STORE[table]))
 
         run_together(spark, create, missing)
         if not store.folders:

@@ -13,12 +13,13 @@ only one writer at a time.
 
 import json
 import re
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
-from typing import Self
+from typing import ClassVar, Self
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wanderlake.session import run_together
 from wanderlake.sources.files import Files
@@ -29,44 +30,68 @@ _PUBLISHED = ("version", "batches", "counters", "folders")
 
 @dataclass(frozen=True)
 class Tables:
-    """One version of the tables under a root folder, and of the `counters` that go with them."""
+    """One version of the tables under a root folder, and of the `counters` that go with them.
+
+    A subclass declares the `schemas`. For a table with an entry in `row_keys`, an appended row
+    supersedes earlier ones with the same key, so a batch can change it without rewriting it.
+    `bookkeeping` declares columns that later batches need but readers do not see.
+    """
+
+    schemas: ClassVar[Mapping[str, str]]
+    row_keys: ClassVar[Mapping[str, list[str]]] = {}
+    bookkeeping: ClassVar[Mapping[str, list[str]]] = {}
 
     spark: SparkSession
     root: str
-    schemas: Mapping[str, str]
     folders: Mapping[str, list[str]]
     version: int = 0
     batches: list[str] = field(default_factory=list)
     counters: Mapping[str, int] = field(default_factory=dict)
 
     @classmethod
-    def latest(cls, spark: SparkSession, root: str, schemas: Mapping[str, str]) -> Self:
+    def open(cls, spark: SparkSession, root: str) -> Self:
         """The newest published version. A missing folder holds no tables."""
         files, root = Files(spark), str(root)
         if published := files.names(f"{root}/_versions", "[0-9]*.json"):
             state = json.loads(files.read_text(f"{root}/_versions/{published[-1]}"))
-            return cls(spark, root, schemas, **state)
-        plain = files.names(root, "{" + ",".join(schemas) + "}.parquet")
-        folders = {name.removesuffix(".parquet"): [name] for name in plain}
-        return cls(spark, root, schemas, folders)
+            return cls(spark, root, **state)
+        plain = files.names(root, "{" + ",".join(cls.schemas) + "}.parquet")
+        return cls(spark, root, {name.removesuffix(".parquet"): [name] for name in plain})
 
     def paths(self, table: str) -> list[str]:
-        """The Parquet folders that together hold a table."""
+        """The Parquet folders that together hold a table, oldest first."""
         return [f if ":" in f else f"{self.root}/{f}" for f in self.folders.get(table, [])]
 
-    def read(self, table: str, *extra_columns: str) -> DataFrame:
-        """A table with its declared schema; empty if it was never written.
+    def scan(self, table: str, paths: list[str], *extra_columns: str) -> DataFrame:
+        """All rows in some of a table's folders, with its declared schema.
 
         `extra_columns`, such as 'action string', are null in folders that lack them.
         """
         schema = ", ".join([self.schemas[table], *extra_columns])
-        if paths := self.paths(table):
-            return self.spark.read.schema(schema).parquet(*paths)
-        return empty_frame(self.spark, schema)
-
-    def part(self, table: str, folders: slice) -> Self:
-        """A view that has only some of a table's folders."""
-        return replace(self, folders={table: self.folders[table][folders]})
+        if not paths:
+            return empty_frame(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(*paths)
+
+    def read(self, table: str, *extra_columns: str, only: DataFrame | None = None) -> DataFrame:
+        """A table's current rows; with `only`, those that agree with one of that frame's rows."""
+
+        def rows(paths: list[str], *more_columns: str) -> DataFrame:
+            scan = self.scan(table, paths, *extra_columns, *more_columns)
+            if only is None:
+                return scan
+            return scan.join(only, only.columns, "left_semi").select(scan.columns)
+
+        paths, key = self.paths(table), self.row_keys.get(table)
+        if not key or len(paths) <= 1:
+            return rows(paths)
+        first, later = rows(paths[:1]), rows(paths[1:], "version int")
+        newest = later.groupBy(key).agg(F.max_by(F.struct(first.columns), "version").alias("row"))
+        kept = first.join(later, key, "left_anti").select(first.columns)
+        return kept.union(newest.select("row.*"))
+
+    def read_for_update(self, table: str, only: DataFrame | None = None) -> DataFrame:
+        """`read` with the table's bookkeeping columns."""
+        return self.read(table, *self.bookkeeping.get(table, ()), only=only)
 
     def publish(self, **changes) -> Self:
         """Record the next version. Raises `FileExistsError` if another writer already has."""
@@ -83,10 +108,16 @@ class Tables:
         return self.publish(root=str(root), version=1, folders=shared)
 
     def compact(self, most_folders: int = 2) -> Self:
-        """Merge the folders of each table that has more than `most_folders`."""
+        """Merge the folders of each table that has more than `most_folders`.
+
+        Unless rows in it may be superseded, the first and usually largest folder stays as it is.
+        """
 
         def merged(table: str) -> list[str]:
-            kept, rows = self._to_compact(table)
+            if table in self.row_keys:
+                kept, rows = [], self.read_for_update(table)
+            else:
+                kept, rows = self.folders[table][:1], self.scan(table, self.paths(table)[1:])
             folder = f"{table}/{self.version + 1:010}-compacted-{uuid4().hex[:8]}"
             rows.write.parquet(f"{self.root}/{folder}")
             return [*kept, folder]
@@ -95,10 +126,6 @@ class Tables:
         compacted = dict(zip(scattered, run_together(self.spark, merged, scattered)))
         return self.publish(folders={**self.folders, **compacted}) if compacted else self
 
-    def _to_compact(self, table: str) -> tuple[list[str], DataFrame]:
-        """The folders to keep and the rows to rewrite. The first folder is usually the largest."""
-        return self.folders[table][:1], self.part(table, slice(1, None)).read(table)
-
 
 class Batch:
     """The writes that lead from one version to the next.
@@ -110,7 +137,7 @@ class Batch:
     def __init__(self, before: Tables, batch_id: str):
         if not re.fullmatch(r"[A-Za-z0-9_.-]+", batch_id):
             raise ValueError(f"a batch id holds only letters, digits, '_', '.', '-': {batch_id!r}")
-        self.before, self.batch_id = before, batch_id
+        self.before, self.batch_id, self.version = before, batch_id, before.version + 1
         self.counters = dict(before.counters)
         self._written: dict[str, list[str]] = {}
 
@@ -119,29 +146,30 @@ class Batch:
         """The tables as they will be if the batch is published now."""
         return replace(self.before, folders={**self.before.folders, **self._written})
 
-    def replace(self, table: str, rows: Callable[[], DataFrame]) -> None:
-        """Make `rows()` the whole table."""
+    def replace(self, table: str, rows: DataFrame) -> None:
+        """Make `rows` the whole table."""
         self._written[table] = [self._write_once(table, rows)]
 
-    def append(self, table: str, rows: Callable[[], DataFrame]) -> None:
-        """Add `rows()` to the table without rewriting it."""
-        self._written[table] = [*self.before.folders.get(table, []), self._write_once(table, rows)]
+    def append(self, table: str, rows: DataFrame) -> None:
+        """Add `rows` to the table without rewriting it."""
+        folder = self._write_once(table, rows.withColumn("version", F.lit(self.version)))
+        self._written[table] = [*self.before.folders.get(table, []), folder]
 
     def written(self, table: str, *extra_columns: str) -> DataFrame:
         """The rows of a table that this batch wrote."""
-        return self.after.part(table, slice(-1, None)).read(table, *extra_columns)
+        return self.after.scan(table, self.after.paths(table)[-1:], *extra_columns)
 
     def publish(self) -> Tables:
         """Make all writes visible at once."""
         batches = [*self.before.batches, self.batch_id]
         return self.after.publish(batches=batches, counters=self.counters)
 
-    def _write_once(self, table: str, rows: Callable[[], DataFrame]) -> str:
+    def _write_once(self, table: str, rows: DataFrame) -> str:
         files, root = Files(self.before.spark), self.before.root
-        prefix = f"{self.before.version + 1:010}-{self.batch_id}-"
+        prefix = f"{self.version:010}-{self.batch_id}-"
         for name in files.names(f"{root}/{table}", prefix + "?" * 8):
             if files.exists(f"{root}/{table}/{name}/_SUCCESS"):
                 return f"{table}/{name}"
         folder = f"{table}/{prefix}{uuid4().hex[:8]}"
-        rows().write.parquet(f"{root}/{folder}")
+        rows.write.parquet(f"{root}/{folder}")
         return folder

@@ -16,23 +16,33 @@ from wanderlake.sources.scratch import new_folder
 from wanderlake.sources.versions import Batch, Tables
 from wanderlake.streaming.runner import keep_up_to_date, landed_stream, replay
 
-HEALTH_TABLES = {
-    "counted": "page_id bigint, hour_start timestamp_ntz, status_code int",
-    "hours": (
-        "hour_start timestamp_ntz, n_ok bigint, n_http_errors bigint, n_transport_errors bigint, "
-        "error_rate double"
-    ),
-}
-MATCHING_TABLES = {
-    "events": "url string, hour timestamp_ntz, at timestamp_ntz, listing_id bigint, page_id bigint",
-    "matches": (
-        "url string, hour timestamp_ntz, listing_id bigint, page_id bigint, delay_seconds bigint"
-    ),
-}
-
 _SLOT = ["url", "hour"]
 
 
+class FetchHealth(Tables):
+    """What `watch_fetch_health` writes."""
+
+    schemas = {
+        "counted": "page_id bigint, hour_start timestamp_ntz, status_code int",
+        "hours": (
+            "hour_start timestamp_ntz, n_ok bigint, n_http_errors bigint, "
+            "n_transport_errors bigint, error_rate double"
+        ),
+    }
+
+
+class FetchMatches(Tables):
+    """What `match_fetches` writes."""
+
+    schemas = {
+        "events": (
+            "url string, hour timestamp_ntz, at timestamp_ntz, listing_id bigint, page_id bigint"
+        ),
+        "matches": "listing_id bigint, url string, page_id bigint, delay_seconds bigint",
+    }
+    row_keys = {"matches": ["listing_id", "url"]}
+
+
 def watch_fetch_health(spark: SparkSession, pages_dir: str, output_dir: str) -> None:
     """Bring the table `hours` in `output_dir` up to date with the pages that have landed.
 
@@ -56,7 +66,7 @@ def watch_fetch_health(spark: SparkSession, pages_dir: str, output_dir: str) ->
         same_hours = F.col("hour_start").between(*map(timestamp, span))
         counted = batch.before.read("counted").where(same_hours)
         new_pages = arrived.dropDuplicates(["page_id"]).join(counted, "page_id", "left_anti")
-        batch.append("counted", lambda: new_pages)
+        batch.append("counted", new_pages)
         added = batch.written("counted").groupBy("hour_start")
         hours = (
             added.agg(*(F.count_if(outcome).alias(name) for name, outcome in outcomes.items()))
@@ -65,9 +75,9 @@ def watch_fetch_health(spark: SparkSession, pages_dir: str, output_dir: str) ->
             .agg(*(F.sum(name).alias(name) for name in outcomes))
             .withColumn("error_rate", n_errors / (n_errors + F.col("n_ok")))
         )
-        batch.replace("hours", lambda: hours)
+        batch.replace("hours", hours)
 
-    keep_up_to_date(pages, output_dir, HEALTH_TABLES, update)
+    keep_up_to_date(pages, output_dir, FetchHealth, update)
 
 
 def stream_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +85,7 @@ def stream_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
     output_dir = new_folder(spark, "fetch-health")
     job = partial(watch_fetch_health, spark, output_dir=output_dir)
     replay(spark, data_dir, ["city_pages"], job)
-    return Tables.latest(spark, output_dir, HEALTH_TABLES).read("hours")
+    return FetchHealth.open(spark, output_dir).read("hours")
 
 
 def _matches(events: DataFrame) -> DataFrame:
@@ -89,8 +99,8 @@ def _matches(events: DataFrame) -> DataFrame:
         .withColumn("next", F.min(fetch).over(from_then_on))
         .where(F.col("listing_id").isNotNull())
         .select(
-            *_SLOT,
             "listing_id",
+            "url",
             F.when(in_time, F.col("next.page_id")).alias("page_id"),
             F.when(in_time, delay.cast("bigint")).alias("delay_seconds"),
         )
@@ -121,13 +131,11 @@ def match_fetches(
     )
 
     def update(batch: Batch, arrived: DataFrame) -> None:
-        batch.append("events", arrived.distinct)
+        batch.append("events", arrived.distinct())
         touched = batch.written("events").select(_SLOT).distinct()
-        settled = batch.before.read("matches").join(touched, _SLOT, "left_anti")
-        renewed = _matches(batch.after.read("events").join(touched, _SLOT, "left_semi"))
-        batch.replace("matches", lambda: settled.unionByName(renewed))
+        batch.append("matches", _matches(batch.after.read("events", only=touched)))
 
-    keep_up_to_date(events, output_dir, MATCHING_TABLES, update)
+    keep_up_to_date(events, output_dir, FetchMatches, update)
 
 
 def stream_fetch_matching(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,5 +143,4 @@ def stream_fetch_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     output_dir = new_folder(spark, "fetch-matching")
     job = partial(match_fetches, spark, output_dir=output_dir)
     replay(spark, data_dir, ["listing_pages", "city_pages"], job)
-    matches = Tables.latest(spark, output_dir, MATCHING_TABLES).read("matches")
-    return matches.select("listing_id", "url", "page_id", "delay_seconds")
+    return FetchMatches.open(spark, output_dir).read("matches")

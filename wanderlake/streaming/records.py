@@ -17,13 +17,24 @@ from wanderlake.streaming.runner import keep_up_to_date, landed_stream, replay
 
 _SIGHTING = "struct<fetched_at timestamp_ntz, record_id bigint, city_rank int>"
 
-RANK_TABLES = {
-    "ranks": (
-        "city_key string, current_rank int, previous_rank int, best_rank int, worst_rank int, "
-        "last_seen timestamp_ntz"
-    )
-}
-FEED_TABLES = {"unseen_reviews": "city_key string, published_date date, description string"}
+
+class CityRanks(Tables):
+    """What `track_ranks` writes."""
+
+    schemas = {
+        "ranks": (
+            "city_key string, current_rank int, previous_rank int, best_rank int, worst_rank int, "
+            "last_seen timestamp_ntz"
+        )
+    }
+    row_keys = {"ranks": ["city_key"]}
+    bookkeeping = {"ranks": [f"latest_two array<{_SIGHTING}>"]}
+
+
+class ReviewFeed(Tables):
+    """What `feed_unseen_reviews` writes."""
+
+    schemas = {"unseen_reviews": "city_key string, published_date date, description string"}
 
 
 def _ranks(sightings: DataFrame) -> DataFrame:
@@ -54,18 +65,18 @@ def track_ranks(spark: SparkSession, records_dir: str, output_dir: str) -> None:
     sightings = reshape.keyed(landed_stream(spark, records_dir, "city_records"), sighting, *ranks)
 
     def update(batch: Batch, arrived: DataFrame) -> None:
-        stored = batch.before.read("ranks", f"latest_two array<{_SIGHTING}>")
+        stored = batch.before.read_for_update("ranks", only=arrived.select("city_key").distinct())
         known = stored.withColumn("sighting", F.explode("latest_two")).select(arrived.columns)
-        batch.replace("ranks", lambda: _ranks(known.union(arrived)))
+        batch.append("ranks", _ranks(known.union(arrived)))
 
-    keep_up_to_date(sightings.drop("seen"), output_dir, RANK_TABLES, update)
+    keep_up_to_date(sightings.drop("seen"), output_dir, CityRanks, update)
 
 
 def stream_rank_tracker(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay all city records, and return each city's current, previous, best and worst rank."""
     output_dir = new_folder(spark, "rank-tracker")
     replay(spark, data_dir, ["city_records"], lambda landed: track_ranks(spark, landed, output_dir))
-    return Tables.latest(spark, output_dir, RANK_TABLES).read("ranks")
+    return CityRanks.open(spark, output_dir).read("ranks")
 
 
 def feed_unseen_reviews(
@@ -91,9 +102,9 @@ def feed_unseen_reviews(
                 keys = [city, *review]
                 known = history.select(keys).join(candidates, keys, "left_semi").distinct()
                 unseen = unseen.join(known, keys, "left_anti")
-            batch.append("unseen_reviews", lambda: unseen.drop("id_city"))
+            batch.append("unseen_reviews", unseen.drop("id_city"))
 
-    keep_up_to_date(shown.select("city_key", *review).dropna(), output_dir, FEED_TABLES, update)
+    keep_up_to_date(shown.select("city_key", *review).dropna(), output_dir, ReviewFeed, update)
 
 
 def stream_unseen_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,4 +116,4 @@ def stream_unseen_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
         ["city_records"],
         lambda records_dir: feed_unseen_reviews(spark, records_dir, data_dir, output_dir),
     )
-    return Tables.latest(spark, output_dir, FEED_TABLES).read("unseen_reviews")
+    return ReviewFeed.open(spark, output_dir).read("unseen_reviews")

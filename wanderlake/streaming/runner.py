@@ -1,6 +1,6 @@
 """Reading landing folders as streams, and applying each micro-batch exactly once."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
@@ -53,13 +53,13 @@ def catch_up(stream: DataFrame, output_dir: str, apply: Callable[[DataFrame, str
 def keep_up_to_date(
     stream: DataFrame,
     output_dir: str,
-    schemas: Mapping[str, str],
+    output: type[Tables],
     update: Callable[[Batch, DataFrame], None],
 ) -> None:
     """`catch_up` for the tables in `output_dir`: `update` writes them, once per micro-batch."""
 
     def apply(rows: DataFrame, batch_id: str) -> None:
-        tables = Tables.latest(stream.sparkSession, output_dir, schemas)
+        tables = output.open(stream.sparkSession, output_dir)
         if batch_id not in tables.batches:
             batch = Batch(tables, batch_id)
             update(batch, rows)
