@@ -118,8 +118,12 @@ def score_toxicity(docs: DataFrame, chain: Sequence[Link]) -> DataFrame:
 
 
 def _telling_words(examples: DataFrame, categories: Sequence[str], n_words: int) -> list[str]:
-    """The words whose examples exceed a category's base rate by the most standard errors."""
-    rates = examples.agg(*map(F.avg, categories)).first()
+    """The words whose examples exceed the root of a category's base rate by most standard errors.
+
+    The base rate itself is too low a bar: the everyday words of a language in which a category is
+    a little more common would clear it, crowd out the abuse and make the features dense.
+    """
+    rates = examples.agg(*(F.sqrt(F.avg(name)) for name in categories)).first()
     n_examples = F.count("*")
     excesses = [
         (F.sum(name) - n_examples * rate) / F.sqrt(n_examples * rate * (1 - rate) + 1)
@@ -128,7 +132,7 @@ def _telling_words(examples: DataFrame, categories: Sequence[str], n_words: int)
     ]
     words = examples.select(F.explode("words").alias("word"), *categories).groupBy("word")
     scored = words.agg(F.array_max(F.array(F.lit(0.0), *excesses)).alias("excess"))
-    best = scored.where("excess > 2").orderBy(F.desc("excess"), "word").limit(n_words)
+    best = scored.where("excess > 1").orderBy(F.desc("excess"), "word").limit(n_words)
     return [row.word for row in best.collect()]
 
 
