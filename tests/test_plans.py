@@ -5,11 +5,12 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import final_plan, sample_folder, settings
+from tests.support import assert_same_rows, final_plan, sample_folder, settings, tuples
 from wanderlake.operators import reshape, tabs
 from wanderlake.operators.lookups import Lookups
 from wanderlake.operators.pages import parse_pages
 from wanderlake.operators.ranking import top_per_group
+from wanderlake.operators.skew import salted_join
 from wanderlake.plans import extraction, reports, timelines
 from wanderlake.session import spread
 from wanderlake.sources.landed import read_landed
@@ -73,3 +74,13 @@ def test_enriching_a_hot_city_splits_its_partition(spark, sample):
     }
     with settings(spark, as_if_large):
         assert "skew=true" in final_plan(lookups.add_city_fields(rows))
+
+
+def test_a_salted_join_is_the_plain_join_with_a_hot_key_spread(spark, many_partitions):
+    rows = spark.range(6_000).selectExpr("if(id % 2 = 0, 0, id % 400) AS key", "id")
+    lookup = rows.groupBy("key").agg(F.count("*").alias("n_rows")).where("key < 300")
+    for how in ("inner", "left"):
+        joined = salted_join(rows, lookup, ["key"], ["id"], how)
+        assert_same_rows(joined, tuples(rows.join(lookup, "key", how)))
+    placed = joined.select("key", F.spark_partition_id().alias("task")).collect()
+    assert len({row.task for row in placed if row.key == 0}) >= 3
