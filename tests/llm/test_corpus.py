@@ -1,22 +1,10 @@
-"""Salted joins and labelled samples."""
+"""Labelled samples of a corpus."""
 
 import pyarrow as pa
-from pyspark.sql import functions as F
 
 from tests.llm.samples import table
 from tests.support import assert_same_rows, tuples
 from wanderlake.llm.corpus import labelled_sample
-from wanderlake.llm.steps import salted_join
-
-
-def test_a_salted_join_is_the_plain_join_with_a_hot_key_spread(spark, many_partitions):
-    rows = spark.range(6_000).selectExpr("if(id % 2 = 0, 0, id % 400) AS key", "id")
-    lookup = rows.groupBy("key").agg(F.count("*").alias("n_rows")).where("key < 300")
-    for how in ("inner", "left"):
-        joined = salted_join(rows, lookup, ["key"], ["id"], how)
-        assert_same_rows(joined, tuples(rows.join(lookup, "key", how)))
-    placed = joined.select("key", F.spark_partition_id().alias("task")).collect()
-    assert len({row.task for row in placed if row.key == 0}) >= 3
 
 
 def test_a_labelled_sample_is_bounded_repeatable_and_passes_over_nulls(spark):

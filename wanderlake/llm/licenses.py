@@ -6,7 +6,6 @@ Only those documents' words go on to Python, which aligns them with the notices
 
 import math
 import re
-from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple
 

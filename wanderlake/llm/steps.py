@@ -1,10 +1,9 @@
-"""Building blocks for long jobs over skewed data."""
+"""Saving the steps of long jobs, so that they outlive executors and free their disk early."""
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from wanderlake.sources.scratch import materialize
 
@@ -28,35 +27,3 @@ def save(frame: DataFrame, label: str) -> DataFrame:
     """Write `frame` to the shared folder, and free the shuffle files that it was made from."""
     with session_settings(frame.sparkSession, _RELEASE_SHUFFLES):
         return materialize(frame, label)
-
-
-def salted_join(
-    rows: DataFrame,
-    lookup: DataFrame,
-    keys: Sequence[str],
-    spread_by: Sequence[str],
-    how: str = "inner",
-    counts: DataFrame | None = None,
-) -> DataFrame:
-    """An inner or left join that deals the `rows` of a hot key over several tasks by `spread_by`.
-
-    `counts` has one row per key with its number of rows as `n_rows`; by default `lookup` does.
-    With P shuffle partitions, only the P most frequent keys can hold more than a partition's
-    share, so at most P keys are broadcast, and they get at most 2P salts between them.
-    """
-    n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    frequent = (
-        (lookup if counts is None else counts)
-        .select(*keys, "n_rows")
-        .orderBy(F.desc("n_rows"), *keys)
-        .limit(n_partitions)
-    )
-    share = F.col("n_rows") / F.sum("n_rows").over(Window.partitionBy())
-    salts = F.broadcast(frequent.select(*keys, F.ceil(share * n_partitions).alias("n_salts")))
-
-    n_salts = F.coalesce("n_salts", F.lit(1))
-    one_salt = F.pmod(F.xxhash64(*spread_by), n_salts)
-    every_salt = F.explode(F.sequence(F.lit(0), n_salts - 1))
-    left = rows.join(salts, list(keys), "left").withColumn("salt", one_salt).drop("n_salts")
-    right = lookup.join(salts, list(keys), "left").withColumn("salt", every_salt).drop("n_salts")
-    return left.join(right, [*keys, "salt"], how).drop("salt")
