@@ -1,6 +1,7 @@
 """The jobs that read HTML agree with a simple reading of the same pages."""
 
 import hashlib
+import re
 from collections import Counter, defaultdict
 
 import pytest
@@ -284,3 +285,30 @@ def test_the_odd_pages_break_every_tab_and_meet_every_reason(handmade):
     found = {reject for page in pages_of(handmade) for reject in page["rejects"]}
     assert {scope for scope, reason in found if reason == "broken_tab"} == set(page_model.TABS)
     assert len({reason for _, reason in found}) == 8
+
+
+def test_long_runs_of_unclosed_elements_break_only_their_own_tab(spark, tmp_path):
+    # Deliberately corrupted markup, made up for the test.
+    def damaged(run: str, n_repeats: int) -> list[str]:
+        places = re.finditer(r'class="(tab .*?|details.*?|climate)">|<div>(?=<p>)', GOLDEN_PAGE)
+        cuts = [place.end() for place in places]
+        return [GOLDEN_PAGE[:cut] + run * n_repeats + GOLDEN_PAGE[cut:] for cut in cuts]
+
+    runs = ["<tr><td>x", "<td>x", "<li data-type=city>x", "<p>x", "<div>x", "<tr><td><span>x"]
+    short = [html for run in runs for html in damaged(run, 12)]
+    long = [html for run in runs for html in damaged(run, 2_000)]
+    endless = GOLDEN_PAGE.replace("<p> Mild", "<p>x" * 30_000)
+    fetched = [
+        {"page_id": n, "url": "/", "html": html, "status_code": 200, "fetched_at": june(1)}
+        for n, html in enumerate([*short, *long, endless, GOLDEN_PAGE])
+    ]
+    # A long run breaks what a short one does.
+    expected = [
+        (page["page_id"] + shift, *reject)
+        for page in fetched[: len(short)]
+        for reject in page_model.read_page(page)["rejects"]
+        for shift in (0, len(short))
+    ]
+    expected.append((2 * len(short), "Pros and Cons", "broken_tab"))
+    found = crawl.quarantine_pages(spark, write_tables(tmp_path, city_pages=fetched))
+    assert_same_rows(found, expected)

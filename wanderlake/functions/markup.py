@@ -16,10 +16,12 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from wanderlake.functions.tags import Step, Tags
+from wanderlake.functions.tags import Overgrown, Step, Tags
 
 _STEP = re.compile(r"(?=\S)([\w-]*)((?:\.[\w-]+)*)(?:\[([\w-]+)=([^\]]*)\])?(?:\s+|\Z)")
 
+Test = Callable[[Tags, np.ndarray], np.ndarray]
+
 
 @dataclass(frozen=True)
 class Pick:
@@ -75,6 +77,50 @@ def each(selector: str, item: Pick | None = None, /, **fields: Pick) -> Pick:
     return _inside(path, f"array<{item.data_type}>", read)
 
 
+def only_if(pick: Pick, *tests: Test) -> Pick:
+    """`pick` where all tests pass, else null. Tests look at positions only, in linear time.
+
+    It is also null where thousands of matches are nested in each other and would repeat more than
+    a row can hold. That affects no other element, and no page fails for its own size.
+    """
+
+    def read(tags: Tags, at: np.ndarray) -> pa.Array:
+        try:
+            return pick.read(tags, at)
+        except Overgrown:
+            halves = np.array_split(at, 2) if len(at) > 1 else [np.full_like(at, tags.missing)]
+            return pa.concat_arrays([read(tags, half) for half in halves])
+
+    def read_passing(tags: Tags, at: np.ndarray) -> pa.Array:
+        for test in tests:
+            at = np.where(test(tags, at), at, tags.missing)
+        return read(tags, at)
+
+    return Pick(pick.data_type, read_passing)
+
+
+def has(selector: str) -> Test:
+    """Whether the selector finds an element."""
+    return _inside(_steps(selector), "boolean", lambda tags, at: at != tags.missing).read
+
+
+def every(selector: str, test: Test, skip: int = 0) -> Test:
+    """Whether all matches of the last step, but for the first `skip`, pass a test."""
+    *path, last = _steps(selector)
+
+    def passes(tags: Tags, at: np.ndarray) -> np.ndarray:
+        matches, starts, stops = tags.spans(last, at)
+        n_failed = np.append(0, np.cumsum(~test(tags, matches)))
+        return n_failed[stops] == n_failed[np.minimum(starts + skip, stops)]
+
+    return _inside(path, "boolean", passes).read
+
+
+def at_most(selector: str, n_matches: int) -> Test:
+    """Whether the last step has no more than `n_matches`."""
+    return every(selector, lambda _, at: np.zeros(len(at), bool), skip=n_matches)
+
+
 def _steps(selector: str) -> list[Step]:
     matches = list(_STEP.finditer(selector))
     if "".join(match[0] for match in matches) != selector.lstrip():

@@ -38,6 +38,14 @@ _ENDLESS_ENTITY = re.compile(r"&#\d{100,};?")
 
 _CLOSES, _EMPTY, _OPENS = -1, 0, 1
 
+# Unclosed elements nest, and each repeats all that follows it. This is how many repeated elements
+# and bytes a read can hold on top of everything that its pages really contain.
+_SPARE_ELEMENTS, _SPARE_BYTES = 1 << 20, 1 << 26
+
+
+class Overgrown(Exception):
+    """Nested matches repeat each other's content more often than memory allows."""
+
 
 class Step(NamedTuple):
     """A test for elements: a `name` unless empty, class `tokens`, and the `value` of a `key`."""
@@ -68,7 +76,7 @@ def _described(tag: str) -> tuple[int, str, dict[str, str]]:
 def _ranges(starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """All the integers of several ranges in a row, and the offset at which each range begins."""
     sizes = stops - starts
-    offsets = np.concatenate([[0], sizes]).cumsum(dtype=np.int32)
+    offsets = np.concatenate([[0], sizes]).cumsum()
     return offsets, np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], sizes)
 
 
@@ -156,7 +164,7 @@ class Tags:
 
     def __init__(self, html: pa.Array):
         self._pieces, distinct, codes, page_starts = _tokenize(html)
-        self.pages, self._missing, self._codes = page_starts[:-1], len(codes), np.append(codes, 0)
+        self.pages, self.missing, self._codes = page_starts[:-1], len(codes), np.append(codes, 0)
         effects, names, self._attributes = zip(*map(_described, distinct))
         effects, self._names = np.array(effects), pa.array(names)
         is_tag = ~np.array(pc.starts_with(self._names, "!"))
@@ -166,22 +174,28 @@ class Tags:
         self._known_values, self._known_matches = {}, {}
 
     def is_missing(self, at: np.ndarray) -> pa.Array:
-        return pa.array(at == self._missing)
+        return pa.array(at == self.missing)
 
     def find(self, step: Step, at: np.ndarray) -> np.ndarray:
         """The first match inside each element."""
         matches = self._matches(step)
         found = matches[np.searchsorted(matches[:-1], at, "right")]
-        return np.where(found < self._ends[at], found, self._missing)
+        return np.where(found < self._ends[at], found, self.missing)
 
     def find_all(self, step: Step, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The matches inside all the elements, after the offset at which each element's begin."""
-        matches = self._matches(step)
-        starts = np.searchsorted(matches, at, "right")
-        stops = np.maximum(starts, np.searchsorted(matches, self._ends[at]))
+        matches, starts, stops = self.spans(step, at)
+        if (stops - starts).sum() > len(matches) + _SPARE_ELEMENTS:
+            raise Overgrown
         offsets, indexes = _ranges(starts, stops)
         return offsets, matches[indexes]
 
+    def spans(self, step: Step, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """All matches, and for each element the range of them that lies inside it."""
+        matches = self._matches(step)
+        starts = np.searchsorted(matches, at, "right")
+        return matches, starts, np.maximum(starts, np.searchsorted(matches, self._ends[at]))
+
     def attribute(self, at: np.ndarray, name: str) -> pa.Array:
         return self._values(name).take(self._codes[at])
 
@@ -197,7 +211,7 @@ class Tags:
             tag, is_text = np.divmod(nodes[np.searchsorted(nodes[:-1], cursor)], 2)
             cursor = np.where(is_text, 2 * tag + 2, 2 * self._ends[tag] + 1)
         inside = tag < self._ends[at]
-        tag = np.where(inside, tag, self._missing)
+        tag = np.where(inside, tag, self.missing)
         return self._joined(tag, np.where(inside & is_text, tag + 1, self._ends[tag]))
 
     def _values(self, name: str) -> pa.Array:
@@ -220,11 +234,14 @@ class Tags:
                 tests.append(pc.equal(self._values(step.key).fill_null(""), step.value))
             passes = np.all([self._is_element, *(test.fill_null(False) for test in tests)], axis=0)
             found = np.flatnonzero(passes.take(self._codes))
-            self._known_matches[step] = np.append(found, self._missing)
+            self._known_matches[step] = np.append(found, self.missing)
         return self._known_matches[step]
 
     def _joined(self, starts: np.ndarray, stops: np.ndarray, stripped: bool = False) -> pa.Array:
-        offsets, tags = _ranges(starts, stops)
+        # Nested elements share pieces, so each is cleaned once and texts are cut from the result.
+        order = np.argsort(starts, kind="stable")
+        reach = np.maximum.accumulate(np.append(0, stops[order]))
+        _, tags = _ranges(np.maximum(starts[order], reach[:-1]), reach[1:])
         pieces = self._pieces.take(2 * tags + 1)
         if (encoded := pc.match_substring(pieces, "&")).true_count:
             distinct = pieces.filter(encoded).dictionary_encode()
@@ -232,5 +249,12 @@ class Tags:
             pieces = pc.replace_with_mask(pieces, encoded, decoded.take(distinct.indices))
         if stripped:
             pieces = pc.utf8_trim_whitespace(pieces)
-        lists = pa.ListArray.from_arrays(offsets, pieces, mask=self.is_missing(starts))
-        return pc.binary_join(lists, "")
+        bounds, data = np.frombuffer(pieces.buffers()[1], np.int32), pieces.buffers()[2] or b""
+        firsts, afters = (bounds[np.searchsorted(tags, edge)] for edge in (starts, stops))
+        offsets = np.append(0, np.cumsum(afters - firsts))
+        if offsets[-1] > len(data) + _SPARE_BYTES:
+            raise Overgrown
+        texts = pa.ListViewArray.from_arrays(firsts, afters - firsts, np.frombuffer(data, np.uint8))
+        buffers = map(pa.py_buffer, (offsets.astype(np.int32), texts.flatten().to_numpy()))
+        joined = pa.StringArray.from_buffers(len(starts), *buffers)
+        return pc.if_else(self.is_missing(starts), None, joined)

@@ -50,7 +50,7 @@ def extract_section(
     There is a row for each match of the `row` selector in the page's first `container`. Fields
     are read inside that match. Rows of `pages` with the same id count once.
     """
-    section = markup.each(f"{container} {row}", **fields)
+    section = markup.only_if(markup.each(f"{container} {row}", **fields))
     found = select_html(pages, [id_column], section).where(F.size("picked") > 0)
     rows = numbered(found.dropDuplicates([id_column]), [id_column], "picked")
     return rows.select(id_column, "position", "item.*")

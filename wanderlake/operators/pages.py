@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wanderlake.functions.markup import each, first, stripped_text, text
+from wanderlake.functions.markup import each, first, only_if, stripped_text, text
 from wanderlake.functions.text import tab_key
 from wanderlake.functions.values import as_date, rank_number
 from wanderlake.operators import tabs
@@ -21,7 +21,7 @@ _FAILURES = ("transport_error", "http_error")
 _ESSENTIALS = {
     "header": first(".text", city=text("h1"), country=text("h2")),
     "rank": text(f"{tabs.element(SCORES)} table.details td.value"),
-    "labels": each("div.tabs div.ul h2.li", stripped_text("a")),
+    "labels": only_if(each("div.tabs div.ul h2.li", stripped_text("a"))),
     "continent": text(f"{tabs.element(GUIDE)} table.details td.value"),
 }
 
@@ -36,7 +36,7 @@ def parse_pages(pages: DataFrame, wanted: Sequence[tabs.Tab] = tabs.ALL) -> Data
     """
     keep = ["page_id", "fetched_at", "status_code"]
     answered = pages.select(*keep, F.when(succeeded(), F.col("html")).alias("html"))
-    picks = first("", **_ESSENTIALS, **{tab.key: tab.rows for tab in wanted})
+    picks = first("", **_ESSENTIALS, **{tab.key: only_if(tab.rows, *tab.shape) for tab in wanted})
     raw = select_html(answered, keep, picks).select(*keep, "picked.*")
 
     checked = raw.select(

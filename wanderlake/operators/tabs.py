@@ -8,10 +8,14 @@ from pyspark.sql import functions as F
 
 from wanderlake.functions.markup import (
     Pick,
+    Test,
+    at_most,
     attribute,
     child_text,
     each,
+    every,
     first,
+    has,
     stripped_text,
     text,
 )
@@ -40,12 +44,16 @@ LABELLED_METRICS = ("Humidity", "Rain", "Cloud", "Air quality", "Sun")
 
 @dataclass(frozen=True)
 class Tab:
-    """A tab as raw `rows` picked from the page, and the expressions that read those rows."""
+    """A tab as raw `rows` picked from the page, and the expressions that read those rows.
+
+    A tab that fails a test of its `shape` is broken whatever its text, so none of that is read.
+    """
 
     name: str
     rows: Pick
     is_sound: Callable[[Column], Column]
     lists: Mapping[str, Callable[[Column], Column]]
+    shape: tuple[Test, ...] = ()
 
     @property
     def key(self) -> str:
@@ -93,11 +101,13 @@ def _entry_tab(name: str, cell: Pick, required: str, **readers: Callable) -> Tab
             fields.get("url", F.lit(None)).cast("string").alias("url"),
         )
 
+    table_rows = f"{element(name)} table.details tr"
     return Tab(
         name,
-        each(f"{element(name)} table.details tr", key=text(".key"), value=cell),
+        each(table_rows, key=text(".key"), value=cell),
         lambda rows: _none_missing(rows["key"]) & _none_missing(rows["value"][required]),
         {schemas.ENTRY_LISTS[name]: lambda rows: _last_per_name(F.transform(rows, entry))},
+        (every(table_rows, has(".key")), every(table_rows, has(".value"))),
     )
 
 
@@ -113,6 +123,7 @@ def _city_grid_tab(name: str, column: str) -> Tab:
         each(cities, text("div.text h3 a")),
         _none_missing,
         {column: lambda names: F.transform(names, plain_spaces)},
+        (every(cities, has("div.text h3 a")),),
     )
 
 
@@ -174,6 +185,7 @@ PROS_AND_CONS = Tab(
     each(f"{element('Pros and Cons')} div", each("p", stripped_text())),
     lambda sides: F.size(sides) == 2,
     {"pros": lambda sides: F.get(sides, 0), "cons": lambda sides: F.get(sides, 1)},
+    (at_most(f"{element('Pros and Cons')} div", 2),),
 )
 REVIEWS = Tab(
     "Reviews",
@@ -185,10 +197,11 @@ REVIEWS = Tab(
     lambda rows: _none_missing(rows["text"]) & _none_missing(rows["date"]),
     {"reviews": lambda rows: F.transform(rows, _review)},
 )
+_CLIMATE_ROWS = f"{element(schemas.WEATHER)} table.climate tr"
 WEATHER = Tab(
     schemas.WEATHER,
     each(
-        f"{element(schemas.WEATHER)} table.climate tr",
+        _CLIMATE_ROWS,
         each(
             "td",
             text=text(),
@@ -199,6 +212,7 @@ WEATHER = Tab(
     ),
     _weather_is_sound,
     {"weather": _weather_metrics},
+    (every(_CLIMATE_ROWS, every("td", has("span"), skip=1), skip=1),),
 )
 PHOTOS = Tab(
     "Photos",
