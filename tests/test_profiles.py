@@ -6,13 +6,17 @@ from wanderlake.plans.profiles import export_city_profiles
 from wanderlake.plans.profiles_sql import CITY_PROFILE_SUMMARIES
 
 
-def test_lists_too_long_for_one_row_are_written_flat(spark, tmp_path):
-    folder, output = write_tables(tmp_path, **odd_tables(seed=3)), str(tmp_path / "out")
-    summary = export_city_profiles(spark, folder, output, longest_lists=5)
-    assert_matches_sql(summary, folder, CITY_PROFILE_SUMMARIES)
-    profiles = spark.read.parquet(f"{output}/profiles").collect()
-    assert not any(profile.pros_cons or profile.related for profile in profiles)
-    assert spark.read.parquet(f"{output}/pros_cons").count() == sum(p.n_pros_cons for p in profiles)
+def test_long_lists_are_dealt_over_parts_without_losing_an_item(spark, tmp_path):
+    folder, items = write_tables(tmp_path, **odd_tables(seed=3)), {}
+    for items_per_part in (5, 1_000):
+        output = f"{tmp_path}/{items_per_part}"
+        summary = export_city_profiles(spark, folder, output, items_per_part)
+        assert_matches_sql(summary, folder, CITY_PROFILE_SUMMARIES)
+        parts = spark.read.parquet(f"{output}/profiles").collect()
+        assert (max(part.n_parts for part in parts) > 1) == (items_per_part == 5)
+        listed = ((part.id_city, *item) for part in parts for item in part.pros_cons + part.related)
+        items[items_per_part] = sorted(listed, key=repr)
+    assert items[5] == items[1_000] != []
 
 
 def test_a_profile_holds_what_the_store_knows(spark, tmp_path):

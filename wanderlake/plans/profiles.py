@@ -4,11 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wanderlake.operators import views
+from wanderlake.operators.skew import salted_join
 from wanderlake.sources.schemas import NEAR
 from wanderlake.sources.scratch import materialize, new_folder, write_and_read
 from wanderlake.sources.store import Store
 
-LONGEST_LISTS = 100_000
+ITEMS_PER_PART = 100_000
+
+_PART = ["id_city", "part"]
 
 # Attributes and weather are bounded by the dictionary. These lists can grow without end.
 _OPEN_LISTS = {"pros_cons": "pros_and_cons", "related": "city_relationships"}
@@ -30,63 +33,60 @@ def _list_rows(store: Store) -> dict[str, DataFrame]:
     }
 
 
-def _profiles(store: Store, lists: dict[str, DataFrame]) -> DataFrame:
-    """Every city with each list's size, and the list itself as far as its rows are `nested`."""
+def _profiles(store: Store, items_per_part: int) -> DataFrame:
+    """Each `part` of each city's profile."""
+    remarks, links = (store.read(table).select("id_city") for table in _OPEN_LISTS.values())
+    sizes = remarks.union(links).groupBy("id_city").agg(F.count("*").alias("n_rows"))
+    long = materialize(sizes.where(F.col("n_rows") > items_per_part), "long-profiles")
+    n_parts = F.coalesce(F.ceil(F.col("n_rows") / items_per_part), F.lit(1)).cast("int")
+
     countries = store.read("countries")
     countries = countries.selectExpr("id AS id_country", "name AS country", "continent")
     review = F.expr("if(published_date IS NULL, NULL, struct(published_date, id, description))")
     reviews = store.read("reviews").groupBy("id_city")
+    reviews = reviews.agg(F.count("*").alias("n_reviews"), F.max(review).alias("latest_review"))
     profiles = (
         views.cities(store)
         .join(countries, "id_country", "left")
-        .join(
-            reviews.agg(F.count("*").alias("n_reviews"), F.max(review).alias("latest_review")),
-            "id_city",
-            "left",
-        )
+        .join(reviews, "id_city", "left")
+        .join(long, "id_city", "left")
+        .withColumn("n_parts", n_parts)
+        .withColumn("part", F.explode(F.sequence(F.lit(1), "n_parts")))
     )
-    for name, rows in lists.items():
-        item = F.when(F.col("nested"), F.struct(*rows.drop("id_city", "nested").columns))
-        gathered = rows.groupBy("id_city").agg(
-            F.count("*").alias(f"n_{name}"), F.sort_array(F.collect_list(item)).alias(name)
-        )
-        profiles = profiles.join(gathered, "id_city", "left")
-    profiles = profiles.withColumns({name: F.coalesce(name, F.array()) for name in lists})
-    return profiles.fillna(0, [f"n_{name}" for name in (*lists, "reviews")]).drop("id_country")
+    for name, rows in _list_rows(store).items():
+        fields, part = rows.columns[1:], F.lit(1)
+        if name in _OPEN_LISTS:
+            rows = salted_join(rows, long, ["id_city"], fields, "left")
+            part = F.pmod(F.xxhash64(*fields), n_parts).cast("int") + 1
+        items = F.sort_array(F.collect_list(F.struct(*fields))).alias(name)
+        gathered = rows.groupBy("id_city", part.alias("part")).agg(items)
+        profiles = profiles.join(gathered, _PART, "left")
+        profiles = profiles.withColumn(name, F.coalesce(name, F.array()))
+    return profiles.fillna(0, "n_reviews").drop("id_country", "n_rows")
 
 
 def export_city_profiles(
     spark: SparkSession,
     store_dir: str,
     output_dir: str | None = None,
-    longest_lists: int = LONGEST_LISTS,
+    items_per_part: int = ITEMS_PER_PART,
 ) -> DataFrame:
     """Write every city to `<output_dir>/profiles` as nested Parquet, and summarise it as read back.
 
     A profile has sorted lists of attributes, weather, pros and cons and related names, the number
-    of reviews, and the latest one. Should a city have more than `longest_lists` remarks and links,
-    which no single row should hold, they go to flat tables of the lists' names beside `profiles`.
+    of reviews, and the latest one. It is written as rows numbered by `part` from 1 to `n_parts`,
+    with about `items_per_part` remarks and links at most each; attributes and weather are in the
+    first. So no row grows without bound, and nearly every city has just one.
     """
     store, output_dir = Store.open(spark, store_dir), output_dir or new_folder(spark, "profiles")
-    lists = {name: r.withColumn("nested", F.lit(True)) for name, r in _list_rows(store).items()}
-    remarks, links = (store.read(table).select("id_city") for table in _OPEN_LISTS.values())
-    sizes = remarks.union(links).groupBy("id_city").count().where(F.col("count") > longest_lists)
-    oversized, flat = materialize(views.of_stored_cities(sizes, store), "oversized-cities"), {}
-    if not oversized.isEmpty():
-        for name in _OPEN_LISTS:
-            rows = lists[name].join(oversized, "id_city", "left")
-            lists[name] = rows.withColumn("nested", F.col("count").isNull()).drop("count")
-            spilled = lists[name].where("NOT nested").drop("nested")
-            flat[name] = write_and_read(spilled, f"{output_dir}/{name}")
-    profiles = write_and_read(_profiles(store, lists), f"{output_dir}/profiles")
+    parts = write_and_read(_profiles(store, items_per_part), f"{output_dir}/profiles")
 
     near = F.filter("related", lambda link: link["type"] == NEAR)["name"]
-    if flat:
-        long_lists = flat["related"].where(F.col("type") == NEAR).groupBy("id_city")
-        long_lists = long_lists.agg(F.sort_array(F.collect_list("name")).alias("near"))
-        profiles, near = profiles.join(long_lists, "id_city", "left"), F.coalesce("near", near)
-    return profiles.select(
-        *("id_city", "city", "country", "n_attributes", "n_weather", "n_pros_cons", "n_reviews"),
-        F.col("latest_review.description").alias("latest_review"),
+    near = F.sort_array(F.flatten(F.collect_list(near)))
+    counted = ("attributes", "weather", "pros_cons")
+    return parts.groupBy("id_city", "city", "country").agg(
+        *(F.sum(F.size(name)).alias(f"n_{name}") for name in counted),
+        F.max("n_reviews").alias("n_reviews"),
+        F.max("latest_review.description").alias("latest_review"),
         F.when(F.size(near) > 0, F.array_join(near, "|")).alias("near_names"),
     )
