@@ -1,21 +1,20 @@
 """What reviews talk about and in which mood, learnt from the reviews alone.
 
-Reviews are too short for document topic models. Topics are instead groups of words that share
-sentences, found by factorising the table of how often the most common words stand near each other.
+Reviews are too short for document topic models. Topics are instead groups of words that keep the
+same company. Every word starts from a random vector and moves a few times towards the words that
+it meets more often than by chance, after which the vectors are clustered. All of this runs on
+tables over the whole vocabulary. A word that meets all others alike just carries little weight.
 """
 
-from collections.abc import Iterator
-from dataclasses import dataclass
-from typing import Self
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StopWordsRemover
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wanderlake.functions.text import NEGATIONS, fold, words
+from wanderlake.operators.ranking import top_per_group
+from wanderlake.operators.skew import salted_join
 from wanderlake.sources.scratch import materialize
 
 # Opinion words to start from. Others are learnt from the company they keep.
@@ -28,112 +27,96 @@ COMPLAINT = (
     "poor rude slow terrible unfriendly unreliable unsafe"
 ).split()
 
-# The vocabulary bounds the word table to VOCABULARY_SIZE squared, whatever the number of reviews.
-VOCABULARY_SIZE = 1_000
-
-# A word in more than this share of all sentences is filler, whatever the stop word list says.
-_FILLER_SHARE = 0.12
-
 _NEARBY_WORDS = 4
-_FACTORISATION_STEPS = 200
-_FACTORISATION_STARTS = 5
+_SMOOTHING_STEPS = 3
+_AXES = [f"axis_{n}" for n in range(32)]
+_LABEL_WORDS = 6
 
 # A word takes a side when it is this many standard errors away from neutral.
 _SIGNIFICANCE = 4.0
 
 
 def sentences(reviews: DataFrame) -> DataFrame:
-    """Each sentence's `id_city`, its `terms` without stop words, and whether it is `negated`."""
+    """Per `id_city`, `terms` without stop words, and being `negated`: the `n` such sentences."""
     split = F.explode(F.split(fold("description"), r"[.!?;。！？\n]+")).alias("sentence")
     written = reviews.select("id_city", split).where("sentence <> ''")
     tokens = written.withColumn("words", words("sentence"))
     remover = StopWordsRemover(inputCol="words", outputCol="terms", caseSensitive=True)
     negated = F.arrays_overlap("words", F.lit(NEGATIONS)).alias("negated")
-    return remover.transform(tokens).select("id_city", "terms", negated)
-
-
-def _factorise(affinity: np.ndarray, n_topics: int) -> np.ndarray:
-    """Non-negative word loadings W with W W' close to `affinity`; the best of several starts."""
-    best_error, best = np.inf, None
-    for seed in range(_FACTORISATION_STARTS):
-        loadings = np.random.default_rng(seed).uniform(0.1, 0.5, (len(affinity), n_topics))
-        for _ in range(_FACTORISATION_STEPS):
-            fitted = loadings @ (loadings.T @ loadings)
-            loadings *= 0.5 + 0.5 * (affinity @ loadings) / (fitted + 1e-12)
-        error = np.square(affinity - loadings @ loadings.T).sum()
-        if error < best_error:
-            best_error, best = error, loadings
-    return best
-
-
-@dataclass(frozen=True)
-class TopicModel:
-    """How strongly each word of the vocabulary belongs to each topic."""
-
-    vocabulary: list[str]
-    loadings: np.ndarray
-
-    @classmethod
-    def fit(cls, tokenised: DataFrame, n_topics: int) -> Self:
-        """Learn from the output of `sentences`."""
-        phrases = materialize(tokenised.groupBy("terms").agg(F.count("*").alias("n")), "phrases")
-        common = (
-            phrases.select(F.explode(F.array_distinct("terms")).alias("term"), "n")
-            .groupBy("term")
-            .agg(F.sum("n").alias("n"))
-            .where(F.col("n") <= _FILLER_SHARE * phrases.agg(F.sum("n")).scalar())
-            .orderBy(F.desc("n"), "term")
-            .limit(VOCABULARY_SIZE)
-        )
-        vocabulary = [row["term"] for row in common.collect()]
-
-        known = phrases.withColumn("terms", F.filter("terms", lambda term: term.isin(vocabulary)))
-        following = F.slice("terms", F.col("index") + 2, _NEARBY_WORDS)
-        pairs = (
-            known.select("*", F.posexplode("terms").alias("index", "left"))
-            .select("left", F.explode(following).alias("right"), "n")
-            .groupBy("left", "right")
-            .agg(F.sum("n").alias("n"))
-            .toArrow()
-        )
-        terms = pa.array(vocabulary, pa.string())
-        counts = np.zeros((len(terms), len(terms)))
-        left, right = (pc.index_in(pairs[side], terms).to_numpy() for side in ("left", "right"))
-        counts[left, right] = pairs["n"].to_numpy()
-        counts += counts.T
-
-        # Words belong together if they meet more often than by chance, or meet the same words.
-        chance = np.outer(counts.sum(axis=0), counts.sum(axis=0)) / max(counts.sum(), 1)
-        association = np.log(np.maximum(counts / (chance + 1), 1))
-        association /= np.linalg.norm(association, axis=1, keepdims=True) + 1e-12
-        affinity = association @ association.T + association + association.T
-        return cls(vocabulary, _factorise(affinity, n_topics))
-
-    def labels(self, n_words: int = 6) -> list[str]:
-        """Each topic's most telling words."""
-        strongest = np.argsort(-self.loadings, axis=0)[:n_words].T
-        return [", ".join(self.vocabulary[word] for word in topic) for topic in strongest]
-
-    def assign(self, tokenised: DataFrame) -> DataFrame:
-        """Add each sentence's `topic` from 1; null if it has no word of any topic."""
-        terms = pa.array(self.vocabulary, pa.string())
-        loadings = np.pad(self.loadings, ((0, 1), (0, 0)))
-
-        def add_topic(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                indexes = pc.index_in(batch["terms"].flatten(), terms).fill_null(len(terms))
-                weights = np.zeros((len(batch), loadings.shape[1]))
-                np.add.at(weights, pc.list_parent_indices(batch["terms"]), loadings[indexes])
-                topics = weights.argmax(axis=1).astype(np.int32) + 1
-                is_off_topic = weights.max(axis=1) < 1e-6
-                yield batch.append_column("topic", pa.array(topics, mask=is_off_topic))
-
-        schema = tokenised.withColumn("topic", F.lit(None).cast("int")).schema
-        return tokenised.mapInArrow(add_topic, schema)
+    alike = remover.transform(tokens).groupBy("id_city", "terms", negated)
+    return alike.agg(F.count("*").alias("n"))
+
+
+def _associations(tokenised: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each `term` with an `other` and the `weight` of their meeting above chance; and the terms.
+
+    Every term also meets itself, so that none is left out.
+    """
+    phrases = tokenised.groupBy("terms").agg(F.sum("n").alias("n"))
+    start = F.greatest(F.col("index") - _NEARBY_WORDS, F.lit(0))
+    nearby = F.slice("terms", start + 1, F.col("index") - start + _NEARBY_WORDS + 1)
+    pairs = (
+        phrases.select("*", F.posexplode("terms").alias("index", "term"))
+        .select("term", F.explode(nearby).alias("other"), "n")
+        .groupBy("term", "other")
+        .agg(F.sum("n").alias("n"))
+    )
+    pairs = materialize(pairs, "word-pairs")
+    n_met = F.expr("double(sum(if(term = other, 0, n))) AS n_met")
+    terms = materialize(pairs.groupBy("term").agg(F.count("*").alias("n_rows"), n_met), "words")
+    for side in ("term", "other"):
+        totals = terms.toDF(side, "n_rows", f"{side}_met")
+        pairs = salted_join(pairs, totals, [side], ["term", "other"]).drop("n_rows")
+    chance = F.col("term_met") * F.col("other_met") / (terms.agg(F.sum("n_met")).first()[0] or 1)
+    above_chance = F.col("n") * F.log(F.greatest(F.try_divide("n", chance), F.lit(1.0)))
+    weight = F.when(F.col("term") == F.col("other"), 1e-3).otherwise(above_chance).alias("weight")
+    return materialize(pairs.select("term", "other", weight).where("weight > 0"), "links"), terms
+
+
+def word_topics(tokenised: DataFrame, n_topics: int) -> DataFrame:
+    """Every `term` of the `sentences` with its `topic` from 1, and its `weight` as a sign of it."""
+    links, terms = _associations(tokenised)
+    starts = ((F.xxhash64(F.lit(axis), "term") / 2.0**63).alias(axis) for axis in _AXES)
+    vectors = terms.select("term", "n_rows", *starts)
+    means = [F.expr(f"sum(share * {axis}) / sum(share) AS {axis}") for axis in _AXES]
+    # Half of a word's next vector is its own, or words that only meet each other would swap places.
+    own = links.groupBy("term").agg(F.sum("weight").alias("weight"))
+    steps = links.union(own.selectExpr("term", "term", "weight")).toDF("term", "other", "share")
+    for _ in range(_SMOOTHING_STEPS):
+        sent = salted_join(steps, vectors.withColumnRenamed("term", "other"), ["other"], ["term"])
+        moved = sent.groupBy("term").agg(F.count("*").alias("n_rows"), *means)
+        vectors = materialize(moved, "word-vectors")
+
+    length = F.expr(f"sqrt({' + '.join(f'{axis} * {axis}' for axis in _AXES)})")
+    direction = F.array(*(F.round(F.col(axis) / F.col("length"), 3) for axis in _AXES))
+    points = vectors.withColumn("length", length).select("term", array_to_vector(direction))
+    points = materialize(points.toDF("term", "at").join(own, "term").join(terms, "term"), "points")
+    if (k := min(n_topics, points.select("at").distinct().count())) < 2:
+        return points.withColumn("topic", F.lit(1)).drop("at")
+    clustering = KMeans(featuresCol="at", weightCol="weight", k=k, initSteps=k, seed=0)
+    placed = clustering.fit(points).transform(points).withColumn("topic", F.col("prediction") + 1)
+    return materialize(placed.drop("at", "prediction"), "word-topics")
+
+
+def assign(tokenised: DataFrame, topics: DataFrame) -> DataFrame:
+    """The `sentences` that have a term, each with the `topic` that its terms weigh most for."""
+    sentence = tokenised.columns
+    terms = tokenised.withColumn("term", F.explode("terms"))
+    votes = salted_join(terms, topics, ["term"], ["id_city", "terms"]).groupBy(*sentence, "topic")
+    votes = votes.agg(F.expr("sum(weight / (n_met + 1)) AS weight"))
+    best = F.max_by("topic", F.struct("weight", "topic")).alias("topic")
+    return votes.groupBy(*sentence).agg(best)
+
+
+def leading_words(terms: DataFrame, keys: list[str], weight: Column, name: str) -> DataFrame:
+    """Per `keys`, the few `term`s of most weight, joined in a column `name`."""
+    leading = top_per_group(terms, keys, [weight.desc(), "term"], _LABEL_WORDS)
+    in_order = F.sort_array(F.collect_list(F.struct("position", "term")))["term"]
+    return leading.groupBy(keys).agg(F.array_join(in_order, ", ").alias(name))
 
 
 def topic_moods(assigned: DataFrame) -> DataFrame:
-    """Per `id_city` and `topic`: `n_sentences`, and the `mood` from -1 (complaint) to 1 (praise).
+    """Per `id_city` and `topic`: `n_sentences`, `city_words`, and the `mood` from -1 to 1.
 
     A word beyond the seed lists takes a side if it is used significantly more in cities where
     the seed words on the same topic lean that way.
@@ -141,12 +124,12 @@ def topic_moods(assigned: DataFrame) -> DataFrame:
     group = ["id_city", "topic"]
     seed = F.when(F.col("term").isin(PRAISE), 1).when(F.col("term").isin(COMPLAINT), -1)
     usage = (
-        assigned.select(*group, "negated", F.posexplode("terms").alias("index", "term"))
+        assigned.select(*group, "negated", "n", F.posexplode("terms").alias("index", "term"))
         .groupBy(*group, "term")
         .agg(
-            F.count("*").alias("n"),
-            F.expr("sum(if(negated, -1, 1)) AS net"),
-            F.expr("count_if(index = 0) AS n_sentences"),
+            F.sum("n").alias("n"),
+            F.expr("sum(if(negated, -n, n)) AS net"),
+            F.expr("sum(if(index = 0, n, 0)) AS n_sentences"),
         )
     )
     usage = materialize(usage.withColumn("seed", seed), "word-usage")
@@ -178,4 +161,5 @@ def topic_moods(assigned: DataFrame) -> DataFrame:
             F.sum("n_sentences").alias("n_sentences"),
             F.expr("sum(net * side) / sum(n * abs(side)) AS mood"),
         )
+        .join(leading_words(usage, group, F.col("n"), "city_words"), group)
     )
