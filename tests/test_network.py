@@ -8,9 +8,10 @@ from collections import Counter, defaultdict
 import pytest
 
 from tests.support import assert_matches_sql, assert_same_rows, read_rows, write_tables
-from wanderlake.operators import graph
+from wanderlake.operators import graph, two_hops
 from wanderlake.operators.two_hops import best_two_hops
 from wanderlake.plans import network, network_sql
+from wanderlake.sources.scratch import materialize
 
 
 def links_of(data_dir, nodes, *types):
@@ -151,7 +152,7 @@ def test_iterations_on_edges_too_many_to_broadcast(spark, many_partitions, hub_d
     labels = graph.label_propagation(node_rows, edge_rows, 3, limits)
     assert_same_rows(labels, simple_labels(nodes, edges, 3).items())
     start = spark.createDataFrame([(5, 0)], "node bigint, cost bigint")
-    paths = graph.cheapest_paths(node_rows, edge_rows.selectExpr("*", "1 AS length"), start, limits)
+    paths = graph.cheapest_paths(edge_rows.selectExpr("*", "1 AS length"), start, limits)
     assert_same_rows(paths, dijkstra(edges, [(0, 5)], lambda cost, *_: cost + 1).items())
 
 
@@ -164,14 +165,35 @@ def test_two_hops_are_exact_through_busy_nodes(spark, many_partitions, skip_link
         edges |= {(hub, n) for n in rng.sample(range(80), 45)}
     edges = {(a, b) for a, b in edges if a != b}
 
-    following, expected = successors(edges), []
-    for source in range(80):
+    found = best_two_hops(frames(spark, [], edges)[1], 5, skip_linked, busy_degree=6)
+    assert_same_rows(found, simple_two_hops(edges, skip_linked))
+
+
+def simple_two_hops(edges, skip_linked=True):
+    following = successors(edges)
+    for source in list(following):
         routes = Counter(target for via in following[source] for target in following[via])
         barred = {source} | (following[source] if skip_linked else set())
         best = sorted(routes.keys() - barred, key=lambda target: (-routes[target], target))[:5]
-        expected += [(source, target, routes[target], n) for n, target in enumerate(best, 1)]
-    found = best_two_hops(frames(spark, [], edges)[1], 5, skip_linked, busy_degree=6)
-    assert_same_rows(found, expected)
+        yield from ((source, target, routes[target], n) for n, target in enumerate(best, 1))
+
+
+def test_two_hops_grow_linearly_when_every_city_has_its_own_hubs(spark, monkeypatch):
+    def counting(frame, label):
+        written = materialize(frame, label)
+        n_rows[n_cities] += written.count()
+        return written
+
+    monkeypatch.setattr(two_hops, "materialize", counting)
+    rng, n_rows = random.Random(5), Counter()
+    for n_cities in (200, 800):
+        cities, middling = range(100, 100 + n_cities), range(1, 100)
+        edges = {(0, city) for city in cities} | {(city, 0) for city in cities}
+        edges |= {(hub, -n) for hub in middling for n in rng.sample(range(1, 60), 8)}
+        edges |= {(city, hub) for city in cities for hub in rng.sample(middling, 2)}
+        found = best_two_hops(frames(spark, [], edges)[1], 5, busy_degree=6)
+        assert_same_rows(found, simple_two_hops(edges))
+    assert n_rows[800] < 4.5 * n_rows[200]
 
 
 def test_nearest_cities_in_crowds_at_the_poles_and_across_the_date_line(

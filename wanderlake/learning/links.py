@@ -8,15 +8,13 @@ from wanderlake.learning.classifier import with_probability
 from wanderlake.learning.neighbours import approximate_neighbours
 from wanderlake.operators.graph import both_ways
 from wanderlake.operators.ranking import top_per_group, with_position
-from wanderlake.operators.two_hops import best_two_hops
+from wanderlake.operators.skew import salted_join
+from wanderlake.operators.two_hops import leading_two_hops
 from wanderlake.session import run_together
 from wanderlake.sources.scratch import materialize
 
 _PAIR = ["source", "target"]
 
-# Look-alikes are only one source of candidates, so a rough search for them is enough.
-_LOOK_ALIKE_RECALL = 0.7
-
 
 def _favourites(cities: DataFrame, links: DataFrame, k: int) -> DataFrame:
     """For each linking city, enough of the most linked cities to leave `k` eligible ones."""
@@ -24,19 +22,20 @@ def _favourites(cities: DataFrame, links: DataFrame, k: int) -> DataFrame:
     ranked, _ = with_position(popularity.groupBy("target").count(), [F.desc("count"), "target"])
     positions = F.explode(F.sequence(F.lit(1), F.col("count") + k + 1)).alias("position")
     wanted = links.groupBy("source").count().select("source", positions)
-    return wanted.join(ranked, "position").select(_PAIR)
+    demand = wanted.groupBy("position").agg(F.count("*").alias("n_rows"))
+    return salted_join(wanted, ranked, ["position"], ["source"], counts=demand).select(_PAIR)
 
 
 def _candidates(cities: DataFrame, links: DataFrame, profiles: DataFrame, k: int) -> DataFrame:
     """Pairs worth scoring, with `n_routes`, `is_returned`, and a `label` of 1 if linked."""
 
     def look_alikes() -> DataFrame:
-        found = approximate_neighbours(profiles, k, _LOOK_ALIKE_RECALL)
+        found = approximate_neighbours(profiles, k)
         return found.select("id", "neighbour").toDF(*_PAIR)
 
     def shared_neighbours() -> DataFrame:
         neighbours = materialize(both_ways(links).distinct(), "neighbours")
-        return best_two_hops(neighbours, 3 * k, skip_linked=False).drop("position")
+        return leading_two_hops(neighbours, k)
 
     finders = [look_alikes, shared_neighbours, lambda: _favourites(cities, links, k)]
     evidence = links.selectExpr("target AS source", "source AS target", "1 AS is_returned")

@@ -16,10 +16,6 @@ from wanderlake.learning.vectors import closest, to_matrix, with_computed
 from wanderlake.operators.ranking import top_per_group
 from wanderlake.sources.scratch import empty_frame, materialize
 
-# Bounds on what every task receives: the pivots, and the vectors on which recall is measured.
-_MOST_PIVOTS = 50_000
-_N_TRIALS = 300
-
 # A crowded cell is searched in blocks of about this many members and as many searchers.
 BLOCK_SIZE = 20_000
 
@@ -101,7 +97,7 @@ def approximate_neighbours(
 ) -> DataFrame:
     """For each `id` with a `vector`: `k` others as `neighbour`, true `distance` and `position`.
 
-    About `recall` of them are among its true `k` nearest. `vectors` is read several times.
+    About `recall` (below 1) of them are among its true `k` nearest. `vectors` is read repeatedly.
     """
     # Of many equal vectors, k + 1 are all that anyone needs to find.
     members = materialize(top_per_group(vectors, ["vector"], ["id"], k + 1), "members")
@@ -109,9 +105,10 @@ def approximate_neighbours(
     if not (n_distinct := distinct.count()):
         return empty_frame(vectors.sparkSession, f"{_FOUND}, position int")
 
-    n_pivots = min(math.isqrt(n_distinct), _MOST_PIVOTS)
-    pivots = to_matrix(_sample(distinct, n_distinct, n_pivots, seed=1)["vector"])
-    trials = _sample(members, n_distinct, max(_N_TRIALS, k + 1), seed=2)
+    pivots = to_matrix(_sample(distinct, n_distinct, math.isqrt(n_distinct), seed=1)["vector"])
+    # Enough trials that three standard errors of the measured recall are the share it may miss.
+    n_trials = math.ceil(9 * recall / (1 - recall))
+    trials = _sample(members, n_distinct, max(n_trials, k + 1), seed=2)
     n_cells = _cells_to_search(members, pivots, to_matrix(trials["vector"]), k, recall)
 
     roles = members.selectExpr("id", "vector", "true AS is_member")

@@ -118,29 +118,25 @@ def pagerank(
     return ranks
 
 
-def cheapest_paths(
-    nodes: DataFrame, edges: DataFrame, starts: DataFrame, limits: Limits = Limits()
-) -> DataFrame:
+def cheapest_paths(edges: DataFrame, starts: DataFrame, limits: Limits = Limits()) -> DataFrame:
     """The least `cost` of each reachable `node`, over any number of edges with a `length` >= 0.
 
-    `starts` holds the cost of setting out from each starting node. Only nodes whose cost has just
-    fallen send messages, and the search ends when none has.
+    `starts` holds the cost of setting out from each starting node. Only the frontier, the nodes
+    whose cost has just fallen, is joined to the edges, and the search ends when it is empty.
     """
     steps = edges.select("source", "target", "length").where(F.col("source") != F.col("target"))
-    routes = steps.union(_loops(nodes).withColumn("length", F.lit(0)))
-    stays, offer = F.col("source") == F.col("node"), F.min(F.col("cost") + F.col("length"))
-    fell = ~offer.eqNullSafe(F.min(F.when(stays, F.col("cost"))))
-
-    state = LoopState(nodes.sparkSession, "paths")
-    reached, unsettled = starts.withColumn("fell", F.lit(True)), True
-    with _for_iteration(routes, limits) as (routes, steps_per_save):
-        while unsettled:
-            for _ in range(steps_per_save):
-                offers = _along(routes, reached).where(stays | F.col("fell"))
-                reached = offers.groupBy("node").agg(offer.alias("cost"), fell.alias("fell"))
-            reached = state.save(reached)
-            unsettled = not reached.where("fell").isEmpty()
-    return reached.drop("fell")
+    least = F.least(F.min("cost"), F.min("offer"))
+    fell = ~least.eqNullSafe(F.min("cost"))
+
+    state = LoopState(edges.sparkSession, "paths")
+    reached = frontier = starts.select("node", "cost")
+    with _for_iteration(steps, limits) as (steps, _):
+        while not frontier.isEmpty():
+            offers = _along(steps, frontier).selectExpr("node", "cost + length AS offer")
+            both = reached.unionByName(offers, allowMissingColumns=True)
+            saved = state.save(both.groupBy("node").agg(least.alias("cost"), fell.alias("fell")))
+            reached, frontier = saved.drop("fell"), saved.where("fell")
+    return reached
 
 
 def label_propagation(

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wanderlake.operators.ranking import top_per_group, with_preceding
+from wanderlake.operators.ranking import Order, top_per_group, with_preceding
+from wanderlake.operators.skew import salted_join
 from wanderlake.sources.scratch import materialize
 
 # Routes through a node with more outgoing edges than this are not listed one by one.
@@ -19,55 +20,93 @@ def best_two_hops(
 
     `edges` are distinct and written. The result has `n_routes` and `position`; ties go to the
     lesser target. With `skip_linked`, nodes that the source leads to directly are left out.
+    """
+    candidates = leading_two_hops(edges, k, busy_degree)
+    if skip_linked:
+        candidates = candidates.join(edges, _PAIR, "left_anti")
+    return top_per_group(candidates, ["source"], [F.desc("n_routes"), "target"], k)
+
+
+def leading_two_hops(edges: DataFrame, k: int, busy_degree: int = BUSY_DEGREE) -> DataFrame:
+    """Pairs with their exact `n_routes`: for each source at least its `k` best unlinked targets.
 
     Listing every route through a hub would pair all its predecessors with all its successors.
     Routes through busy nodes are instead counted once for all sources that lead to the same set
-    of them, and each source takes only as much of that ranking as can reach its top `k`.
+    of them, and each source takes only as much of that ranking as can reach its top `k`. A set's
+    largest hub is not even listed: a target that only it leads to has one route, so its least few
+    targets suffice, and the other candidates just look it up.
     """
     degrees = edges.groupBy("source").agg(F.count("*").alias("degree"))
-    busy_nodes = degrees.where(F.col("degree") > busy_degree).select(F.col("source").alias("via"))
-    busy = materialize(busy_nodes, "busy-nodes")
-    any_busy = not busy.isEmpty()
+    busy = degrees.where(F.col("degree") > busy_degree).withColumnRenamed("source", "via")
+    busy = materialize(busy, "busy-nodes")
     first = edges.selectExpr("source", "target AS via")
     second = edges.selectExpr("source AS via", "target")
+    traffic = first.groupBy("via").agg(F.count("*").alias("n_rows"))
 
-    quiet = first.join(busy, "via", "left_anti") if any_busy else first
-    routes = quiet.join(second, "via").groupBy(_PAIR).agg(F.count("*").alias("n_routes"))
-    if any_busy:
+    # A busy node has one row here, without a target.
+    onward = second.join(busy, "via", "left_anti").unionByName(busy, allowMissingColumns=True)
+    hops = salted_join(first, onward, ["via"], ["source"], counts=traffic)
+    routes = hops.dropna(subset="target").groupBy(_PAIR).agg(F.count("*").alias("n_routes"))
+    if not busy.isEmpty():
         # A source passes over at most itself and its direct successors.
-        n_passed = F.col("degree") + 1 if skip_linked else F.lit(1)
-        depths = degrees.select("source", (n_passed + k).alias("depth"))
-        routes = _add_busy_routes(routes, first.join(busy, "via"), second, depths)
-
-    candidates = routes.where(F.col("source") != F.col("target"))
-    if skip_linked:
-        candidates = candidates.join(edges, _PAIR, "left_anti")
-    return top_per_group(candidates, ["source"], [F.desc("n_routes"), "target"], k)
+        depths = degrees.select("source", (F.col("degree") + 1 + k).alias("depth"))
+        routes = _add_busy_routes(routes, hops.dropna(subset="degree"), second, depths)
+    return routes.where(F.col("source") != F.col("target"))
 
 
 def _add_busy_routes(
     quiet_routes: DataFrame, to_busy: DataFrame, second: DataFrame, depths: DataFrame
 ) -> DataFrame:
-    hub_sets = to_busy.groupBy("source").agg(F.sort_array(F.collect_list("via")).alias("hubs"))
-    digest = F.unhex(F.sha2(F.col("hubs").cast("string"), 256))
-    sources = materialize(hub_sets.withColumn("hub_set", digest).join(depths, "source"), "hub-sets")
+    # XORs of hashes name a set without gathering its members.
+    hub_set = F.struct(*(F.bit_xor(F.xxhash64(F.lit(half), "via")).alias(half) for half in "ab"))
+    largest = F.max_by("via", F.struct("degree", "via")).alias("via")
+    sources = to_busy.groupBy("source").agg(hub_set.alias("hub_set"), largest)
+    sources = materialize(sources.join(depths, "source"), "hub-sources")
+    sets = sources.groupBy("hub_set", "via").agg(
+        F.min("source").alias("source"), F.max("depth").alias("depth")
+    )
+    sets = materialize(sets, "hub-sets")
+    via_largest = second.join(sets.select("via").distinct(), "via", "left_semi")
+    via_largest = _numbered(via_largest, ["via"], ["target"])
+    leads_there = via_largest.selectExpr("via", "target", "1L AS n_largest")
+
+    smaller = to_busy.join(sets.selectExpr("source", "hub_set", "via AS largest"), "source")
+    listed = smaller.where("via <> largest").select("hub_set", "largest", "via").join(second, "via")
+    least_few = _first_few(sets, via_largest, ["via"], "hub_set")
     counted = (
-        sources.dropDuplicates(["hub_set"])
-        .select("hub_set", F.explode("hubs").alias("via"))
-        .join(second, "via")
-        .groupBy("hub_set", "target")
-        .agg(F.count("*").alias("n_busy"), F.lit(1).alias("one"))
+        listed.selectExpr("hub_set", "largest AS via", "target", "1 AS n_smaller")
+        .union(least_few.selectExpr("hub_set", "via", "target", "0"))
+        .groupBy("hub_set", "via", "target")
+        .agg(F.sum("n_smaller").alias("n_smaller"))
     )
-    order = [F.desc("n_busy"), "target"]
-    ranked = with_preceding(counted, ["hub_set"], order, {"n_better": (F.sum, "one")})
-    ranked = materialize(ranked.fillna(0, "n_better"), "hub-routes")
+    counted = _look_up(counted, leads_there, ["via", "target"], "hub_set")
+    counted = counted.selectExpr("hub_set", "target", "n_smaller + zeroifnull(n_largest) AS n_busy")
+    ranked = _numbered(counted, ["hub_set"], [F.desc("n_busy"), "target"])
+
+    leaders = _first_few(sources, ranked, ["hub_set"], "source").select(_PAIR)
+    pairs = quiet_routes.join(leaders, _PAIR, "full").join(sources, "source", "left")
+    pairs = _look_up(pairs, ranked.drop("n_better"), ["hub_set", "target"], "source")
+    pairs = _look_up(pairs, leads_there, ["via", "target"], "source")
+    total = "zeroifnull(n_routes) + coalesce(n_busy, n_largest, 0) AS n_routes"
+    return pairs.selectExpr(*_PAIR, total)
+
+
+def _numbered(rows: DataFrame, keys: list[str], order: Order) -> DataFrame:
+    """The rows with how many come before each in its group, as `n_better`."""
+    ones = rows.withColumn("one", F.lit(1))
+    numbered = with_preceding(ones, keys, order, {"n_better": (F.sum, "one")})
+    return materialize(numbered.fillna(0, "n_better").drop("one"), "hub-routes")
 
+
+def _first_few(askers: DataFrame, numbered: DataFrame, keys: list[str], asker: str) -> DataFrame:
+    """For each asker, the first `depth` rows of its group."""
     places = F.explode(F.sequence(F.lit(0), F.col("depth") - 1)).alias("n_better")
-    leaders = sources.select("source", "hub_set", places).join(ranked, ["hub_set", "n_better"])
-    return (
-        quiet_routes.join(leaders.select(_PAIR), _PAIR, "full")
-        .join(sources.select("source", "hub_set"), "source", "left")
-        .join(ranked, ["hub_set", "target"], "left")
-        .fillna(0, ["n_routes", "n_busy"])
-        .select(*_PAIR, (F.col("n_routes") + F.col("n_busy")).alias("n_routes"))
-    )
+    wanted = askers.select(asker, *keys, places)
+    return _look_up(wanted, numbered, [*keys, "n_better"], asker).dropna(subset="target")
+
+
+def _look_up(rows: DataFrame, lookup: DataFrame, keys: list[str], asker: str) -> DataFrame:
+    """A left join in which very many askers may want the same key."""
+    rows = materialize(rows, "hub-questions")
+    counts = rows.groupBy(keys).agg(F.count("*").alias("n_rows"))
+    return salted_join(rows, lookup, keys, [asker], "left", counts)

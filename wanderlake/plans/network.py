@@ -86,7 +86,7 @@ def hops_from_top_cities(spark: SparkSession, store_dir: str, n_starts: int = 10
     origins = spark.range(1, numPartitions=1).select(F.posexplode(start_ids).alias("cost", "node"))
     edges = views.links(store, NEAR, NEXT, SIMILAR)
     edges = edges.withColumn("length", F.lit(n_starts).cast("bigint"))
-    reached = graph.cheapest_paths(_nodes(cities), edges, origins)
+    reached = graph.cheapest_paths(edges, origins)
     return _nodes(cities).join(reached, "node", "left").select(
         F.col("node").alias("id_city"),
         F.expr(f"cost div {n_starts}").cast("int").alias("hops"),
@@ -105,7 +105,7 @@ def shortest_trips(spark: SparkSession, store_dir: str) -> DataFrame:
     length = great_circle_km(F.col("source_place"), F.col("target_place"))
     edges = edges.withColumn("length", length)
     start = _best_ranked(cities, 1).withColumn("cost", F.lit(0.0))
-    reached = graph.cheapest_paths(_nodes(cities), edges, start)
+    reached = graph.cheapest_paths(edges, start)
     return reached.selectExpr("node AS id_city", "cost AS distance_km")
 
 
