@@ -7,6 +7,7 @@ from wanderlake.functions.markup import attribute, each
 from wanderlake.functions.text import trim
 from wanderlake.operators.html import select_html
 from wanderlake.operators.lists import numbered
+from wanderlake.operators.skew import salted_join
 from wanderlake.session import spread
 from wanderlake.sources.scratch import materialize
 
@@ -56,14 +57,17 @@ def listed_pages(pages: DataFrame, listed: DataFrame) -> DataFrame:
     """The pages of a scan whose `url` is among the `listed`, spread out for parsing.
 
     A plain semi-join would shuffle all HTML. So the urls alone are sorted into listed and
-    unlisted first. Usually one of the two sets is small, and is broadcast.
+    unlisted first. Usually one of the two sets is small, and is broadcast. If neither is, a
+    much-fetched url is spread over several tasks.
     """
-    urls = pages.select("url").distinct()
+    urls = pages.groupBy("url").agg(F.count("*").alias("n_rows"))
     flags = listed.select("url", F.lit(True).alias("is_listed")).distinct()
     urls = materialize(urls.join(flags, "url", "left").fillna(False), "fetched-urls")
     n_listed, n_unlisted = urls.selectExpr("count_if(is_listed)", "count_if(NOT is_listed)").first()
     fewer_listed = n_listed < n_unlisted
     fewer = urls.where(F.col("is_listed") == fewer_listed)
-    if min(n_listed, n_unlisted) <= _MOST_URLS_BROADCAST:
-        fewer = F.broadcast(fewer)
-    return spread(pages).join(fewer, "url", "left_semi" if fewer_listed else "left_anti")
+    if min(n_listed, n_unlisted) > _MOST_URLS_BROADCAST:
+        wanted = salted_join(pages, urls, ["url"], ["page_id"]).where("is_listed")
+        return wanted.select(pages.columns)
+    how = "left_semi" if fewer_listed else "left_anti"
+    return spread(pages).join(F.broadcast(fewer), "url", how)

@@ -1,30 +1,38 @@
 """The exact three-dimensional skyline, without comparing all pairs or gathering it in one task."""
 
-from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wanderlake.sources.scratch import materialize
 
+_POINTS_PER_STEP = 512
+
 
 def _swept(points: DataFrame, major: str, minor: str, cost: str) -> DataFrame:
     """Cut points into strips along `major`, best first, and drop those beaten in their strip."""
 
     def sweep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # The best trade-offs so far: along this staircase both gain and cost rise.
-        gains, costs = [], []
+        gains = costs = np.array([np.inf])
         for batch in batches:
-            unbeaten = []
-            for gain, price in zip(batch[minor].to_pylist(), batch[cost].to_pylist()):
-                step = bisect_left(gains, gain)
-                unbeaten.append(step == len(gains) or costs[step] > price)
-                if unbeaten[-1]:
-                    outdone = slice(bisect_left(costs, price), bisect_right(gains, gain))
-                    gains[outdone], costs[outdone] = [gain], [price]
-            yield batch.filter(pa.array(unbeaten, pa.bool_()))
+            for start in range(0, len(batch), _POINTS_PER_STEP):
+                step = batch.slice(start, _POINTS_PER_STEP)
+                gain, price = (np.array(step[name], float) for name in (minor, cost))
+                left = np.flatnonzero(costs[gains.searchsorted(gain)] > price)
+                gain, price = gain[left], price[left]
+                beats = np.triu((gain[:, None] >= gain) & (price[:, None] <= price), 1)
+                yield step.take(left[~beats.any(axis=0)])
+
+                gains, costs = np.append(gains, gain), np.append(costs, price)
+                by_gain = np.lexsort((-costs, gains))
+                gains, costs = gains[by_gain], costs[by_gain]
+                cheapest_after = np.minimum.accumulate(costs[::-1])[::-1]
+                stays = np.append(costs[:-1] < cheapest_after[1:], True)
+                gains, costs = gains[stays], costs[stays]
 
     order = [F.desc(major), F.desc(minor)]
     strips = points.repartitionByRange(*order).sortWithinPartitions(*order)

@@ -9,6 +9,7 @@ from wanderlake.operators.facts import city_ids, review_marks
 from wanderlake.operators.history import attribute_versions
 from wanderlake.operators.ranking import with_preceding
 from wanderlake.sources.landed import read_landed
+from wanderlake.sources.scratch import materialize
 from wanderlake.sources.store import Store
 
 
@@ -69,14 +70,16 @@ def reviews_lost_to_mark(spark: SparkSession, data_dir: str) -> DataFrame:
         .join(_record_marks(store, records), "first_record_id")
         .withColumn("days_behind", F.datediff("mark", "published_date"))
         .where(F.col("days_behind") >= 0)
-        .alias("late")
     )
+    late = materialize(late, "late-reviews")
+    days = materialize(late.select("id_city", "published_date").distinct(), "late-days")
     is_stored = F.expr(
         "late.id_city = stored.id_city AND late.published_date = stored.published_date"
         " AND late.description <=> stored.description"
     )
-    stored = store.read("reviews").select("id_city", "published_date", "description").distinct()
-    lost = late.join(stored.alias("stored"), is_stored, "left_anti")
+    on_those_days = store.read("reviews").join(days, days.columns, "left_semi")
+    stored = on_those_days.select(*days.columns, "description").distinct()
+    lost = late.alias("late").join(stored.alias("stored"), is_stored, "left_anti")
     return lost.select(*review, "first_record_id", "days_behind")
 
 

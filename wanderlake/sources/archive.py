@@ -1,6 +1,9 @@
 """An archive of raw city pages, with one folder per day of fetching."""
 
-from pyspark.sql import DataFrame, SparkSession
+import json
+import math
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wanderlake.sources.files import Files
@@ -15,13 +18,27 @@ def read_archive(spark: SparkSession, archive_dir: str) -> DataFrame:
 def add_to_archive(pages: DataFrame, archive_dir: str) -> None:
     """Archive the pages that are not archived yet, so a delivery can safely be repeated.
 
-    Copies of a page share its day, so only the ids of the delivery's own days are read.
+    Copies of a page share its day, so only the ids of the delivery's own days are read. The HTML
+    is shuffled once, by day and a salt that grows with the day's share, so a task writes few files.
     """
-    spark, fetch_date = pages.sparkSession, F.col("fetched_at").cast("date")
-    delivery = pages.dropDuplicates(["page_id"]).withColumn("fetch_date", fetch_date)
+    spark = pages.sparkSession
+    delivery = pages.withColumn("fetch_date", F.col("fetched_at").cast("date"))
+    days = dict(delivery.groupBy("fetch_date").count().collect())
+    rows = delivery.withColumn("is_new", F.lit(True))
     if Files(spark).names(archive_dir, "fetch_date=*"):
-        first_day, last_day = pages.agg(F.min(fetch_date), F.max(fetch_date)).first()
-        same_days = F.col("fetch_date").between(first_day, last_day)
-        archived = read_archive(spark, archive_dir).where(same_days)
-        delivery = delivery.join(archived, "page_id", "left_anti")
-    delivery.write.parquet(archive_dir, mode="append", partitionBy="fetch_date", compression="zstd")
+        archived = read_archive(spark, archive_dir).where(F.col("fetch_date").isin(*days))
+        ids = archived.selectExpr("page_id", "fetch_date", "false AS is_new")
+        rows = rows.unionByName(ids, allowMissingColumns=True)
+
+    per_task = sum(days.values()) / int(spark.conf.get("spark.sql.shuffle.partitions"))
+    salts = json.dumps({str(day): math.ceil(n_pages / per_task) for day, n_pages in days.items()})
+    n_salts = F.from_json(F.lit(salts), "map<string, int>")[F.col("fetch_date").cast("string")]
+    copies = Window.partitionBy("fetch_date", "salt", "page_id").orderBy("is_new")
+    new_pages = (
+        rows.withColumn("salt", F.pmod(F.xxhash64("page_id"), n_salts))
+        .repartition("fetch_date", "salt")
+        .withColumn("copy", F.row_number().over(copies))
+        .where("copy = 1 AND is_new")
+        .select(delivery.columns)
+    )
+    new_pages.write.parquet(archive_dir, "append", partitionBy="fetch_date", compression="zstd")
