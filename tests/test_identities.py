@@ -56,3 +56,23 @@ def test_every_mention_gets_one_identity_in_its_own_country(spark, data_dir):
 
 def test_empty_tables_give_no_rows(spark, tmp_path):
     assert resolve_city_identities(spark, write_tables(tmp_path)).collect() == []
+
+
+def test_rare_spellings_yield_but_attested_neighbours_stay_apart(spark, tmp_path):
+    counts = {"Port Alder": 29, "Port Aldr": 1, "Marden": 60, "Warden": 5}
+    counts |= {"Linden": 40, "Minden": 1}
+    names = [name for name, count in counts.items() for _ in range(count)]
+    places = {"Linden": 1, "Minden": 2, "Ulm": 3, "Ulf": 3}
+    data = [{"city_name": n, "country_iso2": "EX", "geoname_id": places[n]} for n in places]
+    response = {"response_id": 1, "pull_id": 1, "resource": "cities", "page_offset": 0}
+    folder = write_tables(
+        tmp_path,
+        countries=[{"name": "Examplia", "iso2": "EX"}],
+        cities=[{"name": name, "id_country": 1} for name in ("Port Alder", "Porto", "Ulm")],
+        city_records=[
+            record(n, 1, name, near_cities=["Prto"] * (n == 0)) for n, name in enumerate(names)
+        ],
+        lookup_responses=[{**response, "status_code": 200, "body": json.dumps({"data": data})}],
+    )
+    renamed = resolve_city_identities(spark, folder).where("name <> city").select("name", "city")
+    assert_same_rows(renamed, [("Port Aldr", "Port Alder"), ("Prto", "Porto"), ("Ulf", "Ulm")])

@@ -10,31 +10,44 @@ from wanderlake.sources.scratch import materialize
 # How far a mention's spelling is trusted: a city's own page, a link to it, or another service.
 PROFILE, LINK, EXTERNAL = 2, 1, 0
 
-# In shorter names one edit too often gives another real name.
-_SHORTEST_TYPO = 6
+# One edit in a name of this length is as likely a typo as another name. Each letter less doubles
+# the evidence needed.
+_EVEN_ODDS_LENGTH = 5
+
+# A spelling with n profiles of its own yields only to one with this many times n squared.
+_OUTWEIGHS = 10
 
 _NO_COUNTRY = ""
 _SPELLING = ["name_key", "country_key"]
 
 
+def _is_typo() -> Column:
+    """Whether the evidence says that `city` misspells `meant`, a name one edit away."""
+    length = "greatest(length(city.name_key), length(meant.name_key))"
+    odds = f"meant.n_mentions / city.n_mentions * pow(2, {length} - {_EVEN_ODDS_LENGTH})"
+    outweighed = f"meant.n_profiles >= {_OUTWEIGHS} * pow(city.n_profiles, 2)"
+    same_place = "city.place_id = meant.place_id"
+    verdict = f"coalesce({same_place}, {odds} >= 1 AND {outweighed})"
+    return F.expr(f"(meant > city OR city.country_key = '{_NO_COUNTRY}') AND {verdict}")
+
+
+def _typos(spellings: DataFrame, cities: DataFrame, same: list[str]) -> DataFrame:
+    """Each spelling with every city, as `meant`, that it may be a typo of."""
+    known = cities.selectExpr(*same, "city AS meant")
+    near = within_one_edit(spellings, F.col("name_key"), known, F.col("meant.name_key"), same)
+    return near.where((F.col("distance") > 0) & _is_typo())
+
+
 def _best_matches(spellings: DataFrame, cities: DataFrame, same: list[str]) -> DataFrame:
-    """Each spelling's best-attested city of that name or, failing that, of a name one edit away.
+    """Each spelling's best-attested city of that name or, failing that, that it is a typo of.
 
     The result has the city as `meant`, the edit `distance`, and `n_candidates` to choose from.
     """
-    asked = spellings.select(_SPELLING)
     known = cities.selectExpr("name_key", *same, "city AS meant")
-    exact = asked.join(known, ["name_key", *same]).withColumn("distance", F.lit(0))
-    misses = asked.join(known, ["name_key", *same], "left_anti")
-    near = within_one_edit(
-        misses.where(F.length("name_key") >= _SHORTEST_TYPO),
-        F.col("name_key"),
-        known.drop("name_key"),
-        F.col("meant.name_key"),
-        same,
-    )
+    exact = spellings.join(known, ["name_key", *same]).withColumn("distance", F.lit(0))
+    misses = spellings.join(known, ["name_key", *same], "left_anti")
     return (
-        exact.unionByName(near)
+        exact.unionByName(_typos(misses, cities, same))
         .groupBy(*_SPELLING, "distance")
         .agg(F.max("meant").alias("meant"), F.count("*").alias("n_candidates"))
     )
@@ -43,14 +56,15 @@ def _best_matches(spellings: DataFrame, cities: DataFrame, same: list[str]) -> D
 def resolve_mentions(mentions: DataFrame) -> DataFrame:
     """Add to each mention the city it means: `identity`, `city`, `city_country` and the evidence.
 
-    A mention has a `name`, a `country` or null, `n_mentions` and an `authority`. Case, accents
-    and spacing never matter. A city is a name in a country, which keeps namesakes apart, and is
-    shown in its most trusted spelling. `matched_by` tells which rule applied:
+    A mention has a `name`, a `country` and a `place_id` or nulls, `n_mentions` and an `authority`.
+    Case, accents and spacing never matter. A city is a name in a country, which keeps namesakes
+    apart, and is shown in its most trusted spelling. `matched_by` tells which rule applied:
 
     - 'name_and_country': a profile has the same name and country;
     - 'name': the country is unknown, so the best-attested city of that name is meant;
     - 'typo': the name is one edit from that of a profile in the same country or, if the country
-      is unknown, of any city;
+      is unknown, of any city. Place ids decide where both have one. Otherwise a short name needs
+      a much more frequent partner, and so does a name that has profiles of its own;
     - 'itself': nothing matches, so the mention is a city of its own.
 
     `n_candidates` above 1 marks a guess. A match is never matched further, so typos cannot chain.
@@ -63,16 +77,20 @@ def resolve_mentions(mentions: DataFrame) -> DataFrame:
     )
     keyed = materialize(keyed, "city-mentions")
     # The struct `city` sorts by how well a spelling is attested.
-    city = F.struct("n_profiles", "n_mentions", *_SPELLING)
+    city = F.struct("n_profiles", "n_mentions", *_SPELLING, "place_id")
     spellings = keyed.groupBy(_SPELLING).agg(
         F.expr(f"sum(if(authority = {PROFILE}, n_mentions, 0)) AS n_profiles"),
         F.sum("n_mentions").alias("n_mentions"),
+        F.min(F.when(F.col("authority") == EXTERNAL, F.col("place_id"))).alias("place_id"),
     )
     spellings = materialize(spellings.select(*_SPELLING, city.alias("city")), "city-spellings")
 
     has_country = F.col("country_key") != _NO_COUNTRY
     placed = spellings.where(has_country)
-    by_country = _best_matches(placed, placed.where("city.n_profiles > 0"), ["country_key"])
+    profiled = placed.where("city.n_profiles > 0")
+    misspelt = _typos(profiled, profiled, ["country_key"]).select(_SPELLING)
+    attested = materialize(profiled.join(misspelt, _SPELLING, "left_anti"), "attested-cities")
+    by_country = _best_matches(placed, attested, ["country_key"])
     by_country = materialize(by_country, "placed-matches")
     cities = placed.join(by_country.where("distance > 0"), _SPELLING, "left_anti")
     matches = by_country.union(_best_matches(spellings.where(~has_country), cities, []))

@@ -1,10 +1,10 @@
 """The country and city lookups: from paginated JSON responses to columns on city records."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wanderlake.functions.values import as_number
@@ -61,6 +61,12 @@ CITIES = Resource(
 RESOURCES = {resource.name: resource for resource in (COUNTRIES, CITIES)}
 GEODATA = [column for column, _ in CITIES.fields.values()]
 
+# City items also name their country, which enrichment by name ignores.
+PLACED_CITIES = replace(CITIES, fields={**CITIES.fields, "country_iso2": ("lookup_iso2", "string")})
+
+# Of several items, the last in this order counts.
+ITEM_ORDER = ["pull_id", "page_offset", "response_id", "position"]
+
 _RESPONSE = ["response_id", "pull_id", "resource", "page_offset"]
 
 
@@ -91,28 +97,46 @@ def unusable_responses(responses: DataFrame) -> DataFrame:
     return parse_responses(responses).where("NOT usable").select(_RESPONSE).distinct()
 
 
-def items(responses: DataFrame, resource: Resource) -> DataFrame:
-    """Every item of the resource's usable responses, as the struct `item` with its `position`."""
+def _raw_items(responses: DataFrame, resource: Resource) -> DataFrame:
     parsed = parse_responses(responses.where(F.col("resource") == resource.name))
     # Exploding the bare column would make Spark add a filter that parses each body again.
-    rows = numbered(parsed, _RESPONSE, F.coalesce("data", F.array()))
-    return rows.withColumn("item", F.from_json("item", resource.item_schema))
+    return numbered(parsed, _RESPONSE, F.coalesce("data", F.array()))
+
+
+def items(responses: DataFrame, resource: Resource) -> DataFrame:
+    """Every item of the resource's usable responses, as the struct `item` with its `position`."""
+    fields = F.from_json("item", resource.item_schema)
+    return _raw_items(responses, resource).withColumn("item", fields)
 
 
 def build_lookup(responses: DataFrame, resource: Resource) -> DataFrame:
-    """The last item per exact name, as text."""
-    order = ["pull_id", "page_offset", "response_id", "position"]
-    found = items(responses, resource).select(*order, "item", f"item.{resource.key}")
-    return last_per_group(found, [resource.key], order).select("item.*").dropna(subset=resource.key)
+    """The declared fields of the last item per exact name, as text."""
+    return declared_fields(whole_items(responses, resource), resource)
 
 
-def _typed(lookup: DataFrame, resource: Resource, name: str) -> DataFrame:
-    columns = [
+def whole_items(responses: DataFrame, resource: Resource) -> DataFrame:
+    """The last `item` per exact `name`, as the JSON text that the service sent."""
+    name = F.from_json("item", f"{resource.key} string")[resource.key].alias("name")
+    found = _raw_items(responses, resource).select(*ITEM_ORDER, "item", name)
+    return last_per_group(found, ["name"], ITEM_ORDER).select("name", "item").dropna()
+
+
+def declared_fields(whole: DataFrame, resource: Resource) -> DataFrame:
+    """The resource's fields of `whole_items`."""
+    return whole.select(F.from_json("item", resource.item_schema).alias("item")).select("item.*")
+
+
+def typed_fields(resource: Resource) -> list[Column]:
+    """The resource's fields under our names, numeric ones as numbers."""
+    return [
         (F.col(field) if kind == "string" else as_number(field, kind)).alias(column)
         for field, (column, kind) in resource.fields.items()
     ]
+
+
+def _typed(lookup: DataFrame, resource: Resource, name: str) -> DataFrame:
     matched = F.lit(True).alias(f"{name}_matched")
-    return lookup.select(F.col(resource.key).alias(name), matched, *columns)
+    return lookup.select(F.col(resource.key).alias(name), matched, *typed_fields(resource))
 
 
 @dataclass(frozen=True)

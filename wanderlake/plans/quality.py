@@ -1,16 +1,16 @@
 """Data quality: broken constraints, leftovers, namesakes, and which names mean the same city."""
 
-from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wanderlake.functions.text import fold
+from wanderlake.functions.values import as_number
 from wanderlake.operators import reshape
 from wanderlake.operators.facts import attribute_ids, city_ids
 from wanderlake.operators.identities import EXTERNAL, LINK, PROFILE, resolve_mentions
-from wanderlake.operators.lookups import CITIES, COUNTRIES, build_lookup, items
+from wanderlake.operators.lookups import COUNTRIES, PLACED_CITIES, build_lookup, items
 from wanderlake.operators.pages import UNNAMED
 from wanderlake.operators.ranking import last_per_group
 from wanderlake.session import run_together
@@ -27,60 +27,64 @@ UNIQUE_COLUMNS = (
     ("cities", "iata_code"),
 )
 
+_VALUE = ["scope", "value"]
 
-def check_constraints(spark: SparkSession, store_dir: str) -> DataFrame:
-    """The rows that break a 'unique', 'foreign_key' or 'domain' rule. Nulls break none.
 
-    Loads never drop a row over such a clash, so this is where clashes show. The offending values
-    are found from aggregates first; they are few, so finding their rows shuffles no table.
-    """
-    store = Store.open(spark, store_dir)
+def _cells(store: Store, table: str, column: str, scope: str) -> DataFrame:
+    labels = [f"'{table}' AS table_name", f"'{column}' AS column_name", f"'{scope}' AS scope"]
+    filled = store.read(table).where(f"{column} IS NOT NULL")
+    return filled.selectExpr("id", *labels, f"{column} AS value")
+
+
+def _folded_cells(store: Store, table: str, column: str) -> DataFrame:
+    return _cells(store, table, column, column).withColumn("value", fold("string(value)"))
+
+
+def _offences(rule: str, cells: DataFrame) -> DataFrame:
+    return cells.select("table_name", "id", "column_name", F.lit(rule).alias("rule"))
+
 
-    def cells(table: str, column: str, scope: str) -> DataFrame:
-        labels = [f"'{table}' AS table_name", f"'{column}' AS column_name", f"'{scope}' AS scope"]
-        filled = store.read(table).where(f"{column} IS NOT NULL")
-        return filled.selectExpr("id", *labels, f"{column} AS value")
+def _shared_values(store: Store) -> DataFrame:
+    codes = reduce(DataFrame.union, (_folded_cells(store, *unique) for unique in UNIQUE_COLUMNS))
+    shared = materialize(codes.groupBy(_VALUE).count().where("count > 1"), "shared-values")
+    return _offences("unique", codes.join(shared, _VALUE, "left_semi"))
 
-    def folded_cells(table: str, column: str) -> DataFrame:
-        return cells(table, column, column).withColumn("value", fold("string(value)"))
 
-    codes = reduce(DataFrame.union, (folded_cells(*unique) for unique in UNIQUE_COLUMNS))
-    pointers = reduce(DataFrame.union, (cells(*foreign_key) for foreign_key in FOREIGN_KEYS))
+def broken_references_and_domains(store: Store) -> DataFrame:
+    """The part of `check_constraints` that breaks a 'foreign_key' or a 'domain' rule."""
+    pointers = reduce(DataFrame.union, (_cells(store, *key) for key in FOREIGN_KEYS))
     parents = sorted({parent for _, _, parent in FOREIGN_KEYS})
-    ids = reduce(DataFrame.union, (cells(parent, "id", parent) for parent in parents))
+    ids = reduce(DataFrame.union, (_cells(store, parent, "id", parent) for parent in parents))
+    dangling = pointers.select(_VALUE).distinct().join(ids, _VALUE, "left_anti")
+    orphans = pointers.join(materialize(dangling, "dangling-ids"), _VALUE, "left_semi")
 
-    value = ["scope", "value"]
-    shared = codes.groupBy(value).count().where(F.col("count") > 1)
-    dangling = pointers.select(value).distinct().join(ids, value, "left_anti")
-    shared, dangling = run_together(
-        spark, lambda v: materialize(v, "offending"), [shared, dangling]
-    )
+    value, sides = F.col("value"), [side.lower() for side in REMARK_LISTS]
+    links = _cells(store, "city_relationships", "type", "type").where(~value.isin(*LINK_LISTS))
+    remarks = _folded_cells(store, "pros_and_cons", "type").where(~value.isin(sides))
+    outside = _offences("domain", links).union(_offences("domain", remarks))
+    return _offences("foreign_key", orphans).union(outside)
 
-    sides = [side.lower() for side in REMARK_LISTS]
-    link_types = cells("city_relationships", "type", "type")
-    offences = [
-        ("unique", codes.join(shared, value, "left_semi")),
-        ("foreign_key", pointers.join(dangling, value, "left_semi")),
-        ("domain", link_types.where(~F.col("value").isin(*LINK_LISTS))),
-        ("domain", folded_cells("pros_and_cons", "type").where(~F.col("value").isin(sides))),
-    ]
-    named = (
-        rows.select("table_name", "id", "column_name", F.lit(rule).alias("rule"))
-        for rule, rows in offences
-    )
-    return reduce(DataFrame.union, named)
+
+def check_constraints(spark: SparkSession, store_dir: str) -> DataFrame:
+    """The rows that break a 'unique', 'foreign_key' or 'domain' rule. Nulls break none.
+
+    Loads never drop a row over such a clash, so this is where clashes show. The offending values
+    are found from aggregates first; they are few, so finding their rows shuffles no table.
+    """
+    store, checks = Store.open(spark, store_dir), (_shared_values, broken_references_and_domains)
+    return reduce(DataFrame.union, run_together(spark, lambda check: check(store), checks))
 
 
 def duplicate_reviews(spark: SparkSession, store_dir: str) -> DataFrame:
     """Reviews that a city has more than once with the same date and text.
 
     The table has no merge key to prevent that. Keeping only `first_id` removes the repeats.
+    Missing dates equal each other, as do missing texts, and orphans count like any review.
     """
     review = ["id_city", "published_date", "description"]
     return (
         Store.open(spark, store_dir)
         .read("reviews")
-        .where("published_date IS NOT NULL AND description <> ''")
         .groupBy(review)
         .agg(F.min("id").alias("first_id"), F.count("*").alias("n_copies"))
         .where(F.col("n_copies") > 1)
@@ -142,9 +146,11 @@ def namesake_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _lookup_mentions(responses: DataFrame, countries: DataFrame) -> DataFrame:
     """Every item of the city resource, namesakes included, with the country behind its code."""
-    with_country = replace(CITIES, fields={"country_iso2": ("iso2", "string")})
-    cities = items(responses, with_country).selectExpr(
-        "response_id AS origin", "item.city_name AS name", "item.country_iso2 AS iso2"
+    cities = items(responses, PLACED_CITIES).select(
+        F.col("response_id").alias("origin"),
+        F.col("item.city_name").alias("name"),
+        F.col("item.country_iso2").alias("iso2"),
+        as_number("item.geoname_id", "bigint").alias("geoname_id"),
     )
     stored = countries.selectExpr("iso2", "name", "1 AS preference")
     looked_up = build_lookup(responses, COUNTRIES).selectExpr("country_iso2", "country_name", "2")
@@ -179,18 +185,21 @@ def resolve_city_identities(spark: SparkSession, data_dir: str) -> DataFrame:
         ),
         "lookup": _lookup_mentions(read_landed(spark, data_dir, "lookup_responses"), countries),
     }
+    # Stored geoname ids were looked up by name alone, so only the service's own are evidence.
+    place_ids = {"lookup": F.nullif("geoname_id", F.lit(0))}
     country = F.nullif("country", F.lit(UNNAMED)).alias("country")
     tagged = (
-        rows.select(F.lit(source).alias("source"), "name", country, "origin")
+        rows.select(F.lit(source), "name", country, "origin", place_ids.get(source, F.lit(None)))
         for source, rows in sources.items()
     )
     source = F.col("source")
     authority = F.when(source == "lookup", EXTERNAL).when(source == "related", LINK)
     mentions = (
         reduce(DataFrame.union, tagged)
+        .toDF("source", "name", "country", "origin", "place_id")
         .where(F.col("name") != UNNAMED)
         .groupBy("source", "name", "country")
-        .agg(F.count_distinct("origin").alias("n_mentions"))
+        .agg(F.count_distinct("origin").alias("n_mentions"), F.min("place_id").alias("place_id"))
         .withColumn("authority", authority.otherwise(PROFILE))
     )
-    return resolve_mentions(mentions).drop("authority")
+    return resolve_mentions(mentions).drop("authority", "place_id")

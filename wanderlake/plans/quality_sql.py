@@ -40,8 +40,7 @@ BROKEN_CONSTRAINTS = "UNION ALL".join(
 
 DUPLICATE_REVIEWS = """
 SELECT id_city, published_date, description, min(id) AS first_id, count(*) AS n_copies
-FROM reviews WHERE published_date IS NOT NULL AND description <> ''
-GROUP BY ALL HAVING n_copies > 1
+FROM reviews GROUP BY ALL HAVING n_copies > 1
 """
 
 WITHDRAWN_ATTRIBUTES = f"""
