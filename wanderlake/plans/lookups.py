@@ -10,20 +10,27 @@ from wanderlake.operators.lookups import (
     CITIES,
     COUNTRIES,
     GEODATA,
+    ITEM_ORDER,
+    PLACED_CITIES,
     RESOURCES,
     Lookups,
-    build_lookup,
+    declared_fields,
     items,
     parse_responses,
+    typed_fields,
     unusable_responses,
+    whole_items,
 )
+from wanderlake.operators.ranking import last_per_group
 from wanderlake.operators.spelling import within_one_edit
 from wanderlake.sources.files import Files
 from wanderlake.sources.landed import landed_path, read_landed, read_landed_at
 from wanderlake.sources.scratch import materialize, new_folder
-from wanderlake.sources.snapshots import read_snapshot, save_snapshot
+from wanderlake.sources.snapshots import read_snapshot, save_as_object, save_as_table
+from wanderlake.sources.store import Store
 
 _RESPONSES = "lookup_responses"
+_SAVE = {COUNTRIES.name: save_as_object, CITIES.name: save_as_table}
 
 # A pull's expected pages are listed in blocks of this many, so a huge pull spreads over tasks.
 _PAGES_PER_BLOCK = 10_000
@@ -92,37 +99,80 @@ def lookup_page_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return tried.fillna({"n_attempts": 0, "landed": False})
 
 
-def refresh_lookup(
+def refresh_snapshot(
     spark: SparkSession, responses_path: str, resource: str, snapshot_path: str
 ) -> DataFrame:
-    """The lookup of 'countries' or 'cities', read from its snapshot.
+    """Each `name` and whole JSON `item` of 'countries' or 'cities', read from its snapshot file.
 
     The responses are touched only to rebuild a snapshot that is missing or holds no items.
     """
     if resource not in RESOURCES:
         raise ValueError(f"unknown resource {resource!r}; choose from {tuple(RESOURCES)}")
-    wanted = RESOURCES[resource]
-    if read_snapshot(spark, snapshot_path, wanted.item_schema).isEmpty():
+    if read_snapshot(spark, snapshot_path).isEmpty():
         responses = read_landed_at(spark, responses_path, _RESPONSES)
-        save_snapshot(build_lookup(responses, wanted), wanted.key, snapshot_path)
-    return read_snapshot(spark, snapshot_path, wanted.item_schema)
+        _SAVE[resource](whole_items(responses, RESOURCES[resource]), snapshot_path)
+    return read_snapshot(spark, snapshot_path)
+
+
+def refresh_lookup(
+    spark: SparkSession, responses_path: str, resource: str, snapshot_path: str
+) -> DataFrame:
+    """`refresh_snapshot` with the fields that enrichment uses, as text."""
+    whole = refresh_snapshot(spark, responses_path, resource, snapshot_path)
+    return declared_fields(whole, RESOURCES[resource])
 
 
 def refresh_country_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save a first snapshot of the country lookup, and return what a later run reads from it."""
-    responses, snapshot = landed_path(data_dir, _RESPONSES), new_folder(spark, "country-lookup")
+    responses = landed_path(data_dir, _RESPONSES)
+    snapshot = f"{new_folder(spark, 'snapshots')}/countries.json"
     refresh_lookup(spark, responses, COUNTRIES.name, snapshot)
     return refresh_lookup(spark, responses, COUNTRIES.name, snapshot)
 
 
 def refresh_city_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill an empty snapshot with the city lookup, and return what a later run reads from it."""
-    responses, snapshot = landed_path(data_dir, _RESPONSES), new_folder(spark, "city-lookup")
-    Files(spark).create_text(f"{snapshot}/cities.json", "{}")
+    responses = landed_path(data_dir, _RESPONSES)
+    snapshot = f"{new_folder(spark, 'snapshots')}/cities.json"
+    Files(spark).create_text(snapshot, "{}")
     refresh_lookup(spark, responses, CITIES.name, snapshot)
     return refresh_lookup(spark, responses, CITIES.name, snapshot)
 
 
+def snapshot_whole_items(
+    spark: SparkSession, data_dir: str, snapshots_dir: str | None = None
+) -> DataFrame:
+    """Save both lookups as `<resource>.json`, and list every field of the items saved there.
+
+    `json_type` tells how a field was sent. `value` is its text if it is a string or an integer.
+    """
+    responses = landed_path(data_dir, _RESPONSES)
+    if snapshots_dir is None:
+        snapshots_dir = new_folder(spark, "snapshots")
+        Files(spark).create_text(f"{snapshots_dir}/{COUNTRIES.name}.json", "{}")
+    saved = (
+        refresh_snapshot(spark, responses, resource, f"{snapshots_dir}/{resource}.json").select(
+            F.lit(resource).alias("resource"),
+            "name",
+            F.from_json("item", "map<string, string>").alias("texts"),
+            F.from_json("item", "map<string, variant>").alias("variants"),
+        )
+        for resource in RESOURCES
+    )
+    members = "arrays_zip(map_keys(texts), map_values(texts), map_values(variants))"
+    fields = reduce(DataFrame.union, saved).selectExpr("*", f"posexplode({members}) AS (n, member)")
+    # Of a field that was sent twice, the last counts.
+    last = fields.where("array_position(reverse(map_keys(texts)), member.`0`) = size(texts) - n")
+    json_type = """CASE regexp_extract(schema_of_variant(member.`2`), '^[A-Z]+', 0)
+        WHEN 'STRING' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'ARRAY' THEN 'array'
+        WHEN 'OBJECT' THEN 'object' ELSE if(member.`1` IS NULL, 'null', 'number') END"""
+    is_shown = "json_type = 'string' OR json_type = 'number' AND member.`1` RLIKE '^-?[0-9]+$'"
+    return last.selectExpr(
+        *("resource", "name", "member.`0` AS field", f"{json_type} AS json_type"),
+        f"if({is_shown}, member.`1`, NULL) AS value",
+    )
+
+
 def enrich_countries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record's country with its codes, population, currency and phone prefix."""
     lookups = Lookups.read(spark, data_dir)
@@ -151,3 +201,32 @@ def lookup_miss_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     misses = cities.join(names, F.col("city") == F.col("lookup_name"), "left_anti")
     pairs = within_one_edit(misses, fold("city"), names, fold("lookup_name"))
     return pairs.select("city", "lookup_name", "distance", "iata_code")
+
+
+def wrong_country_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored cities to which the lookup by name gives the item of a namesake abroad.
+
+    Only two-letter country codes count, compared folded. If any item of that name lies in the
+    city's own country, the last such is the replacement, and its geodata is returned.
+    """
+    store, is_known = Store.open(spark, data_dir), F.col("code").rlike(r"\A[a-z]{2}\z")
+    found = items(read_landed(spark, data_dir, _RESPONSES), PLACED_CITIES)
+    coded = found.select(*ITEM_ORDER, "item.*").withColumn("code", fold("country_iso2"))
+    per_country = last_per_group(coded, [CITIES.key, "code"], ITEM_ORDER)
+    per_country = materialize(per_country.withColumnRenamed(CITIES.key, "city"), "city-items")
+    chosen = last_per_group(per_country, ["city"], ITEM_ORDER).where(is_known)
+    chosen = chosen.selectExpr("city", "code AS lookup_code", "country_iso2 AS lookup_iso2")
+    has_replacement = F.lit(True).alias("has_replacement")
+    replacements = per_country.select("city", "code", has_replacement, *typed_fields(CITIES))
+
+    countries = store.read("countries").selectExpr("id AS id_country", "iso2")
+    return (
+        store.read("cities")
+        .selectExpr("id AS id_city", "name AS city", "id_country")
+        .join(countries.withColumn("code", fold("iso2")).where(is_known), "id_country")
+        .join(chosen, "city")
+        .where("code <> lookup_code")
+        .join(replacements, ["city", "code"], "left")
+        .select("id_city", "city", "iso2", "lookup_iso2", "has_replacement", *GEODATA)
+        .fillna(False, "has_replacement")
+    )

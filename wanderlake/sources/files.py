@@ -52,15 +52,22 @@ class Files:
 
     def create_text(self, path: str, text: str) -> None:
         """Make a new file appear whole or not at all. Raises `FileExistsError` if it is there."""
-        folder, _, name = path.rpartition("/")
+        folder, _, name = self.qualified(path).rpartition("/")
         draft = f"{folder}/_{name}.{uuid4().hex}"
-        system, location = self.locate(draft)
-        stream = system.create(location, False)
+        self._fill(draft, text)
+        self.move(draft, path)
+
+    def write_text(self, path: str, text: str) -> None:
+        """`create_text`, except that a file which is already there gets the text as its content."""
+        (self._fill if self.exists(path) else self.create_text)(path, text)
+
+    def _fill(self, path: str, text: str) -> None:
+        system, location = self.locate(path)
+        stream = system.create(location, True)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        self.move(draft, path)
 
     def move(self, source: str, target: str) -> None:
         """Rename a file or folder. Raises `FileExistsError` rather than replace the target."""

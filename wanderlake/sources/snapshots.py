@@ -1,42 +1,43 @@
-"""Saved lookups. A snapshot is a folder of files that each hold one JSON object keyed by name."""
+"""Saved lookups: each `name` with its whole `item` as JSON text.
 
-import math
+A snapshot is one JSON file. It holds either an object from names to items, or, for a lookup that
+grows with the data, a list that names a Parquet table beside it. Size never decides which.
+"""
+
+import json
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wanderlake.sources.files import Files
-from wanderlake.sources.scratch import empty_frame, scratch_table
-
-# A lookup of up to this many names is saved as one object. A larger one is dealt out by a hash
-# of the name over objects of about this size, so that no task has to hold all of it.
-NAMES_PER_OBJECT = 50_000
-
-
-def read_snapshot(spark: SparkSession, path: str, item_schema: str) -> DataFrame:
-    """The items of a snapshot, or of a single such JSON file; none if the path is missing."""
-    if not Files(spark).exists(path):
-        return empty_frame(spark, item_schema)
-    objects = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
-    items = F.from_json("value", f"map<string, struct<{item_schema}>>", {"mode": "FAILFAST"})
-    return objects.select(F.inline(F.map_values(items)))
-
-
-def save_snapshot(
-    lookup: DataFrame, key: str, folder: str, names_per_object: int = NAMES_PER_OBJECT
-) -> None:
-    """Save a lookup in a folder that holds no items yet. Its files appear there together."""
-    files = Files(lookup.sparkSession)
-    if files.is_file(folder):
-        raise NotADirectoryError(f"a snapshot is saved as a folder, but {folder} is a file")
-    entries = F.sort_array(F.collect_list(F.struct(key, F.struct(*lookup.columns))))
-    as_json = F.to_json(F.map_from_entries(entries), {"ignoreNullFields": "false"})
-    # Spark does not read folders whose names start with an underscore.
-    name = uuid4().hex
-    with scratch_table(lookup, "lookup") as items:
-        n_objects = max(1, math.ceil(items.count() / names_per_object))
-        dealt = items.groupBy(F.pmod(F.xxhash64(key), F.lit(n_objects)))
-        objects = dealt.agg(as_json.alias("json"))
-        objects.select("json").write.option("maxRecordsPerFile", 1).text(f"{folder}/_{name}")
-    files.move(f"{folder}/_{name}", f"{folder}/{name}")
+from wanderlake.sources.scratch import empty_frame
+
+_SCHEMA = "name string, item string"
+
+
+def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
+    """The items of a snapshot of either kind; none if the file is missing or blank."""
+    files = Files(spark)
+    content = files.read_text(path).strip() if files.exists(path) else ""
+    if not content or content == "[]":
+        return empty_frame(spark, _SCHEMA)
+    if content.startswith("["):
+        folder = files.qualified(path).rpartition("/")[0]
+        return spark.read.schema(_SCHEMA).parquet(*(f"{folder}/{t}" for t in json.loads(content)))
+    items = F.from_json("value", "map<string, string>", {"mode": "FAILFAST"})
+    return spark.read.text(path, wholetext=True).select(F.explode(items).alias("name", "item"))
+
+
+def save_as_object(items: DataFrame, path: str) -> None:
+    """Save a lookup that does not grow, such as the countries, as one object in one file."""
+    rows = sorted(items.collect())
+    members = ",\n".join(f"{json.dumps(name, ensure_ascii=False)}: {item}" for name, item in rows)
+    Files(items.sparkSession).write_text(path, f"{{{members}}}")
+
+
+def save_as_table(items: DataFrame, path: str) -> None:
+    """Save a lookup of any size as a table, which the file names once it is complete."""
+    table = f"{path}-{uuid4().hex[:8]}.parquet"
+    items.write.parquet(table)
+    Files(items.sparkSession).write_text(path, json.dumps([table.rpartition("/")[2]]))
