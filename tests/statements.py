@@ -20,7 +20,6 @@ from wanderlake.plans import (
     timelines,
     timelines_sql,
 )
-from wanderlake.streaming import fetches, fetches_sql, records, records_sql
 
 STATEMENTS = {
     reports.top_cities: reports_sql.TOP_CITIES,
@@ -71,7 +70,4 @@ STATEMENTS = {
     network.nearest_cities: network_sql.NEAREST_CITIES,
     network.two_hop_destinations: network_sql.TWO_HOP_DESTINATIONS,
     network.near_regions: network_sql.NEAR_REGIONS,
-    fetches.stream_fetch_health: fetches_sql.FETCH_HEALTH,
-    records.stream_rank_tracker: records_sql.CITY_RANKS,
-    records.stream_unseen_reviews: records_sql.UNSEEN_REVIEWS,
 }

@@ -29,6 +29,8 @@ AS_IF_LARGE = {
 
 def sample_folder(name: str) -> str:
     """A sample crawl and store. 'odd', a copy with more nulls and repeats, is optional."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     folder = Path(os.environ["TEST_DATA_DIR"], name)
     if name == "odd" and not folder.is_dir():
         pytest.skip("TEST_DATA_DIR has no folder of odd tables")

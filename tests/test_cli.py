@@ -27,13 +27,16 @@ def test_setup_plan_crawl_and_show(spark, tmp_path, capsys):
     for _ in range(2):
         options = "--batch-id=june", f"--snapshots={tmp_path}/lookups"
         assert "|june|1|1|0|0|" in run("crawl", store, listings, *landed, *options)
-    assert "|7|PortAlder|Examplia|Europe|4.5/5(Rank#7)|" in run("show", store, "--continent=EUROPE")
+    shown = run("show", store, "--continent=EUROPE", "-n", "5")
+    assert "|7|PortAlder|Examplia|Europe|4.5/5(Rank#7)|" in shown
+    assert "citieskept2" in run("repair", store, f"--output={tmp_path}/repaired")
 
     run("show", store, "--sorted-by=Safety", f"--json={tmp_path}/report")
     (exported,) = (tmp_path / "report").glob("part-*")
     assert json.loads(exported.read_bytes())["Safety"] == "Okay,Good"
 
 
-def test_an_unknown_sort_key_is_refused(tmp_path):
+@pytest.mark.parametrize("options", [["-n", "5", "--sorted-by=size"], []])
+def test_an_unknown_sort_key_or_printing_without_a_limit_is_refused(tmp_path, options):
     with pytest.raises(SystemExit):
-        main(["show", f"--store={tmp_path}", "--sorted-by=size"])
+        main(["show", f"--store={tmp_path}", *options])

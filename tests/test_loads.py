@@ -1,6 +1,5 @@
 """Whole loads leave the store as loading the records one by one would."""
 
-from collections import Counter
 from functools import partial
 from pathlib import Path
 
@@ -60,28 +59,46 @@ def test_loading_records_and_loading_them_again(spark, data_dir, tmp_path):
     assert_equal_stores(Store.open(spark, tmp_path), loaded)
 
 
-def test_small_batches_append_instead_of_rewriting(spark, tmp_path):
+def test_a_load_neither_reads_nor_rewrites_the_parts_of_other_cities(spark, tmp_path):
     data_dir = sample_folder("sf0.01")
     records = read_rows(data_dir, "city_records")
-    few = [city for city, _ in Counter(row["city"] for row in records).most_common(12)]
-    model = StoreModel(data_dir).load(row for row in records if row["city"] in few)
-
-    store = before = ingest.working_copy(spark, data_dir, str(tmp_path))
-    small = read_landed(spark, data_dir, "city_records").where(F.col("city").isin(few))
-    for number, batch in enumerate(ingest.two_batches(small, june(8))):
-        load = Load(store, batch, str(number), ingest.BATCH_TIME, Lookups.read(spark, data_dir))
-        load.write(*STORE)
-        store = load.publish()
-    assert_same_contents(store, model)
-
-    compacted = store.compact()
-    assert_equal_stores(compacted, store)
-    for table in Store.row_keys:
-        assert store.paths(table)[:-2] == before.paths(table) and len(compacted.paths(table)) == 1
-        assert load.batch.written(table).count() < 0.1 * before.read(table).count()
-        assert_same_rows(load.outcome(table).drop("action"), tuples(store.read(table)))
-        clocks = (version.read_for_update(table) for version in (store, compacted))
-        assert_same_rows(*map(tuples, clocks))
+    latest = max(records, key=lambda row: (row["fetched_at"], row["record_id"]))["record_id"]
+    landed, lookups = read_landed(spark, data_dir, "city_records"), Lookups.read(spark, data_dir)
+    is_latest = F.col("record_id") == latest
+    store = Store.open(spark, data_dir, n_parts=32).share_with(tmp_path)
+    store = load_records(store, landed.where(~is_latest), lookups, "most", june(29))
+
+    rehearsed = load_records(
+        store.share_with(tmp_path / "trial"), landed.where(is_latest), lookups, "one", june(30)
+    )
+    untouched = store.paths("reviews")[1:]
+    for table in Store.part_rules:
+        kept = [folder for folder in rehearsed.folders[table] if folder.startswith("file:")]
+        assert len(kept) >= (5 if table == "cities" else len(store.paths(table)) - 1)
+        untouched += [folder.removeprefix("file:") for folder in kept]
+
+    contents = {file: file.read_bytes() for f in untouched for file in Path(f).glob("*.parquet")}
+    for file in contents:
+        file.write_text("spoilt on purpose, so that reading it would fail")
+    store = load_records(store, landed.where(is_latest), lookups, "one", june(30))
+    for file, content in contents.items():
+        file.write_bytes(content)
+    assert_same_contents(store, StoreModel(data_dir).load(records))
+
+
+def test_pages_loaded_from_newest_to_oldest_leave_the_latest_values(spark):
+    data_dir = sample_folder("sf0.01")
+    tables = StoreModel(data_dir).load(records_of(data_dir)).tables
+    expected = [
+        ("city_attributes", city, *attribute, 0, value, None, description, url)
+        for (city, attribute), (value, description, url) in tables["city_attributes"].items()
+        if city in tables["cities"] and attribute in tables["tab_attributes"]
+    ] + [
+        ("monthly_weather", city, *attribute, month, None, value, description, None)
+        for (city, attribute, month), (value, description) in tables["monthly_weather"].items()
+        if city in tables["cities"] and attribute in tables["tab_attributes"]
+    ]
+    assert_same_rows(ingest.late_pages_keep_store(spark, data_dir), expected)
 
 
 def test_odd_records_in_two_batches_from_newest_to_oldest(spark, tmp_path, many_partitions):
@@ -178,9 +195,11 @@ def test_report_after_ingest(spark, data_dir, tmp_path):
 
 def test_setup_keeps_tables_unless_forced(spark, data_dir):
     expected = [("force", table, True, 0) for table in STORE]
+    inline = StoreModel(data_dir).tables
     for table in STORE:
         is_new = table in INLINE_TABLES
-        expected.append(("keep", table, is_new, 0 if is_new else len(read_rows(data_dir, table))))
+        rows = inline[table] if is_new else read_rows(data_dir, table)
+        expected.append(("keep", table, is_new, len(rows)))
     assert_same_rows(ingest.setup_store(spark, data_dir), expected)
 
 

@@ -1,26 +1,25 @@
 """Streaming jobs end up right whatever arrives when, and wherever they are stopped."""
 
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.odd_tables import odd_tables
-from tests.page_model import read_page, records_of, tiles_of
+from tests.page_model import read_page, tiles_of
 from tests.sample_pages import GOLDEN_PAGE, ODD_PAGES
 from tests.store_model import StoreModel, contents_of
 from tests.support import (
     assert_matches_sql,
     assert_same_rows,
     june,
-    read_rows,
-    sample_folder,
-    tuples,
+    record,
     write_table,
     write_tables,
 )
 from wanderlake.operators.lookups import Lookups
-from wanderlake.sources.store import Store
+from wanderlake.sources.store import Store, create_store
 from wanderlake.sources.versions import Batch
 from wanderlake.streaming import fetches, fetches_sql, pages, records, records_sql
 
@@ -98,11 +97,6 @@ def expected_matches(listings, fetched):
             yield listing["listing_id"], url, page_id, None if delay is None else int(delay)
 
 
-def test_fetch_matching(spark, data_dir):
-    landed = read_rows(data_dir, "listing_pages"), read_rows(data_dir, "city_pages")
-    assert_same_rows(fetches.stream_fetch_matching(spark, data_dir), expected_matches(*landed))
-
-
 def test_a_late_fetch_improves_a_match_and_both_ends_of_the_hour_count(spark, tmp_path):
     def at(seconds):
         return june(15) + timedelta(seconds=seconds)
@@ -130,16 +124,6 @@ def test_a_late_fetch_improves_a_match_and_both_ends_of_the_hour_count(spark, tm
     assert_same_rows(matches, expected_matches(listings, fetched))
 
 
-def test_streamed_pages_give_the_cities_of_one_batch(spark):
-    data_dir = sample_folder("sf0.01")
-    model = StoreModel(data_dir)
-    stored_reviews = {row[0]: row[6] for row in model.summary()}
-    expected = model.load(records_of(data_dir)).summary()
-    rows = tuples(pages.stream_ingest(spark, data_dir))
-    assert_same_rows((row[:6] + row[7:] for row in rows), (row[:6] + row[7:] for row in expected))
-    assert all(row[6] >= stored_reviews.get(row[0], 0) for row in rows)
-
-
 def test_a_late_page_adds_what_is_missing_but_overwrites_nothing(spark, tmp_path, crash_once):
     def page(page_id, day, html):
         return {
@@ -169,3 +153,43 @@ def test_a_late_page_adds_what_is_missing_but_overwrites_nothing(spark, tmp_path
     assert store.version == 2 and contents_of(store) == model.tables
     assert_same_rows(store.read("page_counts").drop("batch_id"), [(1, 1, 0, 0), (2, 1, 1, 0)])
     assert_same_rows(store.read("rejected_pages").drop("batch_id"), [(3, "page", "no_header")])
+
+
+def test_a_forced_setup_makes_the_stream_load_its_pages_again(spark, tmp_path):
+    # Deliberately corrupted markup, made up for the test: its other tabs must still load.
+    html = GOLDEN_PAGE.replace('"climate">', '"climate">' + "<tr><td>x" * 2_000)
+    page = {"page_id": 1, "url": "/", "html": html, "status_code": 200, "fetched_at": june(1)}
+    write_table(tmp_path / "in/0.parquet", "city_pages", [page])
+    store_dir = str(tmp_path / "store")
+    for _ in range(2):
+        create_store(spark, store_dir, force=True)
+        pages.ingest_landed_pages(spark, str(tmp_path / "in"), store_dir, Lookups.empty(spark))
+        store = Store.open(spark, store_dir)
+        assert_same_rows(store.read("cities").select("name"), [("Port Alder",), ("Birch Bay",)])
+    assert_same_rows(store.read("rejected_pages").drop("batch_id"), [(1, "Weather", "broken_tab")])
+
+
+def test_a_micro_batch_reads_no_history_of_other_cities_or_days(spark, tmp_path):
+    store_dir, landing = write_tables(tmp_path / "store"), str(tmp_path / "records")
+    review = [{"description": "Calm", "published": "2020-01-01"}]
+    histories = {
+        (records.CityRanks, "ranks"): lambda out: records.track_ranks(spark, landing, out, 997),
+        (records.ReviewFeed, "known"): lambda out: records.feed_unseen_reviews(
+            spark, landing, store_dir, out, 997
+        ),
+        (fetches.FetchMatches, "events"): lambda out: fetches.match_fetches(
+            spark, str(tmp_path / "listings"), str(tmp_path / "pages"), out
+        ),
+    }
+    for number, (city, day) in enumerate([("Alder", 20.5), ("Birch", 3.5)]):
+        page = {"page_id": number, "url": "/", "status_code": 200, "fetched_at": june(day)}
+        arrived = [record(number, day, city, reviews=review)]
+        write_table(tmp_path / f"records/{number}.parquet", "city_records", arrived)
+        write_table(tmp_path / f"pages/{number}.parquet", "city_pages", [page])
+        write_table(tmp_path / f"listings/{number}.parquet", "listing_pages", [])
+        for (tables, table), job in histories.items():
+            job(str(tmp_path / table))
+            parts = tables.open(spark, tmp_path / table).paths(table)
+            assert len(parts) == number + 1
+            for file in Path(parts[-1]).glob("*.parquet"):
+                file.write_text("spoilt on purpose, so that reading it again would fail")

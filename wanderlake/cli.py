@@ -14,15 +14,14 @@ from wanderlake.plans.crawl import write_fetch_list
 from wanderlake.plans.ingest import new_batch_id, scrape
 from wanderlake.plans.load import load_records
 from wanderlake.plans.lookups import refresh_lookup
+from wanderlake.plans.repair import repair_store
 from wanderlake.session import spread
 from wanderlake.sources import exports
 from wanderlake.sources.landed import read_landed_at
 from wanderlake.sources.store import Store, create_store
+from wanderlake.sources.versions import DEFAULT_PARTS
 from wanderlake.streaming.pages import ingest_landed_pages
 
-# How many rows `show` prints if it is given no limit.
-_SCREEN_ROWS = 100
-
 _EXPORTS = {"json": exports.write_report_json, "csv": exports.write_report_csv}
 
 
@@ -32,21 +31,22 @@ def _now() -> datetime:
 
 def _lookups(spark: SparkSession, args: argparse.Namespace) -> Lookups:
     if args.snapshots:
-        saved = {
-            n: refresh_lookup(spark, args.responses, n, f"{args.snapshots}/{n}") for n in RESOURCES
-        }
-        return Lookups(**saved)
+        paths = {name: f"{args.snapshots}/{name}.json" for name in RESOURCES}
+        return Lookups(**{n: refresh_lookup(spark, args.responses, n, paths[n]) for n in paths})
     return Lookups.from_responses(read_landed_at(spark, args.responses, "lookup_responses"))
 
 
 def setup(spark: SparkSession, args: argparse.Namespace) -> None:
     """Create the store's missing tables."""
-    print("created:", ", ".join(create_store(spark, args.store, args.force)) or "nothing")
+    created = create_store(spark, args.store, args.force, args.parts)
+    print("created:", ", ".join(created) or "nothing")
 
 
-def compact(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Merge the small folders that many loads have appended."""
-    print("store version:", Store.open(spark, args.store).compact().version)
+def repair(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write a copy of the store without orphans and clashes, and count what became of its rows."""
+    outcomes = repair_store(spark, args.store, args.output, _now())
+    for row in sorted(outcomes.groupBy("table_name", "action").count().collect()):
+        print(*row)
 
 
 def plan(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -56,8 +56,11 @@ def plan(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def lookup(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Show a lookup, rebuilding its snapshot if that is missing or empty."""
-    refresh_lookup(spark, args.responses, args.resource, args.snapshot).show(truncate=False)
+    """Rebuild a lookup's snapshot if it is missing or empty, and count or show its items."""
+    items = refresh_lookup(spark, args.responses, args.resource, args.snapshot)
+    print("items:", items.count())
+    if args.limit:
+        items.orderBy(items.columns[0]).show(args.limit, truncate=False)
 
 
 def crawl(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -98,7 +101,7 @@ def show(spark: SparkSession, args: argparse.Namespace) -> None:
     for kind, folder in folders.items():
         _EXPORTS[kind](rows, folder)
     if not folders:
-        rows.toDF(*exports.CSV_HEADERS).show(args.limit or _SCREEN_ROWS, truncate=False)
+        rows.toDF(*exports.CSV_HEADERS).show(args.limit, truncate=False)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -123,12 +126,14 @@ def _parser() -> argparse.ArgumentParser:
             )
         return options
 
-    force = "drop all tables first"
-    command(setup, "store").add_argument("-f", "--force", action="store_true", help=force)
-    command(compact, "store")
+    options = command(setup, "store")
+    options.add_argument("-f", "--force", action="store_true", help="drop all tables first")
+    options.add_argument("--parts", type=int, default=DEFAULT_PARTS, help="of each large table")
+    command(repair, "store", "output")
     command(plan, "listings", "output")
     options = command(lookup, "responses", "snapshot")
     options.add_argument("resource", type=str.lower, choices=RESOURCES)
+    options.add_argument("-n", "--limit", type=int, help="items to show, by name")
     command(crawl, "store", "listings", "pages", "responses")
     command(load, "store", "records", "responses")
     command(stream, "store", "pages", "responses")
@@ -148,7 +153,10 @@ def _parser() -> argparse.ArgumentParser:
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command on the session that `spark-submit` configured, or on a local one."""
-    args = _parser().parse_args(argv)
+    parser = _parser()
+    args = parser.parse_args(argv)
+    if args.job is show and not (args.limit or args.json or args.csv):
+        parser.error("show needs a limit (-n) to print, or --json or --csv for the whole report")
     logging.basicConfig()
     logging.getLogger("wanderlake").setLevel(logging.INFO if args.verbose else logging.WARNING)
     spark = SparkSession.getActiveSession()

@@ -1,10 +1,10 @@
-"""Merging city records into the tables that others point to. Each merge returns the whole table.
+"""Merging city records into the tables that others point to. A merge returns all rows given.
 
 Records are reduced to one row per key by a map-side combining aggregate before any join, so a
 city that fills a third of the crawl costs no more to merge than any other.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wanderlake.functions.text import fold
@@ -16,15 +16,20 @@ from wanderlake.operators.ranking import first_per_group, last_per_group
 COUNTRY_FACTS = ["iso2", "iso3", "iso_numeric", "population", "fips_code", "phone_prefix"]
 
 
+def _name_key(table: DataFrame) -> Column:
+    """The folded name: the `key` stored beside it, if the table has one."""
+    return F.col("key") if "key" in table.columns else fold("name")
+
+
 def ids_by_name(table: DataFrame, key: str, id_column: str) -> DataFrame:
     """A table's folded names as `key` and its ids as `id_column`, for resolving names to ids."""
-    return table.select(fold("name").alias(key), F.col("id").alias(id_column))
+    return table.select(_name_key(table).alias(key), F.col("id").alias(id_column))
 
 
 def _upsert_by_name(stored: DataFrame, incoming: DataFrame, stamp: Stamp, **rules) -> DataFrame:
     """`upsert` by folded name, which `incoming` has as `key`."""
-    keyed = stored.withColumn("key", fold("name"))
-    return upsert(keyed, incoming, ["key"], stamp, **rules).drop("key")
+    keyed = stored.withColumn("key", _name_key(stored))
+    return upsert(keyed, incoming, ["key"], stamp, **rules).select(*stored.columns, "action")
 
 
 def _add_names(stored: DataFrame, mentions: DataFrame, stamp: Stamp) -> DataFrame:

@@ -1,7 +1,7 @@
 """Merging city records into the tables that grow with the cities.
 
 `cities` and `attributes` must already hold every name in the records. Values are reduced to one
-row per key before ids are joined on. The upserts return the whole table; the merges of tables
+row per key before ids are joined on. The upserts return all rows given; the merges of tables
 that only gain rows return just the rows to append.
 """
 
@@ -108,11 +108,12 @@ def review_marks(reviews: DataFrame) -> DataFrame:
 
 
 def new_reviews(
-    stored: DataFrame, records: DataFrame, cities: DataFrame, stamp: Stamp
+    marks: DataFrame, records: DataFrame, cities: DataFrame, stamp: Stamp
 ) -> DataFrame:
     """The reviews dated after all of their city's stored reviews and earlier records' reviews.
 
-    Each row also names the `record_id` and `position` that it came from.
+    `marks` has each `id_city`'s newest stored date as `last_published`. Each new row also names
+    the `record_id` and `position` that it came from.
 
     Replaying a city's records in order would put a much-fetched city in one task. Instead: a
     day's reviews are taken from the first record that shows that day, unless a later day was
@@ -122,7 +123,7 @@ def new_reviews(
         reshape.reviews_by_day(records), ["city_key", "published_date"], ["seen"]
     )
     from_that_day_on = Window.partitionBy("city_key").orderBy(F.desc("published_date"))
-    marks = city_ids(cities).join(review_marks(stored), "id_city", "left")
+    marks = city_ids(cities).join(marks, "id_city", "left")
     appended = (
         days.withColumn("reached", F.min("seen").over(from_that_day_on))
         .where("seen = reached")

@@ -4,8 +4,10 @@ The jobs that take a `data_dir` never change it. They work on a copy of the stor
 in `store_dir` if given, else in a new folder under `spark.checkpoint.dir`.
 """
 
+from collections.abc import Sequence
 from datetime import datetime
 from functools import reduce
+from itertools import pairwise
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +17,7 @@ from wanderlake.functions.text import fold
 from wanderlake.functions.values import timestamp
 from wanderlake.operators import report
 from wanderlake.operators.dimensions import ids_by_name
-from wanderlake.operators.facts import undated_reviews
+from wanderlake.operators.facts import attribute_ids, city_ids, undated_reviews
 from wanderlake.operators.listings import DEFAULT_BASE_URL, addresses, listed_pages
 from wanderlake.operators.lookups import Lookups
 from wanderlake.operators.merge import INSERTED, UPDATED
@@ -26,10 +28,11 @@ from wanderlake.sources.schemas import STORE
 from wanderlake.sources.scratch import new_folder
 from wanderlake.sources.store import Store, create_store
 
-# Defaults that suit a crawl of June 2024: when its loads ran, and where its first week ends.
+# Defaults that suit a crawl of June 2024: when its loads ran, and where its batches part.
 BATCH_TIME = datetime(2024, 7, 1)
 SECOND_BATCH_TIME = datetime(2024, 7, 2)
 SECOND_BATCH_FROM = datetime(2024, 6, 8)
+BACKFILL_CUTS = (datetime(2024, 6, 24), datetime(2024, 6, 19))
 
 # The tables of a city's rows, by the column that counts them in a summary.
 _CITY_TABLES = {
@@ -46,7 +49,7 @@ def working_copy(spark: SparkSession, data_dir: str, store_dir: str | None = Non
     """The store in `store_dir`, which starts as a copy of the one in `data_dir` if it is new."""
     if store_dir and (existing := Store.open(spark, store_dir)).folders:
         return existing
-    return Store.open(spark, data_dir).branch(store_dir or new_folder(spark, "store"))
+    return Store.open(spark, data_dir).share_with(store_dir or new_folder(spark, "store"))
 
 
 def new_batch_id() -> str:
@@ -124,7 +127,7 @@ def scrape(
     base_url: str = DEFAULT_BASE_URL,
 ) -> Store:
     """Load the fetched pages that a listing's valid tiles lead to, and return the store."""
-    if batch_id in store.batches:
+    if store.has_taken(batch_id):
         return store
     listings = spread(read_landed_at(store.spark, listings_path, "listing_pages"))
     pages = read_landed_at(store.spark, pages_path, "city_pages")
@@ -201,6 +204,41 @@ def resume_interrupted_load(
     return summary.drop("n_weather", "n_photos", "n_pros_cons")
 
 
+def late_pages_keep_store(
+    spark: SparkSession,
+    data_dir: str,
+    cuts: Sequence[datetime] = BACKFILL_CUTS,
+    store_dir: str | None = None,
+) -> DataFrame:
+    """Backfill pages from the newest batch to the oldest, and list all attributes and weather.
+
+    The batches part at `cuts`. A stored value remembers the latest page that set or confirmed it,
+    so an older page adds what is missing and sets nothing back.
+    """
+    root = working_copy(spark, data_dir, store_dir).root
+    lookups = Lookups.read(spark, data_dir).materialized()
+    for until, since in pairwise([None, *sorted(cuts, reverse=True), None]):
+        pages = read_landed(spark, data_dir, "city_pages")
+        pages = pages.where(F.col("fetched_at") >= timestamp(since)) if since else pages
+        pages = pages.where(F.col("fetched_at") < timestamp(until)) if until else pages
+        load_pages(Store.open(spark, root), spread(pages), lookups, new_batch_id(), BATCH_TIME)
+
+    store, ids = Store.open(spark, root), ["id_city", "id_attribute"]
+    facts = store.read("city_attributes").selectExpr(
+        *(*ids, "'city_attributes' AS table_name", "0 AS month_number"),
+        *("attribute_value AS bar_value", "string(NULL) AS weather_value", "description", "url"),
+    )
+    weather = store.read("monthly_weather").selectExpr(
+        *ids, "'monthly_weather'", "month_number", "NULL", "attribute_value", "description", "NULL"
+    )
+    return (
+        facts.union(weather)
+        .join(attribute_ids(store.read("tab_attributes")), "id_attribute")
+        .join(city_ids(store.read_for_update("cities")), "id_city")
+        .select("table_name", "city_key", "tab", "name_key", *facts.columns[3:])
+    )
+
+
 def report_after_ingest(
     spark: SparkSession, data_dir: str, batch_time: datetime = BATCH_TIME
 ) -> DataFrame:

@@ -15,11 +15,12 @@ from wanderlake.operators import dimensions, facts
 from wanderlake.operators.lookups import Lookups
 from wanderlake.operators.merge import IDS_PER_BATCH, UNCHANGED, Stamp
 from wanderlake.operators.pages import page_counts, parse_pages, rejects, to_records
+from wanderlake.operators.reshape import related_names
 from wanderlake.session import run_together
 from wanderlake.sources.schemas import STORE
 from wanderlake.sources.scratch import ScratchFolder
 from wanderlake.sources.store import Store
-from wanderlake.sources.versions import Batch
+from wanderlake.sources.versions import Batch, Parts
 
 logger = logging.getLogger(__name__)
 
@@ -32,9 +33,12 @@ _PARENT_CHAINS = (
 )
 _PARENTS = {table for chain in _PARENT_CHAINS for table in chain}
 
-# A batch is small if it has at most this many cities, and at most this share of the stored ones.
-_SMALL_BATCH_CITIES = 1_000_000
-_SMALL_BATCH_SHARE = 0.05
+# The tables that only gain rows, and how to find those.
+_ADDITIONS = {
+    "photos": facts.new_photos,
+    "pros_and_cons": facts.new_pros_and_cons,
+    "city_relationships": facts.new_relationships,
+}
 
 
 @dataclass
@@ -45,9 +49,8 @@ class Load:
     stored. After a failure, start a `Load` with the same batch id and input: it takes over the
     finished tables from storage and writes the rest.
 
-    Parents are written whole, and tables that only gain rows are appended to. Attributes and
-    weather are written whole by a large batch. A small one appends the rows of its own cities,
-    and shuffles no other stored rows.
+    The small tables are written whole, and reviews are appended. Of every other table, only the
+    parts that the batch's cities fall into are read and written again.
 
     Currencies, countries and cities need `lookups`; links can be written only `with_stubs`.
     """
@@ -60,7 +63,7 @@ class Load:
     with_stubs: bool = True
     batch: Batch = field(init=False)
     _stamps: dict[str, Stamp] = field(init=False, default_factory=dict)
-    _is_small: bool = field(init=False, default=False)
+    _parts: dict[str, set[int]] = field(init=False, default_factory=dict)
 
     def __post_init__(self) -> None:
         self.batch = Batch(self.store, self.batch_id)
@@ -76,18 +79,22 @@ class Load:
         children = [table for table in tables if table not in _PARENTS]
         steps = [partial(self._merge, *chain) for chain in chains if chain]
         steps += [partial(self._log, name, rows) for name, rows in logs.items()]
-        if children:
-            steps.append(self._measure)
-            if "cities" not in tables:
-                steps.append(self.register_cities)
-        run_together(spark, self.stamp, tables)
+        if children and "cities" not in tables:
+            steps.append(self.register_cities)
+        preparations = [partial(self.stamp, table) for table in tables]
+        if children or "cities" in tables:
+            preparations.append(partial(self.parts, "cities"))
+        run_together(spark, call, preparations)
         run_together(spark, call, steps)
+        if children:
+            # All tables of a city's rows are split alike, so their parts are found once.
+            self.parts("city_attributes")
         run_together(spark, self._merge, children)
 
     def register_cities(self) -> None:
         """Instead of merging cities, only give the unseen ones an id."""
         given = self.stored("cities"), self.records, self.stamp("cities"), self.with_stubs
-        self.batch.replace("cities", dimensions.register_cities(*given))
+        self.replace("cities", dimensions.register_cities(*given))
 
     def publish(self) -> Store:
         """Show the written tables to readers, all at once."""
@@ -95,22 +102,28 @@ class Load:
 
     def outcome(self, table: str) -> DataFrame:
         """A written table as read back, with the `action` that this batch took on each row."""
-        written = self.batch.written(table, "action string")
-        if self._is_written_whole(table):
-            return written
-        others = self.store.read(table).withColumn("action", F.lit(UNCHANGED))
-        if table in Store.row_keys:
-            others = others.join(written, "id", "left_anti")
-        return written.union(others)
+        others = self.batch.kept(table).withColumn("action", F.lit(UNCHANGED))
+        return self.batch.written(table, "action string").union(others)
+
+    def parts(self, table: str) -> Parts:
+        """The parts of a table that this batch can affect; None if the table has no parts."""
+        rule = Store.part_rules.get(table)
+        if rule and rule not in self._parts:
+            related = related_names() if table == "cities" and self.with_stubs else F.array()
+            names = self.records.select(F.explode(F.concat(F.array("city"), related)).alias("name"))
+            touched = names.distinct().select(fold("name").alias("key"))
+            if table != "cities":
+                touched = self._cities().join(touched, "key").selectExpr("id AS id_city")
+            self._parts[rule] = self.store.parts_of(table, touched)
+        return self._parts.get(rule)
 
     def stored(self, table: str) -> DataFrame:
-        """The stored rows that this batch can affect, with their clocks."""
-        own_cities = None
-        if self._is_small and table not in _PARENTS:
-            keys = F.broadcast(self.records.select(fold("city").alias("city_key")).distinct())
-            cities = facts.city_ids(self.batch.after.read("cities"))
-            own_cities = F.broadcast(cities.join(keys, "city_key").select("id_city"))
-        return self.store.read_for_update(table, only=own_cities)
+        """The stored rows in the parts that this batch can affect, with their clocks."""
+        return self.store.read_for_update(table, self.parts(table))
+
+    def replace(self, table: str, rows: DataFrame) -> None:
+        """Write `rows` in the place of the `stored` ones."""
+        self.batch.replace(table, rows, self.parts(table))
 
     def stamp(self, table: str) -> Stamp:
         """The time for this batch's rows in a table, and a range of ids reserved for them."""
@@ -122,21 +135,26 @@ class Load:
     def _log(self, name: str, rows: DataFrame) -> None:
         self.batch.append(name, rows.withColumn("batch_id", F.lit(self.batch_id)))
 
-    def _measure(self) -> None:
-        n_stored = self.store.read("cities").count()
-        n_own = self.records.select("city").distinct().count()
-        self._is_small = n_own <= min(_SMALL_BATCH_CITIES, _SMALL_BATCH_SHARE * n_stored)
-
-    def _is_written_whole(self, table: str) -> bool:
-        return table in _PARENTS or (table in Store.row_keys and not self._is_small)
+    def _cities(self) -> DataFrame:
+        """The parts of cities that this batch wrote, which hold every city that it names."""
+        return self.batch.written("cities", "key string")
 
     def _merge(self, *tables: str) -> None:
         for table in tables:
-            save = self.batch.replace if self._is_written_whole(table) else self.batch.append
-            save(table, self._rows(table))
+            if table == "reviews":
+                self._append_reviews()
+            else:
+                self.replace(table, self._rows(table))
+
+    def _append_reviews(self) -> None:
+        marks, stamp = self.stored("review_marks"), self.stamp("reviews")
+        self.batch.append("reviews", facts.new_reviews(marks, self.records, self._cities(), stamp))
+        dates = marks.union(self.batch.written("reviews").select("id_city", "published_date"))
+        newest = F.max("last_published").alias("last_published")
+        self.replace("review_marks", dates.groupBy("id_city").agg(newest))
 
     def _rows(self, table: str) -> DataFrame:
-        """The stored rows of an upserted table after the merge; of any other, its new rows."""
+        """The `stored` rows of a table after the merge."""
         given, stamp = (self.stored(table), self.records), self.stamp(table)
         lookups, parent = self.lookups, self.batch.after.read
         match table:
@@ -155,18 +173,13 @@ class Load:
                 return dimensions.merge_tab_attributes(*given, stamp)
             case "city_attributes":
                 attributes = parent("tab_attributes")
-                return facts.merge_city_attributes(*given, parent("cities"), attributes, stamp)
+                return facts.merge_city_attributes(*given, self._cities(), attributes, stamp)
             case "monthly_weather":
                 attributes = parent("tab_attributes")
-                return facts.merge_monthly_weather(*given, parent("cities"), attributes, stamp)
-            case "photos":
-                return facts.new_photos(*given, parent("cities"), stamp)
-            case "pros_and_cons":
-                return facts.new_pros_and_cons(*given, parent("cities"), stamp)
-            case "city_relationships":
-                return facts.new_relationships(*given, parent("cities"), stamp)
-            case "reviews":
-                return facts.new_reviews(*given, parent("cities"), stamp)
+                return facts.merge_monthly_weather(*given, self._cities(), attributes, stamp)
+            case _ if table in _ADDITIONS:
+                unchanged = given[0].withColumn("action", F.lit(UNCHANGED))
+                return unchanged.unionByName(_ADDITIONS[table](*given, self._cities(), stamp))
         raise ValueError(f"records are not merged into {table!r}")
 
 
@@ -178,7 +191,7 @@ def load_records(
     A batch id that the store has already taken changes nothing. Reviews without a valid date go
     to the store's `rejected_reviews`.
     """
-    if batch_id in store.batches:
+    if store.has_taken(batch_id):
         return store
     load = Load(store, records, batch_id, batch_time, lookups)
     load.write(*STORE, rejected_reviews=facts.undated_reviews(records))
@@ -192,7 +205,7 @@ def load_pages(
 
     The pages are parsed once into a scratch table, from which each merge reads only its columns.
     """
-    if batch_id in store.batches:
+    if store.has_taken(batch_id):
         return store
     parsed = parse_pages(pages).drop("labels")
     with closing(ScratchFolder(store.spark, "parsed-pages")) as staging:

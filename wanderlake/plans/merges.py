@@ -125,10 +125,10 @@ def insert_stub_cities(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, at: datetime = BATCH_TIME
 ) -> DataFrame:
     """Add name-only rows for related cities without a row or a record, and count who names them."""
-    load = _begin(spark, data_dir, store_dir, at)
+    load = _begin(spark, data_dir, store_dir, at, with_stubs=True)
     pageless = materialize(dimensions.pageless_names(load.records), "pageless-names")
     merged = dimensions.add_stubs(load.stored("cities"), pageless, load.stamp("cities"))
-    load.batch.replace("cities", merged)
+    load.replace("cities", merged)
     load.publish()
     stubs = load.outcome("cities").where(F.col("action") == INSERTED).join(pageless, "name")
     return stubs.select(F.col("key").alias("city_key"), "name", "n_records")

@@ -104,6 +104,9 @@ CLOCKS = {
     "monthly_weather": [f"seen {_CLOCK}"],
 }
 
+# Each city's newest review date, so that a load need not read the reviews.
+REVIEW_MARKS = {"review_marks": "id_city bigint, last_published date"}
+
 # What loads set aside and count, kept beside the twelve tables.
 LOAD_LOGS = {
     "rejected_pages": "batch_id string, page_id bigint, scope string, reason string",

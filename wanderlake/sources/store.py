@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from wanderlake.functions.text import fold
 from wanderlake.session import run_together
-from wanderlake.sources.schemas import CLOCKS, FOREIGN_KEYS, LOAD_LOGS, STORE
+from wanderlake.sources.schemas import CLOCKS, FOREIGN_KEYS, LOAD_LOGS, REVIEW_MARKS, STORE
 from wanderlake.sources.scratch import empty_frame
-from wanderlake.sources.versions import Batch, Tables
+from wanderlake.sources.versions import DEFAULT_PARTS, Batch, Parts, Tables, hashed
 
 # Until a store has these tables, they are read from columns of another: the key comes first.
 _INLINE = {
@@ -21,22 +21,38 @@ _INLINE = {
     "tabs": ("tab_attributes", {"name": "tab"}),
 }
 
+_SPLIT_BY_CITY = (
+    *("city_attributes", "monthly_weather", "photos"),
+    *("pros_and_cons", "city_relationships", "review_marks"),
+)
+
 
 class Store(Tables):
-    """One version of a store. A folder of plain `<table>.parquet` files is a store too."""
+    """One version of a store. A folder of plain `<table>.parquet` files is a store too.
+
+    The first batch to write one of its large tables splits that table into parts by city.
+    """
 
-    schemas = STORE | LOAD_LOGS
-    row_keys = {"city_attributes": ["id"], "monthly_weather": ["id"]}
-    bookkeeping = CLOCKS
+    schemas = STORE | REVIEW_MARKS | LOAD_LOGS
+    part_rules = {"cities": hashed("key")} | dict.fromkeys(_SPLIT_BY_CITY, hashed("id_city"))
+    bookkeeping = CLOCKS | {"cities": [*CLOCKS["cities"], "key string"]}
 
-    def read(self, table: str, *extra_columns: str, only: DataFrame | None = None) -> DataFrame:
+    def read(self, table: str, *extra_columns: str, parts: Parts = None) -> DataFrame:
         if not self.folders:
             raise FileNotFoundError(f"there is no store in {self.root}; create one first")
-        rows = super().read(table, *extra_columns, only=only)
+        rows = super().read(table, *extra_columns, parts=parts)
         if table in _INLINE and table not in self.folders:
             return rows.unionByName(self._inline(table), allowMissingColumns=True)
+        if table in REVIEW_MARKS and table not in self.folders:
+            return rows.union(self.read("reviews").groupBy("id_city").agg(F.max("published_date")))
         return rows
 
+    def read_for_update(self, table: str, parts: Parts = None) -> DataFrame:
+        """Cities come with their folded name as `key`, which batches store beside the name."""
+        rows = super().read_for_update(table, parts)
+        is_plain = self.holding(table, parts=())
+        return rows.withColumn("key", fold("name")) if table == "cities" and is_plain else rows
+
     def last_id(self, table: str) -> int:
         """The id after which a table's ids are unused.
 
@@ -68,21 +84,28 @@ class Store(Tables):
         return keyed.agg(*least).drop("key")
 
 
-def create_store(spark: SparkSession, store_dir: str, force: bool = False) -> list[str]:
-    """Create the tables that a store lacks, empty, and return their names.
+def create_store(
+    spark: SparkSession, store_dir: str, force: bool = False, n_parts: int = DEFAULT_PARTS
+) -> list[str]:
+    """Create the tables that a store lacks, and return their names.
+
+    Continents, currencies and tabs get the rows that other tables give inline; the rest start
+    empty. With `force`, all tables and the memory of loaded batches and streams are dropped first,
+    though their files stay on storage like those of any earlier version.
 
-    With `force`, all tables and the memory of loaded batches are dropped first. Dropped tables
-    leave the store at once; their files stay on storage like those of any earlier version.
+    A new, plain or forced store will split its large tables into `n_parts`. A load costs as much
+    as the parts that its cities fall into, so aim at a few hundred megabytes of attributes each.
     """
-    store = Store.open(spark, store_dir)
+    store = Store.open(spark, store_dir, n_parts)
     if force:
-        store = replace(store, folders={}, batches=[])
+        store = replace(store, folders={}, generation=store.version + 1, n_parts=n_parts)
     missing = [table for table in STORE if table not in store.folders]
     if missing:
         batch = Batch(store, f"setup-{uuid4().hex[:8]}")
 
         def create(table: str) -> None:
-            batch.replace(table, empty_frame(spark, STORE[table]))
+            rows = store.read(table) if store.folders else empty_frame(spark, STORE[table])
+            batch.create(table, rows)
 
         run_together(spark, create, missing)
         if not store.folders:

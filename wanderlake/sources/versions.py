@@ -1,130 +1,120 @@
 """Parquet tables that change together, one batch at a time.
 
-Plain Parquet cannot be updated in place, and a job cannot safely overwrite what it reads. A batch
-therefore writes to new folders and then publishes a small file naming the folders of each table:
+A job cannot safely overwrite what it reads, so a batch writes to new folders and then publishes a
+small pointer to the finished folders of each table:
 
-    <root>/<table>.parquet                    the tables before any batch (version 0)
-    <root>/<table>/<version>-<batch>-<try>/   what one batch wrote
-    <root>/_versions/<version>.json           the folders of each table, and the batches so far
+    <root>/<table>.parquet                               the tables before any batch
+    <root>/<table>/<version>-<batch>-<try>/[part=<n>/]   what one batch wrote
+    <root>/_versions/<version>-<batch>.json              the pointer
 
-Readers see all of a batch or none of it. No file is ever overwritten or deleted. There must be
-only one writer at a time.
+A table is simply the rows of its folders. A batch rewrites the parts that it touches and points to
+the others where they lie. No file is overwritten or deleted, and there is one writer at a time.
 """
 
 import json
 import re
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field, replace
 from typing import ClassVar, Self
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wanderlake.session import run_together
 from wanderlake.sources.files import Files
 from wanderlake.sources.scratch import empty_frame
 
-_PUBLISHED = ("version", "batches", "counters", "folders")
+DEFAULT_PARTS = 8
+
+_PUBLISHED = ("version", "generation", "n_parts", "counters", "folders")
+
+Parts = Collection[int] | None
+
+
+def hashed(column: str) -> str:
+    """The rule that deals rows to a fixed number of parts by one column."""
+    return f"pmod(xxhash64({column}), {{n_parts}})"
 
 
 @dataclass(frozen=True)
 class Tables:
     """One version of the tables under a root folder, and of the `counters` that go with them.
 
-    A subclass declares the `schemas`. For a table with an entry in `row_keys`, an appended row
-    supersedes earlier ones with the same key, so a batch can change it without rewriting it.
-    `bookkeeping` declares columns that later batches need but readers do not see.
+    A subclass declares the `schemas`, the `part_rules` (SQL for a row's part) of large tables, and
+    `bookkeeping` columns that later batches need but readers do not see. `generation` is the
+    version at which the tables last started afresh.
     """
 
     schemas: ClassVar[Mapping[str, str]]
-    row_keys: ClassVar[Mapping[str, list[str]]] = {}
+    part_rules: ClassVar[Mapping[str, str]] = {}
     bookkeeping: ClassVar[Mapping[str, list[str]]] = {}
 
     spark: SparkSession
     root: str
     folders: Mapping[str, list[str]]
     version: int = 0
-    batches: list[str] = field(default_factory=list)
+    generation: int = 0
+    n_parts: int = DEFAULT_PARTS
     counters: Mapping[str, int] = field(default_factory=dict)
 
     @classmethod
-    def open(cls, spark: SparkSession, root: str) -> Self:
-        """The newest published version. A missing folder holds no tables."""
+    def open(cls, spark: SparkSession, root: str, n_parts: int = DEFAULT_PARTS) -> Self:
+        """The newest published version. `n_parts` applies if there is none, and then stays."""
         files, root = Files(spark), str(root)
         if published := files.names(f"{root}/_versions", "[0-9]*.json"):
             state = json.loads(files.read_text(f"{root}/_versions/{published[-1]}"))
             return cls(spark, root, **state)
         plain = files.names(root, "{" + ",".join(cls.schemas) + "}.parquet")
-        return cls(spark, root, {name.removesuffix(".parquet"): [name] for name in plain})
+        folders = {name.removesuffix(".parquet"): [name] for name in plain}
+        return cls(spark, root, folders, n_parts=n_parts)
 
-    def paths(self, table: str) -> list[str]:
-        """The Parquet folders that together hold a table, oldest first."""
-        return [f if ":" in f else f"{self.root}/{f}" for f in self.folders.get(table, [])]
+    def has_taken(self, batch_id: str) -> bool:
+        """Whether a batch of this id was published in this generation, up to this version."""
+        names = Files(self.spark).names(f"{self.root}/_versions", f"{'?' * 10}-{batch_id}.json")
+        return any(self.generation < int(name[:10]) <= self.version for name in names)
 
-    def scan(self, table: str, paths: list[str], *extra_columns: str) -> DataFrame:
-        """All rows in some of a table's folders, with its declared schema.
+    def part(self, table: str) -> Column:
+        return F.expr(self.part_rules[table].format(n_parts=self.n_parts)).alias("part")
 
-        `extra_columns`, such as 'action string', are null in folders that lack them.
-        """
-        schema = ", ".join([self.schemas[table], *extra_columns])
-        if not paths:
-            return empty_frame(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*paths)
+    def parts_of(self, table: str, rows: DataFrame) -> set[int]:
+        """The parts of a table into which `rows` fall."""
+        return {row.part for row in rows.select(self.part(table)).distinct().collect()}
 
-    def read(self, table: str, *extra_columns: str, only: DataFrame | None = None) -> DataFrame:
-        """A table's current rows; with `only`, those that agree with one of that frame's rows."""
+    def holding(self, table: str, parts: Parts = None) -> list[str]:
+        """A table's folders that can hold rows of `parts`. One that was never split holds all."""
+        found = ((f, re.search(r"/part=(-?\d+)$", f)) for f in self.folders.get(table, []))
+        return [f for f, part in found if parts is None or not part or int(part[1]) in parts]
 
-        def rows(paths: list[str], *more_columns: str) -> DataFrame:
-            scan = self.scan(table, paths, *extra_columns, *more_columns)
-            if only is None:
-                return scan
-            return scan.join(only, only.columns, "left_semi").select(scan.columns)
+    def paths(self, table: str, parts: Parts = None) -> list[str]:
+        """The Parquet folders to read for a table, or for some parts of it."""
+        return [f if ":" in f else f"{self.root}/{f}" for f in self.holding(table, parts)]
 
-        paths, key = self.paths(table), self.row_keys.get(table)
-        if not key or len(paths) <= 1:
-            return rows(paths)
-        first, later = rows(paths[:1]), rows(paths[1:], "version int")
-        newest = later.groupBy(key).agg(F.max_by(F.struct(first.columns), "version").alias("row"))
-        kept = first.join(later, key, "left_anti").select(first.columns)
-        return kept.union(newest.select("row.*"))
+    def read(self, table: str, *extra_columns: str, parts: Parts = None) -> DataFrame:
+        """The rows in `paths`. `extra_columns`, like 'action string', are null where absent."""
+        schema, paths = ", ".join([self.schemas[table], *extra_columns]), self.paths(table, parts)
+        if not paths:
+            return empty_frame(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(*paths)
 
-    def read_for_update(self, table: str, only: DataFrame | None = None) -> DataFrame:
+    def read_for_update(self, table: str, parts: Parts = None) -> DataFrame:
         """`read` with the table's bookkeeping columns."""
-        return self.read(table, *self.bookkeeping.get(table, ()), only=only)
+        return self.read(table, *self.bookkeeping.get(table, ()), parts=parts)
 
-    def publish(self, **changes) -> Self:
+    def publish(self, batch_id: str, **changes) -> Self:
         """Record the next version. Raises `FileExistsError` if another writer already has."""
         following = replace(self, **{"version": self.version + 1, **changes})
-        state = {name: getattr(following, name) for name in _PUBLISHED}
-        path = f"{following.root}/_versions/{following.version:010}.json"
-        Files(self.spark).create_text(path, json.dumps(state, indent=1))
+        files, number = Files(self.spark), f"{following.version:010}"
+        if files.names(f"{following.root}/_versions", f"{number}-*"):
+            raise FileExistsError(f"version {following.version} of {following.root}")
+        state = json.dumps({name: getattr(following, name) for name in _PUBLISHED}, indent=1)
+        files.create_text(f"{following.root}/_versions/{number}-{batch_id}.json", state)
         return following
 
-    def branch(self, root: str) -> Self:
-        """A copy under a new root. It shares this version's files, which no batch can change."""
+    def share_with(self, root: str) -> Self:
+        """Start a new root that points to this version's files, which no batch can change."""
         files = Files(self.spark)
         shared = {table: list(map(files.qualified, self.paths(table))) for table in self.folders}
-        return self.publish(root=str(root), version=1, folders=shared)
-
-    def compact(self, most_folders: int = 2) -> Self:
-        """Merge the folders of each table that has more than `most_folders`.
-
-        Unless rows in it may be superseded, the first and usually largest folder stays as it is.
-        """
-
-        def merged(table: str) -> list[str]:
-            if table in self.row_keys:
-                kept, rows = [], self.read_for_update(table)
-            else:
-                kept, rows = self.folders[table][:1], self.scan(table, self.paths(table)[1:])
-            folder = f"{table}/{self.version + 1:010}-compacted-{uuid4().hex[:8]}"
-            rows.write.parquet(f"{self.root}/{folder}")
-            return [*kept, folder]
-
-        scattered = [table for table in self.folders if len(self.folders[table]) > most_folders]
-        compacted = dict(zip(scattered, run_together(self.spark, merged, scattered)))
-        return self.publish(folders={**self.folders, **compacted}) if compacted else self
+        return self.publish("copy", root=str(root), version=1, generation=1, folders=shared)
 
 
 class Batch:
@@ -139,37 +129,56 @@ class Batch:
             raise ValueError(f"a batch id holds only letters, digits, '_', '.', '-': {batch_id!r}")
         self.before, self.batch_id, self.version = before, batch_id, before.version + 1
         self.counters = dict(before.counters)
+        self._kept: dict[str, list[str]] = {}
         self._written: dict[str, list[str]] = {}
 
     @property
     def after(self) -> Tables:
         """The tables as they will be if the batch is published now."""
-        return replace(self.before, folders={**self.before.folders, **self._written})
+        return self._with({t: self._kept[t] + new for t, new in self._written.copy().items()})
+
+    def create(self, table: str, rows: DataFrame) -> None:
+        """Start a table as one folder, which keeps its schema even without rows."""
+        self._kept[table] = []
+        self._written[table] = self._write_once(table, rows, may_split=False)
 
-    def replace(self, table: str, rows: DataFrame) -> None:
-        """Make `rows` the whole table."""
-        self._written[table] = [self._write_once(table, rows)]
+    def replace(self, table: str, rows: DataFrame, parts: Parts = None) -> None:
+        """Put `rows` in the place of what `read` gives for `parts`, by default the whole table."""
+        replaced = set(self.before.holding(table, parts))
+        self._kept[table] = [f for f in self.before.holding(table) if f not in replaced]
+        self._written[table] = self._write_once(table, rows)
 
     def append(self, table: str, rows: DataFrame) -> None:
-        """Add `rows` to the table without rewriting it."""
-        folder = self._write_once(table, rows.withColumn("version", F.lit(self.version)))
-        self._written[table] = [*self.before.folders.get(table, []), folder]
+        """Add `rows` to the table without rewriting any of it."""
+        self._kept[table] = self.before.holding(table)
+        self._written[table] = self._write_once(table, rows)
 
     def written(self, table: str, *extra_columns: str) -> DataFrame:
         """The rows of a table that this batch wrote."""
-        return self.after.scan(table, self.after.paths(table)[-1:], *extra_columns)
+        return self._with(self._written).read(table, *extra_columns)
+
+    def kept(self, table: str) -> DataFrame:
+        """The other rows of a table that this batch wrote to."""
+        return self._with(self._kept).read(table)
 
     def publish(self) -> Tables:
         """Make all writes visible at once."""
-        batches = [*self.before.batches, self.batch_id]
-        return self.after.publish(batches=batches, counters=self.counters)
+        return self.after.publish(self.batch_id, counters=self.counters)
+
+    def _with(self, folders: Mapping[str, list[str]]) -> Tables:
+        return replace(self.before, folders={**self.before.folders, **folders})
 
-    def _write_once(self, table: str, rows: DataFrame) -> str:
+    def _write_once(self, table: str, rows: DataFrame, may_split: bool = True) -> list[str]:
         files, root = Files(self.before.spark), self.before.root
+        is_split = may_split and table in self.before.part_rules
         prefix = f"{self.version:010}-{self.batch_id}-"
-        for name in files.names(f"{root}/{table}", prefix + "?" * 8):
-            if files.exists(f"{root}/{table}/{name}/_SUCCESS"):
-                return f"{table}/{name}"
-        folder = f"{table}/{prefix}{uuid4().hex[:8]}"
-        rows.write.parquet(f"{root}/{folder}")
-        return folder
+        attempts = (f"{table}/{name}" for name in files.names(f"{root}/{table}", prefix + "?" * 8))
+        folder = next((f for f in attempts if files.exists(f"{root}/{f}/_SUCCESS")), None)
+        if folder is None:
+            folder = f"{table}/{prefix}{uuid4().hex[:8]}"
+            if is_split:
+                rows = rows.select("*", self.before.part(table)).hint("rebalance", "part")
+            rows.write.parquet(f"{root}/{folder}", partitionBy="part" if is_split else None)
+        if not is_split:
+            return [folder]
+        return [f"{folder}/{part}" for part in files.names(f"{root}/{folder}", "part=*")]

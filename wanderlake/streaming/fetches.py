@@ -1,24 +1,26 @@
 """Watching a running crawl: its error rate, and how soon it fetches what it lists.
 
 No row is ever too late for these jobs. Without a watermark, Spark's own state would grow forever
-on the executors, so they keep their history in written tables instead.
+on the executors, so they keep their history in tables split by day, of which a micro-batch reads
+only the days that it touches.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wanderlake.functions.values import hour_start, timestamp
+from wanderlake.functions.values import hour_start
 from wanderlake.operators.listings import DEFAULT_BASE_URL, addresses
 from wanderlake.sources.landed import FIRST_ERROR_STATUS, succeeded
-from wanderlake.sources.scratch import new_folder
 from wanderlake.sources.versions import Batch, Tables
-from wanderlake.streaming.runner import keep_up_to_date, landed_stream, replay
+from wanderlake.streaming.runner import keep_up_to_date, landed_stream
 
 _SLOT = ["url", "hour"]
 
 
+def _by_day(column: str) -> str:
+    return f"unix_date(date({column}))"
+
+
 class FetchHealth(Tables):
     """What `watch_fetch_health` writes."""
 
@@ -29,6 +31,7 @@ class FetchHealth(Tables):
             "n_transport_errors bigint, error_rate double"
         ),
     }
+    part_rules = {"counted": _by_day("hour_start")}
 
 
 class FetchMatches(Tables):
@@ -40,14 +43,14 @@ class FetchMatches(Tables):
         ),
         "matches": "listing_id bigint, url string, page_id bigint, delay_seconds bigint",
     }
-    row_keys = {"matches": ["listing_id", "url"]}
+    part_rules = {"events": _by_day("hour"), "matches": _by_day("hour")}
+    bookkeeping = {"matches": ["hour timestamp_ntz"]}
 
 
 def watch_fetch_health(spark: SparkSession, pages_dir: str, output_dir: str) -> None:
     """Bring the table `hours` in `output_dir` up to date with the pages that have landed.
 
-    Copies are recognised by the table `counted`. They share their hour, so a micro-batch reads
-    only the part of that table that spans its own hours.
+    Copies share their day, and are recognised there by the table `counted`.
     """
     status = F.col("status_code")
     pages = landed_stream(spark, pages_dir, "city_pages")
@@ -60,11 +63,7 @@ def watch_fetch_health(spark: SparkSession, pages_dir: str, output_dir: str) ->
     n_errors = F.col("n_http_errors") + F.col("n_transport_errors")
 
     def update(batch: Batch, arrived: DataFrame) -> None:
-        span = arrived.agg(F.min("hour_start"), F.max("hour_start")).first()
-        if span[0] is None:
-            return
-        same_hours = F.col("hour_start").between(*map(timestamp, span))
-        counted = batch.before.read("counted").where(same_hours)
+        counted = batch.before.read("counted", parts=batch.before.parts_of("counted", arrived))
         new_pages = arrived.dropDuplicates(["page_id"]).join(counted, "page_id", "left_anti")
         batch.append("counted", new_pages)
         added = batch.written("counted").groupBy("hour_start")
@@ -77,15 +76,7 @@ def watch_fetch_health(spark: SparkSession, pages_dir: str, output_dir: str) ->
         )
         batch.replace("hours", hours)
 
-    keep_up_to_date(pages, output_dir, FetchHealth, update)
-
-
-def stream_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay all city pages, and return their successes and errors per clock hour."""
-    output_dir = new_folder(spark, "fetch-health")
-    job = partial(watch_fetch_health, spark, output_dir=output_dir)
-    replay(spark, data_dir, ["city_pages"], job)
-    return FetchHealth.open(spark, output_dir).read("hours")
+    keep_up_to_date(pages, FetchHealth.open(spark, output_dir), update)
 
 
 def _matches(events: DataFrame) -> DataFrame:
@@ -100,7 +91,7 @@ def _matches(events: DataFrame) -> DataFrame:
         .where(F.col("listing_id").isNotNull())
         .select(
             "listing_id",
-            "url",
+            *_SLOT,
             F.when(in_time, F.col("next.page_id")).alias("page_id"),
             F.when(in_time, delay.cast("bigint")).alias("delay_seconds"),
         )
@@ -118,7 +109,7 @@ def match_fetches(
 
     A stream-stream join would pair every listing of a popular url with every fetch of it. Here
     both streams are logged by url and clock hour, a fetch also under the hour before its own, and
-    a micro-batch matches again only the hours that it touches.
+    a micro-batch matches again only the days that it touches.
     """
     at = F.col("fetched_at")
     listed = addresses(landed_stream(spark, listings_dir, "listing_pages"), base_url)
@@ -132,15 +123,7 @@ def match_fetches(
 
     def update(batch: Batch, arrived: DataFrame) -> None:
         batch.append("events", arrived.distinct())
-        touched = batch.written("events").select(_SLOT).distinct()
-        batch.append("matches", _matches(batch.after.read("events", only=touched)))
-
-    keep_up_to_date(events, output_dir, FetchMatches, update)
-
+        days = batch.before.parts_of("events", batch.written("events"))
+        batch.replace("matches", _matches(batch.after.read("events", parts=days)), days)
 
-def stream_fetch_matching(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay all listings and pages, and return each listed address with its fetch, if any."""
-    output_dir = new_folder(spark, "fetch-matching")
-    job = partial(match_fetches, spark, output_dir=output_dir)
-    replay(spark, data_dir, ["listing_pages", "city_pages"], job)
-    return FetchMatches.open(spark, output_dir).read("matches")
+    keep_up_to_date(events, FetchMatches.open(spark, output_dir), update)

@@ -5,11 +5,10 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from wanderlake.operators.lookups import Lookups
-from wanderlake.plans.ingest import city_summary, working_copy
 from wanderlake.plans.load import load_pages
 from wanderlake.session import spread
 from wanderlake.sources.store import Store
-from wanderlake.streaming.runner import MOST_FOLDERS, catch_up, landed_stream, replay
+from wanderlake.streaming.runner import catch_up, landed_stream
 
 
 def ingest_landed_pages(
@@ -23,20 +22,6 @@ def ingest_landed_pages(
 
     def load(pages: DataFrame, batch_id: str) -> None:
         now = datetime.now(UTC).replace(tzinfo=None)
-        store = load_pages(Store.open(spark, store_dir), spread(pages), lookups, batch_id, now)
-        store.compact(MOST_FOLDERS)
-
-    catch_up(landed_stream(spark, pages_dir, "city_pages"), store_dir, load)
-
-
-def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay all city pages into a copy of the store, and summarise every city it then holds."""
-    store_dir = working_copy(spark, data_dir).root
-    lookups = Lookups.read(spark, data_dir).materialized()
-    replay(
-        spark,
-        data_dir,
-        ["city_pages"],
-        lambda pages_dir: ingest_landed_pages(spark, pages_dir, store_dir, lookups),
-    )
-    return city_summary(Store.open(spark, store_dir), "city_rank", "country_key", "iata_code")
+        load_pages(Store.open(spark, store_dir), spread(pages), lookups, batch_id, now)
+
+    catch_up(landed_stream(spark, pages_dir, "city_pages"), Store.open(spark, store_dir), load)

@@ -1,19 +1,22 @@
 """Following city records as they arrive, in any order and however late.
 
-Both jobs keep their state in the table they write. Folding a record in twice changes nothing, so
-copies need no memory of their own, and a much-fetched city is reduced map-side.
+Both jobs keep their state in tables split by city, of which a micro-batch reads and rewrites only
+the parts that it touches. Folding a record in twice changes nothing, so copies need no memory of
+their own, and a much-fetched city is reduced map-side.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wanderlake.operators import reshape
 from wanderlake.operators.facts import city_ids
 from wanderlake.operators.ranking import top_per_group
-from wanderlake.sources.scratch import new_folder, scratch_table
+from wanderlake.sources.scratch import scratch_table
 from wanderlake.sources.store import Store
-from wanderlake.sources.versions import Batch, Tables
-from wanderlake.streaming.runner import keep_up_to_date, landed_stream, replay
+from wanderlake.sources.versions import DEFAULT_PARTS, Batch, Tables, hashed
+from wanderlake.streaming.runner import keep_up_to_date, landed_stream
 
 _SIGHTING = "struct<fetched_at timestamp_ntz, record_id bigint, city_rank int>"
 
@@ -27,14 +30,18 @@ class CityRanks(Tables):
             "last_seen timestamp_ntz"
         )
     }
-    row_keys = {"ranks": ["city_key"]}
+    part_rules = {"ranks": hashed("city_key")}
     bookkeeping = {"ranks": [f"latest_two array<{_SIGHTING}>"]}
 
 
 class ReviewFeed(Tables):
     """What `feed_unseen_reviews` writes."""
 
-    schemas = {"unseen_reviews": "city_key string, published_date date, description string"}
+    schemas = {
+        "unseen_reviews": "city_key string, published_date date, description string",
+        "known": "city_key string, digest binary",
+    }
+    part_rules = {"known": hashed("city_key")}
 
 
 def _ranks(sightings: DataFrame) -> DataFrame:
@@ -58,62 +65,59 @@ def _ranks(sightings: DataFrame) -> DataFrame:
     )
 
 
-def track_ranks(spark: SparkSession, records_dir: str, output_dir: str) -> None:
+def track_ranks(
+    spark: SparkSession, records_dir: str, output_dir: str, n_parts: int = DEFAULT_PARTS
+) -> None:
     """Bring `ranks` in `output_dir` up to date: current, previous, best and worst per city."""
     sighting = F.struct("fetched_at", "record_id", "city_rank").alias("sighting")
     ranks = [F.col("city_rank").alias(name) for name in ("best_rank", "worst_rank")]
     sightings = reshape.keyed(landed_stream(spark, records_dir, "city_records"), sighting, *ranks)
 
     def update(batch: Batch, arrived: DataFrame) -> None:
-        stored = batch.before.read_for_update("ranks", only=arrived.select("city_key").distinct())
+        parts = batch.before.parts_of("ranks", arrived)
+        stored = batch.before.read_for_update("ranks", parts)
         known = stored.withColumn("sighting", F.explode("latest_two")).select(arrived.columns)
-        batch.append("ranks", _ranks(known.union(arrived)))
-
-    keep_up_to_date(sightings.drop("seen"), output_dir, CityRanks, update)
+        batch.replace("ranks", _ranks(known.union(arrived)), parts)
 
-
-def stream_rank_tracker(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay all city records, and return each city's current, previous, best and worst rank."""
-    output_dir = new_folder(spark, "rank-tracker")
-    replay(spark, data_dir, ["city_records"], lambda landed: track_ranks(spark, landed, output_dir))
-    return CityRanks.open(spark, output_dir).read("ranks")
+    keep_up_to_date(sightings.drop("seen"), CityRanks.open(spark, output_dir, n_parts), update)
 
 
 def feed_unseen_reviews(
-    spark: SparkSession, records_dir: str, store_dir: str, output_dir: str
+    spark: SparkSession,
+    records_dir: str,
+    store_dir: str,
+    output_dir: str,
+    n_parts: int = DEFAULT_PARTS,
 ) -> None:
     """Append to `unseen_reviews` in `output_dir` each dated review that it and the store lack.
 
     Unlike a load, which continues from a city's newest date, this also catches late reviews.
+    Reviews are compared by digest, which spreads a much-reviewed city. The store only appends
+    reviews, so each of its folders is digested once; start a new feed for a store set up anew.
     """
-    review = ["published_date", "description"]
+    review = ["city_key", "published_date", "description"]
+    digest = F.unhex(F.sha2(F.to_json(F.struct(*review)), 256)).alias("digest")
     shown = reshape.reviews(landed_stream(spark, records_dir, "city_records"))
 
-    def update(batch: Batch, arrived: DataFrame) -> None:
+    def newly_stored(batch: Batch) -> DataFrame:
         store = Store.open(spark, store_dir)
-        identified = city_ids(store.read("cities")).join(arrived.distinct(), "city_key", "right")
-        with scratch_table(identified, "arrived-reviews") as candidates:
-            unseen = candidates
-            for history, city in (
-                (store.read("reviews"), "id_city"),
-                (batch.before.read("unseen_reviews"), "city_key"),
-            ):
-                # While a micro-batch is small enough to broadcast, history is not shuffled.
-                keys = [city, *review]
-                known = history.select(keys).join(candidates, keys, "left_semi").distinct()
-                unseen = unseen.join(known, keys, "left_anti")
-            batch.append("unseen_reviews", unseen.drop("id_city"))
-
-    keep_up_to_date(shown.select("city_key", *review).dropna(), output_dir, ReviewFeed, update)
-
-
-def stream_unseen_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay all city records, and return the feed of reviews that the store lacks."""
-    output_dir = new_folder(spark, "review-feed")
-    replay(
-        spark,
-        data_dir,
-        ["city_records"],
-        lambda records_dir: feed_unseen_reviews(spark, records_dir, data_dir, output_dir),
-    )
-    return ReviewFeed.open(spark, output_dir).read("unseen_reviews")
+        folders = store.holding("reviews")
+        unread = folders[batch.counters.get("review_folders", 0) :]
+        batch.counters["review_folders"] = len(folders)
+        reviews = replace(store, folders={"reviews": unread}).read("reviews")
+        return reviews.join(city_ids(store.read_for_update("cities")), "id_city").select(review)
+
+    def update(batch: Batch, arrived: DataFrame) -> None:
+        stored = newly_stored(batch).dropna().select("city_key", digest)
+        both = stored.unionByName(arrived.distinct().select("*", digest), allowMissingColumns=True)
+        with scratch_table(both, "arrived-reviews") as rows:
+            parts = batch.before.parts_of("known", rows)
+            known = batch.before.read("known", parts=parts)
+            known = known.union(rows.where("description IS NULL").select(known.columns))
+            unseen = rows.dropna().join(known.select("digest").distinct(), "digest", "left_anti")
+            batch.append("unseen_reviews", unseen)
+            fed = batch.written("unseen_reviews", "digest binary").select(known.columns)
+            batch.replace("known", known.union(fed), parts)
+
+    feed = ReviewFeed.open(spark, output_dir, n_parts)
+    keep_up_to_date(shown.select(review).dropna(), feed, update)

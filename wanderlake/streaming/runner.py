@@ -1,24 +1,15 @@
 """Reading landing folders as streams, and applying each micro-batch exactly once."""
 
-from collections.abc import Callable, Sequence
-from contextlib import closing
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from wanderlake.session import run_together
-from wanderlake.sources.files import Files
-from wanderlake.sources.landed import read_landed
 from wanderlake.sources.schemas import LANDED
-from wanderlake.sources.scratch import ScratchFolder
 from wanderlake.sources.versions import Batch, Tables
 
 # A backlog is worked off in micro-batches of about this much input.
 BYTES_PER_BATCH = 200 * 1024**3
 
-# Every micro-batch appends a folder to some tables. Beyond this many, they are compacted.
-MOST_FOLDERS = 50
-
 
 def landed_stream(spark: SparkSession, landing_dir: str, table: str) -> DataFrame:
     """The Parquet files that appear anywhere under a folder, with the schema of `table`."""
@@ -27,11 +18,12 @@ def landed_stream(spark: SparkSession, landing_dir: str, table: str) -> DataFram
     return reader.option("maxFileAge", "36500d").parquet(landing_dir, recursiveFileLookup=True)
 
 
-def catch_up(stream: DataFrame, output_dir: str, apply: Callable[[DataFrame, str], None]) -> None:
+def catch_up(stream: DataFrame, output: Tables, apply: Callable[[DataFrame, str], None]) -> None:
     """Pass all that has landed since the last call to `apply`, batch by batch, and then stop.
 
-    Progress is kept in `output_dir`. `apply` also gets a batch id, which is the same when a batch
-    is retried after a failure, so that it can tell whether the batch has already been published.
+    Progress is kept beside the `output` tables, and starts afresh when they do. `apply` also gets
+    a batch id, which is the same when a batch is retried after a failure, so that it can tell
+    whether the batch has already been published.
     """
     context = stream.sparkSession.sparkContext
 
@@ -40,7 +32,7 @@ def catch_up(stream: DataFrame, output_dir: str, apply: Callable[[DataFrame, str
 
     query = (
         stream.writeStream.foreachBatch(apply_batch)
-        .option("checkpointLocation", f"{output_dir}/_progress")
+        .option("checkpointLocation", f"{output.root}/_progress/{output.generation}")
         .trigger(availableNow=True)
         .start()
     )
@@ -51,50 +43,15 @@ def catch_up(stream: DataFrame, output_dir: str, apply: Callable[[DataFrame, str
 
 
 def keep_up_to_date(
-    stream: DataFrame,
-    output_dir: str,
-    output: type[Tables],
-    update: Callable[[Batch, DataFrame], None],
+    stream: DataFrame, output: Tables, update: Callable[[Batch, DataFrame], None]
 ) -> None:
-    """`catch_up` for the tables in `output_dir`: `update` writes them, once per micro-batch."""
+    """`catch_up` for the `output` tables: `update` writes them, once per micro-batch."""
 
     def apply(rows: DataFrame, batch_id: str) -> None:
-        tables = output.open(stream.sparkSession, output_dir)
-        if batch_id not in tables.batches:
+        tables = output.open(output.spark, output.root, output.n_parts)
+        if not tables.has_taken(batch_id):
             batch = Batch(tables, batch_id)
             update(batch, rows)
-            batch.publish().compact(MOST_FOLDERS)
-
-    catch_up(stream, output_dir, apply)
-
-
-def replay(
-    spark: SparkSession,
-    data_dir: str,
-    tables: Sequence[str],
-    job: Callable[..., object],
-    n_deliveries: int = 3,
-) -> None:
-    """Backfill a streaming job from landed tables, in several deliveries.
-
-    Rows are dealt to deliveries by a hash of their id, so they arrive in no order of time. After
-    each delivery `job` is started anew with the landing folder of each table.
-    """
-    files, scratch = Files(spark), ScratchFolder(spark, "replay")
-    root = scratch.path
-
-    def deal(table: str) -> str:
-        rows = read_landed(spark, data_dir, table)
-        delivery = F.pmod(F.xxhash64(rows.columns[0]), F.lit(n_deliveries))
-        dealt = rows.withColumn("delivery", delivery)
-        dealt.write.parquet(f"{root}/waiting/{table}", partitionBy="delivery")
-        files.make_folder(f"{root}/landed/{table}")
-        return f"{root}/landed/{table}"
+            batch.publish()
 
-    with closing(scratch):
-        landing_dirs = run_together(spark, deal, tables)
-        for number in range(n_deliveries):
-            for table, landing_dir in zip(tables, landing_dirs):
-                if files.exists(waiting := f"{root}/waiting/{table}/delivery={number}"):
-                    files.move(waiting, f"{landing_dir}/{number}")
-            job(*landing_dirs)
+    catch_up(stream, output, apply)
