@@ -115,6 +115,8 @@ class DuplicateIndex:
         content = self.normalise(text_or_empty()).alias("content")
         contents = fetched.select("locator", "row.text").select("locator", content)
         filled = save(hits.join(contents, "locator"), "contents")
+        if filled.count() != hits.count():
+            raise RuntimeError(f"rows that were taken in from {self.source} are no longer there")
 
         keepers = filled.where(F.col("locator") == F.col("keep_locator"))
         originals = keepers.select("digest", F.col("content").alias("original"))
