@@ -28,9 +28,10 @@ COMPLAINT = (
 ).split()
 
 _NEARBY_WORDS = 4
-_SMOOTHING_STEPS = 3
+_SMOOTHING_STEPS = 4
 _AXES = [f"axis_{n}" for n in range(32)]
 _LABEL_WORDS = 6
+_TRACE = 1e-3
 
 # A word takes a side when it is this many standard errors away from neutral.
 _SIGNIFICANCE = 4.0
@@ -48,7 +49,7 @@ def sentences(reviews: DataFrame) -> DataFrame:
 
 
 def _associations(tokenised: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Each `term` with an `other` and the `weight` of their meeting above chance; and the terms.
+    """Each `term` and `other` that meet `n` times, with the log of that over chance; and all terms.
 
     Every term also meets itself, so that none is left out.
     """
@@ -68,20 +69,24 @@ def _associations(tokenised: DataFrame) -> tuple[DataFrame, DataFrame]:
         totals = terms.toDF(side, "n_rows", f"{side}_met")
         pairs = salted_join(pairs, totals, [side], ["term", "other"]).drop("n_rows")
     chance = F.col("term_met") * F.col("other_met") / (terms.agg(F.sum("n_met")).first()[0] or 1)
-    above_chance = F.col("n") * F.log(F.greatest(F.try_divide("n", chance), F.lit(1.0)))
-    weight = F.when(F.col("term") == F.col("other"), 1e-3).otherwise(above_chance).alias("weight")
-    return materialize(pairs.select("term", "other", weight).where("weight > 0"), "links"), terms
+    above_chance = F.log(F.greatest(F.try_divide("n", chance), F.lit(1.0)))
+    lift = F.when(F.col("term") == F.col("other"), _TRACE).otherwise(above_chance).alias("lift")
+    return materialize(pairs.select("term", "other", "n", lift).where("lift > 0"), "links"), terms
 
 
 def word_topics(tokenised: DataFrame, n_topics: int) -> DataFrame:
-    """Every `term` of the `sentences` with its `topic` from 1, and its `weight` as a sign of it."""
+    """Every `term` of the `sentences` with its `topic` from 1.
+
+    `specificity` is near 0 for a word that goes with anything, and `weight` adds it up over uses.
+    """
     links, terms = _associations(tokenised)
     starts = ((F.xxhash64(F.lit(axis), "term") / 2.0**63).alias(axis) for axis in _AXES)
     vectors = terms.select("term", "n_rows", *starts)
-    means = [F.expr(f"sum(share * {axis}) / sum(share) AS {axis}") for axis in _AXES]
+    means = [F.expr(f"sum(lift * {axis}) / sum(lift) AS {axis}") for axis in _AXES]
+    gain = F.expr("sum(if(term = other, 1, n) * lift) AS gain")
     # Half of a word's next vector is its own, or words that only meet each other would swap places.
-    own = links.groupBy("term").agg(F.sum("weight").alias("weight"))
-    steps = links.union(own.selectExpr("term", "term", "weight")).toDF("term", "other", "share")
+    own = links.groupBy("term").agg(F.expr("sum(lift) AS lift"), gain)
+    steps = links.drop("n").union(own.select("term", "term", "lift"))
     for _ in range(_SMOOTHING_STEPS):
         sent = salted_join(steps, vectors.withColumnRenamed("term", "other"), ["other"], ["term"])
         moved = sent.groupBy("term").agg(F.count("*").alias("n_rows"), *means)
@@ -90,7 +95,10 @@ def word_topics(tokenised: DataFrame, n_topics: int) -> DataFrame:
     length = F.expr(f"sqrt({' + '.join(f'{axis} * {axis}' for axis in _AXES)})")
     direction = F.array(*(F.round(F.col(axis) / F.col("length"), 3) for axis in _AXES))
     points = vectors.withColumn("length", length).select("term", array_to_vector(direction))
-    points = materialize(points.toDF("term", "at").join(own, "term").join(terms, "term"), "points")
+    points = points.toDF("term", "at").join(own, "term").join(terms, "term")
+    specificity = F.expr("pow(gain / (n_met + 1), 2)")
+    measures = {"specificity": specificity, "weight": specificity * (F.col("n_met") + 1)}
+    points = materialize(points.withColumns(measures), "word-points")
     if (k := min(n_topics, points.select("at").distinct().count())) < 2:
         return points.withColumn("topic", F.lit(1)).drop("at")
     clustering = KMeans(featuresCol="at", weightCol="weight", k=k, initSteps=k, seed=0)
@@ -103,7 +111,7 @@ def assign(tokenised: DataFrame, topics: DataFrame) -> DataFrame:
     sentence = tokenised.columns
     terms = tokenised.withColumn("term", F.explode("terms"))
     votes = salted_join(terms, topics, ["term"], ["id_city", "terms"]).groupBy(*sentence, "topic")
-    votes = votes.agg(F.expr("sum(weight / (n_met + 1)) AS weight"))
+    votes = votes.agg(F.sum("specificity").alias("weight"))
     best = F.max_by("topic", F.struct("weight", "topic")).alias("topic")
     return votes.groupBy(*sentence).agg(best)
 
@@ -115,7 +123,7 @@ def leading_words(terms: DataFrame, keys: list[str], weight: Column, name: str)
     return leading.groupBy(keys).agg(F.array_join(in_order, ", ").alias(name))
 
 
-def topic_moods(assigned: DataFrame) -> DataFrame:
+def topic_moods(assigned: DataFrame, topics: DataFrame) -> DataFrame:
     """Per `id_city` and `topic`: `n_sentences`, `city_words`, and the `mood` from -1 to 1.
 
     A word beyond the seed lists takes a side if it is used significantly more in cities where
@@ -153,6 +161,8 @@ def topic_moods(assigned: DataFrame) -> DataFrame:
         .agg(F.expr(f"sum({lean}) / sqrt(sum({spread}) + 1) AS evidence"))
         .where(F.abs("evidence") >= _SIGNIFICANCE)
     )
+    specific = topics.select("term", "n_rows", "specificity")
+    telling = salted_join(usage, specific, ["term"], ["id_city"])
     return (
         usage.join(materialize(learnt, "opinion-words"), "term", "left")
         .withColumn("side", F.coalesce("seed", F.signum("evidence")))
@@ -161,5 +171,5 @@ def topic_moods(assigned: DataFrame) -> DataFrame:
             F.sum("n_sentences").alias("n_sentences"),
             F.expr("sum(net * side) / sum(n * abs(side)) AS mood"),
         )
-        .join(leading_words(usage, group, F.col("n"), "city_words"), group)
+        .join(leading_words(telling, group, F.expr("n * specificity"), "city_words"), group)
     )
