@@ -12,7 +12,7 @@ from tests.support import (
     tuples,
     write_tables,
 )
-from wanderlake.plans import lookups, quality, timelines
+from wanderlake.plans import insights, lookups, merges, quality, timelines
 from wanderlake.plans.repair import repair_store
 from wanderlake.sources.store import Store
 
@@ -193,3 +193,87 @@ def test_versions_of_an_attribute_and_namesakes(spark, tmp_path):
     assert_same_rows(timelines.attribute_history(spark, folder), expected)
     countries = [("examplia", 4, june(1), june(4), True), ("otherland", 1, june(4), june(4), False)]
     assert_same_rows(quality.namesake_conflicts(spark, folder).drop("city_key"), countries)
+
+
+def three_cities(folder) -> str:
+    """Alder and Birch lie in Examplia, Cedar in Otherland, and all three in Europe."""
+    names = ["Overall Score", "Safety", "Internet", "Rent", "Real", "Rain"]
+    tabs = [*["Scores"] * 3, "Cost of Living", "Weather", "Weather"]
+    scores = [(1, 1, 0.8), (1, 2, 0.5), (1, 3, 0.5), (2, 1, 0.4), (3, 1, 1.5)]
+    rents = {1: "$1,500 / month", 2: "$500", 3: "$2,000"}
+    readings = [(5, 12, "18°C"), (5, 1, "28°C"), (5, 2, "29°C"), (5, 6, "20°C"), (6, 1, "100mm")]
+    remarks = [(1, "Parks"), (2, "PÁRKS"), (2, "Trams")]
+    return write_tables(
+        folder,
+        countries=[{"name": name, "continent": "Europe"} for name in ("Examplia", "Otherland")],
+        cities=[
+            {"name": name, "id_country": country, "city_rank": rank}
+            for name, country, rank in (("Alder", 1, 9), ("Birch", 1, 2), ("Cedar", 2, 5))
+        ],
+        tab_attributes=[{"name": name, "tab": tab} for name, tab in zip(names, tabs)],
+        city_attributes=[
+            *({"id_city": c, "id_attribute": a, "attribute_value": v} for c, a, v in scores),
+            *({"id_city": c, "id_attribute": 4, "description": rents[c]} for c in rents),
+        ],
+        monthly_weather=[
+            {"id_city": 1, "id_attribute": a, "month_number": month, "attribute_value": value}
+            for a, month, value in readings
+        ],
+        pros_and_cons=[{"id_city": c, "type": "P", "description": text} for c, text in remarks],
+    )
+
+
+def test_rankings_prices_and_remarks(spark, tmp_path):
+    folder = three_cities(tmp_path)
+    best = [("Examplia", 1, "Birch", 2, 0.4, 2), ("Examplia", 2, "Alder", 9, 0.8, 2)]
+    best.append(("Otherland", 1, "Cedar", 5, None, 1))
+    assert_same_rows(insights.top_cities_per_country(spark, folder), best)
+
+    overall = insights.score_rollup(spark, folder).where("attribute = 'Overall Score'")
+    areas = [("country", "Examplia"), ("continent", "Europe"), ("world", "World")]
+    assert_same_rows(overall.drop("attribute"), [(*area, 2, 0.6, 0.4, 0.8) for area in areas])
+
+    rents = [("Examplia", 2, 500.0, 1000.0, 1500.0, 2 / 3), ("Otherland", 1, *[2000.0] * 3, 4 / 3)]
+    assert_same_rows(insights.living_costs_by_country(spark, folder).drop("item"), rents)
+    praised = [("Europe", "P", 1, "parks", 2, 1.0), ("Europe", "P", 2, "trams", 1, 0.5)]
+    assert_same_rows(insights.common_pros_cons(spark, folder), praised)
+
+
+def test_a_season_spans_new_year_and_the_shortlist_includes_its_bounds(spark, tmp_path):
+    folder = three_cities(tmp_path)
+    assert_same_rows(insights.best_season(spark, folder), [(1, 3, 2, 12)])
+    listed = [("Europe", 1, 1, "Alder", 0.8, 1500.0, 28, 100)]
+    assert_same_rows(insights.monthly_shortlist(spark, folder), listed)
+
+
+def test_missing_lookup_pages(spark, tmp_path):
+    first_page = json.dumps({"pagination": {"count": 2, "total": 5}, "data": []})
+    responses = [response(0, "cities", body=first_page), response(2, "cities", status_code=429)]
+    folder = write_tables(tmp_path, lookup_responses=[*responses * 2, response(3, "cities")])
+    pages = [(1, "cities", 0, 1, True), (1, "cities", 2, 1, False), (1, "cities", 4, 0, False)]
+    assert_same_rows(lookups.lookup_page_coverage(spark, folder), pages)
+
+
+def test_stubs_previews_backfills_and_withdrawn_values(spark, tmp_path):
+    folder = write_tables(
+        tmp_path,
+        countries=[{"name": "Examplia"}],
+        cities=[
+            {"name": "Alder", "city_rank": 4, "id_country": 1, "iata_code": "ALD"},
+            {"name": "Birch"},
+        ],
+        tab_attributes=[{"name": "Fun", "tab": "Scores"}],
+        city_attributes=[{"id_city": 1, "id_attribute": 1, "description": "Good"}],
+        city_records=[
+            record(1, 1, "Alder", near_cities=["Elm", "ELM", "bírch"], scores=[]),
+            record(2, 2, "Alder", next_cities=["elm", "alder"]),
+        ],
+        lookup_responses=[response(1, "cities", {"city_name": "Birch", "iata_code": "BIR"})],
+    )
+    assert_same_rows(merges.insert_stub_cities(spark, folder), [("elm", "ELM", 2)])
+    changes = [(1, "alder", "city_rank", "4", "1"), (1, "alder", "iata_code", "ALD", None)]
+    assert_same_rows(merges.preview_city_changes(spark, folder), changes)
+    refreshed = merges.backfill_city_geodata(spark, folder).select("name", "iata_code", "action")
+    assert_same_rows(refreshed, [("Alder", "ALD", "unchanged"), ("Birch", "BIR", "updated")])
+    withdrawn = [(1, "alder", "Scores", "fun", "Good", june(1))]
+    assert_same_rows(quality.withdrawn_attributes(spark, folder), withdrawn)
