@@ -9,7 +9,7 @@ import pytest
 from xxhash import xxh64_intdigest
 
 from tests.llm.samples import odd_rows, prose, sample_rows, table, with_clashes
-from tests.support import assert_same_rows, sample_folder, tuples
+from tests.support import assert_same_rows, final_plan, sample_folder, tuples
 from wanderlake.llm import queries
 from wanderlake.llm.simhash import close_pairs, drop_near_duplicates, near_duplicates
 
@@ -63,6 +63,7 @@ def test_odd_rows_hot_copies_and_clashing_columns(spark, many_partitions):
 
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
+    assert final_plan(kept).count("Exchange hashpartitioning") == 2
     # Two unrelated texts lack an id, and two share 9007.
     names = [*{name for _, _, name, _ in wanted}, None, 9007]
     assert_same_rows(kept.select("doc_id"), zip(names))

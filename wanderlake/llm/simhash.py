@@ -70,7 +70,9 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int
     """One row, unchanged, of each component of `near_duplicates`: the one that names it."""
     _, components = _components(docs, shingle_words, max_bits)
     keepers = components.where("first = keeper").select(F.col("keeper").alias("doc"))
-    kept = docs.select(document_key(), whole_row()).join(keepers, "doc", "left_semi")
+    # With keys of the very same type, dropping repeats reuses the partitioning of the join.
+    key = document_key().cast(keepers.schema["doc"].dataType).alias("doc")
+    kept = docs.select(key, whole_row()).join(keepers, "doc")
     return kept.dropDuplicates(["doc"]).select("row.*")
 
 
