@@ -1,68 +1,94 @@
-"""Approximate nearest neighbours among vectors, through an inverted file of cells.
+"""Approximate nearest neighbours among vectors, through levels of cells of a bounded mean size.
 
-Every vector belongs to the cell of its closest pivot and searches the cells of several close
-pivots. How many it must search is measured on the data, against the exact neighbours of a sample.
+Level 0 holds the vectors, and each level above it a hashed sample of the one below, as pivots. A
+member of a level lies in the cell of its closest pivot. Every vector descends from the few pivots
+at the top: it searches the cells of its closest pivots for the closest members one level down. So
+the work per vector grows with the number of levels, which is logarithmic. How many cells it must
+search at each level is measured on the data, against the exact neighbours of a sample.
 """
 
 import math
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from wanderlake.learning.vectors import closest, to_matrix, with_computed
+from wanderlake.learning.vectors import closest, summed, to_matrix, with_computed
 from wanderlake.operators.ranking import top_per_group
 from wanderlake.sources.scratch import empty_frame, materialize
 
+# Cells hold at most this many members on average, and the top level about as many pivots.
+CELL_SIZE = 1_000
 # A crowded cell is searched in blocks of about this many members and as many searchers.
 BLOCK_SIZE = 20_000
 
 _FOUND = "id bigint, neighbour bigint, distance double"
+_CLOSEST_FIRST = ["distance", "neighbour"]
 
 
-def _sample(rows: DataFrame, n_rows: int, n: int, seed: int) -> pa.Table:
+def _lot(seed: int) -> Column:
+    """A number from 0 to 1 that a row draws by its id, the same on every run."""
+    return F.xxhash64(F.lit(seed), "id") / 2.0**64 + 0.5
+
+
+def _sample(rows: DataFrame, n_rows: int, n: int) -> pa.Table:
     """The same `n` of about `n_rows` rows on every run. Tasks send hardly more than that."""
-    drawn = rows.select("id", "vector", F.xxhash64(F.lit(seed), "id").alias("lot"))
-    is_shortlisted = F.col("lot") / 2.0**64 + 0.5 <= (2 * n + 50) / n_rows
-    return drawn.where(is_shortlisted).orderBy("lot").limit(n).toArrow()
+    shortlisted = rows.select("id", "vector").where(_lot(seed=2) <= (2 * n + 50) / n_rows)
+    return shortlisted.orderBy(_lot(seed=2)).limit(n).toArrow()
 
 
-def _cells_to_search(
-    members: DataFrame, pivots: np.ndarray, trials: np.ndarray, k: int, recall: float
-) -> int:
-    """How many cells the trial vectors must search to find `recall` of their true neighbours."""
+def _exact_neighbours(points: np.ndarray, rows: DataFrame, k: int) -> np.ndarray:
+    """For each of a few points, the vectors of up to `k` closest `rows`, closest first."""
 
-    def exact_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        turn_of_cell = np.argsort(closest(trials, pivots, len(pivots))[0], axis=1)
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
-            points = to_matrix(batch["vector"])
-            found, distances = closest(trials, points, k + 1)
-            trial = np.repeat(np.arange(len(trials)), found.shape[1])
-            turn = turn_of_cell[trial, closest(points[found.ravel()], pivots, 1)[0][:, 0]]
-            yield pa.record_batch({"trial": trial, "distance": distances.ravel(), "turn": turn})
-
-    schema = "trial bigint, distance double, turn bigint"
-    found = members.select("vector").mapInArrow(exact_neighbours, schema)
-    others = top_per_group(found, ["trial"], ["distance", "turn"], k + 1).where("position > 1")
-    return math.ceil(others.agg(F.percentile("turn", recall)).first()[0] or 0) + 1
-
-
-def _search_cells(placed: DataFrame, k: int, block_size: int) -> DataFrame:
-    """The `k + 1` closest members of each cell that each vector searches."""
-    cell = F.explode(F.expr("if(is_member, slice(cells, 1, 1), cells)")).alias("cell")
-    visits = placed.select("id", "vector", "is_member", cell)
-    n_blocks = visits.groupBy("cell").agg(
+            found, distances = closest(points, to_matrix(batch["vector"]), k)
+            point = np.repeat(np.arange(len(points)), found.shape[1])
+            vector = batch["vector"].take(found.ravel())
+            yield pa.record_batch({"point": point, "distance": distances.ravel(), "vector": vector})
+
+    schema = "point bigint, distance double, vector array<double>"
+    found = rows.select("vector").mapInArrow(search, schema)
+    best = top_per_group(found, ["point"], ["distance", "vector"], k).toArrow()
+    in_order = best.sort_by([("point", "ascending"), ("position", "ascending")])
+    return to_matrix(in_order["vector"]).reshape(len(points), -1, points.shape[1])
+
+
+def _cells_to_search(
+    members: DataFrame, pivots: DataFrame, trials: np.ndarray, k: int, recall: float
+) -> int:
+    """How many cells the trial vectors must search to find `recall` of `k` closest members."""
+    wanted = _exact_neighbours(trials, members, k)
+    their_pivots = _exact_neighbours(np.concatenate(wanted), pivots, 1).reshape(wanted.shape)
+    reaches = np.linalg.norm(their_pivots - trials[:, None], axis=2)
+
+    def count_within_reach(points: np.ndarray) -> np.ndarray:
+        distances = (np.sort(np.linalg.norm(points - trial, axis=1)) for trial in trials)
+        return np.array([row.searchsorted(to, "right") for row, to in zip(distances, reaches)])
+
+    turns = summed(pivots, reaches.shape, count_within_reach)
+    # The closest member is left out, as it may be the trial itself, which is always found.
+    return math.ceil(np.quantile(turns[:, 1:], recall)) if turns.shape[1] > 1 else 1
+
+
+def _search_cells(placed: DataFrame, level: int, k: int, block_size: int) -> DataFrame:
+    """The `k` closest members of `level` in each of the `cells` that each vector searches."""
+    homes = placed.where(F.col("level") >= level).selectExpr("id", "vector", "cells[0] AS cell")
+    visits = placed.selectExpr("id", "vector", "explode(cells) AS cell")
+    roles = homes.selectExpr("cell", "true AS is_member").union(visits.selectExpr("cell", "false"))
+    n_blocks = roles.groupBy("cell").agg(
         F.expr(f"count_if(is_member) div {block_size} + 1 AS n_member"),
         F.expr(f"count_if(NOT is_member) div {block_size} + 1 AS n_searcher"),
     )
+    n_blocks = materialize(n_blocks, "cell-blocks")
 
     def in_blocks(rows: DataFrame, own: str, other: str) -> GroupedData:
         """A row goes to one block of its own side, once for every block of the other side."""
         block, partners = f"pmod(xxhash64(id), n_{own})", f"explode(sequence(0L, n_{other} - 1))"
-        sized = rows.join(F.broadcast(n_blocks), "cell")
-        blocked = sized.selectExpr("id", "vector", "cell", block, partners)
+        blocked = rows.join(n_blocks, "cell").selectExpr("id", "vector", "cell", block, partners)
         named = blocked.toDF("id", "vector", "cell", own, other)
         return named.groupBy("cell", "member", "searcher")
 
@@ -70,14 +96,29 @@ def _search_cells(placed: DataFrame, k: int, block_size: int) -> DataFrame:
         ids, neighbours, distances = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
         if len(asking) and len(offered):
             points, others = to_matrix(asking["vector"]), to_matrix(offered["vector"])
-            found, distances = closest(points, others, k + 1)
+            found, distances = closest(points, others, k)
             ids = np.repeat(asking["id"].to_numpy(), found.shape[1])
             neighbours = offered["id"].to_numpy()[found.ravel()]
         return pa.table({"id": ids, "neighbour": neighbours, "distance": distances.ravel()})
 
-    searchers = in_blocks(visits.where("NOT is_member"), "searcher", "member")
-    members = in_blocks(visits.where("is_member"), "member", "searcher")
-    return searchers.cogroup(members).applyInArrow(search, _FOUND)
+    searchers = in_blocks(visits, "searcher", "member")
+    return searchers.cogroup(in_blocks(homes, "member", "searcher")).applyInArrow(search, _FOUND)
+
+
+def _descend(vectors: DataFrame, top: pa.Table, widths: list[int], block_size: int) -> DataFrame:
+    """What each vector finds at level 0, if it follows the `widths[n]` closest of level n."""
+    pivots, pivot_ids, n_cells = to_matrix(top["vector"]), top["id"].to_numpy(), widths[-1]
+
+    def top_cells(points: np.ndarray) -> tuple[np.ndarray]:
+        return (pivot_ids[closest(points, pivots, n_cells)[0]],)
+
+    placed = materialize(with_computed(vectors, "cells array<bigint>", top_cells), "cells")
+    in_order = F.sort_array(F.collect_list(F.struct(*_CLOSEST_FIRST)))["neighbour"].alias("cells")
+    for level in range(len(widths) - 2, 0, -1):
+        found = _search_cells(placed, level, widths[level], block_size)
+        followed = top_per_group(found, ["id"], _CLOSEST_FIRST, widths[level])
+        placed = materialize(vectors.join(followed.groupBy("id").agg(in_order), "id"), "cells")
+    return _search_cells(placed, 0, widths[0], block_size)
 
 
 def _distances_to(vectors: DataFrame, spares: pa.Table) -> DataFrame:
@@ -93,7 +134,11 @@ def _distances_to(vectors: DataFrame, spares: pa.Table) -> DataFrame:
 
 
 def approximate_neighbours(
-    vectors: DataFrame, k: int, recall: float = 0.97, block_size: int = BLOCK_SIZE
+    vectors: DataFrame,
+    k: int,
+    recall: float = 0.97,
+    cell_size: int = CELL_SIZE,
+    block_size: int = BLOCK_SIZE,
 ) -> DataFrame:
     """For each `id` with a `vector`: `k` others as `neighbour`, true `distance` and `position`.
 
@@ -101,24 +146,30 @@ def approximate_neighbours(
     """
     # Of many equal vectors, k + 1 are all that anyone needs to find.
     members = materialize(top_per_group(vectors, ["vector"], ["id"], k + 1), "members")
-    distinct = members.where("position = 1")
-    if not (n_distinct := distinct.count()):
+    lot = F.when(F.col("position") == 1, _lot(seed=1))
+    n_distinct, least_lot = members.agg(F.count(lot), F.min(lot)).first()
+    if not n_distinct:
         return empty_frame(vectors.sparkSession, f"{_FOUND}, position int")
 
-    pivots = to_matrix(_sample(distinct, n_distinct, math.isqrt(n_distinct), seed=1)["vector"])
+    # Levels shrink by an even factor. The least lot reaches the top, so that none is empty.
+    n_levels = max(2, math.ceil(math.log(n_distinct, cell_size)))
+    shares = [max(n_distinct ** (-n / n_levels), least_lot) for n in range(1, n_levels)]
+    members = members.withColumn("level", sum(F.when(lot <= s, 1).otherwise(0) for s in shares))
+    levels = [members.where(F.col("level") >= n) for n in range(n_levels)]
+
+    step_recall = recall ** (1 / (n_levels - 1))
     # Enough trials that three standard errors of the measured recall are the share it may miss.
-    n_trials = math.ceil(9 * recall / (1 - recall))
-    trials = _sample(members, n_distinct, max(n_trials, k + 1), seed=2)
-    n_cells = _cells_to_search(members, pivots, to_matrix(trials["vector"]), k, recall)
-
-    roles = members.selectExpr("id", "vector", "true AS is_member")
-    roles = roles.union(vectors.selectExpr("id", "vector", "false AS is_member"))
-    placed = with_computed(roles, "cells array<bigint>", lambda m: closest(m, pivots, n_cells)[:1])
-    candidates = _search_cells(materialize(placed, "cells"), k, block_size)
+    n_trials = math.ceil(9 * step_recall / (1 - step_recall))
+    trials = _sample(members, n_distinct, max(n_trials, k + 1))
+    widths, points = [k + 1], to_matrix(trials["vector"])
+    for lower, upper in pairwise(levels):
+        widths.append(_cells_to_search(lower, upper, points, widths[-1], step_recall))
+
+    levelled = vectors.select("id", "vector").join(members.select("id", "level"), "id", "left")
+    candidates = _descend(levelled, levels[-1].toArrow().sort_by("id"), widths, block_size)
     others = candidates.union(_distances_to(vectors, trials[: k + 1])).where("id <> neighbour")
 
     # A spare may also have been found in its cell, so twice k rows hold k different ones.
-    closest_first = ["distance", "neighbour"]
-    short_list = top_per_group(others, ["id"], closest_first, 2 * k)
+    short_list = top_per_group(others, ["id"], _CLOSEST_FIRST, 2 * k)
     once = short_list.groupBy("id", "neighbour").agg(F.min("distance").alias("distance"))
-    return top_per_group(once, ["id"], closest_first, k)
+    return top_per_group(once, ["id"], _CLOSEST_FIRST, k)
