@@ -5,10 +5,10 @@ from itertools import accumulate, product
 
 from pyspark.sql import functions as F
 
-from tests.support import LONG_AGO, assert_same_rows, june, tuples
+from tests.support import LONG_AGO, assert_same_rows, final_plan, june, tuples
 from wanderlake.operators.merge import Stamp, new_rows, upsert
 from wanderlake.operators.ranking import sliced, with_position, with_preceding
-from wanderlake.operators.skyline import skyline
+from wanderlake.operators.skyline import contenders, skyline
 from wanderlake.operators.spelling import within_one_edit
 
 
@@ -104,6 +104,20 @@ def test_skyline_of_points_that_mostly_trade_off(spark, many_partitions):
     assert_same_rows(skyline(frame, "cost", ("a", "b")), expected)
 
 
+def test_most_beaten_rows_never_reach_the_sweep(spark, many_partitions):
+    rows = spark.range(200_000).selectExpr("rand(1) AS cost", "rand(2) AS a", "rand(3) AS b")
+    left = contenders(rows, "cost", ("a", "b"))
+    plan = final_plan(left)
+    assert "BroadcastHashJoin" in plan and "Arrow" not in plan
+    assert left.count() < 5_000
+
+
+def test_skyline_where_a_gain_is_constant_or_nothing_is_given(spark):
+    frame = spark.createDataFrame([(1, 5, 1), (2, 5, 2), (3, 5, 2)], "cost int, a int, b int")
+    assert_same_rows(skyline(frame, "cost", ("a", "b")), [(1, 5, 1), (2, 5, 2)])
+    assert_same_rows(skyline(frame.limit(0), "cost", ("a", "b")), [])
+
+
 def test_every_pair_within_one_edit_is_found_once(spark):
     def edits(a, b):
         row = list(range(len(b) + 1))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from wanderlake.sources.scratch import materialize
 
 _POINTS_PER_STEP = 512
+_COARSE_STRIPS = 128
 
 
 def _swept(points: DataFrame, major: str, minor: str, cost: str) -> DataFrame:
@@ -39,28 +40,51 @@ def _swept(points: DataFrame, major: str, minor: str, cost: str) -> DataFrame:
     return strips.mapInArrow(sweep, points.schema)
 
 
+def _rivals(points: DataFrame, cost: str, last_column: int) -> DataFrame:
+    """Per cell of a grid, the least cost (`rival`) in the cells of a better `row` and `column`."""
+    cell = ["row", "column"]
+    columns = F.explode(F.sequence(F.lit(0), F.lit(last_column)))
+    grid = points.select("row").distinct().select("row", columns.alias("column"), F.lit(None))
+    cells = points.select(*cell, cost).union(grid).groupBy(cell).agg(F.min(cost).alias("rival"))
+    for across, along in (cell, cell[::-1]):
+        line = Window.partitionBy(across).orderBy(along)
+        better = line.rowsBetween(Window.unboundedPreceding, -1)
+        cells = cells.withColumn("rival", F.min("rival").over(better))
+    return cells
+
+
+def _unrivalled(points: DataFrame, rivals: DataFrame, cost: str) -> DataFrame:
+    unbeaten = points.join(rivals, ["row", "column"]).where(f"rival IS NULL OR {cost} < rival")
+    return unbeaten.drop("row", "column", "rival")
+
+
+def contenders(rows: DataFrame, cost: str, gains: tuple[str, str]) -> DataFrame:
+    """The cost and gains of the rows that no better cell of a fixed, coarse grid beats.
+
+    The grid's size does not depend on the data, so it is broadcast and rows drop out in the scan.
+    """
+    ranges = rows.agg(*(F.struct(F.max(gain), F.min(gain)) for gain in gains)).first()
+    row, column = (
+        F.zeroifnull(F.width_bucket(gain, F.lit(best), F.lit(worst), F.lit(_COARSE_STRIPS)))
+        for gain, (best, worst) in zip(gains, ranges)
+    )
+    points = rows.select(cost, *gains, row.alias("row"), column.alias("column"))
+    return _unrivalled(points, F.broadcast(_rivals(points, cost, _COARSE_STRIPS + 1)), cost)
+
+
 def skyline(rows: DataFrame, cost: str, gains: tuple[str, str]) -> DataFrame:
     """The rows that no row beats by costing no more and gaining no less, while differing at all.
 
-    The two gains are cut into even strips, which form a grid. A point's conqueror lies in the
-    same row or column of the grid, where a sweep finds it, or in a cell that is better in both
-    gains, where the cheapest point of each cell is all that matters.
+    The two gains of the `contenders` are cut into even strips, which form a grid. A point's
+    conqueror lies in the same row or column of the grid, where a sweep finds it, or in a cell that
+    is better in both gains, where the cheapest point of each cell is all that matters.
     """
     first, second = gains
     rows = materialize(rows, "skyline-rows")
-    points = rows.groupBy(first, second).agg(F.min(cost).alias(cost))
+    points = contenders(rows, cost, gains).groupBy(first, second).agg(F.min(cost).alias(cost))
     points = _swept(points, first, second, cost).withColumn("row", F.spark_partition_id())
     points = _swept(materialize(points, "skyline-strips"), second, first, cost)
     points = materialize(points.withColumn("column", F.spark_partition_id()), "skyline-grid")
 
-    cell = ["row", "column"]
-    columns = F.explode(F.sequence(F.lit(0), F.lit(points.agg(F.max("column")).first()[0] or 0)))
-    grid = points.select("row").distinct().select("row", columns.alias("column"), F.lit(None))
-    cells = points.select(*cell, cost).union(grid).groupBy(cell).agg(F.min(cost).alias("rival"))
-    for across, along in (cell, cell[::-1]):
-        line = Window.partitionBy(across).orderBy(along)
-        better = line.rowsBetween(Window.unboundedPreceding, -1)
-        cells = cells.withColumn("rival", F.min("rival").over(better))
-
-    unbeaten = points.join(cells, cell).where(f"rival IS NULL OR {cost} < rival")
-    return rows.join(unbeaten, [cost, first, second], "left_semi")
+    rivals = _rivals(points, cost, points.agg(F.max("column")).first()[0] or 0)
+    return rows.join(_unrivalled(points, rivals, cost), [cost, first, second], "left_semi")
