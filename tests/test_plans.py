@@ -1,18 +1,20 @@
 """Properties of physical plans that decide whether the jobs hold up on a large cluster."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, final_plan, sample_folder, settings, tuples
-from wanderlake.operators import reshape, tabs
+from wanderlake.operators import graph, reshape, tabs
 from wanderlake.operators.lookups import Lookups
 from wanderlake.operators.pages import parse_pages
 from wanderlake.operators.ranking import top_per_group
 from wanderlake.operators.skew import salted_join
 from wanderlake.plans import extraction, reports, timelines
 from wanderlake.session import spread
+from wanderlake.sources.archive import add_to_archive
 from wanderlake.sources.landed import read_landed
 
 
@@ -57,6 +59,35 @@ def test_html_with_enough_splits_is_never_shuffled(spark, sample):
         assert "Exchange" not in final_plan(parse_pages(pages, [tabs.PHOTOS]))
 
 
+def test_the_archive_gets_few_files_a_day_and_a_busy_day_is_split(spark, many_partitions, tmp_path):
+    pages = spark.range(4_000).selectExpr(
+        "id AS page_id",
+        "'/' AS url",
+        "'<p>' AS html",
+        "200 AS status_code",
+        "make_timestamp_ntz(2024, 6, if(id < 2000, 30, 1 + id % 20), 0, 0, 0) AS fetched_at",
+    )
+    add_to_archive(pages, str(tmp_path / "archive"))
+    n_files = Counter(file.parent.name for file in tmp_path.glob("archive/*/*.parquet"))
+    assert 2 <= n_files.pop("fetch_date=2024-06-30") <= 4
+    assert list(n_files.values()) == [1] * 20
+
+
+def test_a_path_search_follows_each_edge_of_a_tree_once(spark, monkeypatch):
+    along, n_followed = graph._along, []
+
+    def counting(edges, frontier):
+        offers = along(edges, frontier)
+        n_followed.append(offers.count())
+        return offers
+
+    monkeypatch.setattr(graph, "_along", counting)
+    tree = spark.range(2, 32).selectExpr("id div 2 AS source", "id AS target", "1 AS length")
+    reached = graph.cheapest_paths(tree, spark.range(1, 2).selectExpr("id AS node", "0 AS cost"))
+    assert_same_rows(reached, [(node, node.bit_length() - 1) for node in range(1, 32)])
+    assert n_followed == [2, 4, 8, 16, 0]
+
+
 def test_top_k_is_applied_before_the_shuffle(spark):
     rows = spark.range(100).withColumn("key", F.col("id") % 3)
     assert re.search(

@@ -1,6 +1,7 @@
 """Streaming jobs end up right whatever arrives when, and wherever they are stopped."""
 
-from datetime import timedelta
+from datetime import date, timedelta
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -83,6 +84,69 @@ def test_record_jobs_take_late_and_repeated_records_once(spark, tmp_path, crash_
     assert_matches_sql(feed, whole, records_sql.UNSEEN_REVIEWS)
 
 
+def deliver(landing: Path, table: str, deliveries: list[list[dict]], job) -> None:
+    """Land each delivery as a file, and run the job after each."""
+    for number, delivery in enumerate(deliveries):
+        write_table(landing / f"{number}.parquet", table, delivery)
+        job(str(landing))
+
+
+def test_fetch_health_by_hand(spark, tmp_path):
+    def fetch(page_id, minute, status):
+        fetched_at = june(1) + timedelta(minutes=minute)
+        return {"page_id": page_id, "url": "/", "status_code": status, "fetched_at": fetched_at}
+
+    first = [fetch(1, 0, 200), fetch(2, 60, 399), fetch(3, 59.99, 400)]
+    late = [fetch(3, 59.99, 400), fetch(4, 30, None), fetch(5, 1, 503), fetch(6, -1440, None)]
+    job = partial(fetches.watch_fetch_health, spark, output_dir=str(tmp_path / "out"))
+    deliver(tmp_path / "in", "city_pages", [first, late], job)
+    assert_same_rows(
+        fetches.FetchHealth.open(spark, tmp_path / "out").read("hours"),
+        [
+            (june(0), 0, 0, 1, 1.0),
+            (june(1), 1, 2, 1, 0.75),
+            (june(1) + timedelta(hours=1), 1, 0, 0, 0.0),
+        ],
+    )
+
+
+def test_ranks_by_hand(spark, tmp_path):
+    newest = record(3, 20, "Évora", city_rank=7)
+    first = [newest, record(9, 5, "EVORA", city_rank=2), record(4, 6, "Alder", city_rank=1)]
+    tied, oldest = record(2, 20, "evora", city_rank=5), record(8, 1, "Evora", city_rank=30)
+    job = partial(records.track_ranks, spark, output_dir=str(tmp_path / "out"))
+    deliver(tmp_path / "in", "city_records", [first, [newest, tied, oldest, first[2]]], job)
+    assert_same_rows(
+        records.CityRanks.open(spark, tmp_path / "out").read("ranks"),
+        [("evora", 7, 5, 2, 30, june(20)), ("alder", 1, None, 1, 1, june(6))],
+    )
+
+
+def test_unseen_reviews_by_hand(spark, tmp_path):
+    def showing(record_id, city, *reviews):
+        shown = [{"description": text, "published": day} for text, day in reviews]
+        return record(record_id, 10, city, reviews=shown)
+
+    stored = {"id_city": 1, "description": "Calm", "published_date": date(2024, 6, 5)}
+    store_dir = write_tables(tmp_path / "store", cities=[{"name": "Évora"}], reviews=[stored])
+    first = [showing(1, "EVORA", ("Calm", "2024-6-5"), ("calm", "2024-6-5"), (None, "2024-6-5"))]
+    late = [
+        showing(2, "Evora", ("calm", "2024-06-05"), ("Old", "2019-1-1"), ("Never", "2023-2-29")),
+        showing(3, "Alder", ("Calm", "2024-06-05"), ("Calm", "2024-6-05")),
+    ]
+    folders = {"store_dir": store_dir, "output_dir": str(tmp_path / "out")}
+    job = partial(records.feed_unseen_reviews, spark, **folders)
+    deliver(tmp_path / "in", "city_records", [first, late], job)
+    assert_same_rows(
+        records.ReviewFeed.open(spark, tmp_path / "out").read("unseen_reviews"),
+        [
+            ("evora", date(2024, 6, 5), "calm"),
+            ("evora", date(2019, 1, 1), "Old"),
+            ("alder", date(2024, 6, 5), "Calm"),
+        ],
+    )
+
+
 def expected_matches(listings, fetched):
     for listing in listings:
         for url in {tile[-1] for tile in tiles_of(listing)} - {None}:
