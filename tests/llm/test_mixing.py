@@ -81,6 +81,18 @@ def test_quality_raises_the_chance_of_being_drawn(spark):
     assert 165 <= drawn[9] <= 192
 
 
+@pytest.mark.parametrize("budget", [0.3, 1.5])
+def test_rows_that_tie_are_split_at_the_target(spark, many_partitions, budget):
+    repeated = [(7, prose(7, 10), "repeated")] * 200
+    anonymous = [(None, prose(n, 10), None) for n in range(200)]
+    ordinary = [(n, prose(n, 10), "ordinary") for n in range(100, 300)]
+    docs = with_clashes(table(spark, repeated + anonymous + ordinary, **COLUMNS))
+    recipe = mixing.Recipe(mixing.cyclic_weights(docs, [1]), budget)
+    mixed = mixing.mix_documents(docs, recipe).collect()
+    assert list(Counter(row.source for row in mixed).values()) == [200 * budget] * 3
+    assert_same_rows(mixing.mix_documents(docs.repartition(7), recipe), map(tuple, mixed))
+
+
 def test_odd_rows_and_clashing_columns(spark):
     rows = [(*row, source) for row, source in zip(odd_rows(), cycle(["a", "a", None, "a"]))]
     docs = with_clashes(table(spark, [*rows, (1, "", "void"), (2, "w", "unlisted")], **COLUMNS))

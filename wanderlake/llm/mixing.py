@@ -5,7 +5,7 @@ without replacement: each document draws an exponential key divided by its quali
 keys are taken until their sizes add up to what is missing (Efraimidis and Spirakis, 2006).
 
 Only keys and sizes are sorted, in range slices that split a large source. That leaves one cut-off
-key per source, against which documents are decided where they lie.
+key per source, against which documents are decided where they lie. Only ties at that key move.
 """
 
 from collections.abc import Sequence
@@ -58,8 +58,9 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
     """Every row with its `size`, its `source_size`, its source's `target`, and its `n_copies`.
 
     What a source gives misses its target by at most half a document, however long that is. The
-    key depends on the seed, the quality and the id (without one, the size), so reruns agree, and
-    repeated rows tie and are taken together. An empty table gives no rows.
+    key depends on the seed, the quality and the id (without one, the size), so reruns agree. Of
+    rows that tie, as repeated ones do, only as many are drawn as fit. Null and empty texts have
+    size 0, and an empty table gives no rows.
     """
     added = ["size", "source_size", "target", "n_copies"]
     carried = [F.col("row")[name].alias(name) for name in docs.drop(*added).columns]
@@ -83,15 +84,37 @@ def _decide(docs: DataFrame, recipe: Recipe) -> DataFrame:
 
     draws = save(rows.drop("row"), "draws")
     weights = recipe.weights.groupBy(source).agg(F.sum("weight").alias("weight"))
-    targets = _targets(draws, weights, recipe)
-    running = with_preceding(draws, ["source"], ["key", "size"], {"before": (F.sum, "size")})
-    mostly_fits = F.zeroifnull("before") + F.col("size") / 2 < F.col("remainder")
-    sampled = _with_source(running, targets).where(mostly_fits)
-    cutoffs = sampled.groupBy("source").agg(F.max("key").alias("cutoff"))
-    plan = save(targets.join(cutoffs, "source", "left"), "mix")
-
-    drawn = F.when(F.col("key") <= F.col("cutoff"), 1).otherwise(0)
-    return _with_source(rows, plan).withColumn("n_copies", F.col("n_epochs") + drawn)
+    plan = save(_with_cutoffs(_targets(draws, weights, recipe), draws), "mix")
+
+    placed = _with_size_ahead(_with_source(rows, plan), plan)
+    mostly_fits = F.zeroifnull("ahead") + F.col("size") / 2 < F.col("room")
+    drawn = (F.col("key") < F.col("cutoff")) | ((F.col("key") == F.col("cutoff")) & mostly_fits)
+    return placed.withColumn("n_copies", F.col("n_epochs") + F.when(drawn, 1).otherwise(0))
+
+
+def _with_cutoffs(targets: DataFrame, draws: DataFrame) -> DataFrame:
+    """Add the `cutoff` key that fills the remainder, the `room` left for it, and its `n_tied`."""
+    keys = draws.groupBy("source", "key").agg(
+        F.sum("size").alias("size"), F.count("*").alias("n_tied")
+    )
+    running = with_preceding(keys, ["source"], ["key"], {"before": (F.sum, "size")})
+    room = F.col("remainder") - F.zeroifnull("before")
+    first = F.min(F.struct(F.col("key").alias("cutoff"), room.alias("room"), "n_tied"))
+    filling = _with_source(running, targets).where(F.col("size") >= room)
+    cutoffs = filling.groupBy("source").agg(first.alias("first")).select("source", "first.*")
+    return targets.join(cutoffs, "source", "left")
+
+
+def _with_size_ahead(rows: DataFrame, plan: DataFrame) -> DataFrame:
+    """Line up the rows that tie at a cut-off by their content, and add the size `ahead` of each."""
+    if plan.where("n_tied > 1").isEmpty():
+        return rows.withColumn("ahead", F.lit(0))
+    is_tied = F.expr("key <=> cutoff AND n_tied > 1")
+    # Wholly equal rows may line up in any order; numbering them lets slices split them.
+    order = {"content": F.xxhash64(F.to_json("row")), "copy": F.monotonically_increasing_id()}
+    tied = save(rows.where(is_tied).withColumns(order), "ties")
+    lined_up = with_preceding(tied, ["source"], list(order), {"ahead": (F.sum, "size")})
+    return rows.where(~is_tied).unionByName(lined_up, allowMissingColumns=True)
 
 
 def _targets(draws: DataFrame, weights: DataFrame, recipe: Recipe) -> DataFrame:
