@@ -12,6 +12,7 @@ from tests.llm.samples import odd_rows, prose, sample_rows, table, with_clashes
 from tests.support import assert_same_rows, final_plan, sample_folder, tuples
 from wanderlake.llm import queries
 from wanderlake.llm.simhash import close_pairs, drop_near_duplicates, near_duplicates
+from wanderlake.llm.steps import save
 
 
 def simhash(text: str | None) -> int:
@@ -69,5 +70,13 @@ def test_odd_rows_hot_copies_and_clashing_columns(spark, many_partitions):
     assert_same_rows(kept.select("doc_id"), zip(names))
 
 
+def test_a_row_repeated_very_often_is_reduced_before_the_shuffle(spark, many_partitions):
+    rows = [(None, prose(1))] * 3_000 + [(n, prose(n)) for n in range(2, 12)]
+    kept = drop_near_duplicates(save(table(spark, rows), "documents"))
+    assert_same_rows(kept, set(rows))
+    before_the_shuffle = final_plan(kept).split("Exchange hashpartitioning")[1]
+    assert "partial_first(row" in before_the_shuffle
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert tuples(near_duplicates(table(spark, []))) == []

@@ -70,10 +70,10 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int
     """One row, unchanged, of each component of `near_duplicates`: the one that names it."""
     _, components = _components(docs, shingle_words, max_bits)
     keepers = components.where("first = keeper").select(F.col("keeper").alias("doc"))
-    # With keys of the very same type, dropping repeats reuses the partitioning of the join.
+    # Repeated rows are reduced before the shuffle, which a join on the very same type reuses.
     key = document_key().cast(keepers.schema["doc"].dataType).alias("doc")
-    kept = docs.select(key, whole_row()).join(keepers, "doc")
-    return kept.dropDuplicates(["doc"]).select("row.*")
+    distinct = docs.select(key, whole_row()).dropDuplicates(["doc"])
+    return distinct.join(keepers, "doc", "left_semi").select("row.*")
 
 
 def _components(docs: DataFrame, shingle_words: int, max_bits: int) -> tuple[DataFrame, DataFrame]:
