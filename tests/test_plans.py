@@ -110,8 +110,16 @@ def test_enriching_a_hot_city_splits_its_partition(spark, sample):
 def test_a_salted_join_is_the_plain_join_with_a_hot_key_spread(spark, many_partitions):
     rows = spark.range(6_000).selectExpr("if(id % 2 = 0, 0, id % 400) AS key", "id")
     lookup = rows.groupBy("key").agg(F.count("*").alias("n_rows")).where("key < 300")
-    for how in ("inner", "left"):
+    for how in ("left_anti", "inner", "left"):
         joined = salted_join(rows, lookup, ["key"], ["id"], how)
         assert_same_rows(joined, tuples(rows.join(lookup, "key", how)))
     placed = joined.select("key", F.spark_partition_id().alias("task")).collect()
     assert len({row.task for row in placed if row.key == 0}) >= 3
+
+
+def test_a_salted_join_spreads_wholly_equal_rows(spark, many_partitions):
+    rows = spark.range(0, 6_000, 1, 8).selectExpr("if(id % 2 = 0, 0, id) AS key")
+    lookup = rows.groupBy("key").agg(F.count("*").alias("n_rows"))
+    placed = salted_join(rows, lookup, ["key"], ["key"]).select("*", F.spark_partition_id())
+    tasks = Counter(task for key, n_rows, task in placed.collect() if (key, n_rows) == (0, 3_000))
+    assert tasks.total() == 3_000 and max(tasks.values()) <= 1_500

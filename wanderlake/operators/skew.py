@@ -14,7 +14,10 @@ def salted_join(
     how: str = "inner",
     counts: DataFrame | None = None,
 ) -> DataFrame:
-    """An inner or left join that deals the `rows` of a hot key over several tasks by `spread_by`.
+    """An inner, left or anti join that deals the `rows` of a hot key over several tasks.
+
+    Rows are dealt by `spread_by` and by the partition that they come from, which a retried task
+    repeats. So even wholly equal rows are spread.
 
     `counts` has one row per key with its number of rows as `n_rows`; by default `lookup` does.
     With P shuffle partitions, only the P most frequent keys can hold more than a partition's
@@ -31,7 +34,7 @@ def salted_join(
     salts = F.broadcast(frequent.select(*keys, F.ceil(share * n_partitions).alias("n_salts")))
 
     n_salts = F.coalesce("n_salts", F.lit(1))
-    one_salt = F.pmod(F.xxhash64(*spread_by), n_salts)
+    one_salt = F.pmod(F.xxhash64(*spread_by) % n_salts + F.spark_partition_id(), n_salts)
     every_salt = F.explode(F.sequence(F.lit(0), n_salts - 1))
     left = rows.join(salts, list(keys), "left").withColumn("salt", one_salt).drop("n_salts")
     right = lookup.join(salts, list(keys), "left").withColumn("salt", every_salt).drop("n_salts")
