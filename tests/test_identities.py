@@ -76,3 +76,32 @@ def test_rare_spellings_yield_but_attested_neighbours_stay_apart(spark, tmp_path
     )
     renamed = resolve_city_identities(spark, folder).where("name <> city").select("name", "city")
     assert_same_rows(renamed, [("Port Aldr", "Port Alder"), ("Prto", "Porto"), ("Ulf", "Ulm")])
+
+
+def test_codes_and_positions_overrule_the_counts(spark, tmp_path):
+    counts = {"Linden": 40, "Minden": 1, "Marden": 40, "Warden": 1, "Halden": 40, "Haldan": 1}
+    counts |= {"Verden": 40, "Verdin": 1, "Ulm": 2, "Ulf": 1}
+    names = [name for name, count in counts.items() for _ in range(count)]
+    known = {
+        "Linden": {"iata_code": "LIN"},
+        "Minden": {"iata_code": "MIN"},
+        "Marden": {"latitude": "50.0", "longitude": "8.0"},
+        "Warden": {"latitude": "53.0", "longitude": "8.0"},
+        "Halden": {"latitude": "50.0", "longitude": "179.9"},
+        "Haldan": {"latitude": "50.0", "longitude": "-179.9"},
+        "Verden": {"latitude": "50.0", "longitude": "8.0", "iata_code": "VER"},
+        "Verdin": {"latitude": "999", "longitude": "8.0", "iata_code": ""},
+        "Ulm": {"iata_code": "ULM"},
+        "Ulf": {"iata_code": "ulm"},
+    }
+    data = [{"city_name": name, "country_iso2": "EX", **known[name]} for name in known]
+    response = {"response_id": 1, "pull_id": 1, "resource": "cities", "page_offset": 0}
+    folder = write_tables(
+        tmp_path,
+        countries=[{"name": "Examplia", "iso2": "EX"}],
+        city_records=[record(n, 1, name) for n, name in enumerate(names)],
+        lookup_responses=[{**response, "status_code": 200, "body": json.dumps({"data": data})}],
+    )
+    renamed = resolve_city_identities(spark, folder).where("name <> city AND source = 'record'")
+    wanted = [("Haldan", "Halden"), ("Verdin", "Verden"), ("Ulf", "Ulm")]
+    assert_same_rows(renamed.select("name", "city"), wanted)

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wanderlake.functions.geo import great_circle_km
 from wanderlake.functions.text import fold, trim
 from wanderlake.operators.spelling import within_one_edit
 from wanderlake.sources.scratch import materialize
@@ -17,18 +18,31 @@ _EVEN_ODDS_LENGTH = 5
 # A spelling with n profiles of its own yields only to one with this many times n squared.
 _OUTWEIGHS = 10
 
+# What another service may know of the place that a mention means, the most decisive first.
+PLACE = ["place_id", "place_code", "position"]
+
+# Two positions given for one city are no further apart than this.
+_CITY_WIDTH_KM = 100
+
 _NO_COUNTRY = ""
 _SPELLING = ["name_key", "country_key"]
 
 
+def _is_same_place() -> Column:
+    """Whether `city` and `meant` are one place; null if what both have of `PLACE` cannot tell."""
+    here, there = F.col("city.position"), F.col("meant.position")
+    apart = here.isNotNull() & there.isNotNull() & (great_circle_km(here, there) > _CITY_WIDTH_KM)
+    agree = (F.expr(f"city.{name} = meant.{name}") for name in ("place_id", "place_code"))
+    return F.coalesce(*agree, F.when(apart, False))
+
+
 def _is_typo() -> Column:
     """Whether the evidence says that `city` misspells `meant`, a name one edit away."""
     length = "greatest(length(city.name_key), length(meant.name_key))"
     odds = f"meant.n_mentions / city.n_mentions * pow(2, {length} - {_EVEN_ODDS_LENGTH})"
     outweighed = f"meant.n_profiles >= {_OUTWEIGHS} * pow(city.n_profiles, 2)"
-    same_place = "city.place_id = meant.place_id"
-    verdict = f"coalesce({same_place}, {odds} >= 1 AND {outweighed})"
-    return F.expr(f"(meant > city OR city.country_key = '{_NO_COUNTRY}') AND {verdict}")
+    verdict = F.coalesce(_is_same_place(), F.expr(f"{odds} >= 1 AND {outweighed}"))
+    return F.expr(f"meant > city OR city.country_key = '{_NO_COUNTRY}'") & verdict
 
 
 def _typos(spellings: DataFrame, cities: DataFrame, same: list[str]) -> DataFrame:
@@ -56,15 +70,16 @@ def _best_matches(spellings: DataFrame, cities: DataFrame, same: list[str]) -> D
 def resolve_mentions(mentions: DataFrame) -> DataFrame:
     """Add to each mention the city it means: `identity`, `city`, `city_country` and the evidence.
 
-    A mention has a `name`, a `country` and a `place_id` or nulls, `n_mentions` and an `authority`.
+    A mention has a `name`, a `country` and a `PLACE` or nulls, `n_mentions` and an `authority`.
     Case, accents and spacing never matter. A city is a name in a country, which keeps namesakes
     apart, and is shown in its most trusted spelling. `matched_by` tells which rule applied:
 
     - 'name_and_country': a profile has the same name and country;
     - 'name': the country is unknown, so the best-attested city of that name is meant;
     - 'typo': the name is one edit from that of a profile in the same country or, if the country
-      is unknown, of any city. Place ids decide where both have one. Otherwise a short name needs
-      a much more frequent partner, and so does a name that has profiles of its own;
+      is unknown, of any city. Place ids decide where both have one, or else codes, and positions
+      far apart rule a typo out. Otherwise a short name needs a much more frequent partner, and so
+      does a name that has profiles of its own;
     - 'itself': nothing matches, so the mention is a city of its own.
 
     `n_candidates` above 1 marks a guess. A match is never matched further, so typos cannot chain.
@@ -77,11 +92,11 @@ def resolve_mentions(mentions: DataFrame) -> DataFrame:
     )
     keyed = materialize(keyed, "city-mentions")
     # The struct `city` sorts by how well a spelling is attested.
-    city = F.struct("n_profiles", "n_mentions", *_SPELLING, "place_id")
+    city = F.struct("n_profiles", "n_mentions", *_SPELLING, *PLACE)
     spellings = keyed.groupBy(_SPELLING).agg(
         F.expr(f"sum(if(authority = {PROFILE}, n_mentions, 0)) AS n_profiles"),
         F.sum("n_mentions").alias("n_mentions"),
-        F.min(F.when(F.col("authority") == EXTERNAL, F.col("place_id"))).alias("place_id"),
+        *(F.min(F.when(F.col("authority") == EXTERNAL, F.col(name))).alias(name) for name in PLACE),
     )
     spellings = materialize(spellings.select(*_SPELLING, city.alias("city")), "city-spellings")
 

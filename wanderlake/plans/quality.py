@@ -1,15 +1,16 @@
 """Data quality: broken constraints, leftovers, namesakes, and which names mean the same city."""
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wanderlake.functions.geo import is_located
 from wanderlake.functions.text import fold
 from wanderlake.functions.values import as_number
 from wanderlake.operators import reshape
 from wanderlake.operators.facts import attribute_ids, city_ids
-from wanderlake.operators.identities import EXTERNAL, LINK, PROFILE, resolve_mentions
+from wanderlake.operators.identities import EXTERNAL, LINK, PLACE, PROFILE, resolve_mentions
 from wanderlake.operators.lookups import COUNTRIES, PLACED_CITIES, build_lookup, items
 from wanderlake.operators.pages import UNNAMED
 from wanderlake.operators.ranking import last_per_group
@@ -146,11 +147,14 @@ def namesake_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _lookup_mentions(responses: DataFrame, countries: DataFrame) -> DataFrame:
     """Every item of the city resource, namesakes included, with the country behind its code."""
+    degrees = [as_number(f"item.{n}", "double").alias(n) for n in ("latitude", "longitude")]
     cities = items(responses, PLACED_CITIES).select(
         F.col("response_id").alias("origin"),
         F.col("item.city_name").alias("name"),
         F.col("item.country_iso2").alias("iso2"),
-        as_number("item.geoname_id", "bigint").alias("geoname_id"),
+        F.nullif(as_number("item.geoname_id", "bigint"), F.lit(0)).alias("place_id"),
+        F.nullif(F.upper("item.iata_code"), F.lit("")).alias("place_code"),
+        F.when(is_located(*degrees), F.struct(*degrees)).alias("position"),
     )
     stored = countries.selectExpr("iso2", "name", "1 AS preference")
     looked_up = build_lookup(responses, COUNTRIES).selectExpr("country_iso2", "country_name", "2")
@@ -185,21 +189,20 @@ def resolve_city_identities(spark: SparkSession, data_dir: str) -> DataFrame:
         ),
         "lookup": _lookup_mentions(read_landed(spark, data_dir, "lookup_responses"), countries),
     }
-    # Stored geoname ids were looked up by name alone, so only the service's own are evidence.
-    place_ids = {"lookup": F.nullif("geoname_id", F.lit(0))}
+    # Stored places were looked up by name alone, so only the service's own are evidence.
+    places = {"lookup": PLACE}
     country = F.nullif("country", F.lit(UNNAMED)).alias("country")
     tagged = (
-        rows.select(F.lit(source), "name", country, "origin", place_ids.get(source, F.lit(None)))
-        for source, rows in sources.items()
+        rows.select(F.lit(kind).alias("source"), "name", country, "origin", *places.get(kind, []))
+        for kind, rows in sources.items()
     )
     source = F.col("source")
     authority = F.when(source == "lookup", EXTERNAL).when(source == "related", LINK)
     mentions = (
-        reduce(DataFrame.union, tagged)
-        .toDF("source", "name", "country", "origin", "place_id")
+        reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tagged)
         .where(F.col("name") != UNNAMED)
         .groupBy("source", "name", "country")
-        .agg(F.count_distinct("origin").alias("n_mentions"), F.min("place_id").alias("place_id"))
+        .agg(F.count_distinct("origin").alias("n_mentions"), *(F.min(n).alias(n) for n in PLACE))
         .withColumn("authority", authority.otherwise(PROFILE))
     )
-    return resolve_mentions(mentions).drop("authority", "place_id")
+    return resolve_mentions(mentions).drop("authority", *PLACE)
