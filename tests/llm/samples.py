@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 _SYLLABLES = "ba ke li mo nu pa re si to vu wé zo".split()
 WORDS = ["".join(parts) for n in (1, 2, 3) for parts in product(_SYLLABLES, repeat=n)]
 
-# Names that the operators use for their own columns, and one that needs quoting.
+# Names that the operators or Spark use for their own columns, and one that needs quoting.
 CLASHING = (
     *"row doc key size slot shard score count n_rows n_copies salt slice position digest".split(),
     *"words lines line number fingerprint statistics data start locator toxic_score".split(),
+    "_metadata",
     "a.b",
 )
 

@@ -74,7 +74,7 @@ class DuplicateIndex:
             "doc_id",
             F.length(text_or_empty()).alias("n_chars"),
             self.digest(self.normalise(text_or_empty())).alias("digest"),
-            _locator(),
+            _locator(landed),
         )
         log = arrivals.writeStream.format("parquet").option("path", f"{self.folder}/arrivals")
         self._run(log, "progress")
@@ -152,8 +152,8 @@ class DuplicateIndex:
         return re.sub(r"[^/]+$", r"{\g<0>}", self.source)
 
 
-def _locator() -> Column:
-    file, row = F.col("_metadata.file_path"), F.col("_metadata.row_index")
+def _locator(scan: DataFrame) -> Column:
+    file, row = (scan.metadataColumn("_metadata")[name] for name in ("file_path", "row_index"))
     return F.struct(file.alias("file"), row.alias("row")).alias("locator")
 
 
@@ -177,5 +177,5 @@ def _fetch(scan: DataFrame, wanted: DataFrame) -> DataFrame:
     block = F.struct("locator.file", F.shiftright(row, 6).alias("number")).alias("block")
     bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), (row % 64).cast("int"))
     masks = save(wanted.groupBy(block).agg(F.bit_or(bit).alias("mask")), "locators")
-    located = scan.select(whole_row(), _locator()).select("*", block).join(masks, "block")
+    located = scan.select(whole_row(), _locator(scan)).select("*", block).join(masks, "block")
     return located.where(F.col("mask").bitwiseAND(bit) != 0).select("row", "locator")
