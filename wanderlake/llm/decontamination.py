@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from wanderlake.llm import templates
 from wanderlake.llm.corpus import document_key, valid_text, whole_row
+from wanderlake.llm.rejoining import document_join
 from wanderlake.llm.steps import save
 from wanderlake.operators.skew import salted_join
 
@@ -52,8 +53,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(
     and empty texts match nothing, ids may be null, and repeated rows get the same result. An empty
     benchmark leaves all rows clean, and an empty table gives no rows.
     """
-    leaks = _leaks(docs, benchmark, rule)
-    return docs.select(document_key()).join(leaks, "doc", "left").selectExpr(
+    leaks, join = _leaks(docs, benchmark, rule), document_join(docs)
+    return join(docs.select(document_key()), leaks, how="left").selectExpr(
         "doc.doc_id",
         "item_ids IS NOT NULL AS contaminated",
         "coalesce(item_ids, array()) AS item_ids",
@@ -64,8 +65,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
     """The rows, unchanged, that `find_leaks` finds clean."""
-    leaks = _leaks(docs, benchmark, rule).select("doc")
-    return docs.select(document_key(), whole_row()).join(leaks, "doc", "left_anti").select("row.*")
+    leaks, join = _leaks(docs, benchmark, rule).select("doc"), document_join(docs)
+    return join(docs.select(document_key(), whole_row()), leaks, how="left_anti").select("row.*")
 
 
 def _leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule) -> DataFrame:

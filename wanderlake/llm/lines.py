@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wanderlake.llm.corpus import ASCII_SPACES, document_key
+from wanderlake.llm.rejoining import Join, document_join
 from wanderlake.llm.steps import save
 from wanderlake.operators.skew import salted_join
 
@@ -30,7 +31,7 @@ def deduplicate_lines(docs: DataFrame, max_edits: int = 1) -> DataFrame:
     """
     if max_edits < 0:
         raise ValueError("max_edits must not be negative")
-    texts = docs.select(document_key(), "text")
+    texts, join = docs.select(document_key(), "text"), document_join(docs)
     lines = save(_describe_lines(texts, max_edits), "lines")
     earliest = F.min(F.struct("place", "segments")).alias("earliest")
     distinct = lines.groupBy(*_DIGEST).agg(F.count("*").alias("n_rows"), earliest)
@@ -40,8 +41,9 @@ def deduplicate_lines(docs: DataFrame, max_edits: int = 1) -> DataFrame:
     copies = salted_join(lines.drop("segments"), repeated, _DIGEST, ["place"])
     removed = copies.where("place > earliest").select("place")
     if max_edits:
-        removed = removed.union(_near_copies(_suspects(distinct, texts), max_edits))
-    return _without_lines(texts, save(_numbers_by_document(removed), "removed-lines"))
+        removed = removed.union(_near_copies(_suspects(distinct, texts, join), max_edits))
+    numbers = save(_numbers_by_document(removed), "removed-lines")
+    return _without_lines(join(texts, numbers, how="left"))
 
 
 def _describe_lines(texts: DataFrame, max_edits: int) -> DataFrame:
@@ -73,7 +75,7 @@ def _segments(max_edits: int) -> Column:
     return F.array(*hashes)
 
 
-def _suspects(distinct: DataFrame, texts: DataFrame) -> DataFrame:
+def _suspects(distinct: DataFrame, texts: DataFrame, join: Join) -> DataFrame:
     """The `line_id`, `place` and `line` of each distinct line that shares a segment."""
     segments = distinct.select("place", F.explode("segments").alias("segment"))
     counts = segments.groupBy("segment").agg(F.count("*").alias("n_rows"))
@@ -81,7 +83,7 @@ def _suspects(distinct: DataFrame, texts: DataFrame) -> DataFrame:
     places = salted_join(segments, shared.hint("shuffle_hash"), ["segment"], ["place"])
     wanted = save(_numbers_by_document(places), "suspect-places")
 
-    split = texts.join(wanted, "doc").withColumn("lines", F.split("text", "\n"))
+    split = join(texts, wanted).withColumn("lines", F.split("text", "\n"))
     numbered = split.select("doc", "lines", F.explode("numbers").alias("number"))
     line = F.col("lines")[F.col("number")]
     suspects = numbered.select(F.struct("doc", "number").alias("place"), line.alias("line"))
@@ -190,8 +192,8 @@ def _numbers_by_document(places: DataFrame) -> DataFrame:
     return places.groupBy(F.col("place.doc").alias("doc")).agg(numbers)
 
 
-def _without_lines(texts: DataFrame, removed: DataFrame) -> DataFrame:
-    split = texts.join(removed, "doc", "left").withColumn("lines", F.split("text", "\n"))
+def _without_lines(marked: DataFrame) -> DataFrame:
+    split = marked.withColumn("lines", F.split("text", "\n"))
     kept = "transform(array_except(sequence(0, size(lines) - 1), numbers), n -> lines[n])"
     return split.selectExpr(
         "doc.doc_id",

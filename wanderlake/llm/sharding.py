@@ -48,7 +48,9 @@ def shard_documents(
         "doc_id",
         (F.octet_length(text_or_empty()).cast("bigint") + row_overhead).alias("size"),
     )
-    ordered, _ = with_position(rows, ["digest", "doc_id"])
+    # Where a row was read breaks ties, so that slices can split a run of repeated rows.
+    rows = rows.withColumn("origin", F.spark_partition_id())
+    ordered, _ = with_position(rows, ["digest", "doc_id", "origin"])
     capacity, known = _search(_boundaries(ordered), n_shards, boundaries_per_step)
 
     first_rows = [start.n_rows + 1 for start in _even_starts(known, n_shards, capacity)]

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from wanderlake.llm import bwt
 from wanderlake.llm.anchors import PIECE_FIELDS, anchored_pieces
 from wanderlake.llm.corpus import document_key, text_or_empty
+from wanderlake.llm.rejoining import Join, document_join, plain_join
 from wanderlake.llm.steps import save
 from wanderlake.operators.skew import salted_join
 
@@ -48,16 +49,19 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 200, crowd: int = 2_000) ->
         raise ValueError("min_bytes must be from 1 to 10,000")
     texts = docs.select(document_key().alias("key"), text_or_empty().cast("binary").alias("data"))
     lengths = sorted({max(1, min_bytes // 4), min_bytes - min_bytes // 8, min_bytes})
-    spans = _spans(texts.withColumn("n_copies", F.lit(1).cast("bigint")), min_bytes, lengths, crowd)
+    counted, join = texts.withColumn("n_copies", F.expr("1L")), document_join(docs, "key")
+    spans = _spans(counted, join, min_bytes, lengths, crowd)
     listed = F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans")
-    marked = texts.join(save(spans.groupBy("key").agg(listed), "spans"), "key", "left")
+    marked = join(texts, save(spans.groupBy("key").agg(listed), "spans"), how="left")
 
     rows = marked.selectExpr("bigint(key.doc_id) AS doc_id", "data", "spans.start", "spans.end")
     schema = f"doc_id bigint, n_bytes bigint, spans array<struct<{_SPAN}>>, kept binary"
     return rows.mapInArrow(_cut_out_spans, schema)
 
 
-def _spans(texts: DataFrame, window: int, anchor_lengths: Sequence[int], crowd: int) -> DataFrame:
+def _spans(
+    texts: DataFrame, join: Join, window: int, anchor_lengths: Sequence[int], crowd: int
+) -> DataFrame:
     """The `key`, `start` and `end` of spans, which may overlap, that cover the repeated windows."""
     anchor_length, *longer = anchor_lengths
     cuts = save(_cut_at_anchors(texts, window, anchor_length), "cuts")
@@ -65,7 +69,7 @@ def _spans(texts: DataFrame, window: int, anchor_lengths: Sequence[int], crowd:
     shared = save(uses.where("n_rows > 1"), "shared-anchors")
     occurrences = salted_join(cuts.drop("n_anchors"), shared, ["anchor"], ["key", "start"])
     occurrences = save(occurrences.drop("n_rows"), "occurrences")
-    pieces = save(_distinct_pieces(texts, occurrences), "pieces")
+    pieces = save(_distinct_pieces(texts, join, occurrences), "pieces")
 
     variety = pieces.groupBy("anchor").agg(F.count("*").alias("n_rows"))
     crowded = save(variety.where(F.col("n_rows") > crowd), "crowded") if longer else None
@@ -75,7 +79,8 @@ def _spans(texts: DataFrame, window: int, anchor_lengths: Sequence[int], crowd:
         sized = salted_join(pieces, crowded, ["anchor"], ["digest"], "left")
         again = sized.where(F.isnotnull("n_rows")).withColumn("key", F.struct(*_PIECE))
         again = save(again.select("key", "data", "n_copies"), "crowded-pieces")
-        deeper = _spans(again, window, longer, crowd).select("key.*", "start", "end")
+        deeper = _spans(again, plain_join("key"), window, longer, crowd)
+        deeper = deeper.select("key.*", "start", "end")
         found = _merge_by_anchor(sized.where(F.isnull("n_rows")), window).union(deeper)
 
     inner = save(found.toDF(*_PIECE, "inner_start", "inner_end"), "piece-spans")
@@ -99,7 +104,7 @@ def _cut_at_anchors(texts: DataFrame, window: int, anchor_length: int) -> DataFr
     return texts.mapInArrow(cut, f"key {key_type}, n_copies bigint, {PIECE_FIELDS}")
 
 
-def _distinct_pieces(texts: DataFrame, occurrences: DataFrame) -> DataFrame:
+def _distinct_pieces(texts: DataFrame, join: Join, occurrences: DataFrame) -> DataFrame:
     """Each piece once, with its `n_copies` and its `data`, cut from its first occurrence."""
 
     def slice_out(batches: Batches) -> Batches:
@@ -115,7 +120,7 @@ def _distinct_pieces(texts: DataFrame, occurrences: DataFrame) -> DataFrame:
     pieces = occurrences.groupBy(*_PIECE).agg(F.sum("n_copies").alias("n_copies"), first)
     cuts = F.collect_list(F.struct(*_PIECE, "n_copies", "first.start", "first.size"))
     wanted = pieces.groupBy(F.col("first.key").alias("key")).agg(cuts.alias("cuts"))
-    sources = texts.select("key", "data").join(wanted, "key").dropDuplicates(["key"])
+    sources = join(texts.select("key", "data"), wanted).dropDuplicates(["key"])
     schema = "anchor bigint, digest bigint, n_copies bigint, data binary"
     return sources.select("data", "cuts").mapInArrow(slice_out, schema)
 
