@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from tests.llm.samples import odd_rows, prose, sample_rows, table, with_clashes
-from tests.support import assert_same_rows, sample_folder
+from tests.support import assert_same_rows, sample_folder, tuples
 from wanderlake.llm import queries
 from wanderlake.llm.sharding import shard_documents, write_shards
 
@@ -65,6 +65,14 @@ def test_odd_rows_fewer_groups_than_shards_and_clashing_columns(spark, tmp_path)
     assert_same_rows(written, [(*row, "extra") for row in odd_rows()])
 
 
+def test_a_manifest_has_the_same_places_and_moves_no_text(spark):
+    docs = with_clashes(table(spark, odd_rows()))
+    manifest = shard_documents(docs, 4, 16, columns=["doc_id"])
+    assert manifest.columns == ["doc_id", "size", "shard", "slot"]
+    assert_same_rows(manifest, tuples(shard_documents(docs, 4, 16).select(manifest.columns)))
+    assert "text" not in spark.read.parquet(*manifest.inputFiles()).schema.simpleString()
+
+
 def test_an_empty_table_has_no_shards(spark):
     assert place(table(spark, []), 4) == []
 

@@ -42,10 +42,11 @@ def quality_model(spark: SparkSession, data_dir: str) -> RuleEnsemble:
 def shard_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place in 40 shards of nearly equal bytes, with a checksum of its text."""
     docs = read_table(spark, data_dir, "documents")
-    return shard_documents(docs, N_SHARDS, ROW_OVERHEAD_BYTES).select(
+    listed = ["doc_id", F.crc32(text_or_empty()).alias("text_crc32")]
+    return shard_documents(docs, N_SHARDS, ROW_OVERHEAD_BYTES, columns=listed).select(
         "doc_id",
         "size",
-        F.crc32(text_or_empty()).alias("text_crc32"),
+        "text_crc32",
         F.lit("bytes").alias("law"),
         "shard",
         "slot",

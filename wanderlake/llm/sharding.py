@@ -11,6 +11,7 @@ Once all cuts lie on real boundaries, the lower bound is feasible and therefore
 
 import json
 from bisect import bisect_left, bisect_right
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -30,7 +31,11 @@ class Boundary(NamedTuple):
 
 
 def shard_documents(
-    docs: DataFrame, n_shards: int, row_overhead: int = 0, boundaries_per_step: int = 50_000
+    docs: DataFrame,
+    n_shards: int,
+    row_overhead: int = 0,
+    boundaries_per_step: int = 50_000,
+    columns: Sequence[Column | str] = (),
 ) -> DataFrame:
     """Every row with its `size`, its `shard` from 0, and its `slot` from 0 in that shard.
 
@@ -38,18 +43,24 @@ def shard_documents(
     and so do null and empty ones; a text or group above the even share sets the capacity. Within
     a group, slots follow `doc_id`, nulls first, and repeated rows get a slot each. Only a table
     with fewer groups than shards leaves shards empty, the last ones. `boundaries_per_step` bounds
-    what the search fetches at a time, and has no effect on the capacity.
+    what the search fetches at a time, and has no effect on the capacity. An empty table gives no
+    rows.
+
+    For a manifest, name the `columns` to return in place of the whole row: texts are then read
+    once and never shuffled.
     """
     if n_shards < 1:
         raise ValueError("n_shards must be at least 1")
     rows = docs.drop("size", "shard", "slot").select(
-        whole_row(),
+        F.struct(*columns).alias("row") if columns else whole_row(),
         F.unhex(F.sha2(text_or_empty(), 256)).alias("digest"),
         "doc_id",
         (F.octet_length(text_or_empty()).cast("bigint") + row_overhead).alias("size"),
     )
     # Where a row was read breaks ties, so that slices can split a run of repeated rows.
     rows = rows.withColumn("origin", F.spark_partition_id())
+    if columns:
+        rows = save(rows, "sizes")
     ordered, _ = with_position(rows, ["digest", "doc_id", "origin"])
     capacity, known = _search(_boundaries(ordered), n_shards, boundaries_per_step)
 
