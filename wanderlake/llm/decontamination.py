@@ -8,7 +8,7 @@ different names stay different. So a question is caught with other people, numbe
 A Bloom filter of bounded size drops, in the scan, nearly all windows that cannot join.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -35,8 +35,9 @@ Choice = Callable[[templates.Reading, int, np.ndarray], np.ndarray]
 class LeakRule:
     """An item has leaked if consistent windows cover `min_tokens` of its tokens, or all of them.
 
-    An item shorter than `window` is one window. A window with fewer than `min_fixed` tokens that
-    are no placeholders is too common to prove anything, and so is an item that short.
+    An item shorter than `window` is one window. A passage with fewer than `min_fixed` tokens that
+    are no placeholders is too common to prove anything, unless it is the whole item. Even then the
+    item's template needs a fixed token, and `min_fixed` tokens that are no placeholders for names.
     """
 
     window: int = 8
@@ -73,7 +74,8 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule) -> DataFrame:
     """One row per contaminated `doc`."""
     items = save(_item_windows(benchmark, rule), "item-windows")
     texts = docs.select(document_key().alias("key"), "text")
-    found = _windows(texts, rule.window, _may_join(items))
+    used_readings = items.agg(F.collect_set("reading")).first()[0]
+    found = _windows(texts, used_readings, rule.window, _may_join(items))
     found = found.selectExpr("key AS doc", "window", "position AS at", "slots AS values")
     found = save(found, "document-windows")
     counts = found.groupBy("window").agg(F.count("*").alias("n_rows"))
@@ -83,10 +85,13 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule) -> DataFrame:
         return f"array_distinct(flatten(collect_set({arrays})))"
 
     pair = ["doc", "key", "reading", "n_tokens"]
-    passages = matches.groupBy(*pair, F.col("at") - F.col("position")).agg(
-        F.expr(union("sequence(position, position + size(slots) - 1)")).alias("covered"),
+    places = "sequence(position, position + size(slots) - 1)"
+    passages = matches.groupBy(*pair, "seeds_only", F.col("at") - F.col("position")).agg(
+        F.expr(union(places)).alias("covered"),
+        F.expr(union(f"filter({places}, (place, i) -> slots[i] = 0)")).alias("fixed"),
         F.expr(union("filter(arrays_zip(slots, values), s -> s.slots != 0)")).alias("filled"),
     )
+    passages = passages.where(f"size(fixed) >= {rule.min_fixed} OR size(covered) = n_tokens")
     names = f"filter(filled, s -> s.slots & {templates.KIND_BITS} = {templates.NAME})"
     consistent = passages.withColumn("names", F.expr(names)).where(
         "size(filled) = size(array_distinct(filled.slots))"
@@ -107,13 +112,32 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule) -> DataFrame:
 
 
 def _item_windows(benchmark: DataFrame, rule: LeakRule) -> DataFrame:
+    """All windows of the items' templates that can prove a leak.
+
+    A seed is a window with `min_fixed` fixed tokens. Where a template has other windows too, its
+    seeds come once more, as `seeds_only`, so that a clash in the slots around them hides no leak.
+    """
+
     def longest(reading: templates.Reading, size: int, hashes: np.ndarray) -> np.ndarray:
         n_tokens = np.bincount(reading.owners)[reading.owners[: len(hashes)]]
         return np.flatnonzero(np.minimum(n_tokens, rule.window) == size)
 
     key = F.struct("item_id", F.xxhash64("text").alias("text_hash")).alias("key")
-    windows = _windows(benchmark.select(key, "text").distinct(), rule.window, longest)
-    return windows.where(f"size(filter(slots, slot -> slot = 0)) >= {rule.min_fixed}")
+    texts = benchmark.select(key, "text").distinct()
+    n_fixed, template = "size(filter(slots, slot -> slot = 0))", "(PARTITION BY key, reading)"
+    windows = _windows(texts, range(len(templates.READINGS)), rule.window, longest).selectExpr(
+        "*",
+        f"{n_fixed} >= {rule.min_fixed} AS is_seed",
+        f"size(filter(slots, slot -> slot & {templates.KIND_BITS} = {templates.NAME})) AS n_names",
+        f"min(n_tokens) OVER (PARTITION BY key) < {rule.min_fixed} AS is_short",
+        f"min({n_fixed}) OVER {template} < {rule.min_fixed} AS is_dense",
+        f"max({n_fixed}) OVER {template} > 0 AS has_words",
+    )
+    telling = windows.where(f"is_seed OR (has_words AND n_tokens - n_names >= {rule.min_fixed})")
+    # Only an item that merged runs leave too short needs to be read term by term.
+    needed = telling.where(f"reading != {templates.TERMWISE} OR is_short")
+    copies = "explode(if(is_seed AND is_dense, array(false, true), array(false))) AS seeds_only"
+    return needed.selectExpr("key", *_FIELDS, "slots", copies)
 
 
 def _may_join(items: DataFrame) -> Choice:
@@ -141,8 +165,8 @@ def _may_join(items: DataFrame) -> Choice:
     return passing
 
 
-def _windows(texts: DataFrame, max_size: int, choose: Choice) -> DataFrame:
-    """The chosen windows of each text's readings: its `key`, the `_FIELDS`, and the `slots`.
+def _windows(texts: DataFrame, readings: Sequence[int], max_size: int, choose: Choice) -> DataFrame:
+    """The chosen windows of each text's `readings`: its `key`, the `_FIELDS`, and the `slots`.
 
     `slots` has the value of each placeholder in the window, and 0 for every other token.
     """
@@ -165,8 +189,8 @@ def _windows(texts: DataFrame, max_size: int, choose: Choice) -> DataFrame:
         tokeniser = templates.Tokeniser()
         for batch in batches:
             for owners, codes in tokeniser.steps(text.as_py() for text in batch["text"]):
-                for number, replaced in enumerate(templates.READINGS):
-                    yield from chosen(batch["key"], templates.read(owners, codes, replaced), number)
+                for number in readings:
+                    yield from chosen(batch["key"], templates.read(owners, codes, number), number)
 
     fields = ", ".join(f"{name} bigint" for name in _FIELDS)
     schema = f"key {texts.schema['key'].dataType.simpleString()}, {fields}, slots array<bigint>"

@@ -15,7 +15,9 @@ KIND_BITS = 3
 
 # The kinds that each reading replaces. Only capitals mark a name, so the readings that leave names
 # alone catch the copies whose case was changed.
-READINGS = ((), (NUMBER, UNIT), (NUMBER, UNIT, NAME))
+READINGS = ((), (NUMBER, UNIT), (NUMBER, UNIT, NAME), (NUMBER, UNIT))
+# The reading in which each number of a run is a slot of its own, as the terms of a sum are.
+TERMWISE = 3
 
 # English number words.
 _NUMBERS = frozenset(
@@ -93,13 +95,13 @@ class Tokeniser(dict):
             yield np.concatenate(owners), np.concatenate(codes)
 
 
-def read(owners: np.ndarray, codes: np.ndarray, replaced: tuple[int, ...]) -> Reading:
-    """Put placeholders for the `replaced` kinds. A run of one, like a full name, is one slot."""
+def read(owners: np.ndarray, codes: np.ndarray, number: int) -> Reading:
+    """One of the `READINGS`. Unless `TERMWISE`, a run of a kind, like a full name, is one slot."""
     kinds = codes & np.uint64(KIND_BITS)
-    is_slot = np.isin(np.arange(KIND_BITS + 1), replaced)[kinds.view(np.int64)]
+    is_slot = np.isin(np.arange(KIND_BITS + 1), READINGS[number])[kinds.view(np.int64)]
     symbols = np.where(is_slot, kinds * _MULTIPLIER, codes - kinds)
     continues = is_slot[1:] & (symbols[1:] == symbols[:-1]) & (owners[1:] == owners[:-1])
-    if not continues.any():
+    if number == TERMWISE or not continues.any():
         return Reading(owners, symbols, codes * is_slot)
     firsts = np.flatnonzero(np.append(True, ~continues))
     totals = np.append(np.uint64(0), np.cumsum(codes - kinds))
