@@ -9,8 +9,7 @@ from wanderlake.learning.neighbours import approximate_neighbours
 from wanderlake.operators.graph import both_ways
 from wanderlake.operators.ranking import top_per_group, with_position
 from wanderlake.operators.skew import salted_join
-from wanderlake.operators.two_hops import leading_two_hops
-from wanderlake.session import run_together
+from wanderlake.session import run_together, spread
 from wanderlake.sources.scratch import materialize
 
 _PAIR = ["source", "target"]
@@ -26,6 +25,20 @@ def _favourites(cities: DataFrame, links: DataFrame, k: int) -> DataFrame:
     return salted_join(wanted, ranked, ["position"], ["source"], counts=demand).select(_PAIR)
 
 
+def _shared_neighbours(links: DataFrame) -> DataFrame:
+    """Every pair of cities with neighbours in common, and how many, as `n_routes`.
+
+    The score also depends on profiles and links back, so any city behind a hub may be the best.
+    """
+    neighbours = materialize(both_ways(links).distinct(), "neighbours")
+    first = spread(neighbours).selectExpr("source", "target AS via")
+    first = first.join(links.select("source").distinct(), "source", "left_semi")
+    second = spread(neighbours).selectExpr("source AS via", "target")
+    traffic = neighbours.groupBy(F.col("target").alias("via")).agg(F.count("*").alias("n_rows"))
+    routes = salted_join(first, second, ["via"], ["source"], counts=traffic)
+    return routes.groupBy(_PAIR).agg(F.count("*").alias("n_routes"))
+
+
 def _candidates(cities: DataFrame, links: DataFrame, profiles: DataFrame, k: int) -> DataFrame:
     """Pairs worth scoring, with `n_routes`, `is_returned`, and a `label` of 1 if linked."""
 
@@ -33,11 +46,11 @@ def _candidates(cities: DataFrame, links: DataFrame, profiles: DataFrame, k: int
         found = approximate_neighbours(profiles, k)
         return found.select("id", "neighbour").toDF(*_PAIR)
 
-    def shared_neighbours() -> DataFrame:
-        neighbours = materialize(both_ways(links).distinct(), "neighbours")
-        return leading_two_hops(neighbours, k)
-
-    finders = [look_alikes, shared_neighbours, lambda: _favourites(cities, links, k)]
+    finders = [
+        look_alikes,
+        lambda: _shared_neighbours(links),
+        lambda: _favourites(cities, links, k),
+    ]
     evidence = links.selectExpr("target AS source", "source AS target", "1 AS is_returned")
     for found in run_together(links.sparkSession, lambda find: find(), finders):
         evidence = evidence.unionByName(found, allowMissingColumns=True)
@@ -57,6 +70,9 @@ def suggest_links(cities: DataFrame, links: DataFrame, profiles: DataFrame, k: i
     `cities` have an `id`, and `profiles` an `id` and a `vector`. A logistic regression learns
     which candidates are linked from shared neighbours, a link back and the distance between the
     profiles. None of these depends on the pair's own link, so known links are fair examples.
+
+    The candidates are all cities that share a neighbour with the source or link to it, its `k`
+    look-alikes and the most linked cities. A hub with n neighbours makes about n * n candidates.
     """
     links = materialize(links.select(_PAIR).distinct(), "links")
     pairs = _candidates(cities, links, profiles, k)
