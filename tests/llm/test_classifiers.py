@@ -109,6 +109,19 @@ def test_toxicity_is_predicted_for_held_out_documents(spark):
         assert verdicts.count(label) / len(verdicts) > least
 
 
+def test_every_word_of_a_large_abusive_vocabulary_is_learnt(spark):
+    # The abusive words are made up for the test. Each is in three examples.
+    examples = spark.range(30_000).selectExpr(
+        "id AS doc_id",
+        "int(id < 6300) AS toxic",
+        "array(if(id < 6300, concat('blorg', id % 2100), 'hello')) AS words",
+    )
+    docs = table(spark, [(-1, "hello"), *((n, f"blorg{n}") for n in range(2_100))])
+    scored = toxicity.score_toxicity(docs, toxicity.fit_chain(examples, ["toxic"]))
+    flagged = {row.doc_id for row in scored.collect() if row.toxic_score > 0.5}
+    assert len(flagged) == 2_100 and -1 not in flagged
+
+
 def test_out_of_fold_probabilities_cannot_memorise_labels():
     labels = np.arange(200) % 2 * 1.0
     own_features = [Feature(np.array([row])) for row in range(200)]

@@ -54,18 +54,17 @@ def with_cued_categories(
 def fit_chain(
     examples: DataFrame,
     categories: Sequence[str],
-    n_words: int = 2_000,
     n_folds: int = 4,
     penalty: float = 0.012,
 ) -> list[Link]:
     """Fit one link per 0/1 column of `toxicity_examples` in `categories`, in that order.
 
-    The lasso chooses among the `n_words` that best mark a category; `penalty` is scaled by the
+    The lasso chooses among all words that mark a category, however many; `penalty` is scaled by the
     root of the sample's size. Each example is learnt three times, whole and as two random halves
     of its words, so that a word which always came in company also convicts on its own. A category
     without positive examples scores near 0, and without any examples all score 0.5.
     """
-    vocabulary = _telling_words(examples, categories, n_words)
+    vocabulary = _telling_words(examples, categories)
     present = F.array_intersect(_strings(vocabulary), "words").alias("words")
     table = examples.select("doc_id", present, *categories).toArrow().sort_by("doc_id")
     lists = table["words"].combine_chunks()
@@ -117,8 +116,8 @@ def score_toxicity(docs: DataFrame, chain: Sequence[Link]) -> DataFrame:
     return rows.select("row.*", *names.values())
 
 
-def _telling_words(examples: DataFrame, categories: Sequence[str], n_words: int) -> list[str]:
-    """The words whose examples exceed the root of a category's base rate by most standard errors.
+def _telling_words(examples: DataFrame, categories: Sequence[str]) -> list[str]:
+    """The words whose examples exceed the root of a category's base rate by a standard error.
 
     The base rate itself is too low a bar: the everyday words of a language in which a category is
     a little more common would clear it, crowd out the abuse and make the features dense.
@@ -132,7 +131,7 @@ def _telling_words(examples: DataFrame, categories: Sequence[str], n_words: int)
     ]
     words = examples.select(F.explode("words").alias("word"), *categories).groupBy("word")
     scored = words.agg(F.array_max(F.array(F.lit(0.0), *excesses)).alias("excess"))
-    best = scored.where("excess > 1").orderBy(F.desc("excess"), "word").limit(n_words)
+    best = scored.where("excess > 1").orderBy(F.desc("excess"), "word")
     return [row.word for row in best.collect()]
 
 
