@@ -18,8 +18,7 @@ from tests.support import (
     tuples,
     write_tables,
 )
-from wanderlake.functions.markup import attribute, text
-from wanderlake.operators.html import extract_section
+from wanderlake.operators.html import attribute, extract_section, text
 from wanderlake.operators.listings import addresses
 from wanderlake.operators.pages import parse_pages, to_records
 from wanderlake.plans import crawl, extraction, lookups_sql

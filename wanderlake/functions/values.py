@@ -23,7 +23,8 @@ def as_number(text: Column | str, data_type: str) -> Column:
 
 def as_date(text: Column | str) -> Column:
     """A real day written as year-month-day and nothing else. Month and day may be unpadded."""
-    return _captured(text, r"^(?!0000)(\d{4}-\d{1,2}-\d{1,2})\z", "date")
+    # One character more than a date has is enough to refuse a longer text.
+    return _captured(F.substring(text, 1, 11), r"^(?!0000)(\d{4}-\d{1,2}-\d{1,2})\z", "date")
 
 
 def rank_number(text: Column | str) -> Column:

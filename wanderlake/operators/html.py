@@ -1,56 +1,329 @@
-"""Reading values from a column of HTML."""
+"""Selecting and reading the elements of HTML pages with column expressions.
 
-from collections.abc import Iterator, Mapping, Sequence
+An element is an interval of node numbers (see `functions.outline`), and a selector is a chain of
+containment lookups. These stay within the page's row, so no page is shuffled to be read.
+
+A selector is a list of steps separated by spaces, such as 'div.text h3 a'. Each step takes the
+first match inside the step before. It consists of an optional tag, `.token` for a class token,
+and `[name=value]` for a whole attribute, where a missing attribute counts as empty. The empty
+selector is the current element. Whatever is read from a missing element is null.
+
+Unclosed items nest, and each repeats the text of all that follow, so a small page can give more
+text than a row can hold. Items are therefore found and judged as numbers, and their text is cut
+out last, over as many rows (`part`s of the page) as it takes.
+"""
+
+import re
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructField, StructType
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
+
+from wanderlake.functions import outline
+from wanderlake.functions.outline import BLOCK, OUTLINE
+from wanderlake.operators.lists import present
+
+# The helper travels with the task, so executors need no installed copy of this package.
+cloudpickle.register_pickle_by_value(outline)
+
+# Python hands over its outlines after about this much HTML, whatever the session's batch size.
+_CHARS_PER_BATCH = 1 << 20
+
+# The text that a part holds on average, unless the page itself is longer.
+CHARS_PER_PART = 1 << 22
+
+# What a value adds to a row even if it is empty.
+_CHARS_PER_VALUE = 16
+
+_STEP = re.compile(r"(?=\S)([\w-]*)((?:\.[\w-]+)*)(?:\[([\w-]+)=([^\]]*)\])?(?:\s+|\Z)")
+
+# Indexes over the ascending matches of a step, for selectors that start at many elements: each
+# node's first match inside it; and the matches with how many of them come before each node.
+_FIRST_INSIDE = """flatten(transform(it, (found, i) -> transform(
+    sequence(coalesce(get(it, i - 1), 0), found - 1), n -> if(found < ends[n], found, NULL))))"""
+_RANKED = """struct(it AS found, flatten(transform(array_append(it, size(ends)), (found, i) ->
+    array_repeat(i, found - coalesce(get(it, i - 1), -1)))) AS n_before)"""
+
+_INSIDE = "filter({}, node -> node > it AND node < ends[it])"
+_TEXT_SIZE = "plain.starts[ends[it]] - plain.starts[it]"
+
+
+class Field(NamedTuple):
+    """A string to read from the element that `selector` finds, and a bound on its length."""
+
+    selector: str
+    value: str
+    size: str
+
+
+def _cut(text: str) -> str:
+    start, stop = f"{text}.starts[it]", f"{text}.starts[ends[it]]"
+    numbers = f"sequence({start} div {BLOCK}, {stop} div {BLOCK})"
+    blocks = f"array_join(transform({numbers}, block -> {text}.blocks[block]), '')"
+    return f"substr({blocks}, {start} % {BLOCK} + 1, {stop} - {start})"
+
 
-from wanderlake.functions import markup, tags
-from wanderlake.operators.lists import numbered
+def text(selector: str = "") -> Field:
+    """All text inside the element, untrimmed."""
+    return Field(selector, _cut("plain"), _TEXT_SIZE)
 
-# The helpers travel with the task, so executors need no installed copy of this package.
-cloudpickle.register_pickle_by_value(markup)
-cloudpickle.register_pickle_by_value(tags)
 
-# Pages read at a time, whatever the session's Arrow batch size.
-_PAGES_PER_STEP = 1_000
+def stripped_text(selector: str = "") -> Field:
+    """The element's text with each piece between tags trimmed before joining."""
+    return Field(selector, _cut("stripped"), _TEXT_SIZE)
 
 
-def select_html(pages: DataFrame, keep: Sequence[str], pick: markup.Pick) -> DataFrame:
-    """The `keep` columns of each row, and as `picked` what `pick` finds in its `html`.
+def attribute(selector: str, name: str) -> Field:
+    """An attribute of the element."""
+    value = f"tags[tag_of[it]].attributes[{_literal(name.lower())}]"
+    return Field(selector, value, f"octet_length({value})")
 
-    Rows stay in their partitions and the HTML goes no further than this step.
+
+class Items(NamedTuple):
+    """A list to read from a page: its `nodes`, and the `size` and value of each.
+
+    An item that `is_divisible` may be larger than a part. Its `read` is then called in several,
+    and also gets a test that is true in exactly one of them for each node inside the item.
     """
 
-    def read_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, batch.num_rows, _PAGES_PER_STEP):
-                rows = batch.slice(start, _PAGES_PER_STEP)
-                found = tags.Tags(rows["html"])
-                picked = pick.read(found, found.pages)
-                yield rows.drop_columns("html").append_column("picked", picked)
+    nodes: Column
+    size: Callable[[Column], Column]
+    read: Callable[..., Column]
+    is_divisible: bool = False
+
+
+class Page:
+    """Builds expressions over a page, and then a `reader` that evaluates them for tables of pages.
+
+    Elements are columns of node numbers. Selectors start `within` one, by default the page.
+    """
+
+    def __init__(self) -> None:
+        self._indexes: dict[str, str] = {}
+        self._landmarks: dict[str, str] = {}
+
+    def first(self, selector: str, within: Column | None = None) -> Column:
+        """The element that the selector finds."""
+        return self._at(_steps(selector), within, "it")
+
+    def has(self, selector: str, within: Column | None = None) -> Column:
+        return self.first(selector, within).isNotNull()
+
+    def each(self, selector: str, within: Column | None = None) -> Column:
+        """All matches of the last step, in page order; null if an earlier step finds nothing."""
+        *path, last = _steps(selector)
+        if within is None:
+            inside = _INSIDE.format(self._index("it", last))
+            return self._at(path, within, f"if(it IS NULL, NULL, {inside})")
+        ranked = self._index(_RANKED, last)
+        numbers = f"sequence({ranked}.n_before[it + 1], {ranked}.n_before[ends[it]])"
+        nearby = f"transform({numbers}, n -> get({ranked}.found, n))"
+        return self._at(path, within, _INSIDE.format(nearby))
+
+    def count(self, step: str, within: Column | None = None) -> Column:
+        """The size of `each` for a single step, in constant time."""
+        ranked = self._index(_RANKED, *_steps(step))
+        return self._at([], within, f"{ranked}.n_before[ends[it]] - {ranked}.n_before[it + 1]")
+
+    def nth(self, step: str, within: Column, index: Column) -> Column:
+        """Element `index` of `each` for a single step, which must have it, in constant time."""
+        ranked = F.col(self._index(_RANKED, *_steps(step)))
+        return F.get(ranked["found"], F.get(ranked["n_before"], within + 1) + index)
+
+    def child(self, parent: Column, index: int) -> Column:
+        """An element's child `index` from 0, counting elements and text pieces alike."""
+        node = "get(ends, " * index + "it + 1" + ")" * index
+        return self._at([], parent, f"if({node} < ends[it], {node}, NULL)")
+
+    def value(self, field: Field, within: Column | None = None) -> Column:
+        return self._at(_steps(field.selector), within, field.value)
+
+    def size(self, fields: Sequence[Field], within: Column) -> Column:
+        """A bound on the room that the fields' values take, found without reading them."""
+        sizes = (_let(self._path(_steps(field.selector)), field.size) for field in fields)
+        total = " + ".join(f"{_CHARS_PER_VALUE}L + coalesce({size}, 0)" for size in sizes)
+        return self._at([], within, total)
 
-    narrow = pages.select(*keep, F.make_valid_utf8("html").alias("html"))
-    picked = StructField("picked", DataType.fromDDL(pick.data_type))
-    return narrow.mapInArrow(read_batches, StructType([*narrow.schema.fields[:-1], picked]))
+    def items(self, nodes: Column, fields: Sequence[Field], shape: Callable[..., Column]) -> Items:
+        """One item per element of `nodes`: what `shape` makes of its fields, which is not null."""
+        return Items(
+            nodes,
+            lambda node: self.size(fields, node),
+            lambda node: shape(*(self.value(field, node) for field in fields)),
+        )
+
+    def reader(
+        self, keep: Sequence[str], facts: Sequence[Mapping[str, Column]], lists: Mapping[str, Items]
+    ) -> Callable[[DataFrame], DataFrame]:
+        """From pages to their `keep` columns, `part` from 0, `failure`, `facts` and `lists`.
+
+        Each group of facts can use those before it and the struct `kept` of the `keep` columns;
+        the lists can use all. A page has one part unless its lists outgrow `CHARS_PER_PART`. Lists
+        have their whole length in every part, and each item is null in all parts but one.
+
+        A page that cannot be outlined reads as an empty one, with its `error` and `html` in
+        `failure`. It affects no other page.
+        """
+        sized = {f"sized_{name}": _sized(items) for name, items in lists.items()}
+        located = (
+            {name: F.expr(sql) for sql, name in columns.items()}
+            for columns in (self._indexes, self._landmarks)
+        )
+        steps = [_computed_once(columns) for columns in (*located, *facts, sized) if columns]
+
+        sizes = (f"coalesce(aggregate({name}.size, 0L, (a, b) -> a + b), 0)" for name in sized)
+        room = f"greatest({CHARS_PER_PART}, n_chars)"
+        parts = f"transform(sequence(0, it - 1), part -> struct(part, it, {room}))"
+        parts = _let(f"int(({' + '.join(['0L', *sizes])}) div {room}) + 1", parts)
+        steps.append(F.expr(f"inline({parts}) AS (part, n_parts, room)"))
+
+        results = ["kept.*", "part", "failure", *(name for group in facts for name in group)]
+        results += [_dealt(items, f"sized_{name}").alias(name) for name, items in lists.items()]
+
+        def read(pages: DataFrame) -> DataFrame:
+            rows = _outlines(pages, keep)
+            for step in steps:
+                rows = rows.select("*", step)
+            return rows.select(results)
+
+        return read
+
+    def _at(self, steps: Sequence[str], within: Column | None, sql: str) -> Column:
+        """The column that `sql` gives with the element that the steps find as `it`."""
+        if within is not None:
+            function = F.expr(f"it -> {_let(self._path(steps), sql)}")
+            return F.call_function("transform", F.array(within), function)[0]
+        if not steps:
+            return F.expr(_let("0", sql))
+        matches = ", ".join(self._index("it", step) for step in steps)
+        step_in = f"(it, found) -> array_min({_INSIDE.format('found')})"
+        landmark = f"aggregate(array({matches}), 0, {step_in})"
+        name = self._landmarks.setdefault(landmark, f"landmark_{len(self._landmarks)}")
+        return F.expr(_let(name, sql))
+
+    def _path(self, steps: Sequence[str]) -> str:
+        node = "it"
+        for step in steps:
+            node = f"get({self._index(_FIRST_INSIDE, step)}, {node})"
+        return node
+
+    def _index(self, kind: str, matches: str) -> str:
+        return self._indexes.setdefault(_let(matches, kind), f"index_{len(self._indexes)}")
 
 
 def extract_section(
     pages: DataFrame,
     container: str,
     row: str,
-    fields: Mapping[str, markup.Pick],
+    fields: Mapping[str, Field],
     id_column: str = "page_id",
+    keep: Sequence[str] = (),
 ) -> DataFrame:
-    """A table of any repeated part of a page: the id, `position` and one column per field.
+    """A table of any repeated part of a page: the id, `keep`, `position` and a column per field.
 
     There is a row for each match of the `row` selector in the page's first `container`. Fields
-    are read inside that match. Rows of `pages` with the same id count once.
+    are read inside that match. Rows of `pages` with the same id count once, except in a stream,
+    where that would need unbounded state. There are no rejects here, so should a page defeat the
+    parser, the job fails rather than leave it out.
     """
-    section = markup.only_if(markup.each(f"{container} {row}", **fields))
-    found = select_html(pages, [id_column], section).where(F.size("picked") > 0)
-    rows = numbered(found.dropDuplicates([id_column]), [id_column], "picked")
-    return rows.select(id_column, "position", "item.*")
+    page = Page()
+    section = page.items(page.each(f"{container} {row}"), list(fields.values()), F.array)
+    origins = pages.select(F.struct(id_column, *keep).alias("origin"), "html")
+    found = origins.transform(page.reader(["origin"], [], {"section": section}))
+    checked = F.when(F.isnull("failure"), F.col("section"))
+    found = found.select(
+        F.col("origin")[id_column].alias("id"),
+        "origin",
+        "part",
+        checked.otherwise(F.raise_error(F.col("failure.error"))).alias("section"),
+    )
+    if not pages.isStreaming:
+        found = found.dropDuplicates(["id", "part"])
+    values = (F.col("item")[index].alias(name) for index, name in enumerate(fields))
+    return present(found, ["origin"], "section").select("origin.*", "position", *values)
+
+
+def _outlines(pages: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """Each page's `outline`, `n_chars` and `failure`, and its `keep` columns as a struct `kept`."""
+    added = StructType.fromDDL(f"{OUTLINE}, n_chars int, failure struct<error string, html string>")
+    arrow_type = to_arrow_type(added)
+
+    def isolated(html: str, known: dict) -> tuple:
+        try:
+            return *outline.outline(html, known), len(html), None
+        except Exception as error:
+            return *outline.outline("", known), 0, (repr(error), html)
+
+    def outline_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            known, done, n_chars = outline.KnownTags(), [], 0
+            for n_read, cell in enumerate(batch["html"], 1):
+                html = cell.as_py() or ""
+                done.append(isolated(html, known))
+                n_chars += len(html)
+                if n_chars >= _CHARS_PER_BATCH or n_read == batch.num_rows:
+                    rows = pa.RecordBatch.from_struct_array(pa.array(done, arrow_type))
+                    yield rows.append_column("kept", batch["kept"][n_read - len(done) : n_read])
+                    done, n_chars = [], 0
+
+    narrow = pages.select(F.struct(*keep).alias("kept"), F.make_valid_utf8("html").alias("html"))
+    return narrow.mapInArrow(outline_batches, StructType([*added, narrow.schema["kept"]]))
+
+
+def _computed_once(columns: Mapping[str, Column]) -> Column:
+    """Behind a generator, the optimizer cannot inline the columns into each of their uses."""
+    return F.inline(F.array(F.struct(*(column.alias(name) for name, column in columns.items()))))
+
+
+def _sized(items: Items) -> Column:
+    return F.transform(
+        items.nodes, lambda node: F.struct(node.alias("node"), items.size(node).alias("size"))
+    )
+
+
+def _dealt(items: Items, sized: str) -> Column:
+    """A list with the items of this part. A hash deals them out, so no pattern fills one part."""
+
+    def share(item: Column) -> Column:
+        turn = F.pmod(F.col("part") + F.hash(item["node"]).cast("bigint"), "n_parts")
+        if not items.is_divisible:
+            return F.when(turn == 0, items.read(item["node"]))
+        n_turns = F.ceil(item["size"] / F.col("room"))
+        value = items.read(item["node"], lambda inner: F.pmod(F.hash(inner), n_turns) == turn)
+        return F.when(turn < n_turns, value)
+
+    return F.transform(sized, share)
+
+
+def _steps(selector: str) -> list[str]:
+    """For each step, SQL for the ascending numbers of the elements that match it."""
+    steps = list(_STEP.finditer(selector))
+    if "".join(step[0] for step in steps) != selector.lstrip():
+        raise ValueError(f"unsupported selector: {selector!r}")
+    return [_matches(*step.groups()) for step in steps]
+
+
+def _matches(name: str, tokens: str, key: str | None, value: str | None) -> str:
+    tests = [f"tag.name = '{name.lower()}'"] if name else []
+    tests += [f"array_contains(tag.classes, '{token}')" for token in tokens.split(".")[1:]]
+    if key and key.lower() == "class":
+        tests.append(f"array_join(tag.classes, ' ') = {_literal(value)}")
+    elif key:
+        tests.append(f"coalesce(tag.attributes['{key.lower()}'], '') = {_literal(value)}")
+    return f"sort_array(flatten(filter(tags, tag -> {' AND '.join(tests)}).nodes))"
+
+
+def _literal(value: str) -> str:
+    return f"string(X'{value.encode().hex()}')"
+
+
+def _let(value: str, sql: str) -> str:
+    """SQL that computes `value` once, and then `sql` with that as `it`."""
+    if "it" in (value, sql):
+        return sql if value == "it" else value
+    return f"transform(array({value}), it -> {sql})[0]"

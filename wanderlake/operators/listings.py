@@ -3,17 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wanderlake.functions.markup import attribute, each
 from wanderlake.functions.text import trim
-from wanderlake.operators.html import select_html
-from wanderlake.operators.lists import numbered
+from wanderlake.operators.html import attribute, extract_section
 from wanderlake.operators.skew import salted_join
 from wanderlake.session import spread
 from wanderlake.sources.scratch import materialize
 
 DEFAULT_BASE_URL = "https://cities.example"
 
-TILES = each("li[data-type=city]", slug=attribute("", "data-slug"), href=attribute("a", "href"))
+TILE = "li[data-type=city]"
 
 # A template that the site's script had not filled in yet, such as '{slug}'.
 _PLACEHOLDER = r"\{[\p{L}\p{N}_]+\}"
@@ -26,15 +24,10 @@ def tiles(listings: DataFrame) -> DataFrame:
 
     Copies of a listing count once, except in a stream, where that would need unbounded state.
     """
-    keep = ["listing_id", "fetched_at"]
-    found = select_html(listings, keep, TILES)
-    if not listings.isStreaming:
-        found = found.dropDuplicates(["listing_id"])
-    slug, href = F.col("item.slug"), F.col("item.href")
-    is_valid = slug.isNotNull() & href.isNotNull() & ~slug.rlike(_PLACEHOLDER)
-    return numbered(found, keep, "picked").select(
-        *keep, "position", slug, href, is_valid.alias("is_valid")
-    )
+    fields = {"slug": attribute("", "data-slug"), "href": attribute("a", "href")}
+    found = extract_section(listings, "", TILE, fields, "listing_id", keep=["fetched_at"])
+    is_valid = F.isnotnull("slug") & F.isnotnull("href") & ~F.col("slug").rlike(_PLACEHOLDER)
+    return found.withColumn("is_valid", is_valid)
 
 
 def addresses(

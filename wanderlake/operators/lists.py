@@ -12,8 +12,15 @@ def numbered(frame: DataFrame, keep: Sequence[str], items: Column | str) -> Data
     return rows.select(*keep, F.expr("index + 1 AS position"), "item")
 
 
+def present(frame: DataFrame, keep: Sequence[str], items: Column | str) -> DataFrame:
+    """`numbered` without the null elements, which still count for the positions."""
+    # For a plain explode the optimizer would compute `items` again, only to skip empty arrays.
+    rows = frame.select(*keep, F.posexplode_outer(items).alias("index", "item"))
+    return rows.where("item IS NOT NULL").select(*keep, F.expr("index + 1 AS position"), "item")
+
+
 def tagged(frame: DataFrame, keep: Sequence[str], tag: str, lists: Mapping) -> DataFrame:
-    """`numbered` over several array columns in one scan. `lists` maps tag values to columns."""
+    """`present` over several array columns in one scan. `lists` maps tag values to columns."""
     pairs = [part for value, column in lists.items() for part in (F.lit(value), column)]
     stacked = frame.select(*keep, F.stack(F.lit(len(lists)), *pairs).alias(tag, "items"))
-    return numbered(stacked, [*keep, tag], "items")
+    return present(stacked, [*keep, tag], "items")

@@ -1,15 +1,15 @@
 """From fetched city pages to city records, rejects and counts."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wanderlake.functions.markup import each, first, only_if, stripped_text, text
 from wanderlake.functions.text import tab_key
-from wanderlake.functions.values import as_date, rank_number
+from wanderlake.functions.values import rank_number
 from wanderlake.operators import tabs
-from wanderlake.operators.html import select_html
+from wanderlake.operators.html import Page, stripped_text, text
 from wanderlake.sources.landed import succeeded
 from wanderlake.sources.schemas import GUIDE, RECORD_COLUMNS, SCORES
 
@@ -17,77 +17,98 @@ UNNAMED = "-"
 
 _FAILURES = ("transport_error", "http_error")
 
-# What every page must have, whichever tabs are wanted.
-_ESSENTIALS = {
-    "header": first(".text", city=text("h1"), country=text("h2")),
-    "rank": text(f"{tabs.element(SCORES)} table.details td.value"),
-    "labels": only_if(each("div.tabs div.ul h2.li", stripped_text("a"))),
-    "continent": text(f"{tabs.element(GUIDE)} table.details td.value"),
-}
 
+def parse_pages(
+    pages: DataFrame, wanted: Sequence[tabs.Tab] = tabs.ALL, with_labels: bool = False
+) -> DataFrame:
+    """One row per row of `pages` and `part` of it, without a shuffle; copies are still copies.
 
-def parse_pages(pages: DataFrame, wanted: Sequence[tabs.Tab] = tabs.ALL) -> DataFrame:
-    """One row per row of `pages`, without a shuffle; copies are still copies.
+    Columns: those of the page but its `html`, `reject_reason` (null for a good page), `city`,
+    `country`, `continent`, `city_rank`, the names of the `listed_tabs`, the lists of the `wanted`
+    tabs, the `broken_tabs` among these, and `has_bad_date`. A list is null unless the page is good
+    and its tab listed and sound. `with_labels` adds the list of `labels` in the tab index.
 
-    Columns: `page_id`, `fetched_at`, `reject_reason` (null for a good page), `city`, `country`,
-    `continent`, `city_rank`, the `labels` of the tab index, the lists of the `wanted` tabs, and
-    the names of the `broken_tabs` among them. A list is null unless its tab is listed and sound.
-    Spark cannot prune what Python computes, so ask only for the tabs that you need.
+    Only a page whose items repeat each other by the megabyte has several parts; see `Page.reader`,
+    which also explains `failure`. Such a failure is rejected as 'unreadable'.
     """
-    keep = ["page_id", "fetched_at", "status_code"]
-    answered = pages.select(*keep, F.when(succeeded(), F.col("html")).alias("html"))
-    picks = first("", **_ESSENTIALS, **{tab.key: only_if(tab.rows, *tab.shape) for tab in wanted})
-    raw = select_html(answered, keep, picks).select(*keep, "picked.*")
-
-    checked = raw.select(
-        "*",
-        rank_number("rank").alias("city_rank"),
-        F.transform("labels", tab_key).alias("listed"),
-        *(tab.is_sound(F.col(tab.key)).eqNullSafe(True).alias(_sound(tab)) for tab in wanted),
+    read = _reader(pages.sparkSession.sparkContext.applicationId, tuple(wanted), with_labels)
+    return read(pages.withColumn("html", F.when(succeeded(), F.col("html"))))
+
+
+@lru_cache
+def _reader(
+    _application: str, wanted: tuple[tabs.Tab, ...], with_labels: bool
+) -> Callable[[DataFrame], DataFrame]:
+    """The expressions take a second to build, so an application's batches share them."""
+    page, label = Page(), stripped_text("a")
+    headings = F.filter(page.each("div.tabs div.ul h2.li"), lambda heading: page.has("a", heading))
+    known = F.str_to_map(F.lit(",".join(f"{tab.key}:{tab.name}" for tab in tabs.ALL)))
+    named = F.transform(headings, lambda heading: known[tab_key(page.value(label, heading))])
+    rank, continent = (
+        page.value(text(f"{tabs.element(name)} table.details td.value")) for name in (SCORES, GUIDE)
     )
-    lists, broken = [], []
+    essentials = {
+        "city": F.coalesce(page.value(text(".text h1")), F.lit(UNNAMED)),
+        "country": F.coalesce(page.value(text(".text h2")), F.lit(UNNAMED)),
+        "continent": continent,
+        "city_rank": rank_number(rank),
+        "listed_tabs": F.array_except(named, F.array(F.lit(None))),
+    }
+
+    broken, lists = [], {"labels": page.items(headings, [label], F.lit)} if with_labels else {}
     for tab in wanted:
-        is_listed, is_sound = F.array_contains("listed", tab.key), F.col(_sound(tab))
-        broken.append(F.when(is_listed & ~is_sound, tab.name))
-        for name, read in tab.lists.items():
-            lists.append(F.when(is_listed & is_sound, read(F.col(tab.key))).alias(name))
-    return checked.select(
-        "page_id",
-        "fetched_at",
-        _reject_reason().alias("reject_reason"),
-        F.coalesce("header.city", F.lit(UNNAMED)).alias("city"),
-        F.coalesce("header.country", F.lit(UNNAMED)).alias("country"),
-        "continent",
-        "city_rank",
-        F.array_compact("labels").alias("labels"),
-        *lists,
-        F.array_compact(F.array(*broken).cast("array<string>")).alias("broken_tabs"),
-    )
+        is_sound, content = tab.content(page, tabs.element(tab.name))
+        is_listed = F.array_contains("listed_tabs", tab.name)
+        broken.append(F.when(is_listed & ~is_sound.eqNullSafe(True), tab.name))
+        for name, items in content.items():
+            lists[name] = items._replace(nodes=F.when(_is_usable(tab), items.nodes))
+    verdicts = {
+        "reject_reason": _reject_reason(page),
+        "broken_tabs": F.array_compact(F.array(*broken).cast("array<string>")),
+    }
+    has_bad_date = F.lit(False)
+    if tabs.REVIEWS in wanted:
+        has_bad_date = _is_usable(tabs.REVIEWS) & tabs.has_undated_review(page)
+
+    keep = ["page_id", "url", "status_code", "fetched_at"]
+    return page.reader(keep, [essentials, verdicts, {"has_bad_date": has_bad_date}], lists)
 
 
-def _sound(tab: tabs.Tab) -> str:
-    return f"{tab.key}_is_sound"
+def _is_usable(tab: tabs.Tab) -> Column:
+    listed, broken = (f"array_contains({n}, '{tab.name}')" for n in ("listed_tabs", "broken_tabs"))
+    return F.expr(f"reject_reason IS NULL AND {listed} AND NOT {broken}")
 
 
-def _reject_reason() -> Column:
+def _reject_reason(page: Page) -> Column:
     return (
-        F.when(F.col("status_code").isNull(), "transport_error")
-        .when(~succeeded(), "http_error")
-        .when(F.col("header").isNull(), "no_header")
+        F.when(F.col("kept.status_code").isNull(), "transport_error")
+        .when(~succeeded("kept.status_code"), "http_error")
+        .when(F.col("failure").isNotNull(), "unreadable")
+        .when(~page.has(".text"), "no_header")
         .when(F.col("city_rank").isNull(), "no_rank")
-        .when(F.col("labels").isNull(), "no_tab_index")
+        .when(F.col("listed_tabs").isNull(), "no_tab_index")
         .when(F.col("continent").isNull(), "no_continent")
     )
 
 
+def write_parts(rows: DataFrame, folder: str, *partition_by: str) -> DataFrame:
+    """Write parsed pages or their records to a new folder, and return a scan of them.
+
+    Each `part` gets files of its own, since Parquet readers take thousands of rows at a time.
+    """
+    rows.write.parquet(folder, partitionBy=[*partition_by, "part"])
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def good_pages(parsed: DataFrame) -> DataFrame:
     """The parsed pages that can be loaded, even those with broken tabs."""
     return parsed.where(F.col("reject_reason").isNull())
 
 
-def to_records(parsed: DataFrame) -> DataFrame:
-    """The good pages as city records, each under its page's id."""
-    return good_pages(parsed).withColumnRenamed("page_id", "record_id").select(*RECORD_COLUMNS)
+def to_records(parsed: DataFrame, *keep: str) -> DataFrame:
+    """The good pages as city records under their page's id. Loads take a page's parts as one."""
+    records = good_pages(parsed).withColumnRenamed("page_id", "record_id")
+    return records.select(*RECORD_COLUMNS, *keep)
 
 
 def rejects(parsed: DataFrame) -> DataFrame:
@@ -98,19 +119,25 @@ def rejects(parsed: DataFrame) -> DataFrame:
 
     reason = F.col("reject_reason")
     broken = F.transform("broken_tabs", lambda name: reject(name, "broken_tab"))
-    has_bad_date = F.exists("reviews.published", lambda published: as_date(published).isNull())
     found = (
         F.when(reason.isNotNull(), F.array(reject("page", reason)))
-        .when(has_bad_date, F.array_append(broken, reject(tabs.REVIEWS.name, "bad_date")))
+        .when(F.col("has_bad_date"), F.array_append(broken, reject(tabs.REVIEWS.name, "bad_date")))
         .otherwise(broken)
     )
-    return parsed.select("page_id", F.inline(found)).distinct()
+    return parsed.where("part = 0").select("page_id", F.inline(found)).distinct()
+
+
+def dead_letters(parsed: DataFrame) -> DataFrame:
+    """The unreadable pages as they landed, ready to be loaded again, each with its `error`."""
+    failed = parsed.where("reject_reason = 'unreadable'").dropDuplicates(["page_id"])
+    landed = ["page_id", "url", "failure.html", "status_code", "fetched_at"]
+    return failed.select(*landed, "failure.error")
 
 
 def page_counts(parsed: DataFrame, *by: str) -> DataFrame:
     """`n_total`, `n_loaded`, `n_skipped` and `n_failed` of the distinct pages in each group."""
     reason = F.col("reject_reason")
-    pages = parsed.select("page_id", "reject_reason", *by).distinct()
+    pages = parsed.where("part = 0").select("page_id", "reject_reason", *by).distinct()
     return pages.groupBy(*by).agg(
         F.count("*").alias("n_total"),
         F.count_if(reason.isNull()).alias("n_loaded"),

@@ -2,25 +2,14 @@
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from wanderlake.functions.markup import (
-    Pick,
-    Test,
-    at_most,
-    attribute,
-    child_text,
-    each,
-    every,
-    first,
-    has,
-    stripped_text,
-    text,
-)
 from wanderlake.functions.text import drop_icon, plain_spaces
-from wanderlake.functions.values import bar_fraction
+from wanderlake.functions.values import as_date, bar_fraction
+from wanderlake.operators.html import Items, Page, attribute, stripped_text, text
 from wanderlake.sources import schemas
 
 # The class attribute of each tab's element on the website.
@@ -41,19 +30,20 @@ ELEMENT_CLASSES = {
 TEMPERATURE_METRICS = ("Feels", "Real")
 LABELLED_METRICS = ("Humidity", "Rain", "Cloud", "Air quality", "Sun")
 
+_SCORE_BAR = ".value div div.filling"
+_REVIEW, _REVIEW_DATE = "div.review[itemprop=review]", "meta[itemprop=datePublished]"
+_TEMPERATURE, _TEMPERATURE_LABEL = "span.metric", "span[class=]"
+
+# Whether a tab is sound, and its lists by the column of a city record that they fill.
+Content = tuple[Column, Mapping[str, Items]]
+
 
 @dataclass(frozen=True)
 class Tab:
-    """A tab as raw `rows` picked from the page, and the expressions that read those rows.
-
-    A tab that fails a test of its `shape` is broken whatever its text, so none of that is read.
-    """
+    """A tab, and how to find its `Content` on a page, given the selector of its element."""
 
     name: str
-    rows: Pick
-    is_sound: Callable[[Column], Column]
-    lists: Mapping[str, Callable[[Column], Column]]
-    shape: tuple[Test, ...] = ()
+    content: Callable[[Page, str], Content]
 
     @property
     def key(self) -> str:
@@ -66,162 +56,146 @@ def element(name: str) -> str:
     return f"div.tab-scroller-container div.tab-scroller div[class={ELEMENT_CLASSES[name]}]"
 
 
-def _last_per_name(items: Column) -> Column:
-    """An array of structs without those whose `name` comes again later."""
+def has_undated_review(page: Page) -> Column:
+    """Whether a review lacks a valid date."""
+    published = partial(page.value, attribute(_REVIEW_DATE, "content"))
+    reviews = page.each(f"{element(REVIEWS.name)} {_REVIEW}")
+    return F.exists(reviews, lambda review: as_date(published(review)).isNull())
 
-    def without_repeats(named: Column) -> Column:
-        names = named["name"]
 
-        def is_last(item: Column, index: Column) -> Column:
-            return ~F.array_contains(F.slice(names, index + 2, F.size(names)), item["name"])
+def _struct(**fields: Column) -> Column:
+    return F.struct(*(column.alias(name) for name, column in fields.items()))
 
-        all_differ = F.size(F.array_distinct(names)) == F.size(named)
-        return F.when(all_differ, named).otherwise(F.filter(named, is_last))
 
-    # Passing the array as a lambda argument computes it once instead of once per use.
-    return F.transform(F.array(items), without_repeats)[0]
+def _using(value: Column, body: Callable[[Column], Column]) -> Column:
+    """Compute `value` once, however often `body` uses it."""
+    return F.transform(F.array(value), body)[0]
 
 
-def _none_missing(values: Column) -> Column:
-    return F.forall(values, lambda value: value.isNotNull())
+def _last_per_name(rows: Column, name: Callable[[Column], Column]) -> Column:
+    """The elements whose name does not come again. Only digests of the names are held together."""
 
+    def last_of_runs(ordered: Column) -> Column:
+        def ends_run(entry: Column, index: Column) -> Column:
+            return ~entry["digest"].eqNullSafe(F.get(ordered, index + 1)["digest"])
 
-def _entry_tab(name: str, cell: Pick, required: str, **readers: Callable) -> Tab:
-    """A table of keys and value cells, sound if every cell has its `required` field.
+        return F.sort_array(F.filter(ordered, ends_run)["row"])
 
-    `readers` give an entry's `value` or `url` from its cell.
-    """
+    digests = F.transform(rows, lambda row: _struct(digest=F.sha2(name(row), 256), row=row))
+    return _using(F.sort_array(digests), last_of_runs)
 
-    def entry(row: Column) -> Column:
-        fields = {field: read(row["value"]) for field, read in readers.items()}
-        return F.struct(
-            drop_icon(row["key"]).alias("name"),
-            row["value"]["text"].alias("description"),
-            fields.get("value", F.lit(None)).cast("double").alias("value"),
-            fields.get("url", F.lit(None)).cast("string").alias("url"),
-        )
 
-    table_rows = f"{element(name)} table.details tr"
-    return Tab(
-        name,
-        each(table_rows, key=text(".key"), value=cell),
-        lambda rows: _none_missing(rows["key"]) & _none_missing(rows["value"][required]),
-        {schemas.ENTRY_LISTS[name]: lambda rows: _last_per_name(F.transform(rows, entry))},
-        (every(table_rows, has(".key")), every(table_rows, has(".value"))),
-    )
+def _entries(column: str, has_bars: bool, page: Page, tab: str) -> Content:
+    """A table of keys and value cells, which hold either a labelled bar or text and a link."""
 
+    def entry(key: Column, description: Column, extra: Column) -> Column:
+        value = bar_fraction(extra) if has_bars else F.lit(None).cast("double")
+        url = F.lit(None).cast("string") if has_bars else extra
+        return _struct(name=drop_icon(key), description=description, value=value, url=url)
 
-def _linked_entry_tab(name: str) -> Tab:
-    cell = first(".value", text=text(), link=attribute("a", "href"))
-    return _entry_tab(name, cell, required="text", url=lambda value: value["link"])
+    if has_bars:
+        required, cell = _SCORE_BAR, [text(".value div div"), attribute(_SCORE_BAR, "style")]
+    else:
+        required, cell = ".value", [text(".value"), attribute(".value a", "href")]
+    rows, key = page.each(f"{tab} table.details tr"), text(".key")
+    is_sound = F.forall(rows, lambda row: page.has(".key", row) & page.has(required, row))
+    distinct = _last_per_name(rows, lambda row: drop_icon(page.value(key, row)))
+    return is_sound, {column: page.items(distinct, [key, *cell], entry)}
 
 
-def _city_grid_tab(name: str, column: str) -> Tab:
-    cities = f"{element(name)} div[class=details grid show] li[data-type=city]"
-    return Tab(
-        name,
-        each(cities, text("div.text h3 a")),
-        _none_missing,
-        {column: lambda names: F.transform(names, plain_spaces)},
-        (every(cities, has("div.text h3 a")),),
-    )
+def _pros_and_cons(page: Page, tab: str) -> Content:
+    sides = page.each(f"{tab} div")
+    return F.size(sides) == 2, {
+        column: page.items(page.each("p", F.get(sides, side)), [stripped_text()], F.lit)
+        for side, column in enumerate(("pros", "cons"))
+    }
 
 
-def _review(row: Column) -> Column:
-    return F.struct(row["text"].alias("description"), row["date"]["content"].alias("published"))
+def _reviews(page: Page, tab: str) -> Content:
+    def review(description: Column, published: Column) -> Column:
+        return _struct(description=description, published=published)
 
+    rows, body = page.each(f"{tab} {_REVIEW}"), "div.review-text"
+    is_sound = F.forall(rows, lambda row: page.has(body, row) & page.has(_REVIEW_DATE, row))
+    fields = [text(body), attribute(_REVIEW_DATE, "content")]
+    return is_sound, {"reviews": page.items(rows, fields, review)}
 
-def _metric_name(row: Column) -> Column:
-    return F.get(row, 0)["text"]
 
+def _weather(page: Page, tab: str) -> Content:
+    """A matrix with months in its first row and metrics in its first column."""
 
-def _month_cells(row: Column) -> Column:
-    return F.slice(row, 2, F.size(row))
+    def after_first(nodes: Column) -> Column:
+        return F.filter(nodes, lambda _, index: index > 0)
 
+    def name(row: Column) -> Column:
+        return page.value(text("td"), row)
 
-def _weather_is_sound(rows: Column) -> Column:
     def row_is_sound(row: Column) -> Column:
-        cells = _month_cells(row)
-        complete = F.when(
-            _metric_name(row).isin(*TEMPERATURE_METRICS),
-            _none_missing(cells["temperature"]) & _none_missing(cells["label"]),
-        ).otherwise(_none_missing(cells["span"]))
-        return F.size(row).between(1, F.size(F.get(rows, 0))) & complete
+        def has_temperature(cell: Column) -> Column:
+            return page.has(_TEMPERATURE, cell) & page.has(_TEMPERATURE_LABEL, cell)
+
+        cells = after_first(page.each("td", row))
+        complete = F.when(name(row).isin(*TEMPERATURE_METRICS), F.forall(cells, has_temperature))
+        complete = complete.otherwise(F.forall(cells, lambda cell: page.has("span", cell)))
+        return page.count("td", row).between(1, page.count("td", header)) & complete
+
+    def size(row: Column) -> Column:
+        def with_heading(cell: Column, index: Column) -> Column:
+            heading = page.nth("td", header, index)
+            return 2 * page.size([text()], cell) + page.size([text()], heading)
+
+        sizes = F.transform(page.each("td", row), with_heading)
+        return F.aggregate(sizes, F.lit(0).cast("bigint"), lambda total, one: total + one)
+
+    def month(metric: Column, cell: Column, index: Column) -> Column:
+        def decoded(selector: str, child: int) -> Column:
+            temperature = page.value(stripped_text(selector), cell)
+            labelled = page.value(text(), page.child(page.first("span", cell), child))
+            known = F.when(metric.isin(*TEMPERATURE_METRICS), temperature)
+            return known.when(metric.isin(*LABELLED_METRICS), labelled)
+
+        return _struct(
+            month=page.value(text(), page.nth("td", header, index + 1)),
+            value=decoded(_TEMPERATURE, 2).otherwise(page.value(text("span"), cell)),
+            description=decoded(_TEMPERATURE_LABEL, 0),
+        )
 
-    return (F.size(rows) > 0) & F.forall(F.filter(rows, lambda _, index: index > 0), row_is_sound)
+    def read(row: Column, is_here: Callable[[Column], Column]) -> Column:
+        def with_months(metric: Column) -> Column:
+            cells = after_first(page.each("td", row))
+            months = F.transform(cells, lambda c, i: F.when(is_here(c), month(metric, c, i)))
+            return _struct(name=metric, months=months)
 
+        return _using(name(row), with_months)
 
-def _weather_metrics(rows: Column) -> Column:
-    def metric(row: Column) -> Column:
-        name, cells = _metric_name(row), _month_cells(row)
-        headings, spans = F.slice(F.get(rows, 0)["text"], 2, F.size(row) - 1), cells["span"]
+    header = page.first(f"{tab} table.climate tr")
+    rows = after_first(page.each(f"{tab} table.climate tr"))
+    metrics = Items(_last_per_name(rows, name), size, read, is_divisible=True)
+    return header.isNotNull() & F.forall(rows, row_is_sound), {"weather": metrics}
 
-        def months(values: Column, labels: Column) -> Column:
-            named = headings.alias("month"), values.alias("value"), labels.alias("description")
-            return F.arrays_zip(*named)
 
-        decoded = (
-            F.when(name.isin(*TEMPERATURE_METRICS), months(cells["temperature"], cells["label"]))
-            .when(name.isin(*LABELLED_METRICS), months(spans["below"], spans["above"]))
-            .otherwise(months(spans["text"], F.array().cast("array<string>")))
-        )
-        return F.struct(name.alias("name"), decoded.alias("months"))
-
-    return _last_per_name(F.transform(F.filter(rows, lambda _, index: index > 0), metric))
-
-
-_SCORE_BAR = first("div div.filling", style=attribute("", "style"))
-
-SCORES = _entry_tab(
-    schemas.SCORES,
-    first(".value", text=text("div div"), bar=_SCORE_BAR),
-    required="bar",
-    value=lambda cell: bar_fraction(cell["bar"]["style"]),
-)
-GUIDE = _linked_entry_tab(schemas.GUIDE)
-COSTS = _linked_entry_tab(schemas.COSTS)
-PROS_AND_CONS = Tab(
-    "Pros and Cons",
-    each(f"{element('Pros and Cons')} div", each("p", stripped_text())),
-    lambda sides: F.size(sides) == 2,
-    {"pros": lambda sides: F.get(sides, 0), "cons": lambda sides: F.get(sides, 1)},
-    (at_most(f"{element('Pros and Cons')} div", 2),),
-)
-REVIEWS = Tab(
-    "Reviews",
-    each(
-        f"{element('Reviews')} div.review[itemprop=review]",
-        text=text("div.review-text"),
-        date=first("meta[itemprop=datePublished]", content=attribute("", "content")),
-    ),
-    lambda rows: _none_missing(rows["text"]) & _none_missing(rows["date"]),
-    {"reviews": lambda rows: F.transform(rows, _review)},
-)
-_CLIMATE_ROWS = f"{element(schemas.WEATHER)} table.climate tr"
-WEATHER = Tab(
-    schemas.WEATHER,
-    each(
-        _CLIMATE_ROWS,
-        each(
-            "td",
-            text=text(),
-            temperature=stripped_text("span.metric"),
-            label=stripped_text("span[class=]"),
-            span=first("span", text=text(), above=child_text("", 0), below=child_text("", 2)),
-        ),
-    ),
-    _weather_is_sound,
-    {"weather": _weather_metrics},
-    (every(_CLIMATE_ROWS, every("td", has("span"), skip=1), skip=1),),
-)
-PHOTOS = Tab(
-    "Photos",
-    each(f"{element('Photos')} img.lazyload", attribute("", "data-src")),
-    _none_missing,
-    {"photos": lambda sources: sources},
-)
-NEAR = _city_grid_tab("Near", schemas.LINK_LISTS[schemas.NEAR])
-NEXT = _city_grid_tab("Next", schemas.LINK_LISTS[schemas.NEXT])
-SIMILAR = _city_grid_tab("Similar", schemas.LINK_LISTS[schemas.SIMILAR])
+def _photos(page: Page, tab: str) -> Content:
+    images, source = page.each(f"{tab} img.lazyload"), attribute("", "data-src")
+    is_sound = F.forall(images, lambda image: page.value(source, image).isNotNull())
+    return is_sound, {"photos": page.items(images, [source], F.lit)}
+
+
+def _city_grid(column: str, page: Page, tab: str) -> Content:
+    cities = page.each(f"{tab} div[class=details grid show] li[data-type=city]")
+    name = text("div.text h3 a")
+    is_sound = F.forall(cities, lambda city: page.has(name.selector, city))
+    return is_sound, {column: page.items(cities, [name], plain_spaces)}
+
+
+SCORES = Tab(schemas.SCORES, partial(_entries, schemas.ENTRY_LISTS[schemas.SCORES], True))
+GUIDE = Tab(schemas.GUIDE, partial(_entries, schemas.ENTRY_LISTS[schemas.GUIDE], False))
+COSTS = Tab(schemas.COSTS, partial(_entries, schemas.ENTRY_LISTS[schemas.COSTS], False))
+PROS_AND_CONS = Tab("Pros and Cons", _pros_and_cons)
+REVIEWS = Tab("Reviews", _reviews)
+WEATHER = Tab(schemas.WEATHER, _weather)
+PHOTOS = Tab("Photos", _photos)
+NEAR = Tab("Near", partial(_city_grid, schemas.LINK_LISTS[schemas.NEAR]))
+NEXT = Tab("Next", partial(_city_grid, schemas.LINK_LISTS[schemas.NEXT]))
+SIMILAR = Tab("Similar", partial(_city_grid, schemas.LINK_LISTS[schemas.SIMILAR]))
 
 ALL = (SCORES, GUIDE, COSTS, PROS_AND_CONS, REVIEWS, WEATHER, PHOTOS, NEAR, NEXT, SIMILAR)

@@ -5,13 +5,18 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wanderlake.functions.text import tab_key
 from wanderlake.functions.values import timestamp
-from wanderlake.operators import tabs
-from wanderlake.operators.html import select_html
-from wanderlake.operators.listings import DEFAULT_BASE_URL, TILES, addresses
+from wanderlake.operators.html import Page
+from wanderlake.operators.listings import DEFAULT_BASE_URL, TILE, addresses
 from wanderlake.operators.lookups import Lookups
-from wanderlake.operators.pages import good_pages, page_counts, parse_pages, rejects, to_records
+from wanderlake.operators.pages import (
+    good_pages,
+    page_counts,
+    parse_pages,
+    rejects,
+    to_records,
+    write_parts,
+)
 from wanderlake.session import run_together, spread
 from wanderlake.sources.archive import add_to_archive, read_archive
 from wanderlake.sources.landed import read_landed, succeeded
@@ -105,9 +110,9 @@ def scan_saved_pages(spark: SparkSession, data_dir: str, pages_dir: str | None =
     files = read_saved_listings(spark, pages_dir).withColumns(
         {"n_bytes": F.length("content").cast("bigint"), "sha256": F.sha2("content", 256)}
     )
-    keep = ["listing_id", "n_bytes", "sha256"]
-    n_tiles = F.coalesce(F.array_size("picked"), F.lit(0))
-    return select_html(files, keep, TILES).select(*keep, n_tiles.alias("n_tiles"))
+    page, keep = Page(), ["listing_id", "n_bytes", "sha256"]
+    n_tiles = F.when(F.isnull("failure"), page.count(TILE))
+    return files.transform(page.reader(keep, [{"n_tiles": n_tiles}], {})).select(*keep, "n_tiles")
 
 
 def archive_pages(
@@ -132,12 +137,14 @@ def assemble_city_records(
     """Write one nested, enriched record per good page, and summarise the written records.
 
     A list's length is null if its tab is unlisted or broken, and 0 if the tab is merely empty.
+    A record that is too large for one row is written as several `part`s, as `Page.reader` says.
     """
     lookups = Lookups.read(spark, data_dir).materialized()
     parsed = parse_pages(spread(read_landed(spark, data_dir, "city_pages")))
-    records = to_records(parsed).dropDuplicates(["record_id"])
+    records = to_records(parsed, "part").dropDuplicates(["record_id", "part"])
     enriched = lookups.add_city_fields(lookups.add_country_fields(records))
-    return write_and_read(enriched, output_dir or new_folder(spark, "city-records")).select(
+    written = write_parts(enriched, output_dir or new_folder(spark, "city-records"))
+    return written.where("part = 0").select(
         F.col("record_id").alias("page_id"),
         *("city", "country", "continent", "city_rank"),
         *("iso2", "currency_code", "iata_code", "timezone"),
@@ -155,8 +162,7 @@ def quarantine_pages(
     output_dir = output_dir or new_folder(spark, "quarantine")
     parsed = parse_pages(spread(read_landed(spark, data_dir, "city_pages")))
     sorted_out = parsed.withColumn("is_good", F.col("reject_reason").isNull())
-    sorted_out.write.partitionBy("is_good").parquet(f"{output_dir}/pages")
-    written = spark.read.schema(sorted_out.schema).parquet(f"{output_dir}/pages")
+    written = write_parts(sorted_out, f"{output_dir}/pages", "is_good")
     return write_and_read(rejects(written), f"{output_dir}/rejects")
 
 
@@ -172,13 +178,11 @@ def tab_breakage(spark: SparkSession, data_dir: str) -> DataFrame:
     A load passes over broken tabs, so a jump here is how a change of the site's layout shows.
     """
     parsed = parse_pages(spread(read_landed(spark, data_dir, "city_pages")))
-    names = F.create_map(*(F.lit(part) for tab in tabs.ALL for part in (tab.key, tab.name)))
-    listed = F.transform("labels", lambda label: F.try_element_at(names, tab_key(label)))
     is_broken = F.array_contains("broken_tabs", F.col("tab"))
     return (
         good_pages(parsed)
         .dropDuplicates(["page_id"])
-        .withColumn("tab", F.explode(F.array_distinct(F.array_compact(listed))))
+        .withColumn("tab", F.explode("listed_tabs"))
         .groupBy(_fetch_date(), "tab")
         .agg(F.count("*").alias("n_listed"), F.count_if(is_broken).alias("n_broken"))
         .withColumn("broken_share", F.col("n_broken") / F.col("n_listed"))

@@ -6,13 +6,12 @@ The jobs on city pages read only good pages, and of those only tabs that are lis
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wanderlake.functions.markup import attribute, stripped_text
 from wanderlake.functions.text import tab_key
 from wanderlake.functions.values import as_date
 from wanderlake.operators import tabs
-from wanderlake.operators.html import extract_section
+from wanderlake.operators.html import attribute, extract_section, stripped_text
 from wanderlake.operators.listings import tiles
-from wanderlake.operators.lists import numbered, tagged
+from wanderlake.operators.lists import present, tagged
 from wanderlake.operators.pages import good_pages, parse_pages
 from wanderlake.session import spread
 from wanderlake.sources.landed import read_landed
@@ -21,10 +20,12 @@ from wanderlake.sources.schemas import COSTS, ENTRY_LISTS, GUIDE, LINK_LISTS, RE
 _PAGE = ["page_id"]
 
 
-def _good_pages(spark: SparkSession, data_dir: str, *wanted: tabs.Tab) -> DataFrame:
+def _good_pages(
+    spark: SparkSession, data_dir: str, *wanted: tabs.Tab, with_labels: bool = False
+) -> DataFrame:
     """Copies are dropped after parsing, so that the extracted lists are shuffled, not the HTML."""
     pages = spread(read_landed(spark, data_dir, "city_pages"))
-    return good_pages(parse_pages(pages, wanted)).dropDuplicates(_PAGE)
+    return good_pages(parse_pages(pages, wanted, with_labels)).dropDuplicates([*_PAGE, "part"])
 
 
 def extract_listing_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +41,7 @@ def extract_page_headers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_tab_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labels in each page's tab index, and which known `tab` each names, if any."""
-    labels = numbered(_good_pages(spark, data_dir), _PAGE, "labels")
+    labels = present(_good_pages(spark, data_dir, with_labels=True), _PAGE, "labels")
     key = tab_key("item")
     known = F.when(key.isin([tab.key for tab in tabs.ALL]), key)
     return labels.select("page_id", "position", F.col("item").alias("label"), known.alias("tab"))
@@ -48,8 +49,8 @@ def extract_tab_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each page's scores: the name without its icon, the label, and how full the bar is."""
-    pages = _good_pages(spark, data_dir, tabs.SCORES)
-    return pages.select("page_id", F.inline("scores")).drop("url")
+    scores = present(_good_pages(spark, data_dir, tabs.SCORES), _PAGE, "scores")
+    return scores.select("page_id", "item.*").drop("url")
 
 
 def extract_guide_and_costs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +68,7 @@ def extract_pros_cons(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each page's reviews. `published_date` is null where `published` is not a valid date."""
-    reviews = numbered(_good_pages(spark, data_dir, tabs.REVIEWS), _PAGE, "reviews")
+    reviews = present(_good_pages(spark, data_dir, tabs.REVIEWS), _PAGE, "reviews")
     published_date = as_date("item.published").alias("published_date")
     return reviews.select("page_id", "position", "item.*", published_date)
 
@@ -75,7 +76,7 @@ def extract_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 def extract_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each page's climate matrix, one row per metric and month. Months go by column position."""
     metrics = _good_pages(spark, data_dir, tabs.WEATHER).select("page_id", F.inline("weather"))
-    return numbered(metrics, ["page_id", "name"], "months").selectExpr(
+    return present(metrics, ["page_id", "name"], "months").selectExpr(
         "page_id",
         "name AS metric",
         "position AS month_number",
@@ -87,7 +88,7 @@ def extract_weather(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_photos(spark: SparkSession, data_dir: str) -> DataFrame:
     """The addresses of each page's photos, repeats included."""
-    photos = numbered(_good_pages(spark, data_dir, tabs.PHOTOS), _PAGE, "photos")
+    photos = present(_good_pages(spark, data_dir, tabs.PHOTOS), _PAGE, "photos")
     return photos.withColumnRenamed("item", "src")
 
 

@@ -23,6 +23,6 @@ def read_landed(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return read_landed_at(spark, landed_path(data_dir, table), table)
 
 
-def succeeded() -> Column:
+def succeeded(status: str = "status_code") -> Column:
     """Whether a request was answered without an error. A null status is a transport error."""
-    return F.col("status_code").isNotNull() & (F.col("status_code") < FIRST_ERROR_STATUS)
+    return F.col(status).isNotNull() & (F.col(status) < FIRST_ERROR_STATUS)
