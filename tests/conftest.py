@@ -11,7 +11,7 @@ def spark(tmp_path_factory):
     scratch = tmp_path_factory.mktemp("spark")
     session = local_session(
         settings={
-            "spark.driver.memory": "6g",
+            "spark.driver.memory": "4g",
             "spark.checkpoint.dir": str(scratch / "shared"),
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
             # All times are UTC without a zone; a zone with a half-hour offset exposes any slip.

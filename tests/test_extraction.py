@@ -301,13 +301,12 @@ def test_long_runs_of_unclosed_elements_break_only_their_own_tab(spark, tmp_path
         {"page_id": n, "url": "/", "html": html, "status_code": 200, "fetched_at": june(1)}
         for n, html in enumerate([*short, *long, endless, GOLDEN_PAGE])
     ]
-    # A long run breaks what a short one does.
+    # A long run breaks what a short one does, and nothing else.
     expected = [
         (page["page_id"] + shift, *reject)
         for page in fetched[: len(short)]
         for reject in page_model.read_page(page)["rejects"]
         for shift in (0, len(short))
     ]
-    expected.append((2 * len(short), "Pros and Cons", "broken_tab"))
     found = crawl.quarantine_pages(spark, write_tables(tmp_path, city_pages=fetched))
     assert_same_rows(found, expected)

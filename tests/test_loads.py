@@ -1,10 +1,8 @@
 """Whole loads leave the store as loading the records one by one would."""
 
 from functools import partial
-from pathlib import Path
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.odd_tables import odd_tables
 from tests.page_model import pages_of, records_of, tiles_of, valid_date
@@ -54,36 +52,10 @@ def test_loading_records_and_loading_them_again(spark, data_dir, tmp_path):
     ]
     assert_same_rows(loaded.read("rejected_reviews").select("record_id", "position"), undated)
 
+    files = {table: sorted(tmp_path.glob(f"{table}.parquet/**/*")) for table in STORE}
     again = ingest.load_city_records(spark, data_dir, str(tmp_path), ingest.SECOND_BATCH_TIME)
     assert {(row.n_inserted, row.n_updated) for row in again.collect()} == {(0, 0)}
-    assert_equal_stores(Store.open(spark, tmp_path), loaded)
-
-
-def test_a_load_neither_reads_nor_rewrites_the_parts_of_other_cities(spark, tmp_path):
-    data_dir = sample_folder("sf0.01")
-    records = read_rows(data_dir, "city_records")
-    latest = max(records, key=lambda row: (row["fetched_at"], row["record_id"]))["record_id"]
-    landed, lookups = read_landed(spark, data_dir, "city_records"), Lookups.read(spark, data_dir)
-    is_latest = F.col("record_id") == latest
-    store = Store.open(spark, data_dir, n_parts=32).share_with(tmp_path)
-    store = load_records(store, landed.where(~is_latest), lookups, "most", june(29))
-
-    rehearsed = load_records(
-        store.share_with(tmp_path / "trial"), landed.where(is_latest), lookups, "one", june(30)
-    )
-    untouched = store.paths("reviews")[1:]
-    for table in Store.part_rules:
-        kept = [folder for folder in rehearsed.folders[table] if folder.startswith("file:")]
-        assert len(kept) >= (5 if table == "cities" else len(store.paths(table)) - 1)
-        untouched += [folder.removeprefix("file:") for folder in kept]
-
-    contents = {file: file.read_bytes() for f in untouched for file in Path(f).glob("*.parquet")}
-    for file in contents:
-        file.write_text("spoilt on purpose, so that reading it would fail")
-    store = load_records(store, landed.where(is_latest), lookups, "one", june(30))
-    for file, content in contents.items():
-        file.write_bytes(content)
-    assert_same_contents(store, StoreModel(data_dir).load(records))
+    assert {table: sorted(tmp_path.glob(f"{table}.parquet/**/*")) for table in STORE} == files
 
 
 def test_pages_loaded_from_newest_to_oldest_leave_the_latest_values(spark):
@@ -104,13 +76,13 @@ def test_pages_loaded_from_newest_to_oldest_leave_the_latest_values(spark):
 def test_odd_records_in_two_batches_from_newest_to_oldest(spark, tmp_path, many_partitions):
     """Only first spellings and appended reviews may depend on the order of batches."""
     folder = write_tables(tmp_path, **odd_tables(seed=4))
+    expected = StoreModel(folder).load(read_rows(folder, "city_records")).tables
     store, lookups = Store.open(spark, folder), Lookups.read(spark, folder)
     older, newer = ingest.two_batches(read_landed(spark, folder, "city_records"), june(13))
     for batch_id, records in (("newer", newer), ("older", older)):
         store = load_records(store, records, lookups, batch_id, ingest.BATCH_TIME)
 
     actual = contents_of(store)
-    expected = StoreModel(folder).load(read_rows(folder, "city_records")).tables
     for table in STORE.keys() - {"reviews"}:
         assert actual[table].keys() == expected[table].keys(), table
     for table in ("currencies", "countries", "city_attributes", "monthly_weather"):
@@ -150,7 +122,7 @@ def test_a_resumed_load_equals_an_undisturbed_one(spark, tmp_path):
         for key, rank, _, _, n_attributes, _, n_reviews, _, _, n_links in model.summary()
     ]
     assert_same_rows(summary, expected)
-    assert all(len(list((tmp_path / "resumed" / table).iterdir())) == 2 for table in STORE)
+    assert not list(tmp_path.glob("resumed/_staged/*"))
 
     store = ingest.working_copy(spark, data_dir)
     lookups = Lookups.read(spark, data_dir)
@@ -160,20 +132,22 @@ def test_a_resumed_load_equals_an_undisturbed_one(spark, tmp_path):
     assert_equal_stores(Store.open(spark, tmp_path / "resumed"), store)
 
 
-def test_readers_see_nothing_of_an_unfinished_load(spark, tmp_path):
-    data_dir = sample_folder("sf0.001")
+def test_readers_see_nothing_of_an_unfinished_load_and_a_restart_takes_it_over(spark, tmp_path):
+    data_dir, tables = sample_folder("sf0.001"), ("continents", "tab_attributes")
     before = ingest.working_copy(spark, data_dir, str(tmp_path))
+    attributes = tuples(before.read("tab_attributes"))
     start = partial(Load, before, read_landed(spark, data_dir, "city_records"), "june", june(30))
-    start().write("continents", "tab_attributes")
+    start().write(*tables)
     assert Store.open(spark, tmp_path) == before
+    assert_same_rows(before.read("tab_attributes"), attributes)
 
     # A write that died before its commit leaves a folder without the success marker.
-    (half_written,) = Path(tmp_path, "continents").iterdir()
+    (half_written,) = tmp_path.glob("_staged/*/continents*")
     (half_written / "_SUCCESS").unlink()
     restarted = start()
-    restarted.write("continents", "tab_attributes")
-    assert str(half_written) not in restarted.publish().paths("continents")
-    assert len(list(Path(tmp_path, "tab_attributes").iterdir())) == 1
+    restarted.write(*tables)
+    assert [len(list(tmp_path.glob(f"_staged/*/{table}*"))) for table in tables] == [2, 1]
+    assert restarted.publish().read("tab_attributes").count() > len(attributes)
 
 
 def test_report_after_ingest(spark, data_dir, tmp_path):

@@ -6,7 +6,7 @@ from itertools import accumulate, product
 from pyspark.sql import functions as F
 
 from tests.support import LONG_AGO, assert_same_rows, final_plan, june, tuples
-from wanderlake.operators.merge import Stamp, new_rows, upsert
+from wanderlake.operators.merge import Stamp, change_set, new_rows
 from wanderlake.operators.ranking import sliced, with_position, with_preceding
 from wanderlake.operators.skyline import contenders, skyline
 from wanderlake.operators.spelling import within_one_edit
@@ -35,12 +35,11 @@ def test_upsert_follows_clocks_and_keeps_audit_columns(spark):
         "key string, value string, seen int",
     )
     now = june(30)
-    merged = upsert(stored, incoming, ["key"], Stamp(now, 100), {"seen": ["value"]})
+    merged = change_set(stored, incoming, ["key"], Stamp(now, 100), {"seen": ["value"]})
     assert_same_rows(
-        merged.withColumn("id", F.least("id", F.lit(101))),
+        merged.withColumn("id", F.least("id", F.lit(101))).drop("old"),
         [
-            (0, "absent", "old", 5, LONG_AGO, None, "unchanged"),
-            (1, "same", "old", 6, LONG_AGO, None, "unchanged"),
+            (1, "same", "old", 6, LONG_AGO, None, "confirmed"),
             (2, "changed", "new", 5, LONG_AGO, now, "updated"),
             (3, "cleared", None, 6, LONG_AGO, now, "updated"),
             (4, "late", "old", 5, LONG_AGO, None, "unchanged"),
@@ -54,8 +53,8 @@ def test_upsert_follows_clocks_and_keeps_audit_columns(spark):
 def test_upsert_keeps_stored_rows_that_share_a_key(spark):
     schema = "id long, key string, created_on timestamp_ntz"
     stored = spark.createDataFrame([(1, "a", LONG_AGO), (2, "a", LONG_AGO)], schema)
-    merged = upsert(stored, stored.select("key").distinct(), ["key"], Stamp(june(30), 2))
-    assert_same_rows(merged.drop("action"), tuples(stored))
+    merged = change_set(stored, stored.select("key").distinct(), ["key"], Stamp(june(30), 2))
+    assert_same_rows(merged.drop("action", "old"), tuples(stored))
 
 
 def test_new_ids_are_unique_and_independent_of_partitioning(spark):

@@ -21,7 +21,7 @@ from tests.support import (
 )
 from wanderlake.operators.lookups import Lookups
 from wanderlake.sources.store import Store, create_store
-from wanderlake.sources.versions import Batch
+from wanderlake.sources.tables import Batch
 from wanderlake.streaming import fetches, fetches_sql, pages, records, records_sql
 
 
@@ -214,7 +214,7 @@ def test_a_late_page_adds_what_is_missing_but_overwrites_nothing(spark, tmp_path
     job()
 
     store = Store.open(spark, store_dir)
-    assert store.version == 2 and contents_of(store) == model.tables
+    assert store.n_batches == 2 and contents_of(store) == model.tables
     assert_same_rows(store.read("page_counts").drop("batch_id"), [(1, 1, 0, 0), (2, 1, 1, 0)])
     assert_same_rows(store.read("rejected_pages").drop("batch_id"), [(3, "page", "no_header")])
 
@@ -253,7 +253,24 @@ def test_a_micro_batch_reads_no_history_of_other_cities_or_days(spark, tmp_path)
         write_table(tmp_path / f"listings/{number}.parquet", "listing_pages", [])
         for (tables, table), job in histories.items():
             job(str(tmp_path / table))
-            parts = tables.open(spark, tmp_path / table).paths(table)
-            assert len(parts) == number + 1
-            for file in Path(parts[-1]).glob("*.parquet"):
+            files = list(Path(tables.open(spark, tmp_path / table).path(table)).glob("*/*.parquet"))
+            assert len(files) == number + 1
+            for file in files:
                 file.write_text("spoilt on purpose, so that reading it again would fail")
+
+
+def test_digests_are_only_appended_and_known_records_write_nothing(spark, tmp_path):
+    def showing(record_id, text):
+        review = {"description": text, "published": "2020-01-01"}
+        return record(record_id, record_id, "Alder", reviews=[review])
+
+    def job(landing):
+        records.track_ranks(spark, landing, f"{tmp_path}/out/ranks")
+        records.feed_unseen_reviews(spark, landing, store_dir, f"{tmp_path}/out/feed")
+        states.append(set(tmp_path.glob("out/*/*.parquet/**/*.parquet")))
+
+    store_dir, states = write_tables(tmp_path / "store"), []
+    first, second = [showing(1, "Calm")], [showing(2, "Loud")]
+    deliver(tmp_path / "in", "city_records", [first, second, first + second], job)
+    assert [file.parent.parent.name for file in states[0] - states[1]] == ["ranks.parquet"]
+    assert states[2] == states[1]

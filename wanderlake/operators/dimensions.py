@@ -1,4 +1,4 @@
-"""Merging city records into the tables that others point to. A merge returns all rows given.
+"""What city records change in the tables that others point to: a `change_set`, or new rows.
 
 Records are reduced to one row per key by a map-side combining aggregate before any join, so a
 city that fills a third of the crawl costs no more to merge than any other.
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from wanderlake.functions.text import fold
 from wanderlake.operators import reshape
 from wanderlake.operators.lookups import GEODATA, Lookups
-from wanderlake.operators.merge import Stamp, upsert
+from wanderlake.operators.merge import Stamp, absent_rows, change_set
 from wanderlake.operators.ranking import first_per_group, last_per_group
 
 COUNTRY_FACTS = ["iso2", "iso3", "iso_numeric", "population", "fips_code", "phone_prefix"]
@@ -26,16 +26,16 @@ def ids_by_name(table: DataFrame, key: str, id_column: str) -> DataFrame:
     return table.select(_name_key(table).alias(key), F.col("id").alias(id_column))
 
 
-def _upsert_by_name(stored: DataFrame, incoming: DataFrame, stamp: Stamp, **rules) -> DataFrame:
-    """`upsert` by folded name, which `incoming` has as `key`."""
-    keyed = stored.withColumn("key", _name_key(stored))
-    return upsert(keyed, incoming, ["key"], stamp, **rules).select(*stored.columns, "action")
+def _keyed(table: DataFrame) -> DataFrame:
+    return table.withColumn("key", _name_key(table))
 
 
-def _add_names(stored: DataFrame, mentions: DataFrame, stamp: Stamp) -> DataFrame:
-    """Insert absent names, spelled as in the earliest record; of several spellings, the least."""
-    incoming = first_per_group(mentions.withColumn("key", fold("name")), ["key"], ["seen", "name"])
-    return _upsert_by_name(stored, incoming.drop("seen"), stamp)
+def mentions(records: DataFrame, with_related: bool) -> DataFrame:
+    """Each `city` that a record names, with its `key`. The record's own has `index` 0."""
+    related = reshape.related_names() if with_related else F.array()
+    names = F.posexplode(F.concat(F.array("city"), related)).alias("index", "city")
+    named = records.select(reshape.seen(), "city_rank", "country", names)
+    return named.withColumn("key", fold("city"))
 
 
 def _latest_per_country_spelling(records: DataFrame, lookups: Lookups) -> DataFrame:
@@ -44,14 +44,14 @@ def _latest_per_country_spelling(records: DataFrame, lookups: Lookups) -> DataFr
     return lookups.add_country_fields(last_per_group(places, ["country"], ["seen"]))
 
 
-def merge_continents(stored: DataFrame, records: DataFrame, stamp: Stamp) -> DataFrame:
-    """Add unseen continents."""
-    return _add_names(
-        stored, records.select(reshape.seen(), F.col("continent").alias("name")), stamp
-    )
+def new_continents(stored: DataFrame, records: DataFrame, stamp: Stamp) -> DataFrame:
+    """The unseen continents, spelled as in the earliest record."""
+    named = _keyed(records.select(reshape.seen(), F.col("continent").alias("name")))
+    incoming = first_per_group(named, ["key"], ["seen", "name"]).drop("seen")
+    return absent_rows(_keyed(stored), incoming, ["key"], stamp)
 
 
-def merge_currencies(
+def currency_changes(
     stored: DataFrame, records: DataFrame, lookups: Lookups, stamp: Stamp
 ) -> DataFrame:
     """Upsert by code. A shared currency is labelled with the country that was seen last."""
@@ -62,10 +62,10 @@ def merge_currencies(
     )
     incoming = last_per_group(supplied.withColumn("key", fold("code")), ["key"], ["seen"])
     keyed = stored.withColumn("key", fold("code"))
-    return upsert(keyed, incoming, ["key"], stamp, {"seen": ["name"]}).drop("key")
+    return change_set(keyed, incoming, ["key"], stamp, {"seen": ["name"]})
 
 
-def merge_countries(
+def country_changes(
     stored: DataFrame, records: DataFrame, lookups: Lookups, continents: DataFrame, stamp: Stamp
 ) -> DataFrame:
     """Upsert by name.
@@ -93,16 +93,17 @@ def merge_countries(
         .select("key", "page.*", "item.*")
         .join(spelled, "continent_key")
     )
-    return _upsert_by_name(
-        stored.withColumn("continent_key", fold("continent")),
+    return change_set(
+        _keyed(stored).withColumn("continent_key", fold("continent")),
         incoming,
+        ["key"],
         stamp,
         updates={"seen": [*from_page, "continent"], "looked_up": COUNTRY_FACTS},
         uncompared=["continent", "currency_name"],
-    ).drop("continent_key")
+    )
 
 
-def merge_cities(
+def city_changes(
     stored: DataFrame,
     records: DataFrame,
     lookups: Lookups,
@@ -115,12 +116,9 @@ def merge_cities(
     Related cities are known by name alone, hence namesakes in different countries merge. With
     `with_stubs`, related names that have neither a row nor a record get a name-only row.
     """
-    related = reshape.related_names() if with_stubs else F.array()
-    names = F.posexplode(F.concat(F.array("city"), related)).alias("index", "city")
-    mentions = records.select(reshape.seen(), "city_rank", "country", names)
     page = F.when(F.col("index") == 0, F.struct("seen", "city", "city_rank", "country"))
     cities = (
-        mentions.withColumn("key", fold("city"))
+        mentions(records, with_stubs)
         .groupBy(F.xxhash64("key"), "key")
         .agg(F.max(page).alias("page"), F.min(F.struct("seen", "city")).alias("mention"))
         .select(
@@ -132,21 +130,25 @@ def merge_cities(
         )
         .join(ids_by_name(countries, "country_key", "id_country"), "country_key", "left")
     )
-    geodata = [F.when(F.col("seen").isNotNull(), F.col(name)).alias(name) for name in GEODATA]
+    has_record = F.col("seen").isNotNull().alias("has_record")
+    geodata = [F.when(has_record, F.col(name)).alias(name) for name in GEODATA]
     incoming = lookups.add_city_fields(cities).select(
-        "key", "seen", F.col("city").alias("name"), "city_rank", "id_country", *geodata
+        "key", "seen", F.col("city").alias("name"), "city_rank", "id_country", *geodata, has_record
     )
     updates = {"seen": ["name", "city_rank", "id_country", *GEODATA]}
-    return _upsert_by_name(stored, incoming, stamp, updates=updates)
+    return change_set(_keyed(stored), incoming, ["key"], stamp, updates)
 
 
 def register_cities(
     stored: DataFrame, records: DataFrame, stamp: Stamp, with_stubs: bool = True
 ) -> DataFrame:
     """Give every unseen city of a record, and related name if `with_stubs`, a name-only row."""
-    related = reshape.related_names() if with_stubs else F.array()
-    names = F.explode(F.concat(F.array("city"), related)).alias("name")
-    return _add_names(stored, records.select(reshape.seen(), names), stamp)
+    incoming = (
+        mentions(records, with_stubs)
+        .groupBy("key")
+        .agg(F.expr("min(struct(seen, city)).city AS name"), F.expr("min(index) = 0 AS has_record"))
+    )
+    return change_set(_keyed(stored), incoming, ["key"], stamp)
 
 
 def pageless_names(records: DataFrame) -> DataFrame:
@@ -170,20 +172,19 @@ def pageless_names(records: DataFrame) -> DataFrame:
     )
 
 
-def add_stubs(stored: DataFrame, pageless: DataFrame, stamp: Stamp) -> DataFrame:
-    """Give the `pageless_names` that are not stored a name-only row."""
-    return _upsert_by_name(stored, pageless.select("key", "name"), stamp)
+def new_stubs(stored: DataFrame, pageless: DataFrame, stamp: Stamp) -> DataFrame:
+    """A name-only row for each of the `pageless_names` that is not stored."""
+    return absent_rows(_keyed(stored), pageless.select("key", "name"), ["key"], stamp)
 
 
-def merge_tabs(stored: DataFrame, records: DataFrame, stamp: Stamp) -> DataFrame:
-    """Add the unseen tabs in which records have a named entry or metric."""
+def new_tabs(stored: DataFrame, records: DataFrame, stamp: Stamp) -> DataFrame:
+    """The unseen tabs in which records have a named entry or metric."""
     tabs = reshape.attribute_names(records).select(F.col("tab").alias("name")).distinct()
-    return _upsert_by_name(stored, tabs.withColumn("key", fold("name")), stamp)
+    return absent_rows(_keyed(stored), _keyed(tabs), ["key"], stamp)
 
 
-def merge_tab_attributes(stored: DataFrame, records: DataFrame, stamp: Stamp) -> DataFrame:
-    """Add unseen attributes, spelled as first seen. A name in two tabs is two attributes."""
+def new_tab_attributes(stored: DataFrame, records: DataFrame, stamp: Stamp) -> DataFrame:
+    """The unseen attributes, spelled as first seen. A name in two tabs is two attributes."""
     names = reshape.attribute_names(records).withColumn("key", fold("name"))
     incoming = reshape.earliest(names, ["tab", "key"], "name")
-    keyed = stored.withColumn("key", fold("name"))
-    return upsert(keyed, incoming, ["key", "tab"], stamp).drop("key")
+    return absent_rows(_keyed(stored), incoming, ["key", "tab"], stamp)

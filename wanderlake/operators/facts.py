@@ -1,7 +1,7 @@
-"""Merging city records into the tables that grow with the cities.
+"""What city records change in the tables that grow with the cities.
 
 `cities` and `attributes` must already hold every name in the records. Values are reduced to one
-row per key before ids are joined on. The upserts return all rows given; the merges of tables
+row per key before ids are joined on. The upserts return a `change_set`; the merges of tables
 that only gain rows return just the rows to append.
 """
 
@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wanderlake.functions.text import fold
+from wanderlake.functions.values import as_date
 from wanderlake.operators import reshape
 from wanderlake.operators.dimensions import ids_by_name
-from wanderlake.operators.merge import Stamp, absent_rows, new_rows, upsert
-from wanderlake.operators.ranking import first_per_group
+from wanderlake.operators.merge import Stamp, absent_rows, change_set, new_rows
 from wanderlake.sources.schemas import ENTRY_LISTS, WEATHER
 
 
@@ -35,7 +35,7 @@ def _with_ids(rows: DataFrame, cities: DataFrame, attributes: DataFrame) -> Data
     return _with_city_id(named, cities)
 
 
-def merge_city_attributes(
+def attribute_changes(
     stored: DataFrame, records: DataFrame, cities: DataFrame, attributes: DataFrame, stamp: Stamp
 ) -> DataFrame:
     """Upsert scores, facts and prices by city and attribute. The latest entry wins."""
@@ -43,7 +43,7 @@ def merge_city_attributes(
     incoming = reshape.latest(
         entries, ["city_key", "tab", "name_key"], "value", "description", "url"
     )
-    return upsert(
+    return change_set(
         stored,
         _with_ids(incoming.withColumnRenamed("value", "attribute_value"), cities, attributes),
         ["id_city", "id_attribute"],
@@ -52,7 +52,7 @@ def merge_city_attributes(
     )
 
 
-def merge_monthly_weather(
+def weather_changes(
     stored: DataFrame, records: DataFrame, cities: DataFrame, attributes: DataFrame, stamp: Stamp
 ) -> DataFrame:
     """Upsert readings by city, metric and month. A month is a position, whatever it is called."""
@@ -61,7 +61,7 @@ def merge_monthly_weather(
         reshape.weather_cells(records), keys, "cell.value", "cell.description"
     )
     incoming = readings.withColumn("tab", F.lit(WEATHER))
-    return upsert(
+    return change_set(
         stored,
         _with_ids(incoming.withColumnRenamed("value", "attribute_value"), cities, attributes),
         ["id_city", "id_attribute", "month_number"],
@@ -107,31 +107,39 @@ def review_marks(reviews: DataFrame) -> DataFrame:
     )
 
 
-def new_reviews(
-    marks: DataFrame, records: DataFrame, cities: DataFrame, stamp: Stamp
-) -> DataFrame:
-    """The reviews dated after all of their city's stored reviews and earlier records' reviews.
-
-    `marks` has each `id_city`'s newest stored date as `last_published`. Each new row also names
-    the `record_id` and `position` that it came from.
+def new_review_days(marks: DataFrame, records: DataFrame, cities: DataFrame) -> DataFrame:
+    """Per `id_city` and `published_date` with reviews to append, the `record_id` that has them.
 
-    Replaying a city's records in order would put a much-fetched city in one task. Instead: a
-    day's reviews are taken from the first record that shows that day, unless a later day was
-    shown before. That needs one row per city and calendar day, however many records there are.
+    Such a day is after the city's `marks` and after all reviews of its earlier records. Replaying
+    a city's records in order would put a much-fetched city in one task. Instead: a day's reviews
+    are taken from the first record that shows that day, unless a later day was shown before. That
+    needs one narrow row per city and calendar day, however many records there are.
     """
-    days = first_per_group(
-        reshape.reviews_by_day(records), ["city_key", "published_date"], ["seen"]
+    shown = reshape.keyed(records, F.col("reviews.published").alias("dates"))
+    days = (
+        shown.select("city_key", "seen", F.explode_outer("dates").alias("published"))
+        .groupBy("city_key", as_date("published").alias("published_date"))
+        .agg(F.min("seen").alias("seen"))
+        .dropna(subset="published_date")
     )
     from_that_day_on = Window.partitionBy("city_key").orderBy(F.desc("published_date"))
-    marks = city_ids(cities).join(marks, "id_city", "left")
-    appended = (
+    newest = marks.groupBy("id_city").agg(F.max("last_published").alias("last_published"))
+    return (
         days.withColumn("reached", F.min("seen").over(from_that_day_on))
         .where("seen = reached")
-        .join(marks, "city_key")
+        .join(city_ids(cities).join(newest, "id_city", "left"), "city_key")
         .where("last_published IS NULL OR published_date > last_published")
-        .select("id_city", "published_date", "seen.record_id", F.inline("reviews"))
+        .select("id_city", "published_date", "seen.record_id")
     )
-    return new_rows(appended, ["record_id", "position"], stamp)
+
+
+def new_reviews(records: DataFrame, days: DataFrame, stamp: Stamp) -> DataFrame:
+    """The reviews of the `new_review_days`, each with its `record_id` and `position` there."""
+    origin = ["record_id", "position"]
+    shown = reshape.reviews(records)
+    shown = shown.select("seen.record_id", "position", "published_date", "description")
+    appended = shown.join(days, ["record_id", "published_date"]).distinct()
+    return new_rows(appended, origin, stamp)
 
 
 def undated_reviews(records: DataFrame) -> DataFrame:

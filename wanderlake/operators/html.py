@@ -263,7 +263,7 @@ def _outlines(pages: DataFrame, keep: Sequence[str]) -> DataFrame:
         for batch in batches:
             known, done, n_chars = outline.KnownTags(), [], 0
             for n_read, cell in enumerate(batch["html"], 1):
-                html = cell.as_py() or ""
+                html = (cell.as_py() or b"").decode(errors="replace")
                 done.append(isolated(html, known))
                 n_chars += len(html)
                 if n_chars >= _CHARS_PER_BATCH or n_read == batch.num_rows:
@@ -271,7 +271,7 @@ def _outlines(pages: DataFrame, keep: Sequence[str]) -> DataFrame:
                     yield rows.append_column("kept", batch["kept"][n_read - len(done) : n_read])
                     done, n_chars = [], 0
 
-    narrow = pages.select(F.struct(*keep).alias("kept"), F.make_valid_utf8("html").alias("html"))
+    narrow = pages.select(F.struct(*keep).alias("kept"), F.col("html").cast("binary"))
     return narrow.mapInArrow(outline_batches, StructType([*added, narrow.schema["kept"]]))
 
 

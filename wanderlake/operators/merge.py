@@ -1,4 +1,4 @@
-"""Merging incoming rows into a stored table. Nothing here ever deletes a row."""
+"""What incoming rows change in a stored table. Nothing here ever deletes a row."""
 
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
@@ -6,7 +6,8 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-INSERTED, UPDATED, UNCHANGED = "inserted", "updated", "unchanged"
+# A confirmed row keeps its values, and only its clock moves on.
+INSERTED, UPDATED, CONFIRMED, UNCHANGED = "inserted", "updated", "confirmed", "unchanged"
 
 # The ids that one batch reserves in a table: about a million million.
 IDS_PER_BATCH = 1 << 40
@@ -28,35 +29,29 @@ class Stamp:
         """The batch time as a SQL literal."""
         return f"TIMESTAMP_NTZ '{self.batch_time}'"
 
-    def new_id(self, keys: Sequence[str]) -> str:
-        """SQL for ids that cannot collide and depend only on the keys, so retries repeat them."""
-        turn = f"row_number() OVER (PARTITION BY lane ORDER BY {', '.join(keys)}) - 1L"
-        return f"{self.last_id}L + ({turn}) * {_LANES} + lane + 1"
 
+def new_rows(rows: DataFrame, keys: Sequence[str], stamp: Stamp) -> DataFrame:
+    """`rows`, which are unique by `keys`, with an `id` and `created_on`.
 
-def _lane(keys: Sequence[str]) -> str:
-    return f"pmod(xxhash64({', '.join(keys)}), {_LANES}) AS lane"
-
-
-def _paired(stored: DataFrame, incoming: DataFrame, keys: Sequence[str], stamp: Stamp) -> DataFrame:
-    """The full outer join of both sides as structs `old` and `new`, with an unused `id` each.
-
-    One shuffle and one sort serve both the pairing and the numbering. The lane follows the first
-    key, so a city's rows stay together, which makes the written table much smaller.
+    The ids cannot collide and depend only on the keys, so a retry repeats them.
     """
-    old = stored.selectExpr(_lane(keys[:1]), *keys, "struct(*) AS old", "NULL AS new")
-    new = incoming.selectExpr(_lane(keys[:1]), *keys, "NULL AS old", "struct(*) AS new")
-    same_key = f"PARTITION BY lane ORDER BY {', '.join(keys)} RANGE CURRENT ROW"
-    both = old.union(new).selectExpr(
-        "old",
-        f"any_value(new, true) OVER ({same_key}) AS new",
-        f"count(old) OVER ({same_key}) AS n_stored",
-        f"{stamp.new_id(keys)} AS id",
+    listed = ", ".join(keys)
+    turn = f"row_number() OVER (PARTITION BY lane ORDER BY {listed}) - 1L"
+    return rows.selectExpr("*", f"pmod(xxhash64({listed}), {_LANES}) AS lane").selectExpr(
+        f"{stamp.last_id}L + ({turn}) * {_LANES} + lane + 1 AS id",
+        "* EXCEPT (lane)",
+        f"{stamp.time} AS created_on",
     )
-    return both.where("old IS NOT NULL OR n_stored = 0")
 
 
-def upsert(
+def absent_rows(
+    stored: DataFrame, incoming: DataFrame, keys: Sequence[str], stamp: Stamp
+) -> DataFrame:
+    """`new_rows` for the incoming keys that are not stored. Only stored keys are read."""
+    return new_rows(incoming.join(stored, list(keys), "left_anti"), keys, stamp)
+
+
+def change_set(
     stored: DataFrame,
     incoming: DataFrame,
     keys: Sequence[str],
@@ -64,47 +59,34 @@ def upsert(
     updates: Mapping[str, Sequence[str]] | None = None,
     uncompared: Collection[str] = (),
 ) -> DataFrame:
-    """The whole merged table: the columns of `stored`, and the `action` taken on each row.
+    """An upsert's result for the incoming keys: the row, its `action`, and if updated the `old`.
 
-    `incoming` has one row per `keys`, and few rows share the first of them. A new key is inserted
-    with a new `id`, and nulls in the columns that `incoming` lacks. A stored key keeps its `id`
-    and `created_on`.
+    `incoming` has one row per `keys`; columns that only it has are passed through. A new key is
+    inserted with a new `id`, and nulls in the columns that `incoming` lacks. A stored key keeps
+    its `id` and `created_on`. Stored rows are only joined, so a bucketed table is not shuffled.
 
     `updates` maps a clock column to the columns it guards; without it, stored rows never change.
     The guarded columns are replaced together, nulls included, if they differ and the incoming
     clock is set and not behind the stored one. `uncompared` columns alone make no difference.
     """
+    offered = new_rows(incoming, keys, stamp)
     values = {name: f"old.{name}" for name in stored.columns}
-    values |= {name: f"if(old IS NULL, new.{name}, old.{name})" for name in incoming.columns}
-    is_updated = "false"
+    for name in offered.columns:
+        values[name] = f"if(old IS NULL, new.{name}, {values.get(name, f'new.{name}')})"
+    is_updated, is_confirmed = "false", "false"
     for clock, guarded in (updates or {}).items():
         values[clock] = f"greatest(old.{clock}, new.{clock})"
         same = " AND ".join(f"old.{c} <=> new.{c}" for c in guarded if c not in uncompared)
         changes = f"new.{clock} = {values[clock]} AND NOT ({same})"
         values |= {c: f"if(old IS NULL OR {changes}, new.{c}, old.{c})" for c in guarded}
         is_updated += f" OR old IS NOT NULL AND {changes}"
+        is_confirmed += f" OR NOT old.{clock} <=> {values[clock]}"
         values["updated_on"] = f"if({is_updated}, {stamp.time}, old.updated_on)"
-    values |= {
-        "id": "coalesce(old.id, id)",
-        "created_on": f"coalesce(old.created_on, {stamp.time})",
-        "action": f"if(old IS NULL, '{INSERTED}', if({is_updated}, '{UPDATED}', '{UNCHANGED}'))",
-    }
-    paired = _paired(stored, incoming, keys, stamp)
-    return paired.selectExpr(*(f"{value} AS {name}" for name, value in values.items()))
-
-
-def new_rows(rows: DataFrame, keys: Sequence[str], stamp: Stamp) -> DataFrame:
-    """`rows`, which are unique by `keys`, with an `id`, `created_on` and `action` to append."""
-    return rows.selectExpr("*", _lane(keys)).selectExpr(
-        f"{stamp.new_id(keys)} AS id",
-        "* EXCEPT (lane)",
-        f"{stamp.time} AS created_on",
-        f"'{INSERTED}' AS action",
+    values["action"] = (
+        f"CASE WHEN old IS NULL THEN '{INSERTED}' WHEN {is_updated} THEN '{UPDATED}'"
+        f" WHEN {is_confirmed} THEN '{CONFIRMED}' ELSE '{UNCHANGED}' END"
     )
-
-
-def absent_rows(
-    stored: DataFrame, incoming: DataFrame, keys: Sequence[str], stamp: Stamp
-) -> DataFrame:
-    """`new_rows` for the incoming keys that are not stored. Only stored keys are read."""
-    return new_rows(incoming.join(stored, list(keys), "left_anti"), keys, stamp)
+    values["old"] = f"if({is_updated}, old, NULL)"
+    new = offered.selectExpr(*keys, "struct(*) AS new")
+    paired = new.join(stored.selectExpr(*keys, "struct(*) AS old"), list(keys), "left")
+    return paired.selectExpr(*(f"{value} AS {name}" for name, value in values.items()))

@@ -94,17 +94,6 @@ def reviews(records: DataFrame) -> DataFrame:
     )
 
 
-def reviews_by_day(records: DataFrame) -> DataFrame:
-    """Per record and valid `published_date`, that day's `reviews` as position and description."""
-    dates = F.transform("reviews.published", as_date).alias("dates")
-    placed = F.expr("transform(reviews, (r, i) -> struct(i + 1 AS position, r.description))")
-    return keyed(records, dates, placed.alias("placed")).selectExpr(
-        *_ORIGIN,
-        """inline(transform(array_distinct(array_compact(dates)), day -> struct(
-            day AS published_date, filter(placed, (_, i) -> dates[i] = day) AS reviews)))""",
-    )
-
-
 def _with_key(rows: DataFrame, name: str) -> DataFrame:
     present = rows.dropna(subset="item").withColumnRenamed("item", name)
     return present.withColumn(f"{name}_key", fold(name))

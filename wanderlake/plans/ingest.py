@@ -5,8 +5,8 @@ in `store_dir` if given, else in a new folder under `spark.checkpoint.dir`.
 """
 
 from collections.abc import Sequence
-from datetime import datetime
-from functools import reduce
+from datetime import datetime, timedelta
+from functools import partial, reduce
 from itertools import pairwise
 from uuid import uuid4
 
@@ -22,16 +22,17 @@ from wanderlake.operators.listings import DEFAULT_BASE_URL, addresses, listed_pa
 from wanderlake.operators.lookups import Lookups
 from wanderlake.operators.merge import INSERTED, UPDATED
 from wanderlake.plans.load import Load, load_pages, load_records
-from wanderlake.session import spread
+from wanderlake.session import run_together, spread
 from wanderlake.sources.landed import landed_path, read_landed, read_landed_at
-from wanderlake.sources.schemas import STORE
-from wanderlake.sources.scratch import new_folder
+from wanderlake.sources.schemas import FOREIGN_KEYS, STORE
+from wanderlake.sources.scratch import materialize, new_folder
 from wanderlake.sources.store import Store, create_store
 
 # Defaults that suit a crawl of June 2024: when its loads ran, and where its batches part.
 BATCH_TIME = datetime(2024, 7, 1)
 SECOND_BATCH_TIME = datetime(2024, 7, 2)
 SECOND_BATCH_FROM = datetime(2024, 6, 8)
+FEED_SECOND_FROM = datetime(2024, 6, 14)
 BACKFILL_CUTS = (datetime(2024, 6, 24), datetime(2024, 6, 19))
 
 # The tables of a city's rows, by the column that counts them in a summary.
@@ -45,11 +46,20 @@ _CITY_TABLES = {
 }
 
 
-def working_copy(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> Store:
-    """The store in `store_dir`, which starts as a copy of the one in `data_dir` if it is new."""
-    if store_dir and (existing := Store.open(spark, store_dir)).folders:
-        return existing
-    return Store.open(spark, data_dir).share_with(store_dir or new_folder(spark, "store"))
+def working_copy(
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    needed: Sequence[str] = tuple(STORE),
+) -> Store:
+    """The store in `store_dir`, which starts as a copy of the one in `data_dir` if it is new.
+
+    Without a `store_dir`, the copy is made in the shared folder, of the `needed` tables only.
+    """
+    if not store_dir:
+        return Store.open(spark, data_dir).copy_to(new_folder(spark, "store"), needed)
+    existing = Store.open(spark, store_dir).settled()
+    return existing if existing.present else Store.open(spark, data_dir).copy_to(store_dir)
 
 
 def new_batch_id() -> str:
@@ -99,23 +109,73 @@ def setup_store(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per `phase` and table tells whether the phase created it, and its rows afterwards.
     """
-    store_dir = Store.open(spark, data_dir).copy_to(new_folder(spark, "store")).root
-    phases = []
+    given = [table for table in Store.open(spark, data_dir).present if table in STORE]
+    store_dir, phases = working_copy(spark, data_dir, needed=given).root, []
     for phase in ("keep", "force"):
         created = create_store(spark, store_dir, force=phase == "force")
         store = Store.open(spark, store_dir)
         rows = {table: store.read(table).select("id") for table in STORE}
-        phases.append(
-            _per_table(spark, rows, n_rows=F.count("*")).select(
-                F.lit(phase).alias("phase"),
-                "table_name",
-                F.col("table_name").isin(created).alias("created"),
-                "n_rows",
-            )
+        counts = _per_table(spark, rows, n_rows=F.count("*")).select(
+            F.lit(phase).alias("phase"),
+            "table_name",
+            F.col("table_name").isin(created).alias("created"),
+            "n_rows",
         )
+        phases.append(materialize(counts, phase))
     return reduce(DataFrame.union, phases)
 
 
+def audit_tables(spark: SparkSession, store_dir: str, updated_at: datetime) -> DataFrame:
+    """Per table: `n_rows`, `n_updated` at the given time, and `n_orphans`.
+
+    The tables are read as any other program would read them, as Parquet at their paths.
+    """
+    tables = run_together(spark, spark.read.parquet, (f"{store_dir}/{t}.parquet" for t in STORE))
+    tables = dict(zip(STORE, tables))
+
+    def flagged(table: str) -> DataFrame:
+        rows, is_orphan = tables[table], F.lit(False)
+        for child, column, parent in FOREIGN_KEYS:
+            if child == table and column != "id_country":
+                known = tables[parent].selectExpr(f"id AS {column}", f"true AS has_{column}")
+                rows = rows.join(known, column, "left")
+                is_orphan |= F.isnull(f"has_{column}")
+        updated_on = F.col("updated_on") if "updated_on" in rows.columns else F.lit(None)
+        is_updated = updated_on.eqNullSafe(timestamp(updated_at))
+        return rows.select(is_updated.alias("is_updated"), is_orphan.alias("is_orphan"))
+
+    return _per_table(
+        spark,
+        {table: flagged(table) for table in STORE},
+        n_rows=F.count("*"),
+        n_updated=F.count_if("is_updated"),
+        n_orphans=F.count_if("is_orphan"),
+    )
+
+
+def rebuild_store(
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    batch_time: datetime = BATCH_TIME,
+) -> DataFrame:
+    """Load the records, throw the store away, and build it again from the same batch alone.
+
+    Returns `audit_tables` after each `phase`: 'loaded', 'reset' and 'rebuilt'.
+    """
+    store = working_copy(spark, data_dir, store_dir)
+    records = read_landed(spark, data_dir, "city_records")
+    lookups = Lookups.read(spark, data_dir).materialized()
+    load = partial(load_records, store, records, lookups, new_batch_id(), batch_time)
+    reset = partial(create_store, spark, store.root, force=True, n_parts=store.n_parts)
+    audits = []
+    for phase, step in {"loaded": load, "reset": reset, "rebuilt": load}.items():
+        step()
+        audit = audit_tables(spark, store.root, batch_time)
+        audits.append(materialize(audit.select(F.lit(phase).alias("phase"), "*"), phase))
+    return reduce(DataFrame.union, audits)
+
+
 def scrape(
     store: Store,
     listings_path: str,
@@ -125,14 +185,15 @@ def scrape(
     batch_time: datetime,
     tile_limit: int | None = None,
     base_url: str = DEFAULT_BASE_URL,
+    with_change_feed: bool = False,
 ) -> Store:
     """Load the fetched pages that a listing's valid tiles lead to, and return the store."""
     if store.has_taken(batch_id):
-        return store
+        return store.settled()
     listings = spread(read_landed_at(store.spark, listings_path, "listing_pages"))
     pages = read_landed_at(store.spark, pages_path, "city_pages")
     wanted = listed_pages(pages, addresses(listings, base_url, tile_limit))
-    return load_pages(store, wanted, lookups, batch_id, batch_time)
+    return load_pages(store, wanted, lookups, batch_id, batch_time, with_change_feed)
 
 
 def scrape_to_store(
@@ -161,20 +222,47 @@ def load_city_records(
     lookups = Lookups.read(spark, data_dir)
     load = Load(before, records, new_batch_id(), batch_time, lookups)
     load.write(*STORE, rejected_reviews=undated_reviews(records))
+    stored = {table: before.read(table).select("id") for table in STORE}
+    sizes = materialize(_per_table(spark, stored, n_before=F.count("*")), "table-sizes")
     load.publish()
 
     action = F.col("action")
-    rows = {
-        table: load.outcome(table).select(action).union(before.read(table).select(F.lit(None)))
-        for table in STORE
-    }
-    return _per_table(
+    outcomes = _per_table(
         spark,
-        rows,
-        n_before=F.count_if(action.isNull()),
+        {table: load.outcome(table).select(action) for table in STORE},
         n_inserted=F.count_if(action == INSERTED),
         n_updated=F.count_if(action == UPDATED),
-        n_after=F.count(action),
+        n_after=F.count("*"),
+    )
+    return sizes.join(outcomes, "table_name")
+
+
+def load_change_feed(
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    second_from: datetime = FEED_SECOND_FROM,
+) -> DataFrame:
+    """Load the records in two batches and deliver the second again, keeping a change feed.
+
+    Returns, from the feed, the rows that each `batch` inserted and updated per table and
+    `owner_key`: the folded name of the row's city, or else the row's own folded name or code.
+    """
+    store = working_copy(spark, data_dir, store_dir)
+    first, second = two_batches(read_landed(spark, data_dir, "city_records"), second_from)
+    lookups, series = Lookups.read(spark, data_dir).materialized(), new_batch_id()
+    for number, records in enumerate((first, second, second), 1):
+        at = BATCH_TIME + timedelta(days=number - 1)
+        store = load_records(store, records, lookups, f"{series}-{number}", at, True)
+    action, number = F.col("action"), F.substring_index("batch_id", "-", -1).cast("int")
+    return (
+        store.read("changes")
+        .where(F.col("batch_id").startswith(series))
+        .groupBy(number.alias("batch"), "table_name", "owner_key")
+        .agg(
+            F.count_if(action == INSERTED).alias("n_inserted"),
+            F.count_if(action == UPDATED).alias("n_updated"),
+        )
     )
 
 

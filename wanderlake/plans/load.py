@@ -1,58 +1,47 @@
 """Loading one batch of city records, or of the pages they come from, into a store."""
 
 import logging
+from collections.abc import Callable
+from concurrent.futures import Future
 from contextlib import closing
 from dataclasses import dataclass, field
 from datetime import datetime
-from functools import partial
+from functools import partial, reduce
 from operator import call
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wanderlake.functions.text import fold
-from wanderlake.operators import dimensions, facts
+from wanderlake.operators import dimensions, facts, pages
 from wanderlake.operators.lookups import Lookups
-from wanderlake.operators.merge import IDS_PER_BATCH, UNCHANGED, Stamp
-from wanderlake.operators.pages import page_counts, parse_pages, rejects, to_records
-from wanderlake.operators.reshape import related_names
+from wanderlake.operators.merge import IDS_PER_BATCH, INSERTED, UNCHANGED, UPDATED, Stamp
 from wanderlake.session import run_together
-from wanderlake.sources.schemas import STORE
+from wanderlake.sources.buckets import joining_by_bucket
+from wanderlake.sources.schemas import CLOCKS, FOREIGN_KEYS, STORE
 from wanderlake.sources.scratch import ScratchFolder
 from wanderlake.sources.store import Store
-from wanderlake.sources.versions import Batch, Parts
+from wanderlake.sources.tables import Batch
 
 logger = logging.getLogger(__name__)
 
-# The tables that others point to. Within a chain, each table needs the one before it.
-_PARENT_CHAINS = (
-    ("continents", "countries", "cities"),
-    ("currencies",),
-    ("tabs",),
-    ("tab_attributes",),
-)
-_PARENTS = {table for chain in _PARENT_CHAINS for table in chain}
+_CITY_TABLES = {table for table, column, _ in FOREIGN_KEYS if column == "id_city"}
 
-# The tables that only gain rows, and how to find those.
-_ADDITIONS = {
-    "photos": facts.new_photos,
-    "pros_and_cons": facts.new_pros_and_cons,
-    "city_relationships": facts.new_relationships,
-}
+_WHOLE_JSON = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
 @dataclass
 class Load:
     """A batch of city records on its way into a store, which shows nothing of it until `publish`.
 
-    Every table is written once and read back, so children see the very ids that their parents
-    stored. After a failure, start a `Load` with the same batch id and input: it takes over the
-    finished tables from storage and writes the rest.
+    For each table, the records are compared with the stored rows of their own cities, and the
+    resulting change set is staged. New rows are appended. A part is rewritten only if a row in it
+    is updated, or confirmed by a later record than before.
 
-    The small tables are written whole, and reviews are appended. Of every other table, only the
-    parts that the batch's cities fall into are read and written again.
-
-    Currencies, countries and cities need `lookups`; links can be written only `with_stubs`.
+    After a failure, start a `Load` with the same batch id and input: it takes over what is staged
+    and does the rest. Currencies, countries and cities need `lookups`. Without them, unseen cities
+    only get a name-only row to be pointed to. Links can be written only `with_stubs`.
     """
 
     store: Store
@@ -62,163 +51,214 @@ class Load:
     lookups: Lookups | None = None
     with_stubs: bool = True
     batch: Batch = field(init=False)
-    _stamps: dict[str, Stamp] = field(init=False, default_factory=dict)
-    _parts: dict[str, set[int]] = field(init=False, default_factory=dict)
+    _results: dict[str, Future] = field(init=False, default_factory=dict)
 
     def __post_init__(self) -> None:
         self.batch = Batch(self.store, self.batch_id)
 
+    @property
+    def stamp(self) -> Stamp:
+        """The time for this batch's rows, and a range of ids reserved for them in every table."""
+        return self._once("stamp", lambda: Stamp(self.batch_time, self.store.last_id()))
+
     def write(self, *tables: str, **logs: DataFrame) -> None:
-        """Merge the records into the given tables, parents first, and append to the given logs.
+        """Merge the records into tables, whose parents must be among them, and append to logs.
 
-        If cities are not among the tables but their children are, unseen cities get a name-only
-        row to be pointed to. Any other parent must be among the tables or already be written.
+        All tables start together, and each waits only for the change sets of its parents.
         """
-        spark = self.store.spark
-        chains = [[table for table in chain if table in tables] for chain in _PARENT_CHAINS]
-        children = [table for table in tables if table not in _PARENTS]
-        steps = [partial(self._merge, *chain) for chain in chains if chain]
+        steps = [partial(self._merge, table) for table in tables]
         steps += [partial(self._log, name, rows) for name, rows in logs.items()]
-        if children and "cities" not in tables:
-            steps.append(self.register_cities)
-        preparations = [partial(self.stamp, table) for table in tables]
-        if children or "cities" in tables:
-            preparations.append(partial(self.parts, "cities"))
-        run_together(spark, call, preparations)
-        run_together(spark, call, steps)
-        if children:
-            # All tables of a city's rows are split alike, so their parts are found once.
-            self.parts("city_attributes")
-        run_together(spark, self._merge, children)
-
-    def register_cities(self) -> None:
-        """Instead of merging cities, only give the unseen ones an id."""
-        given = self.stored("cities"), self.records, self.stamp("cities"), self.with_stubs
-        self.replace("cities", dimensions.register_cities(*given))
-
-    def publish(self) -> Store:
-        """Show the written tables to readers, all at once."""
-        return self.batch.publish()
+        with joining_by_bucket(self.records.sparkSession), joining_by_bucket(self.store.spark):
+            run_together(self.store.spark, call, steps)
 
-    def outcome(self, table: str) -> DataFrame:
-        """A written table as read back, with the `action` that this batch took on each row."""
-        others = self.batch.kept(table).withColumn("action", F.lit(UNCHANGED))
-        return self.batch.written(table, "action string").union(others)
-
-    def parts(self, table: str) -> Parts:
-        """The parts of a table that this batch can affect; None if the table has no parts."""
-        rule = Store.part_rules.get(table)
-        if rule and rule not in self._parts:
-            related = related_names() if table == "cities" and self.with_stubs else F.array()
-            names = self.records.select(F.explode(F.concat(F.array("city"), related)).alias("name"))
-            touched = names.distinct().select(fold("name").alias("key"))
-            if table != "cities":
-                touched = self._cities().join(touched, "key").selectExpr("id AS id_city")
-            self._parts[rule] = self.store.parts_of(table, touched)
-        return self._parts.get(rule)
+    def upsert(self, table: str, changes: DataFrame) -> None:
+        """Apply a staged change set to one of the tables whose rows can be updated."""
+        action = F.col("action")
+        author = F.when(action == UPDATED, self.batch_id).otherwise(F.col("updated_by"))
+        rows = changes.where(action != UNCHANGED).withColumn("updated_by", author)
+        self.batch.update(table, rows, is_new=action == INSERTED)
 
-    def stored(self, table: str) -> DataFrame:
-        """The stored rows in the parts that this batch can affect, with their clocks."""
-        return self.store.read_for_update(table, self.parts(table))
+    def write_change_feed(self) -> None:
+        """After `write` for all tables, log every inserted and updated row in `changes`."""
+        self._log("changes", reduce(DataFrame.union, map(self._feed, STORE)))
 
-    def replace(self, table: str, rows: DataFrame) -> None:
-        """Write `rows` in the place of the `stored` ones."""
-        self.batch.replace(table, rows, self.parts(table))
-
-    def stamp(self, table: str) -> Stamp:
-        """The time for this batch's rows in a table, and a range of ids reserved for them."""
-        if table not in self._stamps:
-            self._stamps[table] = Stamp(self.batch_time, self.store.last_id(table))
-            self.batch.counters[table] = self._stamps[table].last_id + IDS_PER_BATCH
-        return self._stamps[table]
-
-    def _log(self, name: str, rows: DataFrame) -> None:
-        self.batch.append(name, rows.withColumn("batch_id", F.lit(self.batch_id)))
+    def publish(self) -> Store:
+        """Show the written tables to readers."""
+        self.batch.counters["last_id"] = self.stamp.last_id + IDS_PER_BATCH
+        self.store = self.batch.publish()
+        return self.store
 
-    def _cities(self) -> DataFrame:
-        """The parts of cities that this batch wrote, which hold every city that it names."""
-        return self.batch.written("cities", "key string")
-
-    def _merge(self, *tables: str) -> None:
-        for table in tables:
-            if table == "reviews":
-                self._append_reviews()
-            else:
-                self.replace(table, self._rows(table))
-
-    def _append_reviews(self) -> None:
-        marks, stamp = self.stored("review_marks"), self.stamp("reviews")
-        self.batch.append("reviews", facts.new_reviews(marks, self.records, self._cities(), stamp))
-        dates = marks.union(self.batch.written("reviews").select("id_city", "published_date"))
-        newest = F.max("last_published").alias("last_published")
-        self.replace("review_marks", dates.groupBy("id_city").agg(newest))
-
-    def _rows(self, table: str) -> DataFrame:
-        """The `stored` rows of a table after the merge."""
-        given, stamp = (self.stored(table), self.records), self.stamp(table)
-        lookups, parent = self.lookups, self.batch.after.read
+    def outcome(self, table: str) -> DataFrame:
+        """A table as read back after `publish`, with the `action` of this batch on each row."""
+        action = F.when(F.col("id") > self.stamp.last_id, INSERTED)
+        if table in CLOCKS:
+            action = action.when(F.col("updated_by") == self.batch_id, UPDATED)
+        return self.store.read_for_update(table).withColumn("action", action.otherwise(UNCHANGED))
+
+    def changes(self, table: str) -> DataFrame:
+        """The staged change set of a table: all incoming keys, or if it only gains rows, those."""
+
+        def stage() -> DataFrame:
+            if table in CLOCKS:
+                return self.batch.stage(f"{table}-changes", self.compare(table))
+            return self.batch.append(table, self.compare(table))
+
+        return self._once(table, stage)
+
+    def compare(self, table: str) -> DataFrame:
+        """The plan for a table's change set."""
+        if table == "reviews":
+            return facts.new_reviews(self.records, self._review_days(), self.stamp)
+        given, stamp, lookups = (self.stored(table), self.records), self.stamp, self.lookups
         match table:
             case "continents":
-                return dimensions.merge_continents(*given, stamp)
+                return dimensions.new_continents(*given, stamp)
             case "currencies":
-                return dimensions.merge_currencies(*given, lookups, stamp)
+                return dimensions.currency_changes(*given, lookups, stamp)
             case "countries":
-                return dimensions.merge_countries(*given, lookups, parent("continents"), stamp)
+                return dimensions.country_changes(*given, lookups, self._grown("continents"), stamp)
+            case "cities" if lookups is None:
+                return dimensions.register_cities(*given, stamp, self.with_stubs)
             case "cities":
-                countries = parent("countries")
-                return dimensions.merge_cities(*given, lookups, countries, stamp, self.with_stubs)
+                countries = self.changes("countries")
+                return dimensions.city_changes(*given, lookups, countries, stamp, self.with_stubs)
             case "tabs":
-                return dimensions.merge_tabs(*given, stamp)
+                return dimensions.new_tabs(*given, stamp)
             case "tab_attributes":
-                return dimensions.merge_tab_attributes(*given, stamp)
+                return dimensions.new_tab_attributes(*given, stamp)
             case "city_attributes":
-                attributes = parent("tab_attributes")
-                return facts.merge_city_attributes(*given, self._cities(), attributes, stamp)
+                parents = self.changes("cities"), self._grown("tab_attributes")
+                return facts.attribute_changes(*given, *parents, stamp)
             case "monthly_weather":
-                attributes = parent("tab_attributes")
-                return facts.merge_monthly_weather(*given, self._cities(), attributes, stamp)
-            case _ if table in _ADDITIONS:
-                unchanged = given[0].withColumn("action", F.lit(UNCHANGED))
-                return unchanged.unionByName(_ADDITIONS[table](*given, self._cities(), stamp))
+                parents = self.changes("cities"), self._grown("tab_attributes")
+                return facts.weather_changes(*given, *parents, stamp)
+            case "photos":
+                return facts.new_photos(*given, self.changes("cities"), stamp)
+            case "pros_and_cons":
+                return facts.new_pros_and_cons(*given, self.changes("cities"), stamp)
+            case "city_relationships":
+                return facts.new_relationships(*given, self.changes("cities"), stamp)
         raise ValueError(f"records are not merged into {table!r}")
 
+    def stored(self, table: str) -> DataFrame:
+        """The stored rows that this batch can affect, with their clocks.
+
+        Spark skips the parts of other cities. The batch's cities are a written table of known
+        size, so while they are few it also drops the rows of other cities in the scan.
+        """
+        if table == "cities":
+            names = dimensions.mentions(self.records, self.with_stubs).select("key")
+            return self.store.read_for_update(table, self.store.parts_of(table, names))
+        if table not in Store.layouts:
+            return self.store.read_for_update(table)
+        owners = self.changes("cities").where("has_record").selectExpr("id AS id_city")
+        # All tables of a city's rows are split alike, so their parts are found once.
+        parts = self._once("parts", lambda: self.store.parts_of(table, owners))
+        return self.store.read_for_update(table, parts).join(owners, "id_city", "left_semi")
+
+    def _once(self, name: str, compute: Callable):
+        """The first thread that asks for a result computes it, and the others wait."""
+        mine = Future()
+        if self._results.setdefault(name, mine) is mine:
+            try:
+                mine.set_result(compute())
+            except BaseException as error:
+                mine.set_exception(error)
+        return self._results[name].result()
+
+    def _grown(self, table: str) -> DataFrame:
+        return self.store.read(table).unionByName(self.changes(table))
+
+    def _merge(self, table: str) -> None:
+        if table in CLOCKS:
+            self.upsert(table, self.changes(table))
+        elif table == "reviews":
+            run_together(self.store.spark, call, [partial(self.changes, table), self._raise_marks])
+        else:
+            self.changes(table)
+
+    def _review_days(self) -> DataFrame:
+        def stage() -> DataFrame:
+            given = self.stored("review_marks"), self.records, self.changes("cities")
+            return self.batch.stage("review-days", facts.new_review_days(*given))
+
+        return self._once("review days", stage)
+
+    def _raise_marks(self) -> None:
+        newest = F.max("published_date").alias("last_published")
+        self.batch.append("review_marks", self._review_days().groupBy("id_city").agg(newest))
+
+    def _log(self, name: str, rows: DataFrame) -> None:
+        self.batch.append(name, rows.withColumn("batch_id", F.lit(self.batch_id)))
+
+    def _feed(self, table: str) -> DataFrame:
+        columns, rows = StructType.fromDDL(STORE[table]).names, self.changes(table)
+        if table not in CLOCKS:
+            rows = rows.withColumns({"action": F.lit(INSERTED), "old": F.struct(columns)})
+        rows = rows.where(F.col("action").isin(INSERTED, UPDATED))
+        if table in _CITY_TABLES:
+            owners = dimensions.ids_by_name(self.changes("cities"), "owner_key", "id_city")
+            rows = rows.join(owners, "id_city")
+        else:
+            rows = rows.withColumn("owner_key", fold("code" if table == "currencies" else "name"))
+        old = F.when(F.col("action") == UPDATED, F.struct(*(f"old.{name}" for name in columns)))
+        return rows.select(
+            F.lit(table).alias("table_name"),
+            "owner_key",
+            "action",
+            F.to_json(old, _WHOLE_JSON).alias("old"),
+            F.to_json(F.struct(columns), _WHOLE_JSON).alias("new"),
+        )
+
 
 def load_records(
-    store: Store, records: DataFrame, lookups: Lookups, batch_id: str, batch_time: datetime
+    store: Store,
+    records: DataFrame,
+    lookups: Lookups,
+    batch_id: str,
+    batch_time: datetime,
+    with_change_feed: bool = False,
+    **logs: DataFrame,
 ) -> Store:
     """Merge city records into all twelve tables, and return the store as it then is.
 
     A batch id that the store has already taken changes nothing. Reviews without a valid date go
-    to the store's `rejected_reviews`.
+    to the store's `rejected_reviews`. `with_change_feed` keeps what `Store.changes` reads.
     """
+    store = store.settled()
     if store.has_taken(batch_id):
         return store
     load = Load(store, records, batch_id, batch_time, lookups)
-    load.write(*STORE, rejected_reviews=facts.undated_reviews(records))
+    load.write(*STORE, rejected_reviews=facts.undated_reviews(records), **logs)
+    if with_change_feed:
+        load.write_change_feed()
     return load.publish()
 
 
 def load_pages(
-    store: Store, pages: DataFrame, lookups: Lookups, batch_id: str, batch_time: datetime
+    store: Store,
+    fetched: DataFrame,
+    lookups: Lookups,
+    batch_id: str,
+    batch_time: datetime,
+    with_change_feed: bool = False,
 ) -> Store:
-    """`load_records` for fetched pages, which also fills `rejected_pages` and `page_counts`.
+    """`load_records` for pages, which also fills `rejected_pages`, `dead_letters`, `page_counts`.
 
     The pages are parsed once into a scratch table, from which each merge reads only its columns.
     """
+    store = store.settled()
     if store.has_taken(batch_id):
         return store
-    parsed = parse_pages(pages).drop("labels")
     with closing(ScratchFolder(store.spark, "parsed-pages")) as staging:
-        parsed.write.parquet(staging.path)
-        staged = store.spark.read.schema(parsed.schema).parquet(staging.path)
-        load = Load(store, to_records(staged), batch_id, batch_time, lookups)
-        load.write(
-            *STORE,
-            rejected_pages=rejects(staged),
-            rejected_reviews=facts.undated_reviews(load.records),
-            page_counts=page_counts(staged),
+        parsed = pages.write_parts(pages.parse_pages(fetched), staging.path)
+        store = load_records(
+            *(store, pages.to_records(parsed), lookups, batch_id, batch_time, with_change_feed),
+            rejected_pages=pages.rejects(parsed),
+            dead_letters=pages.dead_letters(parsed),
+            page_counts=pages.page_counts(parsed),
         )
-    published = load.publish()
     if logger.isEnabledFor(logging.INFO):
-        logger.info("loaded pages: %s", load.batch.written("page_counts").first().asDict())
-    return published
+        counts = store.read("page_counts").where(F.col("batch_id") == batch_id)
+        logger.info("loaded pages: %s", counts.first().asDict())
+    return store

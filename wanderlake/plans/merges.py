@@ -17,7 +17,7 @@ from wanderlake.operators import dimensions
 from wanderlake.operators.dimensions import COUNTRY_FACTS, ids_by_name
 from wanderlake.operators.facts import attribute_ids, city_ids, undated_reviews
 from wanderlake.operators.lookups import GEODATA, Lookups
-from wanderlake.operators.merge import INSERTED, UNCHANGED, UPDATED
+from wanderlake.operators.merge import INSERTED, UPDATED
 from wanderlake.plans.ingest import (
     BATCH_TIME,
     SECOND_BATCH_FROM,
@@ -27,31 +27,34 @@ from wanderlake.plans.ingest import (
     working_copy,
 )
 from wanderlake.plans.load import Load
+from wanderlake.sources.buckets import joining_by_bucket
 from wanderlake.sources.landed import read_landed
-from wanderlake.sources.schemas import WEATHER
-from wanderlake.sources.scratch import materialize
+from wanderlake.sources.schemas import LANDED, WEATHER
+from wanderlake.sources.scratch import empty_frame, materialize
 from wanderlake.sources.store import Store
-from wanderlake.sources.versions import Batch
+
+_GEOGRAPHY = ("continents", "currencies", "countries")
+_DICTIONARY = ("tabs", "tab_attributes")
 
 
 def _begin(
-    spark: SparkSession,
-    data_dir: str,
-    store_dir: str | None,
-    at: datetime,
-    lookups: Lookups | None = None,
-    with_stubs: bool = False,
+    spark: SparkSession, data_dir: str, store_dir: str | None, at: datetime, *tables: str
 ) -> Load:
-    store = working_copy(spark, data_dir, store_dir)
+    """A load for some tables. It looks up records only if it writes currencies."""
+    store = working_copy(spark, data_dir, store_dir, tables)
     records = read_landed(spark, data_dir, "city_records")
-    return Load(store, records, new_batch_id(), at, lookups, with_stubs)
+    lookups = Lookups.read(spark, data_dir) if "currencies" in tables else None
+    return Load(store, records, new_batch_id(), at, lookups, "city_relationships" in tables)
 
 
-def _merged(load: Load, *tables: str) -> DataFrame:
-    """Write and publish the tables, and return the outcome for the last of them."""
-    load.write(*tables)
+def _merged(
+    spark: SparkSession, data_dir: str, store_dir: str | None, at: datetime, *tables: str
+) -> Load:
+    load = _begin(spark, data_dir, store_dir, at, *tables)
+    logs = {"rejected_reviews": undated_reviews(load.records)} if "reviews" in tables else {}
+    load.write(*tables, **logs)
     load.publish()
-    return load.outcome(tables[-1])
+    return load
 
 
 def _with_city_key(load: Load, rows: DataFrame) -> DataFrame:
@@ -62,7 +65,7 @@ def merge_continents(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, at: datetime = BATCH_TIME
 ) -> DataFrame:
     """Add the continents that the store has not seen. A stored spelling never changes."""
-    continents = _merged(_begin(spark, data_dir, store_dir, at), "continents")
+    continents = _merged(spark, data_dir, store_dir, at, "continents").outcome("continents")
     return continents.select(fold("name").alias("continent_key"), "name", "action")
 
 
@@ -70,16 +73,16 @@ def merge_currencies(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, at: datetime = BATCH_TIME
 ) -> DataFrame:
     """Upsert the currencies of the countries that records match in the lookup."""
-    load = _begin(spark, data_dir, store_dir, at, Lookups.read(spark, data_dir))
-    return _merged(load, "currencies").select(fold("code").alias("code_key"), "name", "action")
+    currencies = _merged(spark, data_dir, store_dir, at, "currencies").outcome("currencies")
+    return currencies.select(fold("code").alias("code_key"), "name", "action")
 
 
 def merge_countries(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, at: datetime = BATCH_TIME
 ) -> DataFrame:
     """Upsert countries with their continent, currency, codes and population."""
-    load = _begin(spark, data_dir, store_dir, at, Lookups.read(spark, data_dir))
-    return _merged(load, "continents", "currencies", "countries").select(
+    load = _merged(spark, data_dir, store_dir, at, *_GEOGRAPHY)
+    return load.outcome("countries").select(
         fold("name").alias("country_key"),
         "name",
         fold("continent").alias("continent_key"),
@@ -93,8 +96,8 @@ def merge_cities(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, at: datetime = BATCH_TIME
 ) -> DataFrame:
     """Upsert the cities that have records, filling in stubs under the ids they already have."""
-    load = _begin(spark, data_dir, store_dir, at, Lookups.read(spark, data_dir))
-    cities = _merged(load, "continents", "currencies", "countries", "cities")
+    load = _merged(spark, data_dir, store_dir, at, *_GEOGRAPHY, "cities")
+    cities = load.outcome("cities")
     countries = ids_by_name(load.outcome("countries"), "country_key", "id_country")
     return cities.join(countries, "id_country", "left").select(
         fold("name").alias("city_key"),
@@ -125,13 +128,14 @@ def insert_stub_cities(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, at: datetime = BATCH_TIME
 ) -> DataFrame:
     """Add name-only rows for related cities without a row or a record, and count who names them."""
-    load = _begin(spark, data_dir, store_dir, at, with_stubs=True)
+    load = _begin(spark, data_dir, store_dir, at, "cities")
     pageless = materialize(dimensions.pageless_names(load.records), "pageless-names")
-    merged = dimensions.add_stubs(load.stored("cities"), pageless, load.stamp("cities"))
-    load.replace("cities", merged)
+    stored = load.store.read_for_update("cities", load.store.parts_of("cities", pageless))
+    load.batch.append("cities", dimensions.new_stubs(stored, pageless, load.stamp))
     load.publish()
-    stubs = load.outcome("cities").where(F.col("action") == INSERTED).join(pageless, "name")
-    return stubs.select(F.col("key").alias("city_key"), "name", "n_records")
+    stubs = load.outcome("cities").where(F.col("action") == INSERTED)
+    counted = stubs.join(pageless.drop("name"), "key")
+    return counted.select(F.col("key").alias("city_key"), "name", "n_records")
 
 
 def assign_city_ids(
@@ -141,18 +145,21 @@ def assign_city_ids(
     second_from: datetime = SECOND_BATCH_FROM,
 ) -> DataFrame:
     """Register all named cities in two batches, and show their ids before, between and after."""
-    versions = [working_copy(spark, data_dir, store_dir)]
+    columns = ["stored_id", "id_after_first", "id"]
+
+    def ids(column: str) -> DataFrame:
+        return materialize(ids_by_name(store.read("cities"), "city_key", column), "city-ids")
+
+    store = working_copy(spark, data_dir, store_dir, ["cities"])
     batches = two_batches(read_landed(spark, data_dir, "city_records"), second_from)
-    for records, batch_time in zip(batches, (BATCH_TIME, SECOND_BATCH_TIME)):
-        load = Load(versions[-1], records, new_batch_id(), batch_time)
-        load.register_cities()
-        versions.append(load.publish())
+    states = [ids(columns[0])]
+    for records, batch_time, column in zip(batches, (BATCH_TIME, SECOND_BATCH_TIME), columns[1:]):
+        load = Load(store, records, new_batch_id(), batch_time)
+        load.write("cities")
+        store = load.publish()
+        states.append(ids(column))
 
-    columns = ["stored_id", "id_after_first", "id"]
-    stored, first, second = (
-        ids_by_name(store.read("cities"), "city_key", name)
-        for store, name in zip(versions, columns)
-    )
+    stored, first, second = states
     first_batch = (
         F.when(F.col("stored_id").isNotNull(), 0)
         .when(F.col("id_after_first").isNotNull(), 1)
@@ -169,31 +176,27 @@ def backfill_city_geodata(
 
     Unlike a load, this leaves a city that misses the lookup as it is.
     """
-    store = working_copy(spark, data_dir, store_dir)
+    store = working_copy(spark, data_dir, store_dir, ["cities"])
+    load = Load(store, empty_frame(spark, LANDED["city_records"]), new_batch_id(), at)
     lookups = Lookups.read(spark, data_dir)
     stored = store.read_for_update("cities")
     old = F.struct(*GEODATA).alias("old")
     set_aside = stored.select("*", F.col("name").alias("city"), old).drop(*GEODATA)
     changes = F.col("city_matched") & ~F.col("old").eqNullSafe(F.struct(*GEODATA))
-    refreshed = lookups.add_city_fields(set_aside).withColumns(
-        {
-            **{c: F.when(changes, F.col(c)).otherwise(F.col("old")[c]) for c in GEODATA},
-            "updated_on": F.when(changes, timestamp(at)).otherwise(F.col("updated_on")),
-            "action": F.when(changes, UPDATED).otherwise(UNCHANGED),
-        }
-    )
-    batch = Batch(store, new_batch_id())
-    batch.replace("cities", refreshed.select(*stored.columns, "action"))
-    batch.publish()
-    written = batch.written("cities", "action string")
-    return written.select("id", "name", "city_rank", *GEODATA, "action", "updated_on")
+    changed = lookups.add_city_fields(set_aside).where(changes)
+    refreshed = changed.withColumns({"updated_on": timestamp(at), "action": F.lit(UPDATED)})
+    with joining_by_bucket(spark):
+        load.upsert("cities", load.batch.stage("refreshed", refreshed))
+    load.publish()
+    cities = load.outcome("cities")
+    return cities.select("id", "name", "city_rank", *GEODATA, "action", "updated_on")
 
 
 def merge_attribute_dictionary(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, at: datetime = BATCH_TIME
 ) -> DataFrame:
     """Extend the open dictionary of tabs and attributes with the names that records bring."""
-    attributes = _merged(_begin(spark, data_dir, store_dir, at), "tabs", "tab_attributes")
+    attributes = _merged(spark, data_dir, store_dir, at, *_DICTIONARY).outcome("tab_attributes")
     return attributes.select("tab", fold("name").alias("name_key"), "name", "action")
 
 
@@ -201,8 +204,8 @@ def merge_city_attributes(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, at: datetime = BATCH_TIME
 ) -> DataFrame:
     """Upsert each city's scores, facts and prices. What later records lack stays."""
-    load = _begin(spark, data_dir, store_dir, at)
-    merged = _with_city_key(load, _merged(load, "tabs", "tab_attributes", "city_attributes"))
+    load = _merged(spark, data_dir, store_dir, at, "cities", *_DICTIONARY, "city_attributes")
+    merged = _with_city_key(load, load.outcome("city_attributes"))
     return merged.join(attribute_ids(load.outcome("tab_attributes")), "id_attribute").select(
         "city_key", "tab", "name_key", "attribute_value", "description", "url", "action"
     )
@@ -212,8 +215,8 @@ def merge_weather(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, at: datetime = BATCH_TIME
 ) -> DataFrame:
     """Upsert each city's weather by metric and month. Months that later records lack stay."""
-    load = _begin(spark, data_dir, store_dir, at)
-    merged = _with_city_key(load, _merged(load, "tabs", "tab_attributes", "monthly_weather"))
+    load = _merged(spark, data_dir, store_dir, at, "cities", *_DICTIONARY, "monthly_weather")
+    merged = _with_city_key(load, load.outcome("monthly_weather"))
     metrics = load.outcome("tab_attributes").where(F.col("tab") == WEATHER)
     return merged.join(ids_by_name(metrics, "metric_key", "id_attribute"), "id_attribute").select(
         "city_key", "metric_key", "month_number", "attribute_value", "description", "action"
@@ -227,11 +230,11 @@ def merge_photos(
     second_from: datetime = SECOND_BATCH_FROM,
 ) -> DataFrame:
     """Add each city's photos once, over two batches, and tell which `batch` had each first."""
-    store = working_copy(spark, data_dir, store_dir)
+    store = working_copy(spark, data_dir, store_dir, ["cities", "photos"])
     batches = two_batches(read_landed(spark, data_dir, "city_records"), second_from)
     for records, batch_time in zip(batches, (BATCH_TIME, SECOND_BATCH_TIME)):
         load = Load(store, records, new_batch_id(), batch_time, with_stubs=False)
-        load.write("photos")
+        load.write("cities", "photos")
         store = load.publish()
     photos = _with_city_key(load, load.outcome("photos"))
     batch = F.when(F.col("action") == INSERTED, 2).otherwise(1)
@@ -242,8 +245,8 @@ def merge_pros_cons(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, at: datetime = BATCH_TIME
 ) -> DataFrame:
     """Add the pros and cons that a city does not have yet. One text can be on both sides."""
-    load = _begin(spark, data_dir, store_dir, at)
-    return _with_city_key(load, _merged(load, "pros_and_cons")).select(
+    load = _merged(spark, data_dir, store_dir, at, "cities", "pros_and_cons")
+    return _with_city_key(load, load.outcome("pros_and_cons")).select(
         "city_key",
         F.upper("type").alias("type"),
         fold("description").alias("description_key"),
@@ -256,8 +259,8 @@ def merge_relationships(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, at: datetime = BATCH_TIME
 ) -> DataFrame:
     """Add the Near, Next and Similar links that are new, with stubs for unknown cities."""
-    load = _begin(spark, data_dir, store_dir, at, with_stubs=True)
-    merged = _with_city_key(load, _merged(load, "city_relationships"))
+    load = _merged(spark, data_dir, store_dir, at, "cities", "city_relationships")
+    merged = _with_city_key(load, load.outcome("city_relationships"))
     targets = ids_by_name(load.outcome("cities"), "related_key", "id_related_city")
     named = merged.join(targets, "id_related_city")
     return named.select("city_key", "related_key", "type", "action")
@@ -267,9 +270,6 @@ def append_new_reviews(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, at: datetime = BATCH_TIME
 ) -> DataFrame:
     """Append the reviews that are newer than all their city had, and tell where each came from."""
-    load = _begin(spark, data_dir, store_dir, at)
-    load.write("reviews", rejected_reviews=undated_reviews(load.records))
-    load.publish()
-    appended = load.batch.written("reviews", "record_id bigint", "position int")
-    named = _with_city_key(load, appended)
+    load = _merged(spark, data_dir, store_dir, at, "cities", "reviews")
+    named = _with_city_key(load, load.outcome("reviews").where(F.col("action") == INSERTED))
     return named.select("record_id", "position", "city_key", "published_date", "description")

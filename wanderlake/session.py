@@ -1,7 +1,8 @@
-"""The Spark session, and two ways to keep its cores busy."""
+"""The Spark session, its settings, and two ways to keep its cores busy."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -26,6 +27,19 @@ def local_session(cores: int | str = "*", settings: dict[str, str] | None = None
     return builder.config(map=defaults | (settings or {})).getOrCreate()
 
 
+@contextmanager
+def session_settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change settings that have a default for the length of a `with` block."""
+    before = {key: spark.conf.get(key) for key in values}
+    try:
+        for key, value in values.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Deal out a scan that has too few splits to occupy the cluster.
 

@@ -4,6 +4,13 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+_RUN = uuid4().hex[:16]
+
+
+def own_name() -> str:
+    """An unused name. It shows that this run made the file or folder whose name contains it."""
+    return _RUN + uuid4().hex[:8]
+
 
 class Files:
     """Listing, renaming and small text files, through the session's Hadoop configuration."""
@@ -37,10 +44,11 @@ class Files:
         return system.isFile(location)
 
     def names(self, folder: str, pattern: str = "*") -> list[str]:
-        """The sorted names in `folder` that match a glob; none if the folder is missing."""
+        """The sorted relative paths that match a glob; none if the folder is missing."""
         system, location = self.locate(f"{folder}/{pattern}")
         found = system.globStatus(location) or []
-        return sorted(found[index].getPath().getName() for index in range(len(found)))
+        paths = (found[index].getPath().toString().split("/") for index in range(len(found)))
+        return sorted("/".join(path[-1 - pattern.count("/") :]) for path in paths)
 
     def read_text(self, path: str) -> str:
         system, location = self.locate(path)
@@ -77,3 +85,11 @@ class Files:
         system.mkdirs(location.getParent())
         if not system.rename(self._path(source), location):
             raise OSError(f"could not rename {source} to {target}")
+
+    def retire(self, path: str, aside: str) -> None:
+        """Delete what this run made, which has an `own_name`. Anything else is kept as `aside`."""
+        if _RUN in path.rpartition("/")[2]:
+            system, location = self.locate(path)
+            system.delete(location, True)
+        else:
+            self.move(path, aside)

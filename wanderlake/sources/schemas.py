@@ -104,16 +104,27 @@ CLOCKS = {
     "monthly_weather": [f"seen {_CLOCK}"],
 }
 
-# Each city's newest review date, so that a load need not read the reviews.
+# Columns beyond the declared ones: clocks, the batch of a row's last update, a city's folded name,
+# and where a review came from.
+BOOKKEEPING = {table: [*clocks, "updated_by string"] for table, clocks in CLOCKS.items()}
+BOOKKEEPING["cities"].append("key string")
+BOOKKEEPING["reviews"] = ["record_id bigint", "position int"]
+
+# A row for every rise of a city's newest review date, so that a load need not read the reviews.
 REVIEW_MARKS = {"review_marks": "id_city bigint, last_published date"}
 
-# What loads set aside and count, kept beside the twelve tables.
+# What loads set aside, change and count, kept beside the twelve tables.
 LOAD_LOGS = {
     "rejected_pages": "batch_id string, page_id bigint, scope string, reason string",
     "rejected_reviews": (
         "batch_id string, record_id bigint, position int, city string, description string, "
         "published string"
     ),
+    "dead_letters": f"batch_id string, {LANDED['city_pages']}, error string",
+    "changes": (
+        "batch_id string, table_name string, owner_key string, action string, old string, "
+        "new string"
+    ),
     "page_counts": (
         "batch_id string, n_total bigint, n_loaded bigint, n_skipped bigint, n_failed bigint"
     ),

@@ -45,7 +45,7 @@ def materialize(frame: DataFrame, label: str) -> DataFrame:
 
 
 class ScratchFolder:
-    """A new folder in the shared folder. These are the only folders that this package deletes."""
+    """A new folder in the shared folder, which is deleted when it is closed."""
 
     def __init__(self, spark: SparkSession, label: str):
         self.path = new_folder(spark, label)

@@ -1,7 +1,8 @@
 """The store: twelve normalised tables of city data."""
 
-from dataclasses import replace
-from functools import reduce
+from collections.abc import Collection
+from functools import partial, reduce
+from operator import call
 from typing import Self
 from uuid import uuid4
 
@@ -10,9 +11,10 @@ from pyspark.sql import functions as F
 
 from wanderlake.functions.text import fold
 from wanderlake.session import run_together
-from wanderlake.sources.schemas import CLOCKS, FOREIGN_KEYS, LOAD_LOGS, REVIEW_MARKS, STORE
+from wanderlake.sources.files import Files, own_name
+from wanderlake.sources.schemas import BOOKKEEPING, FOREIGN_KEYS, LOAD_LOGS, REVIEW_MARKS, STORE
 from wanderlake.sources.scratch import empty_frame
-from wanderlake.sources.versions import DEFAULT_PARTS, Batch, Parts, Tables, hashed
+from wanderlake.sources.tables import DEFAULT_PARTS, Batch, Parts, Tables, bucketed, hashed
 
 # Until a store has these tables, they are read from columns of another: the key comes first.
 _INLINE = {
@@ -21,59 +23,69 @@ _INLINE = {
     "tabs": ("tab_attributes", {"name": "tab"}),
 }
 
-_SPLIT_BY_CITY = (
-    *("city_attributes", "monthly_weather", "photos"),
-    *("pros_and_cons", "city_relationships", "review_marks"),
-)
+# One city may hold much of these tables, so their parts are not read as one bucket each.
+_GROWING_BY_CITY = ("photos", "pros_and_cons", "city_relationships", "review_marks")
 
 
 class Store(Tables):
-    """One version of a store. A folder of plain `<table>.parquet` files is a store too.
-
-    The first batch to write one of its large tables splits that table into parts by city.
-    """
+    """A store. A folder of plain `<table>.parquet` files or folders is one too."""
 
     schemas = STORE | REVIEW_MARKS | LOAD_LOGS
-    part_rules = {"cities": hashed("key")} | dict.fromkeys(_SPLIT_BY_CITY, hashed("id_city"))
-    bookkeeping = CLOCKS | {"cities": [*CLOCKS["cities"], "key string"]}
-
-    def read(self, table: str, *extra_columns: str, parts: Parts = None) -> DataFrame:
-        if not self.folders:
-            raise FileNotFoundError(f"there is no store in {self.root}; create one first")
-        rows = super().read(table, *extra_columns, parts=parts)
-        if table in _INLINE and table not in self.folders:
-            return rows.unionByName(self._inline(table), allowMissingColumns=True)
-        if table in REVIEW_MARKS and table not in self.folders:
-            return rows.union(self.read("reviews").groupBy("id_city").agg(F.max("published_date")))
-        return rows
-
-    def read_for_update(self, table: str, parts: Parts = None) -> DataFrame:
-        """Cities come with their folded name as `key`, which batches store beside the name."""
-        rows = super().read_for_update(table, parts)
-        is_plain = self.holding(table, parts=())
-        return rows.withColumn("key", fold("name")) if table == "cities" and is_plain else rows
+    layouts = {
+        "cities": bucketed("key"),
+        "city_attributes": bucketed("id_city", "id_attribute"),
+        "monthly_weather": bucketed("id_city", "id_attribute", "month_number"),
+        **dict.fromkeys(_GROWING_BY_CITY, hashed("id_city")),
+    }
+    bookkeeping = BOOKKEEPING
 
-    def last_id(self, table: str) -> int:
-        """The id after which a table's ids are unused.
+    def last_id(self) -> int:
+        """The id after which all ids are unused.
 
         Loads keep count, so only the first one has to look. Ids that only orphans point to count
         as used: a new row must not adopt those orphans.
         """
-        if table in self.counters:
-            return self.counters[table]
-        owner = _INLINE[table][0] if table in _INLINE and table not in self.folders else table
-        pointers = [(child, column) for child, column, parent in FOREIGN_KEYS if parent == table]
-        ids = [self.read(name).select(column) for name, column in [(owner, "id"), *pointers]]
+        if "last_id" in self.counters:
+            return self.counters["last_id"]
+
+        def greatest(table: str) -> DataFrame:
+            pointers = [column for child, column, _ in FOREIGN_KEYS if child == table]
+            return self.read(table).selectExpr(f"greatest({', '.join(['0', 'id', *pointers])}) AS id")
+
+        ids = [greatest(table) for table in STORE if table in self.present or table == "cities"]
         return reduce(DataFrame.union, ids).selectExpr("greatest(max(id), 0)").collect()[0][0]
 
-    def copy_to(self, root: str) -> Self:
-        """Write an independent copy with one plain `<table>.parquet` folder per table."""
+    def changes(self, table: str) -> DataFrame:
+        """A table's change feed: `batch_id`, `action`, and the `old` and `new` row as structs."""
+        rows = [F.from_json(side, STORE[table]).alias(side) for side in ("old", "new")]
+        logged = self.read("changes").where(F.col("table_name") == table)
+        return logged.select("batch_id", "action", *rows)
+
+    def copy_to(self, root: str, tables: Collection[str] = tuple(STORE)) -> Self:
+        """Start an independent store in a new folder, with the rows of the given tables."""
+        batch = Batch(self.open(self.spark, root, self.n_parts), "copy")
+        if batch.before.present:
+            raise FileExistsError(f"there is a store in {root} already")
+        names = [*tables, *(REVIEW_MARKS if "reviews" in tables else ())]
 
         def copy(table: str) -> None:
-            self.read_for_update(table).write.parquet(f"{root}/{table}.parquet")
+            batch.replace(table, self.read_for_update(table))
+
+        steps = [self.last_id, *(partial(copy, table) for table in names)]
+        batch.counters["last_id"], *_ = run_together(self.spark, call, steps)
+        return batch.publish()
 
-        run_together(self.spark, copy, self.folders)
-        return self.open(self.spark, root)
+    def _scan(self, table: str, schema: str, parts: Parts, by_bucket: bool = False) -> DataFrame:
+        if not self.present:
+            raise FileNotFoundError(f"there is no store in {self.root}; create one first")
+        rows = super()._scan(table, schema, parts, by_bucket)
+        if table in _INLINE and table not in self.present:
+            return rows.unionByName(self._inline(table), allowMissingColumns=True)
+        if table in REVIEW_MARKS and table not in self.present:
+            return rows.union(self.read("reviews").groupBy("id_city").agg(F.max("published_date")))
+        if table == "cities" and "key" in rows.columns and table not in self.split:
+            return rows.withColumn("key", fold("name"))
+        return rows
 
     def _inline(self, table: str) -> DataFrame:
         host, columns = _INLINE[table]
@@ -90,25 +102,29 @@ def create_store(
     """Create the tables that a store lacks, and return their names.
 
     Continents, currencies and tabs get the rows that other tables give inline; the rest start
-    empty. With `force`, all tables and the memory of loaded batches and streams are dropped first,
-    though their files stay on storage like those of any earlier version.
+    empty. With `force`, all tables, marks and logs are emptied, and finished batches and streams
+    forgotten. Files that this run wrote are deleted; others end up in `_superseded`.
 
-    A new, plain or forced store will split its large tables into `n_parts`. A load costs as much
-    as the parts that its cities fall into, so aim at a few hundred megabytes of attributes each.
+    A new, plain or forced store will split its large tables into `n_parts`. A load rewrites the
+    parts in which it changes or confirms a row, so aim at about 100 MB of attributes each.
     """
-    store = Store.open(spark, store_dir, n_parts)
+    store = Store.open(spark, store_dir, n_parts).settled()
     if force:
-        store = replace(store, folders={}, generation=store.version + 1, n_parts=n_parts)
-    missing = [table for table in STORE if table not in store.folders]
-    if missing:
-        batch = Batch(store, f"setup-{uuid4().hex[:8]}")
+        files, aside = Files(spark), f"{store.root}/_superseded/reset-{own_name()}"
+        for memory in files.names(store.root, "_{batches,progress,staged}"):
+            for name in files.names(f"{store.root}/{memory}"):
+                files.retire(f"{store.root}/{memory}/{name}", f"{aside}/{memory}/{name}")
+        store = Store.open(spark, store_dir, n_parts)
+    created = [table for table in STORE if force or table not in store.present]
+    if created:
+        batch, is_blank = Batch(store, f"setup-{uuid4().hex[:8]}"), force or not store.present
 
         def create(table: str) -> None:
-            rows = store.read(table) if store.folders else empty_frame(spark, STORE[table])
-            batch.create(table, rows)
+            rows = empty_frame(spark, Store.schemas[table]) if is_blank else store.read(table)
+            batch.replace(table, rows)
 
-        run_together(spark, create, missing)
-        if not store.folders:
-            batch.counters = dict.fromkeys(STORE, 0)
+        run_together(spark, create, {*created, *(store.present if force else ())})
+        if is_blank:
+            batch.counters["last_id"] = 0
         batch.publish()
-    return missing
+    return created

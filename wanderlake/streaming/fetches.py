@@ -11,14 +11,14 @@ from pyspark.sql import functions as F
 from wanderlake.functions.values import hour_start
 from wanderlake.operators.listings import DEFAULT_BASE_URL, addresses
 from wanderlake.sources.landed import FIRST_ERROR_STATUS, succeeded
-from wanderlake.sources.versions import Batch, Tables
+from wanderlake.sources.tables import Batch, Layout, Tables
 from wanderlake.streaming.runner import keep_up_to_date, landed_stream
 
 _SLOT = ["url", "hour"]
 
 
-def _by_day(column: str) -> str:
-    return f"unix_date(date({column}))"
+def _by_day(column: str) -> Layout:
+    return Layout(f"unix_date(date({column}))")
 
 
 class FetchHealth(Tables):
@@ -31,7 +31,7 @@ class FetchHealth(Tables):
             "n_transport_errors bigint, error_rate double"
         ),
     }
-    part_rules = {"counted": _by_day("hour_start")}
+    layouts = {"counted": _by_day("hour_start")}
 
 
 class FetchMatches(Tables):
@@ -43,7 +43,7 @@ class FetchMatches(Tables):
         ),
         "matches": "listing_id bigint, url string, page_id bigint, delay_seconds bigint",
     }
-    part_rules = {"events": _by_day("hour"), "matches": _by_day("hour")}
+    layouts = {"events": _by_day("hour"), "matches": _by_day("hour")}
     bookkeeping = {"matches": ["hour timestamp_ntz"]}
 
 
@@ -65,8 +65,7 @@ def watch_fetch_health(spark: SparkSession, pages_dir: str, output_dir: str) ->
     def update(batch: Batch, arrived: DataFrame) -> None:
         counted = batch.before.read("counted", parts=batch.before.parts_of("counted", arrived))
         new_pages = arrived.dropDuplicates(["page_id"]).join(counted, "page_id", "left_anti")
-        batch.append("counted", new_pages)
-        added = batch.written("counted").groupBy("hour_start")
+        added = batch.append("counted", new_pages).groupBy("hour_start")
         hours = (
             added.agg(*(F.count_if(outcome).alias(name) for name, outcome in outcomes.items()))
             .unionByName(batch.before.read("hours").drop("error_rate"))
@@ -122,8 +121,8 @@ def match_fetches(
     )
 
     def update(batch: Batch, arrived: DataFrame) -> None:
-        batch.append("events", arrived.distinct())
-        days = batch.before.parts_of("events", batch.written("events"))
-        batch.replace("matches", _matches(batch.after.read("events", parts=days)), days)
+        added = batch.append("events", arrived.distinct())
+        days = batch.before.parts_of("events", added)
+        batch.replace("matches", _matches(batch.before.read("events", days).union(added)), days)
 
     keep_up_to_date(events, FetchMatches.open(spark, output_dir), update)

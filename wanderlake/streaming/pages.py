@@ -12,16 +12,22 @@ from wanderlake.streaming.runner import catch_up, landed_stream
 
 
 def ingest_landed_pages(
-    spark: SparkSession, pages_dir: str, store_dir: str, lookups: Lookups
+    spark: SparkSession,
+    pages_dir: str,
+    store_dir: str,
+    lookups: Lookups,
+    with_change_feed: bool = False,
 ) -> None:
-    """Load the pages that have landed since the last call, one store version per micro-batch.
+    """Load the pages that have landed since the last call, one batch per micro-batch.
 
     No page is too late, and none overwrites what a later page has set. A batch that failed is
-    finished on the next call; one that was already published is not applied again.
+    finished on the next call; one that was already published is not applied again. A page that
+    defeats the parser goes to the store's `dead_letters`, and the stream moves past it.
     """
 
     def load(pages: DataFrame, batch_id: str) -> None:
         now = datetime.now(UTC).replace(tzinfo=None)
-        load_pages(Store.open(spark, store_dir), spread(pages), lookups, batch_id, now)
+        load_pages(store, spread(pages), lookups, batch_id, now, with_change_feed)
 
-    catch_up(landed_stream(spark, pages_dir, "city_pages"), Store.open(spark, store_dir), load)
+    store = Store.open(spark, store_dir)
+    catch_up(landed_stream(spark, pages_dir, "city_pages"), store, load)

@@ -1,21 +1,18 @@
 """Following city records as they arrive, in any order and however late.
 
-Both jobs keep their state in tables split by city, of which a micro-batch reads and rewrites only
-the parts that it touches. Folding a record in twice changes nothing, so copies need no memory of
-their own, and a much-fetched city is reduced map-side.
+Both jobs keep their state in tables split by city, of which a micro-batch reads only its own
+cities and writes only what changes. Folding a record in twice changes nothing, so copies need no
+memory of their own, and a much-fetched city is reduced map-side.
 """
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wanderlake.operators import reshape
 from wanderlake.operators.facts import city_ids
 from wanderlake.operators.ranking import top_per_group
-from wanderlake.sources.scratch import scratch_table
 from wanderlake.sources.store import Store
-from wanderlake.sources.versions import DEFAULT_PARTS, Batch, Tables, hashed
+from wanderlake.sources.tables import DEFAULT_PARTS, Batch, Tables, bucketed, hashed
 from wanderlake.streaming.runner import keep_up_to_date, landed_stream
 
 _SIGHTING = "struct<fetched_at timestamp_ntz, record_id bigint, city_rank int>"
@@ -30,7 +27,7 @@ class CityRanks(Tables):
             "last_seen timestamp_ntz"
         )
     }
-    part_rules = {"ranks": hashed("city_key")}
+    layouts = {"ranks": bucketed("city_key")}
     bookkeeping = {"ranks": [f"latest_two array<{_SIGHTING}>"]}
 
 
@@ -41,7 +38,7 @@ class ReviewFeed(Tables):
         "unseen_reviews": "city_key string, published_date date, description string",
         "known": "city_key string, digest binary",
     }
-    part_rules = {"known": hashed("city_key")}
+    layouts = {"known": hashed("city_key")}
 
 
 def _ranks(sightings: DataFrame) -> DataFrame:
@@ -74,10 +71,18 @@ def track_ranks(
     sightings = reshape.keyed(landed_stream(spark, records_dir, "city_records"), sighting, *ranks)
 
     def update(batch: Batch, arrived: DataFrame) -> None:
-        parts = batch.before.parts_of("ranks", arrived)
-        stored = batch.before.read_for_update("ranks", parts)
-        known = stored.withColumn("sighting", F.explode("latest_two")).select(arrived.columns)
-        batch.replace("ranks", _ranks(known.union(arrived)), parts)
+        def as_sightings(ranks: DataFrame) -> DataFrame:
+            return ranks.withColumn("sighting", F.explode("latest_two")).select(arrived.columns)
+
+        seen = batch.stage("seen", _ranks(arrived))
+        stored = batch.before.read_for_update("ranks", batch.before.parts_of("ranks", seen))
+        stored = stored.join(seen, "city_key", "left_semi")
+        state = F.struct("latest_two", "best_rank", "worst_rank")
+        compared = _ranks(as_sightings(stored).union(as_sightings(seen))).join(
+            stored.select("city_key", state.alias("old")), "city_key", "left"
+        )
+        changed = batch.stage("changed", compared.where(~state.eqNullSafe(F.col("old"))))
+        batch.update("ranks", changed, is_new=F.isnull("old"), identity="city_key")
 
     keep_up_to_date(sightings.drop("seen"), CityRanks.open(spark, output_dir, n_parts), update)
 
@@ -93,31 +98,30 @@ def feed_unseen_reviews(
 
     Unlike a load, which continues from a city's newest date, this also catches late reviews.
     Reviews are compared by digest, which spreads a much-reviewed city. The store only appends
-    reviews, so each of its folders is digested once; start a new feed for a store set up anew.
+    reviews, with rising ids, so each is digested once; start a new feed after a forced setup.
     """
     review = ["city_key", "published_date", "description"]
     digest = F.unhex(F.sha2(F.to_json(F.struct(*review)), 256)).alias("digest")
     shown = reshape.reviews(landed_stream(spark, records_dir, "city_records"))
 
-    def newly_stored(batch: Batch) -> DataFrame:
+    def newly_stored(last_id: int | None) -> DataFrame:
         store = Store.open(spark, store_dir)
-        folders = store.holding("reviews")
-        unread = folders[batch.counters.get("review_folders", 0) :]
-        batch.counters["review_folders"] = len(folders)
-        reviews = replace(store, folders={"reviews": unread}).read("reviews")
-        return reviews.join(city_ids(store.read_for_update("cities")), "id_city").select(review)
+        reviews = store.read("reviews").where("true" if last_id is None else f"id > {last_id}")
+        named = reviews.join(city_ids(store.read_for_update("cities")), "id_city")
+        return named.dropna(subset=review).select("id", "city_key", digest)
 
     def update(batch: Batch, arrived: DataFrame) -> None:
-        stored = newly_stored(batch).dropna().select("city_key", digest)
+        stored = newly_stored(batch.counters.get("last_review"))
         both = stored.unionByName(arrived.distinct().select("*", digest), allowMissingColumns=True)
-        with scratch_table(both, "arrived-reviews") as rows:
-            parts = batch.before.parts_of("known", rows)
-            known = batch.before.read("known", parts=parts)
-            known = known.union(rows.where("description IS NULL").select(known.columns))
-            unseen = rows.dropna().join(known.select("digest").distinct(), "digest", "left_anti")
-            batch.append("unseen_reviews", unseen)
-            fed = batch.written("unseen_reviews", "digest binary").select(known.columns)
-            batch.replace("known", known.union(fed), parts)
+        rows = batch.stage("digests", both)
+        parts, last_id = rows.agg(F.collect_set(batch.before.part("known")), F.max("id")).first()
+        if last_id is not None:
+            batch.counters["last_review"] = last_id
+        learnt = rows.where("id IS NOT NULL").select("city_key", "digest")
+        known = batch.before.read("known", parts).union(learnt).select("digest").distinct()
+        unseen = rows.where("id IS NULL").join(known, "digest", "left_anti")
+        fed = batch.append("unseen_reviews", unseen)
+        batch.append("known", learnt.union(fed.select("city_key", digest)))
 
     feed = ReviewFeed.open(spark, output_dir, n_parts)
     keep_up_to_date(shown.select(review).dropna(), feed, update)

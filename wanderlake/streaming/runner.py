@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from wanderlake.sources.schemas import LANDED
-from wanderlake.sources.versions import Batch, Tables
+from wanderlake.sources.tables import Batch, Tables
 
 # A backlog is worked off in micro-batches of about this much input.
 BYTES_PER_BATCH = 200 * 1024**3
@@ -32,7 +32,7 @@ def catch_up(stream: DataFrame, output: Tables, apply: Callable[[DataFrame, str]
 
     query = (
         stream.writeStream.foreachBatch(apply_batch)
-        .option("checkpointLocation", f"{output.root}/_progress/{output.generation}")
+        .option("checkpointLocation", f"{output.root}/_progress/stream")
         .trigger(availableNow=True)
         .start()
     )
@@ -48,7 +48,7 @@ def keep_up_to_date(
     """`catch_up` for the `output` tables: `update` writes them, once per micro-batch."""
 
     def apply(rows: DataFrame, batch_id: str) -> None:
-        tables = output.open(output.spark, output.root, output.n_parts)
+        tables = output.settled()
         if not tables.has_taken(batch_id):
             batch = Batch(tables, batch_id)
             update(batch, rows)
