@@ -29,6 +29,7 @@ def test_setup_plan_crawl_and_show(spark, tmp_path, capsys):
         assert "|june|1|1|0|0|" in run("crawl", store, listings, *landed, *options)
     shown = run("show", store, "--continent=EUROPE", "-n", "5")
     assert "|7|PortAlder|Examplia|Europe|4.5/5(Rank#7)|" in shown
+    assert "|PortAlder|1|1|" in run("search", store, "CHEAP quiet")
     assert "citieskept2" in run("repair", store, f"--output={tmp_path}/repaired")
 
     run("show", store, "--sorted-by=Safety", f"--json={tmp_path}/report")

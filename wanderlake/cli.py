@@ -10,16 +10,18 @@ from pyspark.sql import SparkSession
 from wanderlake.operators import report
 from wanderlake.operators.listings import DEFAULT_BASE_URL
 from wanderlake.operators.lookups import RESOURCES, Lookups
+from wanderlake.operators.ranking import top_per_group
 from wanderlake.plans.crawl import write_fetch_list
 from wanderlake.plans.ingest import new_batch_id, scrape
 from wanderlake.plans.load import load_records
 from wanderlake.plans.lookups import refresh_lookup
 from wanderlake.plans.repair import repair_store
+from wanderlake.plans.search import search_reviews
 from wanderlake.session import spread
 from wanderlake.sources import exports
 from wanderlake.sources.landed import read_landed_at
 from wanderlake.sources.store import Store, create_store
-from wanderlake.sources.versions import DEFAULT_PARTS
+from wanderlake.sources.tables import DEFAULT_PARTS
 from wanderlake.streaming.pages import ingest_landed_pages
 
 _EXPORTS = {"json": exports.write_report_json, "csv": exports.write_report_csv}
@@ -74,6 +76,7 @@ def crawl(spark: SparkSession, args: argparse.Namespace) -> None:
         _now(),
         args.limit,
         args.base_url,
+        args.change_feed,
     )
     counts = store.read("page_counts")
     counts.where(counts["batch_id"] == args.batch_id).show(truncate=False)
@@ -83,13 +86,15 @@ def load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load nested city records into the store."""
     store = Store.open(spark, args.store)
     records = read_landed_at(spark, args.records, "city_records")
-    store = load_records(store, records, _lookups(spark, args), args.batch_id, _now())
-    print("store version:", store.version)
+    lookups = _lookups(spark, args)
+    store = load_records(store, records, lookups, args.batch_id, _now(), args.change_feed)
+    print("batches taken:", store.n_batches)
 
 
 def stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load the pages that have landed since the last run."""
-    ingest_landed_pages(spark, args.pages, args.store, _lookups(spark, args).materialized())
+    lookups = _lookups(spark, args).materialized()
+    ingest_landed_pages(spark, args.pages, args.store, lookups, args.change_feed)
 
 
 def show(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -104,6 +109,13 @@ def show(spark: SparkSession, args: argparse.Namespace) -> None:
         rows.toDF(*exports.CSV_HEADERS).show(args.limit, truncate=False)
 
 
+def search(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Print the cities whose reviews best match each search."""
+    found = search_reviews(spark, args.store, args.searches)
+    best = top_per_group(found, ["search"], [found["best_score"].desc(), "id_city"], args.limit)
+    best.orderBy("search", "position").show(args.limit * len(args.searches), truncate=False)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="wanderlake", description=__doc__)
     parser.add_argument("-v", "--verbose", action="store_true", help="log what each load did")
@@ -124,6 +136,8 @@ def _parser() -> argparse.ArgumentParser:
             options.add_argument(
                 "--snapshots", metavar="PATH", help="save and reuse the lookups here"
             )
+            feed = "log every inserted and updated row in the store's table of changes"
+            options.add_argument("--change-feed", action="store_true", help=feed)
         return options
 
     options = command(setup, "store")
@@ -137,6 +151,9 @@ def _parser() -> argparse.ArgumentParser:
     command(crawl, "store", "listings", "pages", "responses")
     command(load, "store", "records", "responses")
     command(stream, "store", "pages", "responses")
+    options = command(search, "store")
+    options.add_argument("searches", nargs="+", help="such as 'fast wifi'")
+    options.add_argument("-n", "--limit", type=int, default=10, help="cities for each search")
 
     options = command(show, "store")
     options.add_argument("-n", "--limit", type=int, help="cities to report")
