@@ -7,6 +7,8 @@ SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     "labels": "doc_id bigint, quality bigint, toxic bigint",
     "benchmark": "item_id bigint, text string",
+    "embeddings": "vec_id bigint, embedding array<double>, label bigint",
+    "pages": "page_id bigint, url string, html string",
 }
 
 ASCII_SPACES = " \t\n\x0b\x0c\r"

@@ -1,19 +1,27 @@
 """Each corpus operator applied to a corpus folder, with the settings used in production."""
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wanderlake.llm import mixing, quality, toxicity
+from wanderlake.llm.codes import compress_vectors
 from wanderlake.llm.corpus import read_table, text_or_empty, word_count
 from wanderlake.llm.decontamination import find_leaks
 from wanderlake.llm.exact import DuplicateIndex
 from wanderlake.llm.licenses import scan_licenses
 from wanderlake.llm.lines import deduplicate_lines
+from wanderlake.llm.main_text import extract_main_text
+from wanderlake.llm.negatives import mine_hard_negatives
 from wanderlake.llm.rules import RuleEnsemble
 from wanderlake.llm.sharding import shard_documents
 from wanderlake.llm.simhash import near_duplicates
 from wanderlake.llm.steps import save
 from wanderlake.llm.substrings import remove_repeats
+from wanderlake.llm.vectors import quantised
+from wanderlake.operators.skew import salted_join
+from wanderlake.session import spread
 from wanderlake.sources.scratch import new_folder
 
 N_SHARDS = 40
@@ -26,6 +34,10 @@ MAX_LINE_EDITS = 1
 REPEAT_BYTES = 200
 SHINGLE_WORDS = 3
 MAX_DIFFERING_BITS = 2
+MINING_SCALE = 256
+ANCHOR_STEP = 50
+CODING_SCALE = 1024
+CODE_PARTS = 4
 
 
 def held_out() -> Column:
@@ -133,3 +145,35 @@ def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     components = near_duplicates(docs, SHINGLE_WORDS, MAX_DIFFERING_BITS)
     return components.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+
+
+def mine_embeddings(embeddings: DataFrame) -> DataFrame:
+    """For every fiftieth embedding and each of its five positives, three hard negatives."""
+    rows = embeddings.withColumn("vector", quantised("embedding", MINING_SCALE))
+    return mine_hard_negatives(rows, F.col("vec_id") % ANCHOR_STEP == 0)
+
+
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's four-byte code and error, its label's error, and a digest of the codebooks."""
+    vector = quantised("embedding", CODING_SCALE).alias("vector")
+    # As a struct, a null label joins like any other.
+    kind = F.struct("label").alias("kind")
+    rows = read_table(spark, data_dir, "embeddings").select("vec_id", kind, vector)
+    coded, codebooks = compress_vectors(rows, CODE_PARTS)
+    coded = save(coded.drop("vector"), "codes")
+    kinds = coded.groupBy("kind").agg(F.sum("error").alias("label_error"), F.expr("count(*) n_rows"))
+    code = F.array_join(F.transform("codes", lambda entry: F.format_string("%02x", entry)), "")
+    digest = hashlib.sha256(",".join(map(str, codebooks.flat)).encode()).hexdigest()
+    return salted_join(coded, save(kinds, "label-errors"), ["kind"], ["vec_id"]).select(
+        "vec_id",
+        code.alias("code"),
+        "error",
+        "label_error",
+        F.lit(digest).alias("codebooks_sha256"),
+    )
+
+
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each web page as plain text, and its length."""
+    pages = extract_main_text(spread(read_table(spark, data_dir, "pages")))
+    return pages.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
