@@ -1,7 +1,9 @@
 """The streaming duplicate index against grouping by whole texts."""
 
 import json
+import os
 import re
+import time
 from collections import defaultdict
 
 import pyarrow.parquet as pq
@@ -68,3 +70,16 @@ def test_odd_rows_and_clashing_columns(spark, tmp_path):
     assert_same_rows(verdicts(index), expected(odd_rows()))
     kept = [(doc_id, "extra") for doc_id, _, _, stays in expected(odd_rows()) if stays]
     assert_same_rows(index.distinct_documents().select("doc_id", "locator"), kept)
+
+
+def test_an_old_file_is_taken_in_and_a_backlog_in_several_batches(spark, tmp_path):
+    (tmp_path / "landing").mkdir()
+    index = DuplicateIndex(spark, f"{tmp_path}/landing", f"{tmp_path}/index", bytes_per_core=1)
+    rows = [(1, "ab"), (2, "a b"), (3, "a  b")]
+    for number, row in enumerate(rows):
+        if number == 2:
+            index.catch_up()
+            assert len(list(tmp_path.glob("index/state/commits/[0-9]*"))) == 2
+        pq.write_table(arrow_table([row]), tmp_path / f"landing/{number}.parquet")
+    os.utime(tmp_path / "landing/2.parquet", (0, time.time() - 400 * 86_400))
+    assert_same_rows(verdicts(index), expected(rows))

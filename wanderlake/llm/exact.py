@@ -25,6 +25,9 @@ _LOCATOR = "struct<file string, row bigint>"
 _ARRIVALS = f"doc_id bigint, n_chars int, digest binary, locator {_LOCATOR}"
 _STATE = f"digest binary, n_rows bigint, keep_id bigint, keep_locator {_LOCATOR}"
 
+# About how much smaller the log of digests is than the documents.
+_TEXT_PER_DIGEST_BYTE = 32
+
 _DISK_STATE = {
     "providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "rocksdb.boundedMemoryUsage": "true",
@@ -50,7 +53,8 @@ class DuplicateIndex:
     `source` is a Parquet file, or a folder to which files are only ever added. Of equal texts the
     one with the most code points stays, then the least id (nulls last), then the first by locator,
     so exactly one of several repeated rows is kept. Null, empty and blank texts are all equal.
-    Texts of any length are compared whole, and an empty source gives no rows.
+    Texts of any length are compared whole, and an empty source gives no rows. No file is too old
+    to be taken in, and a backlog is worked off in micro-batches of about `bytes_per_core`.
     """
 
     spark: SparkSession
@@ -58,6 +62,7 @@ class DuplicateIndex:
     folder: str
     normalise: Callable[[Column], Column] = without_spaces
     digest: Callable[[Column], Column] = sha256
+    bytes_per_core: int = 32 << 20
 
     def catch_up(self) -> None:
         """Take in the files that have landed since the last call, or finish an interrupted one."""
@@ -69,7 +74,9 @@ class DuplicateIndex:
         for table in ("arrivals", "changes"):
             Files(session).make_folder(f"{self.folder}/{table}")
 
-        landed = session.readStream.schema(_DOCUMENTS).parquet(self._as_stream_path())
+        batch_bytes = self.bytes_per_core * self.spark.sparkContext.defaultParallelism
+        digest_bytes = batch_bytes // _TEXT_PER_DIGEST_BYTE + 1
+        landed = _file_stream(session, self._as_stream_path(), _DOCUMENTS, batch_bytes)
         arrivals = landed.select(
             "doc_id",
             F.length(text_or_empty()).alias("n_chars"),
@@ -79,7 +86,7 @@ class DuplicateIndex:
         log = arrivals.writeStream.format("parquet").option("path", f"{self.folder}/arrivals")
         self._run(log, "progress")
 
-        logged = session.readStream.schema(_ARRIVALS).parquet(f"{self.folder}/arrivals")
+        logged = _file_stream(session, f"{self.folder}/arrivals", _ARRIVALS, digest_bytes)
         state = _keepers(logged, "digest").writeStream.outputMode("update")
         self._run(state.foreachBatch(self._log_changes), "state")
 
@@ -152,6 +159,12 @@ class DuplicateIndex:
         return re.sub(r"[^/]+$", r"{\g<0>}", self.source)
 
 
+def _file_stream(spark: SparkSession, path: str, schema: str, batch_bytes: int) -> DataFrame:
+    # By default Spark would ignore a file that is a week older than the newest one.
+    reader = spark.readStream.options(maxFileAge="36500d", maxBytesPerTrigger=batch_bytes)
+    return reader.schema(schema).parquet(path)
+
+
 def _locator(scan: DataFrame) -> Column:
     file, row = (scan.metadataColumn("_metadata")[name] for name in ("file_path", "row_index"))
     return F.struct(file.alias("file"), row.alias("row")).alias("locator")
