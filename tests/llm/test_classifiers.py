@@ -1,6 +1,7 @@
 """The quality and toxicity classifiers, judged on labels that they did not learn from."""
 
 import math
+import re
 import zlib
 from random import Random
 
@@ -9,6 +10,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from tests.llm.samples import arrow_table, odd_rows, prose, sample_rows, table, with_clashes
 from tests.support import final_plan, sample_folder, tuples
@@ -16,6 +18,7 @@ from wanderlake.llm import quality, queries, toxicity
 from wanderlake.llm.lasso import Feature, fit_lasso
 from wanderlake.llm.rules import fit_rules, holds
 from wanderlake.llm.statistics import measure
+from wanderlake.llm.word_lasso import Bags, fit_words
 
 QUALITY = {"doc_id": pa.int64(), "quality": pa.int64()}
 
@@ -107,6 +110,52 @@ def test_toxicity_is_predicted_for_held_out_documents(spark):
     for label, least in ((1, 0.85), (0, 0.99)):
         verdicts = [row.toxic for row in rows if labels.get(row.doc_id) == label]
         assert verdicts.count(label) / len(verdicts) > least
+    for name in queries.TOXICITY_CATEGORIES:
+        assert min(scores := [row[f"{name}_score"] for row in rows]) < 0.1 and max(scores) > 0.9
+
+
+def test_a_word_that_marks_clean_text_can_acquit(spark):
+    # The threat and its harmless twin are made up for the test.
+    texts = ["shoot you"] * 2 + ["shoot photo you"] * 18 + [prose(n, 5) for n in range(80)]
+    docs = table(spark, enumerate(texts * 20))
+    labels = docs.selectExpr("doc_id", "int(text = 'shoot you') AS toxic")
+    examples = toxicity.with_categories(toxicity.toxicity_examples(docs, labels), "toxic", "ab")
+    chain = toxicity.fit_chain(examples, ["a", "b", "toxic"])
+    assert [link.category for link in chain] == ["a", "toxic"]
+    scores = dict(tuples(toxicity.score_toxicity(docs, chain).select("text", "toxic_score")))
+    assert scores["shoot you"] > 0.5 > 0.05 > scores["shoot photo you"]
+
+
+def test_the_word_lasso_is_optimal_over_all_words():
+    random = np.random.default_rng(0)
+    present = random.random((3_000, 2_000)) < 0.02
+    labels = random.random(3_000) < 1 / (1 + np.exp(present[:, :300] @ random.normal(0, 2, 300)))
+    fit = fit_words(Bags(*np.nonzero(present), *present.shape), [], labels * 1.0, 6)
+    slopes = present.T @ (fit.probabilities - labels)
+    assert 100 < len(fit.words) < 600 and np.abs(slopes).max() < 6.4
+    assert slopes[fit.words] == pytest.approx(-6 * np.sign(fit.weights), abs=0.4)
+
+
+def test_the_sample_ends_at_either_bound_and_keeps_documents_whole(spark):
+    docs = table(spark, [(n, "a b c d e") for n in range(50)])
+    labels = docs.selectExpr("doc_id", "0 AS toxic")
+    for bounds, n_rows in (((20, 1_000), 20), ((20, 32), 7)):
+        bags = toxicity.toxicity_examples(docs, labels, *bounds).bags
+        assert (bags.n_rows, len(bags.words)) == (n_rows, 5 * n_rows)
+
+
+def test_quality_scores_equal_trying_every_rule_on_every_text(spark):
+    folder = sample_folder("sf0.01")
+    model = queries.quality_model(spark, folder)
+    scores = dict(tuples(queries.quality_scores(spark, folder).select("doc_id", "score")))
+    for doc_id, text in sample_rows(folder, "documents", "doc_id", "text"):
+        found = measure(text)._asdict()
+        margin = model.intercept + sum(
+            weight
+            for rule, weight in model.weights.items()
+            if all((found[name] > threshold) == above for name, above, threshold in rule)
+        )
+        assert scores[doc_id] == pytest.approx(1 / (1 + math.exp(-margin)))
 
 
 def test_every_word_of_a_large_abusive_vocabulary_is_learnt(spark):
@@ -114,9 +163,10 @@ def test_every_word_of_a_large_abusive_vocabulary_is_learnt(spark):
     examples = spark.range(30_000).selectExpr(
         "id AS doc_id",
         "int(id < 6300) AS toxic",
-        "array(if(id < 6300, concat('blorg', id % 2100), 'hello')) AS words",
+        "if(id < 6300, concat('b', id % 2100), 'hello') AS text",
     )
-    docs = table(spark, [(-1, "hello"), *((n, f"blorg{n}") for n in range(2_100))])
+    examples = toxicity.toxicity_examples(examples, examples.drop("text"))
+    docs = table(spark, [(-1, "hello"), *((n, f"b{n}") for n in range(2_100))])
     scored = toxicity.score_toxicity(docs, toxicity.fit_chain(examples, ["toxic"]))
     flagged = {row.doc_id for row in scored.collect() if row.toxic_score > 0.5}
     assert len(flagged) == 2_100 and -1 not in flagged
@@ -124,9 +174,9 @@ def test_every_word_of_a_large_abusive_vocabulary_is_learnt(spark):
 
 def test_out_of_fold_probabilities_cannot_memorise_labels():
     labels = np.arange(200) % 2 * 1.0
-    own_features = [Feature(np.array([row])) for row in range(200)]
-    assert np.abs(fit_lasso(own_features, labels, 0.01).probabilities - labels).max() < 0.1
-    unseen = toxicity.out_of_fold(own_features, labels, 0.01, np.arange(200) // 50)
+    own_words = Bags(np.arange(200), np.arange(200), 200, 200)
+    assert np.abs(fit_words(own_words, [], labels, 0.01).probabilities - labels).max() < 0.1
+    unseen = toxicity.out_of_fold(own_words, [], labels, 0.01, np.arange(200) // 50)
     assert unseen == pytest.approx(0.5, abs=0.02)
 
 
@@ -148,8 +198,12 @@ def test_later_links_build_on_earlier_ones_also_for_odd_rows(spark):
     assert len(scored) == docs.count()
     abusive = {7_000, *(n for n, rude, grim, _ in known if rude or grim)}
     assert {row.doc_id for row in scored if row.toxic_score > 0.5} == abusive
-    empty, scores = next(row for row in scored if row.text is None), {}
-    for link in chain:
-        earlier = sum(weight * scores[name] for name, weight in link.earlier_weights.items())
-        scores[link.category] = 1 / (1 + math.exp(-link.intercept - earlier))
-    assert [empty[f"{name}_score"] for name in names] == pytest.approx(list(scores.values()))
+    for row in scored:
+        words = re.findall(r"[^\W_]+", (row.text or "").lower())
+        hashes = {xxh64_intdigest(w[:n], 42) for w in words for n in (None, *toxicity.STEM_LETTERS)}
+        scores = {}
+        for link in chain:
+            margin = link.intercept + sum(w * scores[n] for n, w in link.earlier_weights.items())
+            margin += sum(w for h, w in zip(link.words.tolist(), link.weights) if h % 2**64 in hashes)
+            scores[link.category] = 1 / (1 + math.exp(-margin))
+        assert [row[f"{name}_score"] for name in names] == pytest.approx(list(scores.values()))

@@ -28,6 +28,7 @@ N_SHARDS = 40
 ROW_OVERHEAD_BYTES = 16
 QUALITY_THRESHOLD = 0.7
 TOXICITY_THRESHOLD = 0.5
+TOXICITY_CATEGORIES = ("category_1", "category_2", "category_3")
 SOURCE_WEIGHTS = (5, 2, 1)
 MAX_EPOCHS = 3
 MAX_LINE_EDITS = 1
@@ -95,16 +96,22 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each document is toxic, with the probability of that and of each category."""
+    """Whether each document is toxic, with the probability of that and of each category.
+
+    The labels say only `toxic`, so the categories are the kinds of wording found among the toxic
+    examples, the commonest first. The score of a category without examples is null.
+    """
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     labels = read_table(spark, data_dir, "labels").where(~held_out()).select("doc_id", "toxic")
-    examples = toxicity.with_cued_categories(toxicity.toxicity_examples(docs, labels))
-    chain = toxicity.fit_chain(examples, [*toxicity.CATEGORY_CUES, "toxic"])
-    return toxicity.score_toxicity(docs, chain).select(
+    examples = toxicity.toxicity_examples(docs, labels)
+    examples = toxicity.with_categories(examples, "toxic", TOXICITY_CATEGORIES)
+    chain = toxicity.fit_chain(examples, [*TOXICITY_CATEGORIES, "toxic"])
+    unknown = {f"{name}_score": F.lit(None).cast("double") for name in TOXICITY_CATEGORIES}
+    return toxicity.score_toxicity(docs.withColumns(unknown), chain).select(
         "doc_id",
         (F.col("toxic_score") > TOXICITY_THRESHOLD).alias("toxic"),
         "toxic_score",
-        *(f"{category}_score" for category in toxicity.CATEGORY_CUES),
+        *unknown,
         held_out().alias("held_out"),
     )
 

@@ -2,143 +2,186 @@
 
 Each link is a sparse logistic model over the words of a text and the probabilities that the earlier
 links gave it. In training those are out-of-fold probabilities, so that a later link trusts an
-earlier one only as far as it deserves on unseen text. A fitted chain runs as column expressions.
+earlier one only as far as it deserves on unseen text. Words are known by a 64-bit hash, and the
+lasso chooses among all words of the labelled sample.
 """
 
-import json
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wanderlake.llm.corpus import labelled_sample, plain_words, whole_row
-from wanderlake.llm.lasso import Feature, fit_lasso, probability
+from wanderlake.llm.lasso import probability
 from wanderlake.llm.steps import save
+from wanderlake.llm.word_lasso import Bags, WordFit, fit_words
 
-# Common English words that tell which kind of abuse a text already judged toxic contains.
-CATEGORY_CUES = {
-    "insult": "clown dumb fool idiot imbecile jerk loser moron stupid".split(),
-    "degradation": "disgusting filth garbage pathetic scum subhuman trash vermin worthless".split(),
-    "threat": "hurt kill murder shoot stab strangle".split(),
-}
+STEM_LETTERS = (5, 7)
+
+_CLUSTERING_STEPS = 15
+_CLUSTERING_TRIES = 4
 
 
 class Link(NamedTuple):
-    """One category's model: weights for the words present and for earlier categories."""
+    """One category's model: `weights` for the hashed `words` present, and for earlier links."""
 
     category: str
     intercept: float
-    word_weights: Mapping[str, float]
+    words: np.ndarray
+    weights: np.ndarray
     earlier_weights: Mapping[str, float]
 
 
+class Examples(NamedTuple):
+    """A labelled sample: its hashed `vocabulary`, each example's words, and the 0/1 `labels`."""
+
+    vocabulary: np.ndarray
+    bags: Bags
+    labels: Mapping[str, np.ndarray]
+
+
+def hashed_words() -> Column:
+    """The distinct words of the text, and the stems that the forms of a longer word share."""
+
+    def with_stems(word: Column) -> Column:
+        stems = (F.substring(word, 1, n_letters) for n_letters in STEM_LETTERS)
+        return F.array(*map(F.xxhash64, (word, *stems)))
+
+    return F.array_distinct(F.flatten(F.transform(plain_words(), with_stems)))
+
+
 def toxicity_examples(
-    docs: DataFrame, labels: DataFrame, max_examples: int = 50_000, seed: int = 0
-) -> DataFrame:
-    """The labels and distinct `words` of at most `max_examples` labelled documents."""
+    docs: DataFrame,
+    labels: DataFrame,
+    max_examples: int = 50_000,
+    max_words: int = 5_000_000,
+    seed: int = 0,
+) -> Examples:
+    """A sample of whole labelled documents, drawn by a hash of their ids.
+
+    It ends at `max_examples`, or with the one that brings their `hashed_words` to `max_words`.
+    """
     drawn = labelled_sample(docs, labels, max_examples, seed)
-    return save(drawn.withColumn("words", F.array_distinct(plain_words())).drop("text"), "examples")
+    lot = F.xxhash64(F.lit(seed), "doc_id")
+    drawn = save(drawn.withColumns({"words": hashed_words(), "lot": lot}).drop("text"), "examples")
+    sizes = drawn.select("lot", F.size("words").alias("size")).toArrow().sort_by("lot")
+    last = sizes["size"].to_numpy().cumsum().searchsorted(max_words)
+    if last < len(sizes):
+        drawn = drawn.where(F.col("lot") <= sizes["lot"][last].as_py())
+
+    table = drawn.toArrow().sort_by("doc_id")
+    lists = table["words"].combine_chunks()
+    words, rows = lists.flatten().dictionary_encode(), lists.value_parent_indices().cast(pa.int32())
+    bags = Bags(rows.to_numpy(), words.indices.to_numpy(), len(table), len(words.dictionary))
+    known = {name: table[name].to_numpy() * 1.0 for name in labels.columns if name != "doc_id"}
+    return Examples(words.dictionary.to_numpy(), bags, known)
+
 
+def with_categories(examples: Examples, of: str, names: Sequence[str], seed: int = 0) -> Examples:
+    """Where annotators gave only the label `of`, divide its examples into categories by wording.
 
-def with_cued_categories(
-    examples: DataFrame, cues: Mapping[str, Sequence[str]] = CATEGORY_CUES
-) -> DataFrame:
-    """Where annotators only said `toxic`, add a label for each category whose cues it contains."""
-    is_toxic = F.col("toxic") == 1
-    labels = {name: is_toxic & F.arrays_overlap("words", _strings(cues[name])) for name in cues}
-    return examples.withColumns({name: label.cast("int") for name, label in labels.items()})
+    Positive examples are clustered by spherical k-means, the largest cluster getting the first of
+    the `names`. A word weighs as much as it is peculiar to them, so topics and languages do not.
+    """
+    (rows, words, n_rows, n_words), positive = examples.bags, examples.labels[of]
+    inside = positive[rows] > 0
+    n_inside, n_anywhere = (np.bincount(some, minlength=n_words) for some in (words[inside], words))
+    shares = n_inside / (n_anywhere + 2)
+    rows, values = rows[inside], shares[words[inside]] ** 4
+    distinct, words = np.unique(words[inside], return_inverse=True)
+    values /= np.sqrt(np.bincount(rows, values**2))[rows]
+
+    def closeness(members: np.ndarray) -> np.ndarray:
+        centre = np.bincount(words, values * members[rows], len(distinct))
+        return np.bincount(rows, values * centre[words], n_rows) / (np.linalg.norm(centre) or 1)
+
+    random, tries = np.random.default_rng(seed), []
+    for _ in range(_CLUSTERING_TRIES):
+        clusters = random.integers(len(names), size=n_rows)
+        for _ in range(_CLUSTERING_STEPS):
+            fits = np.stack([closeness(clusters == number) for number in range(len(names))])
+            clusters = fits.argmax(axis=0)
+        tries.append((fits.max(axis=0).sum(), clusters))
+    _, clusters = max(tries, key=lambda outcome: outcome[0])
+    found = sorted((positive * (clusters == n) for n in range(len(names))), key=sum, reverse=True)
+    return examples._replace(labels={**examples.labels, **dict(zip(names, found))})
 
 
 def fit_chain(
-    examples: DataFrame,
-    categories: Sequence[str],
-    n_folds: int = 4,
-    penalty: float = 0.012,
+    examples: Examples, categories: Sequence[str], n_folds: int = 4, penalty: float = 0.012
 ) -> list[Link]:
-    """Fit one link per 0/1 column of `toxicity_examples` in `categories`, in that order.
+    """Fit one link per label in `categories`, in that order.
 
-    The lasso chooses among all words that mark a category, however many; `penalty` is scaled by the
-    root of the sample's size. Each example is learnt three times, whole and as two random halves
-    of its words, so that a word which always came in company also convicts on its own. A category
-    without positive examples scores near 0, and without any examples all score 0.5.
+    `penalty` is scaled by the root of the sample's size. All links but the last learn each example
+    three times, whole and as two random halves of its words, so that a word which always came in
+    company also convicts on its own. The last learns from whole examples how far to believe them.
+    A category without positive examples gets no link, unless it is the last: that then scores near
+    0, or 0.5 if there are no examples at all.
     """
-    vocabulary = _telling_words(examples, categories)
-    present = F.array_intersect(_strings(vocabulary), "words").alias("words")
-    table = examples.select("doc_id", present, *categories).toArrow().sort_by("doc_id")
-    lists = table["words"].combine_chunks()
-    rows, words = lists.value_parent_indices().to_numpy(), lists.flatten().to_pandas()
-    random, by_word = np.random.default_rng(0), words.groupby(words).indices
-    whole_and_half = np.stack([rows, rows + len(table) * random.integers(1, 3, len(rows))])
-    features = [Feature(whole_and_half[:, by_word[word]].ravel()) for word in vocabulary]
-
-    folds = np.tile(random.permutation(len(table)) % n_folds, 3)
-    strength, chain = penalty * len(table) ** 0.5, []
-    for category in categories:
-        labels = np.tile(table[category].to_numpy() * 1.0, 3)
-        fit = fit_lasso(features, labels, strength)
-        weights = fit.weights.tolist()
-        word_weights = {word: weight for word, weight in zip(vocabulary, weights) if weight}
-        earlier_weights = dict(zip(categories, weights[len(vocabulary) :]))
-        chain.append(Link(category, fit.intercept, word_weights, earlier_weights))
-        if len(chain) < len(categories):
-            features.append(Feature(slice(None), out_of_fold(features, labels, strength, folds)))
+    (rows, words, n_rows, n_words), random = examples.bags, np.random.default_rng(0)
+    halves = rows + n_rows * random.integers(1, 3, len(rows), np.int32)
+    tripled = Bags(np.concatenate([rows, halves]), np.tile(words, 2), 3 * n_rows, n_words)
+    # A half may lack what made it positive. Without a feature, all other words would take that up.
+    is_half = (np.arange(tripled.n_rows) >= n_rows) * 1.0
+    folds, strength = np.tile(random.permutation(n_rows) % n_folds, 3), penalty * n_rows**0.5
+    chain, earlier = [], {}
+
+    def add_link(category: str, fit: WordFit) -> None:
+        intercept, *others = fit.dense_weights.tolist()
+        chosen = examples.vocabulary[fit.words]
+        chain.append(Link(category, intercept, chosen, fit.weights, dict(zip(earlier, others))))
+
+    *leading, last = categories
+    for category in (name for name in leading if examples.labels[name].any()):
+        labels = np.tile(examples.labels[category], 3)
+        task = tripled, [*earlier.values(), is_half], labels, strength
+        add_link(category, fit_words(*task))
+        earlier[category] = out_of_fold(*task, folds)
+    on_whole = [probabilities[:n_rows] for probabilities in earlier.values()]
+    add_link(last, fit_words(examples.bags, on_whole, examples.labels[last], strength))
     return chain
 
 
 def out_of_fold(
-    features: Sequence[Feature], labels: np.ndarray, penalty: float, folds: np.ndarray
+    bags: Bags, dense: Sequence[np.ndarray], labels: np.ndarray, penalty: float, folds: np.ndarray
 ) -> np.ndarray:
     """Each row's probability under a model that saw no label of the row's fold."""
     probabilities = np.zeros(len(labels))
     for fold in np.unique(folds):
         unseen = folds == fold
-        probabilities[unseen] = fit_lasso(features, labels, penalty, ~unseen).probabilities[unseen]
+        fit = fit_words(bags, dense, labels, penalty, ~unseen)
+        probabilities[unseen] = fit.probabilities[unseen]
     return probabilities
 
 
 def score_toxicity(docs: DataFrame, chain: Sequence[Link]) -> DataFrame:
     """Every row with a `<category>_score` from 0 to 1 for each link, without a shuffle.
 
-    Scores depend on which words the whole text has, not on how often, so a long text dilutes
-    nothing and repeated rows score alike. Null and empty texts score as texts without telling
-    words. Other columns may be null, and an empty table gives no rows.
+    Scores depend on which words the whole text has, not on how often, and repeated rows score
+    alike. Null and empty texts score as texts without telling words. Other columns may be null,
+    and an empty table gives no rows.
     """
+    vocabulary = np.unique(np.concatenate([link.words for link in chain]))
+    weights = np.zeros((len(chain), len(vocabulary)))
+    for own, link in zip(weights, chain):
+        own[vocabulary.searchsorted(link.words)] = link.weights
+
+    @F.arrow_udf("array<double>")
+    def summed_weights(lists: pa.Array) -> pa.Array:
+        places = pc.index_in(lists.flatten(), pa.array(vocabulary))
+        rows = np.arange(len(lists)).repeat(lists.value_lengths())[np.array(places.is_valid())]
+        sums = [np.bincount(rows, own[places.drop_null()], len(lists)) * 1.0 for own in weights]
+        return pa.array(list(np.transpose(sums)), pa.list_(pa.float64()))
+
     names = {link.category: f"{link.category}_score" for link in chain}
-    vocabulary = _strings(sorted({word for link in chain for word in link.word_weights}))
-    present = F.array_intersect(vocabulary, plain_words()).alias("words")
-    rows = docs.drop(*names.values()).select(whole_row(), present)
-    for link in chain:
+    sums = summed_weights(hashed_words()).alias("sums")
+    rows = docs.drop(*names.values()).select(whole_row(), sums)
+    for index, link in enumerate(chain):
         earlier = (weight * F.col(names[name]) for name, weight in link.earlier_weights.items())
-        margin = sum(earlier, link.intercept + _summed_weights(link.word_weights))
+        margin = sum(earlier, link.intercept + F.col("sums")[index])
         rows = rows.withColumn(names[link.category], probability(margin))
     return rows.select("row.*", *names.values())
-
-
-def _telling_words(examples: DataFrame, categories: Sequence[str]) -> list[str]:
-    """The words whose examples exceed the root of a category's base rate by a standard error.
-
-    The base rate itself is too low a bar: the everyday words of a language in which a category is
-    a little more common would clear it, crowd out the abuse and make the features dense.
-    """
-    rates = examples.agg(*(F.sqrt(F.avg(name)) for name in categories)).first()
-    n_examples = F.count("*")
-    excesses = [
-        (F.sum(name) - n_examples * rate) / F.sqrt(n_examples * rate * (1 - rate) + 1)
-        for name, rate in zip(categories, rates)
-        if rate
-    ]
-    words = examples.select(F.explode("words").alias("word"), *categories).groupBy("word")
-    scored = words.agg(F.array_max(F.array(F.lit(0.0), *excesses)).alias("excess"))
-    best = scored.where("excess > 1").orderBy(F.desc("excess"), "word")
-    return [row.word for row in best.collect()]
-
-
-def _summed_weights(word_weights: Mapping[str, float]) -> Column:
-    weights = F.from_json(F.lit(json.dumps(word_weights)), "map<string, double>")
-    return F.aggregate("words", F.lit(0.0), lambda total, word: total + F.zeroifnull(weights[word]))
-
-
-def _strings(values: Sequence[str]) -> Column:
-    return F.from_json(F.lit(json.dumps(list(values))), "array<string>")
