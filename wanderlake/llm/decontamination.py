@@ -4,6 +4,7 @@ Documents and benchmark items are read as templates (see `templates`), and their
 are joined by hash. Windows at the same offset between a document and an item form a passage. It
 counts if its slots are consistent: what the item calls by one value, the passage does too, and
 different names stay different. So a question is caught with other people, numbers and units.
+Pronouns may change freely, as one 'her' becomes 'him' and another 'his'.
 
 A Bloom filter of bounded size drops, in the scan, nearly all windows that cannot join.
 """
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wanderlake.llm import templates
-from wanderlake.llm.corpus import document_key, valid_text, whole_row
+from wanderlake.llm.corpus import document_key, text_or_empty, whole_row
 from wanderlake.llm.rejoining import document_join
 from wanderlake.llm.steps import save
 from wanderlake.operators.skew import salted_join
@@ -38,6 +39,8 @@ class LeakRule:
     An item shorter than `window` is one window. A passage with fewer than `min_fixed` tokens that
     are no placeholders is too common to prove anything, unless it is the whole item. Even then the
     item's template needs a fixed token, and `min_fixed` tokens that are no placeholders for names.
+    An item with fewer tokens than that leaks only into a document that is nothing else. In scripts
+    without spaces each character is a token, and an item in them needs twice `min_tokens`.
     """
 
     window: int = 8
@@ -92,16 +95,18 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule) -> DataFrame:
         F.expr(union("filter(arrays_zip(slots, values), s -> s.slots != 0)")).alias("filled"),
     )
     passages = passages.where(f"size(fixed) >= {rule.min_fixed} OR size(covered) = n_tokens")
-    names = f"filter(filled, s -> s.slots & {templates.KIND_BITS} = {templates.NAME})"
-    consistent = passages.withColumn("names", F.expr(names)).where(
-        "size(filled) = size(array_distinct(filled.slots))"
+    names = f"filter(filled, s -> s.slots & {templates.KIND_BITS} = {templates.NAME}) AS names"
+    bound = f"filter(filled, s -> s.slots & {templates.KIND_BITS} != {templates.PRONOUN}) AS bound"
+    consistent = passages.selectExpr("*", names, bound).where(
+        "size(bound) = size(array_distinct(bound.slots))"
         " AND size(names) = size(array_distinct(names.values))"
     )
     readings = consistent.groupBy(*pair).agg(
         F.expr(f"size({union('covered')})").alias("n_covered"),
         F.expr("every(filled.slots = filled.values)").alias("literal"),
     )
-    leaked = readings.where(f"n_covered >= least(n_tokens, {rule.min_tokens})")
+    enough = f"{rule.min_tokens} * if(key.is_unspaced, 2, 1)"
+    leaked = readings.where(f"n_covered >= least(n_tokens, {enough})")
     best = F.expr("max(struct(n_covered / n_tokens AS coverage, literal)) AS best")
     leaks = leaked.groupBy("doc", "key").agg(best).groupBy("doc").agg(
         F.sort_array(F.collect_set("key.item_id")).alias("item_ids"),
@@ -122,7 +127,9 @@ def _item_windows(benchmark: DataFrame, rule: LeakRule) -> DataFrame:
         n_tokens = np.bincount(reading.owners)[reading.owners[: len(hashes)]]
         return np.flatnonzero(np.minimum(n_tokens, rule.window) == size)
 
-    key = F.struct("item_id", F.xxhash64("text").alias("text_hash")).alias("key")
+    n_unspaced = F.regexp_count("text", F.lit(f"[{templates.UNSPACED}]"))
+    is_unspaced = (2 * n_unspaced > F.length("text")).alias("is_unspaced")
+    key = F.struct("item_id", F.xxhash64("text").alias("text_hash"), is_unspaced).alias("key")
     texts = benchmark.select(key, "text").distinct()
     n_fixed, template = "size(filter(slots, slot -> slot = 0))", "(PARTITION BY key, reading)"
     windows = _windows(texts, range(len(templates.READINGS)), rule.window, longest).selectExpr(
@@ -133,7 +140,9 @@ def _item_windows(benchmark: DataFrame, rule: LeakRule) -> DataFrame:
         f"min({n_fixed}) OVER {template} < {rule.min_fixed} AS is_dense",
         f"max({n_fixed}) OVER {template} > 0 AS has_words",
     )
-    telling = windows.where(f"is_seed OR (has_words AND n_tokens - n_names >= {rule.min_fixed})")
+    is_telling = f"is_seed OR (has_words AND n_tokens - n_names >= {rule.min_fixed})"
+    is_tiny = f"n_tokens < {rule.min_fixed}"
+    telling = windows.where(f"if(reading = {templates.WHOLE}, {is_tiny}, {is_telling})")
     # Only an item that merged runs leave too short needs to be read term by term.
     needed = telling.where(f"reading != {templates.TERMWISE} OR is_short")
     copies = "explode(if(is_seed AND is_dense, array(false, true), array(false))) AS seeds_only"
@@ -175,6 +184,8 @@ def _windows(texts: DataFrame, readings: Sequence[int], max_size: int, choose: C
         for size, hashes in reading.windows(max_size, number):
             starts = choose(reading, size, hashes)
             starts = starts[reading.owners[starts] == reading.owners[starts + size - 1]]
+            if number == templates.WHOLE:
+                starts = starts[np.bincount(reading.owners)[reading.owners[starts]] == size]
             if not len(starts):
                 continue
             owners = reading.owners[starts]
@@ -188,10 +199,12 @@ def _windows(texts: DataFrame, readings: Sequence[int], max_size: int, choose: C
     def template_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokeniser = templates.Tokeniser()
         for batch in batches:
-            for owners, codes in tokeniser.steps(text.as_py() for text in batch["text"]):
+            decoded = (text.as_py().decode(errors="replace") for text in batch["text"])
+            for owners, codes in tokeniser.steps(decoded):
                 for number in readings:
                     yield from chosen(batch["key"], templates.read(owners, codes, number), number)
 
     fields = ", ".join(f"{name} bigint" for name in _FIELDS)
     schema = f"key {texts.schema['key'].dataType.simpleString()}, {fields}, slots array<bigint>"
-    return texts.select("key", valid_text().alias("text")).mapInArrow(template_windows, schema)
+    contents = texts.select("key", text_or_empty().cast("binary").alias("text"))
+    return contents.mapInArrow(template_windows, schema)

@@ -1,6 +1,6 @@
-"""Reading texts as templates, in which numbers, units and names are typed placeholders.
+"""Reading texts as templates, in which numbers, units, names and pronouns are typed placeholders.
 
-A token becomes a 64-bit code: a hash of its case-folded form, with its kind in the lowest bits.
+A token becomes a 64-bit code: a hash of its case-folded form, with its kind and a flag below.
 """
 
 import re
@@ -10,14 +10,22 @@ from typing import NamedTuple
 import numpy as np
 from xxhash import xxh3_64_intdigest
 
-WORD, NUMBER, UNIT, NAME = range(4)
-KIND_BITS = 3
+WORD, NUMBER, UNIT, NAME, PRONOUN = range(5)
+KIND_BITS = 7
+# Set on a name that only a single space parts from the next word.
+_RUNS_ON = 8
 
 # The kinds that each reading replaces. Only capitals mark a name, so the readings that leave names
 # alone catch the copies whose case was changed.
-READINGS = ((), (NUMBER, UNIT), (NUMBER, UNIT, NAME), (NUMBER, UNIT))
+READINGS = ((), (NUMBER, UNIT), (NUMBER, UNIT, NAME, PRONOUN), (NUMBER, UNIT), ())
 # The reading in which each number of a run is a slot of its own, as the terms of a sum are.
 TERMWISE = 3
+# The reading that has only texts of a few tokens, which match as a whole or not at all.
+WHOLE = 4
+WHOLE_TOKENS = 8
+
+# Kana and Han characters. They are written without spaces, so each is a token.
+UNSPACED = "\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U000323af"
 
 # English number words.
 _NUMBERS = frozenset(
@@ -36,13 +44,20 @@ _UNITS = frozenset(
     mph kph knot
     % percent ° degree""".split()
 )
+# English pronouns, which change with the names that they stand for.
+_PRONOUNS = frozenset(
+    "he him his himself she her hers herself they them their theirs themselves".split()
+)
 # Words that open sentences and questions, and are no names for all their capital.
 _OPENERS = frozenset(
-    """a an the this that each every he she it we you they his her their there how what when where
-    which who why if then after before at in on for from to with and but""".split()
+    """a an the this that each every it we you there how what when where which who why if then
+    after before at in on for from to with and but""".split()
 )
 
-_TOKEN = re.compile(r"[^\W\d_]+|\d+(?:[.,]\d+)*|[$€£¥%°]")
+_LETTER = rf"[^\W\d_{UNSPACED}]"
+_TOKEN = re.compile(
+    rf" ?+([a-z]++{_LETTER}*+|{_LETTER}++(?: (?=\w))?|\d+(?:[.,]\d+)*|[$€£¥%°]|[^\W_])"
+)
 _TOKENS_PER_STEP = 50_000
 _REMEMBERED_TOKENS = 200_000
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -67,15 +82,18 @@ class Tokeniser(dict):
     """Turns texts into codes, and remembers the codes of recent tokens."""
 
     def __missing__(self, token: str) -> int:
-        folded = token.casefold()
+        folded = token.casefold().rstrip()
         if folded[0].isdigit() or folded in _NUMBERS:
             kind = NUMBER
         elif folded.removesuffix("s") in _UNITS or folded in _UNITS:
             kind, folded = UNIT, folded.removesuffix("s")
+        elif folded in _PRONOUNS:
+            kind = PRONOUN
         else:
             is_name = token[0].isupper() and not token.isupper() and folded not in _OPENERS
             kind = NAME if is_name else WORD
-        code = self[token] = xxh3_64_intdigest(folded) & ~KIND_BITS | kind
+        flag = _RUNS_ON if kind == NAME and token.endswith(" ") else 0
+        code = self[token] = xxh3_64_intdigest(folded) & ~(KIND_BITS | _RUNS_ON) | kind | flag
         return code
 
     def steps(self, texts: Iterable[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -96,11 +114,20 @@ class Tokeniser(dict):
 
 
 def read(owners: np.ndarray, codes: np.ndarray, number: int) -> Reading:
-    """One of the `READINGS`. Unless `TERMWISE`, a run of a kind, like a full name, is one slot."""
+    """One of the `READINGS`. Unless `TERMWISE`, a run of a kind, like a full name, is one slot.
+
+    A name ends at punctuation and line ends, so a label or heading before it is no part of it.
+    """
+    if number == WHOLE:
+        is_short = (np.bincount(owners) <= WHOLE_TOKENS)[owners]
+        owners, codes = owners[is_short], codes[is_short]
+    ends_name = codes & np.uint64(KIND_BITS | _RUNS_ON) == NAME
+    codes = codes & ~np.uint64(_RUNS_ON)
     kinds = codes & np.uint64(KIND_BITS)
     is_slot = np.isin(np.arange(KIND_BITS + 1), READINGS[number])[kinds.view(np.int64)]
     symbols = np.where(is_slot, kinds * _MULTIPLIER, codes - kinds)
     continues = is_slot[1:] & (symbols[1:] == symbols[:-1]) & (owners[1:] == owners[:-1])
+    continues &= ~ends_name[:-1]
     if number == TERMWISE or not continues.any():
         return Reading(owners, symbols, codes * is_slot)
     firsts = np.flatnonzero(np.append(True, ~continues))
