@@ -1,6 +1,8 @@
 """Patience alignment, and the notices that it finds."""
 
-from itertools import combinations, pairwise
+import re
+from itertools import accumulate, chain, combinations, pairwise
+from random import Random
 
 from hypothesis import given
 from hypothesis import strategies as st
@@ -80,3 +82,42 @@ def test_the_license_lines_of_a_corpus_are_found(spark, data_dir):
     for doc_id, text in sample_rows(data_dir, "documents", "doc_id", "text"):
         assert names[doc_id] >= {name for line, name in lines.items() if line in (text or "")}
         assert not names[doc_id] or "licen" in text.lower() or "rights" in text.lower()
+
+
+def test_a_grant_outranks_the_copyright_line_of_its_header(spark):
+    # The copyright holder is made up for the test.
+    line = "Copyright (c) 2020 Example Authors. All rights reserved.\n"
+    longest = {n.license: n.text for n in sorted(NOTICES, key=lambda notice: len(notice.text))}
+    cases = {
+        line + longest["BSD-3-Clause"]: "BSD-3-Clause",
+        line * 2 + longest["Apache-2.0"]: "Apache-2.0",
+        "// SPDX-License-Identifier: GPL-3.0-only\n" + line: "GPL-3.0",
+        line: "All-Rights-Reserved",
+        "Photo: CC BY-NC-ND 4.0": "CC-BY-NC-ND",
+        "Text is available under the Creative Commons Attribution-ShareAlike License 4.0": "CC-BY-SA",
+    }
+    found = scan_licenses(table(spark, enumerate(cases))).select("doc_id", "license")
+    assert_same_rows(found, enumerate(cases.values()))
+
+
+def test_edited_notices_against_their_longest_common_subsequence(spark):
+    def best_coverage(text: list[str], template: list[str]) -> float:
+        lengths = [0] * (len(template) + 1)
+        for word in text:
+            offers = (max(b, a + (word == t)) for a, b, t in zip(lengths, lengths[1:], template))
+            lengths = list(accumulate(offers, max, initial=0))
+        return lengths[-1] / len(template)
+
+    # Deliberately corrupted notices, made up for the test.
+    random, rows, best = Random(0), [], {}
+    notices = [notice for notice in NOTICES if not notice.required and len(notice.text) > 100]
+    for n in range(300):
+        template = re.findall(r"\w+", random.choice(notices).text.lower())
+        edits = (random.choices([[w], [], ["x"], [w, "y"]], [85, 5, 7, 3])[0] for w in template)
+        text = [*prose(n, 20).split(), *chain.from_iterable(edits), *prose(-n, 20).split()]
+        rows.append((n, " ".join(text)))
+        best[n] = best_coverage(text, template)
+    found = dict(tuples(scan_licenses(table(spark, rows), notices).select("doc_id", "coverage")))
+    assert all(coverage <= best[n] for n, coverage in found.items() if coverage)
+    findable = [found[n] is not None for n, coverage in best.items() if coverage >= 0.8]
+    assert len(findable) > 250 and sum(findable) >= 0.95 * len(findable)

@@ -5,6 +5,9 @@ from typing import NamedTuple
 # From the least to the most restrictive.
 FAMILIES = ("public_domain", "permissive", "copyleft", "non_commercial", "proprietary")
 
+# The copyright line, which also opens the standard headers of open licenses.
+RESERVED = "All-Rights-Reserved"
+
 
 class Notice(NamedTuple):
     """A license's wording. The `required` words, which set it apart, must be among those found."""
@@ -25,11 +28,16 @@ def _gnu(license: str, variant: str, version: str) -> list[Notice]:
 
 
 def _creative_commons(code: str, name: str, family: str) -> list[Notice]:
-    spelled_out = f"Licensed under a Creative Commons {name} 4.0 International License"
-    return [
-        Notice(f"CC-{code}", family, f"CC {code}", f"Licensed under CC {code} 4.0"),
-        Notice(f"CC-{code}", family, f"Commons {name}", spelled_out),
-    ]
+    spelled_out = (
+        f"Licensed under a Creative Commons {name} 4.0 International License",
+        f"Available under the Creative Commons {name} License",
+    )
+    short = Notice(f"CC-{code}", family, f"CC {code}", f"CC {code} 4.0")
+    return [short, *(Notice(f"CC-{code}", family, f"Commons {name}", text) for text in spelled_out)]
+
+
+def _spdx(family: str, *licenses: str) -> list[Notice]:
+    return [Notice(n, family, f"SPDX {n}", f"SPDX-License-Identifier: {n}") for n in licenses]
 
 
 _MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this
@@ -79,5 +87,8 @@ NOTICES = (
     *_creative_commons("BY-NC-SA", "Attribution-NonCommercial-ShareAlike", "non_commercial"),
     *_creative_commons("BY-ND", "Attribution-NoDerivatives", "proprietary"),
     *_creative_commons("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives", "proprietary"),
-    Notice("All-Rights-Reserved", "proprietary", "", "All rights reserved"),
+    *_spdx("public_domain", "Unlicense", "CC0-1.0"),
+    *_spdx("permissive", "MIT", "ISC", "BSD-2-Clause", "BSD-3-Clause", "Apache-2.0"),
+    *_spdx("copyleft", "MPL-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "AGPL-3.0"),
+    Notice(RESERVED, "proprietary", "", "All rights reserved"),
 )

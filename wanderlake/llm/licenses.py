@@ -15,12 +15,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from wanderlake.llm.corpus import plain_words
-from wanderlake.llm.license_notices import FAMILIES, NOTICES, Notice
+from wanderlake.llm.license_notices import FAMILIES, NOTICES, RESERVED, Notice
 from wanderlake.llm.patience import align
 
 # Names, years and the like may spread a notice over half as many words again.
 _STRETCH = 1.5
 
+# A grant this many words or fewer from a copyright line belongs to the same header.
+_HEADER_WORDS = 40
+
 _FINDING = pa.struct(
     {
         "license": pa.string(),
@@ -46,10 +49,12 @@ def scan_licenses(
 
     A notice is found where a stretch of the text aligns with `min_coverage` of its words, the
     required ones included; case, punctuation and line breaks are ignored. Of overlapping findings
-    the best fit stays. Findings are in text order, with their `first_word` from 0 and `n_words`,
-    and the first of the most restrictive family governs. Texts are searched whole. Without a
-    finding, as for null and empty texts, the three columns are null. Ids may be null, repeated
-    rows get the same result, and an empty table gives no rows.
+    the best fit stays; of equally good ones the earlier, then the first by license name. Findings
+    are in text order, with their `first_word` from 0 and `n_words`. The first of the most
+    restrictive family governs, but 'All rights reserved' yields to a grant in the same header.
+
+    Texts are searched whole. Without a finding, as for null and empty texts, the three columns are
+    null. Ids may be null, repeated rows get the same result, and an empty table gives no rows.
     """
     if not notices or not 0 < min_coverage <= 1:
         raise ValueError("a scan needs notices, and a min_coverage above 0 and at most 1")
@@ -74,12 +79,25 @@ def scan_licenses(
     words = F.when(F.size("candidates") > 0, F.col("words"))
     scanned = screened.select("doc_id", aligned_notices(words, "candidates").alias("findings"))
 
-    ranks = F.transform("findings.family", lambda name: F.array_position(F.lit([*FAMILIES]), name))
+    ranks = F.transform("findings", _rank)
     governing = F.get("findings", F.array_position(ranks, F.array_max(ranks)).cast("int") - 1)
     summary = (governing[name].alias(name) for name in ("license", "family", "coverage"))
     return scanned.select("doc_id", *summary, "findings")
 
 
+def _rank(finding: Column, index: Column) -> Column:
+    """How restrictive a finding is; 0 for a copyright line beside a grant."""
+
+    def is_grant_beside(other: Column) -> Column:
+        pairs = (finding, other), (other, finding)
+        gap = F.greatest(*(b["first_word"] - a["first_word"] - a["n_words"] for a, b in pairs))
+        return (other["license"] != RESERVED) & (gap <= _HEADER_WORDS)
+
+    around = F.array(*(F.get("findings", index + step) for step in (-1, 1, 2, 3)))
+    yields = (finding["license"] == RESERVED) & F.exists(around, is_grant_beside)
+    return F.when(yields, 0).otherwise(F.array_position(F.lit([*FAMILIES]), finding["family"]))
+
+
 def _template(notice: Notice, min_coverage: float) -> _Template:
     words, required = (re.findall(r"[^\W_]+", t.lower()) for t in (notice.text, notice.required))
     if not words or notice.family not in FAMILIES:
