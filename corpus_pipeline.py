@@ -1,9 +1,9 @@
 """From raw documents to training shards: filter, deduplicate, decontaminate, mix and shard.
 
 Each stage takes the session, the documents that the stage before it kept, and the corpus folder.
-Only the columns of `documents` are passed on; the last stage adds `size`, `shard` and `slot`. Null,
-empty, very long and repeated rows are treated as each stage's operator says, and an empty table
-passes through all stages.
+Only the columns of `documents` are passed on, whatever others are called; the last stage adds
+`size`, `shard` and `slot`. Every stage reads whole texts of any length, lets any column be null,
+and passes an empty table on.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,32 +20,49 @@ COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the classifier, learnt from the folder's labels, rejects."""
+    """Drop the documents that the classifier, learnt from the folder's labels, rejects.
+
+    Only the text counts: repeated rows stay or go together, and a null text fares as an empty one.
+    """
     model = queries.quality_model(spark, sf_dir)
     return keep_quality(docs.select(*COLUMNS), model, queries.QUALITY_THRESHOLD)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of near duplicates."""
+    """Keep the document with the least id of each group of near duplicates.
+
+    Null ids come last, one of repeated rows stays, and null, empty and blank texts are one group.
+    """
     shingle_words, max_bits = queries.SHINGLE_WORDS, queries.MAX_DIFFERING_BITS
     return drop_near_duplicates(docs.select(*COLUMNS), shingle_words, max_bits)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the folder's benchmark."""
+    """Drop the documents that hold an item of the folder's benchmark.
+
+    Null and empty texts stay, and repeated rows stay or go together.
+    """
     return drop_leaks(docs.select(*COLUMNS), read_table(spark, sf_dir, "benchmark"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Sample or repeat each source's documents up to its target. A repeat is a repeated row."""
+    """Sample or repeat each source's documents up to its target. A repeat is a repeated row.
+
+    Null is a source like any other, and null and empty texts have no size. Of rows that tie in the
+    draw, as repeated ones do, only as many are taken as fit.
+    """
     weights = mixing.cyclic_weights(docs, queries.SOURCE_WEIGHTS)
     recipe = mixing.Recipe(weights, max_epochs=queries.MAX_EPOCHS)
     return mixing.mix_documents(docs.select(*COLUMNS), recipe)
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every row its place in shards of nearly equal bytes."""
-    return shard_documents(docs.select(*COLUMNS), queries.N_SHARDS, queries.ROW_OVERHEAD_BYTES)
+    """Give every row its place in shards of nearly equal bytes.
+
+    Equal texts, null and empty ones among them, share a shard, in which their slots lie far apart.
+    """
+    sizing = queries.N_SHARDS, queries.ROW_OVERHEAD_BYTES
+    return shard_documents(docs.select(*COLUMNS), *sizing, interleaved=True)
 
 
 STAGES = [

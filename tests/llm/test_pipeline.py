@@ -56,3 +56,32 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, corpus_dir):
 def test_an_empty_table_passes_every_stage(spark, corpus_dir):
     docs = read_table(spark, corpus_dir, "documents").limit(0)
     assert all(stage(spark, docs, corpus_dir).isEmpty() for _, stage in corpus_pipeline.STAGES)
+
+
+def test_what_each_stage_makes_of_odd_rows(spark, corpus_dir):
+    def kept(stage, *more: str) -> list[tuple]:
+        return tuples(stage(spark, docs, corpus_dir).select("doc_id", "text", *more))
+
+    docs = read_table(spark, corpus_dir, "documents")
+    docs = with_clashes(docs.where("doc_id IS NULL OR doc_id NOT BETWEEN 0 AND 999"))
+    given, twice = Counter(odd_rows()), (9006, prose(9006))
+
+    accepted = Counter(kept(corpus_pipeline.filter_quality))
+    assert all(accepted[row] in (0, n_rows) for row, n_rows in given.items()) and accepted[twice]
+    assert accepted[9001, None] == accepted[9002, ""] == accepted[None, None]
+
+    surplus = Counter([twice, (9002, ""), odd_rows()[2], (None, None)])
+    assert Counter(kept(corpus_pipeline.deduplicate)) == given - surplus
+    assert Counter(kept(corpus_pipeline.decontaminate)) == given
+
+    # The very long text fills its own source, so others with words are taken three times.
+    sources = {row[:2]: row[2] for row in tuples(docs.select("doc_id", "text", "source"))}
+    mixed = Counter(kept(corpus_pipeline.mix, "source"))
+    worded = {source for (_, text), source in sources.items() if (text or "").strip()}
+    for row, source in sources.items():
+        assert source == sources[odd_rows()[4]] or mixed[*row, source] == 3 * (source in worded)
+
+    placed = kept(corpus_pipeline.shard, "shard", "slot")
+    assert Counter(row[:2] for row in placed) == given
+    assert len({row[2:] for row in placed}) == len(placed)
+    assert len({shard for _, text, shard, _ in placed if not text}) == 1

@@ -3,6 +3,7 @@
 import hashlib
 import zlib
 from collections import Counter, defaultdict
+from itertools import pairwise
 from random import Random
 
 import numpy as np
@@ -52,7 +53,7 @@ def test_the_capacity_is_the_optimum_however_little_is_fetched(
     assert_optimal(place(table(spark, rows), 7, 16, boundaries_per_step), 7, 16)
 
 
-def test_a_hot_group_sets_the_capacity_and_empties_no_shard(spark, many_partitions):
+def test_a_hot_group_lies_alone_and_empties_no_shard(spark, many_partitions):
     rows = [(n, prose(0 if n % 3 == 0 else n, 20)) for n in range(450)]
     assert_optimal(place(table(spark, rows), 12, 16, 16), 12, 16)
 
@@ -84,3 +85,25 @@ def test_the_manifest_of_a_corpus(spark):
         doc_id: zlib.crc32(text.encode()) for doc_id, text in texts.items()
     }
     assert_optimal([(texts[r.doc_id], r.size, r.shard, r.slot) for r in rows], 40, 16)
+
+
+def test_a_hot_group_leaves_the_other_shards_even(spark):
+    docs = spark.range(30_000).selectExpr("id AS doc_id", "lpad(if(id % 5 = 0, 0, id), 9) AS text")
+    counts = shard_documents(docs, 40).groupBy("shard").count()
+    *ordinary, hot = sorted(n_rows for _, n_rows in tuples(counts))
+    assert (hot, len(ordinary)) == (6_000, 39) and ordinary[-1] - ordinary[0] <= 1
+
+
+@pytest.mark.parametrize("n_shards", [1, 3, 9])
+def test_several_oversized_groups_beside_one_without_size(spark, n_shards):
+    sizes = [5_000, 900, 0, 300, *([7] * 40 if n_shards != 3 else [])]
+    rows = [(n, f"{n:{size}}"[:size]) for n, size in enumerate(sizes)]
+    assert_optimal(place(table(spark, rows), n_shards, 0, 4), n_shards, 0)
+
+
+def test_interleaving_parts_the_repeats_of_a_document(spark):
+    docs = table(spark, [(n, prose(n, 9)) for n in range(200)] * 3)
+    placed = shard_documents(docs, 4, interleaved=True).select("text", "size", "shard", "slot")
+    rows = sorted(tuples(placed))
+    assert_optimal(rows, 4, 0)
+    assert min(b[3] - a[3] for a, b in pairwise(rows) if a[0] == b[0]) > 20

@@ -1,7 +1,8 @@
 """Sharding by minimax contiguous partition.
 
 Groups of equal texts are ordered by digest, which also shuffles the corpus reproducibly, and cut
-into runs so that the largest shard is as small as any cut of that order can make it.
+into runs so that the largest shard is as small as any cut of that order can make it. A group
+that must lie alone leaves the order for one of the first shards, and the rest is cut without it.
 
 The groups' running sizes stay in a table. The search starts from evenly spaced boundaries and
 assumes that it may cut anywhere between two that have unseen ones between them, which gives a
@@ -10,8 +11,10 @@ Once all cuts lie on real boundaries, the lower bound is feasible and therefore
 """
 
 import json
+import math
 from bisect import bisect_left, bisect_right
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from itertools import accumulate, count, pairwise
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -36,18 +39,20 @@ def shard_documents(
     row_overhead: int = 0,
     boundaries_per_step: int = 50_000,
     columns: Sequence[Column | str] = (),
+    interleaved: bool = False,
 ) -> DataFrame:
     """Every row with its `size`, its `shard` from 0, and its `slot` from 0 in that shard.
 
     A row's size is the UTF-8 length of its text plus `row_overhead`. Equal texts share a shard,
-    and so do null and empty ones; a text or group above the even share sets the capacity. Within
+    and so do null and empty ones; a text or group above the even share lies alone. Within
     a group, slots follow `doc_id`, nulls first, and repeated rows get a slot each. Only a table
     with fewer groups than shards leaves shards empty, the last ones. `boundaries_per_step` bounds
     what the search fetches at a time, and has no effect on the capacity. An empty table gives no
     rows.
 
     For a manifest, name the `columns` to return in place of the whole row: texts are then read
-    once and never shuffled.
+    once and never shuffled. With `interleaved`, each shard's slots are permuted so that the rows of
+    a group, such as a document's epochs, lie far apart.
     """
     if n_shards < 1:
         raise ValueError("n_shards must be at least 1")
@@ -61,47 +66,92 @@ def shard_documents(
     rows = rows.withColumn("origin", F.spark_partition_id())
     if columns:
         rows = save(rows, "sizes")
-    ordered, _ = with_position(rows, ["digest", "doc_id", "origin"])
-    capacity, known = _search(_boundaries(ordered), n_shards, boundaries_per_step)
-
-    first_rows = [start.n_rows + 1 for start in _even_starts(known, n_shards, capacity)]
-    firsts = F.from_json(F.lit(json.dumps(first_rows)), "array<bigint>")
-    placed = ordered.withColumn("shard", _last_at_most(firsts, n_shards, F.col("position")))
-    slot = F.col("position") - firsts[F.col("shard")]
-    return placed.select("row.*", "size", "shard", slot.alias("slot"))
+    ordered, n_rows = with_position(rows, ["digest", "doc_id", "origin"])
+    starts, shards = zip(*_runs(_boundaries(ordered), n_shards, boundaries_per_step))
+    lengths, shifts = [0] * n_shards, []
+    for shard, (start, stop) in zip(shards, pairwise([*starts, n_rows])):
+        shifts.append(lengths[shard] - start)
+        lengths[shard] += stop - start
+
+    index, run = F.col("position") - 1, F.col("run")
+    placed = ordered.withColumn("run", _last_at_most(_numbers(starts), len(starts), index))
+    shard, slot = _numbers(shards)[run].cast("int"), index + _numbers(shifts)[run]
+    if interleaved:
+        stride, length = _numbers(map(_stride, lengths))[shard], _numbers(lengths)[shard]
+        slot = (slot.cast("decimal(18)") * stride % length).cast("bigint")
+    return placed.select("row.*", "size", shard.alias("shard"), slot.alias("slot"))
 
 
 def write_shards(sharded: DataFrame, folder: str) -> None:
-    """Write one subfolder per shard. The rows already lie in order, so nothing is shuffled."""
-    sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(folder)
+    """Write one subfolder per shard, whose files hold the rows in the order of their slots."""
+    sharded.orderBy("shard", "slot").write.partitionBy("shard").parquet(folder)
+
+
+def _numbers(values: Iterable[int]) -> Column:
+    return F.from_json(F.lit(json.dumps(list(values))), "array<bigint>")
+
+
+def _stride(n_slots: int) -> int:
+    """A step that visits every slot. Near the golden section, any run of steps spreads evenly."""
+    return next(n for n in count(round(n_slots * (3 - 5**0.5) / 2)) if math.gcd(n, n_slots) == 1)
 
 
 def _boundaries(rows: DataFrame) -> DataFrame:
-    """The `Boundary` after each group."""
+    """The `Boundary` after each group, and that group's `own_size`."""
     groups = rows.groupBy("digest").agg(F.count("*").alias("n_rows"), F.sum("size").alias("size"))
     groups = groups.withColumns({"n_groups": F.lit(1), "corpus": F.lit(0)})
     sums = {f"{name}_before": (F.sum, name) for name in Boundary._fields}
     running = with_preceding(groups, ["corpus"], ["digest"], sums)
     ends = (f"{name} + zeroifnull({name}_before) AS {name}" for name in Boundary._fields)
-    return save(running.selectExpr(*ends), "boundaries")
+    return save(running.selectExpr(*ends, "size AS own_size"), "boundaries")
+
+
+def _runs(table: DataFrame, n_shards: int, per_step: int) -> list[tuple[int, int]]:
+    """The order as runs: how many rows come before each, and its shard."""
+    capacity, known = _search(table, n_shards, per_step)
+    alone = [(a, b) for a, b in pairwise(known) if b.size - a.size > capacity]
+    if len(alone) in (0, n_shards):
+        starts = _even_starts(known, n_shards, max([capacity, *(b.size - a.size for a, b in alone)]))
+        return [(start.n_rows, shard) for shard, start in enumerate(starts)]
+
+    rest = _runs(_without(table, alone), n_shards - len(alone), per_step)
+    runs = [(start, shard + len(alone)) for start, shard in rest]
+    for shard, (a, b) in enumerate(alone):
+        before = [run for run in runs if run[0] <= a.n_rows]
+        after = [(start + b.n_rows - a.n_rows, own) for start, own in runs[len(before) :]]
+        runs = [*before, (a.n_rows, shard), (b.n_rows, before[-1][1]), *after]
+    return runs
+
+
+def _without(table: DataFrame, groups: list[tuple[Boundary, Boundary]]) -> DataFrame:
+    """The boundaries as they would be without some groups, given by the boundaries around each."""
+    ends = _numbers([0, *(after.n_groups for _, after in groups)])
+    n_passed = _last_at_most(ends, len(groups) + 1, F.col("n_groups"))
+    shifted = {
+        name: F.col(name) - _numbers(accumulate([0, *(b[n] - a[n] for a, b in groups)]))[n_passed]
+        for n, name in enumerate(Boundary._fields)
+    }
+    return save(table.where(F.col("n_groups") != ends[n_passed]).withColumns(shifted), "boundaries")
 
 
 def _search(table: DataFrame, n_shards: int, per_step: int) -> tuple[int, list[Boundary]]:
-    """The least feasible capacity, and boundaries among which it is feasible."""
+    """The least feasible capacity for all but groups that lie alone, and boundaries that show it."""
     end = table.agg(*(F.zeroifnull(F.max(name)) for name in Boundary._fields)).first()
     known = sorted({Boundary(0, 0, 0), Boundary(*end)})
+    if end[0]:
+        known = _fetch(table, known, {(0, end[0])}, max(per_step, 2 * n_shards))
+        # No more groups than there are shards can lie alone, and the search must know them all.
+        largest = table.orderBy(F.desc("own_size"), "n_groups").limit(n_shards).collect()
+        known = _fetch(table, known, {(row.n_groups - 1, row.n_groups) for row in largest}, 1)
     while True:
         sizes = [boundary.size for boundary in known]
         capacity = bisect_left(
             range(sizes[-1]), True, key=lambda trial: _fill(known, sizes, n_shards, trial)[0]
         )
         _, unseen = _fill(known, sizes, n_shards, capacity)
-        if len(known) <= min(n_shards, known[-1].n_groups):
-            known = _fetch(table, known, {(0, known[-1].n_groups)}, max(per_step, 2 * n_shards))
-        elif unseen:
-            known = _fetch(table, known, unseen, max(2, per_step // (2 * len(unseen))))
-        else:
+        if not unseen:
             return capacity, known
+        known = _fetch(table, known, unseen, max(2, per_step // (2 * len(unseen))))
 
 
 def _fill(
@@ -115,7 +165,7 @@ def _fill(
             return True, unseen
         before, after = known[following - 1], known[following]
         if after.n_groups - before.n_groups == 1:
-            filled = before.size
+            filled = before.size if before.size > filled else after.size
         else:
             filled += capacity
             unseen.add((before.n_groups, after.n_groups))
@@ -131,7 +181,7 @@ def _fetch(
     around = f"sequence(first - {reach} * stride, first + {reach} * stride, stride)"
     wanted = table.sparkSession.range(0, 1, 1, 1).select(F.inline(listed))
     wanted = F.broadcast(wanted.selectExpr(f"explode({around}) AS n_groups"))
-    found = table.join(wanted, "n_groups", "left_semi").collect()
+    found = table.join(wanted, "n_groups", "left_semi").drop("own_size").collect()
     return sorted({*known, *(Boundary(*row) for row in found)})
 
 
