@@ -92,14 +92,15 @@ def test_a_density_worked_out_by_hand():
 
 def test_odd_pages_and_columns(spark):
     long = prose(1, 200_000)
+    tied = "<div><article><p>{0}<p>{0}<p>{0}</article>" + "<a href=/>link</a>" * 20 + "</div>"
     cases = [
         (None, ""),
         ("", ""),
         ("<nav><a href=/>Home</a></nav><footer>Made up</footer>", ""),
         ("bare\ttext &amp; 😀&nbsp;", "bare text & 😀"),
         ("<p>un<b>broken</b><br>line<p hidden>no<p>cut <a href='", "unbroken line cut"),
-        (f"<article>{'<p>one' * 9}</article><article>{'<p>two' * 9}", " ".join(["one"] * 9)),
-        ("<div>Made-up offer</div><article><p>A very short article</article>", "A very short article"),
+        (tied.format("one " * 50) + tied.format("two " * 50), " ".join(["one"] * 150)),
+        ("<div>An offer</div><article><p>A short article</article>", "A short article"),
         ("<div>" * 30_000 + "deep" + "</i>" * 30_000, "deep"),
         (f"<p>{long}", " ".join(long.split())),
     ] * 2

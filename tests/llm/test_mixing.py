@@ -1,5 +1,6 @@
 """Targets against sequential resharing, and the sample against what it must achieve."""
 
+import math
 import re
 from collections import Counter, defaultdict
 from itertools import cycle
@@ -7,6 +8,7 @@ from itertools import cycle
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from tests.llm import samples
 from tests.llm.samples import odd_rows, prose, sample_rows, table, with_clashes
@@ -106,3 +108,25 @@ def test_odd_rows_and_clashing_columns(spark):
 def test_an_empty_table_gives_an_empty_mix(spark):
     docs = table(spark, [], **COLUMNS)
     assert tuples(mixing.mix_documents(docs, mixing.Recipe(mixing.cyclic_weights(docs, [1])))) == []
+
+
+def test_the_drawn_documents_are_those_of_sorting_each_source_by_key(spark):
+    def key(doc_id: int) -> float:
+        seed = xxh64_intdigest((0).to_bytes(4), 42)
+        bits = xxh64_intdigest(doc_id.to_bytes(8, "little"), seed) >> 12
+        return -math.log((bits + 0.5) / 2**52) / (1 + doc_id % 4)
+
+    rows = [(n, prose(n, 1 + n * 7 % 40), "abbcccc"[n % 7]) for n in range(400)]
+    sizes = {doc_id: n_words(text) for doc_id, text, _ in rows}
+    members = {source: [n for n, _, own in rows if own == source] for source in "abc"}
+    totals = {source: sum(map(sizes.get, ids)) for source, ids in members.items()}
+    expected = []
+    for source, target in targets(totals).items():
+        n_epochs, room = divmod(target, totals[source])
+        for doc_id in sorted(members[source], key=key):
+            expected.append((doc_id, int(n_epochs) + (sizes[doc_id] / 2 < room)))
+            room -= sizes[doc_id]
+
+    docs = table(spark, rows, **COLUMNS)
+    recipe = mixing.Recipe(mixing.cyclic_weights(docs, (5, 2, 1)), quality=1 + F.col("doc_id") % 4)
+    assert_same_rows(mixing.plan_mix(docs, recipe).select("doc_id", "n_copies"), expected)
