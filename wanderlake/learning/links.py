@@ -1,5 +1,7 @@
 """Suggesting links between cities from the links they have and from their scores."""
 
+from operator import call
+
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +11,7 @@ from wanderlake.learning.neighbours import approximate_neighbours
 from wanderlake.operators.graph import both_ways
 from wanderlake.operators.ranking import top_per_group, with_position
 from wanderlake.operators.skew import salted_join
+from wanderlake.operators.two_hops import BUSY_DEGREE
 from wanderlake.session import run_together, spread
 from wanderlake.sources.scratch import materialize
 
@@ -25,46 +28,72 @@ def _favourites(cities: DataFrame, links: DataFrame, k: int) -> DataFrame:
     return salted_join(wanted, ranked, ["position"], ["source"], counts=demand).select(_PAIR)
 
 
-def _shared_neighbours(links: DataFrame) -> DataFrame:
-    """Every pair of cities with neighbours in common, and how many, as `n_routes`.
+def _alike_behind_hubs(to_hubs: DataFrame, profiles: DataFrame, k: int) -> DataFrame:
+    """For each neighbour of a hub, its `k` look-alikes there, and among those with all its hubs.
 
-    The score also depends on profiles and links back, so any city behind a hub may be the best.
+    One search serves all these circles, as further coordinates move each to a place of its own.
+    Cities without a profile all score alike, so any `k` of a circle's stand for the rest.
     """
-    neighbours = materialize(both_ways(links).distinct(), "neighbours")
-    first = spread(neighbours).selectExpr("source", "target AS via")
-    first = first.join(links.select("source").distinct(), "source", "left_semi")
-    second = spread(neighbours).selectExpr("source AS via", "target")
-    traffic = neighbours.groupBy(F.col("target").alias("via")).agg(F.count("*").alias("n_rows"))
-    routes = salted_join(first, second, ["via"], ["source"], counts=traffic)
-    return routes.groupBy(_PAIR).agg(F.count("*").alias("n_routes"))
-
+    circle = F.xxhash64("via")
+    together = to_hubs.groupBy("source").agg(F.bit_xor(circle))
+    members = to_hubs.select("source", circle.alias("circle")).union(together).distinct()
+    members = members.join(profiles.selectExpr("id AS source", "vector"), "source", "left")
+    place = F.array(*(F.xxhash64("circle", F.lit(axis)) / 2.0**50 for axis in range(3)))
+    placed = {"id": F.xxhash64("circle", "source"), "vector": F.concat("vector", place)}
+    members = materialize(members.withColumns(placed), "circles")
+
+    alike = (
+        approximate_neighbours(members.dropna(subset="vector").select("id", "vector"), k)
+        .join(members.select("id", "source"), "id")
+        .join(members.selectExpr("id AS neighbour", "source AS target"), "neighbour")
+    )
+    kinds = members.selectExpr("circle", "source AS target", "vector IS NULL AS is_blank")
+    stand_ins = top_per_group(kinds, ["circle", "is_blank"], ["target"], k)
+    sizes = members.groupBy("circle").agg(F.count("*").alias("n_rows"))
+    offered = salted_join(members, stand_ins, ["circle"], ["source"], counts=sizes)
+    return alike.select(_PAIR).union(offered.where("is_blank OR vector IS NULL").select(_PAIR))
 
-def _candidates(cities: DataFrame, links: DataFrame, profiles: DataFrame, k: int) -> DataFrame:
-    """Pairs worth scoring, with `n_routes`, `is_returned`, and a `label` of 1 if linked."""
 
-    def look_alikes() -> DataFrame:
-        found = approximate_neighbours(profiles, k)
-        return found.select("id", "neighbour").toDF(*_PAIR)
+def _candidates(
+    cities: DataFrame, links: DataFrame, profiles: DataFrame, k: int, hub_degree: int
+) -> DataFrame:
+    """Pairs worth scoring, with exact `n_routes`, `is_returned`, and a `label` of 1 if linked."""
+    neighbours = materialize(both_ways(links).distinct(), "neighbours")
+    degrees = neighbours.groupBy(F.col("target").alias("via")).agg(F.count("*").alias("n_rows"))
+    hubs = materialize(degrees.where(F.col("n_rows") > hub_degree), "hubs")
+    steps = spread(neighbours).selectExpr("source", "target AS via")
+    steps = materialize(salted_join(steps, hubs, ["via"], ["source"], "left"), "steps")
+    to_hubs, to_quiet = (steps.where(f"n_rows IS {n} NULL").drop("n_rows") for n in ("NOT", ""))
+    has_hubs = not hubs.isEmpty()
 
     finders = [
-        look_alikes,
-        lambda: _shared_neighbours(links),
+        lambda: approximate_neighbours(profiles, k).select("id", "neighbour").toDF(*_PAIR),
         lambda: _favourites(cities, links, k),
+        *([lambda: _alike_behind_hubs(to_hubs, profiles, 2 * k)] if has_hubs else []),
     ]
-    evidence = links.selectExpr("target AS source", "source AS target", "1 AS is_returned")
-    for found in run_together(links.sparkSession, lambda find: find(), finders):
+    routes = to_quiet.join(to_quiet.withColumnRenamed("source", "target"), "via")
+    evidence = routes.selectExpr(*_PAIR, "1 AS n_routes")
+    returned = links.selectExpr("target AS source", "source AS target", "1 AS is_returned")
+    for found in (returned, *run_together(links.sparkSession, call, finders)):
         evidence = evidence.unionByName(found, allowMissingColumns=True)
-    return (
+    pairs = (
         evidence.join(links.select("source").distinct(), "source")
         .where(F.col("source") != F.col("target"))
         .groupBy(_PAIR)
-        .agg(F.max("n_routes").alias("n_routes"), F.max("is_returned").alias("is_returned"))
-        .join(links.withColumn("label", F.lit(1)), _PAIR, "left")
-        .fillna(0)
+        .agg(F.count("n_routes").alias("n_routes"), F.max("is_returned").alias("is_returned"))
     )
-
-
-def suggest_links(cities: DataFrame, links: DataFrame, profiles: DataFrame, k: int) -> DataFrame:
+    if has_hubs:
+        pairs = materialize(pairs, "pairs")
+        onward = to_hubs.withColumnRenamed("source", "target")
+        shared = pairs.join(to_hubs, "source").join(onward, ["via", "target"]).groupBy(_PAIR).count()
+        n_routes = F.col("n_routes") + F.zeroifnull("count")
+        pairs = pairs.join(shared, _PAIR, "left").withColumn("n_routes", n_routes).drop("count")
+    return pairs.join(links.withColumn("label", F.lit(1)), _PAIR, "left").fillna(0)
+
+
+def suggest_links(
+    cities: DataFrame, links: DataFrame, profiles: DataFrame, k: int, hub_degree: int = BUSY_DEGREE
+) -> DataFrame:
     """For each `source` of `links`, `k` new `target`s with a `probability` and a `position`.
 
     `cities` have an `id`, and `profiles` an `id` and a `vector`. A logistic regression learns
@@ -72,10 +101,11 @@ def suggest_links(cities: DataFrame, links: DataFrame, profiles: DataFrame, k: i
     profiles. None of these depends on the pair's own link, so known links are fair examples.
 
     The candidates are all cities that share a neighbour with the source or link to it, its `k`
-    look-alikes and the most linked cities. A hub with n neighbours makes about n * n candidates.
+    look-alikes and the most linked cities. Behind a hub, which has over `hub_degree` neighbours,
+    only the most alike cities are candidates, so their number grows in proportion to the hub.
     """
     links = materialize(links.select(_PAIR).distinct(), "links")
-    pairs = _candidates(cities, links, profiles, k)
+    pairs = _candidates(cities, links, profiles, k, hub_degree)
     for end in _PAIR:
         pairs = pairs.join(profiles.select("id", "vector").toDF(end, f"{end}_vector"), end, "left")
 
