@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.page_model import tree
-from wanderlake.functions.outline import KnownTags, outline
+from wanderlake.functions.outline import WantedTags, outline
 from wanderlake.operators.html import Page, attribute, stripped_text, text
 
 FRAGMENTS = [
@@ -55,9 +55,10 @@ def test_agrees_with_the_standard_parser(spark, tag):
 @settings(max_examples=1_000, deadline=None, database=None)
 @given(st.lists(st.text("<>/!-?'\"= p\né&#;\0[", max_size=30), min_size=1, max_size=4))
 def test_no_page_fails_or_affects_another_and_elements_nest(pages):
-    known = KnownTags()
+    wanted = [frozenset([("", "p")])], ["p"]
+    known = WantedTags(*wanted)
     for html in pages:
-        assert outline(html, known) == outline(html, KnownTags())
+        assert outline(html, known) == outline(html, WantedTags(*wanted))
         ends = outline(html, known)[0]
         assert ends[0] == len(ends)
         assert all(max(ends[node:end]) == end for node, end in enumerate(ends))

@@ -1,11 +1,12 @@
 """Numbering the elements and text pieces of one HTML page.
 
 Crawled pages are not XML, so Spark's `xpath` functions cannot read them, and where an unclosed
-element ends takes a stack to tell. That is all that Python does: Spark selects and reads.
+element ends takes a stack to tell. Python only numbers and tests tags; Spark selects and reads.
 """
 
 import re
 from collections import defaultdict
+from collections.abc import Sequence
 from html import unescape
 from html.parser import HTMLParser
 from itertools import accumulate
@@ -20,8 +21,10 @@ OPENS, CLOSES, EMPTY, IGNORED = range(4)
 BLOCK = 128
 
 _TEXT = "struct<blocks array<string>, starts array<int>>"
-_TAG = "struct<name string, classes array<string>, attributes map<string,string>, nodes array<int>>"
-OUTLINE = f"ends array<int>, tag_of array<int>, tags array<{_TAG}>, plain {_TEXT}, stripped {_TEXT}"
+OUTLINE = (
+    "ends array<int>, matches array<array<int>>, attributes array<string>, "
+    f"first_attribute array<int>, plain {_TEXT}, stripped {_TEXT}"
+)
 
 _MARKUP = re.compile(
     r"""(<(?: /\w++>
@@ -65,44 +68,64 @@ def pieces(html: str) -> tuple[list[str], list[str]]:
     return cut[1::2], [unescape(text) if text and "&" in text else text for text in cut[2::2]]
 
 
-def outline(html: str, known: KnownTags) -> tuple:
+class WantedTags(KnownTags):
+    """Markup by its effect, its name, the `steps` that it matches, and its wanted `attributes`.
+
+    A step is a set of pairs that a tag must have: ('', name), ('.', class) or (attribute, value).
+    """
+
+    def __init__(self, steps: Sequence[frozenset], attributes: Sequence[str]):
+        self.steps, self.attributes = steps, attributes
+        self._blanks = {key: "" for step in steps for key, _ in step}
+
+    def __missing__(self, markup: str) -> tuple:
+        effect, name, values = super().__missing__(markup)
+        classes = values.get("class", "").split()
+        traits = self._blanks | values | {"class": " ".join(classes), "": name}
+        traits = {*traits.items(), *((".", token) for token in classes)}
+        matched = [number for number, step in enumerate(self.steps) if step <= traits]
+        wanted = values.keys() & self.attributes and [values.get(key) for key in self.attributes]
+        self[markup] = effect, name, matched, wanted
+        return self[markup]
+
+
+def outline(html: str, known: WantedTags) -> tuple:
     """A page as an `OUTLINE`, whose size is in proportion to the page's however it is nested.
 
     Elements and text pieces are nodes, numbered in page order after 0, the page itself. The nodes
     inside node n are those from n + 1 up to `ends[n]`. An unclosed element ends with its parent or
-    the page, and a stray closing tag ends nothing. Equal opening tags share an entry of `tags`.
+    the page, and a stray closing tag ends nothing.
     """
     markups, following = pieces(html)
-    tags, roles, unclosed_by_name = [], {}, defaultdict(list)
-    for markup in dict.fromkeys(markups):
-        (effect, name, attributes), nodes = known[markup], []
-        roles[markup] = effect, len(tags), nodes, unclosed_by_name[name]
-        if effect in (OPENS, EMPTY):
-            tags.append((name, attributes.get("class", "").split(), attributes, nodes))
-
-    room, n_nodes, unclosed = 2 * len(markups), 1, [[0]]
-    ends, tag_of, texts = list(range(1, room + 1)), [None] * room, [""] * room
-    for (effect, tag, nodes, namesakes), text in zip(map(roles.get, markups), following):
+    room, n_nodes, unclosed, unclosed_by_name = 2 * len(markups), 1, [[0]], defaultdict(list)
+    ends, first_attribute, texts = list(range(1, room + 1)), [None] * room, [""] * room
+    matches, attributes = [[] for _ in known.steps], []
+    for (effect, name, steps, values), text in zip(map(known.__getitem__, markups), following):
         if effect == CLOSES:
+            namesakes = unclosed_by_name[name]
             while namesakes:
                 innermost = unclosed.pop()
                 ends[innermost.pop()] = n_nodes
                 if innermost is namesakes:
                     break
         elif effect != IGNORED:
-            nodes.append(n_nodes)
-            tag_of[n_nodes] = tag
+            for step in steps:
+                matches[step].append(n_nodes)
+            if values:
+                first_attribute[n_nodes] = len(attributes)
+                attributes += values
             if effect == OPENS:
+                unclosed.append(namesakes := unclosed_by_name[name])
                 namesakes.append(n_nodes)
-                unclosed.append(namesakes)
             n_nodes += 1
         if text:
             texts[n_nodes] = text
             n_nodes += 1
     for namesakes in unclosed:
         ends[namesakes.pop()] = n_nodes
-    del ends[n_nodes:], tag_of[n_nodes:], texts[n_nodes:]
-    return ends, tag_of, tags, _joined(texts), _joined(list(map(str.strip, texts)))
+    del ends[n_nodes:], first_attribute[n_nodes if attributes else 0 :], texts[n_nodes:]
+    stripped = list(map(str.strip, texts))
+    return ends, matches, attributes, first_attribute, _joined(texts), _joined(stripped)
 
 
 def _joined(texts: list[str]) -> tuple[list[str], list[int]]:

@@ -42,46 +42,38 @@ _CHARS_PER_VALUE = 16
 
 _STEP = re.compile(r"(?=\S)([\w-]*)((?:\.[\w-]+)*)(?:\[([\w-]+)=([^\]]*)\])?(?:\s+|\Z)")
 
-# Indexes over the ascending matches of a step, for selectors that start at many elements: each
-# node's first match inside it; and the matches with how many of them come before each node.
-_FIRST_INSIDE = """flatten(transform(it, (found, i) -> transform(
-    sequence(coalesce(get(it, i - 1), 0), found - 1), n -> if(found < ends[n], found, NULL))))"""
+# Indexes over the ascending matches of a step, for selectors that start at many elements: the next
+# match after each node; and the matches with how many of them come before each node.
+_NEXT = """flatten(transform(it, (found, i) ->
+    array_repeat(found, found - coalesce(get(it, i - 1), 0))))"""
 _RANKED = """struct(it AS found, flatten(transform(array_append(it, size(ends)), (found, i) ->
     array_repeat(i, found - coalesce(get(it, i - 1), -1)))) AS n_before)"""
 
-_INSIDE = "filter({}, node -> node > it AND node < ends[it])"
-_TEXT_SIZE = "plain.starts[ends[it]] - plain.starts[it]"
+Step = frozenset[tuple[str, str]]
 
+_INSIDE = "filter({}, node -> node > it AND node < ends[it])"
 
 class Field(NamedTuple):
-    """A string to read from the element that `selector` finds, and a bound on its length."""
+    """A string to read from the element that `selector` finds: a kind of `text`, or an attribute."""
 
     selector: str
-    value: str
-    size: str
-
-
-def _cut(text: str) -> str:
-    start, stop = f"{text}.starts[it]", f"{text}.starts[ends[it]]"
-    numbers = f"sequence({start} div {BLOCK}, {stop} div {BLOCK})"
-    blocks = f"array_join(transform({numbers}, block -> {text}.blocks[block]), '')"
-    return f"substr({blocks}, {start} % {BLOCK} + 1, {stop} - {start})"
+    text: str | None = None
+    attribute: str | None = None
 
 
 def text(selector: str = "") -> Field:
     """All text inside the element, untrimmed."""
-    return Field(selector, _cut("plain"), _TEXT_SIZE)
+    return Field(selector, text="plain")
 
 
 def stripped_text(selector: str = "") -> Field:
     """The element's text with each piece between tags trimmed before joining."""
-    return Field(selector, _cut("stripped"), _TEXT_SIZE)
+    return Field(selector, text="stripped")
 
 
 def attribute(selector: str, name: str) -> Field:
     """An attribute of the element."""
-    value = f"tags[tag_of[it]].attributes[{_literal(name.lower())}]"
-    return Field(selector, value, f"octet_length({value})")
+    return Field(selector, attribute=name.lower())
 
 
 class Items(NamedTuple):
@@ -104,6 +96,8 @@ class Page:
     """
 
     def __init__(self) -> None:
+        self._steps: dict[Step, int] = {}
+        self._attributes: dict[str, int] = {}
         self._indexes: dict[str, str] = {}
         self._landmarks: dict[str, str] = {}
 
@@ -118,7 +112,7 @@ class Page:
         """All matches of the last step, in page order; null if an earlier step finds nothing."""
         *path, last = _steps(selector)
         if within is None:
-            inside = _INSIDE.format(self._index("it", last))
+            inside = _INSIDE.format(self._matches(last))
             return self._at(path, within, f"if(it IS NULL, NULL, {inside})")
         ranked = self._index(_RANKED, last)
         numbers = f"sequence({ranked}.n_before[it + 1], {ranked}.n_before[ends[it]])"
@@ -141,11 +135,11 @@ class Page:
         return self._at([], parent, f"if({node} < ends[it], {node}, NULL)")
 
     def value(self, field: Field, within: Column | None = None) -> Column:
-        return self._at(_steps(field.selector), within, field.value)
+        return self._at(_steps(field.selector), within, self._read(field)[0])
 
     def size(self, fields: Sequence[Field], within: Column) -> Column:
         """A bound on the room that the fields' values take, found without reading them."""
-        sizes = (_let(self._path(_steps(field.selector)), field.size) for field in fields)
+        sizes = (_let(self._path(_steps(f.selector)), self._read(f)[1]) for f in fields)
         total = " + ".join(f"{_CHARS_PER_VALUE}L + coalesce({size}, 0)" for size in sizes)
         return self._at([], within, total)
 
@@ -186,34 +180,50 @@ class Page:
         results += [_dealt(items, f"sized_{name}").alias(name) for name, items in lists.items()]
 
         def read(pages: DataFrame) -> DataFrame:
-            rows = _outlines(pages, keep)
+            rows = _outlines(pages, keep, list(self._steps), list(self._attributes))
             for step in steps:
                 rows = rows.select("*", step)
             return rows.select(results)
 
         return read
 
-    def _at(self, steps: Sequence[str], within: Column | None, sql: str) -> Column:
+    def _at(self, steps: Sequence[Step], within: Column | None, sql: str) -> Column:
         """The column that `sql` gives with the element that the steps find as `it`."""
         if within is not None:
             function = F.expr(f"it -> {_let(self._path(steps), sql)}")
             return F.call_function("transform", F.array(within), function)[0]
         if not steps:
             return F.expr(_let("0", sql))
-        matches = ", ".join(self._index("it", step) for step in steps)
+        matches = ", ".join(map(self._matches, steps))
         step_in = f"(it, found) -> array_min({_INSIDE.format('found')})"
         landmark = f"aggregate(array({matches}), 0, {step_in})"
         name = self._landmarks.setdefault(landmark, f"landmark_{len(self._landmarks)}")
         return F.expr(_let(name, sql))
 
-    def _path(self, steps: Sequence[str]) -> str:
-        node = "it"
-        for step in steps:
-            node = f"get({self._index(_FIRST_INSIDE, step)}, {node})"
-        return node
-
-    def _index(self, kind: str, matches: str) -> str:
-        return self._indexes.setdefault(_let(matches, kind), f"index_{len(self._indexes)}")
+    def _path(self, steps: Sequence[Step]) -> str:
+        if not steps:
+            return "it"
+        indexes = ", ".join(self._index(_NEXT, step) for step in steps)
+        step_in = "(node, next) -> if(get(next, node) < ends[node], next[node], NULL)"
+        return f"aggregate(array({indexes}), it, {step_in})"
+
+    def _read(self, field: Field) -> tuple[str, str]:
+        """SQL for a field of the element `it`, and for its length."""
+        if field.attribute:
+            number = self._attributes.setdefault(field.attribute, len(self._attributes))
+            value = f"attributes[get(first_attribute, it) + {number}]"
+            return value, f"octet_length({value})"
+        start, stop = f"{field.text}.starts[it]", f"{field.text}.starts[ends[it]]"
+        numbers = f"sequence({start} div {BLOCK}, {stop} div {BLOCK})"
+        blocks = f"array_join(transform({numbers}, block -> {field.text}.blocks[block]), '')"
+        return f"substr({blocks}, {start} % {BLOCK} + 1, {stop} - {start})", f"{stop} - {start}"
+
+    def _matches(self, step: Step) -> str:
+        return f"matches[{self._steps.setdefault(step, len(self._steps))}]"
+
+    def _index(self, kind: str, step: Step) -> str:
+        sql = re.sub(r"\bit\b", self._matches(step), kind)
+        return self._indexes.setdefault(sql, f"index_{len(self._indexes)}")
 
 
 def extract_section(
@@ -248,7 +258,9 @@ def extract_section(
     return present(found, ["origin"], "section").select("origin.*", "position", *values)
 
 
-def _outlines(pages: DataFrame, keep: Sequence[str]) -> DataFrame:
+def _outlines(
+    pages: DataFrame, keep: Sequence[str], steps: list[Step], attributes: list[str]
+) -> DataFrame:
     """Each page's `outline`, `n_chars` and `failure`, and its `keep` columns as a struct `kept`."""
     added = StructType.fromDDL(f"{OUTLINE}, n_chars int, failure struct<error string, html string>")
     arrow_type = to_arrow_type(added)
@@ -261,7 +273,7 @@ def _outlines(pages: DataFrame, keep: Sequence[str]) -> DataFrame:
 
     def outline_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            known, done, n_chars = outline.KnownTags(), [], 0
+            known, done, n_chars = outline.WantedTags(steps, attributes), [], 0
             for n_read, cell in enumerate(batch["html"], 1):
                 html = (cell.as_py() or b"").decode(errors="replace")
                 done.append(isolated(html, known))
@@ -300,26 +312,18 @@ def _dealt(items: Items, sized: str) -> Column:
     return F.transform(sized, share)
 
 
-def _steps(selector: str) -> list[str]:
-    """For each step, SQL for the ascending numbers of the elements that match it."""
+def _steps(selector: str) -> list[Step]:
     steps = list(_STEP.finditer(selector))
     if "".join(step[0] for step in steps) != selector.lstrip():
         raise ValueError(f"unsupported selector: {selector!r}")
-    return [_matches(*step.groups()) for step in steps]
-
-
-def _matches(name: str, tokens: str, key: str | None, value: str | None) -> str:
-    tests = [f"tag.name = '{name.lower()}'"] if name else []
-    tests += [f"array_contains(tag.classes, '{token}')" for token in tokens.split(".")[1:]]
-    if key and key.lower() == "class":
-        tests.append(f"array_join(tag.classes, ' ') = {_literal(value)}")
-    elif key:
-        tests.append(f"coalesce(tag.attributes['{key.lower()}'], '') = {_literal(value)}")
-    return f"sort_array(flatten(filter(tags, tag -> {' AND '.join(tests)}).nodes))"
+    return [_step(*step.groups()) for step in steps]
 
 
-def _literal(value: str) -> str:
-    return f"string(X'{value.encode().hex()}')"
+def _step(name: str, tokens: str, key: str | None, value: str | None) -> Step:
+    traits = [(".", token) for token in tokens.split(".")[1:]]
+    traits += [("", name.lower())] if name else []
+    traits += [(key.lower(), value)] if key else []
+    return frozenset(traits)
 
 
 def _let(value: str, sql: str) -> str:

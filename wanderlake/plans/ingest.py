@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from datetime import datetime, timedelta
 from functools import partial, reduce
 from itertools import pairwise
+from operator import call
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,7 +27,7 @@ from wanderlake.session import run_together, spread
 from wanderlake.sources.landed import landed_path, read_landed, read_landed_at
 from wanderlake.sources.schemas import FOREIGN_KEYS, STORE
 from wanderlake.sources.scratch import materialize, new_folder
-from wanderlake.sources.store import Store, create_store
+from wanderlake.sources.store import Store, create_store, fitting_parts
 
 # Defaults that suit a crawl of June 2024: when its loads ran, and where its batches part.
 BATCH_TIME = datetime(2024, 7, 1)
@@ -56,10 +57,10 @@ def working_copy(
 
     Without a `store_dir`, the copy is made in the shared folder, of the `needed` tables only.
     """
-    if not store_dir:
-        return Store.open(spark, data_dir).copy_to(new_folder(spark, "store"), needed)
-    existing = Store.open(spark, store_dir).settled()
-    return existing if existing.present else Store.open(spark, data_dir).copy_to(store_dir)
+    if store_dir and (existing := Store.open(spark, store_dir).settled()).present:
+        return existing
+    given = Store.open(spark, data_dir, fitting_parts(spark, data_dir))
+    return given.copy_to(store_dir or new_folder(spark, "store"), STORE if store_dir else needed)
 
 
 def new_batch_id() -> str:
@@ -221,9 +222,13 @@ def load_city_records(
     records = read_landed(spark, data_dir, "city_records")
     lookups = Lookups.read(spark, data_dir)
     load = Load(before, records, new_batch_id(), batch_time, lookups)
-    load.write(*STORE, rejected_reviews=undated_reviews(records))
-    stored = {table: before.read(table).select("id") for table in STORE}
-    sizes = materialize(_per_table(spark, stored, n_before=F.count("*")), "table-sizes")
+
+    def count_stored() -> DataFrame:
+        stored = {table: before.read(table).select("id") for table in STORE}
+        return materialize(_per_table(spark, stored, n_before=F.count("*")), "table-sizes")
+
+    write = partial(load.write, *STORE, rejected_reviews=undated_reviews(records))
+    sizes, _ = run_together(spark, call, [count_stored, write])
     load.publish()
 
     action = F.col("action")
@@ -332,7 +337,7 @@ def report_after_ingest(
 ) -> DataFrame:
     """From nothing to an answer: create a store, load the pages without lookups, and report."""
     store_dir = new_folder(spark, "store")
-    create_store(spark, store_dir)
+    create_store(spark, store_dir, n_parts=fitting_parts(spark, data_dir))
     pages = spread(read_landed(spark, data_dir, "city_pages"))
     empty = Store.open(spark, store_dir)
     store = load_pages(empty, pages, Lookups.empty(spark), new_batch_id(), batch_time)

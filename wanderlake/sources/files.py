@@ -43,6 +43,11 @@ class Files:
         system, location = self.locate(path)
         return system.isFile(location)
 
+    def n_bytes(self, path: str) -> int:
+        """The size of a file or of everything in a folder; 0 if it is missing."""
+        system, location = self.locate(path)
+        return system.getContentSummary(location).getLength() if system.exists(location) else 0
+
     def names(self, folder: str, pattern: str = "*") -> list[str]:
         """The sorted relative paths that match a glob; none if the folder is missing."""
         system, location = self.locate(f"{folder}/{pattern}")

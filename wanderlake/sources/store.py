@@ -1,6 +1,7 @@
 """The store: twelve normalised tables of city data."""
 
 from collections.abc import Collection
+from dataclasses import replace
 from functools import partial, reduce
 from operator import call
 from typing import Self
@@ -26,6 +27,16 @@ _INLINE = {
 # One city may hold much of these tables, so their parts are not read as one bucket each.
 _GROWING_BY_CITY = ("photos", "pros_and_cons", "city_relationships", "review_marks")
 
+# A store gets a part for about this much of the tables that its upserted rows come from.
+_BYTES_PER_PART = 256 << 20
+_SIZING_TABLES = ("city_attributes", "monthly_weather", "city_records", "city_pages")
+
+
+def fitting_parts(spark: SparkSession, data_dir: str) -> int:
+    """A number of parts that suits the stored and landed tables of a folder."""
+    n_bytes = sum(Files(spark).n_bytes(f"{data_dir}/{table}.parquet") for table in _SIZING_TABLES)
+    return 2 + n_bytes // _BYTES_PER_PART
+
 
 class Store(Tables):
     """A store. A folder of plain `<table>.parquet` files or folders is one too."""
@@ -39,6 +50,13 @@ class Store(Tables):
     }
     bookkeeping = BOOKKEEPING
 
+    def settled(self) -> Self:
+        """A plain store is about to be split, and gets more parts if its size calls for them."""
+        store = super().settled()
+        if store.n_batches:
+            return store
+        return replace(store, n_parts=max(store.n_parts, fitting_parts(self.spark, self.root)))
+
     def last_id(self) -> int:
         """The id after which all ids are unused.
 
