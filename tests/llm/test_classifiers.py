@@ -204,6 +204,7 @@ def test_later_links_build_on_earlier_ones_also_for_odd_rows(spark):
         scores = {}
         for link in chain:
             margin = link.intercept + sum(w * scores[n] for n, w in link.earlier_weights.items())
-            margin += sum(w for h, w in zip(link.words.tolist(), link.weights) if h % 2**64 in hashes)
+            weights = zip(link.words.tolist(), link.weights)
+            margin += sum(weight for word, weight in weights if word % 2**64 in hashes)
             scores[link.category] = 1 / (1 + math.exp(-margin))
         assert [row[f"{name}_score"] for name in names] == pytest.approx(list(scores.values()))

@@ -94,7 +94,9 @@ def test_a_grant_outranks_the_copyright_line_of_its_header(spark):
         "// SPDX-License-Identifier: GPL-3.0-only\n" + line: "GPL-3.0",
         line: "All-Rights-Reserved",
         "Photo: CC BY-NC-ND 4.0": "CC-BY-NC-ND",
-        "Text is available under the Creative Commons Attribution-ShareAlike License 4.0": "CC-BY-SA",
+        "Text is available under the Creative Commons Attribution-ShareAlike License 4.0": (
+            "CC-BY-SA"
+        ),
     }
     found = scan_licenses(table(spark, enumerate(cases))).select("doc_id", "license")
     assert_same_rows(found, enumerate(cases.values()))

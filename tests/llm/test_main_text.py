@@ -20,8 +20,8 @@ from wanderlake.llm.main_text import Counts, composite_density, extract_main_tex
 LAYOUTS = {
     "semantic": """<header><h1><a href=/>Site</a></h1><nav>{menu}</nav></header>
         <div id=cookieNotice>{long}</div><main><article><header>{title}</header>{first}
-        <aside>{long}</aside><div class=ad-slot>{short}</div>{rest}<footer>{short}</footer></article>
-        <section id=comments>{comments}</section></main><form>{long}<input></form>""",
+        <aside>{long}</aside><div class=ad-slot>{short}</div>{rest}<footer>{short}</footer>
+        </article><section id=comments>{comments}</section></main><form>{long}<input></form>""",
     "labelled": """<div class=site-header>{menu}</div><div class='page has-sidebar'>
         <div class=post>{title}<div class=body>{first}{menu}{rest}</div></div>
         <div class=sidebar><p>{long}</p></div><ol class=comment-list>{comments}</ol></div>

@@ -52,10 +52,10 @@ def mine_hard_negatives(
 ) -> DataFrame:
     """Triples of `anchor_id`, `positive_id` and `negative_id`, with a `rank` and both scores.
 
-    `rows` have an integer `vec_id`, `label` and `vector`, on which `is_anchor` is evaluated. A score
-    is the inner product with the anchor; higher ones come first, then lesser ids. An anchor's
-    positives are its first other rows of the same label. For each, the negatives are the first
-    rows of other labels within the rule's band, which is empty if the positive scores below zero.
+    `rows` have an integer `vec_id`, `label` and `vector`, which `is_anchor` may use. A score is the
+    inner product with the anchor; higher ones come first, then lesser ids. An anchor's positives
+    are its first other rows of the same label. For each, the negatives are the first rows of other
+    labels within the rule's band, which is empty if the positive scores below zero.
     The result is exact. Scores beyond 62 bits raise an error rather than wrap around.
 
     Rows with a null id, label, vector or component take no part, and other columns are ignored.

@@ -17,7 +17,9 @@ def _names(listed: str) -> frozenset[str]:
 
 
 # HTML elements by their part in a page. All others, unknown ones included, run on in a line.
-CONTAINERS = _names("article aside body center dialog div footer form header html main nav section td")
+CONTAINERS = _names(
+    "article aside body center dialog div footer form header html main nav section td"
+)
 HEADINGS = _names("h1 h2 h3 h4 h5 h6")
 _TEXT_BLOCKS = _names(
     """address blockquote caption dd details dl dt fieldset figcaption figure hgroup hr li menu ol p

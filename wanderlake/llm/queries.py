@@ -161,14 +161,16 @@ def mine_embeddings(embeddings: DataFrame) -> DataFrame:
 
 
 def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each embedding's four-byte code and error, its label's error, and a digest of the codebooks."""
+    """Each embedding's four-byte code and error, its label's error, and the codebooks' digest."""
     vector = quantised("embedding", CODING_SCALE).alias("vector")
     # As a struct, a null label joins like any other.
     kind = F.struct("label").alias("kind")
     rows = read_table(spark, data_dir, "embeddings").select("vec_id", kind, vector)
     coded, codebooks = compress_vectors(rows, CODE_PARTS)
     coded = save(coded.drop("vector"), "codes")
-    kinds = coded.groupBy("kind").agg(F.sum("error").alias("label_error"), F.expr("count(*) n_rows"))
+    kinds = coded.groupBy("kind").agg(
+        F.sum("error").alias("label_error"), F.count("*").alias("n_rows")
+    )
     code = F.array_join(F.transform("codes", lambda entry: F.format_string("%02x", entry)), "")
     digest = hashlib.sha256(",".join(map(str, codebooks.flat)).encode()).hexdigest()
     return salted_join(coded, save(kinds, "label-errors"), ["kind"], ["vec_id"]).select(

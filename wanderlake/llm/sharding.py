@@ -111,7 +111,8 @@ def _runs(table: DataFrame, n_shards: int, per_step: int) -> list[tuple[int, int
     capacity, known = _search(table, n_shards, per_step)
     alone = [(a, b) for a, b in pairwise(known) if b.size - a.size > capacity]
     if len(alone) in (0, n_shards):
-        starts = _even_starts(known, n_shards, max([capacity, *(b.size - a.size for a, b in alone)]))
+        capacity = max([capacity, *(b.size - a.size for a, b in alone)])
+        starts = _even_starts(known, n_shards, capacity)
         return [(start.n_rows, shard) for shard, start in enumerate(starts)]
 
     rest = _runs(_without(table, alone), n_shards - len(alone), per_step)
@@ -135,7 +136,7 @@ def _without(table: DataFrame, groups: list[tuple[Boundary, Boundary]]) -> DataF
 
 
 def _search(table: DataFrame, n_shards: int, per_step: int) -> tuple[int, list[Boundary]]:
-    """The least feasible capacity for all but groups that lie alone, and boundaries that show it."""
+    """The least feasible capacity for all but lone groups, and boundaries that show it."""
     end = table.agg(*(F.zeroifnull(F.max(name)) for name in Boundary._fields)).first()
     known = sorted({Boundary(0, 0, 0), Boundary(*end)})
     if end[0]:
