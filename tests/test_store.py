@@ -30,6 +30,7 @@ from wanderlake.sources.files import Files
 from wanderlake.sources.landed import read_landed, read_landed_at
 from wanderlake.sources.schemas import CLOCKS, STORE
 from wanderlake.sources.store import Store, create_store
+from wanderlake.sources.tables import Batch
 
 GROWING = STORE.keys() - CLOCKS.keys()
 
@@ -127,7 +128,8 @@ def test_the_change_feed_counts_what_each_batch_changed(spark):
         model.load(row for row in rows if (row["fetched_at"] < june(14)) == (batch == 1))
         for table, now in model.tables.items():
             for key, value in now.items():
-                owner = batch, table, key if isinstance(key, str) else key[table == "tab_attributes"]
+                name = key if isinstance(key, str) else key[table == "tab_attributes"]
+                owner = batch, table, name
                 if table == "reviews":
                     expected[owner, True] += value - before[table].get(key, 0)
                 elif key not in before[table] or before[table][key] != value:
@@ -193,3 +195,18 @@ def test_a_forced_setup_frees_what_this_run_wrote_and_keeps_other_files_aside(sp
     create_store(spark, origin.root, force=True)
     assert n_rows(data_files(origin.root)) == 0
     assert n_rows((tmp_path / "origin").glob("_superseded/*/cities.parquet")) == 1
+
+
+def test_compaction_merges_only_crowded_parts(spark, tmp_path):
+    create_store(spark, str(tmp_path), n_parts=997)
+    store = Store.open(spark, tmp_path)
+    for number, id_city in enumerate([1, 1, 1, 2]):
+        batch = Batch(store, str(number))
+        for table in ("photos", "reviews"):
+            batch.append(table, spark.sql(f"SELECT {number} AS id, {id_city} AS id_city"))
+        store = batch.publish()
+    before, store = data_files(tmp_path), store.compacted(max_files=2)
+    assert Counter(map(table_of, before - data_files(tmp_path))) == {"photos": 3, "reviews": 4}
+    assert Counter(map(table_of, data_files(tmp_path) - before)) == {"photos": 1, "reviews": 1}
+    for table in ("photos", "reviews"):
+        assert_same_rows(store.read(table).select("id", "id_city"), enumerate([1, 1, 1, 2]))

@@ -44,6 +44,11 @@ def setup(spark: SparkSession, args: argparse.Namespace) -> None:
     print("created:", ", ".join(created) or "nothing")
 
 
+def compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge the small files that many loads have appended."""
+    Store.open(spark, args.store).compacted()
+
+
 def repair(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write a copy of the store without orphans and clashes, and count what became of its rows."""
     outcomes = repair_store(spark, args.store, args.output, _now())
@@ -143,6 +148,7 @@ def _parser() -> argparse.ArgumentParser:
     options = command(setup, "store")
     options.add_argument("-f", "--force", action="store_true", help="drop all tables first")
     options.add_argument("--parts", type=int, default=DEFAULT_PARTS, help="of each large table")
+    command(compact, "store")
     command(repair, "store", "output")
     command(plan, "listings", "output")
     options = command(lookup, "responses", "snapshot")

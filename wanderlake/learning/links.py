@@ -85,7 +85,8 @@ def _candidates(
     if has_hubs:
         pairs = materialize(pairs, "pairs")
         onward = to_hubs.withColumnRenamed("source", "target")
-        shared = pairs.join(to_hubs, "source").join(onward, ["via", "target"]).groupBy(_PAIR).count()
+        through_hubs = pairs.join(to_hubs, "source").join(onward, ["via", "target"])
+        shared = through_hubs.groupBy(_PAIR).count()
         n_routes = F.col("n_routes") + F.zeroifnull("count")
         pairs = pairs.join(shared, _PAIR, "left").withColumn("n_routes", n_routes).drop("count")
     return pairs.join(links.withColumn("label", F.lit(1)), _PAIR, "left").fillna(0)
@@ -105,9 +106,12 @@ def suggest_links(
     only the most alike cities are candidates, so their number grows in proportion to the hub.
     """
     links = materialize(links.select(_PAIR).distinct(), "links")
-    pairs = _candidates(cities, links, profiles, k, hub_degree)
-    for end in _PAIR:
-        pairs = pairs.join(profiles.select("id", "vector").toDF(end, f"{end}_vector"), end, "left")
+    pairs = materialize(_candidates(cities, links, profiles, k, hub_degree), "pairs")
+    sources, targets = (profiles.select("id", "vector").toDF(end, f"{end}_vector") for end in _PAIR)
+    # The most linked cities are everyone's candidates.
+    demand = pairs.groupBy("target").agg(F.count("*").alias("n_rows"))
+    pairs = salted_join(pairs, targets, ["target"], ["source"], "left", demand)
+    pairs = pairs.join(sources, "source", "left")
 
     squares = F.zip_with("source_vector", "target_vector", lambda a, b: (a - b) * (a - b))
     distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))

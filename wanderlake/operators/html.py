@@ -54,7 +54,7 @@ Step = frozenset[tuple[str, str]]
 _INSIDE = "filter({}, node -> node > it AND node < ends[it])"
 
 class Field(NamedTuple):
-    """A string to read from the element that `selector` finds: a kind of `text`, or an attribute."""
+    """What to read from the element that `selector` finds: a kind of `text`, or an attribute."""
 
     selector: str
     text: str | None = None

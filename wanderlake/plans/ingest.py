@@ -134,23 +134,26 @@ def audit_tables(spark: SparkSession, store_dir: str, updated_at: datetime) -> D
     tables = run_together(spark, spark.read.parquet, (f"{store_dir}/{t}.parquet" for t in STORE))
     tables = dict(zip(STORE, tables))
 
-    def flagged(table: str) -> DataFrame:
+    def tallied(table: str) -> DataFrame:
         rows, is_orphan = tables[table], F.lit(False)
-        for child, column, parent in FOREIGN_KEYS:
-            if child == table and column != "id_country":
-                known = tables[parent].selectExpr(f"id AS {column}", f"true AS has_{column}")
-                rows = rows.join(known, column, "left")
-                is_orphan |= F.isnull(f"has_{column}")
+        parents = {column: parent for child, column, parent in FOREIGN_KEYS if child == table}
+        parents.pop("id_country", None)
         updated_on = F.col("updated_on") if "updated_on" in rows.columns else F.lit(None)
-        is_updated = updated_on.eqNullSafe(timestamp(updated_at))
-        return rows.select(is_updated.alias("is_updated"), is_orphan.alias("is_orphan"))
+        is_updated = updated_on.eqNullSafe(timestamp(updated_at)).alias("is_updated")
+        # Counting first keeps a city with very many rows from crowding one task of the joins.
+        rows = rows.groupBy(is_updated, *parents).count()
+        for column, parent in parents.items():
+            known = tables[parent].selectExpr(f"id AS {column}", f"true AS has_{column}")
+            rows = rows.join(known, column, "left")
+            is_orphan |= F.isnull(f"has_{column}")
+        return rows.select("count", "is_updated", is_orphan.alias("is_orphan"))
 
     return _per_table(
         spark,
-        {table: flagged(table) for table in STORE},
-        n_rows=F.count("*"),
-        n_updated=F.count_if("is_updated"),
-        n_orphans=F.count_if("is_orphan"),
+        {table: tallied(table) for table in STORE},
+        n_rows=F.sum("count"),
+        n_updated=F.sum(F.when(F.col("is_updated"), F.col("count"))),
+        n_orphans=F.sum(F.when(F.col("is_orphan"), F.col("count"))),
     )
 
 

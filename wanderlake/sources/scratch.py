@@ -2,8 +2,6 @@
 
 import re
 import tempfile
-from collections.abc import Iterator
-from contextlib import closing, contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -55,13 +53,6 @@ class ScratchFolder:
         self._system.delete(self._location, True)
 
 
-@contextmanager
-def scratch_table(frame: DataFrame, label: str) -> Iterator[DataFrame]:
-    """`materialize` for the length of a `with` block, after which the files are deleted."""
-    with closing(ScratchFolder(frame.sparkSession, label)) as folder:
-        yield write_and_read(frame, folder.path)
-
-
 def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
     """A table without rows that the optimizer knows to be empty."""
     row = F.lit(None).cast(f"struct<{schema}>").alias("row")

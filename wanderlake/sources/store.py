@@ -68,7 +68,7 @@ class Store(Tables):
 
         def greatest(table: str) -> DataFrame:
             pointers = [column for child, column, _ in FOREIGN_KEYS if child == table]
-            return self.read(table).selectExpr(f"greatest({', '.join(['0', 'id', *pointers])}) AS id")
+            return self.read(table).select(F.greatest(F.lit(0), "id", *pointers).alias("id"))
 
         ids = [greatest(table) for table in STORE if table in self.present or table == "cities"]
         return reduce(DataFrame.union, ids).selectExpr("greatest(max(id), 0)").collect()[0][0]

@@ -12,9 +12,11 @@ There is one writer at a time, and the next one finishes moves that were interru
 
 import json
 import re
+from collections import Counter
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import ClassVar, NamedTuple, Self
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +28,8 @@ from wanderlake.sources.scratch import empty_frame
 
 DEFAULT_PARTS = 8
 
+_SMALL_FILE_BYTES = 8 << 20
+
 # Some parts of a table, or None for all of it.
 Parts = Collection[int] | None
 
@@ -90,6 +94,27 @@ class Tables:
             files.retire(f"{self.root}/_staged/{attempt}", f"{aside}/{attempt}")
         return self.open(self.spark, self.root)
 
+    def compacted(self, max_files: int = 16) -> Self:
+        """Rewrite the parts in which appends have left more than `max_files` mostly small files."""
+        tables, files = self.settled(), Files(self.spark)
+        batch = Batch(tables, f"compact-{uuid4().hex[:8]}")
+
+        def compact(table: str) -> None:
+            path = tables.path(table)
+            crowded = [
+                folder
+                for folder, n in Counter(folder for folder, _ in _data_files(files, path)).items()
+                if n > max_files and files.n_bytes(f"{path}/{folder}") < n * _SMALL_FILE_BYTES
+            ]
+            if crowded:
+                is_split = table in tables.split
+                parts = [int(folder.strip("part=/")) for folder in crowded] if is_split else None
+                rows = tables.read_for_update(table, parts)
+                batch.replace(table, rows if is_split else rows.hint("rebalance"), parts)
+
+        run_together(self.spark, compact, tables.present)
+        return batch.publish()
+
     def has_taken(self, batch_id: str) -> bool:
         """Whether a batch of this id has been published."""
         return bool(Files(self.spark).names(f"{self.root}/_batches", f"{'?' * 10}-{batch_id}.json"))
@@ -171,7 +196,7 @@ class Batch:
         self._earlier = self._files.names(self._staging, f"{self._name}-{'?' * len(own_name())}")
         self._split, self._moves = set(before.split), {}
         if self._files.names(self._staging, f"{before.n_batches:010}-*"):
-            raise RuntimeError(f"the last batch of {before.root} is unfinished; use `settled` first")
+            raise RuntimeError(f"the last batch of {before.root} is unfinished; see `settled`")
 
     def stage(self, step: str, rows: DataFrame) -> DataFrame:
         """Compute an intermediate result once. It can be read until the batch is published."""
@@ -220,7 +245,8 @@ class Batch:
         bucket = self.before.layouts[table].merge_key[:1] if is_split else ()
         stored = self.before.read_for_update(table, parts)
         on, whole = list(dict.fromkeys([*bucket, identity])), f"struct({', '.join(stored.columns)})"
-        old, new = stored.selectExpr(*on, f"{whole} AS old"), rows.selectExpr(*on, f"{whole} AS new")
+        old = stored.selectExpr(*on, f"{whole} AS old")
+        new = rows.selectExpr(*on, f"{whole} AS new")
         merged = old.join(new, on, "full").selectExpr("coalesce(new, old) AS row").select("row.*")
         self._replace(table, merged, parts if is_split else None, is_by_part=bool(bucket))
 
@@ -263,8 +289,8 @@ class Batch:
 
     def _finished(self, step: str) -> str | None:
         """An earlier attempt that completed a step, if there is one."""
-        markers = {attempt: f"{self._staging}/{attempt}/{step}/_SUCCESS" for attempt in self._earlier}
-        return next((attempt for attempt, path in markers.items() if self._files.exists(path)), None)
+        markers = {name: f"{self._staging}/{name}/{step}/_SUCCESS" for name in self._earlier}
+        return next((name for name, path in markers.items() if self._files.exists(path)), None)
 
     def _write(self, table: str, step: str, rows: DataFrame, is_by_part: bool = False) -> str:
         """Stage rows with a table's columns and layout, and return the attempt that holds them."""
