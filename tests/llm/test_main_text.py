@@ -30,6 +30,8 @@ LAYOUTS = {
         <div><span>2024</span> <a href=/about>About</a> <span>Site</span></div>""",
     "in two parts": """<div>{menu}</div><div>{title}<div>{first}</div></div><div>{teasers}</div>
         <div><div>{rest}</div></div>""",
+    "unlabelled comments": """<div>{menu}{teasers}</div><article>{title}{first}{rest}</article>
+        <div><p>{long}<p>{long}<p>{long}<p>{long}<p>{long}</div><div>{menu}{menu}</div>""",
     "table": "<table><tr><td>{menu}<td>{title}{first}{rest}<td>{teasers}</table>",
     "inside a form": "<form id=page><div>{menu}</div><div>{title}{first}{rest}</div></form>",
 }

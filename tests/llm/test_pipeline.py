@@ -74,12 +74,11 @@ def test_what_each_stage_makes_of_odd_rows(spark, corpus_dir):
     assert Counter(kept(corpus_pipeline.deduplicate)) == given - surplus
     assert Counter(kept(corpus_pipeline.decontaminate)) == given
 
-    # The very long text fills its own source, so others with words are taken three times.
-    sources = {row[:2]: row[2] for row in tuples(docs.select("doc_id", "text", "source"))}
+    # The very long text fills its own source, so each of the others is taken three times.
+    sourced = Counter(tuples(docs.select("doc_id", "text", "source")))
     mixed = Counter(kept(corpus_pipeline.mix, "source"))
-    worded = {source for (_, text), source in sources.items() if (text or "").strip()}
-    for row, source in sources.items():
-        assert source == sources[odd_rows()[4]] or mixed[*row, source] == 3 * (source in worded)
+    (crowded,) = (source for doc_id, _, source in sourced if doc_id == 9005)
+    assert all(mixed[row] == 3 * n_rows for row, n_rows in sourced.items() if row[2] != crowded)
 
     placed = kept(corpus_pipeline.shard, "shard", "slot")
     assert Counter(row[:2] for row in placed) == given

@@ -164,6 +164,10 @@ def _choose(
         if element.name == "h1"
         if not (is_furniture[element.number] or counts[element.number].link_chars)
     ]
+    # Long unlabelled comments can outweigh the article under that headline, which was chosen too.
+    titled = elements[headlines[-1]].article if headlines else None
+    if titled and any(elements[number].article is titled for number in chosen):
+        return {titled.number}
     return chosen.union(headlines[-1:])
 
 
