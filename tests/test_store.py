@@ -105,7 +105,7 @@ def test_the_next_writer_finishes_a_batch_that_died_while_moving(spark, tmp_path
     data_dir, move, n_moves = sample_folder("sf0.001"), Files.move, iter(range(10_000))
 
     def fail_midway(files, source, target):
-        if next(n_moves) > 20:
+        if next(n_moves) > 6:
             raise OSError("made-up failure")
         move(files, source, target)
 
@@ -206,7 +206,8 @@ def test_compaction_merges_only_crowded_parts(spark, tmp_path):
             batch.append(table, spark.sql(f"SELECT {number} AS id, {id_city} AS id_city"))
         store = batch.publish()
     before, store = data_files(tmp_path), store.compacted(max_files=2)
-    assert Counter(map(table_of, before - data_files(tmp_path))) == {"photos": 3, "reviews": 4}
+    # The fifth file of reviews is the empty one from the setup.
+    assert Counter(map(table_of, before - data_files(tmp_path))) == {"photos": 3, "reviews": 5}
     assert Counter(map(table_of, data_files(tmp_path) - before)) == {"photos": 1, "reviews": 1}
     for table in ("photos", "reviews"):
         assert_same_rows(store.read(table).select("id", "id_city"), enumerate([1, 1, 1, 2]))

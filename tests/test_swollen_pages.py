@@ -15,7 +15,7 @@ from tests.support import assert_same_rows, june, tuples, write_table, write_tab
 from wanderlake.functions import outline
 from wanderlake.operators import html, pages
 from wanderlake.operators.lookups import Lookups
-from wanderlake.plans import crawl, extraction
+from wanderlake.plans import extraction
 from wanderlake.plans.load import load_pages
 from wanderlake.sources.landed import read_landed
 from wanderlake.sources.store import Store
@@ -77,13 +77,12 @@ def test_thousands_of_unclosed_pros_all_come_out(spark, tmp_path):
 
 def test_gigabytes_of_one_repeated_date_are_a_bad_date_and_nothing_worse(spark, tmp_path):
     page = GOLDEN_PAGE.replace(REVIEW, REVIEW * 22_000).replace("2021-07-05", "9" * 100_000)
-    folder = write_tables(tmp_path, city_pages=fetched(page, GOLDEN_PAGE))
-    assert_same_rows(crawl.quarantine_pages(spark, folder), [(0, "Reviews", "bad_date")])
-
+    folder = write_tables(tmp_path)
     write_table(tmp_path / "in/0.parquet", "city_pages", fetched(page, GOLDEN_PAGE))
     for _ in ("start", "restart"):
         ingest_landed_pages(spark, str(tmp_path / "in"), folder, Lookups.empty(spark))
     store = Store.open(spark, folder)
+    assert_same_rows(store.read("rejected_pages").drop("batch_id"), [(0, "Reviews", "bad_date")])
     assert_same_rows(store.read("page_counts").drop("batch_id"), [(2, 2, 0, 0)])
     assert (store.read("reviews").count(), store.read("rejected_reviews").count()) == (1, 22_000)
 

@@ -51,6 +51,7 @@ _RANKED = """struct(it AS found, flatten(transform(array_append(it, size(ends)),
 
 Step = frozenset[tuple[str, str]]
 
+_STEP_IN = "(node, next) -> if(get(next, node) < ends[node], next[node], NULL)"
 _INSIDE = "filter({}, node -> node > it AND node < ends[it])"
 
 class Field(NamedTuple):
@@ -139,9 +140,13 @@ class Page:
 
     def size(self, fields: Sequence[Field], within: Column) -> Column:
         """A bound on the room that the fields' values take, found without reading them."""
-        sizes = (_let(self._path(_steps(f.selector)), self._read(f)[1]) for f in fields)
-        total = " + ".join(f"{_CHARS_PER_VALUE}L + coalesce({size}, 0)" for size in sizes)
-        return self._at([], within, total)
+        sizes = []
+        for field in fields:
+            size = self._read(field)[1]
+            if steps := _steps(field.selector):
+                size = f"aggregate({self._nexts(steps)}, it, {_STEP_IN}, it -> {size})"
+            sizes.append(f"{_CHARS_PER_VALUE}L + coalesce({size}, 0)")
+        return self._at([], within, " + ".join(sizes))
 
     def items(self, nodes: Column, fields: Sequence[Field], shape: Callable[..., Column]) -> Items:
         """One item per element of `nodes`: what `shape` makes of its fields, which is not null."""
@@ -172,8 +177,9 @@ class Page:
 
         sizes = (f"coalesce(aggregate({name}.size, 0L, (a, b) -> a + b), 0)" for name in sized)
         room = f"greatest({CHARS_PER_PART}, n_chars)"
-        parts = f"transform(sequence(0, it - 1), part -> struct(part, it, {room}))"
-        parts = _let(f"int(({' + '.join(['0L', *sizes])}) div {room}) + 1", parts)
+        n_parts = f"int(({' + '.join(['0L', *sizes])}) div {room}) + 1"
+        numbered = f"n -> transform(sequence(0, n - 1), part -> struct(part, n, {room}))"
+        parts = f"transform(array({n_parts}), {numbered})[0]"
         steps.append(F.expr(f"inline({parts}) AS (part, n_parts, room)"))
 
         results = ["kept.*", "part", "failure", *(name for group in facts for name in group)]
@@ -189,23 +195,21 @@ class Page:
 
     def _at(self, steps: Sequence[Step], within: Column | None, sql: str) -> Column:
         """The column that `sql` gives with the element that the steps find as `it`."""
-        if within is not None:
-            function = F.expr(f"it -> {_let(self._path(steps), sql)}")
-            return F.call_function("transform", F.array(within), function)[0]
+        if within is None:
+            return F.expr(_with(self._landmark(steps) if steps else "0", sql))
         if not steps:
-            return F.expr(_let("0", sql))
-        matches = ", ".join(map(self._matches, steps))
+            return F.call_function("transform", F.array(within), F.expr(f"it -> {sql}"))[0]
+        indexes, step_in, finish = map(F.expr, (self._nexts(steps), _STEP_IN, f"it -> {sql}"))
+        return F.call_function("aggregate", indexes, within, step_in, finish)
+
+    def _landmark(self, steps: Sequence[Step]) -> str:
+        """A column with the element that the steps find in the page as a whole."""
         step_in = f"(it, found) -> array_min({_INSIDE.format('found')})"
-        landmark = f"aggregate(array({matches}), 0, {step_in})"
-        name = self._landmarks.setdefault(landmark, f"landmark_{len(self._landmarks)}")
-        return F.expr(_let(name, sql))
+        found = f"aggregate(array({', '.join(map(self._matches, steps))}), 0, {step_in})"
+        return self._landmarks.setdefault(found, f"landmark_{len(self._landmarks)}")
 
-    def _path(self, steps: Sequence[Step]) -> str:
-        if not steps:
-            return "it"
-        indexes = ", ".join(self._index(_NEXT, step) for step in steps)
-        step_in = "(node, next) -> if(get(next, node) < ends[node], next[node], NULL)"
-        return f"aggregate(array({indexes}), it, {step_in})"
+    def _nexts(self, steps: Sequence[Step]) -> str:
+        return f"array({', '.join(self._index(_NEXT, step) for step in steps)})"
 
     def _read(self, field: Field) -> tuple[str, str]:
         """SQL for a field of the element `it`, and for its length."""
@@ -222,7 +226,7 @@ class Page:
         return f"matches[{self._steps.setdefault(step, len(self._steps))}]"
 
     def _index(self, kind: str, step: Step) -> str:
-        sql = re.sub(r"\bit\b", self._matches(step), kind)
+        sql = _with(self._matches(step), kind)
         return self._indexes.setdefault(sql, f"index_{len(self._indexes)}")
 
 
@@ -326,8 +330,5 @@ def _step(name: str, tokens: str, key: str | None, value: str | None) -> Step:
     return frozenset(traits)
 
 
-def _let(value: str, sql: str) -> str:
-    """SQL that computes `value` once, and then `sql` with that as `it`."""
-    if "it" in (value, sql):
-        return sql if value == "it" else value
-    return f"transform(array({value}), it -> {sql})[0]"
+def _with(value: str, sql: str) -> str:
+    return re.sub(r"\bit\b", value, sql)

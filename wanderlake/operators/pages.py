@@ -96,7 +96,9 @@ def write_parts(rows: DataFrame, folder: str, *partition_by: str) -> DataFrame:
 
     Each `part` gets files of its own, since Parquet readers take thousands of rows at a time.
     """
-    rows.write.parquet(folder, partitionBy=[*partition_by, "part"])
+    # By default a Parquet writer buffers a hundred rows before it first looks at their size.
+    writer = rows.write.option("parquet.page.size.row.check.min", 4)
+    writer.parquet(folder, partitionBy=[*partition_by, "part"])
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 

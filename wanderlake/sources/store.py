@@ -35,7 +35,8 @@ _SIZING_TABLES = ("city_attributes", "monthly_weather", "city_records", "city_pa
 def fitting_parts(spark: SparkSession, data_dir: str) -> int:
     """A number of parts that suits the stored and landed tables of a folder."""
     n_bytes = sum(Files(spark).n_bytes(f"{data_dir}/{table}.parquet") for table in _SIZING_TABLES)
-    return 2 + n_bytes // _BYTES_PER_PART
+    most = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+    return min(2 + n_bytes // _BYTES_PER_PART, most)
 
 
 class Store(Tables):
