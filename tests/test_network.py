@@ -3,11 +3,12 @@
 import heapq
 import math
 import random
+import re
 from collections import Counter, defaultdict
 
 import pytest
 
-from tests.support import assert_matches_sql, assert_same_rows, read_rows, write_tables
+from tests.support import assert_matches_sql, assert_same_rows, final_plan, read_rows, write_tables
 from wanderlake.operators import graph, two_hops
 from wanderlake.operators.two_hops import best_two_hops
 from wanderlake.plans import network, network_sql
@@ -140,6 +141,15 @@ def test_a_long_chain_and_a_star_are_each_one_component(spark):
     assert_same_rows(found, [(-1000, 1, 1), (-999, 999, 999), (0, 3000, 3000)])
 
 
+def test_components_split_the_joins_of_a_hub(spark, many_partitions):
+    stars = [(hub, hub + n) for hub in (0, 1000, 2000) for n in range(1, 600)]
+    nodes, edges = frames(spark, {n for edge in stars for n in edge} | {-1}, [*stars, (7, 1007)])
+    labels = graph.connected_components(nodes, edges, graph.Limits(hub_degree=100))
+    assert re.search(r"hashpartitioning\(label#\d+L?, salt#", final_plan(labels))
+    found = graph.with_group_facts(labels).groupBy("least", "size").count()
+    assert_same_rows(found, [(-1, 1, 1), (0, 1200, 1200), (2000, 600, 600)])
+
+
 @pytest.mark.parametrize("hub_degree", [10, 1000])
 def test_iterations_on_edges_too_many_to_broadcast(spark, many_partitions, hub_degree):
     limits = graph.Limits(broadcast_edges=0, hub_degree=hub_degree)

@@ -13,6 +13,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wanderlake.operators.skew import salted_join
 from wanderlake.sources.scratch import LoopState, materialize
 
 _STEPS_PER_SAVE = 6
@@ -65,35 +66,46 @@ def both_ways(edges: DataFrame) -> DataFrame:
     return edges.select(F.stack(F.lit(2), *_ENDS, *reversed(_ENDS)).alias(*_ENDS))
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+def connected_components(
+    nodes: DataFrame, edges: DataFrame, limits: Limits = Limits()
+) -> DataFrame:
     """Each `node` with a `label` that it shares with exactly the nodes connected to it.
 
     Randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into the neighbour
     with the least hash, so the graph shrinks by a constant factor per step, even a long chain.
+    The edges of a hub, and the nodes that merge into it, are dealt over several tasks.
     """
     merges = []
     for step in count():
         crossing = both_ways(edges.where(F.col("source") != F.col("target"))).distinct()
         edges = materialize(crossing, "contraction")
-        if edges.isEmpty():
+        if not (n_edges := edges.count()):
             break
         hashed = (F.expr(f"struct(xxhash64({step}, {end}), {end} AS id)") for end in _ENDS)
         least = F.min(F.least(*hashed))["id"].alias("label")
-        merge = edges.groupBy(F.col("source").alias("node")).agg(least)
-        merges.append(materialize(merge, "merges"))
+        by_node = edges.groupBy(F.col("source").alias("node"))
+        merge = materialize(by_node.agg(least, F.count("*").alias("n_rows")), "merges")
+        hubs = merge.where(F.col("n_rows") > limits.hub_degree).select("node", "n_rows")
+        hubs = None if n_edges <= limits.hub_degree or hubs.isEmpty() else hubs
+        merges.append((merge.drop("n_rows"), hubs))
         for end in _ENDS:
-            edges = _relabel(edges, end, merges[-1])
+            edges = _relabel(edges, end, merge, hubs)
 
     # Composing from the last merge backwards joins the small tables first.
-    labels, *earlier = reversed([nodes.withColumn("label", F.col("node")), *merges])
-    for merge in earlier:
-        labels = _relabel(merge, "label", labels)
+    (labels, _), *earlier = reversed([(nodes.withColumn("label", F.col("node")), None), *merges])
+    for merge, hubs in earlier:
+        labels = _relabel(merge, "label", labels, hubs)
     return labels
 
 
-def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
+def _relabel(rows: DataFrame, column: str, labels: DataFrame, hubs: DataFrame | None) -> DataFrame:
     """Replace the nodes in `column` by their labels, where they have one."""
-    joined = rows.join(labels.select("node", "label").toDF(column, "replacement"), column, "left")
+    lookup = labels.select("node", "label").toDF(column, "replacement")
+    if hubs is None:
+        joined = rows.join(lookup, column, "left")
+    else:
+        counts = hubs.toDF(column, "n_rows")
+        joined = salted_join(rows, lookup, [column], rows.columns, "left", counts)
     return joined.withColumn(column, F.coalesce("replacement", column)).select(*rows.columns)
 
 
