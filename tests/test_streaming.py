@@ -3,6 +3,7 @@
 from datetime import date, timedelta
 from functools import partial
 from pathlib import Path
+from random import Random
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -188,6 +189,26 @@ def test_a_late_fetch_improves_a_match_and_both_ends_of_the_hour_count(spark, tm
     assert_same_rows(matches, expected_matches(listings, fetched))
 
 
+def test_a_busy_url_is_matched_within_and_across_seconds(spark, tmp_path, many_partitions):
+    random = Random(0)
+
+    def moment():
+        second = random.choice([0, 3590, 7195, 20_000]) + random.randrange(15)
+        return june(15) + timedelta(seconds=second + random.randrange(4) / 4)
+
+    html, url = '<li data-type="city" data-slug="a"><a href="/a">', "https://cities.example/a"
+    listings = [{"listing_id": n, "html": html, "fetched_at": moment()} for n in range(300)]
+    fetched = [
+        {"page_id": n, "url": url, "fetched_at": moment(), "status_code": 200} for n in range(60)
+    ]
+    for table, rows in (("listing_pages", listings), ("city_pages", fetched)):
+        write_table(tmp_path / table / "0.parquet", table, rows)
+    folders = (str(tmp_path / name) for name in ("listing_pages", "city_pages", "out"))
+    fetches.match_fetches(spark, *folders)
+    matches = fetches.FetchMatches.open(spark, tmp_path / "out").read("matches")
+    assert_same_rows(matches, expected_matches(listings, fetched))
+
+
 def test_a_late_page_adds_what_is_missing_but_overwrites_nothing(spark, tmp_path, crash_once):
     def page(page_id, day, html):
         return {

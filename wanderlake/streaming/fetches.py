@@ -78,16 +78,30 @@ def watch_fetch_health(spark: SparkSession, pages_dir: str, output_dir: str) ->
     keep_up_to_date(pages, FetchHealth.open(spark, output_dir), update)
 
 
-def _matches(events: DataFrame) -> DataFrame:
-    """Match each listed address with its next fetch by one pass in time order, not by pairing."""
+def next_fetches(events: DataFrame) -> DataFrame:
+    """Match each listed address with its next fetch by passes in time order, not by pairing.
+
+    A much-fetched url is not sorted in one task. Its events are ordered within each second, and
+    only each second's first fetch is ordered within the hour.
+    """
+    tick = [*_SLOT, "second"]
     fetch = F.when(F.col("page_id").isNotNull(), F.struct("at", "page_id"))
-    from_then_on = Window.partitionBy(_SLOT).orderBy(F.desc("at"))
+    events = events.withColumn("second", (F.col("at") - F.col("hour")).cast("bigint"))
+
+    backwards = Window.partitionBy(_SLOT).orderBy(F.desc("second"))
+    later = F.min("first").over(backwards.rowsBetween(Window.unboundedPreceding, -1))
+    seconds = events.groupBy(tick).agg(F.min(fetch).alias("first"))
+    seconds = seconds.select(*tick, later.alias("later"))
+
+    from_then_on = Window.partitionBy(tick).orderBy(F.desc("at"))
     delay = F.col("next.at") - F.col("at")
     in_time = delay <= F.expr("INTERVAL 1 HOUR")
     return (
         events.distinct()
-        .withColumn("next", F.min(fetch).over(from_then_on))
+        .withColumn("at_once", F.min(fetch).over(from_then_on))
         .where(F.col("listing_id").isNotNull())
+        .join(seconds, tick)
+        .withColumn("next", F.coalesce("at_once", "later"))
         .select(
             "listing_id",
             *_SLOT,
@@ -123,6 +137,7 @@ def match_fetches(
     def update(batch: Batch, arrived: DataFrame) -> None:
         added = batch.append("events", arrived.distinct())
         days = batch.before.parts_of("events", added)
-        batch.replace("matches", _matches(batch.before.read("events", days).union(added)), days)
+        known = batch.before.read("events", days).union(added)
+        batch.replace("matches", next_fetches(known), days)
 
     keep_up_to_date(events, FetchMatches.open(spark, output_dir), update)
