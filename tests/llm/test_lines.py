@@ -41,14 +41,15 @@ def mutated(random: Random, line: str) -> str:
     return line
 
 
-@pytest.mark.parametrize("max_edits", [0, 1, 2])
-def test_lines_go_exactly_if_an_earlier_one_is_close(spark, many_partitions, max_edits):
+@pytest.mark.parametrize("options", [(0,), (1,), (2,), (1, 3), (2, 4)])
+def test_lines_go_exactly_if_an_earlier_one_is_close(spark, many_partitions, options):
+    max_edits = options[0]
     random = Random(max_edits)
     stems = ["", "ab", "a" * 8, *("".join(random.choices("abé😀", k=n)) for n in range(3, 20))]
     lines = [mutated(random, random.choice(stems)) for _ in range(360)]
     rows = [(n, "\n".join(lines[n::60])) for n in range(60)]
     start = samples.executions(spark)
-    assert_same_rows(deduplicate_lines(table(spark, rows), max_edits), expected(rows, max_edits))
+    assert_same_rows(deduplicate_lines(table(spark, rows), *options), expected(rows, max_edits))
     samples.assert_no_python(spark, start)
 
 
@@ -77,5 +78,14 @@ def test_odd_rows_long_lines_and_clashing_columns(spark):
     assert_same_rows(deduplicate_lines(with_clashes(table(spark, rows))), results)
 
 
+def test_lines_of_megabytes_and_a_line_with_thousands_of_neighbours(spark, many_partitions):
+    long = "".join(Random(0).choices("abcdé€😀😁 ", k=1_000_000))
+    near, far = long[:700_000] + long[700_001:], f"{long[:600_000]}##{long[600_002:]}"
+    fillings = [(n, f"posted by {chr(0x4E00 + n)} today") for n in range(10, 3_000)]
+    found = deduplicate_lines(table(spark, [(1, long), (2, near), (3, far), *fillings]))
+    kept = found.where("size(removed_lines) = 0").select("doc_id")
+    assert_same_rows(kept, [(1,), (3,), (10,)])
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert tuples(deduplicate_lines(table(spark, []))) == []

@@ -8,7 +8,7 @@ Two lossless steps keep the variants few. Equal lines are first reduced to their
 k edits leave one of k + 1 segments intact, a line that shares no segment has no neighbour.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wanderlake.llm.corpus import ASCII_SPACES, document_key
@@ -17,9 +17,10 @@ from wanderlake.llm.steps import save
 from wanderlake.operators.skew import salted_join
 
 _DIGEST = ["digest_high", "digest_low"]
+_PIECE = ["line_id", "start"]
 
 
-def deduplicate_lines(docs: DataFrame, max_edits: int = 1) -> DataFrame:
+def deduplicate_lines(docs: DataFrame, max_edits: int = 1, piece_chars: int = 16_384) -> DataFrame:
     """Per row: `doc_id`, the `text` that remains, its former `n_lines`, and the `removed_lines`.
 
     A line goes if any earlier line of the input, kept or not, is within `max_edits` insertions,
@@ -27,10 +28,11 @@ def deduplicate_lines(docs: DataFrame, max_edits: int = 1) -> DataFrame:
     are ordered by `doc_id` (nulls first; equal ids by a hash of the text), then by number. Blank
     lines always stay, a null text stays null and has no lines, and repeated rows count as one
     document and get the same result. An empty table gives no rows. Lines may have any length, but
-    one that shares a segment has about length ** `max_edits` variants.
+    one that shares a segment has about length ** `max_edits` variants. These are hashed in pieces
+    of `piece_chars`, which bounds a task's share of one line and does not affect the result.
     """
-    if max_edits < 0:
-        raise ValueError("max_edits must not be negative")
+    if max_edits < 0 or piece_chars < 1:
+        raise ValueError("max_edits must not be negative, and piece_chars must be at least 1")
     texts, join = docs.select(document_key(), "text"), document_join(docs)
     lines = save(_describe_lines(texts, max_edits), "lines")
     earliest = F.min(F.struct("place", "segments")).alias("earliest")
@@ -41,7 +43,8 @@ def deduplicate_lines(docs: DataFrame, max_edits: int = 1) -> DataFrame:
     copies = salted_join(lines.drop("segments"), repeated, _DIGEST, ["place"])
     removed = copies.where("place > earliest").select("place")
     if max_edits:
-        removed = removed.union(_near_copies(_suspects(distinct, texts, join), max_edits))
+        suspects = _suspects(distinct, texts, join)
+        removed = removed.union(_near_copies(suspects, max_edits, piece_chars))
     numbers = save(_numbers_by_document(removed), "removed-lines")
     return _without_lines(join(texts, numbers, how="left"))
 
@@ -91,36 +94,64 @@ def _suspects(distinct: DataFrame, texts: DataFrame, join: Join) -> DataFrame:
     return save(suspects.distinct().withColumn("line_id", line_id), "suspects")
 
 
-def _variants(suspects: DataFrame, max_edits: int) -> DataFrame:
-    """Each `line_id` with the hash of every `variant`, and the `gaps` that deletions left in it.
+def _characters(pieces: DataFrame) -> DataFrame:
+    """Each `character` of each piece, `at` its place in the line. Place 0 stands for none."""
+    spelled = F.posexplode(F.concat(F.array(F.lit("")), F.split("piece", "")))
+    characters = pieces.select("*", spelled.alias("offset", "character")).drop("piece")
+    real = characters.where("offset > 0 OR start = 0")
+    return real.withColumn("at", F.col("start") + F.col("offset"))
 
-    A text's hash is the XOR of hashes of (position, character). Deleting a character changes it
-    by a running XOR over the rest of the line, so no variant has to be spelled out.
+
+def _deletions(suspects: DataFrame, max_edits: int, piece_chars: int) -> DataFrame:
+    """Per character: the line's `intact` hash, and its `change_<n>` if this is deletion n.
+
+    The running XORs are taken within pieces of a line, which are dealt over all tasks. Each piece
+    of a long line carries in what the pieces after it, and all other pieces, add up to.
     """
-    n_partitions = int(suspects.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # Position 0 stands for deleting nothing.
-    spelled = F.posexplode(F.concat(F.array(F.lit("")), F.split("line", "")))
-    dealt = suspects.repartition(n_partitions, "line_id")
-    characters = dealt.select("line_id", spelled.alias("at", "character"))
 
     def moved_by(n_deleted: int) -> Column:
         hashed = F.xxhash64(F.col("at") - n_deleted, "character")
         return F.when(F.col("at") > 0, hashed).otherwise(0)
 
-    backwards = Window.partitionBy("line_id").orderBy(F.desc("at"))
-    rest = backwards.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = backwards.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    changes = [
-        F.bit_xor(moved_by(n).bitwiseXOR(moved_by(n + 1))).over(rest).bitwiseXOR(moved_by(n + 1))
-        for n in range(max_edits)
-    ]
-    deletions = characters.select(
+    terms = {f"change_{n}": moved_by(n).bitwiseXOR(moved_by(n + 1)) for n in range(max_edits)}
+    terms["intact"] = moved_by(0)
+
+    def running(name: str, term: Column | str, backwards: WindowSpec) -> Column:
+        end = Window.unboundedFollowing if name == "intact" else Window.currentRow
+        return F.bit_xor(term).over(backwards.rowsBetween(Window.unboundedPreceding, end))
+
+    def pieces(lines: DataFrame) -> DataFrame:
+        cut = F.regexp_extract_all("line", F.lit(f"(?s).{{1,{piece_chars}}}+"), 0)
+        numbered = lines.select("line_id", F.posexplode(cut).alias("number", "piece"))
+        return numbered.selectExpr("line_id", f"number * {piece_chars} AS start", "piece")
+
+    n_partitions = int(suspects.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    long = pieces(suspects.where(F.length("line") > piece_chars)).repartition(n_partitions, *_PIECE)
+    sums = (F.bit_xor(term).alias(name) for name, term in terms.items())
+    in_line = Window.partitionBy("line_id").orderBy(F.desc("start"))
+    others = {name: running(name, name, in_line).bitwiseXOR(F.col(name)) for name in terms}
+    carried = save(_characters(long).groupBy(_PIECE).agg(*sums).withColumns(others), "carries")
+
+    dealt = pieces(suspects).join(carried, _PIECE, "left").fillna(0, list(terms))
+    in_piece = Window.partitionBy(_PIECE).orderBy(F.desc("at"))
+    *changes, intact = (
+        running(name, term, in_piece).bitwiseXOR(F.col(name)) for name, term in terms.items()
+    )
+    return _characters(dealt.repartition(n_partitions, *_PIECE)).select(
         "line_id",
         "at",
-        F.bit_xor(moved_by(0)).over(whole).alias("intact"),
-        *(change.alias(f"change_{n}") for n, change in enumerate(changes)),
+        intact.alias("intact"),
+        *(rest.bitwiseXOR(moved_by(n + 1)).alias(f"change_{n}") for n, rest in enumerate(changes)),
     )
 
+
+def _variants(suspects: DataFrame, max_edits: int, piece_chars: int) -> DataFrame:
+    """Each `line_id` with the hash of every `variant`, and the `gaps` that deletions left in it.
+
+    A text's hash is the XOR of hashes of (position, character). Deleting a character changes it
+    by a running XOR over the rest of the line, so no variant has to be spelled out.
+    """
+    deletions = _deletions(suspects, max_edits, piece_chars)
     variants = newest = deletions.selectExpr(
         "line_id",
         "if(at > 0, intact ^ change_0, intact) AS variant",
@@ -136,14 +167,14 @@ def _variants(suspects: DataFrame, max_edits: int) -> DataFrame:
     return save(variants, "variants")
 
 
-def _near_copies(suspects: DataFrame, max_edits: int) -> DataFrame:
+def _near_copies(suspects: DataFrame, max_edits: int, piece_chars: int) -> DataFrame:
     """The `place` of each suspect that has an earlier one within `max_edits`.
 
     A gap that both lines have at the same spot is one substitution; any other gap is one edit of
     its own. Lines that agree in variant, substitutions and number of own gaps are alike to every
     partner, so only the earliest of them is joined and the pairs grow linearly.
     """
-    variants = _variants(suspects, max_edits)
+    variants = _variants(suspects, max_edits, piece_chars)
     owners = variants.groupBy("variant").agg(
         F.count("*").alias("n_rows"), (F.min("line_id") < F.max("line_id")).alias("several")
     )
@@ -151,8 +182,9 @@ def _near_copies(suspects: DataFrame, max_edits: int) -> DataFrame:
     meeting = salted_join(variants, shared.hint("shuffle_hash"), ["variant"], ["line_id"])
 
     substituted = "filter(gaps, (gap, n) -> getbit(choice, n) = 1)"
+    places = suspects.select("line_id", "place", F.length("line").alias("n_rows"))
     readings = (
-        meeting.join(suspects.select("line_id", "place"), "line_id")
+        salted_join(meeting.drop("n_rows"), places, ["line_id"], ["gaps"])
         .withColumn("choice", F.expr("explode(sequence(0, shiftleft(1, size(gaps)) - 1))"))
         .selectExpr(
             f"xxhash64(variant, {substituted}) AS pattern",
@@ -169,10 +201,12 @@ def _near_copies(suspects: DataFrame, max_edits: int) -> DataFrame:
         .groupBy(F.col("earlier.line_id").alias("a_id"), F.col("later.line_id").alias("b_id"))
         .agg(F.expr("min(struct(later.place, later.gaps, earlier.gaps AS other_gaps)) AS how"))
     )
-    for side in "ab":
-        lines = suspects.selectExpr(f"line_id AS {side}_id", f"line AS {side}")
-        pairs = pairs.join(lines, f"{side}_id")
-    return _verified(pairs.select("a", "b", "how.*"), max_edits).select("place")
+    # One line can be the earliest neighbour of very many, as a template is of its fillings.
+    pairs = save(pairs, "line-pairs")
+    followers = pairs.groupBy("a_id").agg(F.count("*").alias("n_rows"))
+    a, b = (suspects.selectExpr(f"line_id AS {side}_id", f"line AS {side}") for side in "ab")
+    spelled = salted_join(pairs, a, ["a_id"], ["b_id"], counts=followers).join(b, "b_id")
+    return _verified(spelled.select("a", "b", "how.*"), max_edits).select("place")
 
 
 def _verified(pairs: DataFrame, max_edits: int) -> DataFrame:
