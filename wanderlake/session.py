@@ -22,6 +22,8 @@ def local_session(cores: int | str = "*", settings: dict[str, str] | None = None
         # A load runs more distinct stages than the default cache of 100 compiled classes holds.
         "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        # Batch jobs want throughput, not short pauses, and huge pages spare a growing heap faults.
+        "spark.driver.defaultJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages",
     }
     builder = SparkSession.builder.appName("wanderlake").master(f"local[{cores}]")
     return builder.config(map=defaults | (settings or {})).getOrCreate()
