@@ -20,10 +20,11 @@ OPENS, CLOSES, EMPTY, IGNORED = range(4)
 # Text comes in blocks of this many characters, so that cutting from it does not scan all of it.
 BLOCK = 128
 
-_TEXT = "struct<blocks array<string>, starts array<int>>"
 OUTLINE = (
-    "ends array<int>, matches array<array<int>>, attributes array<string>, "
-    f"first_attribute array<int>, plain {_TEXT}, stripped {_TEXT}"
+    "ends array<int>, matches array<array<int>>, "
+    "attributes array<string>, first_attribute array<int>, "
+    "plain_blocks array<string>, plain_starts array<int>, "
+    "stripped_blocks array<string>, stripped_starts array<int>"
 )
 
 _MARKUP = re.compile(
@@ -125,7 +126,7 @@ def outline(html: str, known: WantedTags) -> tuple:
         ends[namesakes.pop()] = n_nodes
     del ends[n_nodes:], first_attribute[n_nodes if attributes else 0 :], texts[n_nodes:]
     stripped = list(map(str.strip, texts))
-    return ends, matches, attributes, first_attribute, _joined(texts), _joined(stripped)
+    return ends, matches, attributes, first_attribute, *_joined(texts), *_joined(stripped)
 
 
 def _joined(texts: list[str]) -> tuple[list[str], list[int]]:

@@ -52,8 +52,10 @@ _RANKED = """struct(it AS found, flatten(transform(array_append(it, size(ends)),
 Step = frozenset[tuple[str, str]]
 
 _STEP_IN = "(node, next) -> if(get(next, node) < ends[node], next[node], NULL)"
+_STAY = "(node, next) -> node"
 _INSIDE = "filter({}, node -> node > it AND node < ends[it])"
 
+
 class Field(NamedTuple):
     """What to read from the element that `selector` finds: a kind of `text`, or an attribute."""
 
@@ -197,9 +199,8 @@ class Page:
         """The column that `sql` gives with the element that the steps find as `it`."""
         if within is None:
             return F.expr(_with(self._landmark(steps) if steps else "0", sql))
-        if not steps:
-            return F.call_function("transform", F.array(within), F.expr(f"it -> {sql}"))[0]
-        indexes, step_in, finish = map(F.expr, (self._nexts(steps), _STEP_IN, f"it -> {sql}"))
+        move = _STEP_IN if steps else _STAY
+        indexes, step_in, finish = map(F.expr, (self._nexts(steps), move, f"it -> {sql}"))
         return F.call_function("aggregate", indexes, within, step_in, finish)
 
     def _landmark(self, steps: Sequence[Step]) -> str:
@@ -217,9 +218,9 @@ class Page:
             number = self._attributes.setdefault(field.attribute, len(self._attributes))
             value = f"attributes[get(first_attribute, it) + {number}]"
             return value, f"octet_length({value})"
-        start, stop = f"{field.text}.starts[it]", f"{field.text}.starts[ends[it]]"
+        start, stop = f"{field.text}_starts[it]", f"{field.text}_starts[ends[it]]"
         numbers = f"sequence({start} div {BLOCK}, {stop} div {BLOCK})"
-        blocks = f"array_join(transform({numbers}, block -> {field.text}.blocks[block]), '')"
+        blocks = f"array_join(transform({numbers}, block -> {field.text}_blocks[block]), '')"
         return f"substr({blocks}, {start} % {BLOCK} + 1, {stop} - {start})", f"{stop} - {start}"
 
     def _matches(self, step: Step) -> str:
