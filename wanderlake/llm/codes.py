@@ -74,10 +74,9 @@ def compress_vectors(
     """
     if min(n_parts, n_entries, block_size) < 1:
         raise ValueError("n_parts, n_entries and block_size must be at least 1")
-    kept = rows.drop("codes", "error").where(is_complete("vector"))
-    kept = save(kept.select(whole_row(), F.monotonically_increasing_id().alias("number")), "rows")
+    kept = save(_numbered(rows.drop("codes", "error")), "rows")
     vectors = kept.selectExpr("number", "row.vec_id", "CAST(row.vector AS array<bigint>) AS vector")
-    form = _format(vectors, n_parts)
+    form = _format(kept, n_parts)
     first = vectors.orderBy(F.asc_nulls_last("vec_id"), "vector").limit(n_entries).toArrow()
     seeds = matrix(first["vector"].combine_chunks(), n_parts * form.width)
     codebooks = seeds.reshape(len(seeds), n_parts, form.width).swapaxes(0, 1)
@@ -88,7 +87,8 @@ def compress_vectors(
 
     schema = "number bigint, part bigint, entry bigint, error bigint"
     assigned = blocks.mapInArrow(partial(_assignments, form, codebooks), schema)
-    codes = F.sort_array(F.collect_list(F.struct("part", "entry")))["entry"].cast("array<int>")
+    by_part = (F.max(F.when(F.col("part") == part, F.col("entry"))) for part in range(n_parts))
+    codes = F.array(*by_part).cast("array<int>")
     coded = assigned.groupBy("number").agg(codes.alias("codes"), F.sum("error").alias("error"))
     return Compressed(kept.join(coded, "number").select("row.*", "codes", "error"), codebooks)
 
@@ -101,11 +101,21 @@ def shortlist(low: np.ndarray, high: np.ndarray, entries: np.ndarray) -> np.ndar
     return np.flatnonzero(nearest <= farthest.min())
 
 
-def _format(vectors: DataFrame, n_parts: int) -> _Format:
-    length, least, greatest = vectors.selectExpr(
-        "greatest(max(size(vector)), 1)",
-        "least(min(array_min(vector)), 0)",
-        "greatest(max(array_max(vector)), 0)",
+def _numbered(rows: DataFrame) -> DataFrame:
+    """Each `row` with a complete vector, a unique `number`, and the vector's length and range."""
+    # The filter cannot be pushed below the numbering, where it would compute each vector again.
+    numbered = rows.select(whole_row(), F.monotonically_increasing_id().alias("number"))
+    return numbered.where(is_complete("row.vector")).select(
+        "*",
+        F.size("row.vector").alias("length"),
+        F.array_min("row.vector").alias("low"),
+        F.array_max("row.vector").alias("high"),
+    )
+
+
+def _format(numbered: DataFrame, n_parts: int) -> _Format:
+    length, least, greatest = numbered.selectExpr(
+        "greatest(max(length), 1)", "bigint(least(min(low), 0))", "bigint(greatest(max(high), 0))"
     ).first()
     width, span = -(-length // n_parts), greatest - least
     stored, exact = np.min_scalar_type(-span - 1), exact_type(3 * width * span**2)
@@ -122,14 +132,18 @@ def _blocks(vectors: DataFrame, form: _Format, block_size: int) -> DataFrame:
     """All parts in Hilbert order. Row numbers break ties, so a hot vector spans several tasks."""
     size = max(1, min(block_size, _COMPONENTS_PER_BLOCK // form.width))
     cell_size = ((form.greatest - form.least) >> _BITS_PER_AXIS) + 1
+    part_type = np.min_scalar_type(form.n_parts).newbyteorder(">")
 
     def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             points = matrix(batch["vector"], form.n_parts * form.width).reshape(-1, form.width)
-            keys = hilbert_keys((points - form.least) // cell_size, _BITS_PER_AXIS)
+            parts = np.arange(len(points)) % form.n_parts
+            places = hilbert_keys((points - form.least) // cell_size, _BITS_PER_AXIS)
+            # Spark sorts fastest by the leading bytes of one column, so the key holds the part too.
+            keys = np.hstack([parts.astype(part_type)[:, None].view(np.uint8), places])
             yield pa.record_batch(
                 {
-                    "part": np.arange(len(points)) % form.n_parts,
+                    "part": parts,
                     "key": _binary(keys),
                     "number": batch["number"].to_numpy().repeat(form.n_parts),
                     "point": _binary(points.astype(form.stored)),
@@ -149,7 +163,7 @@ def _blocks(vectors: DataFrame, form: _Format, block_size: int) -> DataFrame:
                 blocks.append((parts[start], *(values.tobytes() for values in flat)))
             yield pa.record_batch(list(zip(*blocks)), ["part", "numbers", "points", "summary"])
 
-    order = ["part", "key", "number"]
+    order = ["key", "number"]
     parts = vectors.mapInArrow(keyed, "part bigint, key binary, number bigint, point binary")
     ordered = parts.repartitionByRange(*order).sortWithinPartitions(*order).drop("key")
     return ordered.mapInArrow(packed, "part bigint, numbers binary, points binary, summary binary")

@@ -171,11 +171,11 @@ def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     kinds = coded.groupBy("kind").agg(
         F.sum("error").alias("label_error"), F.count("*").alias("n_rows")
     )
-    code = F.array_join(F.transform("codes", lambda entry: F.format_string("%02x", entry)), "")
+    digits = (F.lpad(F.hex(F.col("codes")[part]), 2, "0") for part in range(CODE_PARTS))
     digest = hashlib.sha256(",".join(map(str, codebooks.flat)).encode()).hexdigest()
     return salted_join(coded, save(kinds, "label-errors"), ["kind"], ["vec_id"]).select(
         "vec_id",
-        code.alias("code"),
+        F.lower(F.concat(*digits)).alias("code"),
         "error",
         "label_error",
         F.lit(digest).alias("codebooks_sha256"),
