@@ -32,6 +32,14 @@ LAYOUTS = {
         <div><div>{rest}</div></div>""",
     "unlabelled comments": """<div>{menu}{teasers}</div><article>{title}{first}{rest}</article>
         <div><p>{long}<p>{long}<p>{long}<p>{long}<p>{long}</div><div>{menu}{menu}</div>""",
+    "captioned": """<div>{menu}</div><div>{title}{first}{rest}</div>
+        <div><h3>Related articles</h3><p>{long}<p>{long}</div>
+        <div><h2> Comments </h2>{comments}</div>""",
+    "captioned in the article": """<div>{menu}</div><article>{title}{first}{rest}
+        <section><h2><b>1,200</b>&nbsp;comments</h2>{comments}</section>
+        <div><h3>Leave a Reply</h3><p>{long}</div></article>""",
+    "microdata": """<div>{menu}</div><div role=article>{title}{first}{rest}
+        <div itemprop=comment><p>{long}</div></div><div><p>{long}<p>{long}</div>""",
     "table": "<table><tr><td>{menu}<td>{title}{first}{rest}<td>{teasers}</table>",
     "inside a form": "<form id=page><div>{menu}</div><div>{title}{first}{rest}</div></form>",
 }
@@ -75,6 +83,16 @@ def test_articles_come_back_from_each_layout(name):
         assert text_of(html) == expected
 
 
+@pytest.mark.parametrize(
+    "headings", [("Strings", "Comments", "Numbers"), ("Comments on the draft",), ("Related work",)]
+)
+def test_the_sections_of_an_article_are_not_taken_for_furniture(headings):
+    sections = [(heading, prose(n, 80)) for n, heading in enumerate(headings)]
+    body = "".join(f"<section><h2>{heading}</h2><p>{text}</section>" for heading, text in sections)
+    expected = " ".join(["Guide", *map(" ".join, sections)]).split()
+    assert text_of(f"<article><h1>Guide</h1>{body}</article>").split() == expected
+
+
 def test_the_sample_pages_give_their_articles(spark, data_dir):
     def article(html: str | None) -> str:
         inside = "".join(re.findall("<article>(.*)</article>", html or "", re.DOTALL))

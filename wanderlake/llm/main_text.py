@@ -6,11 +6,13 @@ least density on the path from there to the body is the threshold for further pa
 element that reaches it, along with all its ancestors, adds its own greatest-sum subtree.
 
 Density cannot tell a long comment or notice from an article, so elements that the page itself
-labels as furniture count towards densities but are never selected. Where the page marks the
-selected subtree as an article, the selection follows that element's bounds.
+labels or captions as furniture count towards densities but are never selected. Where the page marks
+the selected subtree as an article, the selection follows that element's bounds.
 """
 
 import math
+import re
+from collections import defaultdict
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -18,12 +20,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wanderlake.functions.outline import KnownTags
-from wanderlake.llm.page_tree import CONTAINERS, Element, read_page
+from wanderlake.llm.page_tree import CONTAINERS, HEADINGS, Element, read_page
 
 # A list or container with several links and this share of its text in them is a menu.
 _MENU_LINK_SHARE = 0.8
 _MENUS = CONTAINERS | {"ol", "ul"}
 
+# The English headings under which sites put their readers' comments and teasers for other pages.
+_CAPTION = re.compile(
+    r"(?:\d[\d,.]* |no |reader |user )?comments(?: ?\(\d[\d,.]*\))?|(?:1|one) comment"
+    r"|(?:leave|add|post) a (?:comment|reply)"
+    r"|(?:related|recent|popular|more) (?:articles|posts|stories)|you (?:may|might) also like"
+)
+_SUBHEADINGS = HEADINGS - {"h1"}
+
 
 @dataclass(slots=True)
 class Counts:
@@ -69,7 +79,7 @@ def main_text(html: str, known: KnownTags) -> str:
     elements, texts = read_page(html, known)
     counts, direct = _count(elements, texts)
     densities = [composite_density(own, counts[0]) for own in counts]
-    is_furniture = _furniture(elements, counts)
+    is_furniture = _furniture(elements, counts, _captioned(elements, texts))
 
     # An element's own text counts as one more child. `best` is the greatest sum in its subtree.
     sums, best = [composite_density(own, counts[0]) for own in direct], list(elements)
@@ -109,8 +119,34 @@ def _count(elements: list[Element], texts: list[tuple[int, str]]) -> tuple[list[
     return counts, direct
 
 
-def _furniture(elements: list[Element], counts: list[Counts]) -> list[bool]:
-    """Which elements are or lie in labelled furniture or a menu.
+def _captioned(elements: list[Element], texts: list[tuple[int, str]]) -> set[Element]:
+    """The boxes that open with a heading such as '12 comments' or 'Related articles'.
+
+    A bare 'Comments' is a topic, not a caption, if sibling boxes have other headings of its level.
+    """
+    pieces = defaultdict(list)
+    for number, text in texts:
+        block = elements[number].block
+        if block.name in _SUBHEADINGS and block.number == block.parent.number + 1:
+            pieces[block].append(text)
+    wording = {
+        heading: " ".join("".join(own).lower().split()).rstrip(":")
+        for heading, own in pieces.items()
+        if heading.parent.name in ("div", "section")
+    }
+    captions = {heading for heading, words in wording.items() if _CAPTION.fullmatch(words)}
+    topics = {(heading.parent.parent, heading.name) for heading in wording.keys() - captions}
+    return {
+        heading.parent
+        for heading in captions
+        if wording[heading] != "comments" or (heading.parent.parent, heading.name) not in topics
+    }
+
+
+def _furniture(
+    elements: list[Element], counts: list[Counts], captioned: set[Element]
+) -> list[bool]:
+    """Which elements are or lie in labelled or `captioned` furniture or a menu.
 
     A label is not believed on a wrapper that holds the headline and most of the page's prose.
     """
@@ -122,7 +158,7 @@ def _furniture(elements: list[Element], counts: list[Counts]) -> list[bool]:
         is_wrapper = has_headline[element.number] and 2 * (own.chars - own.link_chars) > n_prose
         is_menu = own.link_tags > 1 and own.link_chars >= _MENU_LINK_SHARE * own.chars
         is_menu &= element.name in _MENUS and 2 * (own.chars - own.link_chars) <= n_prose
-        is_labelled = element.is_labelled_furniture and not is_wrapper
+        is_labelled = (element.is_labelled_furniture or element in captioned) and not is_wrapper
         is_furniture.append(is_furniture[element.parent.number] or is_menu or is_labelled)
     return is_furniture
 

@@ -113,14 +113,15 @@ def read_page(html: str, known: outline.KnownTags) -> tuple[list[Element], list[
 def _element(number: int, name: str, attributes: dict[str, str], parent: Element) -> Element:
     element, words = Element(number, name, parent), {name}
     element.block = element if name in BLOCKS else parent.block
-    element.article = parent.article or (element if name == "article" else None)
+    is_article = "article" in (name, attributes.get("role"))
+    element.article = parent.article or (element if is_article else None)
     element.is_unread = parent.is_unread or name in _UNREAD
     element.is_linked = parent.is_linked or (name == "a" and "href" in attributes)
     if attributes:
         style = attributes.get("style", "")
         element.is_unread |= "hidden" in attributes or bool(_HIDING_STYLE.search(style))
     if attributes and name in BLOCKS and name not in HEADINGS:
-        labels = " ".join(attributes.get(key, "") for key in ("class", "id", "role"))
+        labels = " ".join(attributes.get(key, "") for key in ("class", "id", "role", "itemprop"))
         words.update(word.lower() for word in _WORD.findall(_DESCRIPTION.sub("", labels)))
     is_page_header = "header" in words and not parent.article and words.isdisjoint(_OF_THE_TEXT)
     is_furniture = is_page_header or not words.isdisjoint(_FURNITURE)
