@@ -12,6 +12,7 @@ from wanderlake.operators.lookups import Lookups
 from wanderlake.operators.pages import parse_pages
 from wanderlake.operators.ranking import top_per_group
 from wanderlake.operators.skew import salted_join
+from wanderlake.operators.spelling import within_one_edit
 from wanderlake.plans import extraction, reports, timelines
 from wanderlake.session import spread
 from wanderlake.sources.archive import add_to_archive
@@ -123,3 +124,9 @@ def test_a_salted_join_spreads_wholly_equal_rows(spark, many_partitions):
     placed = salted_join(rows, lookup, ["key"], ["key"]).select("*", F.spark_partition_id())
     tasks = Counter(task for key, n_rows, task in placed.collect() if (key, n_rows) == (0, 3_000))
     assert tasks.total() == 3_000 and max(tasks.values()) <= 1_500
+
+
+def test_the_variants_of_a_small_table_of_names_are_not_broadcast(spark):
+    left, right = (spark.range(30).selectExpr(f"concat('town ', id) AS {side}") for side in "ab")
+    plan = final_plan(within_one_edit(left, F.col("a"), right, F.col("b")))
+    assert re.findall(r"(\w+Join) \[pattern", plan) == ["SortMergeJoin"]

@@ -32,7 +32,8 @@ def within_one_edit(
     share only the columns `same`, in which a pair must also be equal.
     """
     left_gaps, right_gaps = _gaps(left, left_text, "left"), _gaps(right, right_text, "right")
-    candidates = left_gaps.join(right_gaps, ["pattern", *same])
+    # Spark takes exploded rows to be as few as the texts, and would broadcast them all.
+    candidates = left_gaps.join(right_gaps.hint("merge"), ["pattern", *same])
     # Equal texts meet at every cut; their first is enough.
     once = (F.col("left_cut") == 0) | (F.col("left_text") != F.col("right_text"))
     distance = F.levenshtein("left_text", "right_text")
