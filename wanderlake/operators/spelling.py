@@ -6,15 +6,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def _gaps(rows: DataFrame, text: Column, side: str) -> DataFrame:
-    """Each row once per way to cut its text into a head, a gap of 0 or 1 characters, and a tail."""
-    key, cut = F.col(f"{side}_text"), F.col(f"{side}_cut")
-    head, width = F.shiftright(cut, 1), cut.bitwiseAND(1)
-    pattern = F.xxhash64(head, F.substr(key, F.lit(1), head), F.substr(key, head + width + 1))
+def _variants(rows: DataFrame, text: str, same: Sequence[str]) -> DataFrame:
+    """Each distinct text with a hash, `pattern`, of itself and of what each deletion leaves."""
+    cut, one = F.col("cut"), F.lit(1)
+    rest = F.concat(F.substr(text, one, cut), F.substr(text, cut + 2))
+    # Deleting any character of a run leaves the same. The cut at the end deletes nothing.
+    starts_run = (cut == 0) | (F.substr(text, cut, one) != F.substr(text, cut + 1, one))
     return (
-        rows.withColumn(f"{side}_text", text)
-        .withColumn(f"{side}_cut", F.explode(F.sequence(F.lit(0), 2 * F.length(key))))
-        .withColumn("pattern", pattern)
+        rows.select(text, *same)
+        .distinct()
+        .withColumn("cut", F.explode(F.sequence(F.lit(0), F.length(text))))
+        .where(starts_run)
+        .select(text, *same, F.xxhash64(rest).alias("pattern"))
     )
 
 
@@ -27,18 +30,24 @@ def within_one_edit(
 ) -> DataFrame:
     """Every distinct pair of rows whose texts are at most one edit apart, with that `distance`.
 
-    Two texts are that close exactly if they have the same head and tail around one gap. So the
-    join on head and tail misses no pair, and meets hardly any that is not a result. The two sides
-    share only the columns `same`, in which a pair must also be equal.
+    Texts that close become equal when at most one character is deleted from each, so the join on
+    these variants misses no pair. It carries only the texts; the other columns are joined to the
+    pairs that it finds. The two sides share only the columns `same`, in which a pair must also be
+    equal.
     """
-    left_gaps, right_gaps = _gaps(left, left_text, "left"), _gaps(right, right_text, "right")
+    columns = [*left.columns, *right.drop(*same).columns]
+    left = left.withColumn("left_text", left_text)
+    right = right.withColumn("right_text", right_text)
     # Spark takes exploded rows to be as few as the texts, and would broadcast them all.
-    candidates = left_gaps.join(right_gaps.hint("merge"), ["pattern", *same])
-    # Equal texts meet at every cut; their first is enough.
-    once = (F.col("left_cut") == 0) | (F.col("left_text") != F.col("right_text"))
-    distance = F.levenshtein("left_text", "right_text")
-    return (
-        candidates.where(once & (distance <= 1))
-        .select(*left.columns, *right.drop(*same).columns, distance.alias("distance"))
-        .distinct()
+    others = _variants(right, "right_text", same).hint("merge")
+    differ = F.col("left_text") != F.col("right_text")
+    near = (
+        _variants(left, "left_text", same)
+        .join(others, ["pattern", *same])
+        .where(differ & (F.levenshtein("left_text", "right_text") == 1))
+        .join(left, ["left_text", *same])
+        .join(right, ["right_text", *same])
+        .select(*columns, F.lit(1).alias("distance"))
     )
+    equal = left.join(right.withColumnRenamed("right_text", "left_text"), ["left_text", *same])
+    return near.union(equal.select(*columns, F.lit(0))).distinct()
