@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from contextlib import ExitStack
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from wanderlake.operators.ranking import top_per_group
 from wanderlake.operators.skew import salted_join
 from wanderlake.operators.spelling import within_one_edit
 from wanderlake.plans import extraction, reports, timelines
-from wanderlake.session import spread
+from wanderlake.session import session_settings, spread
 from wanderlake.sources.archive import add_to_archive
 from wanderlake.sources.landed import read_landed
 
@@ -130,3 +131,13 @@ def test_the_variants_of_a_small_table_of_names_are_not_broadcast(spark):
     left, right = (spark.range(30).selectExpr(f"concat('town ', id) AS {side}") for side in "ab")
     plan = final_plan(within_one_edit(left, F.col("a"), right, F.col("b")))
     assert re.findall(r"(\w+Join) \[pattern", plan) == ["SortMergeJoin"]
+
+
+def test_overlapping_blocks_leave_a_setting_as_it_was(spark):
+    key = "spark.sql.requireAllClusterKeysForCoPartition"
+    with ExitStack() as first:
+        first.enter_context(session_settings(spark, {key: "false"}))
+        with session_settings(spark, {key: "false"}):
+            first.close()
+            assert spark.conf.get(key) == "false"
+    assert spark.conf.get(key) == "true"
