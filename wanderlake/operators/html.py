@@ -1,7 +1,8 @@
 """Selecting and reading the elements of HTML pages with column expressions.
 
 An element is an interval of node numbers (see `functions.outline`), and a selector is a chain of
-containment lookups. These stay within the page's row, so no page is shuffled to be read.
+containment lookups (see `functions.indexes`). These stay within the page's row, so no page is
+shuffled to be read.
 
 A selector is a list of steps separated by spaces, such as 'div.text h3 a'. Each step takes the
 first match inside the step before. It consists of an optional tag, `.token` for a class token,
@@ -24,11 +25,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from wanderlake.functions import outline
-from wanderlake.functions.outline import BLOCK, OUTLINE
+from wanderlake.functions import indexes, outline
+from wanderlake.functions.indexes import Indexes
+from wanderlake.functions.outline import OUTLINE
 from wanderlake.operators.lists import present
 
-# The helper travels with the task, so executors need no installed copy of this package.
+# The helpers travel with the task, so executors need no installed copy of this package.
+cloudpickle.register_pickle_by_value(indexes)
 cloudpickle.register_pickle_by_value(outline)
 
 # Python hands over its outlines after about this much HTML, whatever the session's batch size.
@@ -42,17 +45,12 @@ _CHARS_PER_VALUE = 16
 
 _STEP = re.compile(r"(?=\S)([\w-]*)((?:\.[\w-]+)*)(?:\[([\w-]+)=([^\]]*)\])?(?:\s+|\Z)")
 
-# Indexes over the ascending matches of a step, for selectors that start at many elements: the next
-# match after each node; and the matches with how many of them come before each node.
-_NEXT = """flatten(transform(it, (found, i) ->
-    array_repeat(found, found - coalesce(get(it, i - 1), 0))))"""
-_RANKED = """struct(it AS found, flatten(transform(array_append(it, size(ends)), (found, i) ->
-    array_repeat(i, found - coalesce(get(it, i - 1), -1)))) AS n_before)"""
-
 Step = frozenset[tuple[str, str]]
 
-_STEP_IN = "(node, next) -> if(get(next, node) < ends[node], next[node], NULL)"
-_STAY = "(node, next) -> node"
+# A method of `Indexes` and its argument. All but two give an array of numbers.
+Index = tuple[Callable, object]
+_INDEX_TYPES = {Indexes.landmark: "int", Indexes.pieces: "array<string>"}
+
 _INSIDE = "filter({}, node -> node > it AND node < ends[it])"
 
 
@@ -101,12 +99,11 @@ class Page:
     def __init__(self) -> None:
         self._steps: dict[Step, int] = {}
         self._attributes: dict[str, int] = {}
-        self._indexes: dict[str, str] = {}
-        self._landmarks: dict[str, str] = {}
+        self._indexes: dict[Index, str] = {}
 
     def first(self, selector: str, within: Column | None = None) -> Column:
         """The element that the selector finds."""
-        return self._at(_steps(selector), within, "it")
+        return self._first(_steps(selector), within)
 
     def has(self, selector: str, within: Column | None = None) -> Column:
         return self.first(selector, within).isNotNull()
@@ -114,23 +111,22 @@ class Page:
     def each(self, selector: str, within: Column | None = None) -> Column:
         """All matches of the last step, in page order; null if an earlier step finds nothing."""
         *path, last = _steps(selector)
+        number = self._number(last)
+        matches = self._index(Indexes.matches, number)
         if within is None:
-            inside = _INSIDE.format(self._matches(last))
-            return self._at(path, within, f"if(it IS NULL, NULL, {inside})")
-        ranked = self._index(_RANKED, last)
-        numbers = f"sequence({ranked}.n_before[it + 1], {ranked}.n_before[ends[it]])"
-        nearby = f"transform({numbers}, n -> get({ranked}.found, n))"
-        return self._at(path, within, _INSIDE.format(nearby))
+            return self._at(path, within, f"if(it IS NULL, NULL, {_INSIDE.format(matches)})")
+        return self._at(path, within, self._all_inside(matches, number))
 
     def count(self, step: str, within: Column | None = None) -> Column:
         """The size of `each` for a single step, in constant time."""
-        ranked = self._index(_RANKED, *_steps(step))
-        return self._at([], within, f"{ranked}.n_before[ends[it]] - {ranked}.n_before[it + 1]")
+        n_inside = self._index(Indexes.n_inside, self._number(*_steps(step)))
+        return F.get(n_inside, self._first([], within))
 
     def nth(self, step: str, within: Column, index: Column) -> Column:
         """Element `index` of `each` for a single step, which must have it, in constant time."""
-        ranked = F.col(self._index(_RANKED, *_steps(step)))
-        return F.get(ranked["found"], F.get(ranked["n_before"], within + 1) + index)
+        number = self._number(*_steps(step))
+        start = F.get(self._index(Indexes.n_before, number), within)
+        return F.get(self._index(Indexes.matches, number), start + index)
 
     def child(self, parent: Column, index: int) -> Column:
         """An element's child `index` from 0, counting elements and text pieces alike."""
@@ -138,17 +134,27 @@ class Page:
         return self._at([], parent, f"if({node} < ends[it], {node}, NULL)")
 
     def value(self, field: Field, within: Column | None = None) -> Column:
-        return self._at(_steps(field.selector), within, self._read(field)[0])
+        if field.attribute:
+            number = self._attributes.setdefault(field.attribute, len(self._attributes))
+            start = F.get("first_attribute", self.first(field.selector, within))
+            return F.get("attributes", start + number)
+        kinds = Indexes.pieces, Indexes.n_before, Indexes.n_inside
+        pieces, n_before, n_inside = (self._index(kind, field.text) for kind in kinds)
+        joined = f"array_join({self._all_inside(pieces, field.text)}, '')"
+        sql = f"if({n_inside}[it] = 1, {pieces}[{n_before}[it]], {joined})"
+        return self._at(_steps(field.selector), within, sql)
 
     def size(self, fields: Sequence[Field], within: Column) -> Column:
-        """A bound on the room that the fields' values take, found without reading them."""
-        sizes = []
+        """A bound on the room that the fields' values take, found without joining any text."""
+        total = F.lit(_CHARS_PER_VALUE * len(fields)).cast("bigint")
         for field in fields:
-            size = self._read(field)[1]
-            if steps := _steps(field.selector):
-                size = f"aggregate({self._nexts(steps)}, it, {_STEP_IN}, it -> {size})"
-            sizes.append(f"{_CHARS_PER_VALUE}L + coalesce({size}, 0)")
-        return self._at([], within, " + ".join(sizes))
+            if field.attribute:
+                size = F.octet_length(self.value(field, within))
+            else:
+                n_chars = self._index(Indexes.n_chars, field.text)
+                size = F.get(n_chars, self.first(field.selector, within))
+            total += F.coalesce(size, F.lit(0))
+        return total
 
     def items(self, nodes: Column, fields: Sequence[Field], shape: Callable[..., Column]) -> Items:
         """One item per element of `nodes`: what `shape` makes of its fields, which is not null."""
@@ -171,11 +177,7 @@ class Page:
         `failure`. It affects no other page.
         """
         sized = {f"sized_{name}": _sized(items) for name, items in lists.items()}
-        located = (
-            {name: F.expr(sql) for sql, name in columns.items()}
-            for columns in (self._indexes, self._landmarks)
-        )
-        steps = [_computed_once(columns) for columns in (*located, *facts, sized) if columns]
+        steps = [_computed_once(columns) for columns in (*facts, sized) if columns]
 
         sizes = (f"coalesce(aggregate({name}.size, 0L, (a, b) -> a + b), 0)" for name in sized)
         room = f"greatest({CHARS_PER_PART}, n_chars)"
@@ -188,47 +190,35 @@ class Page:
         results += [_dealt(items, f"sized_{name}").alias(name) for name, items in lists.items()]
 
         def read(pages: DataFrame) -> DataFrame:
-            rows = _outlines(pages, keep, list(self._steps), list(self._attributes))
+            rows = _outlines(pages, keep, list(self._steps), list(self._attributes), self._indexes)
             for step in steps:
                 rows = rows.select("*", step)
             return rows.select(results)
 
         return read
 
+    def _first(self, steps: Sequence[Step], within: Column | None) -> Column:
+        numbers = tuple(map(self._number, steps))
+        if within is None:
+            return F.col(self._index(Indexes.landmark, numbers)) if steps else F.lit(0)
+        return F.get(self._index(Indexes.first, numbers), within) if steps else within
+
     def _at(self, steps: Sequence[Step], within: Column | None, sql: str) -> Column:
         """The column that `sql` gives with the element that the steps find as `it`."""
-        if within is None:
-            return F.expr(_with(self._landmark(steps) if steps else "0", sql))
-        move = _STEP_IN if steps else _STAY
-        indexes, step_in, finish = map(F.expr, (self._nexts(steps), move, f"it -> {sql}"))
-        return F.call_function("aggregate", indexes, within, step_in, finish)
-
-    def _landmark(self, steps: Sequence[Step]) -> str:
-        """A column with the element that the steps find in the page as a whole."""
-        step_in = f"(it, found) -> array_min({_INSIDE.format('found')})"
-        found = f"aggregate(array({', '.join(map(self._matches, steps))}), 0, {step_in})"
-        return self._landmarks.setdefault(found, f"landmark_{len(self._landmarks)}")
-
-    def _nexts(self, steps: Sequence[Step]) -> str:
-        return f"array({', '.join(self._index(_NEXT, step) for step in steps)})"
-
-    def _read(self, field: Field) -> tuple[str, str]:
-        """SQL for a field of the element `it`, and for its length."""
-        if field.attribute:
-            number = self._attributes.setdefault(field.attribute, len(self._attributes))
-            value = f"attributes[get(first_attribute, it) + {number}]"
-            return value, f"octet_length({value})"
-        start, stop = f"{field.text}_starts[it]", f"{field.text}_starts[ends[it]]"
-        numbers = f"sequence({start} div {BLOCK}, {stop} div {BLOCK})"
-        blocks = f"array_join(transform({numbers}, block -> {field.text}_blocks[block]), '')"
-        return f"substr({blocks}, {start} % {BLOCK} + 1, {stop} - {start})", f"{stop} - {start}"
+        nothing, stay, finish = map(F.expr, ("array()", "(node, other) -> node", f"it -> {sql}"))
+        return F.call_function("aggregate", nothing, self._first(steps, within), stay, finish)
+
+    def _all_inside(self, found: str, sought: indexes.Sought) -> str:
+        """SQL for those of the matches or pieces in the column `found` that lie inside `it`."""
+        start, n = (self._index(kind, sought) for kind in (Indexes.n_before, Indexes.n_inside))
+        return f"transform(array_repeat({start}[it], {n}[it]), (start, i) -> {found}[start + i])"
 
-    def _matches(self, step: Step) -> str:
-        return f"matches[{self._steps.setdefault(step, len(self._steps))}]"
+    def _number(self, step: Step) -> int:
+        return self._steps.setdefault(step, len(self._steps))
 
-    def _index(self, kind: str, step: Step) -> str:
-        sql = _with(self._matches(step), kind)
-        return self._indexes.setdefault(sql, f"index_{len(self._indexes)}")
+    def _index(self, kind: Callable, argument: object) -> str:
+        """The name of the column with one of the `Indexes`."""
+        return self._indexes.setdefault((kind, argument), f"index_{len(self._indexes)}")
 
 
 def extract_section(
@@ -264,11 +254,24 @@ def extract_section(
 
 
 def _outlines(
-    pages: DataFrame, keep: Sequence[str], steps: list[Step], attributes: list[str]
+    pages: DataFrame,
+    keep: Sequence[str],
+    steps: list[Step],
+    attributes: list[str],
+    wanted: Mapping[Index, str],
 ) -> DataFrame:
-    """Each page's `outline`, `n_chars` and `failure`, and its `keep` columns as a struct `kept`."""
-    added = StructType.fromDDL(f"{OUTLINE}, n_chars int, failure struct<error string, html string>")
-    arrow_type = to_arrow_type(added)
+    """Each page's nodes, `wanted` indexes, `n_chars`, `failure`, and `keep` as a struct `kept`."""
+    whole = StructType.fromDDL(f"{OUTLINE}, n_chars int, failure struct<error string, html string>")
+    arrow_type, only_indexed = to_arrow_type(whole), ["matches", "texts"]
+    typed = (f"{name} {_INDEX_TYPES.get(kind, 'array<int>')}" for (kind, _), name in wanted.items())
+    added = [field for field in whole if field.name not in only_indexed]
+    added += StructType.fromDDL(f"struct<{', '.join(typed)}>")
+
+    def indexed(outlines: list[tuple], kept: pa.Array) -> pa.RecordBatch:
+        rows = pa.RecordBatch.from_struct_array(pa.array(outlines, arrow_type))
+        over_rows, rows = Indexes(rows), rows.drop_columns(only_indexed)
+        columns = [*rows.columns, *(kind(over_rows, argument) for kind, argument in wanted), kept]
+        return pa.record_batch(columns, [*rows.column_names, *wanted.values(), "kept"])
 
     def isolated(html: str, known: dict) -> tuple:
         try:
@@ -284,8 +287,7 @@ def _outlines(
                 done.append(isolated(html, known))
                 n_chars += len(html)
                 if n_chars >= _CHARS_PER_BATCH or n_read == batch.num_rows:
-                    rows = pa.RecordBatch.from_struct_array(pa.array(done, arrow_type))
-                    yield rows.append_column("kept", batch["kept"][n_read - len(done) : n_read])
+                    yield indexed(done, batch["kept"][n_read - len(done) : n_read])
                     done, n_chars = [], 0
 
     narrow = pages.select(F.struct(*keep).alias("kept"), F.col("html").cast("binary"))

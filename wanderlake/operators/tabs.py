@@ -81,8 +81,13 @@ def _last_per_name(rows: Column, name: Callable[[Column], Column]) -> Column:
 
         return F.sort_array(F.filter(ordered, ends_run)["row"])
 
-    digests = F.transform(rows, lambda row: _struct(digest=F.sha2(name(row), 256), row=row))
-    return _using(F.sort_array(digests), last_of_runs)
+    def choose(found: Column) -> Column:
+        hashes = F.array_distinct(F.transform(found, lambda row: F.xxhash64(name(row))))
+        digests = F.transform(found, lambda row: _struct(digest=F.sha2(name(row), 256), row=row))
+        all_differ = F.size(hashes) == F.size(found)
+        return F.when(all_differ, found).otherwise(_using(F.sort_array(digests), last_of_runs))
+
+    return _using(rows, choose)
 
 
 def _entries(column: str, has_bars: bool, page: Page, tab: str) -> Content:

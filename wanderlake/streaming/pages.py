@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wanderlake.operators.lookups import Lookups
 from wanderlake.plans.load import load_pages
-from wanderlake.session import spread
+from wanderlake.session import spread_evenly
 from wanderlake.sources.store import Store
 from wanderlake.streaming.runner import catch_up, landed_stream
 
@@ -27,7 +27,7 @@ def ingest_landed_pages(
 
     def load(pages: DataFrame, batch_id: str) -> None:
         now = datetime.now(UTC).replace(tzinfo=None)
-        load_pages(store, spread(pages), lookups, batch_id, now, with_change_feed)
+        load_pages(store, spread_evenly(pages, "page_id"), lookups, batch_id, now, with_change_feed)
 
     store = Store.open(spark, store_dir)
     catch_up(landed_stream(spark, pages_dir, "city_pages"), store, load)
