@@ -58,3 +58,9 @@ def test_a_stream_deals_its_pages_to_all_cores(spark, lopsided, shares):
     with pytest.raises(StreamingQueryException, match="Counted"):
         ingest_landed_pages(spark, f"{lopsided}/city_pages.parquet", lopsided, Lookups.empty(spark))
     assert_even(spark, shares)
+
+
+def test_a_crawl_deals_its_listed_pages_to_all_cores(spark, lopsided, shares):
+    with pytest.raises(Counted):
+        ingest.scrape_to_store(spark, lopsided)
+    assert_even(spark, shares)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from wanderlake.functions.text import trim
 from wanderlake.operators.html import attribute, extract_section
 from wanderlake.operators.skew import salted_join
-from wanderlake.session import spread
+from wanderlake.session import spread_evenly
 from wanderlake.sources.scratch import materialize
 
 DEFAULT_BASE_URL = "https://cities.example"
@@ -63,4 +63,4 @@ def listed_pages(pages: DataFrame, listed: DataFrame) -> DataFrame:
         wanted = salted_join(pages, urls, ["url"], ["page_id"]).where("is_listed")
         return wanted.select(pages.columns)
     how = "left_semi" if fewer_listed else "left_anti"
-    return spread(pages).join(F.broadcast(fewer), "url", how)
+    return spread_evenly(pages, "page_id").join(F.broadcast(fewer), "url", how)
