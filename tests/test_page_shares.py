@@ -64,3 +64,9 @@ def test_a_crawl_deals_its_listed_pages_to_all_cores(spark, lopsided, shares):
     with pytest.raises(Counted):
         ingest.scrape_to_store(spark, lopsided)
     assert_even(spark, shares)
+
+
+def test_a_backfill_deals_the_pages_of_a_period_to_all_cores(spark, lopsided, shares):
+    with pytest.raises(Counted):
+        ingest.late_pages_keep_store(spark, lopsided)
+    assert_even(spark, shares)

@@ -23,7 +23,7 @@ from wanderlake.operators.listings import DEFAULT_BASE_URL, addresses, listed_pa
 from wanderlake.operators.lookups import Lookups
 from wanderlake.operators.merge import INSERTED, UPDATED
 from wanderlake.plans.load import Load, load_pages, load_records
-from wanderlake.session import run_together, spread
+from wanderlake.session import run_together, spread, spread_evenly
 from wanderlake.sources.landed import landed_path, read_landed, read_landed_at
 from wanderlake.sources.schemas import FOREIGN_KEYS, STORE
 from wanderlake.sources.scratch import materialize, new_folder
@@ -317,7 +317,8 @@ def late_pages_keep_store(
         pages = read_landed(spark, data_dir, "city_pages")
         pages = pages.where(F.col("fetched_at") >= timestamp(since)) if since else pages
         pages = pages.where(F.col("fetched_at") < timestamp(until)) if until else pages
-        load_pages(Store.open(spark, root), spread(pages), lookups, new_batch_id(), BATCH_TIME)
+        pages = spread_evenly(pages, "page_id")
+        load_pages(Store.open(spark, root), pages, lookups, new_batch_id(), BATCH_TIME)
 
     store, ids = Store.open(spark, root), ["id_city", "id_attribute"]
     facts = store.read("city_attributes").selectExpr(
