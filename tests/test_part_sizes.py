@@ -34,6 +34,11 @@ def test_a_resumed_load_keeps_its_small_parts(spark, as_if_large, tmp_path):
     assert_small_parts(spark, tmp_path / "store")
 
 
+def test_one_large_batch_is_loaded_in_small_parts(spark, as_if_large, tmp_path):
+    ingest.load_city_records(spark, as_if_large, str(tmp_path / "store"))
+    assert_small_parts(spark, tmp_path / "store")
+
+
 def test_weather_is_merged_in_small_parts(spark, as_if_large, tmp_path):
     merges.merge_weather(spark, as_if_large, str(tmp_path / "store"))
     assert_small_parts(spark, tmp_path / "store")
