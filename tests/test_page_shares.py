@@ -70,3 +70,9 @@ def test_a_backfill_deals_the_pages_of_a_period_to_all_cores(spark, lopsided, sh
     with pytest.raises(Counted):
         ingest.late_pages_keep_store(spark, lopsided)
     assert_even(spark, shares)
+
+
+def test_a_first_load_deals_its_pages_to_all_cores(spark, lopsided, shares):
+    with pytest.raises(Counted):
+        ingest.report_after_ingest(spark, lopsided)
+    assert_even(spark, shares)
