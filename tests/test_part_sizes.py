@@ -29,6 +29,11 @@ def assert_small_parts(spark, store_dir: Path) -> None:
     assert sum(n_rows) == 100 and max(n_rows) <= 20
 
 
+def test_a_load_with_a_change_feed_rewrites_small_parts(spark, as_if_large, tmp_path):
+    ingest.load_change_feed(spark, as_if_large, str(tmp_path / "store"))
+    assert_small_parts(spark, tmp_path / "store")
+
+
 def test_a_resumed_load_keeps_its_small_parts(spark, as_if_large, tmp_path):
     ingest.resume_interrupted_load(spark, as_if_large, store_dir=str(tmp_path / "store"))
     assert_small_parts(spark, tmp_path / "store")
