@@ -47,3 +47,8 @@ def test_one_large_batch_is_loaded_in_small_parts(spark, as_if_large, tmp_path):
 def test_weather_is_merged_in_small_parts(spark, as_if_large, tmp_path):
     merges.merge_weather(spark, as_if_large, str(tmp_path / "store"))
     assert_small_parts(spark, tmp_path / "store")
+
+
+def test_a_rebuilt_store_has_small_parts_again(spark, as_if_large, tmp_path):
+    ingest.rebuild_store(spark, as_if_large, str(tmp_path / "store"))
+    assert_small_parts(spark, tmp_path / "store")
