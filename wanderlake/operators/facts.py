@@ -3,6 +3,9 @@
 `cities` and `attributes` must already hold every name in the records. Values are reduced to one
 row per key before ids are joined on. The upserts return a `change_set`; the merges of tables
 that only gain rows return just the rows to append.
+
+The change sets keep `city_key`. Told the `n_parts` of the stored table, an upsert deals its rows
+to those parts once, and both numbers and compares them there.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -30,43 +33,57 @@ def _with_city_id(rows: DataFrame, cities: DataFrame) -> DataFrame:
     return rows.join(city_ids(cities), "city_key").drop("city_key")
 
 
-def _with_ids(rows: DataFrame, cities: DataFrame, attributes: DataFrame) -> DataFrame:
+def _with_ids(
+    rows: DataFrame, cities: DataFrame, attributes: DataFrame, n_parts: int | None
+) -> DataFrame:
     named = rows.join(attribute_ids(attributes), ["tab", "name_key"]).drop("tab", "name_key")
-    return _with_city_id(named, cities)
+    owned = named.join(city_ids(cities), "city_key")
+    return owned.repartition(n_parts, "id_city") if n_parts else owned
 
 
 def attribute_changes(
-    stored: DataFrame, records: DataFrame, cities: DataFrame, attributes: DataFrame, stamp: Stamp
+    stored: DataFrame,
+    records: DataFrame,
+    cities: DataFrame,
+    attributes: DataFrame,
+    stamp: Stamp,
+    n_parts: int | None = None,
 ) -> DataFrame:
     """Upsert scores, facts and prices by city and attribute. The latest entry wins."""
     entries = reshape.entries(reshape.keyed(records, *ENTRY_LISTS.values()))
     incoming = reshape.latest(
         entries, ["city_key", "tab", "name_key"], "value", "description", "url"
-    )
+    ).withColumnRenamed("value", "attribute_value")
     return change_set(
         stored,
-        _with_ids(incoming.withColumnRenamed("value", "attribute_value"), cities, attributes),
+        _with_ids(incoming, cities, attributes, n_parts),
         ["id_city", "id_attribute"],
         stamp,
         updates={"seen": ["attribute_value", "description", "url"]},
+        n_parts=n_parts,
     )
 
 
 def weather_changes(
-    stored: DataFrame, records: DataFrame, cities: DataFrame, attributes: DataFrame, stamp: Stamp
+    stored: DataFrame,
+    records: DataFrame,
+    cities: DataFrame,
+    attributes: DataFrame,
+    stamp: Stamp,
+    n_parts: int | None = None,
 ) -> DataFrame:
     """Upsert readings by city, metric and month. A month is a position, whatever it is called."""
     keys = ["city_key", "name_key", "month_number"]
     readings = reshape.latest(
         reshape.weather_cells(records), keys, "cell.value", "cell.description"
-    )
-    incoming = readings.withColumn("tab", F.lit(WEATHER))
+    ).withColumnRenamed("value", "attribute_value")
     return change_set(
         stored,
-        _with_ids(incoming.withColumnRenamed("value", "attribute_value"), cities, attributes),
+        _with_ids(readings.withColumn("tab", F.lit(WEATHER)), cities, attributes, n_parts),
         ["id_city", "id_attribute", "month_number"],
         stamp,
         updates={"seen": ["attribute_value", "description"]},
+        n_parts=n_parts,
     )
 
 

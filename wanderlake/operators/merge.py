@@ -16,6 +16,9 @@ IDS_PER_BATCH = 1 << 40
 # A row's lane is a hash of its key, so no lane is hot and no task numbers the whole table.
 _LANES = 1 << 16
 
+# Where each part of a table is a lane, this many lanes still leave each a thousand million ids.
+_LEAST_PART_LANES = 1 << 10
+
 
 @dataclass(frozen=True)
 class Stamp:
@@ -44,6 +47,23 @@ def new_rows(rows: DataFrame, keys: Sequence[str], stamp: Stamp) -> DataFrame:
     )
 
 
+def new_rows_by_part(rows: DataFrame, keys: Sequence[str], stamp: Stamp, n_parts: int) -> DataFrame:
+    """`new_rows` for rows that `repartition(n_parts, keys[0])` has dealt, one lane to a part.
+
+    A join with a bucketed table needs its rows dealt and sorted like this anyway, so their ids
+    cost no shuffle or sort of their own. The ids depend only on the keys and on `n_parts`.
+    """
+    # `monotonically_increasing_id` counts a partition's rows in its lower 33 bits.
+    turn = f"monotonically_increasing_id() & {(1 << 33) - 1}"
+    n_lanes, part = max(n_parts, _LEAST_PART_LANES), "spark_partition_id()"
+    lane = f"if({part} < {n_lanes}, {part}, raise_error('more partitions than lanes for new ids'))"
+    return rows.sortWithinPartitions(*keys).selectExpr(
+        f"{stamp.last_id}L + ({turn}) * {n_lanes} + {lane} + 1 AS id",
+        "*",
+        f"{stamp.time} AS created_on",
+    )
+
+
 def absent_rows(
     stored: DataFrame, incoming: DataFrame, keys: Sequence[str], stamp: Stamp
 ) -> DataFrame:
@@ -58,6 +78,7 @@ def change_set(
     stamp: Stamp,
     updates: Mapping[str, Sequence[str]] | None = None,
     uncompared: Collection[str] = (),
+    n_parts: int | None = None,
 ) -> DataFrame:
     """An upsert's result for the incoming keys: the row, its `action`, and if updated the `old`.
 
@@ -68,8 +89,11 @@ def change_set(
     `updates` maps a clock column to the columns it guards; without it, stored rows never change.
     The guarded columns are replaced together, nulls included, if they differ and the incoming
     clock is set and not behind the stored one. `uncompared` columns alone make no difference.
+
+    Give `n_parts` only if `incoming` is dealt as `new_rows_by_part` needs it.
     """
-    offered = new_rows(incoming, keys, stamp)
+    given = incoming, keys, stamp
+    offered = new_rows_by_part(*given, n_parts) if n_parts else new_rows(*given)
     values = {name: f"old.{name}" for name in stored.columns}
     for name in offered.columns:
         values[name] = f"if(old IS NULL, new.{name}, {values.get(name, f'new.{name}')})"

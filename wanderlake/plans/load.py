@@ -96,12 +96,18 @@ class Load:
         return self.store.read_for_update(table).withColumn("action", action.otherwise(UNCHANGED))
 
     def changes(self, table: str) -> DataFrame:
-        """The staged change set of a table: all incoming keys, or if it only gains rows, those."""
+        """The staged change set of a table, or if it only gains rows, those.
+
+        Attributes and weather leave out their unchanged rows, as no other table needs their ids.
+        """
 
         def stage() -> DataFrame:
-            if table in CLOCKS:
-                return self.batch.stage(f"{table}-changes", self.compare(table))
-            return self.batch.append(table, self.compare(table))
+            rows = self.compare(table)
+            if table not in CLOCKS:
+                return self.batch.append(table, rows)
+            if table in _CITY_TABLES:
+                rows = rows.where(F.col("action") != UNCHANGED)
+            return self.batch.stage(f"{table}-changes", rows)
 
         return self._once(table, stage)
 
@@ -128,10 +134,10 @@ class Load:
                 return dimensions.new_tab_attributes(*given, stamp)
             case "city_attributes":
                 parents = self.changes("cities"), self._grown("tab_attributes")
-                return facts.attribute_changes(*given, *parents, stamp)
+                return facts.attribute_changes(*given, *parents, stamp, self.store.n_parts)
             case "monthly_weather":
                 parents = self.changes("cities"), self._grown("tab_attributes")
-                return facts.weather_changes(*given, *parents, stamp)
+                return facts.weather_changes(*given, *parents, stamp, self.store.n_parts)
             case "photos":
                 return facts.new_photos(*given, self.changes("cities"), stamp)
             case "pros_and_cons":
@@ -196,7 +202,9 @@ class Load:
         if table not in CLOCKS:
             rows = rows.withColumns({"action": F.lit(INSERTED), "old": F.struct(columns)})
         rows = rows.where(F.col("action").isin(INSERTED, UPDATED))
-        if table in _CITY_TABLES:
+        if "city_key" in rows.columns:
+            rows = rows.withColumnRenamed("city_key", "owner_key")
+        elif table in _CITY_TABLES:
             owners = dimensions.ids_by_name(self.changes("cities"), "owner_key", "id_city")
             rows = rows.join(owners, "id_city")
         else:
