@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from tests.support import final_plan, june, record, write_tables
+from tests.support import assert_same_rows, final_plan, june, record, write_tables
 from wanderlake.plans import ingest
 from wanderlake.plans.load import Load
 from wanderlake.sources.buckets import joining_by_bucket
@@ -48,3 +48,28 @@ def test_an_upsert_numbers_its_rows_where_it_compares_them(spark, repeated, tabl
 def test_a_repeated_delivery_is_compared_but_not_staged(repeated, table):
     assert repeated.compare(table).where("action = 'unchanged'").count() == 480
     assert repeated.changes(table).isEmpty()
+
+
+def test_weather_is_taken_apart_into_months_after_its_last_shuffle(repeated, many_partitions):
+    with joining_by_bucket(repeated.store.spark):
+        plan = final_plan(repeated.compare("monthly_weather"))
+    assert plan.index("Generate") < plan.index("Exchange")
+
+
+def test_a_resumed_load_takes_each_month_from_the_latest_series_that_shows_it(spark, tmp_path):
+    def rain(*cells: str | dict | None) -> dict:
+        return {"name": "Rain", "months": [{"value": c} if c else c for c in cells]}
+
+    records = [
+        record(1, 1, "Alder", weather=[rain("a1", "a2", "a3", "a4", "a5", "a6")]),
+        record(2, 10, "Alder", weather=[rain("b1", "b2", "b3", "b4", "b5")]),
+        record(3, 11, "ALDER", weather=[rain("c1", "c2", "c3", "c4", "c5"), {"name": "Rain"}]),
+        record(4, 12, "Alder", weather=[rain("z1", None, {}, "z4"), rain("y1"), rain("d1")]),
+    ]
+    folder = write_tables(tmp_path / "data", city_records=records * 2)
+    ingest.resume_interrupted_load(spark, folder, store_dir=str(tmp_path / "store"))
+    stored = spark.read.parquet(f"{tmp_path}/store/monthly_weather.parquet")
+    assert_same_rows(
+        stored.select("month_number", "attribute_value", "seen.record_id"),
+        [(1, "d1", 4), (2, "c2", 3), (3, None, 4), (4, "z4", 4), (5, "c5", 3), (6, "a6", 1)],
+    )

@@ -72,15 +72,28 @@ def weather_changes(
     stamp: Stamp,
     n_parts: int | None = None,
 ) -> DataFrame:
-    """Upsert readings by city, metric and month. A month is a position, whatever it is called."""
-    keys = ["city_key", "name_key", "month_number"]
-    readings = reshape.latest(
-        reshape.weather_cells(records), keys, "cell.value", "cell.description"
-    ).withColumnRenamed("value", "attribute_value")
+    """Upsert readings by city, metric and month. A month is a position, whatever it is called.
+
+    Of a metric's series that show the same months, the latest wins in all of them. So series are
+    reduced and shuffled whole, and only those that remain are taken apart into months.
+    """
+    alike, keys = ["city_key", "name_key", "shown"], ["id_city", "id_attribute", "month_number"]
+    series = reshape.latest(
+        reshape.weather_series(records).withColumn("place", F.col("position")),
+        *(alike, "place", "values", "descriptions"),
+    )
+    series = _with_ids(series.withColumn("tab", F.lit(WEATHER)), cities, attributes, n_parts)
+    # Grouping by the merge key leaves the readings in the order that the comparison needs.
+    readings = (
+        reshape.weather_cells(series)
+        .groupBy(*keys, "city_key")
+        .agg(F.expr("max(struct(seen, place, value AS attribute_value, description)) AS chosen"))
+        .select(*keys, "city_key", "chosen.*")
+    )
     return change_set(
         stored,
-        _with_ids(readings.withColumn("tab", F.lit(WEATHER)), cities, attributes, n_parts),
-        ["id_city", "id_attribute", "month_number"],
+        readings.drop("place"),
+        keys,
         stamp,
         updates={"seen": ["attribute_value", "description"]},
         n_parts=n_parts,

@@ -54,14 +54,28 @@ def attribute_names(records: DataFrame) -> DataFrame:
     return tagged(names, ["seen"], "tab", lists).withColumnRenamed("item", "name").dropna()
 
 
-def weather_cells(records: DataFrame) -> DataFrame:
-    """The months of named metrics: `name_key`, the metric's `position`, `month_number`, `cell`."""
+def weather_series(records: DataFrame) -> DataFrame:
+    """Named metrics: `name_key`, `position`, and by month `shown`, `values` and `descriptions`."""
     metrics = numbered(keyed(records, "weather"), _ORIGIN, "weather")
-    named = metrics.where("item.name IS NOT NULL").select(
-        *_ORIGIN, "position", fold("item.name").alias("name_key"), "item.months"
+    return metrics.where("item.name IS NOT NULL").select(
+        *_ORIGIN,
+        "position",
+        fold("item.name").alias("name_key"),
+        F.expr("transform(item.months, cell -> cell IS NOT NULL) AS shown"),
+        F.col("item.months.value").alias("values"),
+        F.col("item.months.description").alias("descriptions"),
+    )
+
+
+def weather_cells(series: DataFrame) -> DataFrame:
+    """Each month that a `weather_series` shows: `month_number`, `value` and `description`."""
+    months = series.select("*", F.posexplode("shown").alias("index", "is_shown"))
+    return months.where("is_shown").selectExpr(
+        "* EXCEPT (shown, values, descriptions, index, is_shown)",
+        "index + 1 AS month_number",
+        "values[index] AS value",
+        "descriptions[index] AS description",
     )
-    cells = named.select("*", F.posexplode("months").alias("index", "cell")).dropna(subset="cell")
-    return cells.withColumn("month_number", F.col("index") + 1).drop("months", "index")
 
 
 def remarks(records: DataFrame) -> DataFrame:
