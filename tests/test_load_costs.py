@@ -3,10 +3,12 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, final_plan, june, record, write_tables
+from tests.support import assert_same_rows, final_plan, june, record, settings, write_tables
 from wanderlake.plans import ingest
 from wanderlake.plans.load import Load
+from wanderlake.sources import store
 from wanderlake.sources.buckets import joining_by_bucket
 from wanderlake.sources.landed import read_landed
 
@@ -73,3 +75,20 @@ def test_a_resumed_load_takes_each_month_from_the_latest_series_that_shows_it(sp
         stored.select("month_number", "attribute_value", "seen.record_id"),
         [(1, "d1", 4), (2, "c2", 3), (3, None, 4), (4, "z4", 4), (5, "c5", 3), (6, "a6", 1)],
     )
+
+
+def test_a_task_reads_no_more_records_when_the_batch_grows(spark, towns, tmp_path, monkeypatch):
+    monkeypatch.setattr(store, "_BYTES_PER_PART", 64 << 10)
+    n_cores, most = spark.sparkContext.defaultParallelism, []
+    for n_files in (2 * n_cores, 8 * n_cores):
+        folder = str(tmp_path / str(n_files))
+        made = spark.range(0, 1_000 * n_files, 1, n_files)
+        made = made.selectExpr("id AS record_id", "md5(string(id)) AS city")
+        made.write.parquet(f"{folder}/city_records.parquet", compression="none")
+        records = read_landed(spark, folder, "city_records")
+        load = Load(ingest.working_copy(spark, towns, needed=["tabs"]), records, "june", june(30))
+        with settings(spark, {"spark.sql.files.openCostInBytes": "0"}):
+            load.write(rejected_pages=records.select(F.spark_partition_id().alias("page_id")))
+        by_task = spark.read.parquet(load.publish().path("rejected_pages")).groupBy("page_id")
+        most.append(max(n for _, n in by_task.count().collect()))
+    assert most == [1_000, 1_000]

@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Callable
 from concurrent.futures import Future
-from contextlib import closing
+from contextlib import ExitStack, closing
 from dataclasses import dataclass, field
 from datetime import datetime
 from functools import partial, reduce
@@ -21,7 +21,7 @@ from wanderlake.session import run_together
 from wanderlake.sources.buckets import joining_by_bucket
 from wanderlake.sources.schemas import CLOCKS, FOREIGN_KEYS, STORE
 from wanderlake.sources.scratch import ScratchFolder
-from wanderlake.sources.store import Store
+from wanderlake.sources.store import Store, part_sized_splits
 from wanderlake.sources.tables import Batch
 
 logger = logging.getLogger(__name__)
@@ -68,7 +68,10 @@ class Load:
         """
         steps = [partial(self._merge, table) for table in tables]
         steps += [partial(self._log, name, rows) for name, rows in logs.items()]
-        with joining_by_bucket(self.records.sparkSession), joining_by_bucket(self.store.spark):
+        with ExitStack() as settings:
+            for spark in (self.records.sparkSession, self.store.spark):
+                settings.enter_context(joining_by_bucket(spark))
+                settings.enter_context(part_sized_splits(spark))
             run_together(self.store.spark, call, steps)
 
     def upsert(self, table: str, changes: DataFrame) -> None:
