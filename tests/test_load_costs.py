@@ -92,3 +92,19 @@ def test_a_task_reads_no_more_records_when_the_batch_grows(spark, towns, tmp_pat
         by_task = spark.read.parquet(load.publish().path("rejected_pages")).groupBy("page_id")
         most.append(max(n for _, n in by_task.count().collect()))
     assert most == [1_000, 1_000]
+
+
+def test_a_rebuild_audits_its_tables_in_splits_no_larger_than_a_part(spark, towns, monkeypatch):
+    setting, materialize, used = "spark.sql.files.maxPartitionBytes", ingest.materialize, {}
+
+    def noting(frame, phase):
+        used[phase] = spark.conf.get(setting)
+        return materialize(frame, phase)
+
+    monkeypatch.setattr(ingest, "materialize", noting)
+    with settings(spark, {setting: "1g"}):
+        audits = ingest.rebuild_store(spark, towns).where("table_name = 'monthly_weather'")
+        assert spark.conf.get(setting) == "1g"
+    expected = {"loaded": 480, "reset": 0, "rebuilt": 480}
+    assert used == dict.fromkeys(expected, str(16 << 20))
+    assert_same_rows(audits.select("phase", "n_rows"), expected.items())

@@ -27,7 +27,7 @@ from wanderlake.session import run_together, spread, spread_evenly
 from wanderlake.sources.landed import landed_path, read_landed, read_landed_at
 from wanderlake.sources.schemas import FOREIGN_KEYS, STORE
 from wanderlake.sources.scratch import materialize, new_folder
-from wanderlake.sources.store import Store, create_store, fitting_parts
+from wanderlake.sources.store import Store, create_store, fitting_parts, part_sized_splits
 
 # Defaults that suit a crawl of June 2024: when its loads ran, and where its batches part.
 BATCH_TIME = datetime(2024, 7, 1)
@@ -176,7 +176,8 @@ def rebuild_store(
     for phase, step in {"loaded": load, "reset": reset, "rebuilt": load}.items():
         step()
         audit = audit_tables(spark, store.root, batch_time)
-        audits.append(materialize(audit.select(F.lit(phase).alias("phase"), "*"), phase))
+        with part_sized_splits(spark):
+            audits.append(materialize(audit.select(F.lit(phase).alias("phase"), "*"), phase))
     return reduce(DataFrame.union, audits)
 
 
